@@ -1,0 +1,54 @@
+"""Small NumPy helpers for the Arrow batches that tasks work on."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Distance matrices are computed in pieces of this many entries, which fit a core's cache.
+_CHUNK_ENTRIES = 1 << 17
+# Bounds the error of a distance from a matrix product, relative to the squared vector lengths.
+_PRODUCT_ERROR = 1e-9
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances along the last axis, added in feature order so that ties are repeatable."""
+    total = 0.0
+    for feature in range(left.shape[-1]):
+        total = total + np.square(left[..., feature] - right[..., feature])
+    return total
+
+
+def rough_squared_distances(
+    left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distance matrix in pieces, as (first left row, squared distances, error bound per row).
+
+    A matrix product is many times faster than subtracting vectors but loses digits, so callers
+    recompute the entries that are within the error bound of a decision.
+    """
+    origin = right.mean(axis=0)
+    left, right = left - origin, right - origin
+    left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
+    rows = np.column_stack([-2 * left, left_norms, np.ones(len(left))])
+    columns = np.vstack([right.T, np.ones(len(right)), right_norms])
+    errors = _PRODUCT_ERROR * (left_norms + right_norms.max())
+    step = max(_CHUNK_ENTRIES // len(right), 1)
+    for start in range(0, len(left), step):
+        yield start, rows[start : start + step] @ columns, errors[start : start + step, None]
+
+
+def first_in_groups(groups: np.ndarray, order: list[np.ndarray], count: int) -> np.ndarray:
+    """The indexes of each group's first ``count`` entries by the keys of ``order``, in order."""
+    ranking = np.lexsort([*reversed(order), groups])
+    ranked_groups = groups[ranking]
+    place = np.arange(len(ranking)) - np.searchsorted(ranked_groups, ranked_groups)
+    return ranking[place < count]

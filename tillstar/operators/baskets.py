@@ -1,0 +1,156 @@
+"""Market baskets and the itemsets that many of them hold.
+
+Support is always a share of all baskets, empty ones included, and a threshold that is met exactly
+counts as met.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.itemsets import as_itemset, is_subset
+from tillstar.functions.randomness import DEFAULT_SEED, uniform
+from tillstar.operators.cooccurrence import pair_counts
+from tillstar.operators.lookups import lookup
+from tillstar.sources.tables import collect_at_most, local_table
+from tillstar.sources.workspace import materialize
+
+DEFAULT_MIN_SUPPORT = 0.2
+# At most (mean basket size / support) items can be frequent, however many baskets there are.
+MAX_FREQUENT_ITEMS = 1_000_000
+# Sampled supports stay within their allowed error by this many standard errors.
+_SAFETY_FACTOR = 5
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Rows with a ``basket_id``, the set of ``items`` and any attributes, and their number."""
+
+    rows: DataFrame
+    total: int
+
+    @classmethod
+    def from_lists(cls, frame: DataFrame, id_column: str, items: str) -> Baskets:
+        """One basket per row. Null items are ignored and repeated ones count once."""
+        rows = frame.select(F.col(id_column).alias("basket_id"), as_itemset(items).alias("items"))
+        return cls(rows, frame.count())
+
+    @classmethod
+    def from_incidence(cls, incidence: DataFrame, among: Sequence[str], **attributes: Column) -> Baskets:
+        """Group (basket_id, item) rows, adding aggregated attributes.
+
+        Only items of ``among`` are gathered, which bounds the size of even the longest basket.
+        """
+        wanted = local_table(
+            incidence.sparkSession, [(item, item) for item in among], {"item": "string", "_kept": "string"}
+        )
+        grouped = incidence.join(F.broadcast(wanted), "item", "left").groupBy("basket_id")
+        rows = materialize(
+            grouped.agg(
+                F.sort_array(F.collect_set("_kept")).alias("items"),
+                *[value.alias(name) for name, value in attributes.items()],
+            )
+        )
+        return cls(rows, rows.count())
+
+    def min_count(self, min_support: float) -> int:
+        """The fewest baskets whose share reaches the support, despite floating-point error."""
+        if not 0 < min_support <= 1:
+            raise ValueError(f"min_support has to lie above 0 and at most at 1, not {min_support}")
+        count = max(math.floor(min_support * self.total), 1)
+        return count if count / max(self.total, 1) >= min_support else count + 1
+
+    def support(self) -> Column:
+        """The share that a count of ``baskets`` is of these."""
+        return (F.col("baskets") / self.total).alias("support")
+
+
+def frequent_items(incidence: DataFrame, min_support: float) -> list[str]:
+    """The items of (basket_id, item) rows, repeats allowed, that reach the support."""
+    total = incidence.agg(F.count_distinct("basket_id")).scalar()
+    counts = incidence.groupBy("item").agg(F.count_distinct("basket_id").alias("baskets"))
+    frequent = counts.where(F.col("baskets") / total >= min_support)
+    return [row.item for row in collect_at_most(frequent, MAX_FREQUENT_ITEMS, "frequent items")]
+
+
+def item_counts(baskets: DataFrame) -> DataFrame:
+    """(item, baskets) over sets of ``items``."""
+    held = baskets.select(F.explode("items").alias("item"))
+    return held.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def incidence_table(baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """(basket_id, item, basket_size, support, frequent) for every item of every basket."""
+    held = baskets.rows.selectExpr("basket_id", "explode(items) AS item", "size(items) AS basket_size")
+    supports = materialize(item_counts(baskets.rows).select("item", baskets.support()))
+    return lookup(held, supports, ["item"]).withColumn("frequent", F.col("support") >= min_support)
+
+
+def incidence_matrix(baskets: Baskets, items: Sequence[str]) -> DataFrame:
+    """Each basket's id with one boolean column per listed item."""
+    flags = [F.array_contains("items", item).alias(item) for item in items]
+    return baskets.rows.select("basket_id", *flags)
+
+
+def frequent_itemsets(baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """(itemset, baskets) for every itemset of any size that reaches the support."""
+    # FP-Growth rounds support times baskets up, so it gets a value that cannot be on the edge.
+    safe_support = (baskets.min_count(min_support) - 0.5) / max(baskets.total, 1)
+    model = FPGrowth(itemsCol="items", minSupport=safe_support).fit(baskets.rows)
+    return model.freqItemsets.selectExpr("sort_array(items) AS itemset", "freq AS baskets")
+
+
+def frequent_pairs(baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """The frequent itemsets of one or two items, from two scans however many larger ones exist."""
+    is_frequent = F.col("baskets") >= baskets.min_count(min_support)
+    singles = collect_at_most(
+        item_counts(baskets.rows).where(is_frequent), MAX_FREQUENT_ITEMS, "frequent items"
+    )
+    pairs = pair_counts(baskets.rows, [item for item, _ in singles]).where(is_frequent)
+    rows = [([item], count) for item, count in singles]
+    return pairs.unionByName(local_table(pairs.sparkSession, rows, dict(pairs.dtypes)))
+
+
+def sample_baskets(
+    baskets: Baskets,
+    min_support: float,
+    support_error: float = 0.01,
+    threshold_error: float = 0.25,
+    seed: int = DEFAULT_SEED,
+) -> Baskets:
+    """A hash sample just large enough to mine in place of all baskets (Toivonen, 1996).
+
+    With high probability every support in it is within ``support_error`` of the true one, and only
+    itemsets within the relative ``threshold_error`` of ``min_support`` land on the wrong side.
+    """
+    needed = _SAFETY_FACTOR**2 * max(
+        0.25 / support_error**2, (1 + threshold_error) / (threshold_error**2 * min_support)
+    )
+    if baskets.total <= needed:
+        return baskets
+    drawn = baskets.rows.where(uniform("basket_id", seed=seed) < needed / baskets.total)
+    rows = materialize(drawn.hint("rebalance"))
+    return Baskets(rows, rows.count())
+
+
+def containing(baskets: DataFrame, patterns: DataFrame, itemset: str) -> DataFrame:
+    """Join baskets to the materialized patterns whose non-empty ``itemset`` they hold.
+
+    The join is on the itemset's first item, so a basket meets only patterns that it may hold.
+    """
+    held = baskets.withColumn("_first", F.explode("items"))
+    anchored = patterns.withColumn("_first", F.get(itemset, 0))
+    return lookup(held, anchored, ["_first"]).where(is_subset(itemset, "items")).drop("_first")
+
+
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., itemset, baskets) for given itemsets; those that no basket holds are absent."""
+    wanted = materialize(itemsets.select("itemset").distinct())
+    matches = containing(baskets.select("basket_id", "items", *by), wanted, "itemset")
+    return matches.groupBy(*by, "itemset").agg(F.count("*").alias("baskets"))

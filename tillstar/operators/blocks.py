@@ -1,0 +1,53 @@
+"""Comparing many rows with many rows without ever producing the pairs as rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tillstar.sources.tables import collect_at_most, local_table
+
+MAX_CELLS = 1 << 14
+_LAYOUT = {"cell": "int", "first_tile": "bigint", "height": "bigint", "width": "bigint"}
+
+
+def compare_in_blocks(
+    probes: DataFrame,
+    targets: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """Let every probe meet every target of its ``cell`` in exactly one call of ``compare``.
+
+    Each side of a cell is cut, by a hash of ``id``, into blocks of about ``block_rows`` rows, and a
+    call gets one block of each side. However large a cell is, a task's memory stays bounded and
+    the work is spread evenly. Both frames are read twice, so they should be materialized.
+    """
+    spark = probes.sparkSession
+    sides = probes.selectExpr("cell", "true AS probe").union(targets.selectExpr("cell", "false"))
+    sizes = sides.groupBy("cell").agg(F.count_if("probe"), F.count_if(~F.col("probe")))
+    layout, tiles = [], 0
+    for cell, *counts in sorted(collect_at_most(sizes, MAX_CELLS, "cells")):
+        height, width = (math.ceil(count / block_rows) for count in counts)
+        if height and width:
+            layout.append((cell, tiles, height, width))
+            tiles += height * width
+    grid = F.broadcast(local_table(spark, layout, _LAYOUT))
+    tasks = max(min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
+
+    def by_tile(side: DataFrame, copies: str, tile: str) -> GroupedData:
+        copied = side.join(grid, "cell").selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+        # Naming the columns anew keeps them apart when both sides come from the same frame.
+        tiled = copied.selectExpr(*side.columns, f"first_tile + {tile}").toDF(*side.columns, "tile")
+        # Tiles are small but costly, so they are dealt out evenly and kept from being coalesced.
+        dealt = tiled.withColumn("task", F.expr(f"int(tile % {tasks})"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+
+    probe_tiles = by_tile(probes, "width", "pmod(xxhash64(id), height) * width + copy")
+    target_tiles = by_tile(targets, "height", "copy * width + pmod(xxhash64(id), width)")
+    return probe_tiles.cogroup(target_tiles).applyInArrow(compare, schema)

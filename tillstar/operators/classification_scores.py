@@ -1,0 +1,47 @@
+"""Scores of predicted against true labels. Rows that lack either label are left out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column
+
+
+def confusion_matrix(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
+    """(truth, predicted, samples) for every combination that occurs."""
+    labels = rows.select(column(truth).alias("truth"), column(predicted).alias("predicted"))
+    return labels.dropna().groupBy("truth", "predicted").agg(F.count("*").alias("samples"))
+
+
+def class_scores(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
+    """Row counts, precision, recall and F1 of each true or predicted class; 0 where undefined."""
+    sides = confusion_matrix(rows, truth, predicted).selectExpr(
+        "samples", "truth = predicted AS agrees", "posexplode(array(truth, predicted)) AS (side, label)"
+    )
+    counts = sides.groupBy("label").agg(
+        F.expr("sum(IF(side = 0, samples, 0)) AS true_rows"),
+        F.expr("sum(IF(side = 1, samples, 0)) AS predicted_rows"),
+        F.expr("sum(IF(side = 0 AND agrees, samples, 0)) AS agreeing_rows"),
+    )
+    return counts.selectExpr(
+        "*",
+        "coalesce(try_divide(agreeing_rows, predicted_rows), 0) AS precision",
+        "coalesce(try_divide(agreeing_rows, true_rows), 0) AS recall",
+        "2 * agreeing_rows / (true_rows + predicted_rows) AS f1",
+    )
+
+
+def macro_scores(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
+    """(samples, classes, accuracy, precision, recall, f1) in one row.
+
+    The last three are plain means over the classes, whereas MLlib weights classes by their size.
+    """
+    return class_scores(rows, truth, predicted).selectExpr(
+        "coalesce(sum(true_rows), 0) AS samples",
+        "count(*) AS classes",
+        "sum(agreeing_rows) / sum(true_rows) AS accuracy",
+        "avg(precision) AS precision",
+        "avg(recall) AS recall",
+        "avg(f1) AS f1",
+    )

@@ -1,0 +1,144 @@
+"""Typing and cleaning raw invoice lines. Nothing here shuffles, so it works on streams too.
+
+The sales star wants priced sales only. The returns star keeps nearly everything.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.errors import InvalidCellsError
+from tillstar.functions.dates import parse_timestamp
+from tillstar.functions.numbers import finite_or_null, parse_number, parse_whole_number
+from tillstar.functions.text import strip
+
+# What stands in for a missing customer, text and product name.
+ANONYMOUS_CUSTOMER_ID = -1
+NULL_TEXT = "nan"
+UNKNOWN_DESCRIPTION = "Unknown"
+
+_STRICT_PARSERS = {
+    "quantity": parse_whole_number,
+    "invoice_date": parse_timestamp,
+    "unit_price": parse_number,
+    "customer_id": parse_whole_number,
+}
+TYPED_COLUMNS = tuple(_STRICT_PARSERS)
+_EXAMPLES_IN_ERROR = 5
+
+
+def is_identified() -> Column:
+    """Whether a raw line has an invoice number and a stock code; blank text counts as one."""
+    return F.expr("invoice_no IS NOT NULL AND stock_code IS NOT NULL")
+
+
+def _sales_rules() -> dict[str, Column]:
+    """What a raw line has to meet, in order, under the name that a failure is reported by."""
+    price = F.col("unit_price")
+    complete = F.expr(
+        "quantity IS NOT NULL AND invoice_date IS NOT NULL"
+        " AND unit_price IS NOT NULL AND NOT isnan(unit_price)"
+    )
+    return {
+        "missing_field": is_identified() & complete,
+        "negative_quantity": F.col("quantity") >= 0,
+        "bad_price": (price > 0) & (price < math.inf),
+    }
+
+
+def is_valid_sale() -> Column:
+    """Whether a raw line meets every rule, as a predicate that reaches the Parquet scan."""
+    complete, not_returned, priced = _sales_rules().values()
+    return complete & not_returned & priced
+
+
+def rejection_reason() -> Column:
+    """The name of the first rule that a raw line fails; null for a valid sale."""
+    return F.coalesce(*[F.when(~rule, name) for name, rule in _sales_rules().items()])
+
+
+def clean_sales_lines(lines: DataFrame, null_text: str = NULL_TEXT) -> DataFrame:
+    """Keep valid sales, tidy their text and add ``total_sales``. Repeats and zeros stay."""
+    return lines.where(is_valid_sale()).withColumns(
+        {
+            "invoice_no": strip("invoice_no"),
+            "stock_code": strip("stock_code"),
+            "description": strip("description", null_text),
+            "customer_id": F.coalesce("customer_id", F.lit(ANONYMOUS_CUSTOMER_ID)),
+            "country": strip("country", null_text),
+            "total_sales": F.expr("quantity * unit_price"),
+        }
+    )
+
+
+def known_customers(sales_lines: DataFrame) -> DataFrame:
+    """The cleaned sales lines that are not anonymous."""
+    return sales_lines.where(F.col("customer_id") != ANONYMOUS_CUSTOMER_ID)
+
+
+def clean_lines_with_returns(lines: DataFrame) -> DataFrame:
+    """Keep every identified line, tidy its text, flag returns and add signed amounts."""
+    tidied = lines.where(is_identified()).withColumns(
+        {
+            "invoice_no": strip("invoice_no"),
+            "stock_code": strip("stock_code"),
+            "description": strip("description", UNKNOWN_DESCRIPTION),
+            "unit_price": finite_or_null("unit_price"),
+            "country": strip("country", NULL_TEXT),
+        }
+    )
+    return tidied.selectExpr(
+        "*",
+        "IF(quantity < 0, 1, 0) AS is_return",
+        "quantity * unit_price AS sales_amount",
+        "abs(quantity * unit_price) AS sales_amount_abs",
+    )
+
+
+def dated(lines: DataFrame) -> DataFrame:
+    """The lines that can become facts because they have a date."""
+    return lines.where("invoice_date IS NOT NULL")
+
+
+def coerce_cells(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) -> DataFrame:
+    """Type hand-typed cells leniently, in those of the typed columns that are listed.
+
+    A quantity or price that is no number becomes 0, and a fractional quantity is truncated. A bad
+    date or customer id becomes null. Null cells stay null.
+    """
+
+    def number_or_zero(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.coalesce(parse_number(name), F.lit(0.0)))
+
+    parsers = {
+        **_STRICT_PARSERS,
+        "quantity": lambda name: number_or_zero(name).cast("bigint"),
+        "unit_price": number_or_zero,
+    }
+    return cells.withColumns({name: parsers[name](name) for name in parsers if name in columns})
+
+
+def invalid_cells(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) -> DataFrame:
+    """(row_id, column_name, raw_value) for each cell of an identified line that has no type."""
+    findings = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(_STRICT_PARSERS[name](name).isNull(), F.col(name)).alias("raw_value"),
+        )
+        for name in columns
+    ]
+    checked = cells.where(is_identified()).select("row_id", F.inline(F.array(*findings)))
+    return checked.where("raw_value IS NOT NULL")
+
+
+def type_cells_strictly(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) -> DataFrame:
+    """Type cells without guessing: raises ``InvalidCellsError`` at once if any of them is bad."""
+    columns = [name for name in TYPED_COLUMNS if name in columns]
+    if columns and (examples := invalid_cells(cells, columns).take(_EXAMPLES_IN_ERROR)):
+        found = "; ".join(f"row {row}, {name}: {value!r}" for row, name, value in examples)
+        raise InvalidCellsError(f"Some cells cannot be typed, such as {found}")
+    return cells.withColumns({name: _STRICT_PARSERS[name](name) for name in columns})

@@ -1,0 +1,172 @@
+"""How often two items share a basket.
+
+Pairs are never produced as rows per basket: tasks count them in NumPy, a bounded number at a time,
+and only counts leave a task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tillstar.operators.arrays import first_in_groups
+from tillstar.operators.lookups import lookup
+from tillstar.operators.numbering import top_rows_per_group
+from tillstar.session import run_together
+from tillstar.sources.workspace import materialize
+
+# Two items are partners from this many shared baskets on; once may be chance.
+MIN_SHARED_BASKETS = 2
+_PAIRS_AT_A_TIME = 2_000_000
+_PAIRS_PER_TILE = 1_000_000
+_MAX_SLICE_ITEMS = 100_000
+
+
+def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+    """(itemset, baskets) for every two items, of ``among`` if given, that share a set of ``items``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items, basket = pc.list_flatten(batch["items"]), pc.list_parent_indices(batch["items"])
+            if among is not None:
+                wanted = pc.is_in(items, pa.array(among, items.type))
+                items, basket = items.filter(wanted), basket.filter(wanted)
+            names, codes = _encode(items)
+            basket = basket.to_numpy()
+            ends = np.searchsorted(basket, basket, side="right")
+            low, high, counts = _count_pairs(codes, np.arange(1, len(codes) + 1), ends, np.ones_like(ends))
+            yield pa.record_batch({"low": names.take(low), "high": names.take(high), "count": counts})
+
+    partial = baskets.select("items").mapInArrow(count, "low string, high string, count bigint")
+    totals = partial.groupBy("low", "high").agg(F.sum("count").alias("baskets"))
+    return totals.selectExpr("array(low, high) AS itemset", "baskets")
+
+
+def top_partners(incidence: DataFrame, count: int) -> DataFrame:
+    """Each item's most frequent partners, exactly, from (basket_id, item) rows.
+
+    Gives (item, rank, partner, baskets, confidence, lift); ties go to the smaller partner.
+
+    Items are hashed into blocks, and the item-by-item matrix is cut into one tile per two blocks.
+    A tile sees every basket's items of its two blocks, so its counts are final and it passes on
+    only each item's best. A best seller is spread over a whole row of tiles and a long basket over
+    all of them. The longest basket is not expanded at all: partners share two baskets, so they
+    meet in another one too, and the longest only has to add one to the pairs found there.
+    """
+    incidence = materialize(incidence.select("basket_id", "item").distinct())
+    sizes = incidence.groupBy("basket_id").count()
+    [(baskets, longest, longest_size, squares)], item_counts = run_together(
+        incidence.sparkSession,
+        sizes.selectExpr(
+            "count(*)",
+            "max_by(basket_id, count)",
+            "coalesce(max(count), 0)",
+            "coalesce(sum(double(count) * count), 0)",
+        ).collect,
+        lambda: materialize(incidence.groupBy("item").count()),
+    )
+    blocks = max(
+        math.ceil(math.sqrt(max(squares - longest_size**2, 1) / _PAIRS_PER_TILE)),
+        math.ceil(longest_size / _MAX_SLICE_ITEMS),
+    )
+    best = top_rows_per_group(
+        _best_in_tiles(incidence, blocks, longest, count),
+        ["item"],
+        [F.desc("baskets"), "partner"],
+        count,
+    )
+    measured = best.join(item_counts.toDF("item", "with_item"), "item")
+    # Checkpointed because a salted join would read it twice.
+    measured = lookup(materialize(measured), item_counts.toDF("partner", "with_partner"), ["partner"])
+    return measured.selectExpr(
+        "item",
+        "rank",
+        "partner",
+        "baskets",
+        "baskets / with_item AS confidence",
+        f"(baskets / with_item) / (with_partner / {baskets}) AS lift",
+    )
+
+
+def _best_in_tiles(incidence: DataFrame, blocks: int, longest: object, count: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    slices = incidence.groupBy("basket_id", block).agg(
+        F.sort_array(F.collect_list("item")).alias("items")
+    )
+    is_longest = F.col("basket_id").eqNullSafe(longest)
+    others = slices.where(~is_longest)
+    meetings = (
+        others.toDF("basket_id", "low", "left")
+        .join(others.toDF("basket_id", "high", "right"), "basket_id")
+        .where("low < high OR (low = high AND size(left) > 1)")
+        .groupBy("low", "high", "left", "right")
+        .count()
+    )
+    spared = slices.where(is_longest).selectExpr(
+        "*", f"explode(sequence(0L, {blocks - 1}L)) AS other"
+    )
+    spared = spared.selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "items")
+    tiles = blocks * (blocks + 1) // 2
+    tasks = min(tiles, int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        task = F.expr(f"int((high * (high + 1) DIV 2 + low) % {tasks})")
+        dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "low", "high")
+
+    def best_in_tile(meetings: pa.Table, spared: pa.Table) -> pa.Table:
+        names, low, high, counts = _count_tile(meetings)
+        in_longest = np.asarray(pc.is_in(names, pc.list_flatten(spared["items"]).combine_chunks()))
+        counts += in_longest[low] & in_longest[high]
+        shared = counts >= MIN_SHARED_BASKETS
+        item = np.concatenate([low[shared], high[shared]])
+        partner = np.concatenate([high[shared], low[shared]])
+        counts = np.tile(counts[shared], 2)
+        best = first_in_groups(item, [-counts, partner], count)
+        return pa.table(
+            {"item": names.take(item[best]), "partner": names.take(partner[best]), "baskets": counts[best]}
+        )
+
+    schema = "item string, partner string, baskets bigint"
+    return by_tile(meetings).cogroup(by_tile(spared)).applyInArrow(best_in_tile, schema)
+
+
+def _count_tile(meetings: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Count the pairs of one ``left`` and one ``right`` item, which on the diagonal are one list."""
+    left, right = meetings["left"].combine_chunks(), meetings["right"].combine_chunks()
+    names, codes = _encode(pa.concat_arrays([left.flatten(), right.flatten()]))
+    row = pc.list_parent_indices(left).to_numpy()
+    sizes = right.value_lengths().to_numpy()
+    ends = (len(row) + sizes.cumsum())[row]
+    on_diagonal = pc.equal(meetings["low"], meetings["high"]).to_numpy()[row]
+    starts = np.where(on_diagonal, len(row) + np.arange(len(row)) + 1, ends - sizes[row])
+    return names, *_count_pairs(codes, starts, ends, meetings["count"].to_numpy()[row])
+
+
+def _encode(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct names in code point order, and each item's index among them."""
+    names = items.unique().sort()
+    return names, pc.index_in(items, names).to_numpy().astype(np.int64)
+
+
+def _count_pairs(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(lower code, higher code, weight) after pairing codes[i] with codes[starts[i]:ends[i]]."""
+    fan_out = ends - starts
+    chunks = np.flatnonzero(np.diff(fan_out.cumsum() // _PAIRS_AT_A_TIME)) + 1
+    pairs, totals = np.empty(0, dtype=np.int64), np.empty(0)
+    for chunk in np.split(np.arange(len(starts)), chunks):
+        first = np.repeat(chunk, fan_out[chunk])
+        second = np.arange(len(first)) + np.repeat(ends[chunk] - fan_out[chunk].cumsum(), fan_out[chunk])
+        one, other = codes[first], codes[second]
+        met = np.minimum(one, other) << 32 | np.maximum(one, other)
+        pairs, place = np.unique(np.concatenate([pairs, met]), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([totals, weights[first]]))
+    return pairs >> 32, pairs & 0xFFFFFFFF, totals.astype(np.int64)

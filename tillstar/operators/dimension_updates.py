@@ -1,0 +1,70 @@
+"""Bringing stored dimensions up to date without changing a key that facts may point to.
+
+Both operators take the lines of ``clean_lines_with_returns`` and return the whole new dimension
+with an ``action`` per row. Applied to their own result they change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.operators.grouping import product_appearances
+from tillstar.operators.lookups import highest_keys, lookup
+from tillstar.operators.numbering import number_rows
+from tillstar.operators.returns_star import dominant_countries
+from tillstar.operators.shaping import conform, stack
+from tillstar.schemas import DATASET_TABLES, Schema
+from tillstar.sources.workspace import materialize
+
+MERGED_PRODUCTS: Schema = {**DATASET_TABLES["stored_products"], "action": "string"}
+UPSERTED_CUSTOMERS: Schema = {
+    "customer_id": "bigint",
+    "customer_key": "bigint",
+    "geography_key": "bigint",
+    "action": "string",
+}
+
+
+def merge_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored products are "kept"; unseen ones are "inserted" under new keys, by first appearance."""
+    unseen = product_appearances(lines).join(stored, ["stock_code", "description"], "left_anti")
+    inserted = number_rows(unseen, ["first_row"], "product_key", _last_key(stored, "product_key"))
+    kept = conform(stored.drop("action"), MERGED_PRODUCTS, {"action": "kept"}).distinct()
+    return kept.unionByName(conform(inserted, MERGED_PRODUCTS, {"action": "inserted"}))
+
+
+def upsert_customers(stored: DataFrame, lines: DataFrame, geographies: DataFrame) -> DataFrame:
+    """Give customers the geography of their dominant country in the lines.
+
+    A stored customer's row with the highest key is "updated" if that geography is known and
+    differs, else "kept". Unseen customers are "inserted" under new keys, by ascending id. The
+    anonymous member and rows under older keys are "retained" for the facts that use them.
+    """
+    stored = stored.select("customer_id", "customer_key", "geography_key")
+    places = highest_keys(geographies, "country", "geography_key")
+    arrivals = lookup(dominant_countries(lines), places, ["country"], "left").selectExpr(
+        "customer_id", "geography_key AS new_geography"
+    )
+    newest = F.max(F.struct("customer_key", "geography_key")).alias("newest")
+    current = stored.where("customer_id IS NOT NULL").groupBy("customer_id").agg(newest)
+    customers = materialize(
+        current.join(arrivals, "customer_id", "full").selectExpr(
+            "customer_id",
+            "newest.customer_key",
+            "coalesce(new_geography, newest.geography_key) AS geography_key",
+            """CASE WHEN newest IS NULL THEN 'inserted'
+                    WHEN new_geography IS NULL OR new_geography <=> newest.geography_key THEN 'kept'
+                    ELSE 'updated' END AS action""",
+        )
+    )
+    known = customers.where("action != 'inserted'")
+    unseen = customers.where("action = 'inserted'")
+    inserted = number_rows(unseen, ["customer_id"], "customer_key", _last_key(stored, "customer_key"))
+    retained = stored.distinct().join(known, ["customer_id", "customer_key"], "left_anti")
+    return stack([known, inserted, retained.withColumn("action", F.lit("retained"))])
+
+
+def _last_key(dimension: DataFrame, key: str) -> int:
+    [(highest,)] = dimension.agg(F.coalesce(F.max(key), F.lit(0))).collect()
+    return highest

@@ -1,0 +1,50 @@
+"""Turning class codes into names and class names into indicator columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column
+from tillstar.operators.lookups import lookup
+from tillstar.operators.samples import Samples
+
+INDICATOR_PREFIX = "class_"
+
+
+def decode_labels(coded: DataFrame, names: DataFrame, code: str) -> DataFrame:
+    """Add the columns of a code list; a null or unlisted code gets nulls."""
+    return lookup(coded, names, [code], "left")
+
+
+def attach_labels(features: DataFrame, labels: DataFrame, id_column: str) -> DataFrame:
+    """Put labels beside the features with the same id, keeping every row of the features."""
+    return features.join(labels, id_column, "left")
+
+
+def one_hot(samples: Samples, categories: Sequence[Any]) -> DataFrame:
+    """The id of each labelled sample with one 0.0 or 1.0 column per category."""
+    label = column(samples.label)
+    indicators = [
+        (label == category).cast("double").alias(f"{INDICATOR_PREFIX}{category}")
+        for category in categories
+    ]
+    return samples.labelled().rows.select(column(samples.id), *indicators)
+
+
+def one_hot_long(samples: Samples, categories: Sequence[Any]) -> DataFrame:
+    """The cells of ``one_hot`` as (id, column_name, position, indicator)."""
+    label_type = samples.rows.schema[samples.label].dataType.simpleString()
+    listed = F.lit(list(categories)).cast(f"array<{label_type}>")
+    cells = samples.labelled().rows.select(
+        column(samples.id), column(samples.label), F.posexplode(listed).alias("position", "_category")
+    )
+    return cells.select(
+        column(samples.id),
+        F.concat(F.lit(INDICATOR_PREFIX), "_category").alias("column_name"),
+        "position",
+        (column(samples.label) == F.col("_category")).cast("double").alias("indicator"),
+    )

@@ -1,0 +1,59 @@
+"""Aggregations of invoice lines that several tables share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.schemas import Schema
+
+INVOICE_RECORD: Schema = {
+    "invoice_no": "string",
+    "invoice_date": "timestamp_ntz",
+    "line_count": "bigint",
+    "lines": "array<struct<row_id:bigint,stock_code:string,description:string,quantity:bigint>>",
+}
+
+
+def dominant_value(
+    frame: DataFrame, key: str, value: str, first_seen_by: str | None = None
+) -> DataFrame:
+    """The most frequent ``value`` of each key.
+
+    A tie goes to the smallest value, or with ``first_seen_by`` to the one that comes first in that
+    column. Values are counted before they are compared, so a hot key shrinks to a few rows.
+    """
+    tie_break = F.min(first_seen_by) if first_seen_by else F.lit(0)
+    counted = frame.groupBy(key, value).agg(
+        (-F.count("*")).alias("_rarity"), tie_break.alias("_tie_break")
+    )
+    best = F.min(F.struct("_rarity", "_tie_break", value))
+    return counted.groupBy(key).agg(best[value].alias(value))
+
+
+def sales_totals(sales_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``quantity``, ``sales``, distinct ``invoices``, ``first_date`` and ``last_date``."""
+    return sales_lines.groupBy(*keys).agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_sales").alias("sales"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
+    )
+
+
+def product_appearances(lines: DataFrame) -> DataFrame:
+    """Each distinct (stock_code, description) with the ``first_row`` that it appears on."""
+    return lines.groupBy("stock_code", "description").agg(F.min("row_id").alias("first_row"))
+
+
+def invoice_records(lines: DataFrame) -> DataFrame:
+    """One nested record per invoice, with its lines in source order."""
+    line = F.struct("row_id", "stock_code", "description", "quantity")
+    return lines.groupBy("invoice_no").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.count("*").alias("line_count"),
+        F.sort_array(F.collect_list(line)).alias("lines"),
+    )

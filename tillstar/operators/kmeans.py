@@ -1,0 +1,267 @@
+"""Euclidean k-means.
+
+MLlib's estimator fits one k per run from one start, depends on the partitioning and cannot begin
+at given centres. Here every pass over the samples serves all values of k, so an elbow curve costs
+as many scans as a single fit, and the result depends only on the samples and the seed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import quoted
+from tillstar.functions.randomness import DEFAULT_SEED, uniform
+from tillstar.operators.arrays import as_matrix, squared_distances
+from tillstar.operators.samples import Samples
+from tillstar.sources.tables import local_table
+
+MAX_ITERATIONS = 300
+# A fit has converged once no centre would move further than this.
+DEFAULT_TOLERANCE = 1e-3
+_CANDIDATES_PER_DRAW = 256
+_RESTARTS = 10
+# Up to this many partial sums are added up in Python; more are first added up by Spark.
+_MAX_COLLECTED_SUMS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Centres, with the number, mean and inertia of the samples that are nearest to each."""
+
+    features: tuple[str, ...]
+    centers: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    inertias: np.ndarray
+
+    @property
+    def inertia(self) -> float:
+        return float(self.inertias.sum())
+
+    def renumbered(self, order: np.ndarray) -> Clustering:
+        """The same clusters, listed in the given order of their present numbers."""
+        parts = (self.centers, self.sizes, self.means, self.inertias)
+        return Clustering(self.features, *(part[order] for part in parts))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's nearest ``cluster`` and its ``squared_distance`` to it."""
+        return assign_to_centers(rows, self.features, self.centers)
+
+    def center_coordinate(self, feature: str) -> Column:
+        """One coordinate of the centre of a row's ``cluster``."""
+        coordinates = self.centers[:, self.features.index(feature)].tolist()
+        return F.lit(coordinates).cast("array<double>")[F.col("cluster")]
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """(cluster, size, one column per feature, inertia)."""
+        parts = zip(self.sizes.tolist(), self.centers.tolist(), self.inertias.tolist(), strict=True)
+        rows = [(number, size, *center, cost) for number, (size, center, cost) in enumerate(parts)]
+        features = dict.fromkeys(self.features, "double")
+        schema = {"cluster": "int", "size": "bigint", **features, "inertia": "double"}
+        return local_table(spark, rows, schema)
+
+
+def assign_to_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
+    """Add the nearest centre's number as ``cluster``, the lowest on a tie, and ``squared_distance``."""
+    distances = [
+        " + ".join(
+            f"power({quoted(name)} - ({value!r}D), 2)"
+            for name, value in zip(features, center, strict=True)
+        )
+        for center in centers.tolist()
+    ]
+    measured = rows.selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS _to")
+    return measured.selectExpr(
+        "* EXCEPT (_to)",
+        "int(array_position(_to, array_min(_to)) - 1) AS cluster",
+        "array_min(_to) AS squared_distance",
+    )
+
+
+def fit_kmeans(
+    samples: Samples,
+    ks: Sequence[int],
+    seed: int = DEFAULT_SEED,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> dict[int, Clustering]:
+    """Fit one clustering per k, with clusters numbered in the sort order of their centres.
+
+    Seeding follows k-means|| (Bahmani et al., 2012): a few hundred candidates are drawn and
+    weighted by all samples, and the best of several clusterings of those is the start of Lloyd's
+    iteration. There are fewer than k clusters only if there are fewer distinct points.
+    """
+    if min(ks) < 1:
+        raise ValueError(f"Every k has to be at least 1, not {list(ks)}")
+    with _cached_points(samples, seed) as points:
+        candidates = _draw_candidates(points, len(samples.features), max(ks))
+        [summary] = _measure(points, samples.features, {0: candidates}).values()
+        moving = {k: _best_start(summary, k, np.random.default_rng([seed, k])) for k in ks}
+        fitted: dict[int, Clustering] = {}
+        for _ in range(MAX_ITERATIONS):
+            fitted |= _measure(points, samples.features, moving)
+            moving = {
+                k: _next_centers(fitted[k], candidates)
+                for k in moving
+                if not _has_converged(fitted[k], tolerance)
+            }
+            if not moving:
+                break
+    return {k: fitted[k].renumbered(np.lexsort(fitted[k].centers.T[::-1])) for k in ks}
+
+
+def refine_until_stable(
+    samples: Samples, centers: np.ndarray, max_iterations: int = MAX_ITERATIONS
+) -> Clustering:
+    """Run Lloyd's iteration from given centres until no sample changes cluster.
+
+    Clusters keep their numbers, and a centre without samples stays where it is.
+    """
+    with _cached_points(samples, DEFAULT_SEED) as points:
+        previous = None
+        for _ in range(max_iterations):
+            sums = _sum_by_cluster(points, [centers], previous)
+            step = _as_clustering(samples.features, centers, sums)
+            if previous is not None and not sums[:, _CHANGED].any():
+                break
+            previous, centers = centers, step.means
+    # Moving a centre to its samples' mean lowers their inertia by size times squared distance.
+    inertias = step.inertias - step.sizes * squared_distances(step.centers, step.means)
+    return Clustering(step.features, step.means, step.sizes, step.means, np.maximum(inertias, 0))
+
+
+@contextmanager
+def _cached_points(samples: Samples, seed: int) -> Iterator[DataFrame]:
+    points = samples.rows.select(samples.vector(), uniform(samples.id, seed=seed).alias("lot"))
+    try:
+        yield points.persist()
+    finally:
+        points.unpersist()
+
+
+# The columns of a cluster's sums; the sums of its samples' features follow them.
+_SIZE, _INERTIA, _CHANGED, _FIRST_FEATURE = range(4)
+
+
+def _sum_by_cluster(
+    points: DataFrame, center_sets: list[np.ndarray], previous: np.ndarray | None = None
+) -> np.ndarray:
+    """One pass that assigns every point under each set of centres; gives a row of sums per centre."""
+    shape = (sum(map(len, center_sets)), _FIRST_FEATURE + center_sets[0].shape[1])
+    if not shape[0]:
+        return np.zeros(shape)
+
+    def sums_for(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        nearest, distance = _nearest_center(vectors, centers)
+        changed = nearest != (nearest if previous is None else _nearest_center(vectors, previous)[0])
+        measures = [np.ones(len(vectors)), distance, changed, *vectors.T]
+        return np.column_stack([np.bincount(nearest, each, len(centers)) for each in measures])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            total += np.vstack([sums_for(vectors, centers) for centers in center_sets])
+        yield pa.record_batch({"slot": np.arange(total.size), "value": total.ravel()})
+
+    partials = points.mapInArrow(add_up, "slot bigint, value double")
+    if points.rdd.getNumPartitions() * shape[0] * shape[1] > _MAX_COLLECTED_SUMS:
+        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
+    sums = partials.toArrow()
+    return np.bincount(sums["slot"], sums["value"], shape[0] * shape[1]).reshape(shape)
+
+
+def _nearest_center(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    by_feature = np.asfortranarray(vectors)
+    nearest, least = np.zeros(len(vectors), dtype=np.intp), np.full(len(vectors), np.inf)
+    for number, center in enumerate(centers):
+        distance = squared_distances(by_feature, center)
+        nearest[distance < least] = number
+        np.minimum(least, distance, out=least)
+    return nearest, least
+
+
+def _as_clustering(features: tuple[str, ...], centers: np.ndarray, sums: np.ndarray) -> Clustering:
+    sizes = sums[:, [_SIZE]]
+    means = np.where(sizes > 0, sums[:, _FIRST_FEATURE:] / np.maximum(sizes, 1), centers)
+    return Clustering(features, centers, sums[:, _SIZE].astype(np.int64), means, sums[:, _INERTIA])
+
+
+def _measure(
+    points: DataFrame, features: tuple[str, ...], center_sets: Mapping[int, np.ndarray]
+) -> dict[int, Clustering]:
+    sums = _sum_by_cluster(points, list(center_sets.values()))
+    ends = np.cumsum([len(centers) for centers in center_sets.values()])
+    return {
+        key: _as_clustering(features, centers, sums[end - len(centers) : end])
+        for (key, centers), end in zip(center_sets.items(), ends, strict=True)
+    }
+
+
+def _has_converged(clustering: Clustering, tolerance: float) -> bool:
+    moves = squared_distances(clustering.centers, clustering.means)
+    return bool(clustering.sizes.all() and np.all(moves <= tolerance**2))
+
+
+def _next_centers(clustering: Clustering, candidates: np.ndarray) -> np.ndarray:
+    """The clusters' means; an empty cluster starts again at the candidate farthest from them."""
+    centers = clustering.means.copy()
+    for empty in np.flatnonzero(clustering.sizes == 0):
+        centers[empty] = candidates[_nearest_center(candidates, centers)[1].argmax()]
+    return centers
+
+
+def _draw_candidates(points: DataFrame, width: int, at_least: int) -> np.ndarray:
+    """Distinct points: first drawn evenly, then in proportion to their distance from those."""
+    count = max(_CANDIDATES_PER_DRAW, 4 * at_least)
+    candidates = np.empty((0, width))
+    drawn, draws = points.orderBy("lot").limit(count), 0
+    while rows := drawn.collect():
+        candidates = np.unique(np.vstack([candidates, [row.vector for row in rows]]), axis=0)
+        draws += 1
+        if draws > 1 and len(candidates) >= at_least:
+            break
+        drawn = _draw_far_points(points.withColumn("lot", uniform("lot", seed=draws)), candidates, count)
+    return candidates
+
+
+def _draw_far_points(points: DataFrame, candidates: np.ndarray, count: int) -> DataFrame:
+    def best_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distance = _nearest_center(as_matrix(batch["vector"]), candidates)[1]
+            # Keeping the highest of these keys samples in proportion to the squared distance.
+            priority = distance / -np.log(batch["lot"].to_numpy())
+            best = np.argsort(-priority)[:count]
+            yield pa.record_batch({"vector": batch["vector"].take(best), "priority": priority[best]})
+
+    lots = points.mapInArrow(best_lots, "vector array<double>, priority double")
+    return lots.where("priority > 0").orderBy(F.desc("priority")).limit(count)
+
+
+def _best_start(summary: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """The best of several k-means++ clusterings of the weighted candidates."""
+    places, weights = summary.means, summary.sizes
+    if len(places) <= k:
+        return places
+    attempts = []
+    for _ in range(_RESTARTS):
+        centers = random.choice(places, 1, p=weights / weights.sum())
+        while len(centers) < k:
+            cost = weights * _nearest_center(places, centers)[1]
+            centers = np.vstack([centers, random.choice(places, p=cost / cost.sum())])
+        for _ in range(MAX_ITERATIONS):
+            nearest, distance = _nearest_center(places, centers)
+            shares = (nearest == np.arange(k)[:, None]) * weights
+            mass = shares.sum(axis=1, keepdims=True)
+            means = np.where(mass > 0, shares @ places / np.maximum(mass, 1), centers)
+            if np.array_equal(means, centers):
+                break
+            centers = means
+        attempts.append((weights @ distance, centers))
+    return min(attempts, key=lambda attempt: attempt[0])[1]

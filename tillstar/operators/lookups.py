@@ -1,0 +1,110 @@
+"""Joins from facts to dimensions that stay balanced when one key holds most of the facts."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from tillstar.functions.columns import column, quoted
+from tillstar.functions.randomness import DEFAULT_SEED
+from tillstar.sources.workspace import materialize
+
+# A shuffled join looks for hot keys in this share of the facts. The sample only decides where
+# rows meet, never whether they do.
+_HOT_KEY_SAMPLE = 0.01
+_MAX_HOT_KEYS = 1_000
+_ROWS_PER_SALT = 10_000
+_BYTES_PER_FIELD = 16
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Add the dimension's other columns to the facts; ``how`` is "inner" or "left".
+
+    A dimension whose measured size is within the session's broadcast threshold is broadcast.
+    Otherwise both sides are shuffled, with the facts of hot keys salted over many tasks. The
+    dimension is read twice, so it should be stored or materialized. With ``null_safe`` a null key
+    matches a null key.
+    """
+    if fits_broadcast(dimension):
+        return _join(facts, F.broadcast(dimension), on, how, null_safe)
+    hot_keys = F.broadcast(_hot_keys(facts, on))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    salted = _join(facts, hot_keys, on, "left", null_safe=True).withColumn(
+        "_salts", F.pmod(F.hash(*map(column, facts.columns)), salts)
+    )
+    copies = _join(dimension, hot_keys, on, "left", null_safe=True).withColumn(
+        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return _join(salted, copies, [*on, "_salts"], how, null_safe).drop("_salts")
+
+
+def lookup_or_default(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], key: str, default: int
+) -> DataFrame:
+    """Add the dimension's ``key``; facts whose natural key is null or unknown get ``default``."""
+    found = lookup(facts, dimension.select(*on, key), on, "left")
+    return found.withColumn(key, F.coalesce(key, F.lit(default)))
+
+
+def highest_keys(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
+    """One row per natural key with its highest surrogate key, so a lookup never multiplies rows."""
+    known = dimension.where(F.col(natural_key).isNotNull())
+    return materialize(known.groupBy(natural_key).agg(F.max(key).alias(key)))
+
+
+def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Inner-join a fact to dimensions, each on its first column."""
+    for dimension in dimensions:
+        fact = lookup(fact, dimension, dimension.columns[:1])
+    return fact
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame against ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = _parse_bytes(frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold <= 0:
+        return False
+    widths = [str(_BYTES_PER_FIELD * len(frame.schema))] + [
+        f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0L)"
+        for field in frame.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    [(size,)] = frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
+    return size <= threshold
+
+
+def _parse_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At most ``_MAX_HOT_KEYS`` frequent keys, each with the number of salts that it needs."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = facts.select(*on).sample(_HOT_KEY_SAMPLE, DEFAULT_SEED)
+    needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
+    frequent = sampled.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
+    hottest = frequent.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
+    return materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(4 * tasks)).cast("int")))
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    """An equi-join that keeps the left side's key columns and column order."""
+    renames = {name: f"_right_{position}" for position, name in enumerate(on)}
+    equals = "<=>" if null_safe else "="
+    condition: Column = F.expr(
+        " AND ".join(f"{quoted(name)} {equals} {other}" for name, other in renames.items())
+    )
+    return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())

@@ -1,0 +1,205 @@
+"""Nearest neighbours as a partitioned join, and classification by their vote.
+
+Both searches give each training row one cell of feature space and send each query only to the
+cells that matter to it, so neither side is broadcast or paired with all of the other. They take
+frames of (id, label, vector) and return (id, label, neighbors), where ``neighbors`` lists
+(squared_distance, id, label) from the nearest on, ties by id.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tillstar.functions.randomness import DEFAULT_SEED, uniform
+from tillstar.operators.arrays import as_matrix, rough_squared_distances
+from tillstar.operators.blocks import MAX_CELLS, compare_in_blocks
+from tillstar.operators.numbering import top_rows_per_group
+from tillstar.operators.space import TIE_DECIMALS, Cuts, PointSet
+from tillstar.session import run_together
+from tillstar.sources.workspace import materialize
+
+DEFAULT_NEIGHBORS = 5
+# How much farther than the true nearest the approximate neighbours may lie, on average.
+DEFAULT_EXCESS = 0.02
+_ROWS_PER_CELL = 200_000
+_SAMPLE_PER_CELL = 64
+# Bounds both the sample that is sent to every task and a block that one task searches.
+_MAX_VALUES_IN_TASK = 1 << 22
+_CALIBRATION_QUERIES = 128
+
+_Router = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def exact_neighbors(train: DataFrame, queries: DataFrame, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+    """Each query's k nearest training rows; made for a handful of features.
+
+    Cells come from median cuts of a bounded sample. The sample consists of real training rows, so
+    a query's k-th nearest in it limits how far away its true neighbours can be.
+    """
+    rows, width = _shape(train)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    most_cells = min(MAX_CELLS, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
+    cells = min(max(rows // _ROWS_PER_CELL, cores), most_cells)
+    sample = _sample_vectors(train, max(cells * _SAMPLE_PER_CELL, k), width, DEFAULT_SEED)
+    cuts, _ = Cuts.fit(sample, max((len(sample) // _SAMPLE_PER_CELL).bit_length() - 1, 0))
+    landmarks = PointSet(sample)
+
+    def cells_in_reach(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cuts.cells_near(vectors, landmarks.nearest(vectors, k)[1][:, -1])
+
+    targets, probes = run_together(
+        train.sparkSession,
+        lambda: _place_training_rows(train, k, cuts.cell_of),
+        lambda: _route(queries if rows else queries.limit(0), cells_in_reach),
+    )
+    return _search(probes, targets, k, width, TIE_DECIMALS)
+
+
+def approximate_neighbors(
+    train: DataFrame,
+    queries: DataFrame,
+    k: int = DEFAULT_NEIGHBORS,
+    excess: float = DEFAULT_EXCESS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """k near training rows for each query, with true distances; made for wide vectors.
+
+    Cells form around about sqrt(n) training rows, and a query visits the cells of its nearest
+    pivots. How many is measured on the data: the fewest with which a few trial queries come within
+    ``excess`` of the summed distance to their true neighbours.
+    """
+    rows, width = _shape(train)
+    cells = min(math.isqrt(rows) + 1, MAX_CELLS, _MAX_VALUES_IN_TASK // width)
+    pivots = PointSet(np.unique(_sample_vectors(train, cells, width, seed), axis=0))
+    targets, trials = run_together(
+        train.sparkSession,
+        lambda: _place_training_rows(train, k, lambda vectors: pivots.nearest(vectors, 1)[0][:, 0]),
+        lambda: _sample_vectors(queries, _CALIBRATION_QUERIES, width, seed),
+    )
+    visits = _visits_needed(targets, pivots, trials, k, excess)
+
+    def nearest_cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nearest = pivots.nearest(vectors, visits)[0]
+        return np.repeat(np.arange(len(vectors)), nearest.shape[1]), nearest.ravel()
+
+    probes = _route(queries if rows else queries.limit(0), nearest_cells)
+    return _search(probes, targets, k, width, None)
+
+
+def vote(neighbors: DataFrame) -> DataFrame:
+    """Add ``neighbor_ids``, ``mean_distance``, and the ``predicted`` label with its ``votes``.
+
+    Votes are unweighted, and a tie goes to the smallest label.
+    """
+    tallied = neighbors.selectExpr(
+        "*",
+        """array_min(transform(neighbors.label, candidate -> named_struct(
+               'lack', -size(filter(neighbors.label, other -> other = candidate)),
+               'label', candidate))) AS winner""",
+    )
+    return tallied.selectExpr(
+        "* EXCEPT (winner)",
+        "neighbors.id AS neighbor_ids",
+        """aggregate(neighbors, 0D, (total, each) -> total + sqrt(each.squared_distance))
+           / size(neighbors) AS mean_distance""",
+        "winner.label AS predicted",
+        "-winner.lack AS votes",
+    )
+
+
+def _shape(points: DataFrame) -> tuple[int, int]:
+    [(rows, width)] = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").collect()
+    return rows, width
+
+
+def _sample_vectors(points: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
+    drawn = points.orderBy(uniform("id", seed=seed), "id").limit(count).select("vector").collect()
+    return np.array([row.vector for row in drawn]).reshape(len(drawn), -1 if drawn else width)
+
+
+def _place_training_rows(
+    train: DataFrame, k: int, cell_of: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    # Ties go to the lower id, so of any number of equal vectors only k can ever be neighbours.
+    eligible = top_rows_per_group(train, ["vector"], ["id"], k).drop("rank")
+    return _route(eligible, lambda vectors: (np.arange(len(vectors)), cell_of(vectors)))
+
+
+def _route(points: DataFrame, router: _Router) -> DataFrame:
+    """A copy of each point for every ``cell`` that the router pairs it with."""
+
+    def copy_to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, cells = router(as_matrix(batch["vector"]))
+            for start in range(0, len(rows), batch.num_rows):
+                part = slice(start, start + batch.num_rows)
+                yield batch.take(rows[part]).append_column("cell", pa.array(cells[part], pa.int32()))
+
+    schema = StructType([*points.schema, StructField("cell", IntegerType())])
+    return materialize(points.mapInArrow(copy_to_cells, schema))
+
+
+def _search(
+    probes: DataFrame, targets: DataFrame, k: int, width: int, tie_decimals: int | None
+) -> DataFrame:
+    def nearest_in_block(queries: pa.Table, block: pa.Table) -> pa.Table:
+        points = PointSet(as_matrix(block["vector"]), block["id"].to_numpy())
+        nearest, distances = points.nearest(as_matrix(queries["vector"]), k, tie_decimals)
+        query = np.repeat(np.arange(len(queries)), nearest.shape[1])
+        return pa.table(
+            {
+                "id": queries["id"].take(query),
+                "label": queries["label"].take(query),
+                "squared_distance": distances.ravel(),
+                "neighbor": block["id"].take(nearest.ravel()),
+                "neighbor_label": block["label"].take(nearest.ravel()),
+            }
+        )
+
+    query, target = dict(probes.dtypes), dict(targets.dtypes)
+    schema = (
+        f"id {query['id']}, label {query['label']}, squared_distance double,"
+        f" neighbor {target['id']}, neighbor_label {target['label']}"
+    )
+    found = compare_in_blocks(probes, targets, nearest_in_block, schema, _MAX_VALUES_IN_TASK // width)
+    best = top_rows_per_group(found, ["id"], ["squared_distance", "neighbor"], k)
+    neighbor = F.expr("struct(squared_distance, neighbor AS id, neighbor_label AS label)")
+    return best.groupBy("id", "label").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
+
+
+def _visits_needed(
+    targets: DataFrame, pivots: PointSet, trials: np.ndarray, k: int, excess: float
+) -> int:
+    """Scan the training rows once to learn what each number of visits finds for the trials."""
+    cells = len(pivots.points)
+    # Every cell holds at least its pivot, so k visits always find k rows.
+    if cells <= k or not len(trials):
+        return k
+    choices = np.unique(np.geomspace(k, cells, 12).round().astype(np.int64))
+    visiting_order = np.argsort(pivots.nearest(trials, cells)[0], axis=1).astype(np.int16)
+
+    def nearest_per_choice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(choices), len(trials), k), np.inf)
+        for batch in batches:
+            pieces = rough_squared_distances(trials, as_matrix(batch["vector"]))
+            squares = np.vstack([piece for _, piece, _ in pieces]).clip(min=0)
+            turn = visiting_order[:, batch["cell"].to_numpy()]
+            for choice, visits in enumerate(choices):
+                seen = np.hstack([best[choice], np.where(turn < visits, squares, np.inf)])
+                best[choice] = np.partition(seen, k - 1, axis=1)[:, :k]
+        choice, trial, _ = np.indices(best.shape).reshape(3, -1)
+        yield pa.record_batch({"visits": choices[choice], "trial": trial, "square": best.ravel()})
+
+    found = targets.select("vector", "cell").mapInArrow(
+        nearest_per_choice, "visits bigint, trial bigint, square double"
+    )
+    nearest = top_rows_per_group(found, ["visits", "trial"], ["square"], k)
+    totals = dict(nearest.groupBy("visits").agg(F.sum(F.sqrt("square"))).collect())
+    return min(visits for visits, total in totals.items() if total <= (1 + excess) * totals[cells])

@@ -1,0 +1,94 @@
+"""Gap-free numbers and running totals over whole tables.
+
+A window without partitions would move every row to one task. Here the rows are cut into ordered
+slices that are numbered on their own, and each slice is shifted by the size of those before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import ColumnOrName, column
+from tillstar.sources.tables import local_table
+from tillstar.sources.workspace import materialize
+
+# monotonically_increasing_id() keeps the partition above these bits and a row counter in them.
+_COUNTER_BITS = 33
+# Unique ids that differ only in these low bits share a slice, which bounds its size.
+_ID_SLICE_BITS = 15
+# Up to this many slice sizes are added up in Python; more are added up by Spark.
+_MAX_COLLECTED_SLICES = 10_000
+
+
+def number_rows(
+    frame: DataFrame, order: Sequence[ColumnOrName], name: str, start_after: int = 0
+) -> DataFrame:
+    """Add consecutive numbers from ``start_after + 1`` in an order that has no ties."""
+    # The sort picks its slice bounds by sampling, so it must not run a second time.
+    placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    slice_number = F.shiftright(column(name), _COUNTER_BITS).cast("int")
+    rows_before = sum_of_earlier(slice_number, placed.groupBy(slice_number).count().collect())
+    in_slice = column(name).bitwiseAND(2**_COUNTER_BITS - 1)
+    return placed.withColumn(name, in_slice + rows_before + (start_after + 1))
+
+
+def number_by_id(frame: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add consecutive numbers from 1 in the order of a unique integer id, however sparse.
+
+    Made for facts: it takes a narrow counting pass and one shuffle, and stores no copy of them.
+    """
+    sliced = frame.withColumn("_id_slice", F.shiftright(column(id_column), _ID_SLICE_BITS))
+    offsets = _rows_before(materialize(sliced.groupBy("_id_slice").count()))
+    in_slice = F.row_number().over(Window.partitionBy("_id_slice").orderBy(column(id_column)))
+    numbered = sliced.withColumn(name, in_slice).join(offsets, "_id_slice")
+    return numbered.withColumn(name, column(name) + F.col("_before")).drop("_id_slice", "_before")
+
+
+def running_total(
+    frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
+) -> DataFrame:
+    """Add the sum of an integer or decimal column over all rows up to and including each row."""
+    sliced = materialize(frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sums = sliced.groupBy("_slice").agg(F.sum(column(value))).collect()
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(column(value)).over(so_far) + sum_of_earlier(F.col("_slice"), sums)
+    return sliced.withColumn(name, total).drop("_slice")
+
+
+def sum_of_earlier(slice_number: Column, totals: Iterable[Row]) -> Column:
+    """The sum over all slices before a row's own, given (slice, total) for slices 0, 1, 2..."""
+    by_slice = dict(totals)
+    earlier = (by_slice.get(number) or 0 for number in range(max(by_slice, default=0)))
+    return F.expr(f"array({', '.join(map(str, accumulate(earlier, initial=0)))})")[slice_number]
+
+
+def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows in an order, led by their ``rank`` from 1."""
+    best = frame.orderBy(*order).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
+def top_rows_per_group(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group with their ``rank`` from 1.
+
+    Spark applies the limit before the shuffle too, so a huge group does not reach one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _rows_before(sizes: DataFrame) -> DataFrame:
+    """For (_id_slice, count) rows, the number of rows in all lower slices."""
+    known = sorted(sizes.take(_MAX_COLLECTED_SLICES + 1))
+    if len(known) > _MAX_COLLECTED_SLICES:
+        totals = running_total(sizes, ["_id_slice"], "count", "through")
+        return totals.selectExpr("_id_slice", "through - count AS _before")
+    starts = accumulate((size for _, size in known), initial=0)
+    rows = [(id_slice, start) for (id_slice, _), start in zip(known, starts, strict=False)]
+    return local_table(sizes.sparkSession, rows, {"_id_slice": "bigint", "_before": "bigint"})

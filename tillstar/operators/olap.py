@@ -1,0 +1,163 @@
+"""Sales and returns reports.
+
+Each report takes a flat frame of facts that has the attributes it groups by: either a stored fact
+after ``star_join``, or cleaned lines with ``with_periods``. Amounts are summed exactly, so the
+facts may also be partial sums.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
+from tillstar.functions.dates import calendar_periods, quarter_label
+from tillstar.functions.money import exact_sum, sum_to_cents
+from tillstar.operators.numbering import number_rows, running_total, top_rows, top_rows_per_group
+from tillstar.sources.workspace import materialize
+
+TOP_COUNTRIES = 12
+PREVIEW_ROWS = 20
+ALL_MEMBERS = "ALL"
+
+
+def with_periods(lines: DataFrame) -> DataFrame:
+    """Add the ``year``, ``quarter`` and ``month`` of each line's invoice date."""
+    return lines.withColumns(calendar_periods("invoice_date"))
+
+
+def sales_by(facts: DataFrame, *attributes: str) -> DataFrame:
+    """``total_sales`` in cents for each combination of the attributes that has facts."""
+    return facts.groupBy(*attributes).agg(sum_to_cents("total_sales").alias("total_sales"))
+
+
+def sales_by_country_quarter(facts: DataFrame) -> DataFrame:
+    """Roll-up: sales per country and quarter, largest first, without subtotals."""
+    attributes = ["country", "year", "quarter"]
+    return sales_by(facts, *attributes).orderBy(F.desc("total_sales"), *attributes)
+
+
+def monthly_sales(facts: DataFrame, country: str) -> DataFrame:
+    """Drill-down: one country's unrounded sales per month, oldest first."""
+    months = facts.where(F.col("country") == country).groupBy("year", "month")
+    return months.agg(F.sum("total_sales").alias("monthly_sales")).orderBy("year", "month")
+
+
+def sales_by_category(
+    facts: DataFrame,
+    product_dim: DataFrame | None = None,
+    keywords: Sequence[str] = ELECTRONICS_KEYWORDS,
+) -> DataFrame:
+    """Slice: sales per product category, largest first.
+
+    Without a product dimension the category is derived from the facts' own ``description``.
+    """
+    if product_dim is None:
+        categorised = facts.withColumn("category", keyword_category("description", keywords))
+    else:
+        products = facts.groupBy("product_key").agg(exact_sum("total_sales").alias("total_sales"))
+        categorised = products.join(product_dim.select("product_key", "category"), "product_key")
+    return sales_by(categorised, "category").orderBy(F.desc("total_sales"), "category")
+
+
+def top_countries(facts: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
+    """The countries with the highest sales, ranked; ties go to the smaller name."""
+    return top_rows(sales_by(facts, "country"), [F.desc("total_sales"), "country"], count)
+
+
+def top_products_per_country(facts: DataFrame, count: int = 5) -> DataFrame:
+    """Each country's best-selling stock codes, ranked; ties go to the smaller code."""
+    sales = sales_by(facts, "country", "stock_code")
+    best = top_rows_per_group(sales, ["country"], [F.desc("total_sales"), "stock_code"], count)
+    return best.select("country", "rank", "stock_code", "total_sales")
+
+
+def sales_cube(facts: DataFrame) -> DataFrame:
+    """Sales for every subset of country, quarter and category.
+
+    Ungrouped columns hold "ALL", and ``level`` adds 4, 2 and 1 for them in that order.
+    """
+    attributes = ["country", "period", "category"]
+    # Expanding the finest totals eightfold is far cheaper than expanding the facts.
+    finest = facts.groupBy("country", "year", "quarter", "category").agg(
+        exact_sum("total_sales").alias("total_sales")
+    )
+    cube = finest.withColumn("period", quarter_label()).cube(*attributes)
+    totals = cube.agg(
+        F.grouping_id().cast("int").alias("level"), sum_to_cents("total_sales").alias("total_sales")
+    )
+    return totals.select("level", *attributes, "total_sales").fillna(ALL_MEMBERS, attributes)
+
+
+def revenue_concentration(facts: DataFrame) -> DataFrame:
+    """All customers ranked by sales, with the share of revenue that they and those above make."""
+    sales = F.round(exact_sum("total_sales"), 2).alias("sales")
+    customers = materialize(facts.groupBy("customer_id").agg(sales))
+    ranked = number_rows(customers, [F.desc("sales"), "customer_id"], "rank")
+    revenue = customers.agg(F.sum("sales").cast("double")).scalar()
+    return running_total(ranked, ["rank"], "sales", "sales_so_far").select(
+        "customer_id",
+        F.col("sales").cast("double").alias("total_sales"),
+        "rank",
+        F.try_divide(F.col("sales_so_far").cast("double"), revenue).alias("cumulative_share"),
+    )
+
+
+def totals_by_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Quarterly partial sums of returns-star facts, with the ``category`` of their product.
+
+    ``categories`` maps the product column that it starts with to a category. The facts are summed
+    before the join, so a best seller brings only a few rows to it.
+    """
+    product = categories.columns[0]
+    totals = facts.groupBy(product, "year", "quarter", "is_return").agg(
+        F.sum("quantity").alias("quantity"), exact_sum("sales_amount").alias("sales_amount")
+    )
+    return totals.join(categories.select(product, "category"), product)
+
+
+def gross_sales_by_category_quarter(facts: DataFrame) -> DataFrame:
+    """Sales before returns per quarter and category, in that order."""
+    attributes = ["year", "quarter", "category"]
+    sold = facts.where("is_return = 0").withColumnRenamed("sales_amount", "total_sales")
+    return sales_by(sold, *attributes).orderBy(*attributes)
+
+
+def return_rate_by_category(facts: DataFrame) -> DataFrame:
+    """Returned over sold units per category, highest first; null where nothing was sold."""
+    units = facts.groupBy("category").agg(
+        F.expr("coalesce(-sum(quantity) FILTER (WHERE is_return = 1), 0) AS units_returned"),
+        F.expr("coalesce(sum(quantity) FILTER (WHERE is_return = 0), 0) AS units_sold"),
+    )
+    exact_rate = F.try_divide(F.col("units_returned").cast("decimal(20,0)"), "units_sold")
+    rates = units.withColumn("return_rate", F.round(exact_rate, 4).cast("double"))
+    return rates.orderBy(F.desc_nulls_last("return_rate"), "category")
+
+
+def net_sales_by(facts: DataFrame, *attributes: str) -> DataFrame:
+    """``net_sales`` in cents, returns included, for each combination of the attributes."""
+    return facts.groupBy(*attributes).agg(sum_to_cents("sales_amount").alias("net_sales"))
+
+
+def net_sales_by_geography(facts: DataFrame) -> DataFrame:
+    """Net sales per country and quarter, with each row's ``position`` in that order."""
+    attributes = ["country", "year", "quarter"]
+    report = number_rows(net_sales_by(facts, *attributes), attributes, "position")
+    return report.withColumn("position", F.col("position").cast("int"))
+
+
+def preview(report: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of a report that has a ``position``."""
+    return report.orderBy("position").limit(rows)
+
+
+def year_over_year(facts: DataFrame) -> DataFrame:
+    """Each country's monthly net sales beside those of the same month a year earlier."""
+    year_before = Window.partitionBy("country", "month").orderBy("year").rangeBetween(-1, -1)
+    months = net_sales_by(facts, "country", "year", "month")
+    compared = months.withColumn("prior_sales", F.max("net_sales").over(year_before))
+    return compared.selectExpr(
+        "*", "try_divide(net_sales - prior_sales, abs(prior_sales)) AS change_rate"
+    )

@@ -1,0 +1,69 @@
+"""Principal components of centred, unstandardised features."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import quoted
+from tillstar.operators.samples import Samples
+from tillstar.sources.tables import local_table
+
+
+@dataclass(frozen=True)
+class PrincipalComponents:
+    """Unit directions by descending sample variance; there are none if nothing varies."""
+
+    features: tuple[str, ...]
+    mean: np.ndarray
+    directions: np.ndarray
+    variances: np.ndarray
+
+    def project(self, rows: DataFrame, components: int = 2) -> DataFrame:
+        """Add coordinates ``pc1``, ``pc2``... and the share of variance that they have ``explained``."""
+        coordinates = {f"pc{number + 1}": F.lit(0.0) for number in range(components)}
+        for name, direction in zip(coordinates, self.directions.tolist(), strict=False):
+            terms = zip(map(quoted, self.features), self.mean.tolist(), direction, strict=True)
+            coordinates[name] = F.expr(
+                " + ".join(f"({value} - ({mean!r}D)) * ({weight!r}D)" for value, mean, weight in terms)
+            )
+        total = self.variances.sum()
+        explained = float(self.variances[:components].sum() / total) if total else None
+        return rows.withColumns({**coordinates, "explained": F.lit(explained).cast("double")})
+
+    def variance_table(self, spark: SparkSession) -> DataFrame:
+        """(component, variance, explained, cumulative), with components numbered from 1."""
+        shares = self.variances / self.variances.sum()
+        measures = np.column_stack([self.variances, shares, shares.cumsum()]).tolist()
+        return local_table(
+            spark,
+            [(number, *row) for number, row in enumerate(measures, start=1)],
+            {"component": "int", "variance": "double", "explained": "double", "cumulative": "double"},
+        )
+
+
+def fit_pca(samples: Samples) -> PrincipalComponents:
+    """Fit all components, each signed so that its largest loading is positive."""
+    width = len(samples.features)
+    vectors = samples.rows.select(array_to_vector(samples.vector()).alias("features"))
+    moments = Summarizer.metrics("mean", "variance").summary(F.col("features"))
+    # Grouping yields no row for an empty table, on which the plain aggregate would raise.
+    summaries = vectors.groupBy(F.col("features").isNull()).agg(moments.alias("of")).collect()
+    total_variance = sum(summary.of.variance.toArray().sum() for summary in summaries)
+    if not total_variance:
+        return PrincipalComponents(samples.features, np.zeros(width), np.empty((0, width)), np.empty(0))
+    model = PCA(k=width, inputCol="features").fit(vectors)
+    directions = model.pc.toArray().T
+    largest = directions[np.arange(width), np.abs(directions).argmax(axis=1)]
+    return PrincipalComponents(
+        samples.features,
+        summaries[0].of.mean.toArray(),
+        directions * np.sign(largest)[:, None],
+        model.explainedVariance.toArray() * total_variance,
+    )

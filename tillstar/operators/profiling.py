@@ -1,0 +1,130 @@
+"""Describing tables and features. Where a notebook would draw a chart, these give its numbers."""
+
+from __future__ import annotations
+
+from itertools import combinations, combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import ColumnOrName, column, quoted
+from tillstar.functions.numbers import all_finite
+from tillstar.operators.cleaning import ANONYMOUS_CUSTOMER_ID
+from tillstar.operators.quantiles import QUARTILES, box_statistics, exact_quartiles
+from tillstar.operators.samples import Samples
+from tillstar.sources.tables import local_table
+
+HISTOGRAM_BINS = 20
+# Keeps a value that is on a bin's lower edge in that bin despite floating-point noise.
+_EDGE_TOLERANCE = 1e-9
+# Distinct counts are exact up to 2**13 and have a standard error of about 1.1% beyond.
+_SKETCH_BITS = 13
+
+
+def missing_counts(frame: DataFrame) -> DataFrame:
+    """(column_name, missing, total_rows, complete_rows), where null and NaN count as missing."""
+    tests = {
+        quoted(name): f"{quoted(name)} IS NULL"
+        + (f" OR isnan({quoted(name)})" if kind in ("float", "double") else "")
+        for name, kind in frame.dtypes
+    }
+    counts = frame.selectExpr(
+        "count(*) AS total_rows",
+        f"count_if(NOT ({' OR '.join(tests.values())})) AS complete_rows",
+        *[f"count_if({test}) AS {name}" for name, test in tests.items()],
+    )
+    long_form = counts.unpivot(["total_rows", "complete_rows"], list(tests), "column_name", "missing")
+    return long_form.select("column_name", "missing", "total_rows", "complete_rows")
+
+
+def class_distribution(samples: Samples) -> DataFrame:
+    """The number of ``samples`` in each class."""
+    classes = samples.labelled().rows.groupBy(column(samples.label))
+    return classes.agg(F.count("*").alias("samples"))
+
+
+def summary_statistics(samples: Samples) -> DataFrame:
+    """Per feature: count, mean, sample deviation, extremes and exact quartiles."""
+    moments = samples.per_feature(n=F.count, mean=F.avg, std=F.stddev_samp, min=F.min, max=F.max)
+    quartiles = exact_quartiles(samples.values(), "feature", "value").drop("n")
+    summary = moments.join(quartiles, "feature", "left")
+    return summary.select("feature", "n", "mean", "std", "min", *QUARTILES, "max")
+
+
+def feature_box_statistics(samples: Samples) -> DataFrame:
+    """Per feature: quartiles, whiskers and the number of outliers by the 1.5 IQR rule."""
+    return box_statistics(samples.values(), "feature", "value").drop("n")
+
+
+def correlation_matrix(samples: Samples) -> DataFrame:
+    """(feature_x, feature_y, n, r) for every ordered pair, over the rows that have both values.
+
+    ``r`` is null where a feature is constant over those rows.
+    """
+    pairs = list(combinations_with_replacement(samples.features, 2))
+    observations = ", ".join(
+        f"named_struct('pair', {number}, 'x', {quoted(x)}, 'y', {quoted(y)})"
+        for number, (x, y) in enumerate(pairs)
+    )
+    observed = samples.rows.selectExpr(f"inline(array({observations}))").where(all_finite("xy"))
+    measured = observed.groupBy("pair").agg(
+        F.count("*").alias("n"),
+        F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
+        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
+    )
+    names = {(number, *order) for number, pair in enumerate(pairs) for order in (pair, pair[::-1])}
+    matrix = local_table(
+        samples.spark, sorted(names), {"pair": "int", "feature_x": "string", "feature_y": "string"}
+    )
+    return matrix.join(measured, "pair", "left").selectExpr(
+        "feature_x",
+        "feature_y",
+        "coalesce(n, 0) AS n",
+        "IF(varies, IF(feature_x = feature_y OR abs(ratio) > 1, signum(ratio), ratio), NULL) AS r",
+    )
+
+
+def class_histograms(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """(feature, label, bin, samples) over equal bins of [0, 1]; empty bins are left out."""
+    cells = scaled.values().groupBy("feature", column(scaled.label), _bin("value", bins).alias("bin"))
+    return cells.agg(F.count("*").alias("samples"))
+
+
+def pair_density(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """(feature_x, feature_y, label, bin_x, bin_y, samples) for every two different features."""
+    binned = scaled.measured().rows.select(
+        column(scaled.label), F.array(*[_bin(name, bins) for name in scaled.features]).alias("_bins")
+    )
+    cells = (
+        binned.select("*", F.posexplode("_bins").alias("_x", "bin_x"))
+        .select("*", F.posexplode("_bins").alias("_y", "bin_y"))
+        .where("_x < _y")
+        .groupBy("_x", "_y", column(scaled.label), "bin_x", "bin_y")
+        .agg(F.count("*").alias("samples"))
+    )
+    names = F.lit(list(scaled.features))
+    return cells.select(
+        names[F.col("_x")].alias("feature_x"), names[F.col("_y")].alias("feature_y"), "*"
+    ).drop("_x", "_y")
+
+
+def approximate_product_reach(sales_lines: DataFrame) -> DataFrame:
+    """Per stock code: its exact ``lines`` and estimates of its ``invoices`` and ``customers``.
+
+    Theta sketches stay small for slow sellers, and unlike HyperLogLog's their estimate depends
+    only on the set of values and not on the order in which they arrive.
+    """
+
+    def distinct(value: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS))
+
+    return sales_lines.groupBy("stock_code").agg(
+        F.count("*").alias("lines"),
+        # Hashed because a sketch skips the empty text, which is an invoice number like any other.
+        distinct(F.xxhash64("invoice_no")).alias("invoices"),
+        distinct(F.nullif("customer_id", F.lit(ANONYMOUS_CUSTOMER_ID))).alias("customers"),
+    )
+
+
+def _bin(value: ColumnOrName, bins: int) -> Column:
+    return F.least(F.floor(column(value) * bins + _EDGE_TOLERANCE), F.lit(bins - 1)).cast("int")

@@ -1,0 +1,104 @@
+"""Audits that stand in for the constraints which files cannot enforce."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.errors import QualityCheckError
+from tillstar.functions.dates import is_date_key
+from tillstar.operators.cleaning import ANONYMOUS_CUSTOMER_ID, is_valid_sale, rejection_reason
+from tillstar.operators.shaping import stack
+from tillstar.operators.trailing_window import TrailingWindow, trailing_windows
+
+logger = logging.getLogger(__name__)
+
+# What makes a row of the returns fact faulty. A row with nothing to compare passes.
+FACT_FAULTS = {
+    "amount_consistency": (
+        "NOT isnan(sales_amount) AND NOT isnan(unit_price)"
+        " AND sales_amount != quantity * unit_price"
+    ),
+    "null_fks": " OR ".join(
+        f"{key} IS NULL" for key in ("date_key", "product_key", "customer_key", "geography_key")
+    ),
+    "return_flag": "CASE is_return WHEN 0 THEN quantity < 0 WHEN 1 THEN quantity > 0 END",
+}
+
+
+def count_faults(check_name: str) -> Column:
+    """An aggregate that counts the rows failing one of ``FACT_FAULTS``."""
+    return F.count_if(F.expr(FACT_FAULTS[check_name]))
+
+
+def check_facts(facts: DataFrame) -> DataFrame:
+    """(check_name, violations, rows_checked) for every check, from one scan."""
+    counts = facts.agg(
+        F.count("*").alias("rows_checked"), *[count_faults(name).alias(name) for name in FACT_FAULTS]
+    )
+    checks = counts.unpivot("rows_checked", list(FACT_FAULTS), "check_name", "violations")
+    return checks.select("check_name", "violations", "rows_checked")
+
+
+def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every key value that breaks a rule of the star, with the number of rows that hold it.
+
+    A table's first column is its primary key, and a column of the same name in another table
+    refers to it. Problems are "duplicate" primary keys, "orphan" foreign keys and a "bad_date" in
+    ``date_key``. Values are counted before they are joined, so a hot key is a single row.
+    """
+    owners = {table.columns[0]: table for table in tables.values()}
+    findings = []
+    for table_name, table in tables.items():
+        for key in table.columns:
+            if key not in owners and key != "date_key":
+                continue
+            counts = table.where(F.col(key).isNotNull()).groupBy(key).count()
+            problems = {}
+            if key == table.columns[0]:
+                problems["duplicate"] = counts.where("count > 1")
+            elif key in owners:
+                problems["orphan"] = counts.join(owners[key].select(key).distinct(), key, "anti")
+            if key == "date_key":
+                problems["bad_date"] = counts.where(~is_date_key(key))
+            findings += [
+                offenders.select(
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(key).alias("column_name"),
+                    F.lit(problem).alias("problem"),
+                    F.col(key).cast("bigint").alias("key_value"),
+                    F.col("count").alias("row_count"),
+                )
+                for problem, offenders in problems.items()
+            ]
+    return stack(findings)
+
+
+def reconcile_load(raw_lines: DataFrame, as_of: date) -> DataFrame:
+    """Account for every raw line of a sales load on the given current date."""
+    [window] = trailing_windows(raw_lines.where(is_valid_sale()), [as_of])
+    return load_outcomes(raw_lines, window)
+
+
+def load_outcomes(raw_lines: DataFrame, window: TrailingWindow) -> DataFrame:
+    """Lines and units by the first rule that keeps them from the sales fact, or as "loaded"."""
+    is_known = F.col("customer_id") != ANONYMOUS_CUSTOMER_ID
+    if_valid = (
+        F.when(~window.contains(), "outside_window").when(is_known, "loaded").otherwise("anonymous")
+    )
+    return raw_lines.groupBy(F.coalesce(rejection_reason(), if_valid).alias("outcome")).agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
+    )
+
+
+def enforce(checks: Mapping[str, bool], strict: bool = True) -> None:
+    """Raise ``QualityCheckError`` naming the checks that failed, or log them if not strict."""
+    failed = [name for name, passed in checks.items() if not passed]
+    if failed and strict:
+        raise QualityCheckError(f"Failed checks: {'; '.join(failed)}")
+    if failed:
+        logger.warning("Failed checks: %s", "; ".join(failed))

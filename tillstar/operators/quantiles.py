@@ -1,0 +1,97 @@
+"""Quartiles and box plot numbers per group, for groups of any size.
+
+Spark's ``percentile`` keeps a group's distinct values in one task's memory. Here equal values are
+counted first, and the counts are range-partitioned so that a large group spans many slices. Only
+the slices' sizes are combined per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column
+from tillstar.sources.workspace import materialize
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
+FENCE_FACTOR = 1.5
+# A value this close to a fence is inside, so that floating-point noise makes no outliers.
+FENCE_TOLERANCE = 1e-9
+
+
+def exact_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, n, q1, median, q3) of finite values in non-null groups, interpolated linearly."""
+    quartiles = _quartiles(_sliced_counts(values, group, value))
+    return quartiles.select(F.col("_group").alias(group), "n", *QUARTILES)
+
+
+def box_statistics(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``exact_quartiles`` with ``whisker_low``, ``whisker_high`` and the number of ``outliers``."""
+    counts = _sliced_counts(values, group, value)
+    # Each slice gets its own copy of the quartiles, so a large group stays split in the join.
+    quartiles = _quartiles(counts).withColumn("_slice", F.explode("_slices"))
+    reach = f"({FENCE_FACTOR}D * (q3 - q1) + {FENCE_TOLERANCE}D)"
+    inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
+    return (
+        counts.join(quartiles, ["_group", "_slice"])
+        .groupBy(F.col("_group").alias(group), "n", *QUARTILES)
+        .agg(
+            F.expr(f"min(value) FILTER (WHERE {inside}) AS whisker_low"),
+            F.expr(f"max(value) FILTER (WHERE {inside}) AS whisker_high"),
+            F.expr(f"sum(IF({inside}, 0, count)) AS outliers"),
+        )
+    )
+
+
+def approximate_quartiles(
+    frame: DataFrame, group: str, measures: Sequence[str], rank_error: float = 1e-4
+) -> DataFrame:
+    """(group, measure, n, min, q1, median, q3, max) from one pass with mergeable sketches.
+
+    Only the quartiles are estimates; their ranks are off by about ``rank_error * n`` at most.
+    """
+    values = [column(name).cast("double").alias(name) for name in measures]
+    estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
+    return (
+        frame.unpivot([group], values, "measure", "value")
+        .groupBy(group, "measure")
+        .agg(
+            F.count("value").alias("n"),
+            F.min("value").alias("min"),
+            *[estimates[position].alias(name) for position, name in enumerate(QUARTILES)],
+            F.max("value").alias("max"),
+        )
+    )
+
+
+def _sliced_counts(values: DataFrame, group: str, value: str) -> DataFrame:
+    counts = values.groupBy(column(group).alias("_group"), column(value).alias("value")).count()
+    sliced = counts.repartitionByRange("_group", "value")
+    return materialize(sliced.withColumn("_slice", F.spark_partition_id()))
+
+
+def _quartiles(counts: DataFrame) -> DataFrame:
+    slices = counts.groupBy("_group", "_slice").agg(F.sum("count").alias("size"))
+    offsets = slices.selectExpr(
+        "_group",
+        "_slice",
+        "sum(size) OVER (PARTITION BY _group) AS n",
+        "sum(size) OVER (PARTITION BY _group ORDER BY _slice) - size AS before",
+    )
+    ranked = counts.join(offsets, ["_group", "_slice"]).selectExpr(
+        "*", "before + sum(count) OVER (PARTITION BY _group, _slice ORDER BY value) AS through"
+    )
+    return ranked.groupBy("_group", "n").agg(
+        *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
+        F.expr("sequence(min(_slice), max(_slice)) AS _slices"),
+    )
+
+
+def _quantile(share: float) -> Column:
+    position = f"({share}D * (n - 1))"
+    below = f"min(IF(through > floor({position}), value, NULL))"
+    above = f"min(IF(through > ceil({position}), value, NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")

@@ -1,0 +1,159 @@
+"""The returns star: the whole history with returns and anonymous customers, in four dimensions.
+
+The builders take the lines of ``clean_lines_with_returns``. A line without a date gives no fact
+but still contributes its country, product and customer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.categories import GIFT_CATEGORIES, first_match_category
+from tillstar.functions.dates import calendar_attributes, date_key, timestamp_literal
+from tillstar.operators.cleaning import dated
+from tillstar.operators.grouping import dominant_value, product_appearances
+from tillstar.operators.lookups import highest_keys, lookup, lookup_or_default
+from tillstar.operators.numbering import number_by_id, number_rows
+from tillstar.operators.shaping import conform
+from tillstar.session import run_together
+from tillstar.sources.star_tables import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCT,
+    FACT_SALES,
+)
+
+ANONYMOUS_CUSTOMER_KEY = 0
+ANONYMOUS_CUSTOMER_NAME = "Anonymous"
+
+# Attributes that invoices do not carry, with the values they have until another source fills them.
+_GEOGRAPHY_DEFAULTS = {"region": None}
+_PRODUCT_DEFAULTS = {
+    "subcategory": None,
+    "unit_of_measure": "each",
+    "first_sale_date_key": None,
+    "is_active": 1,
+}
+_CUSTOMER_DEFAULTS = {
+    "gender": None,
+    "birth_year": None,
+    "customer_since_date_key": None,
+    "segment": "Retail",
+}
+
+
+def build_calendar_dim(lines: DataFrame) -> DataFrame:
+    """Every day from the first to the last invoice, whether or not anything was sold."""
+    span = lines.selectExpr(
+        "to_date(min(invoice_date)) AS first_day", "to_date(max(invoice_date)) AS last_day"
+    )
+    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("full_date"))
+    attributes = calendar_attributes("full_date", full_month_name=True)
+    return conform(days.withColumns(attributes), DIM_DATE.schema)
+
+
+def build_geography_dim(lines: DataFrame) -> DataFrame:
+    """Distinct countries, numbered in code point order."""
+    countries = number_rows(lines.select("country").distinct(), ["country"], "geography_key")
+    return conform(countries, DIM_GEOGRAPHY.schema, _GEOGRAPHY_DEFAULTS)
+
+
+def build_product_catalog(
+    lines: DataFrame, categories: Mapping[str, str] = GIFT_CATEGORIES
+) -> DataFrame:
+    """(stock_code, description) pairs, numbered by first appearance and categorised."""
+    products = number_rows(product_appearances(lines), ["first_row"], "product_key")
+    products = products.withColumn("category", first_match_category("description", categories))
+    return conform(products, DIM_PRODUCT.schema, _PRODUCT_DEFAULTS)
+
+
+def build_customer_geography_dim(lines: DataFrame) -> DataFrame:
+    """Customers numbered by id with their dominant geography, plus the anonymous member."""
+    return _locate_customers(
+        *run_together(
+            lines.sparkSession, lambda: _number_customers(lines), lambda: build_geography_dim(lines)
+        )
+    )
+
+
+def dominant_countries(lines: DataFrame) -> DataFrame:
+    """Each customer's most used country; of equally used ones, the one they used first."""
+    known = lines.where("customer_id IS NOT NULL")
+    return dominant_value(known, "customer_id", "country", first_seen_by="row_id")
+
+
+def current_categories(
+    lines: DataFrame, categories: Mapping[str, str] = GIFT_CATEGORIES
+) -> DataFrame:
+    """Each stock code with the category of its newest description, as its facts get it."""
+    newest = F.max_by("description", "first_row").alias("description")
+    products = product_appearances(lines).groupBy("stock_code").agg(newest)
+    category = first_match_category("description", categories).alias("category")
+    return products.select("stock_code", category)
+
+
+def resolve_keys(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, geographies: DataFrame
+) -> DataFrame:
+    """Add the four dimension keys to dated lines.
+
+    Where a dimension has several rows for a stock code, customer or country, the highest key wins.
+    Lines with an unknown product or country are dropped; unknown customers become anonymous.
+    """
+    products, customers, geographies = run_together(
+        facts.sparkSession,
+        lambda: highest_keys(products, "stock_code", "product_key"),
+        lambda: highest_keys(customers, "customer_id", "customer_key"),
+        lambda: highest_keys(geographies, "country", "geography_key"),
+    )
+    facts = lookup(facts.drop("description"), geographies, ["country"])
+    facts = lookup(facts.drop("country"), products, ["stock_code"])
+    facts = lookup_or_default(
+        facts.drop("stock_code"), customers, ["customer_id"], "customer_key", ANONYMOUS_CUSTOMER_KEY
+    )
+    return facts.withColumn("date_key", date_key("invoice_date"))
+
+
+def build_returns_star(
+    lines: DataFrame,
+    loaded_at: datetime | None = None,
+    categories: Mapping[str, str] = GIFT_CATEGORIES,
+) -> dict[str, DataFrame]:
+    """The four dimensions and the fact, by table name. ``loaded_at`` defaults to now, in UTC."""
+    facts, products, customers, geographies = run_together(
+        lines.sparkSession,
+        lambda: number_by_id(dated(lines), "row_id", "fact_sales_key"),
+        lambda: build_product_catalog(lines, categories),
+        lambda: _number_customers(lines),
+        lambda: build_geography_dim(lines),
+    )
+    loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    facts = resolve_keys(facts, products, customers, geographies)
+    facts = facts.withColumn("load_timestamp", timestamp_literal(loaded_at))
+    return {
+        DIM_DATE.name: build_calendar_dim(lines),
+        DIM_GEOGRAPHY.name: geographies,
+        DIM_PRODUCT.name: products,
+        DIM_CUSTOMER.name: _locate_customers(customers, geographies),
+        FACT_SALES.name: conform(facts, FACT_SALES.schema),
+    }
+
+
+def _number_customers(lines: DataFrame) -> DataFrame:
+    return number_rows(dominant_countries(lines), ["customer_id"], "customer_key")
+
+
+def _locate_customers(customers: DataFrame, geographies: DataFrame) -> DataFrame:
+    located = lookup(customers, geographies.select("country", "geography_key"), ["country"], "left")
+    anonymous = geographies.agg(
+        F.lit(ANONYMOUS_CUSTOMER_KEY).alias("customer_key"),
+        F.lit(ANONYMOUS_CUSTOMER_NAME).alias("customer_name"),
+        F.min("geography_key").alias("geography_key"),
+    )
+    members = anonymous.unionByName(located, allowMissingColumns=True)
+    return conform(members, DIM_CUSTOMER.schema, _CUSTOMER_DEFAULTS)

@@ -1,0 +1,142 @@
+"""Association rules: deriving them from itemsets, ranking them and applying them.
+
+A rule is (antecedents, consequents, baskets, support, confidence, lift). Either side may hold
+several items; MLlib's own rules have a single consequent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.itemsets import itemset_text, itemset_union
+from tillstar.operators.baskets import (
+    DEFAULT_MIN_SUPPORT,
+    Baskets,
+    containing,
+    count_itemsets,
+    frequent_itemsets,
+    frequent_pairs,
+)
+from tillstar.operators.numbering import top_rows
+from tillstar.sources.tables import collect_at_most
+from tillstar.sources.workspace import materialize
+
+DEFAULT_MIN_CONFIDENCE = 0.5
+TOP_RULES = 5
+# Lifts are ranked at this precision, so that a rule and its reverse tie despite rounding.
+_LIFT_DECIMALS = 9
+_MAX_GROUPS = 1_000
+
+
+def association_rules(
+    baskets: Baskets,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """Every rule that meets both thresholds."""
+    return rules_from_itemsets(frequent_itemsets(baskets, min_support), baskets.total, min_confidence)
+
+
+def pair_rules(
+    baskets: Baskets,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """The rules with one item on each side, without mining any larger itemset."""
+    return rules_from_itemsets(frequent_pairs(baskets, min_support), baskets.total, min_confidence)
+
+
+def rules_from_itemsets(itemsets: DataFrame, total: int, min_confidence: float) -> DataFrame:
+    """Split (itemset, baskets) rows, which include all their own subsets, in every way."""
+    itemsets = materialize(itemsets)
+    splits = (
+        itemsets.where("size(itemset) > 1")
+        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(itemset)) - 2)) AS mask")
+        .selectExpr(
+            "filter(itemset, (item, place) -> getbit(mask, place) = 1) AS antecedents",
+            "filter(itemset, (item, place) -> getbit(mask, place) = 0) AS consequents",
+            "baskets",
+        )
+    )
+    confident = (
+        splits.join(itemsets.toDF("antecedents", "with_antecedents"), "antecedents")
+        .withColumn("confidence", F.expr("baskets / with_antecedents"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    return confident.join(itemsets.toDF("consequents", "with_consequents"), "consequents").selectExpr(
+        "antecedents",
+        "consequents",
+        "baskets",
+        f"baskets / {total} AS support",
+        "confidence",
+        f"confidence / (with_consequents / {total}) AS lift",
+    )
+
+
+def with_single_items(rules: DataFrame) -> DataFrame:
+    """Pair rules with a plain ``antecedent`` and ``consequent`` in place of the two lists."""
+    return rules.selectExpr(
+        "antecedents[0] AS antecedent",
+        "consequents[0] AS consequent",
+        "* EXCEPT (antecedents, consequents)",
+    )
+
+
+def top_rules(rules: DataFrame, count: int = TOP_RULES) -> DataFrame:
+    """The rules with the highest lift, ranked, with each side as comma-joined text."""
+    sides = ["antecedents", "consequents"]
+    readable = rules.withColumns({side: itemset_text(side) for side in sides})
+    return top_rows(readable, [F.round("lift", _LIFT_DECIMALS).desc(), *sides], count)
+
+
+def recommend(baskets: Baskets, rules: DataFrame) -> DataFrame:
+    """(basket_id, item, confidence, lift): the missing item with the strongest applicable rule.
+
+    Rules are compared by lift, then by confidence, then by the smaller item.
+    """
+    suggestions = rules.where("size(consequents) = 1").selectExpr(
+        "antecedents", "consequents[0] AS item", "confidence", "lift",
+        f"round(lift, {_LIFT_DECIMALS}) AS strength",
+    )
+    applicable = containing(baskets.rows, materialize(suggestions), "antecedents").where(
+        "NOT array_contains(items, item)"
+    )
+    best = F.expr("min(struct(-strength, -confidence, item, confidence, lift)) AS best")
+    chosen = applicable.groupBy("basket_id").agg(best)
+    return chosen.select("basket_id", "best.item", "best.confidence", "best.lift")
+
+
+def measure_rules_by(baskets: Baskets, rules: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Measure given rules within each of a few groups of baskets, such as quarters or segments.
+
+    Every rule gets a row for every group. Beside the three measures, which are null where
+    undefined, it has the counts ``baskets``, ``with_antecedents`` and ``group_baskets``.
+    """
+    sides = ["antecedents", "consequents"]
+    rules = materialize(rules.select(*sides))
+    parts = rules.select(
+        *sides, F.posexplode(F.array(itemset_union(*sides), *sides)).alias("part", "itemset")
+    )
+    counts = (
+        count_itemsets(baskets.rows, parts, by)
+        .join(parts, "itemset")
+        .groupBy(*sides, *by)
+        .agg(
+            F.expr("sum(IF(part = 0, baskets, 0)) AS baskets"),
+            F.expr("sum(IF(part = 1, baskets, 0)) AS with_antecedents"),
+            F.expr("sum(IF(part = 2, baskets, 0)) AS with_consequents"),
+        )
+    )
+    sizes = baskets.rows.groupBy(*by).agg(F.count("*").alias("group_baskets"))
+    groups = [F.struct(*map(F.lit, row)) for row in collect_at_most(sizes, _MAX_GROUPS, "groups")]
+    listed = F.array(*groups).cast(f"array<{sizes.schema.simpleString()}>")
+    measured = rules.select("*", F.inline(listed)).join(counts, [*sides, *by], "left")
+    return measured.fillna(0, ["baskets", "with_antecedents"]).selectExpr(
+        "* EXCEPT (with_consequents)",
+        "baskets / group_baskets AS support",
+        "try_divide(baskets, with_antecedents) AS confidence",
+        "try_divide(try_divide(baskets, with_antecedents), with_consequents / group_baskets) AS lift",
+    )

@@ -1,0 +1,109 @@
+"""The sales star: a year of priced sales to known customers, by customer, product and day.
+
+The builders take cleaned sales lines. Anonymous lines count towards products and days but give no
+customer and no fact, so product totals can exceed the fact's.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
+from tillstar.functions.dates import calendar_attributes, date_key
+from tillstar.operators.cleaning import known_customers
+from tillstar.operators.grouping import dominant_value, sales_totals
+from tillstar.operators.lookups import lookup
+from tillstar.operators.numbering import number_by_id, number_rows
+from tillstar.operators.shaping import conform
+from tillstar.session import run_together
+from tillstar.sources.star_tables import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, TIME_DIM
+
+_PRODUCT = ["stock_code", "description"]
+
+
+def build_customer_dim(lines: DataFrame) -> DataFrame:
+    """Known customers numbered by id, with their totals and dominant country."""
+    known = known_customers(lines)
+    customers = sales_totals(known, ["customer_id"]).join(
+        dominant_value(known, "customer_id", "country"), "customer_id"
+    )
+    return number_rows(customers, ["customer_id"], "customer_key").selectExpr(
+        "customer_key",
+        "customer_id AS customer_id_original",
+        "country",
+        "quantity AS customer_total_quantity",
+        "sales AS customer_total_sales",
+        "invoices AS invoice_count",
+        "first_date AS first_purchase_date",
+        "last_date AS last_purchase_date",
+    )
+
+
+def build_product_dim(
+    lines: DataFrame, keywords: Sequence[str] = ELECTRONICS_KEYWORDS
+) -> DataFrame:
+    """(stock_code, description) pairs numbered in that order, with totals and a category."""
+    products = number_rows(sales_totals(lines, _PRODUCT), _PRODUCT, "product_key")
+    return products.withColumn("category", keyword_category("description", keywords)).selectExpr(
+        "product_key",
+        *_PRODUCT,
+        "category",
+        "quantity AS product_total_quantity",
+        "sales AS product_total_sales",
+        "invoices AS distinct_invoices",
+        "first_date AS first_sale_date",
+        "last_date AS last_sale_date",
+    )
+
+
+def build_time_dim(lines: DataFrame) -> DataFrame:
+    """One row per day on which something was sold."""
+    days = lines.select(F.to_date("invoice_date").alias("date")).distinct()
+    return conform(days.withColumns(calendar_attributes("date")), TIME_DIM.schema)
+
+
+def build_sales_fact(lines: DataFrame) -> DataFrame:
+    """The fact alone, with the keys that the dimensions would give it but without their totals."""
+    customers = known_customers(lines).select("customer_id").distinct()
+    return _resolve_keys(
+        *run_together(
+            lines.sparkSession,
+            lambda: _number_facts(lines),
+            lambda: number_rows(customers, ["customer_id"], "customer_key"),
+            lambda: number_rows(lines.select(*_PRODUCT).distinct(), _PRODUCT, "product_key"),
+        )
+    )
+
+
+def build_sales_star(
+    lines: DataFrame, keywords: Sequence[str] = ELECTRONICS_KEYWORDS
+) -> dict[str, DataFrame]:
+    """The three dimensions and the fact, by table name."""
+    facts, customer_dim, product_dim = run_together(
+        lines.sparkSession,
+        lambda: _number_facts(lines),
+        lambda: build_customer_dim(lines),
+        lambda: build_product_dim(lines, keywords),
+    )
+    customers = customer_dim.selectExpr("customer_id_original AS customer_id", "customer_key")
+    products = product_dim.select(*_PRODUCT, "product_key")
+    return {
+        CUSTOMER_DIM.name: customer_dim,
+        PRODUCT_DIM.name: product_dim,
+        TIME_DIM.name: build_time_dim(lines),
+        SALES_FACT.name: _resolve_keys(facts, customers, products),
+    }
+
+
+def _number_facts(lines: DataFrame) -> DataFrame:
+    return number_by_id(known_customers(lines), "row_id", "fact_id")
+
+
+def _resolve_keys(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    # Products come first so that the wide text columns pass through at most one shuffled join.
+    facts = lookup(facts, products, _PRODUCT, null_safe=True).drop(*_PRODUCT)
+    facts = lookup(facts, customers, ["customer_id"])
+    return conform(facts.withColumn("date_key", date_key("invoice_date")), SALES_FACT.schema)

@@ -1,0 +1,115 @@
+"""Labelled feature tables. Features and labels are tied together by an id, never by position."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column, quoted
+from tillstar.functions.numbers import all_finite, finite_or_null, is_finite
+from tillstar.operators.shaping import require_columns
+from tillstar.sources.tables import collect_at_most
+
+# Models keep something per class in memory, so the classes have to be few.
+MAX_CLASSES = 10_000
+
+
+@dataclass(frozen=True)
+class Samples:
+    """Rows with a unique integer id, numeric features and a label."""
+
+    rows: DataFrame
+    id: str
+    label: str
+    features: tuple[str, ...]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, id_column: str, label: str, features: Sequence[str] | None = None
+    ) -> Samples:
+        """Unless they are named, the features are all columns but the id and the label."""
+        if features is None:
+            features = [name for name in rows.columns if name not in (id_column, label)]
+        require_columns(rows, [id_column, label, *features])
+        types = dict(rows.dtypes)
+        casts = {name: column(name).cast("double") for name in features if types[name] != "double"}
+        return cls(rows.withColumns(casts) if casts else rows, id_column, label, tuple(features))
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
+    def with_rows(self, rows: DataFrame) -> Samples:
+        """Other rows with the same column roles."""
+        return replace(self, rows=rows)
+
+    def where(self, condition: Column | str) -> Samples:
+        """The samples that meet a condition."""
+        return self.with_rows(self.rows.where(condition))
+
+    def measured(self) -> Samples:
+        """The samples whose features are all finite."""
+        return self.where(all_finite(self.features))
+
+    def labelled(self) -> Samples:
+        """The samples that have a label."""
+        return self.where(column(self.label).isNotNull())
+
+    def unlabelled(self) -> Samples:
+        """The samples that have no label."""
+        return self.where(column(self.label).isNull())
+
+    def complete(self) -> Samples:
+        """The samples that have a label and finite features."""
+        return self.labelled().measured()
+
+    def vector(self) -> Column:
+        """The features as one array column named ``vector``."""
+        return F.expr(f"array({', '.join(map(quoted, self.features))}) AS vector")
+
+    def points(self) -> DataFrame:
+        """The samples as (id, label, vector)."""
+        return self.rows.select(
+            column(self.id).alias("id"), column(self.label).alias("label"), self.vector()
+        )
+
+    def values(self) -> DataFrame:
+        """The finite feature values in long form, as (label, ``feature``, ``value``)."""
+        long_form = self.rows.unpivot(
+            [column(self.label)], [column(name) for name in self.features], "feature", "value"
+        )
+        return long_form.where(is_finite("value"))
+
+    def per_feature(self, **aggregates: Callable[[Column], Column]) -> DataFrame:
+        """One row per ``feature`` with aggregates of its finite values, even if it has none."""
+        summaries = []
+        for feature in self.features:
+            value = finite_or_null(feature)
+            fields = [aggregate(value).alias(name) for name, aggregate in aggregates.items()]
+            summaries.append(F.struct(F.lit(feature).alias("feature"), *fields))
+        return self.rows.agg(F.array(*summaries).alias("features")).select(F.inline("features"))
+
+    def classes(self) -> list[Any]:
+        """The distinct labels, ascending; text is in code point order."""
+        labels = self.labelled().rows.select(column(self.label)).distinct()
+        return sorted(label for (label,) in collect_at_most(labels, MAX_CLASSES, "classes"))
+
+
+def samples_from_arrays(
+    rows: DataFrame, id_column: str, label: str, array: str, width: int
+) -> Samples:
+    """Samples from an array column; rows whose array has another length are left out."""
+    features = [f"{array}_{position}" for position in range(width)]
+    unpacked = rows.where(F.size(column(array)) == width).selectExpr(
+        quoted(id_column),
+        quoted(label),
+        *[
+            f"double(get({quoted(array)}, {position})) AS {quoted(name)}"
+            for position, name in enumerate(features)
+        ],
+    )
+    return Samples(unpacked, id_column, label, tuple(features))

@@ -1,0 +1,67 @@
+"""Min-max scaling that is fitted once and can then be applied to any rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.numbers import finite_or_null, is_finite
+from tillstar.operators.samples import Samples
+from tillstar.schemas import Schema
+from tillstar.sources.tables import local_table
+
+SCALING_TABLE: Schema = {"feature": "string", "min": "double", "max": "double"}
+
+
+@dataclass(frozen=True)
+class MinMaxScaling:
+    """Each feature's smallest and largest finite value, or None where it had none."""
+
+    ranges: Mapping[str, tuple[float | None, float | None]]
+
+    @classmethod
+    def fit(cls, samples: Samples) -> MinMaxScaling:
+        """The ranges of the samples' features, from one scan."""
+        return cls.from_table(feature_ranges(samples))
+
+    @classmethod
+    def from_table(cls, ranges: DataFrame) -> MinMaxScaling:
+        """The scaling held in (feature, min, max) rows."""
+        return cls({feature: (low, high) for feature, low, high in ranges.collect()})
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The scaling as (feature, min, max) rows."""
+        rows = [(feature, *bounds) for feature, bounds in self.ranges.items()]
+        return local_table(spark, rows, SCALING_TABLE)
+
+    def apply(self, samples: Samples) -> Samples:
+        """Map the fitted ranges to [0, 1] without clipping.
+
+        A constant feature becomes 0, where MLlib's scaler gives 0.5. Non-finite values become null.
+        """
+        scaled = {name: _scaled(name, *self.ranges[name]) for name in samples.features}
+        return samples.with_rows(samples.rows.withColumns(scaled))
+
+
+def min_max_scale(samples: Samples) -> Samples:
+    """Scale the samples by their own ranges."""
+    return MinMaxScaling.fit(samples).apply(samples)
+
+
+def feature_ranges(samples: Samples, decimals: int | None = None) -> DataFrame:
+    """(feature, min, max) over each feature's finite values, rounded if ``decimals`` is given."""
+    ranges = samples.per_feature(min=F.min, max=F.max)
+    if decimals is None:
+        return ranges
+    return ranges.withColumns({name: F.round(name, decimals) for name in ("min", "max")})
+
+
+def _scaled(name: str, low: float | None, high: float | None) -> Column:
+    if low is None:
+        return F.lit(None).cast("double")
+    if low == high:
+        return F.when(is_finite(name), 0.0)
+    return (finite_or_null(name) - low) / (high - low)

@@ -1,0 +1,56 @@
+"""Bringing frames into a declared shape."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.errors import MissingColumnsError
+from tillstar.functions.columns import quoted
+from tillstar.functions.text import WHITE_SPACE
+from tillstar.schemas import Schema
+
+
+def trim_headers(frame: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Strip white space from the column names, then rename those listed in ``renames``."""
+    names = [name.strip(WHITE_SPACE) for name in frame.columns]
+    return frame.toDF(*[(renames or {}).get(name, name) for name in names])
+
+
+def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``MissingColumnsError`` naming the columns that the frame lacks."""
+    present = frame.columns
+    absent = [name for name in names if name not in present]
+    if absent:
+        raise MissingColumnsError(f"Required columns {absent} are missing; found {present}")
+
+
+def conform(
+    frame: DataFrame, schema: Schema, defaults: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Select the schema's columns by name, in its order and with its types.
+
+    A column that the frame lacks takes its constant from ``defaults``, where None gives nulls.
+    """
+    absent = (defaults or {}).keys() - frame.columns
+    if absent:
+        frame = frame.withColumns({name: F.lit(defaults[name]) for name in absent})
+    require_columns(frame, schema)
+    return frame.selectExpr(
+        *[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()]
+    )
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has few splits but much work per row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)

@@ -1,0 +1,110 @@
+"""Cutting feature space into cells, and searching the points that one task holds."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from tillstar.operators.arrays import first_in_groups, rough_squared_distances, squared_distances
+
+# Squared distances that agree to this many decimals are tied.
+TIE_DECIMALS = 12
+_TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
+_POINTS_PER_CELL = 512
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """``depth`` levels of median cuts, stored as a heap, that make ``2**depth`` cells."""
+
+    depth: int
+    axes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, depth: int) -> tuple[Cuts, list[np.ndarray]]:
+        """Halve the points along their widest axis, level by level; also gives each cell's rows."""
+        axes, values, members = [], [], [np.arange(len(points))]
+        for _ in range(depth):
+            halves = []
+            for rows in members:
+                axis, middle = np.ptp(points[rows], axis=0).argmax(), len(rows) // 2
+                ranked = rows[np.argpartition(points[rows, axis], middle)]
+                axes.append(axis)
+                values.append(points[ranked[middle], axis])
+                halves += [ranked[:middle], ranked[middle:]]
+            members = halves
+        return cls(depth, np.array(axes, dtype=np.intp), np.array(values)), members
+
+    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that each vector lies in."""
+        rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.intp)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + 1 + (vectors[rows, self.axes[nodes]] > self.values[nodes])
+        return nodes - len(self.axes)
+
+    def cells_near(self, vectors: np.ndarray, squared_reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(vector, cell) indexes for the cells that may hold a point within a vector's reach."""
+        reach = np.sqrt(squared_reach + _TIE_MARGIN) * (1 + 1e-9)
+        rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.intp)
+        for _ in range(self.depth):
+            offset = vectors[rows, self.axes[nodes]] - self.values[nodes]
+            low, high = offset <= reach[rows], offset >= -reach[rows]
+            nodes = np.concatenate([2 * nodes[low] + 1, 2 * nodes[high] + 2])
+            rows = np.concatenate([rows[low], rows[high]])
+        return rows, nodes - len(self.axes)
+
+
+class PointSet:
+    """Points with ids, cut into cells so that a search need not look at all of them."""
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray | None = None) -> None:
+        self.points = points
+        self.ids = np.arange(len(points)) if ids is None else ids
+        depth = max((len(points) // _POINTS_PER_CELL).bit_length() - 1, 0)
+        # With fewer cuts than features, nearly every cell would have to be searched anyway.
+        self.cuts, self.members = Cuts.fit(points, depth if depth >= points.shape[1] else 0)
+
+    def nearest(
+        self, queries: np.ndarray, count: int, tie_decimals: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query the indexes of its nearest points, ties by id, and their squared distances."""
+        count = min(count, len(self.points))
+        visits = np.arange(len(queries)), self.cuts.cell_of(queries)
+        if self.cuts.depth:
+            reach = np.full(len(queries), np.inf)
+            if count <= _POINTS_PER_CELL:
+                reach = self._search(queries, *visits, count, None)[1][:, -1]
+            visits = self.cuts.cells_near(queries, reach)
+        return self._search(queries, *visits, count, tie_decimals)
+
+    def _search(
+        self,
+        queries: np.ndarray,
+        visitors: np.ndarray,
+        cells: np.ndarray,
+        count: int,
+        tie_decimals: int | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        query, point = np.hstack(list(self._shortlists(queries, visitors, cells, count)))
+        distance = squared_distances(queries[query], self.points[point])
+        if tie_decimals is not None:
+            distance = distance.round(tie_decimals)
+        best = first_in_groups(query, [distance, self.ids[point]], count).reshape(-1, count)
+        return point[best], distance[best]
+
+    def _shortlists(
+        self, queries: np.ndarray, visitors: np.ndarray, cells: np.ndarray, count: int
+    ) -> Iterator[np.ndarray]:
+        """(query, point) indexes that include each visitor's nearest in a cell, and all ties."""
+        order = np.argsort(cells)
+        visited, starts = np.unique(cells[order], return_index=True)
+        for cell, rows in zip(visited, np.split(visitors[order], starts[1:]), strict=True):
+            members = self.members[cell]
+            last = min(count, len(members)) - 1
+            for start, squares, error in rough_squared_distances(queries[rows], self.points[members]):
+                limit = np.partition(squares, last, axis=1)[:, [last]] + error + _TIE_MARGIN
+                near_rows, near_members = np.divmod(np.flatnonzero(squares <= limit), len(members))
+                yield np.vstack([rows[start + near_rows], members[near_members]])

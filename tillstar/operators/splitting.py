@@ -1,0 +1,81 @@
+"""Training and test sets of exact size that do not depend on how the input is stored."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column
+from tillstar.functions.randomness import DEFAULT_SEED, shuffle_key
+from tillstar.operators.numbering import number_by_id, sum_of_earlier
+from tillstar.operators.samples import Samples
+from tillstar.sources.workspace import materialize
+
+DEFAULT_TEST_SIZE = 0.2
+_SLICES_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class Split:
+    """Samples with their ``position`` from 1 and the side, "train" or "test", in ``split``."""
+
+    samples: Samples
+    train_rows: int
+    test_rows: int
+
+    @property
+    def train(self) -> Samples:
+        return self.samples.where("split = 'train'")
+
+    @property
+    def test(self) -> Samples:
+        return self.samples.where("split = 'test'")
+
+    def materialized(self) -> Split:
+        """The same split, computed once for callers that read it many times."""
+        stored = self.samples.with_rows(materialize(self.samples.rows))
+        return Split(stored, self.train_rows, self.test_rows)
+
+    def class_counts(self) -> DataFrame:
+        """(label, train_rows, test_rows, total_rows) for each class."""
+        return self.samples.rows.groupBy(column(self.samples.label)).agg(
+            F.expr("count_if(split = 'train') AS train_rows"),
+            F.expr("count_if(split = 'test') AS test_rows"),
+            F.count("*").alias("total_rows"),
+        )
+
+
+def train_test_split(
+    samples: Samples,
+    test_size: float = DEFAULT_TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+    shuffle: bool = True,
+) -> Split:
+    """Order the samples by seeded hash, or by id if not shuffled, and cut off the last share.
+
+    Classes are not balanced between the sides.
+    """
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size has to lie strictly between 0 and 1, not {test_size}")
+    if shuffle:
+        placed, total = _shuffled_positions(samples, seed)
+    else:
+        placed, total = number_by_id(samples.rows, samples.id, "position"), samples.rows.count()
+    train_rows = int(total * (1 - test_size))
+    rows = placed.selectExpr("*", f"IF(position <= {train_rows}, 'train', 'test') AS split")
+    return Split(samples.with_rows(rows), train_rows, total - train_rows)
+
+
+def _shuffled_positions(samples: Samples, seed: int) -> tuple[DataFrame, int]:
+    """Digests are uniform, so their leading bits cut the order into even slices with no sampling."""
+    slices = _SLICES_PER_TASK * int(samples.spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = samples.rows.withColumn("_key", shuffle_key(samples.id, seed)).selectExpr(
+        "*", f"int(shiftright(bigint(conv(left(_key, 8), 16, 10)) * {slices}, 32)) AS _slice"
+    )
+    sizes = keyed.groupBy("_slice").count().collect()
+    in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy("_key", column(samples.id)))
+    position = in_slice.cast("bigint") + sum_of_earlier(F.col("_slice"), sizes)
+    placed = keyed.withColumn("position", position).drop("_key", "_slice")
+    return placed, sum(size for _, size in sizes)

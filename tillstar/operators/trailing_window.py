@@ -1,0 +1,85 @@
+"""Choosing the trailing year of invoice lines."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.dates import timestamp_literal
+
+# The length of the window, and the age beyond which data counts as stale.
+WINDOW_DAYS = 365
+STALE_AFTER_DAYS = 30
+
+
+@dataclass(frozen=True)
+class TrailingWindow:
+    """The lines from midnight of ``start`` to midnight of ``end``, or all if ``keeps_all``."""
+
+    as_of: date
+    start: date | None
+    end: date
+    keeps_all: bool = False
+
+    def contains(self) -> Column:
+        """Whether a line is selected. The bounds are literals, so the scan can skip data."""
+        if self.keeps_all:
+            return F.lit(True)
+        bounds = timestamp_literal(self.start), timestamp_literal(self.end)
+        return F.col("invoice_date").between(*bounds)
+
+
+def trailing_windows(
+    lines: DataFrame,
+    as_of_dates: Sequence[date],
+    days: int = WINDOW_DAYS,
+    stale_after_days: int = STALE_AFTER_DAYS,
+) -> list[TrailingWindow]:
+    """The window for each current date.
+
+    A window ends at midnight of its date. If the newest line is stale by then, it ends at midnight
+    of that line's day instead, which leaves out the rest of that day. A window that would be empty
+    keeps all lines and starts on the earliest day.
+    """
+    [(first_day, last_day)] = lines.selectExpr(
+        "to_date(min(invoice_date))", "to_date(max(invoice_date))"
+    ).collect()
+
+    def window_for(as_of: date) -> TrailingWindow:
+        is_stale = last_day is not None and (as_of - last_day).days > stale_after_days
+        end = last_day if is_stale else as_of
+        window = TrailingWindow(as_of, end - timedelta(days=days), end)
+        if lines.where(window.contains()).isEmpty():
+            return TrailingWindow(as_of, first_day, end, keeps_all=True)
+        return window
+
+    return [window_for(as_of) for as_of in as_of_dates]
+
+
+def trailing_year(lines: DataFrame, as_of: date) -> DataFrame:
+    """The lines in the window for one current date."""
+    [window] = trailing_windows(lines, [as_of])
+    return lines.where(window.contains())
+
+
+def describe_windows(lines: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
+    """Each window's bounds with the number and time span of its lines, from a single pass."""
+
+    def summary(window: TrailingWindow) -> Column:
+        selected = F.when(window.contains(), F.col("invoice_date"))
+        start = timestamp_literal(window.start) if window.start else F.lit(None)
+        return F.struct(
+            F.to_date(timestamp_literal(window.as_of)).alias("as_of"),
+            start.cast("timestamp_ntz").alias("window_start"),
+            timestamp_literal(window.end).alias("window_end"),
+            F.count(selected).alias("lines"),
+            F.min(selected).alias("first_line"),
+            F.max(selected).alias("last_line"),
+        )
+
+    summaries = lines.agg(F.array(*map(summary, windows)).alias("windows"))
+    return summaries.select(F.inline("windows"))

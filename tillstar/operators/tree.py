@@ -1,0 +1,139 @@
+"""Decision trees: fitted by MLlib, then kept as a plain table of nodes that SQL can apply."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column, quoted
+from tillstar.functions.randomness import DEFAULT_SEED
+from tillstar.operators.samples import Samples
+from tillstar.schemas import Schema
+from tillstar.sources.tables import local_table
+
+DEFAULT_DEPTH = 4
+# Thresholds tried per feature. MLlib's default of 32 is noticeably worse than trying them all.
+DEFAULT_BINS = 512
+NODE_TABLE: Schema = {
+    "node_id": "int",
+    "depth": "int",
+    "feature": "string",
+    "threshold": "double",
+    "samples": "bigint",
+    "class_counts": "array<bigint>",
+    "impurity": "double",
+    "prediction": "string",
+}
+_ROOT = 1
+
+_Splits = Mapping[int, tuple[str, float]]
+
+
+class Node(NamedTuple):
+    """Node i sends ``feature <= threshold`` to node 2i and the rest to 2i + 1; a leaf has neither."""
+
+    node_id: int
+    depth: int
+    feature: str | None
+    threshold: float | None
+    samples: int
+    class_counts: list[int]
+    impurity: float
+    prediction: str
+
+
+@dataclass(frozen=True)
+class DecisionTree:
+    """A fitted tree; it has no nodes if there was nothing to train on."""
+
+    nodes: tuple[Node, ...]
+
+    @classmethod
+    def from_table(cls, nodes: DataFrame) -> DecisionTree:
+        """The tree held in rows of ``NODE_TABLE``."""
+        return cls(tuple(sorted(Node(**row.asDict()) for row in nodes.collect())))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The nodes as rows; ``class_counts`` follows the training classes in ascending order."""
+        return local_table(spark, self.nodes, NODE_TABLE)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` class as text, and its share of the leaf as ``confidence``."""
+        splits = {node.node_id: (node.feature, node.threshold) for node in self.nodes if node.feature}
+        outcomes = local_table(
+            rows.sparkSession,
+            [(node.node_id, node.prediction, max(node.class_counts) / node.samples) for node in self.nodes],
+            {"_leaf": "int", "predicted": "string", "confidence": "double"},
+        )
+        routed = rows.withColumn("_leaf", _leaf_of(splits))
+        return routed.join(F.broadcast(outcomes), "_leaf").drop("_leaf")
+
+
+def fit_tree(
+    train: Samples,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+    seed: int = DEFAULT_SEED,
+) -> DecisionTree:
+    """Fit a tree by Gini impurity. A node predicts its largest class, the first one on a tie."""
+    classes = train.classes()
+    if not classes:
+        return DecisionTree(())
+    class_number = F.array_position(F.lit(classes), column(train.label)) - 1
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    encoded = train.rows.select(
+        class_number.cast("double").alias("label", metadata=nominal),
+        array_to_vector(train.vector()).alias("features"),
+    )
+    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    model = learner.fit(encoded)
+    splits = dict(_splits_below(model._java_obj.rootNode(), _ROOT, train.features))
+
+    counts: dict[int, list[int]] = defaultdict(lambda: [0] * len(classes))
+    for node_id, number, rows in train.rows.groupBy(_leaf_of(splits), class_number).count().collect():
+        while node_id >= _ROOT:
+            counts[node_id][number] += rows
+            node_id //= 2
+    return DecisionTree(
+        tuple(_node(node_id, splits, counts[node_id], classes) for node_id in sorted(counts))
+    )
+
+
+def _splits_below(node, node_id: int, features: tuple[str, ...]) -> Iterator[tuple[int, tuple]]:
+    """Walk a fitted model's nodes, which only MLlib's JVM API exposes."""
+    if node.getClass().getSimpleName() == "InternalNode":
+        split = node.split()
+        yield node_id, (features[split.featureIndex()], split.threshold())
+        yield from _splits_below(node.leftChild(), 2 * node_id, features)
+        yield from _splits_below(node.rightChild(), 2 * node_id + 1, features)
+
+
+def _leaf_of(splits: _Splits) -> Column:
+    def below(node_id: int) -> str:
+        if node_id not in splits:
+            return f"int({node_id})"
+        feature, threshold = splits[node_id]
+        left, right = below(2 * node_id), below(2 * node_id + 1)
+        return f"IF({quoted(feature)} <= {threshold!r}D, {left}, {right})"
+
+    return F.expr(below(_ROOT))
+
+
+def _node(node_id: int, splits: _Splits, counts: list[int], classes: list) -> Node:
+    samples = sum(counts)
+    return Node(
+        node_id,
+        node_id.bit_length() - 1,
+        *splits.get(node_id, (None, None)),
+        samples,
+        counts,
+        1 - sum((count / samples) ** 2 for count in counts),
+        str(classes[counts.index(max(counts))]),
+    )

@@ -1,0 +1,46 @@
+"""Spark sessions with the settings that suit these jobs. Any other session works too."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session of a submitted application; master and sizing come from spark-submit."""
+    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.appName("tillstar").config(conf=conf).getOrCreate()
+
+
+def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A single-machine session for development and tests."""
+    return get_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
+        }
+    )
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once and return their results in order.
+
+    A small step, such as writing a calendar, would otherwise leave most of the cluster idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

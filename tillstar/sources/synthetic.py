@@ -1,0 +1,122 @@
+"""Synthetic samples and baskets, for trials and for sharing look-alikes of private tables.
+
+Every value is computed from the row's id and the seed, so tables of any size come out the same
+however they are partitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import column
+from tillstar.functions.itemsets import itemset_union
+from tillstar.functions.randomness import DEFAULT_SEED, standard_normal, uniform
+from tillstar.operators.baskets import Baskets, item_counts
+from tillstar.operators.cooccurrence import pair_counts
+from tillstar.operators.lookups import lookup
+from tillstar.operators.samples import Samples
+from tillstar.sources.tables import local_table
+from tillstar.sources.workspace import materialize
+
+FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+# Means and standard deviations, in cm, of those features in three iris-like classes.
+FLOWER_PROFILES = {
+    "setosa_like": ((5.0, 3.5, 1.5, 0.25), (0.25, 0.20, 0.15, 0.05)),
+    "versicolor_like": ((6.0, 2.8, 4.2, 1.30), (0.30, 0.25, 0.30, 0.10)),
+    "virginica_like": ((6.5, 3.0, 5.5, 2.00), (0.35, 0.25, 0.35, 0.15)),
+}
+
+# The grocery range, how many items a basket draws from it, and the chance of each added bundle.
+GROCERY_RANGE = (
+    "milk bread butter cheese eggs beer diapers apples bananas cereal "
+    "chicken rice pasta tomatoes onions yogurt chips soda coffee tea"
+).split()
+DRAWN_ITEMS = range(3, 9)
+GROCERY_BUNDLES = {("milk", "bread"): 0.4, ("beer", "diapers"): 0.25, ("coffee", "tea"): 0.3}
+
+
+def generate_samples(
+    spark: SparkSession,
+    per_class: int = 50,
+    profiles: Mapping[str, tuple[Sequence[float], Sequence[float]]] = FLOWER_PROFILES,
+    features: Sequence[str] = FLOWER_FEATURES,
+    seed: int = DEFAULT_SEED,
+) -> Samples:
+    """``per_class`` samples of each class, with independent normal features."""
+    ids = spark.range(per_class * len(profiles))
+    members = ids.selectExpr("id + 1 AS sample_id", f"id DIV {per_class} AS _class")
+    shapes = local_table(
+        spark,
+        [(number, name, *profile) for number, (name, profile) in enumerate(profiles.items())],
+        {
+            "_class": "bigint",
+            "class_name": "string",
+            "_means": "array<double>",
+            "_deviations": "array<double>",
+        },
+    )
+    shaped = lookup(members, shapes, ["_class"])
+    return _draw_features(Samples(shaped, "sample_id", "class_name", tuple(features)), seed)
+
+
+def look_alike_samples(samples: Samples, seed: int = DEFAULT_SEED) -> Samples:
+    """Replace each complete sample's features by draws from its class's means and deviations."""
+    rows, features = samples.complete().rows, list(map(column, samples.features))
+    shapes = rows.groupBy(column(samples.label)).agg(
+        F.array(*map(F.avg, features)).alias("_means"),
+        F.array(*map(F.stddev_pop, features)).alias("_deviations"),
+    )
+    members = rows.select(column(samples.id), column(samples.label))
+    return _draw_features(samples.with_rows(lookup(members, materialize(shapes), [samples.label])), seed)
+
+
+def generate_baskets(spark: SparkSession, count: int = 40, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``count`` grocery baskets as (basket_id, item_names)."""
+    return fill_baskets(spark.range(1, count + 1).toDF("basket_id"), seed=seed)
+
+
+def look_alike_baskets(baskets: Baskets, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Refill each basket from the best-selling items, with their most frequent pairs as bundles."""
+    best_sellers = item_counts(baskets.rows).orderBy(F.desc("baskets"), "item")
+    assortment = [row.item for row in best_sellers.take(len(GROCERY_RANGE))]
+    best_pairs = pair_counts(baskets.rows, assortment).orderBy(F.desc("baskets"), "itemset")
+    bundles = {
+        tuple(pair): count / baskets.total for pair, count in best_pairs.take(len(GROCERY_BUNDLES))
+    }
+    return fill_baskets(baskets.rows, assortment, bundles, seed)
+
+
+def fill_baskets(
+    baskets: DataFrame,
+    assortment: Sequence[str] = GROCERY_RANGE,
+    bundles: Mapping[tuple[str, ...], float] = GROCERY_BUNDLES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """For each ``basket_id``, draw some items without replacement and add bundles by chance."""
+    lots = F.transform(
+        F.lit(list(assortment)).cast("array<string>"),
+        lambda item: F.struct(uniform("basket_id", item, seed=seed).alias("lot"), item.alias("item")),
+    )
+    size = DRAWN_ITEMS.start + F.floor(uniform("basket_id", seed=seed) * len(DRAWN_ITEMS))
+    drawn = F.slice(F.sort_array(lots)["item"], 1, size.cast("int"))
+    added = [
+        F.when(uniform("basket_id", F.lit(number), seed=seed) < chance, F.lit(list(bundle)))
+        .otherwise(F.array())
+        for number, (bundle, chance) in enumerate(bundles.items())
+    ]
+    return baskets.select("basket_id", itemset_union(drawn, *added).alias("item_names"))
+
+
+def _draw_features(shaped: Samples, seed: int) -> Samples:
+    """Draw the features of rows that carry their class's ``_means`` and ``_deviations``."""
+    drawn = [
+        (
+            F.col("_means")[number]
+            + F.col("_deviations")[number] * standard_normal(shaped.id, F.lit(number), seed=seed)
+        ).alias(name)
+        for number, name in enumerate(shaped.features)
+    ]
+    return shaped.with_rows(shaped.rows.select(column(shaped.id), *drawn, column(shaped.label)))

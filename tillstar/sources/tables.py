@@ -1,0 +1,38 @@
+"""Reading tables under declared schemas, and moving small results in and out of Spark."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillstar.errors import TooManyValuesError
+from tillstar.schemas import DATASET_TABLES, Schema, ddl
+
+
+def dataset_path(data_dir: str, table: str) -> str:
+    """Where a dataset folder keeps one of its tables."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def dataset_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables of ``DATASET_TABLES``, read under its declared schema."""
+    return spark.read.schema(ddl(DATASET_TABLES[table])).parquet(dataset_path(data_dir, table))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few Python rows, such as model parameters, as a table whose size Spark knows."""
+    struct = StructType.fromDDL(ddl(schema))
+    records = [dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a frame that has to be small; raises instead of cutting it short."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise TooManyValuesError(f"There are more than {limit} {what}")
+    return rows

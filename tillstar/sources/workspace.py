@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.errors import TillstarError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_setting_up = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _setting_up:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise TillstarError(f"Set {CHECKPOINT_SETTING} to a folder that all nodes share")
+            folder = tempfile.mkdtemp(prefix="tillstar-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, store it in the shared folder and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
