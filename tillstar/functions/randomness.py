@@ -21,13 +21,13 @@ def shuffle_key(row_id: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), column(row_id).cast("string")))
 
 
-def uniform(*identity: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
-    """A value spread evenly over the open interval from 0 to 1."""
-    hashed = F.xxhash64(F.lit(seed), *map(column, identity))
+def uniform(purpose: str, *identity: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
+    """A value spread evenly between 0 and 1; draws for different purposes are independent."""
+    hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), *map(column, identity))
     return (F.shiftrightunsigned(hashed, 64 - _UNIFORM_BITS) + 0.5) / float(2**_UNIFORM_BITS)
 
 
-def standard_normal(*identity: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
+def standard_normal(purpose: str, *identity: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
     """A normal value with mean 0 and deviation 1, by the Box-Muller transform."""
-    radius = F.sqrt(F.log(uniform(*identity, F.lit("radius"), seed=seed)) * -2)
-    return radius * F.cos(uniform(*identity, F.lit("angle"), seed=seed) * math.tau)
+    radius = F.sqrt(F.log(uniform(f"{purpose} radius", *identity, seed=seed)) * -2)
+    return radius * F.cos(uniform(f"{purpose} angle", *identity, seed=seed) * math.tau)

@@ -134,7 +134,7 @@ def sample_baskets(
     )
     if baskets.total <= needed:
         return baskets
-    drawn = baskets.rows.where(uniform("basket_id", seed=seed) < needed / baskets.total)
+    drawn = baskets.rows.where(uniform("basket sample", "basket_id", seed=seed) < needed / baskets.total)
     rows = materialize(drawn.hint("rebalance"))
     return Baskets(rows, rows.count())
 

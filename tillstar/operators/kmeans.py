@@ -138,7 +138,7 @@ def refine_until_stable(
 
 @contextmanager
 def _cached_points(samples: Samples, seed: int) -> Iterator[DataFrame]:
-    points = samples.rows.select(samples.vector(), uniform(samples.id, seed=seed).alias("lot"))
+    points = samples.rows.select(samples.vector(), uniform("candidates", samples.id, seed=seed).alias("lot"))
     try:
         yield points.persist()
     finally:
@@ -227,7 +227,7 @@ def _draw_candidates(points: DataFrame, width: int, at_least: int) -> np.ndarray
         draws += 1
         if draws > 1 and len(candidates) >= at_least:
             break
-        drawn = _draw_far_points(points.withColumn("lot", uniform("lot", seed=draws)), candidates, count)
+        drawn = _draw_far_points(points.withColumn("lot", uniform(f"draw {draws}", "lot")), candidates, count)
     return candidates
 
 

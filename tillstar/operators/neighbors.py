@@ -120,7 +120,7 @@ def _shape(points: DataFrame) -> tuple[int, int]:
 
 
 def _sample_vectors(points: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
-    drawn = points.orderBy(uniform("id", seed=seed), "id").limit(count).select("vector").collect()
+    drawn = points.orderBy(uniform("landmarks", "id", seed=seed), "id").limit(count).select("vector").collect()
     return np.array([row.vector for row in drawn]).reshape(len(drawn), -1 if drawn else width)
 
 

@@ -98,12 +98,12 @@ def fill_baskets(
     """For each ``basket_id``, draw some items without replacement and add bundles by chance."""
     lots = F.transform(
         F.lit(list(assortment)).cast("array<string>"),
-        lambda item: F.struct(uniform("basket_id", item, seed=seed).alias("lot"), item.alias("item")),
+        lambda item: F.struct(uniform("items", "basket_id", item, seed=seed).alias("lot"), item.alias("item")),
     )
-    size = DRAWN_ITEMS.start + F.floor(uniform("basket_id", seed=seed) * len(DRAWN_ITEMS))
+    size = DRAWN_ITEMS.start + F.floor(uniform("size", "basket_id", seed=seed) * len(DRAWN_ITEMS))
     drawn = F.slice(F.sort_array(lots)["item"], 1, size.cast("int"))
     added = [
-        F.when(uniform("basket_id", F.lit(number), seed=seed) < chance, F.lit(list(bundle)))
+        F.when(uniform(f"bundle {number}", "basket_id", seed=seed) < chance, F.lit(list(bundle)))
         .otherwise(F.array())
         for number, (bundle, chance) in enumerate(bundles.items())
     ]
@@ -115,7 +115,7 @@ def _draw_features(shaped: Samples, seed: int) -> Samples:
     drawn = [
         (
             F.col("_means")[number]
-            + F.col("_deviations")[number] * standard_normal(shaped.id, F.lit(number), seed=seed)
+            + F.col("_deviations")[number] * standard_normal(name, shaped.id, seed=seed)
         ).alias(name)
         for number, name in enumerate(shaped.features)
     ]

@@ -55,6 +55,8 @@ def read_first_sheet(content: bytes, headers: Sequence[str], date_header: str) -
 
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
     """The part that holds the first sheet, the shared strings and day 0 of the dates."""
+    if damaged := archive.testzip():
+        raise zipfile.BadZipFile(f"{damaged} is damaged")
     workbook_part = _links(archive, "")["officeDocument"]
     workbook = ElementTree.fromstring(archive.read(workbook_part))
     links = _links(archive, workbook_part)
