@@ -44,7 +44,10 @@ def _finite_points(rows: list[tuple], width: int) -> Points:
 
 def flowers(data_dir: str) -> Points:
     """The plants with finite features, by ascending id."""
-    rows = [list(row.values()) for row in pq.read_table(f"{data_dir}/flower_samples.parquet").to_pylist()]
+    rows = [
+        list(row.values())
+        for row in pq.read_table(f"{data_dir}/flower_samples.parquet").to_pylist()
+    ]
     return _finite_points([(row[0], row[1:5], row[5]) for row in rows], 4)
 
 
@@ -127,6 +130,8 @@ def greedy_tree_predictions(train: Points, vectors: np.ndarray, depth: int = 4)
     if splits:
         _, feature, threshold = min(splits)
         for side in (np.less_equal, np.greater):
-            rows, below = side(vectors[:, feature], threshold), side(train.vectors[:, feature], threshold)
+            rows, below = side(vectors[:, feature], threshold), side(
+                train.vectors[:, feature], threshold
+            )
             predictions[rows] = greedy_tree_predictions(train[below], vectors[rows], depth - 1)
     return predictions

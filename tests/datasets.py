@@ -78,13 +78,39 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return draw.sample(extremes + draw.sample(range(1, 10**6), count - len(extremes)), count)
 
     # U+FF5E sorts before U+1F381 by code point but after it in UTF-16.
-    codes = ["HOT"] * 12 + ["", " A1\t", "a1", "\uff5e", "\U0001f381", None] + list("BCDEFGHIJKLMNO")
-    descriptions = [None, "", "nan", "Unknown", "BAG AND MUG", "cabbage", "\u3000Recycled card\u0085"]
+    codes = ["HOT"] * 12 + ["", " A1\t", "a1", "\uff5e", "\U0001f381", None] + list(
+        "BCDEFGHIJKLMNO"
+    )
+    descriptions = [
+        None,
+        "",
+        "nan",
+        "Unknown",
+        "BAG AND MUG",
+        "cabbage",
+        "\u3000Recycled card\u0085",
+    ]
     descriptions += ['say "hi", C:\\', "two\r\nlines", "tea candle", "x" * 5000 + " LAMP"]
-    countries = ["United Kingdom"] * 4 + ["united kingdom", "\u00a0France", "", None, "Åland", "ALL"]
+    countries = ["United Kingdom"] * 4 + [
+        "united kingdom",
+        "\u00a0France",
+        "",
+        None,
+        "Åland",
+        "ALL",
+    ]
     customers = [7] * 5 + [None, -1, -9, 0, 2**62, *range(20, 28)]
-    moments = [datetime(2025, 6, 27), datetime(2025, 6, 27, 0, 0, 0, 1), datetime(2024, 6, 27), None]
-    moments += [datetime(2024, 6, 26, 23, 59, 59), datetime(2025, 3, 9, 2, 30), datetime(2024, 12, 30)]
+    moments = [
+        datetime(2025, 6, 27),
+        datetime(2025, 6, 27, 0, 0, 0, 1),
+        datetime(2024, 6, 27),
+        None,
+    ]
+    moments += [
+        datetime(2024, 6, 26, 23, 59, 59),
+        datetime(2025, 3, 9, 2, 30),
+        datetime(2024, 12, 30),
+    ]
     moments += [datetime(2023, 3, 1) + timedelta(hours=1500 * step) for step in range(13)]
     quantities = [None, -3, -1, 0, 1, 1, 2, 2, 6, 12, 40_000]
     prices = [None, nan, inf, -inf, 0.0, -2.5, *[0.005, 1.005, 2.5, 2.5, 3.0, 250.0] * 4]
@@ -92,7 +118,17 @@ def awkward_tables() -> dict[str, list[tuple]]:
     invoices = [None, "", " 9 ", *["long"] * 40, *map(str, range(400))]
     # Two small customers who always buy the same set, and last did so long ago.
     regulars = [
-        (10**7 + n, f"R{n // 2}", "XY"[n % 2], "SET", 1, datetime(2023, 5, 1), 2.5, 90 + n // 8, "Peru")
+        (
+            10**7 + n,
+            f"R{n // 2}",
+            "XY"[n % 2],
+            "SET",
+            1,
+            datetime(2023, 5, 1),
+            2.5,
+            90 + n // 8,
+            "Peru",
+        )
         for n in range(16)
     ] + [(10**8, "R8", "Z", "ONE", 1, datetime(2023, 5, 1), 2.5, 90, "Peru")]
 
@@ -135,7 +171,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     sheet = workbook(as_sheet(EDGE_LINES))
     return {
-        "invoice_lines": [(n, pick(invoices), *map(pick, line_choices)) for n in ids(900)] + regulars,
+        "invoice_lines": [
+            (n, pick(invoices), *map(pick, line_choices)) for n in ids(900)
+        ] + regulars,
         "invoice_cells": [(n, *map(pick, cell_choices)) for n in ids(600)],
         "invoice_workbooks": [
             (2**62, "again.xlsx", sheet),
@@ -146,7 +184,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (12, "a/b.xlsx", workbook([["StockCode", "Country"], ["A1", "Peru"]])),
         ],
         "stored_facts": [tuple(map(pick, fact_choices)) for _ in range(200)],
-        "stored_products": [(pick(range(1, 30)), pick(codes), pick(descriptions)) for _ in range(40)],
+        "stored_products": [
+            (pick(range(1, 30)), pick(codes), pick(descriptions)) for _ in range(40)
+        ],
         "stored_customers": [(pick(range(9)), pick(customers), pick(keys)) for _ in range(16)],
         "stored_geographies": [(1, "France"), (1, "France"), (2, "nan"), (3, None), (4, "France")]
         + [(5, "United Kingdom")],

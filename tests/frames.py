@@ -27,11 +27,15 @@ def samples(spark: SparkSession, vectors, labels: Sequence[str] | None = None) -
     features = {f"size {number}.0 (cm)": "double" for number in range(vectors.shape[1])}
     labels = ["x"] * len(vectors) if labels is None else list(labels)
     rows = [(number, *vector, labels[number]) for number, vector in enumerate(vectors.tolist())]
-    return Samples.of(local_table(spark, rows, {"no.": "bigint", **features, "class": "string"}), "no.", "class")
+    return Samples.of(
+        local_table(spark, rows, {"no.": "bigint", **features, "class": "string"}), "no.", "class"
+    )
 
 
 def baskets(spark: SparkSession, contents: Sequence[Sequence[str]]) -> Baskets:
-    receipts = table(spark, "grocery_baskets", [(n, list(items)) for n, items in enumerate(contents)])
+    receipts = table(
+        spark, "grocery_baskets", [(n, list(items)) for n, items in enumerate(contents)]
+    )
     return Baskets.from_lists(receipts, "basket_id", "item_names")
 
 

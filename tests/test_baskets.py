@@ -48,7 +48,9 @@ def test_given_itemsets_are_counted_and_laid_out_as_a_matrix(spark):
     receipts = baskets(spark, ["abc", "ab", "c"])
     wanted = frame(spark, [(["a", "b"],), (["a", "b"],), (["c", "z"],)], itemset="array<string>")
     assert_rows(count_itemsets(receipts.rows, wanted), [(["a", "b"], 2)])
-    assert_rows(incidence_matrix(receipts, "ac"), [(0, True, True), (1, True, False), (2, False, True)])
+    assert_rows(
+        incidence_matrix(receipts, "ac"), [(0, True, True), (1, True, False), (2, False, True)]
+    )
 
 
 def test_the_job_finishes_and_keeps_its_columns_without_any_rule(spark, tmp_path):
@@ -78,7 +80,9 @@ def test_pairs_and_partners_with_a_best_seller_and_long_baskets(spark, monkeypat
         for item, candidates in partners.items()
         for rank, (lack, partner) in enumerate(sorted(candidates)[:3], start=1)
     ]
-    found = cooccurrence.top_partners(receipts.rows.selectExpr("basket_id", "explode(items) AS item"), 3)
+    found = cooccurrence.top_partners(
+        receipts.rows.selectExpr("basket_id", "explode(items) AS item"), 3
+    )
     assert_rows(found.drop("confidence", "lift"), expected)
 
 
@@ -127,7 +131,10 @@ class TestAgainstBruteForce:
         assert set().union(*drawn.values()) <= set().union(*real.values())
 
     def test_segment_rules_are_more_common_in_their_segment(self, spark, dataset):
-        segment_of = {row.customer_id: row.segment for row in clusters.customer_segments(spark, dataset).collect()}
+        segment_of = {
+            row.customer_id: row.segment
+            for row in clusters.customer_segments(spark, dataset).collect()
+        }
         invoices = defaultdict(set)
         for line in inputs.sales_lines(spark, dataset).where("customer_id != -1").collect():
             invoices[segment_of[line.customer_id], line.invoice_no].add(line.stock_code)
@@ -141,6 +148,8 @@ class TestAgainstBruteForce:
         for rule in found:
             codes = rule.antecedents + rule.consequents
             assert rule.support == pytest.approx(share(codes, rule.segment))
-            assert rule.confidence == pytest.approx(rule.support / share(rule.antecedents, rule.segment))
+            assert rule.confidence == pytest.approx(
+                rule.support / share(rule.antecedents, rule.segment)
+            )
             assert rule.other_support == pytest.approx(share(codes, rule.segment, inside=False))
             assert rule.support > rule.other_support and rule.confidence >= 0.5 and rule.lift > 1

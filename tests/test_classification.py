@@ -27,7 +27,9 @@ def path_through(nodes: dict, vector: np.ndarray) -> list[int]:
 class TestAgainstBruteForce:
     def test_tree_nodes_describe_the_training_rows_and_give_the_predictions(self, spark, dataset):
         train, test = brute_force.scaled_flowers(dataset).split()
-        nodes = {row.node_id: row for row in classifiers.decision_tree_nodes(spark, dataset).collect()}
+        nodes = {
+            row.node_id: row for row in classifiers.decision_tree_nodes(spark, dataset).collect()
+        }
         paths = [path_through(nodes, vector) for vector in train.vectors]
         for node_id, node in nodes.items():
             labels = train.labels[[node_id in path for path in paths]]
@@ -45,7 +47,10 @@ class TestAgainstBruteForce:
 
     def test_comparison_scores_the_two_models_predictions(self, spark, dataset):
         train, test = brute_force.scaled_flowers(dataset).split()
-        models = {"DecisionTree": classifiers.decision_tree_predictions, "KNN(k=5)": classifiers.knn_predictions}
+        models = {
+            "DecisionTree": classifiers.decision_tree_predictions,
+            "KNN(k=5)": classifiers.knn_predictions,
+        }
         expected = []
         for name, predict in models.items():
             scores = macro_scores(predict(spark, dataset), "class_name", "predicted").first()
@@ -55,7 +60,9 @@ class TestAgainstBruteForce:
     def test_unlabelled_samples_are_scored_like_a_greedy_tree(self, spark, dataset):
         flowers = brute_force.flowers(dataset)
         unlabelled = flowers[np.equal(flowers.labels, None)].scaled_like(flowers.labelled())
-        greedy = brute_force.greedy_tree_predictions(brute_force.scaled_flowers(dataset), unlabelled.vectors)
+        greedy = brute_force.greedy_tree_predictions(
+            brute_force.scaled_flowers(dataset), unlabelled.vectors
+        )
         found = classifiers.score_unlabelled_samples(spark, dataset).orderBy("sample_id").toPandas()
         assert found.sample_id.tolist() == unlabelled.ids.tolist()
         assert (found.predicted == greedy).mean() >= 0.9
@@ -64,7 +71,9 @@ class TestAgainstBruteForce:
     def test_approximate_neighbors_are_real_and_nearly_the_nearest(self, spark, dataset):
         train, test = brute_force.embeddings(dataset).labelled().split()
         found = classifiers.approx_nearest_neighbors(spark, dataset).orderBy("vec_id").collect()
-        assert [(row.vec_id, row.label) for row in found] == list(zip(test.ids, test.labels, strict=True))
+        assert [(row.vec_id, row.label) for row in found] == list(
+            zip(test.ids, test.labels, strict=True)
+        )
         distances = np.sqrt(brute_force.squared_distances(test.vectors, train.vectors))
         for row, to_train in zip(found, distances, strict=True):
             chosen = np.searchsorted(train.ids, row.neighbor_ids)
@@ -72,7 +81,9 @@ class TestAgainstBruteForce:
             assert ranking == sorted(set(ranking)) and len(ranking) == 5
             assert row.mean_distance == pytest.approx(to_train[chosen].mean())
             assert row.predicted == brute_force.majority(train.labels[chosen])
-        assert sum(row.mean_distance for row in found) <= 1.05 * np.sort(distances)[:, :5].mean(axis=1).sum()
+        assert sum(
+            row.mean_distance for row in found
+        ) <= 1.05 * np.sort(distances)[:, :5].mean(axis=1).sum()
 
 
 def nearest_by_brute_force(queries: np.ndarray, points: np.ndarray, k: int) -> list[list[int]]:
@@ -83,26 +94,41 @@ def nearest_by_brute_force(queries: np.ndarray, points: np.ndarray, k: int) -> l
 @pytest.mark.parametrize(("width", "k"), [(1, 1), (2, 5), (2, 700), (3, 5), (40, 5)])
 def test_a_point_set_finds_the_nearest_among_many_ties(width, k):
     random = np.random.default_rng(8)
-    points, queries = random.normal(size=(6000, width)).round(1), random.normal(0, 2, (300, width)).round(1)
+    points, queries = random.normal(size=(6000, width)).round(1), random.normal(
+        0, 2, (300, width)
+    ).round(1)
     found, _ = PointSet(points).nearest(queries, k, tie_decimals=12)
     assert found.tolist() == nearest_by_brute_force(queries, points, k)
 
 
-@pytest.mark.parametrize("values_in_task", [1 << 22, 300], ids=["whole cells", "cells cut into blocks"])
-def test_exact_neighbors_across_cells_with_a_third_of_the_rows_equal(spark, monkeypatch, values_in_task):
+@pytest.mark.parametrize(
+    "values_in_task", [1 << 22, 300], ids=["whole cells", "cells cut into blocks"]
+)
+def test_exact_neighbors_across_cells_with_a_third_of_the_rows_equal(
+    spark, monkeypatch, values_in_task
+):
     monkeypatch.setattr(neighbors, "_MAX_VALUES_IN_TASK", values_in_task)
     random = np.random.default_rng(9)
     train, queries = random.normal(size=(3000, 2)).round(1), random.normal(0, 2, (600, 2)).round(1)
     train[::3] = queries[::3] = 0.5
-    found = neighbors.exact_neighbors(samples(spark, train).points(), samples(spark, queries).points())
-    assert values(neighbors.vote(found).orderBy("id"), "neighbor_ids") == nearest_by_brute_force(queries, train, 5)
+    found = neighbors.exact_neighbors(
+        samples(spark, train).points(), samples(spark, queries).points()
+    )
+    assert values(neighbors.vote(found).orderBy("id"), "neighbor_ids") == nearest_by_brute_force(
+        queries, train, 5
+    )
 
 
 @pytest.mark.parametrize("search", [neighbors.exact_neighbors, neighbors.approximate_neighbors])
 def test_few_training_rows_all_vote_and_a_tie_goes_to_the_smallest_label(spark, search):
     train, query = samples(spark, [0, 1, 2, 3], "bbaa").points(), samples(spark, [0]).points()
     [row] = neighbors.vote(search(train, query)).collect()
-    assert (row.neighbor_ids, row.mean_distance, row.predicted, row.votes) == ([0, 1, 2, 3], 1.5, "a", 2)
+    assert (row.neighbor_ids, row.mean_distance, row.predicted, row.votes) == (
+        [0, 1, 2, 3],
+        1.5,
+        "a",
+        2,
+    )
     assert search(train.limit(0), query).isEmpty()
 
 

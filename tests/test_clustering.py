@@ -46,7 +46,9 @@ class TestAgainstBruteForce:
             centers = rows.iloc[:, 3:7].to_numpy()
             nearest = assert_good_clustering(flowers.vectors, centers, rows.inertia.iloc[0])
             assert rows["size"].tolist() == np.bincount(nearest).tolist()
-            ari = brute_force.adjusted_rand_index(Counter(zip(flowers.labels, nearest, strict=True)))
+            ari = brute_force.adjusted_rand_index(
+                Counter(zip(flowers.labels, nearest, strict=True))
+            )
             assert rows.ari.tolist() == pytest.approx([ari] * k)
             silhouette = brute_force.silhouettes(flowers.vectors, nearest).mean()
             assert rows.silhouette.tolist() == pytest.approx([silhouette] * k)
@@ -56,7 +58,10 @@ class TestAgainstBruteForce:
         members = list(zip(flowers.ids.tolist(), nearest.tolist(), flowers.vectors, strict=True))
         assert_rows(
             clusters.kmeans_clusters(spark, dataset),
-            [(n, c, np.square(x - centers[c]).sum(), *x[2:], *centers[c, 2:]) for n, c, x in members],
+            [
+                (n, c, np.square(x - centers[c]).sum(), *x[2:], *centers[c, 2:])
+                for n, c, x in members
+            ],
         )
         assert_rows(
             clusters.cluster_scatter(spark, dataset),
@@ -72,7 +77,9 @@ class TestAgainstBruteForce:
         expected = []
         for number, (name, center) in enumerate(zip(names, centers, strict=True)):
             members = flowers.vectors[nearest == number]
-            expected.append((number, name, len(members), *center, np.square(members - center).sum()))
+            expected.append(
+                (number, name, len(members), *center, np.square(members - center).sum())
+            )
         assert_rows(clusters.kmeans_from_class_means(spark, dataset), expected)
 
     def test_estimated_silhouette_is_exact_for_small_classes(self, spark, dataset):
@@ -142,7 +149,13 @@ def test_refining_keeps_an_unused_centre_and_gives_ties_to_the_lowest(spark):
 
 @pytest.mark.parametrize(
     ("classes", "groups", "index"),
-    [("aabb", "xxyz", 4 / 7), ("aabb", "xyxy", -0.5), ("aaa", "xxx", 1), ("abc", "xyz", 1), ("a", "x", 1)],
+    [
+        ("aabb", "xxyz", 4 / 7),
+        ("aabb", "xyxy", -0.5),
+        ("aaa", "xxx", 1),
+        ("abc", "xyz", 1),
+        ("a", "x", 1),
+    ],
 )
 def test_adjusted_rand_index(spark, classes, groups, index):
     rows = frame(spark, list(zip(classes, groups, strict=True)), b="string", a="string")
@@ -152,12 +165,19 @@ def test_adjusted_rand_index(spark, classes, groups, index):
 def test_adjusted_rand_index_beyond_the_range_of_long_products(spark):
     rows = spark.range(3_000_000).selectExpr("id % 2 AS class", "id % 6 AS cluster")
     expected = brute_force.adjusted_rand_index(Counter({(n % 2, n): 500_000 for n in range(6)}))
-    assert_rows(cluster_scores.adjusted_rand_index(rows, "class", "cluster"), [(3_000_000, 2, 6, expected)])
+    assert_rows(
+        cluster_scores.adjusted_rand_index(rows, "class", "cluster"), [(3_000_000, 2, 6, expected)]
+    )
 
 
 @pytest.mark.parametrize(
     ("points", "labels", "overall"),
-    [([0, 1, 4, 6], "aabb", 0.653734), ([0.3] * 4, "aabb", 0.0), ([0, 1, 4], "abc", 0.0), ([0, 1], "aa", None)],
+    [
+        ([0, 1, 4, 6], "aabb", 0.653734),
+        ([0.3] * 4, "aabb", 0.0),
+        ([0, 1, 4], "abc", 0.0),
+        ([0, 1], "aa", None),
+    ],
     ids=["unsquared distances", "all equal", "singletons", "one class"],
 )
 def test_silhouette(spark, points, labels, overall):
@@ -166,11 +186,13 @@ def test_silhouette(spark, points, labels, overall):
 
 
 def test_silhouette_over_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(cluster_scores, "_BLOCK_ROWS", 60)
+    monkeypatch.setattr(cluster_scores, "_MAX_BLOCK_ROWS", 60)
     random = np.random.default_rng(6)
     vectors, labels = random.normal(size=(500, 2)).round(1), random.choice(list("abc"), 500)
     found = cluster_scores.silhouette(samples(spark, vectors, labels)).first()
-    assert found.overall_silhouette == pytest.approx(brute_force.silhouettes(vectors, labels).mean(), abs=1e-12)
+    assert found.overall_silhouette == pytest.approx(
+        brute_force.silhouettes(vectors, labels).mean(), abs=1e-12
+    )
 
 
 def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
@@ -178,14 +200,22 @@ def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
     labels = random.choice(list("ab"), 150_000, p=[0.8, 0.2])
     vectors = (random.normal(size=(len(labels), 2)) + 2 * (labels == "a")[:, None]).round(1)
     table = samples(spark, vectors, labels)
-    exact, estimated = (sorted(cluster_scores.silhouette(table, flag).collect()) for flag in (True, False))
+    exact, estimated = (
+        sorted(cluster_scores.silhouette(table, flag).collect()) for flag in (True, False)
+    )
     assert estimated != exact
-    np.testing.assert_allclose([row[1:] for row in estimated], [row[1:] for row in exact], atol=0.01)
+    np.testing.assert_allclose(
+        [row[1:] for row in estimated], [row[1:] for row in exact], atol=0.01
+    )
 
 
 def test_pca_is_centred_and_copes_without_variance(spark):
-    varying, constant = samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]), samples(spark, [[0.1, 7]] * 9)
-    assert values(fit_pca(varying).project(varying.rows), "pc1") == pytest.approx([-2.75, -1.75, 1.25, 3.25])
+    varying, constant = samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]), samples(
+        spark, [[0.1, 7]] * 9
+    )
+    assert values(fit_pca(varying).project(varying.rows), "pc1") == pytest.approx(
+        [-2.75, -1.75, 1.25, 3.25]
+    )
     assert fit_pca(constant).project(constant.rows).first()[-3:] == (0.0, 0.0, None)
 
 
@@ -197,4 +227,6 @@ def test_the_clustering_job_recovers_separate_classes_and_writes_its_outputs(spa
     assert sorted(values(read_csv(spark, f"{tmp_path}/elbow"), "k")) == list("2345678")
     assert read_csv(spark, f"{tmp_path}/centers").count() == 3
     assert spark.read.parquet(f"{tmp_path}/scatter").count() == 153
-    assert spark.read.parquet(f"{tmp_path}/principal_components").where("explained > 0.8").count() == 150
+    assert spark.read.parquet(f"{tmp_path}/principal_components").where(
+        "explained > 0.8"
+    ).count() == 150

@@ -21,7 +21,10 @@ def test_a_stored_scaling_applies_to_other_rows_without_clipping(spark):
     fitted = MinMaxScaling.fit(samples(spark, [[0, 7, nan], [4, 7, nan], [inf, 7, nan]]))
     scaling = MinMaxScaling.from_table(fitted.to_table(spark))
     scaled = scaling.apply(samples(spark, [[1, 7, 1], [6, 9, 1], [nan, -inf, 1]]))
-    assert_rows(scaled.rows.drop("class"), [(0, 0.25, 0.0, None), (1, 1.5, 0.0, None), (2, None, None, None)])
+    assert_rows(
+        scaled.rows.drop("class"),
+        [(0, 0.25, 0.0, None), (1, 1.5, 0.0, None), (2, None, None, None)],
+    )
 
 
 def test_one_hot_keeps_every_category_in_code_point_order(spark):
@@ -46,18 +49,28 @@ def test_box_statistics_of_a_group_that_spans_many_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.shuffle.partitions", 9)
     random = np.random.default_rng(4)
-    groups = {"hot": random.standard_t(2, 3001).round(2), "one": np.ones(1), "two": np.array([1.0, 5.0])}
+    groups = {
+        "hot": random.standard_t(2, 3001).round(2),
+        "one": np.ones(1),
+        "two": np.array([1.0, 5.0]),
+    }
     rows = [(name, value) for name, group in groups.items() for value in group.tolist()]
     expected = []
     for name, group in groups.items():
         q1, median, q3 = np.quantile(group, [0.25, 0.5, 0.75])
         inside = group[np.abs(group - (q1 + q3) / 2) <= 2 * (q3 - q1) + 1e-9]
-        expected.append((name, len(group), q1, median, q3, inside.min(), inside.max(), len(group) - len(inside)))
-    found = quantiles.box_statistics(frame(spark, rows, name="string", price="double"), "name", "price")
+        expected.append(
+            (name, len(group), q1, median, q3, inside.min(), inside.max(), len(group) - len(inside))
+        )
+    found = quantiles.box_statistics(
+        frame(spark, rows, name="string", price="double"), "name", "price"
+    )
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize(("rows", "test_size", "train_rows"), [(150, 0.2, 120), (90, 0.3, 62), (1, 0.2, 0)])
+@pytest.mark.parametrize(
+    ("rows", "test_size", "train_rows"), [(150, 0.2, 120), (90, 0.3, 62), (1, 0.2, 0)]
+)
 def test_splits_have_exact_sizes(spark, rows, test_size, train_rows):
     split = train_test_split(samples(spark, range(rows)), test_size)
     assert (split.train.rows.count(), split.test.rows.count()) == (train_rows, rows - train_rows)
@@ -68,7 +81,9 @@ def test_a_split_depends_on_the_seed_but_not_on_the_partitioning(spark):
     shuffled = train_test_split(table).samples.rows.collect()
     assert_rows(train_test_split(table.with_rows(table.rows.repartition(7))).samples.rows, shuffled)
     assert set(train_test_split(table, seed=1).samples.rows.collect()) != set(shuffled)
-    assert sorted(values(train_test_split(table, shuffle=False).test.rows, "no.")) == list(range(40, 50))
+    assert sorted(
+        values(train_test_split(table, shuffle=False).test.rows, "no.")
+    ) == list(range(40, 50))
 
 
 @pytest.mark.parametrize("test_size", [0, 1, -0.1, nan])
@@ -82,7 +97,9 @@ def test_preprocessing_writes_disjoint_sets_and_its_record(spark, tmp_path):
     record = prepare_features(table, str(tmp_path))
     assert_rows(record, [(10, 1, list(table.features), ["a", "b"], 8, 2, [1, 0])])
     assert_rows(spark.read.schema(record.schema).json(f"{tmp_path}/run"), record)
-    train, test = (values(spark.read.parquet(f"{tmp_path}/{side}"), "no.") for side in ("train", "test"))
+    train, test = (
+        values(spark.read.parquet(f"{tmp_path}/{side}"), "no.") for side in ("train", "test")
+    )
     assert (len(train), sorted(train + test)) == (8, list(range(10)))
     assert values(read_csv(spark, f"{tmp_path}/summary"), "max") == ["1.0", "1.0"]
 
@@ -101,7 +118,10 @@ def test_generated_classes_follow_their_profiles(spark):
 def test_look_alike_samples_keep_ids_classes_and_class_means(spark, dataset):
     real = brute_force.flowers(dataset).labelled()
     drawn = features.synthetic_samples(spark, dataset).orderBy("sample_id").toPandas()
-    assert (drawn.sample_id.tolist(), drawn.class_name.tolist()) == (list(real.ids), list(real.labels))
+    assert (drawn.sample_id.tolist(), drawn.class_name.tolist()) == (
+        list(real.ids),
+        list(real.labels),
+    )
     for name in set(real.labels):
         means = drawn[drawn.class_name == name].iloc[:, 1:5].mean().tolist()
         assert means == pytest.approx(real.vectors[real.labels == name].mean(axis=0), abs=0.15)
@@ -130,7 +150,9 @@ class TestSketches:
 
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
-    lines = spark.range(90_000).selectExpr("'A' AS stock_code", "string(id) AS invoice_no", "id DIV 3 AS customer_id")
+    lines = spark.range(90_000).selectExpr(
+        "'A' AS stock_code", "string(id) AS invoice_no", "id DIV 3 AS customer_id"
+    )
     [once] = profiling.approximate_product_reach(lines).collect()
     [twice] = profiling.approximate_product_reach(lines.union(lines).repartition(5)).collect()
     assert (once.invoices, once.customers) == pytest.approx((90_000, 30_000), rel=0.05)

@@ -17,14 +17,19 @@ def check(spark):
 
     def run(expression, cases: dict, kind: str = "string") -> None:
         rows = frame(spark, [(value,) for value in cases], value=kind)
-        assert [result for (result,) in rows.select(expression("value")).collect()] == list(cases.values())
+        assert [result for (result,) in rows.select(expression("value")).collect()] == list(
+            cases.values()
+        )
 
     return run
 
 
 def test_strip_removes_only_outer_white_space(check):
     padded = f"{text.WHITE_SPACE}a \u00a0b{text.WHITE_SPACE}"
-    check(text.strip, {padded: "a \u00a0b", " \t": "", "": "", "\u200bx": "\u200bx", "à": "à", None: None})
+    check(
+        text.strip,
+        {padded: "a \u00a0b", " \t": "", "": "", "\u200bx": "\u200bx", "à": "à", None: None},
+    )
     check(text.strip, {f"x{space}": "x" for space in text.WHITE_SPACE})
     check(text.strip, {f"{space}x": "x" for space in text.WHITE_SPACE})
 
@@ -37,8 +42,13 @@ def test_numbers_are_plain_ascii_decimals(check):
 
 
 def test_timestamps_are_real_iso_dates_and_ignore_daylight_saving(check):
-    good = {"2024-03-10T02:30": datetime(2024, 3, 10, 2, 30), " 2024-02-29\t": datetime(2024, 2, 29)}
-    bad = dict.fromkeys(["2023-02-29", "2024-02", "0000-01-01", "2024-03-10 24:00", "2024-03-10 2:30"])
+    good = {
+        "2024-03-10T02:30": datetime(2024, 3, 10, 2, 30),
+        " 2024-02-29\t": datetime(2024, 2, 29),
+    }
+    bad = dict.fromkeys(
+        ["2023-02-29", "2024-02", "0000-01-01", "2024-03-10 24:00", "2024-03-10 2:30"]
+    )
     check(dates.parse_timestamp, good | bad)
 
 
@@ -62,9 +72,22 @@ def test_money_is_summed_exactly_and_rounded_once(spark, amounts, total):
     assert rows.agg(money.sum_to_cents("amount")).first()[0] == total
 
 
+def test_exact_amounts_equal_a_plain_decimal_cast(spark):
+    amounts = spark.range(200_000).selectExpr(
+        "round((rand(1) - 0.5) * 1e9) / power(10, id % 16 - 4) * (id % 7) AS amount"
+    )
+    plain = F.col("amount").cast(money.EXACT_AMOUNT)
+    assert amounts.where(~money.exact_amount("amount").eqNullSafe(plain)).isEmpty()
+
+
 def test_category_keywords_match_inside_words_and_in_order(check):
-    check(categories.keyword_category, {"recycled bag": "Electronics", "MUG": "Other", None: "Other"})
-    check(lambda name: categories.keyword_category(name, ["a.c"], "Dot"), {"A.C": "Dot", "abc": "Other"})
+    check(
+        categories.keyword_category, {"recycled bag": "Electronics", "MUG": "Other", None: "Other"}
+    )
+    check(
+        lambda name: categories.keyword_category(name, ["a.c"], "Dot"),
+        {"A.C": "Dot", "abc": "Other"},
+    )
     gifts = {"BAG AND MUG": "Mugs", "CABBAGE": "Bags", "Unknown": "Other", None: "Unknown"}
     check(categories.first_match_category, gifts)
 
@@ -78,7 +101,9 @@ def test_itemsets(check):
 
 
 def test_hashed_draws_have_the_right_distributions(spark):
-    draws = spark.range(20_000).select(randomness.uniform("test", "id"), randomness.standard_normal("test", "id"))
+    draws = spark.range(20_000).select(
+        randomness.uniform("test", "id"), randomness.standard_normal("test", "id")
+    )
     uniform, normal = np.array(draws.collect()).T
     assert np.quantile(uniform, [0, 0.25, 0.5, 1]) == pytest.approx([0, 0.25, 0.5, 1], abs=0.015)
     assert np.quantile(normal, [0.159, 0.5, 0.977]) == pytest.approx([-1, 0, 2], abs=0.06)

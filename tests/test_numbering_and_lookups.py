@@ -28,7 +28,12 @@ def test_numbers_continue_across_slices(spark):
 
 @pytest.mark.parametrize("count", [300, 12_000], ids=["few slices", "too many slices to collect"])
 def test_sparse_ids_are_numbered_without_gaps(spark, count):
-    ids = {*random.Random(2).sample(range(-(2**61), 2**61), count), *range(-9, 9), 2**63 - 1, -(2**63)}
+    ids = {
+        *random.Random(2).sample(range(-(2**61), 2**61), count),
+        *range(-9, 9),
+        2**63 - 1,
+        -(2**63),
+    }
     numbered = numbering.number_by_id(frame(spark, [(n,) for n in ids], id="bigint"), "id", "key")
     assert_rows(numbered, [(n, key) for key, n in enumerate(sorted(ids), start=1)])
 
@@ -46,7 +51,9 @@ def test_lookups_agree_on_nulls_and_unknown_keys(spark, configure, threshold):
     facts = frame(spark, [(1, "a"), (2, None), (3, "z")], line="int", code="string")
     dimension = frame(spark, [("a", 10), (None, 11)], code="string", key="int")
     assert_rows(lookups.lookup(facts, dimension, ["code"]), [(1, "a", 10)])
-    assert_rows(lookups.lookup(facts, dimension, ["code"], null_safe=True), [(1, "a", 10), (2, None, 11)])
+    assert_rows(
+        lookups.lookup(facts, dimension, ["code"], null_safe=True), [(1, "a", 10), (2, None, 11)]
+    )
     defaulted = lookups.lookup_or_default(facts, dimension, ["code"], "key", 0)
     assert_rows(defaulted, [(1, "a", 10), (2, None, 0), (3, "z", 0)])
 
@@ -61,8 +68,12 @@ def test_only_a_measured_small_dimension_is_broadcast(spark, configure):
 def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     facts = spark.range(400_000).selectExpr("id", "IF(id % 10 = 0, id, 7) AS customer")
-    joined = lookups.lookup(facts, spark.range(400_000).selectExpr("id AS customer", "-id AS key"), ["customer"])
-    per_task = values(joined.where("key = -customer").groupBy(F.spark_partition_id()).count(), "count")
+    joined = lookups.lookup(
+        facts, spark.range(400_000).selectExpr("id AS customer", "-id AS key"), ["customer"]
+    )
+    per_task = values(
+        joined.where("key = -customer").groupBy(F.spark_partition_id()).count(), "count"
+    )
     assert sum(per_task) == 400_000
     assert max(per_task) < 200_000
 

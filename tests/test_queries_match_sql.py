@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tillstar.queries import returns, returns_sql
+from tillstar.queries.catalog import all_queries
 
-MODULES = "ingest audits sales returns features clusters classifiers baskets streams".split()
-
-
-def _queries():
-    for module_name in MODULES:
-        module = import_module(f"tillstar.queries.{module_name}")
-        statements = import_module(f"tillstar.queries.{module_name}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                yield query, getattr(statements, name.upper(), None)
-
-
-WITH_SQL = [pytest.param(query, sql, id=query.__name__) for query, sql in _queries() if sql]
-WITHOUT_SQL = [query for query, sql in _queries() if not sql]
+STATEMENTS = {
+    query: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in all_queries().items()
+}
+WITH_SQL = [pytest.param(query, sql, id=query.__name__) for query, sql in STATEMENTS.items() if sql]
+WITHOUT_SQL = [query for query, sql in STATEMENTS.items() if not sql]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "awkward", "empty"], indirect=True)
@@ -42,5 +34,10 @@ class TestAgainstSql:
 @pytest.mark.parametrize("dataset", ["empty"], indirect=True)
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_other_queries_cope_with_empty_tables(spark, dataset, query):
-    fixed_rows = {"workbooks_to_sales_star": 1, "classifier_comparison": 2, "k_sweep": 3, "elbow_curve": 7}
+    fixed_rows = {
+        "workbooks_to_sales_star": 1,
+        "classifier_comparison": 2,
+        "k_sweep": 3,
+        "elbow_curve": 7,
+    }
     assert len(query(spark, dataset).collect()) == fixed_rows.get(query.__name__, 0)

@@ -13,13 +13,23 @@ from tillstar.operators import olap
 from tillstar.operators.quality import audit_keys
 from tillstar.plans import maintenance
 from tillstar.plans.incremental_load import IncrementalLoad
-from tillstar.plans.returns_load import ReturnsReports, load_returns_star_from_workbooks, refresh_returns_star
+from tillstar.plans.returns_load import (
+    ReturnsReports,
+    load_returns_star_from_workbooks,
+    refresh_returns_star,
+)
 from tillstar.sources.batch_tables import BatchTable
 from tillstar.sources.exports import read_csv
 from tillstar.sources.star_tables import FACT_SALES, RETURNS_STAR
 from tillstar.sources.warehouse import Warehouse
 
-ROW_COUNTS = {"dim_date": 367, "dim_geography": 3, "dim_product": 6, "dim_customer": 4, "fact_sales": 11}
+ROW_COUNTS = {
+    "dim_date": 367,
+    "dim_geography": 3,
+    "dim_product": 6,
+    "dim_customer": 4,
+    "fact_sales": 11,
+}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +40,9 @@ def lines(spark):
 @pytest.fixture(scope="module")
 def star(spark, lines, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("returns"))
-    assert_rows(refresh_returns_star(lines, location, datetime(2025, 3, 9, 2, 30)), ROW_COUNTS.items())
+    assert_rows(
+        refresh_returns_star(lines, location, datetime(2025, 3, 9, 2, 30)), ROW_COUNTS.items()
+    )
     return Warehouse(spark, location, RETURNS_STAR)
 
 
@@ -70,13 +82,17 @@ def test_a_workbook_load_is_strict_and_gives_the_same_star(spark, star, tmp_path
     assert not location.exists()
 
     upload.write_bytes(workbook(sheet))
-    assert_rows(load_returns_star_from_workbooks(spark, str(upload), str(location)), ROW_COUNTS.items())
+    assert_rows(
+        load_returns_star_from_workbooks(spark, str(upload), str(location)), ROW_COUNTS.items()
+    )
     fact = Warehouse(spark, str(location), RETURNS_STAR).read(FACT_SALES)
     assert_rows(fact.drop("load_timestamp"), star.read(FACT_SALES).drop("load_timestamp"))
 
 
 def test_merging_products_again_changes_nothing(spark, lines, tmp_path):
-    initial = table(spark, "stored_products", [(7, "A1", "RED LAMP"), (7, "A1", "RED LAMP"), (2, "C3", None)])
+    initial = table(
+        spark, "stored_products", [(7, "A1", "RED LAMP"), (7, "A1", "RED LAMP"), (2, "C3", None)]
+    )
     first = maintenance.merge_product_dimension(lines, initial, str(tmp_path))
     assert sorted(values(first.where("action = 'inserted'"), "product_key")) == [8, 9, 10, 11, 12]
     again = maintenance.merge_product_dimension(lines, initial, str(tmp_path))
@@ -84,7 +100,9 @@ def test_merging_products_again_changes_nothing(spark, lines, tmp_path):
 
 
 def test_upserting_customers_keeps_old_keys_and_is_repeatable(spark, lines, tmp_path):
-    initial = table(spark, "stored_customers", [(0, None, 1), (3, 10, 2), (5, 10, None), (6, 99, 2)])
+    initial = table(
+        spark, "stored_customers", [(0, None, 1), (3, 10, 2), (5, 10, None), (6, 99, 2)]
+    )
     places = table(spark, "stored_geographies", [(1, "France"), (4, "France")])
     first = maintenance.upsert_customer_dimension(lines, initial, places, str(tmp_path))
     assert_rows(
@@ -110,9 +128,13 @@ def test_appends_add_up_and_report_unresolved_lines(spark, lines, tmp_path):
         table(spark, "stored_geographies", [(1, "France"), (2, "Spain")]),
     )
     maintenance.append_resolved_lines(lines.where("row_id <= 4"), *dimensions, str(tmp_path))
-    result = maintenance.append_resolved_lines(lines.where("row_id > 4"), *dimensions, str(tmp_path))
+    result = maintenance.append_resolved_lines(
+        lines.where("row_id > 4"), *dimensions, str(tmp_path)
+    )
     assert (result.appended, result.unresolved) == (3, 4)
-    assert_rows(result.facts.select("row_id", "customer_key"), [(1, 4), (3, 0), (10, 0), (11, 0), (12, 0)])
+    assert_rows(
+        result.facts.select("row_id", "customer_key"), [(1, 4), (3, 0), (10, 0), (11, 0), (12, 0)]
+    )
 
 
 def test_incremental_load_survives_stops_repeats_and_overlaps(spark, lines, tmp_path, monkeypatch):

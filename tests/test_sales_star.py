@@ -39,8 +39,18 @@ def test_cleaning_twice_changes_nothing(spark):
     ("moments", "start", "end", "keeps_all"),
     [
         ([datetime(2025, 7, 13)], date(2024, 8, 12), AS_OF, False),
-        ([datetime(2025, 7, 12, 23), datetime(2024, 7, 12)], date(2024, 7, 12), date(2025, 7, 12), False),
-        ([datetime(2025, 7, 12, 23), datetime(2020, 1, 1, 5)], date(2020, 1, 1), date(2025, 7, 12), True),
+        (
+            [datetime(2025, 7, 12, 23), datetime(2024, 7, 12)],
+            date(2024, 7, 12),
+            date(2025, 7, 12),
+            False,
+        ),
+        (
+            [datetime(2025, 7, 12, 23), datetime(2020, 1, 1, 5)],
+            date(2020, 1, 1),
+            date(2025, 7, 12),
+            True,
+        ),
         ([datetime(2025, 8, 12, 0, 0, 1)], AS_OF, AS_OF, True),
     ],
     ids=["thirty days old", "stale", "stale and empty", "all in the future"],
@@ -57,7 +67,9 @@ def test_anonymous_lines_count_for_products_but_not_for_the_fact(star):
 
 
 def test_a_country_tie_goes_to_the_smallest_name(star):
-    assert values(star.read(CUSTOMER_DIM).where("customer_id_original = 20"), "country") == ["Germany"]
+    assert values(
+        star.read(CUSTOMER_DIM).where("customer_id_original = 20"), "country"
+    ) == ["Germany"]
 
 
 def test_the_stored_star_has_sound_keys_and_monthly_folders(star):
@@ -87,7 +99,9 @@ def test_an_empty_drilldown_fails_the_check(spark, star):
 
 def test_sql_binds_parameters_as_values_under_both_spellings(star):
     positional = star.sql(
-        "SELECT sum(TotalSales) FROM SalesFact JOIN TimeDim USING (DateKey) WHERE IsWeekend = ?", [1]
+        "SELECT sum(TotalSales) FROM SalesFact JOIN TimeDim USING (DateKey) WHERE IsWeekend = ?", [
+            1
+        ]
     )
     assert_rows(positional, [(16.0,)])
     named = "SELECT count(*) FROM sales_fact WHERE country = :country"
@@ -111,7 +125,9 @@ def test_without_a_product_dimension_each_fact_still_counts_once(spark, tmp_path
     rows = [("A1", "RED LAMP", 10.0), ("A1", "BLUE MUG", 4.0), ("C3", None, 6.0)]
     facts = frame(spark, rows, stock_code="string", description="string", total_sales="double")
     facts.write.parquet(warehouse.path(SALES_FACT))
-    assert_rows(SalesReports.open(spark, [str(tmp_path)]).slice(), [("Electronics", 10.0), ("Other", 10.0)])
+    assert_rows(
+        SalesReports.open(spark, [str(tmp_path)]).slice(), [("Electronics", 10.0), ("Other", 10.0)]
+    )
 
 
 @pytest.mark.parametrize("dataset", ["awkward"], indirect=True)

@@ -31,16 +31,23 @@ def failing(rows):
 
 
 @pytest.mark.parametrize(
-    ("write", "read"), [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
+    ("write", "read"), [
+        (exports.write_csv, exports.read_csv),
+        (exports.write_json, exports.read_json),
+    ]
 )
 def test_exports_replace_earlier_ones_and_read_back_exactly(spark, tmp_path, write, read):
     draw = random.Random(3)
     # Made-up text from the characters that CSV dialects treat specially.
     texts = [None, "\\N", "null", "x" * 70_000]
-    texts += ["".join(draw.choices('",\\\r\n \t#\0a\ufeff茶\U0001f381', k=n % 6)) for n in range(600)]
+    texts += [
+        "".join(draw.choices('",\\\r\n \t#\0a\ufeff茶\U0001f381', k=n % 6)) for n in range(600)
+    ]
     numbers = [None, nan, inf, -inf, -0.0, 0.1 + 0.2, 5e-324]
     moments = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime.max]
-    rows = [(text, draw.choice(numbers), draw.choice(moments), draw.choice(texts)) for text in texts]
+    rows = [
+        (text, draw.choice(numbers), draw.choice(moments), draw.choice(texts)) for text in texts
+    ]
     schema = {"first": "string", "number": "double", "moment": "timestamp_ntz", "last": "string"}
     write(frame(spark, rows[:3], **schema), str(tmp_path))
     write(frame(spark, rows, **schema), str(tmp_path))
@@ -56,6 +63,16 @@ def test_an_export_does_not_overwrite_other_files(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_an_export_overwrites_neither_another_table_nor_files_added_to_its_own(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    exports.write_csv(spark.range(1), f"{tmp_path}/export")
+    (tmp_path / "export" / "notes.txt").write_text("keep")
+    for folder in ("input", "export"):
+        with pytest.raises(FileExistsError):
+            exports.write_csv(spark.range(1), f"{tmp_path}/{folder}")
+    assert spark.read.parquet(f"{tmp_path}/input").count() == 3
+
+
 def test_a_csv_extract_with_sheet_headers_is_typed_and_numbered(spark, tmp_path):
     extract = tmp_path / "lines.csv"
     extract.write_bytes(
@@ -101,7 +118,9 @@ def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
     assert_rows(table.read(), [("b", 2)])
 
 
-@pytest.mark.parametrize(("kind", "earlier", "latest"), [(UpsertTable, 3, 5), (CounterTable, 6, 15)])
+@pytest.mark.parametrize(
+    ("kind", "earlier", "latest"), [(UpsertTable, 3, 5), (CounterTable, 6, 15)]
+)
 def test_keyed_tables_survive_retries_and_snapshots(spark, tmp_path, kind, earlier, latest):
     table = kind(spark, str(tmp_path), KEYED, ["key"], snapshot_every=2)
     for batch in (0, 1, 1, 2, 3, 4):

@@ -11,7 +11,12 @@ from tillstar.queries import ingest_sql, inputs, streams_sql
 from tillstar.schemas import DATASET_TABLES
 from tillstar.sources.tables import dataset_table
 from tillstar.streaming import runner
-from tillstar.streaming.invoices import CustomerTotals, DailyCountrySales, LineCleaner, WorkbookIngest
+from tillstar.streaming.invoices import (
+    CustomerTotals,
+    DailyCountrySales,
+    LineCleaner,
+    WorkbookIngest,
+)
 from tillstar.streaming.mining import NearestCenterScorer, PairRuleTracker
 from tillstar.streaming.quality import FactMonitor
 
@@ -76,7 +81,9 @@ def test_customer_totals(spark, dataset, tmp_path, feed):
 
 
 def test_fact_monitor(spark, dataset, tmp_path, feed):
-    job, products = FactMonitor(spark, str(tmp_path)), dataset_table(spark, dataset, "stored_products")
+    job, products = FactMonitor(spark, str(tmp_path)), dataset_table(
+        spark, dataset, "stored_products"
+    )
     feed("stored_facts", lambda facts: job.start(facts, products))
     assert_matches_sql(job.faults(), streams_sql.STREAM_FACT_QUALITY, dataset)
 
@@ -114,5 +121,7 @@ def test_workbook_ingest(spark, dataset, tmp_path, interrupt):
 def test_a_replay_delivers_every_row_in_several_batches(spark, dataset, tmp_path):
     lines, sizes = inputs.raw_lines(spark, dataset), []
     stream = runner.replay(lines, str(tmp_path / "inbox"))
-    runner.start(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path)).awaitTermination()
+    runner.start(
+        stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path)
+    ).awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == lines.count()

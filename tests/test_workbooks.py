@@ -45,7 +45,9 @@ def test_headers_are_stripped_case_sensitive_and_leftmost_first(shared):
     ],
 )
 def test_numbers_become_their_shortest_plain_decimal(stored, text):
-    assert read(raw_workbook(f"{HEADER_ROW}<row><c><v>{stored}</v></c></row>")) == [(2, [text, None])]
+    assert read(raw_workbook(f"{HEADER_ROW}<row><c><v>{stored}</v></c></row>")) == [
+        (2, [text, None])
+    ]
 
 
 def test_day_serials_become_times_to_the_nearest_second():
@@ -62,7 +64,13 @@ def test_the_1904_date_system_is_honoured():
 
 def test_formatted_text_formulas_and_errors():
     rich = "<r><t>tea </t></r><r><t>pot_x000D_</t></r><rPh><t>guide</t></rPh>"
-    cells = ['t="s"><v>0</v>', 't="b"><v>1</v>', 't="e"><v>#REF!</v>', "><f>1+1</f><v>2</v>", 's="1">']
+    cells = [
+        't="s"><v>0</v>',
+        't="b"><v>1</v>',
+        't="e"><v>#REF!</v>',
+        "><f>1+1</f><v>2</v>",
+        's="1">',
+    ]
     sheet = HEADER_ROW + "".join(f"<row><c {cell}</c></row>" for cell in cells)
     found = [cells[0] for _, cells in read(raw_workbook(sheet, [rich]))]
     assert found == ["tea pot\r", "TRUE", "#REF!", "2"]
@@ -78,7 +86,11 @@ def test_a_folder_is_read_in_upload_order_and_bad_files_are_listed(spark, tmp_pa
     workbooks = read_workbook_folder(spark, str(tmp_path))
 
     assert values(workbooks.ordered_cells().orderBy("row_id"), "invoice_no") == [
-        f"{name} {line}" for name in ("9 a+b 100%.XLSX", "10 june.xlsx", "archive.xlsx") for line in (1, 2)
+        f"{name} {line}" for name in (
+            "9 a+b 100%.XLSX",
+            "10 june.xlsx",
+            "archive.xlsx",
+        ) for line in (1, 2)
     ]
     unreadable = values(workbooks.rejected().where("error IS NOT NULL"), "file_name")
     assert sorted(unreadable) == ["broken.xlsx", "empty file.xlsx", "flipped bit.xlsx"]
@@ -121,5 +133,10 @@ class TestUploadedWorkbooks:
 
     def test_stream_logs_every_file(self, spark, dataset):
         loaded = [(workbook_id, True, 12, 9, 61.0) for workbook_id in (-4, 2**62)]
-        others = [(9, False, 0, 0, 0.0), (10, False, 0, 0, 0.0), (11, True, 0, 0, 0.0), (12, True, 1, 0, 0.0)]
+        others = [
+            (9, False, 0, 0, 0.0),
+            (10, False, 0, 0, 0.0),
+            (11, True, 0, 0, 0.0),
+            (12, True, 1, 0, 0.0),
+        ]
         assert_rows(streams.stream_workbook_ingest(spark, dataset), loaded + others)

@@ -27,7 +27,9 @@ def workbook(rows: Sequence[Sequence], shared: bool = True) -> bytes:
 
     sheet = "".join(
         f'<row r="{number}">'
-        + "".join(cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(row))
+        + "".join(
+            cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(row)
+        )
         + "</row>"
         for number, row in enumerate(rows, start=1)
     )

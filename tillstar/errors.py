@@ -9,6 +9,10 @@ class MissingInputError(TillstarError, FileNotFoundError):
     """An input path, a warehouse or one of its tables does not exist."""
 
 
+class OccupiedOutputError(TillstarError, FileExistsError):
+    """An output path holds files that this library did not write."""
+
+
 class MissingColumnsError(TillstarError):
     """An input exists but lacks columns that the job needs."""
 

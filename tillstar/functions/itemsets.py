@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def as_itemset(items: ColumnOrName) -> Column:
     return F.coalesce(F.sort_array(present), F.array())
 
 
+def keep_items(itemset: ColumnOrName, wanted: Collection[str]) -> Column:
+    """The set without the items that are not wanted."""
+    return F.filter(column(itemset), lambda item: item.isin(list(wanted)))
+
+
 def is_subset(itemset: ColumnOrName, of: ColumnOrName) -> Column:
     """Whether ``of`` holds every item of ``itemset``."""
     return F.size(F.array_except(column(itemset), column(of))) == 0

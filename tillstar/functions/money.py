@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import ColumnOrName, column
+from tillstar.functions.columns import ColumnOrName, column, quoted
 
 EXACT_AMOUNT = "decimal(38,6)"
 
 
-def exact_sum(amount: ColumnOrName) -> Column:
+def exact_amount(amount: str) -> Column:
+    """A column of amounts at six decimals; null where it is not finite."""
+    value = quoted(amount)
+    # Spark casts a double by way of its text. Counting millionths is several times faster, and
+    # gives the same unless the amount is huge or close to halfway between two of them.
+    return F.expr(
+        f"""IF(typeof({value}) = 'double' AND abs({value}) < 1e8
+                   AND abs({value} * 1e6 - rint({value} * 1e6)) < 0.25D,
+               CAST(bigint(rint({value} * 1e6)) * 0.000001BD AS {EXACT_AMOUNT}),
+               CAST({value} AS {EXACT_AMOUNT}))"""
+    )
+
+
+def exact_sum(amount: str) -> Column:
     """Sum amounts at six decimals, skipping null and non-finite ones.
 
     The result can be summed again without loss, which makes pre-aggregation safe.
     """
-    return F.sum(column(amount).cast(EXACT_AMOUNT))
+    return F.sum(exact_amount(amount))
 
 
 def to_cents(exact: ColumnOrName) -> Column:
@@ -23,6 +36,6 @@ def to_cents(exact: ColumnOrName) -> Column:
     return F.round(column(exact), 2).cast("double")
 
 
-def sum_to_cents(amount: ColumnOrName) -> Column:
+def sum_to_cents(amount: str) -> Column:
     """The exact sum of the amounts, rounded once at the end."""
     return to_cents(exact_sum(amount))

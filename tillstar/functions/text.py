@@ -20,7 +20,11 @@ WHITE_SPACE = (
 
 def strip(value: ColumnOrName, null_text: str | None = None) -> Column:
     """A value as text without outer white space; a null becomes ``null_text``."""
-    stripped = F.btrim(column(value).cast("string"), F.lit(WHITE_SPACE))
+    text = column(value).cast("string")
+    # Trimming a set of characters is slow, and most text starts and ends with printable ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    stripped = F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
     return stripped if null_text is None else F.coalesce(stripped, F.lit(null_text))
 
 
@@ -30,5 +34,6 @@ def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
 
 
 def whole_match(text: ColumnOrName, pattern: str) -> Column:
-    """The stripped text if all of it matches the pattern, else the empty text."""
-    return F.regexp_extract(column(text), rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+    """The stripped text if all of it matches the pattern, else null."""
+    stripped = strip(text)
+    return F.when(stripped.rlike(rf"\A(?:{pattern})\z"), stripped)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distance matrices are computed in pieces of this many entries, which fit a core's cache.
-_CHUNK_ENTRIES = 1 << 17
+_CHUNK_ENTRIES = 1 << 16
 # Bounds the error of a distance from a matrix product, relative to the squared vector lengths.
 _PRODUCT_ERROR = 1e-9
 

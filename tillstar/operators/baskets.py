@@ -18,6 +18,7 @@ from tillstar.functions.itemsets import as_itemset, is_subset
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
 from tillstar.operators.cooccurrence import pair_counts
 from tillstar.operators.lookups import lookup
+from tillstar.operators.shaping import spread
 from tillstar.sources.tables import collect_at_most, local_table
 from tillstar.sources.workspace import materialize
 
@@ -42,13 +43,18 @@ class Baskets:
         return cls(rows, frame.count())
 
     @classmethod
-    def from_incidence(cls, incidence: DataFrame, among: Sequence[str], **attributes: Column) -> Baskets:
+    def from_incidence(
+        cls, incidence: DataFrame, among: Sequence[str], **attributes: Column
+    ) -> Baskets:
         """Group (basket_id, item) rows, adding aggregated attributes.
 
         Only items of ``among`` are gathered, which bounds the size of even the longest basket.
         """
         wanted = local_table(
-            incidence.sparkSession, [(item, item) for item in among], {"item": "string", "_kept": "string"}
+            incidence.sparkSession, [(item, item) for item in among], {
+                "item": "string",
+                "_kept": "string",
+            }
         )
         grouped = incidence.join(F.broadcast(wanted), "item", "left").groupBy("basket_id")
         rows = materialize(
@@ -87,7 +93,9 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 def incidence_table(baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """(basket_id, item, basket_size, support, frequent) for every item of every basket."""
-    held = baskets.rows.selectExpr("basket_id", "explode(items) AS item", "size(items) AS basket_size")
+    held = baskets.rows.selectExpr(
+        "basket_id", "explode(items) AS item", "size(items) AS basket_size"
+    )
     supports = materialize(item_counts(baskets.rows).select("item", baskets.support()))
     return lookup(held, supports, ["item"]).withColumn("frequent", F.col("support") >= min_support)
 
@@ -102,7 +110,8 @@ def frequent_itemsets(baskets: Baskets, min_support: float = DEFAULT_MIN_SUPPORT
     """(itemset, baskets) for every itemset of any size that reaches the support."""
     # FP-Growth rounds support times baskets up, so it gets a value that cannot be on the edge.
     safe_support = (baskets.min_count(min_support) - 0.5) / max(baskets.total, 1)
-    model = FPGrowth(itemsCol="items", minSupport=safe_support).fit(baskets.rows)
+    miner = FPGrowth(itemsCol="items", minSupport=safe_support)
+    model = miner.fit(spread(baskets.rows.select("items")))
     return model.freqItemsets.selectExpr("sort_array(items) AS itemset", "freq AS baskets")
 
 
@@ -134,7 +143,9 @@ def sample_baskets(
     )
     if baskets.total <= needed:
         return baskets
-    drawn = baskets.rows.where(uniform("basket sample", "basket_id", seed=seed) < needed / baskets.total)
+    drawn = baskets.rows.where(
+        uniform("basket sample", "basket_id", seed=seed) < needed / baskets.total
+    )
     rows = materialize(drawn.hint("rebalance"))
     return Baskets(rows, rows.count())
 
@@ -152,5 +163,5 @@ def containing(baskets: DataFrame, patterns: DataFrame, itemset: str) -> DataFra
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., itemset, baskets) for given itemsets; those that no basket holds are absent."""
     wanted = materialize(itemsets.select("itemset").distinct())
-    matches = containing(baskets.select("basket_id", "items", *by), wanted, "itemset")
-    return matches.groupBy(*by, "itemset").agg(F.count("*").alias("baskets"))
+    matches = containing(baskets.groupBy("items", *by).count(), wanted, "itemset")
+    return matches.groupBy(*by, "itemset").agg(F.sum("count").alias("baskets"))

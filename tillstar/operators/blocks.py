@@ -9,45 +9,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_tasks
 from tillstar.sources.tables import collect_at_most, local_table
 
 MAX_CELLS = 1 << 14
+_MIN_BLOCK_ROWS = 1_000
+_TILES_PER_TASK = 2
 _LAYOUT = {"cell": "int", "first_tile": "bigint", "height": "bigint", "width": "bigint"}
 
+TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def compare_in_blocks(
-    probes: DataFrame,
-    targets: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    block_rows: int,
+    probes: DataFrame, targets: DataFrame, compare: TileFunction, schema: str, max_block_rows: int
 ) -> DataFrame:
     """Let every probe meet every target of its ``cell`` in exactly one call of ``compare``.
 
-    Each side of a cell is cut, by a hash of ``id``, into blocks of about ``block_rows`` rows, and a
-    call gets one block of each side. However large a cell is, a task's memory stays bounded and
-    the work is spread evenly. Both frames are read twice, so they should be materialized.
+    Each side of a cell is cut into blocks by a hash of ``id``, and a call gets a tile: one block
+    of each side. Blocks are as large as memory allows while every task still gets some tiles, so a
+    crowded cell is spread out and rows are copied no more often than needed. Both frames are read
+    twice, so they should be materialized.
     """
     spark = probes.sparkSession
     sides = probes.selectExpr("cell", "true AS probe").union(targets.selectExpr("cell", "false"))
-    sizes = sides.groupBy("cell").agg(F.count_if("probe"), F.count_if(~F.col("probe")))
+    counted = sides.groupBy("cell").agg(F.count_if("probe"), F.count_if(~F.col("probe")))
+    sizes = sorted(collect_at_most(counted, MAX_CELLS, "cells"))
+    pairs = sum(probe_rows * target_rows for _, probe_rows, target_rows in sizes)
+    even_share = math.isqrt(pairs // (_TILES_PER_TASK * shuffle_tasks(spark)))
+    block_rows = min(max(even_share, _MIN_BLOCK_ROWS), max_block_rows)
+
     layout, tiles = [], 0
-    for cell, *counts in sorted(collect_at_most(sizes, MAX_CELLS, "cells")):
-        height, width = (math.ceil(count / block_rows) for count in counts)
+    for cell, *rows in sizes:
+        height, width = (math.ceil(count / block_rows) for count in rows)
         if height and width:
             layout.append((cell, tiles, height, width))
             tiles += height * width
     grid = F.broadcast(local_table(spark, layout, _LAYOUT))
-    tasks = max(min(tiles, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
 
-    def by_tile(side: DataFrame, copies: str, tile: str) -> GroupedData:
-        copied = side.join(grid, "cell").selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+    def copied(side: DataFrame, copies: str, tile: str) -> DataFrame:
+        numbered = side.join(grid, "cell").withColumn(
+            "copy", F.expr(f"explode(sequence(0, {copies} - 1))")
+        )
+        return numbered.selectExpr(*side.columns, f"first_tile + {tile} AS tile")
+
+    return apply_to_tiles(
+        copied(probes, "width", "pmod(xxhash64(id), height) * width + copy"),
+        copied(targets, "height", "copy * width + pmod(xxhash64(id), width)"),
+        tiles,
+        compare,
+        schema,
+    )
+
+
+def apply_to_tiles(
+    left: DataFrame, right: DataFrame, tiles: int, function: TileFunction, schema: str
+) -> DataFrame:
+    """Call a function with both frames' rows of each ``tile``, numbered from 0 below ``tiles``."""
+    tasks = max(min(tiles, shuffle_tasks(left.sparkSession)), 1)
+
+    def dealt(side: DataFrame) -> GroupedData:
         # Naming the columns anew keeps them apart when both sides come from the same frame.
-        tiled = copied.selectExpr(*side.columns, f"first_tile + {tile}").toDF(*side.columns, "tile")
+        rows = side.toDF(*side.columns).withColumn("task", F.expr(f"int(tile % {tasks})"))
         # Tiles are small but costly, so they are dealt out evenly and kept from being coalesced.
-        dealt = tiled.withColumn("task", F.expr(f"int(tile % {tasks})"))
-        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+        return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
-    probe_tiles = by_tile(probes, "width", "pmod(xxhash64(id), height) * width + copy")
-    target_tiles = by_tile(targets, "height", "copy * width + pmod(xxhash64(id), width)")
-    return probe_tiles.cogroup(target_tiles).applyInArrow(compare, schema)
+    return dealt(left).cogroup(dealt(right)).applyInArrow(function, schema)

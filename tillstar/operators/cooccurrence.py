@@ -12,10 +12,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.arrays import first_in_groups
+from tillstar.operators.blocks import apply_to_tiles
 from tillstar.operators.lookups import lookup
 from tillstar.operators.numbering import top_rows_per_group
 from tillstar.session import run_together
@@ -40,8 +41,12 @@ def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataF
             names, codes = _encode(items)
             basket = basket.to_numpy()
             ends = np.searchsorted(basket, basket, side="right")
-            low, high, counts = _count_pairs(codes, np.arange(1, len(codes) + 1), ends, np.ones_like(ends))
-            yield pa.record_batch({"low": names.take(low), "high": names.take(high), "count": counts})
+            low, high, counts = _count_pairs(
+                codes, np.arange(1, len(codes) + 1), ends, np.ones_like(ends)
+            )
+            yield pa.record_batch(
+                {"low": names.take(low), "high": names.take(high), "count": counts}
+            )
 
     partial = baskets.select("items").mapInArrow(count, "low string, high string, count bigint")
     totals = partial.groupBy("low", "high").agg(F.sum("count").alias("baskets"))
@@ -83,7 +88,9 @@ def top_partners(incidence: DataFrame, count: int) -> DataFrame:
     )
     measured = best.join(item_counts.toDF("item", "with_item"), "item")
     # Checkpointed because a salted join would read it twice.
-    measured = lookup(materialize(measured), item_counts.toDF("partner", "with_partner"), ["partner"])
+    measured = lookup(
+        materialize(measured), item_counts.toDF("partner", "with_partner"), ["partner"]
+    )
     return measured.selectExpr(
         "item",
         "rank",
@@ -108,17 +115,8 @@ def _best_in_tiles(incidence: DataFrame, blocks: int, longest: object, count: in
         .groupBy("low", "high", "left", "right")
         .count()
     )
-    spared = slices.where(is_longest).selectExpr(
-        "*", f"explode(sequence(0L, {blocks - 1}L)) AS other"
-    )
-    spared = spared.selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "items")
-    tiles = blocks * (blocks + 1) // 2
-    tasks = min(tiles, int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def by_tile(rows: DataFrame) -> GroupedData:
-        task = F.expr(f"int((high * (high + 1) DIV 2 + low) % {tasks})")
-        dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
-        return dealt.groupBy("task", "low", "high")
+    other_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    spared = slices.where(is_longest).withColumn("other", other_block)
 
     def best_in_tile(meetings: pa.Table, spared: pa.Table) -> pa.Table:
         names, low, high, counts = _count_tile(meetings)
@@ -130,11 +128,26 @@ def _best_in_tiles(incidence: DataFrame, blocks: int, longest: object, count: in
         counts = np.tile(counts[shared], 2)
         best = first_in_groups(item, [-counts, partner], count)
         return pa.table(
-            {"item": names.take(item[best]), "partner": names.take(partner[best]), "baskets": counts[best]}
+            {
+                "item": names.take(item[best]),
+                "partner": names.take(partner[best]),
+                "baskets": counts[best],
+            }
         )
 
-    schema = "item string, partner string, baskets bigint"
-    return by_tile(meetings).cogroup(by_tile(spared)).applyInArrow(best_in_tile, schema)
+    return apply_to_tiles(
+        meetings.withColumn("tile", _tile_of("low", "high")),
+        spared.select("items", _tile_of("block", "other").alias("tile")),
+        blocks * (blocks + 1) // 2,
+        best_in_tile,
+        "item string, partner string, baskets bigint",
+    )
+
+
+def _tile_of(block: str, other: str) -> Column:
+    """The number of two blocks' tile, counting along the rows of the lower triangle."""
+    high = f"greatest({block}, {other})"
+    return F.expr(f"{high} * ({high} + 1) DIV 2 + least({block}, {other})")
 
 
 def _count_tile(meetings: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +177,9 @@ def _count_pairs(
     pairs, totals = np.empty(0, dtype=np.int64), np.empty(0)
     for chunk in np.split(np.arange(len(starts)), chunks):
         first = np.repeat(chunk, fan_out[chunk])
-        second = np.arange(len(first)) + np.repeat(ends[chunk] - fan_out[chunk].cumsum(), fan_out[chunk])
+        second = np.arange(len(first)) + np.repeat(
+            ends[chunk] - fan_out[chunk].cumsum(), fan_out[chunk]
+        )
         one, other = codes[first], codes[second]
         met = np.minimum(one, other) << 32 | np.maximum(one, other)
         pairs, place = np.unique(np.concatenate([pairs, met]), return_inverse=True)

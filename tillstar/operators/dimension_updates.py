@@ -60,7 +60,9 @@ def upsert_customers(stored: DataFrame, lines: DataFrame, geographies: DataFrame
     )
     known = customers.where("action != 'inserted'")
     unseen = customers.where("action = 'inserted'")
-    inserted = number_rows(unseen, ["customer_id"], "customer_key", _last_key(stored, "customer_key"))
+    inserted = number_rows(
+        unseen, ["customer_id"], "customer_key", _last_key(stored, "customer_key")
+    )
     retained = stored.distinct().join(known, ["customer_id", "customer_key"], "left_anti")
     return stack([known, inserted, retained.withColumn("action", F.lit("retained"))])
 

@@ -40,7 +40,9 @@ def one_hot_long(samples: Samples, categories: Sequence[Any]) -> DataFrame:
     label_type = samples.rows.schema[samples.label].dataType.simpleString()
     listed = F.lit(list(categories)).cast(f"array<{label_type}>")
     cells = samples.labelled().rows.select(
-        column(samples.id), column(samples.label), F.posexplode(listed).alias("position", "_category")
+        column(samples.id), column(samples.label), F.posexplode(listed).alias(
+            "position", "_category"
+        )
     )
     return cells.select(
         column(samples.id),

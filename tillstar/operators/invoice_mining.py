@@ -38,7 +38,11 @@ INVOICE_MIN_SUPPORT = 0.01
 SEGMENTS = 3
 # In a small segment a support of 1% would be one or two invoices, which proves nothing.
 MIN_SEGMENT_BASKETS = 5
-_PURCHASE_MEASURES = {"recency": "recency_days", "frequency": "invoice_count", "sales": "total_sales"}
+_PURCHASE_MEASURES = {
+    "recency": "recency_days",
+    "frequency": "invoice_count",
+    "sales": "total_sales",
+}
 
 
 @dataclass(frozen=True)
@@ -54,13 +58,17 @@ def invoice_baskets(lines: DataFrame, min_support: float = INVOICE_MIN_SUPPORT)
     incidence = lines.selectExpr("invoice_no AS basket_id", "stock_code AS item", "invoice_date")
     opened = F.min("invoice_date")
     return Baskets.from_incidence(
-        incidence, frequent_items(incidence, min_support), year=F.year(opened), quarter=F.quarter(opened)
+        incidence, frequent_items(
+            incidence, min_support
+        ), year=F.year(opened), quarter=F.quarter(opened)
     )
 
 
 def products_bought_together(lines: DataFrame, count: int = 5) -> DataFrame:
     """For every stock code, slow sellers included, the codes most often on the same invoice."""
-    partners = top_partners(lines.selectExpr("invoice_no AS basket_id", "stock_code AS item"), count)
+    partners = top_partners(
+        lines.selectExpr("invoice_no AS basket_id", "stock_code AS item"), count
+    )
     return partners.withColumnsRenamed({"item": "stock_code", "partner": "partner_code"})
 
 
@@ -79,7 +87,9 @@ def rule_stability(
     )
 
 
-def segment_customers(lines: DataFrame, k: int = SEGMENTS, seed: int = DEFAULT_SEED) -> Segmentation:
+def segment_customers(
+    lines: DataFrame, k: int = SEGMENTS, seed: int = DEFAULT_SEED
+) -> Segmentation:
     """Cluster known customers by recency, frequency and sales; segment 0 spends the least.
 
     The measures are heavy-tailed, so each is clustered as its min-max scaled logarithm.
@@ -116,25 +126,37 @@ def distinctive_rules(
     """
     spark = lines.sparkSession
     members = materialize(segmentation.customers.select("customer_id", "segment"))
-    incidence = lookup(lines.select("customer_id", "invoice_no", "stock_code"), members, ["customer_id"])
+    incidence = lookup(
+        lines.select("customer_id", "invoice_no", "stock_code"), members, ["customer_id"]
+    )
     incidence = incidence.selectExpr(
         "concat(segment, ':', invoice_no) AS basket_id", "stock_code AS item", "segment"
     )
-    segments = [F.col("segment") == number for number in range(max(len(segmentation.clustering.sizes), 1))]
+    segments = [
+        F.col("segment") == number for number in range(max(len(segmentation.clustering.sizes), 1))
+    ]
     popular = run_together(
         spark, *[partial(frequent_items, incidence.where(each), min_support) for each in segments]
     )
-    baskets = Baskets.from_incidence(incidence, sorted(set().union(*popular)), segment=F.min("segment"))
+    baskets = Baskets.from_incidence(
+        incidence, sorted(set().union(*popular)), segment=F.min("segment")
+    )
 
     def mine(number: int) -> DataFrame:
         rows = baskets.rows.where(segments[number])
         own = Baskets(rows, rows.count())
         if own.total < MIN_SEGMENT_BASKETS:
             own = Baskets(rows.limit(0), MIN_SEGMENT_BASKETS)
-        rules = association_rules(own, max(min_support, MIN_SEGMENT_BASKETS / own.total), min_confidence)
-        return rules.where("lift > 1").select("antecedents", "consequents", F.lit(number).alias("segment"))
-
-    mined = materialize(stack(run_together(spark, *[partial(mine, n) for n in range(len(segments))])))
+        rules = association_rules(
+            own, max(min_support, MIN_SEGMENT_BASKETS / own.total), min_confidence
+        )
+        return rules.where("lift > 1").select(
+            "antecedents", "consequents", F.lit(number).alias("segment")
+        )
+
+    mined = materialize(
+        stack(run_together(spark, *[partial(mine, n) for n in range(len(segments))]))
+    )
     measured = measure_rules_by(baskets, mined.drop("segment").distinct(), ["segment"])
     contrasted = _against_other_segments(measured).join(mined, mined.columns, "left_semi")
     order = [F.round("z_score", 9).desc(), F.desc("confidence"), "antecedents", "consequents"]

@@ -138,7 +138,9 @@ def refine_until_stable(
 
 @contextmanager
 def _cached_points(samples: Samples, seed: int) -> Iterator[DataFrame]:
-    points = samples.rows.select(samples.vector(), uniform("candidates", samples.id, seed=seed).alias("lot"))
+    points = samples.rows.select(
+        samples.vector(), uniform("candidates", samples.id, seed=seed).alias("lot")
+    )
     try:
         yield points.persist()
     finally:
@@ -159,7 +161,9 @@ def _sum_by_cluster(
 
     def sums_for(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
         nearest, distance = _nearest_center(vectors, centers)
-        changed = nearest != (nearest if previous is None else _nearest_center(vectors, previous)[0])
+        changed = nearest != (
+            nearest if previous is None else _nearest_center(vectors, previous)[0]
+        )
         measures = [np.ones(len(vectors)), distance, changed, *vectors.T]
         return np.column_stack([np.bincount(nearest, each, len(centers)) for each in measures])
 
@@ -227,7 +231,9 @@ def _draw_candidates(points: DataFrame, width: int, at_least: int) -> np.ndarray
         draws += 1
         if draws > 1 and len(candidates) >= at_least:
             break
-        drawn = _draw_far_points(points.withColumn("lot", uniform(f"draw {draws}", "lot")), candidates, count)
+        drawn = _draw_far_points(
+            points.withColumn("lot", uniform(f"draw {draws}", "lot")), candidates, count
+        )
     return candidates
 
 
@@ -238,7 +244,9 @@ def _draw_far_points(points: DataFrame, candidates: np.ndarray, count: int) -> D
             # Keeping the highest of these keys samples in proportion to the squared distance.
             priority = distance / -np.log(batch["lot"].to_numpy())
             best = np.argsort(-priority)[:count]
-            yield pa.record_batch({"vector": batch["vector"].take(best), "priority": priority[best]})
+            yield pa.record_batch(
+                {"vector": batch["vector"].take(best), "priority": priority[best]}
+            )
 
     lots = points.mapInArrow(best_lots, "vector array<double>, priority double")
     return lots.where("priority > 0").orderBy(F.desc("priority")).limit(count)

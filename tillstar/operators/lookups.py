@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.randomness import DEFAULT_SEED
+from tillstar.session import shuffle_tasks
 from tillstar.sources.workspace import materialize
 
 # A shuffled join looks for hot keys in this share of the facts. The sample only decides where
@@ -90,12 +91,14 @@ def _parse_bytes(setting: str) -> int:
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """At most ``_MAX_HOT_KEYS`` frequent keys, each with the number of salts that it needs."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(facts.sparkSession)
     sampled = facts.select(*on).sample(_HOT_KEY_SAMPLE, DEFAULT_SEED)
     needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
     frequent = sampled.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
     hottest = frequent.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    return materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(4 * tasks)).cast("int")))
+    return materialize(
+        hottest.withColumn("_salts", F.least("_salts", F.lit(4 * tasks)).cast("int"))
+    )
 
 
 def _join(

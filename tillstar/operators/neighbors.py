@@ -120,7 +120,9 @@ def _shape(points: DataFrame) -> tuple[int, int]:
 
 
 def _sample_vectors(points: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
-    drawn = points.orderBy(uniform("landmarks", "id", seed=seed), "id").limit(count).select("vector").collect()
+    drawn = points.orderBy(
+        uniform("landmarks", "id", seed=seed), "id"
+    ).limit(count).select("vector").collect()
     return np.array([row.vector for row in drawn]).reshape(len(drawn), -1 if drawn else width)
 
 
@@ -140,7 +142,9 @@ def _route(points: DataFrame, router: _Router) -> DataFrame:
             rows, cells = router(as_matrix(batch["vector"]))
             for start in range(0, len(rows), batch.num_rows):
                 part = slice(start, start + batch.num_rows)
-                yield batch.take(rows[part]).append_column("cell", pa.array(cells[part], pa.int32()))
+                yield batch.take(rows[part]).append_column(
+                    "cell", pa.array(cells[part], pa.int32())
+                )
 
     schema = StructType([*points.schema, StructField("cell", IntegerType())])
     return materialize(points.mapInArrow(copy_to_cells, schema))
@@ -168,10 +172,14 @@ def _search(
         f"id {query['id']}, label {query['label']}, squared_distance double,"
         f" neighbor {target['id']}, neighbor_label {target['label']}"
     )
-    found = compare_in_blocks(probes, targets, nearest_in_block, schema, _MAX_VALUES_IN_TASK // width)
+    found = compare_in_blocks(
+        probes, targets, nearest_in_block, schema, _MAX_VALUES_IN_TASK // width
+    )
     best = top_rows_per_group(found, ["id"], ["squared_distance", "neighbor"], k)
     neighbor = F.expr("struct(squared_distance, neighbor AS id, neighbor_label AS label)")
-    return best.groupBy("id", "label").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
+    return best.groupBy("id", "label").agg(
+        F.sort_array(F.collect_list(neighbor)).alias("neighbors")
+    )
 
 
 def _visits_needed(

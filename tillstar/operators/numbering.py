@@ -52,7 +52,9 @@ def running_total(
     frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
 ) -> DataFrame:
     """Add the sum of an integer or decimal column over all rows up to and including each row."""
-    sliced = materialize(frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(
+        frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    )
     sums = sliced.groupBy("_slice").agg(F.sum(column(value))).collect()
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(column(value)).over(so_far) + sum_of_earlier(F.col("_slice"), sums)

@@ -31,7 +31,9 @@ class PrincipalComponents:
         for name, direction in zip(coordinates, self.directions.tolist(), strict=False):
             terms = zip(map(quoted, self.features), self.mean.tolist(), direction, strict=True)
             coordinates[name] = F.expr(
-                " + ".join(f"({value} - ({mean!r}D)) * ({weight!r}D)" for value, mean, weight in terms)
+                " + ".join(
+                    f"({value} - ({mean!r}D)) * ({weight!r}D)" for value, mean, weight in terms
+                )
             )
         total = self.variances.sum()
         explained = float(self.variances[:components].sum() / total) if total else None
@@ -44,7 +46,12 @@ class PrincipalComponents:
         return local_table(
             spark,
             [(number, *row) for number, row in enumerate(measures, start=1)],
-            {"component": "int", "variance": "double", "explained": "double", "cumulative": "double"},
+            {
+                "component": "int",
+                "variance": "double",
+                "explained": "double",
+                "cumulative": "double",
+            },
         )
 
 
@@ -57,7 +64,9 @@ def fit_pca(samples: Samples) -> PrincipalComponents:
     summaries = vectors.groupBy(F.col("features").isNull()).agg(moments.alias("of")).collect()
     total_variance = sum(summary.of.variance.toArray().sum() for summary in summaries)
     if not total_variance:
-        return PrincipalComponents(samples.features, np.zeros(width), np.empty((0, width)), np.empty(0))
+        return PrincipalComponents(
+            samples.features, np.zeros(width), np.empty((0, width)), np.empty(0)
+        )
     model = PCA(k=width, inputCol="features").fit(vectors)
     directions = model.pc.toArray().T
     largest = directions[np.arange(width), np.abs(directions).argmax(axis=1)]

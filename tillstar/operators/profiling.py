@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,9 @@ def missing_counts(frame: DataFrame) -> DataFrame:
         f"count_if(NOT ({' OR '.join(tests.values())})) AS complete_rows",
         *[f"count_if({test}) AS {name}" for name, test in tests.items()],
     )
-    long_form = counts.unpivot(["total_rows", "complete_rows"], list(tests), "column_name", "missing")
+    long_form = counts.unpivot(
+        ["total_rows", "complete_rows"], list(tests), "column_name", "missing"
+    )
     return long_form.select("column_name", "missing", "total_rows", "complete_rows")
 
 
@@ -86,14 +88,18 @@ def correlation_matrix(samples: Samples) -> DataFrame:
 
 def class_histograms(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """(feature, label, bin, samples) over equal bins of [0, 1]; empty bins are left out."""
-    cells = scaled.values().groupBy("feature", column(scaled.label), _bin("value", bins).alias("bin"))
+    cells = scaled.values().groupBy(
+        "feature", column(scaled.label), _bin("value", bins).alias("bin")
+    )
     return cells.agg(F.count("*").alias("samples"))
 
 
 def pair_density(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """(feature_x, feature_y, label, bin_x, bin_y, samples) for every two different features."""
     binned = scaled.measured().rows.select(
-        column(scaled.label), F.array(*[_bin(name, bins) for name in scaled.features]).alias("_bins")
+        column(scaled.label), F.array(
+            *[_bin(name, bins) for name in scaled.features]
+        ).alias("_bins")
     )
     cells = (
         binned.select("*", F.posexplode("_bins").alias("_x", "bin_x"))

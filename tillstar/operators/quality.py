@@ -38,7 +38,9 @@ def count_faults(check_name: str) -> Column:
 def check_facts(facts: DataFrame) -> DataFrame:
     """(check_name, violations, rows_checked) for every check, from one scan."""
     counts = facts.agg(
-        F.count("*").alias("rows_checked"), *[count_faults(name).alias(name) for name in FACT_FAULTS]
+        F.count("*").alias("rows_checked"), *[
+            count_faults(name).alias(name) for name in FACT_FAULTS
+        ]
     )
     checks = counts.unpivot("rows_checked", list(FACT_FAULTS), "check_name", "violations")
     return checks.select("check_name", "violations", "rows_checked")

@@ -11,15 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.itemsets import itemset_text, itemset_union
+from tillstar.functions.itemsets import itemset_text, itemset_union, keep_items
 from tillstar.operators.baskets import (
     DEFAULT_MIN_SUPPORT,
+    MAX_FREQUENT_ITEMS,
     Baskets,
     containing,
     count_itemsets,
     frequent_itemsets,
     frequent_pairs,
 )
+from tillstar.operators.lookups import lookup
 from tillstar.operators.numbering import top_rows
 from tillstar.sources.tables import collect_at_most
 from tillstar.sources.workspace import materialize
@@ -37,7 +39,9 @@ def association_rules(
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
     """Every rule that meets both thresholds."""
-    return rules_from_itemsets(frequent_itemsets(baskets, min_support), baskets.total, min_confidence)
+    return rules_from_itemsets(
+        frequent_itemsets(baskets, min_support), baskets.total, min_confidence
+    )
 
 
 def pair_rules(
@@ -95,18 +99,22 @@ def top_rules(rules: DataFrame, count: int = TOP_RULES) -> DataFrame:
 def recommend(baskets: Baskets, rules: DataFrame) -> DataFrame:
     """(basket_id, item, confidence, lift): the missing item with the strongest applicable rule.
 
-    Rules are compared by lift, then by confidence, then by the smaller item.
+    Rules are compared by lift, then by confidence, then by the smaller item. Baskets that agree
+    on the items which rules mention get the same suggestion, so it is worked out once for them.
     """
-    suggestions = rules.where("size(consequents) = 1").selectExpr(
-        "antecedents", "consequents[0] AS item", "confidence", "lift",
-        f"round(lift, {_LIFT_DECIMALS}) AS strength",
-    )
-    applicable = containing(baskets.rows, materialize(suggestions), "antecedents").where(
-        "NOT array_contains(items, item)"
+    single = rules.where("size(consequents) = 1")
+    suggestions = materialize(
+        single.selectExpr("antecedents", "consequents[0] AS item", "confidence", "lift")
     )
-    best = F.expr("min(struct(-strength, -confidence, item, confidence, lift)) AS best")
-    chosen = applicable.groupBy("basket_id").agg(best)
-    return chosen.select("basket_id", "best.item", "best.confidence", "best.lift")
+    mentioned = suggestions.selectExpr("explode(array_append(antecedents, item))").distinct()
+    items = [item for (item,) in collect_at_most(mentioned, MAX_FREQUENT_ITEMS, "items in rules")]
+    reduced = baskets.rows.select("basket_id", keep_items("items", items).alias("items"))
+
+    applicable = containing(reduced.select("items").distinct(), suggestions, "antecedents")
+    weakness = f"struct(-round(lift, {_LIFT_DECIMALS}), -confidence, item)"
+    strongest = F.expr(f"min_by(struct(item, confidence, lift), {weakness}) AS rule")
+    chosen = applicable.where("NOT array_contains(items, item)").groupBy("items").agg(strongest)
+    return lookup(reduced, materialize(chosen), ["items"]).select("basket_id", "rule.*")
 
 
 def measure_rules_by(baskets: Baskets, rules: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -104,7 +104,9 @@ class PointSet:
         for cell, rows in zip(visited, np.split(visitors[order], starts[1:]), strict=True):
             members = self.members[cell]
             last = min(count, len(members)) - 1
-            for start, squares, error in rough_squared_distances(queries[rows], self.points[members]):
+            for start, squares, error in rough_squared_distances(
+                queries[rows], self.points[members]
+            ):
                 limit = np.partition(squares, last, axis=1)[:, [last]] + error + _TIE_MARGIN
                 near_rows, near_members = np.divmod(np.flatnonzero(squares <= limit), len(members))
                 yield np.vstack([rows[start + near_rows], members[near_members]])

@@ -11,6 +11,7 @@ from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED, shuffle_key
 from tillstar.operators.numbering import number_by_id, sum_of_earlier
 from tillstar.operators.samples import Samples
+from tillstar.session import shuffle_tasks
 from tillstar.sources.workspace import materialize
 
 DEFAULT_TEST_SIZE = 0.2
@@ -70,7 +71,7 @@ def train_test_split(
 
 def _shuffled_positions(samples: Samples, seed: int) -> tuple[DataFrame, int]:
     """Digests are uniform, so their leading bits cut the order into even slices with no sampling."""
-    slices = _SLICES_PER_TASK * int(samples.spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * shuffle_tasks(samples.spark)
     keyed = samples.rows.withColumn("_key", shuffle_key(samples.id, seed)).selectExpr(
         "*", f"int(shiftright(bigint(conv(left(_key, 8), 16, 10)) * {slices}, 32)) AS _slice"
     )

@@ -66,10 +66,15 @@ class DecisionTree:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class as text, and its share of the leaf as ``confidence``."""
-        splits = {node.node_id: (node.feature, node.threshold) for node in self.nodes if node.feature}
+        splits = {
+            node.node_id: (node.feature, node.threshold) for node in self.nodes if node.feature
+        }
         outcomes = local_table(
             rows.sparkSession,
-            [(node.node_id, node.prediction, max(node.class_counts) / node.samples) for node in self.nodes],
+            [
+                (node.node_id, node.prediction, max(node.class_counts) / node.samples)
+                for node in self.nodes
+            ],
             {"_leaf": "int", "predicted": "string", "confidence": "double"},
         )
         routed = rows.withColumn("_leaf", _leaf_of(splits))
@@ -92,12 +97,16 @@ def fit_tree(
         class_number.cast("double").alias("label", metadata=nominal),
         array_to_vector(train.vector()).alias("features"),
     )
-    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    learner = DecisionTreeClassifier(
+        impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed
+    )
     model = learner.fit(encoded)
     splits = dict(_splits_below(model._java_obj.rootNode(), _ROOT, train.features))
 
     counts: dict[int, list[int]] = defaultdict(lambda: [0] * len(classes))
-    for node_id, number, rows in train.rows.groupBy(_leaf_of(splits), class_number).count().collect():
+    for node_id, number, rows in train.rows.groupBy(
+        _leaf_of(splits), class_number
+    ).count().collect():
         while node_id >= _ROOT:
             counts[node_id][number] += rows
             node_id //= 2

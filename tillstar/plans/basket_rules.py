@@ -32,7 +32,9 @@ def mine_basket_rules(
     Returns the top rules, each with the numbers of baskets and of rules found.
     """
     spark = baskets.rows.sparkSession
-    rules = write_parquet(association_rules(baskets, min_support, min_confidence), f"{folder}/rules")
+    rules = write_parquet(
+        association_rules(baskets, min_support, min_confidence), f"{folder}/rules"
+    )
     best = top_rules(rules.drop("baskets"), count)
     found, _ = run_together(spark, rules.count, lambda: write_csv(best, f"{folder}/top_rules"))
     record = (baskets.total, min_support, min_confidence, found, min(found, count))

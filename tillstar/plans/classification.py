@@ -67,7 +67,9 @@ def evaluate_tree(samples: Samples, folder: str, max_depth: int = DEFAULT_DEPTH)
     return predictions.select(column(samples.id), column(samples.label), "predicted")
 
 
-def train_and_store_tree(samples: Samples, model_folder: str, max_depth: int = DEFAULT_DEPTH) -> None:
+def train_and_store_tree(
+    samples: Samples, model_folder: str, max_depth: int = DEFAULT_DEPTH
+) -> None:
     """Fit the ``scaling`` and a ``tree`` on all complete samples and store both as tables."""
     spark, complete = samples.spark, samples.complete()
     scaling = MinMaxScaling.fit(complete)
@@ -82,7 +84,9 @@ def train_and_store_tree(samples: Samples, model_folder: str, max_depth: int = D
 def predict_with_stored_tree(samples: Samples, model_folder: str, output: str) -> DataFrame:
     """Write and return (id, predicted, confidence) for the samples with finite features."""
     spark = samples.spark
-    scaling = MinMaxScaling.from_table(read_parquet(spark, f"{model_folder}/scaling", SCALING_TABLE))
+    scaling = MinMaxScaling.from_table(
+        read_parquet(spark, f"{model_folder}/scaling", SCALING_TABLE)
+    )
     tree = DecisionTree.from_table(read_parquet(spark, f"{model_folder}/tree", NODE_TABLE))
     predictions = tree.predict(scaling.apply(samples.measured()).rows)
     return write_parquet(predictions.select(column(samples.id), "predicted", "confidence"), output)

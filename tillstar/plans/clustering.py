@@ -68,7 +68,9 @@ def score_clusterings(
     names = {k: f"cluster_of_{k}" for k in fits}
     rows = scaled.rows
     for k, clustering in fits.items():
-        rows = clustering.assign(rows).drop("squared_distance").withColumnRenamed("cluster", names[k])
+        rows = clustering.assign(rows).drop("squared_distance").withColumnRenamed(
+            "cluster", names[k]
+        )
 
     def mean_silhouettes() -> dict[int, float]:
         scores = silhouettes(scaled.with_rows(rows), list(names.values()), exact=False, seed=seed)
@@ -86,13 +88,17 @@ def score_clusterings(
 def elbow_table(spark: SparkSession, fits: Mapping[int, Clustering]) -> DataFrame:
     """(k, inertia, centers) per clustering. Choosing k is left to the reader."""
     rows = [(k, clustering.inertia, clustering.centers.tolist()) for k, clustering in fits.items()]
-    return local_table(spark, rows, {"k": "int", "inertia": "double", "centers": "array<array<double>>"})
+    return local_table(
+        spark, rows, {"k": "int", "inertia": "double", "centers": "array<array<double>>"}
+    )
 
 
 def scatter_points(scaled: Samples, clustering: Clustering, x: str, y: str) -> DataFrame:
     """Samples and centres on two features, as (kind, id, cluster, x, y); centres have no id."""
     place = ["cluster", column(x).alias("x"), column(y).alias("y")]
-    points = clustering.assign(scaled.rows).select(F.lit("sample").alias("kind"), column(scaled.id), *place)
+    points = clustering.assign(scaled.rows).select(
+        F.lit("sample").alias("kind"), column(scaled.id), *place
+    )
     centers = clustering.to_table(scaled.spark).select(F.lit("center").alias("kind"), *place)
     return points.unionByName(centers, allowMissingColumns=True)
 

@@ -13,7 +13,11 @@ from tillstar.schemas import INVOICE_LINES
 from tillstar.sources.batch_tables import BatchTable, UpsertTable
 from tillstar.sources.tables import local_table
 
-_FACTS = {**INVOICE_LINES, "is_return": "int", "sales_amount": "double"}
+_FACTS = {
+    **{name: kind for name, kind in INVOICE_LINES.items() if name != "description"},
+    "is_return": "int",
+    "sales_amount": "double",
+}
 _MONTH = ["year", "month"]
 _TOTALS = {
     "year": "int",

@@ -85,7 +85,9 @@ def append_resolved_lines(
     offered, _ = run_together(
         warehouse.spark,
         facts.count,
-        lambda: warehouse.append(APPENDED_FACTS, resolve_keys(facts, products, customers, geographies)),
+        lambda: warehouse.append(
+            APPENDED_FACTS, resolve_keys(facts, products, customers, geographies)
+        ),
     )
     appended = sum(warehouse.row_counts().values()) - before
     logger.info("Appended %d lines and dropped %d as unresolved", appended, offered - appended)

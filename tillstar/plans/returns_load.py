@@ -15,7 +15,13 @@ from tillstar.operators.returns_star import build_returns_star
 from tillstar.session import run_together
 from tillstar.sources.exports import write_csv
 from tillstar.sources.invoices import read_invoice_lines
-from tillstar.sources.star_tables import DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES, RETURNS_STAR
+from tillstar.sources.star_tables import (
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCT,
+    FACT_SALES,
+    RETURNS_STAR,
+)
 from tillstar.sources.tables import local_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
@@ -75,7 +81,9 @@ def load_returns_star_from_workbooks(spark: SparkSession, folder: str, location:
     """Load the star from workbooks; an unreadable file or a bad cell stops it before any write."""
     workbooks = read_workbook_folder(spark, folder)
     workbooks.require_readable()
-    return refresh_returns_star(materialize(type_cells_strictly(workbooks.ordered_cells())), location)
+    return refresh_returns_star(
+        materialize(type_cells_strictly(workbooks.ordered_cells())), location
+    )
 
 
 def refresh_returns_star(
@@ -89,4 +97,6 @@ def refresh_returns_star(
         warehouse.row_counts,
         lambda: ReturnsReports(warehouse).export(f"{location}/reports"),
     )
-    return local_table(warehouse.spark, counts.items(), {"table_name": "string", "row_count": "bigint"})
+    return local_table(
+        warehouse.spark, counts.items(), {"table_name": "string", "row_count": "bigint"}
+    )

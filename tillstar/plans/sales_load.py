@@ -35,7 +35,9 @@ def load_sales_star(
     strict: bool = True,
 ) -> DataFrame:
     """Load the star from an extract of invoice lines; see ``refresh_sales_star``."""
-    return refresh_sales_star(read_invoice_lines(spark, input_path, file_format), location, as_of, strict)
+    return refresh_sales_star(
+        read_invoice_lines(spark, input_path, file_format), location, as_of, strict
+    )
 
 
 def load_sales_star_from_workbooks(
@@ -85,5 +87,7 @@ def refresh_sales_star(
         "fact": stored[SALES_FACT.name],
     }
     logger.info("Loaded the sales star for %s to %s: %s", window.start, window.end, counts)
-    enforce({f"{table.name} has rows": counts[name] > 0 for name, table in _DIMENSIONS.items()}, strict)
+    enforce(
+        {f"{table.name} has rows": counts[name] > 0 for name, table in _DIMENSIONS.items()}, strict
+    )
     return local_table(spark, [list(counts.values())], dict.fromkeys(counts, "bigint"))

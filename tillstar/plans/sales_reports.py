@@ -69,8 +69,12 @@ class SalesReports:
         ]
         overview = materialize(stack(sections))
         lowest = dict(overview.groupBy("report").min("total_sales").collect())
-        checks = {f"the {name} has rows": name in lowest for name in ("rollup", "drilldown", "slice")}
-        enforce({**checks, "no category total is negative": (lowest.get("slice") or 0) >= 0}, strict)
+        checks = {
+            f"the {name} has rows": name in lowest for name in ("rollup", "drilldown", "slice")
+        }
+        enforce(
+            {**checks, "no category total is negative": (lowest.get("slice") or 0) >= 0}, strict
+        )
         return overview
 
     def _facts_with_periods(self) -> DataFrame:

@@ -18,7 +18,9 @@ _STORED_STAR = ("stored_facts", "stored_products", "stored_customers", "stored_g
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the invoice and feature tables, and their complete rows."""
     return stack(
-        missing_counts(dataset_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        missing_counts(dataset_table(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
         for name in ("invoice_lines", "flower_samples")
     )
 

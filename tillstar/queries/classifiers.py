@@ -69,7 +69,9 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes the samples' first and second labels mix up, and how often."""
-    return classification_scores.confusion_matrix(_both_labels(spark, data_dir), "truth", "class_name")
+    return classification_scores.confusion_matrix(
+        _both_labels(spark, data_dir), "truth", "class_name"
+    )
 
 
 def _both_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def feature_preprocessing_report(spark: SparkSession, data_dir: str) -> DataFram
 def attach_decoded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's features beside the code and name of its second label."""
     names = dataset_table(spark, data_dir, "flower_classes").toDF("class_code", "reviewed_class")
-    labels = encoding.decode_labels(dataset_table(spark, data_dir, "flower_reviews"), names, "class_code")
+    labels = encoding.decode_labels(
+        dataset_table(spark, data_dir, "flower_reviews"), names, "class_code"
+    )
     features = inputs.flowers(spark, data_dir).rows.drop("class_name")
     return encoding.attach_labels(features, labels, "sample_id")
 

@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.baskets import Baskets
-from tillstar.operators.cleaning import clean_lines_with_returns, clean_sales_lines, dated, known_customers
+from tillstar.operators.cleaning import (
+    clean_lines_with_returns,
+    clean_sales_lines,
+    dated,
+    known_customers,
+)
 from tillstar.operators.olap import with_periods
 from tillstar.operators.samples import Samples, samples_from_arrays
 from tillstar.operators.scaling import min_max_scale

@@ -46,7 +46,9 @@ def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales star from the uploaded workbooks and count the rows at each stage."""
     folder, location = inputs.workbook_folder(spark, data_dir), new_folder(spark, "sales-star")
-    return load_sales_star_from_workbooks(spark, folder, location, inputs.REPORTING_DATE, strict=False)
+    return load_sales_star_from_workbooks(
+        spark, folder, location, inputs.REPORTING_DATE, strict=False
+    )
 
 
 def sales_olap_report(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
@@ -94,7 +96,9 @@ def sales_by_country_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return olap.sales_by_country_quarter(inputs.flat_sales_facts(spark, data_dir))
 
 
-def country_monthly_sales(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def country_monthly_sales(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY
+) -> DataFrame:
     """One country's sales in each month of the trailing year."""
     return olap.monthly_sales(inputs.flat_sales_facts(spark, data_dir), country)
 

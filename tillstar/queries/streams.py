@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.queries import inputs
 from tillstar.sources.tables import dataset_table
 from tillstar.sources.workspace import new_folder
-from tillstar.streaming.invoices import CustomerTotals, DailyCountrySales, LineCleaner, WorkbookIngest
+from tillstar.streaming.invoices import (
+    CustomerTotals,
+    DailyCountrySales,
+    LineCleaner,
+    WorkbookIngest,
+)
 from tillstar.streaming.mining import NearestCenterScorer, PairRuleTracker
 from tillstar.streaming.quality import FactMonitor
-from tillstar.streaming.runner import REPLAY_BATCHES, replay
+from tillstar.streaming.runner import batch_size, replay
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook, what was read and what was kept when it arrived in a watched folder."""
     uploads = dataset_table(spark, data_dir, "invoice_workbooks").count()
-    job = WorkbookIngest(spark, inputs.workbook_folder(spark, data_dir), new_folder(spark, "ingest"))
-    job.start(files_per_batch=math.ceil(uploads / REPLAY_BATCHES)).awaitTermination()
+    job = WorkbookIngest(
+        spark, inputs.workbook_folder(spark, data_dir), new_folder(spark, "ingest")
+    )
+    job.start(files_per_batch=batch_size(uploads)).awaitTermination()
     return job.files().selectExpr(
         "workbook_id", "error IS NULL AS readable", "raw_lines", "clean_lines", "total_sales"
     )

@@ -3,7 +3,13 @@
 from tillstar.queries.audits_sql import BAD_AMOUNT, BAD_FLAG, NULL_KEY, REJECTION_REASON
 from tillstar.queries.baskets_sql import GROCERY_RULES, SINGLE_ITEM_RULES
 from tillstar.queries.clusters_sql import SQUARED_DISTANCE
-from tillstar.queries.inputs_sql import RETURNS_FACTS, SALES_LINES, SCALED_FLOWERS, cents, per_feature
+from tillstar.queries.inputs_sql import (
+    RETURNS_FACTS,
+    SALES_LINES,
+    SCALED_FLOWERS,
+    cents,
+    per_feature,
+)
 from tillstar.queries.sales_sql import dominant_countries
 
 STREAM_CLEAN_LINES = f"""

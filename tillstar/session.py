@@ -36,6 +36,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once and return their results in order.
 

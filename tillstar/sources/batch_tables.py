@@ -106,7 +106,9 @@ class UpsertTable:
         rows = self._changes.read_batches(later)
         if snapshots:
             rows = rows.unionByName(self._snapshots.read_batches([folded]))
-        values = [self._combine(name).alias(name) for name in self._schema if name not in self._keys]
+        values = [
+            self._combine(name).alias(name) for name in self._schema if name not in self._keys
+        ]
         return conform(rows.groupBy(*self._keys).agg(*values), self._schema)
 
     @staticmethod

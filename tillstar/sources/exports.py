@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schemas import Schema, ddl
-from tillstar.sources.files import require_input, require_replaceable
+from tillstar.sources.files import claim_output, require_input
 
 # Quotes are doubled as in RFC 4180, padding is data, and times keep their microseconds.
 _CSV_DIALECT = {
@@ -25,7 +25,7 @@ _ROWS_PER_CSV_FILE = 1_000_000
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Replace an earlier export with CSV files that each start with a header."""
-    require_replaceable(frame.sparkSession, folder)
+    claim_output(frame.sparkSession, folder)
     frame.write.options(
         **_CSV_DIALECT,
         lineSep="\n",
@@ -56,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
 
 def write_json(frame: DataFrame, folder: str) -> None:
     """Replace an earlier export with files of one JSON record per line, nulls included."""
-    require_replaceable(frame.sparkSession, folder)
+    claim_output(frame.sparkSession, folder)
     frame.write.options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT).json(
         folder, mode="overwrite"
     )
@@ -70,7 +70,7 @@ def read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Replace an earlier table and return the rows as they are now stored."""
-    require_replaceable(frame.sparkSession, folder)
+    claim_output(frame.sparkSession, folder)
     frame.write.parquet(folder, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

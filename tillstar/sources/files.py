@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillstar.errors import MissingInputError
+from tillstar.errors import MissingInputError, OccupiedOutputError
+
+# What a finished or unfinished Spark write leaves in its folder.
+_SPARK_OUTPUT = "/{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -42,15 +45,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier Spark output.
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Make sure that writing to a path can only replace an output of this library.
 
-    Spark's overwrite mode empties its target, so a mistyped path could otherwise cost other files.
+    Spark's overwrite mode empties its target, so a mistyped path could otherwise cost other data.
+    A free path is claimed with a hidden marker beside it, which outlives a write that is cut short.
     """
-    file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return
-    entries = len(file_system.listStatus(hadoop_path))
-    written_by_spark = hadoop_path.suffix("/{part-*,_SUCCESS,_temporary,.*.crc,*=*}")
-    if entries > len(file_system.globStatus(written_by_spark) or []):
-        raise FileExistsError(f"{path} holds files that no Spark job wrote; choose another path")
+    file_system, output = _resolve(spark, qualified(spark, path))
+    marker = f"{output.getParent().toString()}/.{output.getName()}.tillstar"
+    is_claimed = exists(spark, marker)
+    if file_system.exists(output):
+        written = file_system.globStatus(output.suffix(_SPARK_OUTPUT)) if is_claimed else None
+        if len(file_system.listStatus(output)) > len(written or []):
+            raise OccupiedOutputError(f"{path} holds files that tillstar did not write")
+    if not is_claimed:
+        touch(spark, marker)

@@ -42,5 +42,7 @@ def read_invoice_lines(
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
     return number_rows(scan.withColumn("_place", place), ["_place"], "row_id").drop("_place")

@@ -25,10 +25,6 @@ class Table:
     alias: str | None = None
     alias_columns: tuple[str, ...] = ()
 
-    @property
-    def primary_key(self) -> str:
-        return next(iter(self.schema))
-
 
 CUSTOMER_DIM = Table(
     "customer_dim",

@@ -70,7 +70,9 @@ def look_alike_samples(samples: Samples, seed: int = DEFAULT_SEED) -> Samples:
         F.array(*map(F.stddev_pop, features)).alias("_deviations"),
     )
     members = rows.select(column(samples.id), column(samples.label))
-    return _draw_features(samples.with_rows(lookup(members, materialize(shapes), [samples.label])), seed)
+    return _draw_features(
+        samples.with_rows(lookup(members, materialize(shapes), [samples.label])), seed
+    )
 
 
 def generate_baskets(spark: SparkSession, count: int = 40, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -98,7 +100,9 @@ def fill_baskets(
     """For each ``basket_id``, draw some items without replacement and add bundles by chance."""
     lots = F.transform(
         F.lit(list(assortment)).cast("array<string>"),
-        lambda item: F.struct(uniform("items", "basket_id", item, seed=seed).alias("lot"), item.alias("item")),
+        lambda item: F.struct(
+            uniform("items", "basket_id", item, seed=seed).alias("lot"), item.alias("item")
+        ),
     )
     size = DRAWN_ITEMS.start + F.floor(uniform("size", "basket_id", seed=seed) * len(DRAWN_ITEMS))
     drawn = F.slice(F.sort_array(lots)["item"], 1, size.cast("int"))

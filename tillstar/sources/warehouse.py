@@ -14,7 +14,7 @@ from tillstar.errors import MissingInputError
 from tillstar.operators.shaping import conform, stack
 from tillstar.schemas import ddl
 from tillstar.session import run_together
-from tillstar.sources.files import exists, require_replaceable
+from tillstar.sources.files import claim_output, exists
 from tillstar.sources.star_tables import Table
 from tillstar.sources.tables import local_table
 
@@ -62,7 +62,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows, matching columns by name."""
-        require_replaceable(self.spark, self.path(table))
+        claim_output(self.spark, self.path(table))
         self._write(table, rows, "overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -90,7 +90,9 @@ class Warehouse:
         stored = [table for table in self.tables if self.has(table)]
         counts = {table.name: 0 for table in stored}
         if stored:
-            names = stack(self.read(table).select(F.lit(table.name).alias("name")) for table in stored)
+            names = stack(
+                self.read(table).select(F.lit(table.name).alias("name")) for table in stored
+            )
             counts.update(names.groupBy("name").count().collect())
         return counts
 

@@ -5,6 +5,9 @@ Each job owns a location. ``start`` begins or resumes it; the other methods read
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +43,9 @@ class LineCleaner:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._location = location
         self._clean = BatchTable(spark, f"{location}/clean", _SALES_LINES)
-        self._quarantine = BatchTable(spark, f"{location}/quarantine", {**INVOICE_LINES, "reason": "string"})
+        self._quarantine = BatchTable(
+            spark, f"{location}/quarantine", {**INVOICE_LINES, "reason": "string"}
+        )
 
     def start(self, raw_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return runner.start(raw_lines, self._write_batch, self._location, interval)
@@ -114,7 +119,8 @@ class CustomerTotals:
     def start(self, raw_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         lines = known_customers(clean_sales_lines(raw_lines))
         # A stream cannot count distinct values, so each invoice adds a marker row on first sight.
-        markers = lines.select("customer_id", "invoice_no").dropDuplicates()
+        invoices = lines.select("customer_id", "invoice_no")
+        markers = invoices.mapInArrow(_without_repeats, invoices.schema).dropDuplicates()
         events = lines.drop("invoice_no").unionByName(markers, allowMissingColumns=True)
         customers = events.groupBy("customer_id").agg(
             F.mode("country", deterministic=True).alias("country"),
@@ -130,6 +136,13 @@ class CustomerTotals:
         return self._customers.read()
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pre-aggregation for a streaming ``dropDuplicates``, which would shuffle every repeat."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 class WorkbookIngest:
     """Watches a folder, appends each workbook's cleaned lines once, and logs every file."""
 
@@ -154,7 +167,9 @@ class WorkbookIngest:
         self._lines = BatchTable(spark, f"{location}/lines", self._LINES)
         self._log = BatchTable(spark, f"{location}/files", self._LOG)
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         files = runner.watch_folder(
             self._spark, self._folder, BINARY_FILE, files_per_batch, "binaryFile", pathGlobFilter=WORKBOOK_PATTERN
         )

@@ -85,11 +85,15 @@ class NearestCenterScorer:
     def start(self, arriving: Samples, interval: str | None = None) -> StreamingQuery:
         """Begin or resume scoring the samples that have finite features, labelled or not."""
         ranges = read_parquet(self._spark, f"{self._location}/scaling", SCALING_TABLE)
-        centers = dict(read_parquet(self._spark, f"{self._location}/centers", self._CENTERS).collect())
+        centers = dict(
+            read_parquet(self._spark, f"{self._location}/centers", self._CENTERS).collect()
+        )
         labels = sorted(centers)
         means = np.array([[centers[label][name] for name in arriving.features] for label in labels])
         scaled = MinMaxScaling.from_table(ranges).apply(arriving.measured())
-        nearest = assign_to_centers(scaled.rows, scaled.features, means).where("cluster IS NOT NULL")
+        nearest = assign_to_centers(scaled.rows, scaled.features, means).where(
+            "cluster IS NOT NULL"
+        )
         assignments = nearest.select(
             column(arriving.id).alias("id"),
             F.lit(labels).cast("array<string>")[F.col("cluster")].alias("nearest_class"),

@@ -23,7 +23,9 @@ class FactMonitor:
         schema = {"load_date": "date", **dict.fromkeys(_COUNTS, "bigint")}
         self._faults = CounterTable(spark, f"{location}/faults", schema, ["load_date"])
 
-    def start(self, facts: DataFrame, products: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, facts: DataFrame, products: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Begin or resume checking a stream of facts against a static product dimension."""
         listed = materialize(products.selectExpr("product_key", "true AS listed").distinct())
 

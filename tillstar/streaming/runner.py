@@ -13,6 +13,7 @@ from tillstar.schemas import Schema, ddl
 from tillstar.sources.files import require_input
 
 REPLAY_BATCHES = 3
+_MIN_ROWS_PER_FILE = 5_000
 
 
 def watch_folder(
@@ -34,10 +35,20 @@ def watch_folder(
 def replay(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Backfill a stream from history: copy a table to a new folder and read it in a few batches."""
     spark, schema = table.sparkSession, dict(table.dtypes)
-    rows_per_file = max(math.ceil(table.count() / batches), 1)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    rows_per_batch = max(math.ceil(table.count() / batches), 1)
+    files_per_batch = min(
+        spark.sparkContext.defaultParallelism, math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE)
+    )
+    table.write.option(
+        "maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)
+    ).parquet(inbox)
     files = len(spark.read.schema(ddl(schema)).parquet(inbox).inputFiles())
-    return watch_folder(spark, inbox, schema, max(files // batches, 1))
+    return watch_folder(spark, inbox, schema, batch_size(files, batches))
+
+
+def batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
+    """How many files to take at a time so that they arrive in even batches, at least so many."""
+    return math.ceil(files / batches) if files > batches**2 else max(files // batches, 1)
 
 
 def start(
