@@ -1,4 +1,4 @@
-"""Fixtures. ``TEST_DATA_DIR`` names the folder that holds the sf0.001, sf0.01 and sf0.1 datasets."""
+"""Fixtures. ``TEST_DATA_DIR`` names the folder with the sf0.001, sf0.01 and sf0.1 datasets."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.datasets import awkward_tables, write_dataset
-from tillstar.session import local_session
+from tillstar.core.session import local_session
 
 
 @pytest.fixture(scope="session")

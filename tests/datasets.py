@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.xlsx_files import workbook
-from tillstar.schemas import DATASET_TABLES, SHEET_HEADERS
+from tillstar.schemas.inputs import DATASET_TABLES, SHEET_HEADERS
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -78,8 +78,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return draw.sample(extremes + draw.sample(range(1, 10**6), count - len(extremes)), count)
 
     # U+FF5E sorts before U+1F381 by code point but after it in UTF-16.
-    codes = ["HOT"] * 12 + ["", " A1\t", "a1", "\uff5e", "\U0001f381", None] + list(
-        "BCDEFGHIJKLMNO"
+    codes = (
+        ["HOT"] * 12 + ["", " A1\t", "a1", "\uff5e", "\U0001f381", None] + list("BCDEFGHIJKLMNO")
     )
     descriptions = [
         None,
@@ -117,20 +117,23 @@ def awkward_tables() -> dict[str, list[tuple]]:
     line_choices = (codes, descriptions, quantities, moments, prices, customers, countries)
     invoices = [None, "", " 9 ", *["long"] * 40, *map(str, range(400))]
     # Two small customers who always buy the same set, and last did so long ago.
-    regulars = [
-        (
-            10**7 + n,
-            f"R{n // 2}",
-            "XY"[n % 2],
-            "SET",
-            1,
-            datetime(2023, 5, 1),
-            2.5,
-            90 + n // 8,
-            "Peru",
-        )
-        for n in range(16)
-    ] + [(10**8, "R8", "Z", "ONE", 1, datetime(2023, 5, 1), 2.5, 90, "Peru")]
+    regulars = (
+        [
+            (
+                10**7 + n,
+                f"R{n // 2}",
+                "XY"[n % 2],
+                "SET",
+                1,
+                datetime(2023, 5, 1),
+                2.5,
+                90 + n // 8,
+                "Peru",
+            )
+            for n in range(16)
+        ]
+        + [(10**8, "R8", "Z", "ONE", 1, datetime(2023, 5, 1), 2.5, 90, "Peru")]
+    )
 
     numbers = [None, "", " 4 ", "2.6", "-0.5", "-2", "1e2", "+3.", ".5", "1e15", "1e999", "4 pcs"]
     numbers += ["2,35", "inf", "NaN", "7.5d", "0x10", "١٢", "1_0", "17.0", "5\n", "."] + ["3"] * 8
@@ -171,9 +174,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     sheet = workbook(as_sheet(EDGE_LINES))
     return {
-        "invoice_lines": [
-            (n, pick(invoices), *map(pick, line_choices)) for n in ids(900)
-        ] + regulars,
+        "invoice_lines": [(n, pick(invoices), *map(pick, line_choices)) for n in ids(900)]
+        + regulars,
         "invoice_cells": [(n, *map(pick, cell_choices)) for n in ids(600)],
         "invoice_workbooks": [
             (2**62, "again.xlsx", sheet),

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.baskets import Baskets
-from tillstar.operators.samples import Samples
-from tillstar.schemas import DATASET_TABLES
-from tillstar.sources.tables import local_table
+from tillstar.core.frames import local_table
+from tillstar.operators.associations.baskets import Baskets
+from tillstar.operators.features.samples import Samples
+from tillstar.schemas.inputs import DATASET_TABLES
 
 
 def frame(spark: SparkSession, rows: Sequence[Sequence], **schema: str) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.frames import baskets, frame, values
-from tillstar.operators import cooccurrence, rules
-from tillstar.operators.baskets import (
+from tillstar.operators.associations import cooccurrence, rules
+from tillstar.operators.associations.baskets import (
     Baskets,
     count_itemsets,
     frequent_itemsets,
@@ -18,8 +18,8 @@ from tillstar.operators.baskets import (
     sample_baskets,
 )
 from tillstar.plans.basket_rules import mine_basket_rules
-from tillstar.queries import baskets as basket_queries
 from tillstar.queries import clusters, inputs
+from tillstar.queries import baskets as basket_queries
 from tillstar.sources.exports import read_csv
 from tillstar.sources.synthetic import GROCERY_RANGE, generate_baskets
 

@@ -8,10 +8,10 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.frames import frame, samples, values
-from tillstar.operators import neighbors
-from tillstar.operators.classification_scores import macro_scores
-from tillstar.operators.space import PointSet
-from tillstar.operators.tree import fit_tree
+from tillstar.operators.models import neighbors
+from tillstar.operators.models.classification_scores import macro_scores
+from tillstar.operators.models.space import PointSet
+from tillstar.operators.models.tree import fit_tree
 from tillstar.queries import classifiers
 
 
@@ -81,9 +81,10 @@ class TestAgainstBruteForce:
             assert ranking == sorted(set(ranking)) and len(ranking) == 5
             assert row.mean_distance == pytest.approx(to_train[chosen].mean())
             assert row.predicted == brute_force.majority(train.labels[chosen])
-        assert sum(
-            row.mean_distance for row in found
-        ) <= 1.05 * np.sort(distances)[:, :5].mean(axis=1).sum()
+        assert (
+            sum(row.mean_distance for row in found)
+            <= 1.05 * np.sort(distances)[:, :5].mean(axis=1).sum()
+        )
 
 
 def nearest_by_brute_force(queries: np.ndarray, points: np.ndarray, k: int) -> list[list[int]]:
@@ -94,9 +95,10 @@ def nearest_by_brute_force(queries: np.ndarray, points: np.ndarray, k: int) -> l
 @pytest.mark.parametrize(("width", "k"), [(1, 1), (2, 5), (2, 700), (3, 5), (40, 5)])
 def test_a_point_set_finds_the_nearest_among_many_ties(width, k):
     random = np.random.default_rng(8)
-    points, queries = random.normal(size=(6000, width)).round(1), random.normal(
-        0, 2, (300, width)
-    ).round(1)
+    points, queries = (
+        random.normal(size=(6000, width)).round(1),
+        random.normal(0, 2, (300, width)).round(1),
+    )
     found, _ = PointSet(points).nearest(queries, k, tie_decimals=12)
     assert found.tolist() == nearest_by_brute_force(queries, points, k)
 

@@ -54,7 +54,7 @@ def test_watching_a_folder_and_running_a_named_query(spark, run, tmp_path):
 
 
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
-    assert main(
-        ["load-returns", "--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]
-    ) == 1
+    assert (
+        main(["load-returns", "--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]) == 1
+    )
     assert "Input not found" in capsys.readouterr().err

@@ -8,8 +8,8 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, run_sql
 from tests.frames import frame, samples, values
-from tillstar.operators import cluster_scores, kmeans
-from tillstar.operators.pca import fit_pca
+from tillstar.operators.models import cluster_scores, kmeans
+from tillstar.operators.models.pca import fit_pca
 from tillstar.plans.clustering import cluster_samples
 from tillstar.queries import clusters
 from tillstar.queries.inputs_sql import SALES_LINES
@@ -210,8 +210,9 @@ def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
 
 
 def test_pca_is_centred_and_copes_without_variance(spark):
-    varying, constant = samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]), samples(
-        spark, [[0.1, 7]] * 9
+    varying, constant = (
+        samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]),
+        samples(spark, [[0.1, 7]] * 9),
     )
     assert values(fit_pca(varying).project(varying.rows), "pc1") == pytest.approx(
         [-2.75, -1.75, 1.25, 3.25]
@@ -227,6 +228,7 @@ def test_the_clustering_job_recovers_separate_classes_and_writes_its_outputs(spa
     assert sorted(values(read_csv(spark, f"{tmp_path}/elbow"), "k")) == list("2345678")
     assert read_csv(spark, f"{tmp_path}/centers").count() == 3
     assert spark.read.parquet(f"{tmp_path}/scatter").count() == 153
-    assert spark.read.parquet(f"{tmp_path}/principal_components").where(
-        "explained > 0.8"
-    ).count() == 150
+    assert (
+        spark.read.parquet(f"{tmp_path}/principal_components").where("explained > 0.8").count()
+        == 150
+    )

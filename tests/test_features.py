@@ -8,9 +8,10 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.frames import frame, samples, values
-from tillstar.operators import encoding, profiling, quantiles
-from tillstar.operators.scaling import MinMaxScaling
-from tillstar.operators.splitting import train_test_split
+from tillstar.operators.features import encoding, profiling
+from tillstar.operators.features.scaling import MinMaxScaling
+from tillstar.operators.features.splitting import train_test_split
+from tillstar.operators.relational import quantiles
 from tillstar.plans.preprocessing import prepare_features
 from tillstar.queries import features, inputs, sales
 from tillstar.sources import synthetic
@@ -81,9 +82,9 @@ def test_a_split_depends_on_the_seed_but_not_on_the_partitioning(spark):
     shuffled = train_test_split(table).samples.rows.collect()
     assert_rows(train_test_split(table.with_rows(table.rows.repartition(7))).samples.rows, shuffled)
     assert set(train_test_split(table, seed=1).samples.rows.collect()) != set(shuffled)
-    assert sorted(
-        values(train_test_split(table, shuffle=False).test.rows, "no.")
-    ) == list(range(40, 50))
+    assert sorted(values(train_test_split(table, shuffle=False).test.rows, "no.")) == list(
+        range(40, 50)
+    )
 
 
 @pytest.mark.parametrize("test_size", [0, 1, -0.1, nan])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame, values
-from tillstar.operators import lookups, numbering
+from tillstar.operators.relational import lookups, numbering
 
 
 @pytest.fixture(autouse=True)

@@ -9,8 +9,8 @@ from tests.datasets import EDGE_LINES, as_sheet
 from tests.frames import table, values
 from tests.xlsx_files import workbook
 from tillstar.errors import InvalidCellsError
-from tillstar.operators import olap
-from tillstar.operators.quality import audit_keys
+from tillstar.operators.warehouse import olap
+from tillstar.operators.warehouse.quality import audit_keys
 from tillstar.plans import maintenance
 from tillstar.plans.incremental_load import IncrementalLoad
 from tillstar.plans.returns_load import (
@@ -18,9 +18,9 @@ from tillstar.plans.returns_load import (
     load_returns_star_from_workbooks,
     refresh_returns_star,
 )
+from tillstar.schemas.stars import FACT_SALES, RETURNS_STAR
 from tillstar.sources.batch_tables import BatchTable
 from tillstar.sources.exports import read_csv
-from tillstar.sources.star_tables import FACT_SALES, RETURNS_STAR
 from tillstar.sources.warehouse import Warehouse
 
 ROW_COUNTS = {
@@ -56,7 +56,8 @@ def test_a_line_gets_the_newest_product_of_its_code(star):
 
 def test_a_country_tie_goes_to_the_one_used_first(star):
     found = star.sql(
-        "SELECT country FROM dim_customer JOIN dim_geography USING (geography_key) WHERE customer_id = 20"
+        "SELECT country FROM dim_customer JOIN dim_geography USING (geography_key)"
+        " WHERE customer_id = 20"
     )
     assert_rows(found, [("Spain",)])
 

@@ -9,13 +9,13 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import EDGE_LINES, write_table
 from tests.frames import frame, table, values
 from tillstar.errors import MissingInputError, QualityCheckError
-from tillstar.operators.cleaning import clean_sales_lines
-from tillstar.operators.quality import audit_keys
-from tillstar.operators.trailing_window import trailing_windows
+from tillstar.operators.warehouse.cleaning import clean_sales_lines
+from tillstar.operators.warehouse.quality import audit_keys
+from tillstar.operators.warehouse.trailing_window import trailing_windows
 from tillstar.plans.sales_load import load_sales_star, refresh_sales_star
 from tillstar.plans.sales_reports import SalesReports
 from tillstar.queries import sales_sql
-from tillstar.sources.star_tables import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
+from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.warehouse import Warehouse
 
 AS_OF = date(2025, 8, 12)
@@ -67,9 +67,9 @@ def test_anonymous_lines_count_for_products_but_not_for_the_fact(star):
 
 
 def test_a_country_tie_goes_to_the_smallest_name(star):
-    assert values(
-        star.read(CUSTOMER_DIM).where("customer_id_original = 20"), "country"
-    ) == ["Germany"]
+    assert (
+        values(star.read(CUSTOMER_DIM).where("customer_id_original = 20"), "country") == ["Germany"]
+    )
 
 
 def test_the_stored_star_has_sound_keys_and_monthly_folders(star):
@@ -99,9 +99,8 @@ def test_an_empty_drilldown_fails_the_check(spark, star):
 
 def test_sql_binds_parameters_as_values_under_both_spellings(star):
     positional = star.sql(
-        "SELECT sum(TotalSales) FROM SalesFact JOIN TimeDim USING (DateKey) WHERE IsWeekend = ?", [
-            1
-        ]
+        "SELECT sum(TotalSales) FROM SalesFact JOIN TimeDim USING (DateKey) WHERE IsWeekend = ?",
+        [1],
     )
     assert_rows(positional, [(16.0,)])
     named = "SELECT count(*) FROM sales_fact WHERE country = :country"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame
+from tillstar.core.frames import collect_at_most
+from tillstar.core.workspace import new_folder, shared_folder
 from tillstar.errors import (
     InvalidCellsError,
     MissingColumnsError,
@@ -20,8 +22,6 @@ from tillstar.errors import (
 from tillstar.sources import exports
 from tillstar.sources.batch_tables import BatchTable, CounterTable, UpsertTable, VersionedTable
 from tillstar.sources.invoices import read_invoice_lines
-from tillstar.sources.tables import collect_at_most
-from tillstar.sources.workspace import new_folder, shared_folder
 
 KEYED = {"key": "string", "value": "bigint"}
 
@@ -31,10 +31,8 @@ def failing(rows):
 
 
 @pytest.mark.parametrize(
-    ("write", "read"), [
-        (exports.write_csv, exports.read_csv),
-        (exports.write_json, exports.read_json),
-    ]
+    ("write", "read"),
+    [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)],
 )
 def test_exports_replace_earlier_ones_and_read_back_exactly(spark, tmp_path, write, read):
     draw = random.Random(3)

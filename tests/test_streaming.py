@@ -8,8 +8,8 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import EDGE_LINES, as_sheet, awkward_tables, write_table
 from tests.xlsx_files import workbook
 from tillstar.queries import ingest_sql, inputs, streams_sql
-from tillstar.schemas import DATASET_TABLES
-from tillstar.sources.tables import dataset_table
+from tillstar.schemas.inputs import DATASET_TABLES
+from tillstar.sources.datasets import dataset_table
 from tillstar.streaming import runner
 from tillstar.streaming.invoices import (
     CustomerTotals,
@@ -81,8 +81,9 @@ def test_customer_totals(spark, dataset, tmp_path, feed):
 
 
 def test_fact_monitor(spark, dataset, tmp_path, feed):
-    job, products = FactMonitor(spark, str(tmp_path)), dataset_table(
-        spark, dataset, "stored_products"
+    job, products = (
+        FactMonitor(spark, str(tmp_path)),
+        dataset_table(spark, dataset, "stored_products"),
     )
     feed("stored_facts", lambda facts: job.start(facts, products))
     assert_matches_sql(job.faults(), streams_sql.STREAM_FACT_QUALITY, dataset)

@@ -86,11 +86,9 @@ def test_a_folder_is_read_in_upload_order_and_bad_files_are_listed(spark, tmp_pa
     workbooks = read_workbook_folder(spark, str(tmp_path))
 
     assert values(workbooks.ordered_cells().orderBy("row_id"), "invoice_no") == [
-        f"{name} {line}" for name in (
-            "9 a+b 100%.XLSX",
-            "10 june.xlsx",
-            "archive.xlsx",
-        ) for line in (1, 2)
+        f"{name} {line}"
+        for name in ("9 a+b 100%.XLSX", "10 june.xlsx", "archive.xlsx")
+        for line in (1, 2)
     ]
     unreadable = values(workbooks.rejected().where("error IS NOT NULL"), "file_name")
     assert sorted(unreadable) == ["broken.xlsx", "empty file.xlsx", "flipped bit.xlsx"]

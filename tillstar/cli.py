@@ -10,16 +10,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.core.session import get_session
 from tillstar.errors import TillstarError
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.baskets import DEFAULT_MIN_SUPPORT, Baskets
-from tillstar.operators.invoice_mining import SEGMENTS
-from tillstar.operators.neighbors import DEFAULT_NEIGHBORS
-from tillstar.operators.quality import audit_keys
-from tillstar.operators.rules import DEFAULT_MIN_CONFIDENCE
-from tillstar.operators.samples import Samples
-from tillstar.operators.splitting import DEFAULT_TEST_SIZE
-from tillstar.operators.tree import DEFAULT_DEPTH
+from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, Baskets
+from tillstar.operators.associations.invoice_mining import SEGMENTS
+from tillstar.operators.associations.rules import DEFAULT_MIN_CONFIDENCE
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE
+from tillstar.operators.models.neighbors import DEFAULT_NEIGHBORS
+from tillstar.operators.models.tree import DEFAULT_DEPTH
+from tillstar.operators.warehouse.quality import audit_keys
 from tillstar.plans import classification, clustering, returns_load, sales_load
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.plans.incremental_load import IncrementalLoad
@@ -27,12 +28,11 @@ from tillstar.plans.preprocessing import prepare_features
 from tillstar.plans.sales_reports import HOME_COUNTRY, SalesReports
 from tillstar.plans.segmentation import write_customer_segments
 from tillstar.queries.catalog import all_queries
-from tillstar.schemas import INVOICE_LINES
-from tillstar.session import get_session
+from tillstar.schemas.inputs import INVOICE_LINES
+from tillstar.schemas.stars import RETURNS_STAR, SALES_STAR
 from tillstar.sources import synthetic
 from tillstar.sources.exports import read_parquet, write_parquet
 from tillstar.sources.invoices import EXTRACT_FORMATS, read_invoice_lines
-from tillstar.sources.star_tables import RETURNS_STAR, SALES_STAR
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import invoices
 from tillstar.streaming.runner import watch_folder

@@ -1,18 +1,21 @@
-"""Bringing frames into a declared shape."""
+"""Bringing frames into a declared shape, and moving small results in and out of Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillstar.errors import MissingColumnsError
+from tillstar.errors import MissingColumnsError, TooManyValuesError
 from tillstar.functions.columns import quoted
 from tillstar.functions.text import WHITE_SPACE
-from tillstar.schemas import Schema
+from tillstar.schemas import Schema, ddl
 
 
 def trim_headers(frame: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
@@ -54,3 +57,18 @@ def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A few Python rows, such as model parameters, as a table whose size Spark knows."""
+    struct = StructType.fromDDL(ddl(schema))
+    records = [dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a frame that has to be small; raises instead of cutting it short."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise TooManyValuesError(f"There are more than {limit} {what}")
+    return rows

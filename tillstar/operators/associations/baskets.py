@@ -14,13 +14,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import collect_at_most, local_table, spread
+from tillstar.core.workspace import materialize
 from tillstar.functions.itemsets import as_itemset, is_subset
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
-from tillstar.operators.cooccurrence import pair_counts
-from tillstar.operators.lookups import lookup
-from tillstar.operators.shaping import spread
-from tillstar.sources.tables import collect_at_most, local_table
-from tillstar.sources.workspace import materialize
+from tillstar.operators.associations.cooccurrence import pair_counts
+from tillstar.operators.relational.lookups import lookup
 
 DEFAULT_MIN_SUPPORT = 0.2
 # At most (mean basket size / support) items can be frequent, however many baskets there are.
@@ -51,10 +50,9 @@ class Baskets:
         Only items of ``among`` are gathered, which bounds the size of even the longest basket.
         """
         wanted = local_table(
-            incidence.sparkSession, [(item, item) for item in among], {
-                "item": "string",
-                "_kept": "string",
-            }
+            incidence.sparkSession,
+            [(item, item) for item in among],
+            {"item": "string", "_kept": "string"},
         )
         grouped = incidence.join(F.broadcast(wanted), "item", "left").groupBy("basket_id")
         rows = materialize(

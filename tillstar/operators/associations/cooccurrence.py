@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.arrays import first_in_groups
-from tillstar.operators.blocks import apply_to_tiles
-from tillstar.operators.lookups import lookup
-from tillstar.operators.numbering import top_rows_per_group
-from tillstar.session import run_together
-from tillstar.sources.workspace import materialize
+from tillstar.core.arrays import first_in_groups
+from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
+from tillstar.operators.relational.blocks import apply_to_tiles
+from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.numbering import top_rows_per_group
 
 # Two items are partners from this many shared baskets on; once may be chance.
 MIN_SHARED_BASKETS = 2
@@ -30,7 +30,7 @@ _MAX_SLICE_ITEMS = 100_000
 
 
 def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
-    """(itemset, baskets) for every two items, of ``among`` if given, that share a set of ``items``."""
+    """(itemset, baskets) for every two ``items``, of ``among`` if given, that share a basket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,7 @@ def _tile_of(block: str, other: str) -> Column:
 
 
 def _count_tile(meetings: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Count the pairs of one ``left`` and one ``right`` item, which on the diagonal are one list."""
+    """Count the pairs of one ``left`` and one ``right`` item; on the diagonal both are one list."""
     left, right = meetings["left"].combine_chunks(), meetings["right"].combine_chunks()
     names, codes = _encode(pa.concat_arrays([left.flatten(), right.flatten()]))
     row = pc.list_parent_indices(left).to_numpy()

@@ -12,26 +12,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import stack
+from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.baskets import Baskets, frequent_items
-from tillstar.operators.cleaning import known_customers
-from tillstar.operators.cooccurrence import top_partners
-from tillstar.operators.grouping import sales_totals
-from tillstar.operators.kmeans import Clustering, fit_kmeans
-from tillstar.operators.lookups import lookup
-from tillstar.operators.numbering import top_rows_per_group
-from tillstar.operators.rules import (
+from tillstar.operators.associations.baskets import Baskets, frequent_items
+from tillstar.operators.associations.cooccurrence import top_partners
+from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
     association_rules,
     measure_rules_by,
     pair_rules,
     with_single_items,
 )
-from tillstar.operators.samples import Samples
-from tillstar.operators.scaling import min_max_scale
-from tillstar.operators.shaping import stack
-from tillstar.session import run_together
-from tillstar.sources.workspace import materialize
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.scaling import min_max_scale
+from tillstar.operators.models.kmeans import Clustering, fit_kmeans
+from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.numbering import top_rows_per_group
+from tillstar.operators.warehouse.cleaning import known_customers
+from tillstar.operators.warehouse.grouping import sales_totals
 
 # A wholesaler's range is wide, so even popular sets are on few of its invoices.
 INVOICE_MIN_SUPPORT = 0.01
@@ -54,13 +54,14 @@ class Segmentation:
 
 
 def invoice_baskets(lines: DataFrame, min_support: float = INVOICE_MIN_SUPPORT) -> Baskets:
-    """One basket per invoice with its frequent codes and its first line's ``year`` and ``quarter``."""
+    """One basket per invoice with its frequent codes and the ``year`` and ``quarter`` it began."""
     incidence = lines.selectExpr("invoice_no AS basket_id", "stock_code AS item", "invoice_date")
     opened = F.min("invoice_date")
     return Baskets.from_incidence(
-        incidence, frequent_items(
-            incidence, min_support
-        ), year=F.year(opened), quarter=F.quarter(opened)
+        incidence,
+        frequent_items(incidence, min_support),
+        year=F.year(opened),
+        quarter=F.quarter(opened),
     )
 
 

@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import collect_at_most
+from tillstar.core.workspace import materialize
 from tillstar.functions.itemsets import itemset_text, itemset_union, keep_items
-from tillstar.operators.baskets import (
+from tillstar.operators.associations.baskets import (
     DEFAULT_MIN_SUPPORT,
     MAX_FREQUENT_ITEMS,
     Baskets,
@@ -21,10 +23,8 @@ from tillstar.operators.baskets import (
     frequent_itemsets,
     frequent_pairs,
 )
-from tillstar.operators.lookups import lookup
-from tillstar.operators.numbering import top_rows
-from tillstar.sources.tables import collect_at_most
-from tillstar.sources.workspace import materialize
+from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.numbering import top_rows
 
 DEFAULT_MIN_CONFIDENCE = 0.5
 TOP_RULES = 5
@@ -70,7 +70,9 @@ def rules_from_itemsets(itemsets: DataFrame, total: int, min_confidence: float)
         .withColumn("confidence", F.expr("baskets / with_antecedents"))
         .where(F.col("confidence") >= min_confidence)
     )
-    return confident.join(itemsets.toDF("consequents", "with_consequents"), "consequents").selectExpr(
+    return confident.join(
+        itemsets.toDF("consequents", "with_consequents"), "consequents"
+    ).selectExpr(
         "antecedents",
         "consequents",
         "baskets",
@@ -146,5 +148,5 @@ def measure_rules_by(baskets: Baskets, rules: DataFrame, by: Sequence[str]) -> D
         "* EXCEPT (with_consequents)",
         "baskets / group_baskets AS support",
         "try_divide(baskets, with_antecedents) AS confidence",
-        "try_divide(try_divide(baskets, with_antecedents), with_consequents / group_baskets) AS lift",
+        "try_divide(confidence, with_consequents / group_baskets) AS lift",
     )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column
-from tillstar.operators.lookups import lookup
-from tillstar.operators.samples import Samples
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.relational.lookups import lookup
 
 INDICATOR_PREFIX = "class_"
 
@@ -40,9 +40,9 @@ def one_hot_long(samples: Samples, categories: Sequence[Any]) -> DataFrame:
     label_type = samples.rows.schema[samples.label].dataType.simpleString()
     listed = F.lit(list(categories)).cast(f"array<{label_type}>")
     cells = samples.labelled().rows.select(
-        column(samples.id), column(samples.label), F.posexplode(listed).alias(
-            "position", "_category"
-        )
+        column(samples.id),
+        column(samples.label),
+        F.posexplode(listed).alias("position", "_category"),
     )
     return cells.select(
         column(samples.id),

@@ -7,12 +7,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
 from tillstar.functions.columns import ColumnOrName, column, quoted
 from tillstar.functions.numbers import all_finite
-from tillstar.operators.cleaning import ANONYMOUS_CUSTOMER_ID
-from tillstar.operators.quantiles import QUARTILES, box_statistics, exact_quartiles
-from tillstar.operators.samples import Samples
-from tillstar.sources.tables import local_table
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.relational.quantiles import QUARTILES, box_statistics, exact_quartiles
+from tillstar.operators.warehouse.cleaning import ANONYMOUS_CUSTOMER_ID
 
 HISTOGRAM_BINS = 20
 # Keeps a value that is on a bin's lower edge in that bin despite floating-point noise.
@@ -97,9 +97,8 @@ def class_histograms(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
 def pair_density(scaled: Samples, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """(feature_x, feature_y, label, bin_x, bin_y, samples) for every two different features."""
     binned = scaled.measured().rows.select(
-        column(scaled.label), F.array(
-            *[_bin(name, bins) for name in scaled.features]
-        ).alias("_bins")
+        column(scaled.label),
+        F.array(*[_bin(name, bins) for name in scaled.features]).alias("_bins"),
     )
     cells = (
         binned.select("*", F.posexplode("_bins").alias("_x", "bin_x"))

@@ -9,10 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import collect_at_most, require_columns
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.numbers import all_finite, finite_or_null, is_finite
-from tillstar.operators.shaping import require_columns
-from tillstar.sources.tables import collect_at_most
 
 # Models keep something per class in memory, so the classes have to be few.
 MAX_CLASSES = 10_000

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
 from tillstar.functions.numbers import finite_or_null, is_finite
-from tillstar.operators.samples import Samples
+from tillstar.operators.features.samples import Samples
 from tillstar.schemas import Schema
-from tillstar.sources.tables import local_table
 
 SCALING_TABLE: Schema = {"feature": "string", "min": "double", "max": "double"}
 

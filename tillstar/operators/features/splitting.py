@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.core.session import shuffle_tasks
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED, shuffle_key
-from tillstar.operators.numbering import number_by_id, sum_of_earlier
-from tillstar.operators.samples import Samples
-from tillstar.session import shuffle_tasks
-from tillstar.sources.workspace import materialize
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.relational.numbering import number_by_id, sum_of_earlier
 
 DEFAULT_TEST_SIZE = 0.2
 _SLICES_PER_TASK = 8
@@ -70,7 +70,7 @@ def train_test_split(
 
 
 def _shuffled_positions(samples: Samples, seed: int) -> tuple[DataFrame, int]:
-    """Digests are uniform, so their leading bits cut the order into even slices with no sampling."""
+    """Digests are uniform, so their leading bits cut the order into even slices."""
     slices = _SLICES_PER_TASK * shuffle_tasks(samples.spark)
     keyed = samples.rows.withColumn("_key", shuffle_key(samples.id, seed)).selectExpr(
         "*", f"int(shiftright(bigint(conv(left(_key, 8), 16, 10)) * {slices}, 32)) AS _slice"

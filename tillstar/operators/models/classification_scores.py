@@ -17,7 +17,9 @@ def confusion_matrix(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
 def class_scores(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
     """Row counts, precision, recall and F1 of each true or predicted class; 0 where undefined."""
     sides = confusion_matrix(rows, truth, predicted).selectExpr(
-        "samples", "truth = predicted AS agrees", "posexplode(array(truth, predicted)) AS (side, label)"
+        "samples",
+        "truth = predicted AS agrees",
+        "posexplode(array(truth, predicted)) AS (side, label)",
     )
     counts = sides.groupBy("label").agg(
         F.expr("sum(IF(side = 0, samples, 0)) AS true_rows"),

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.arrays import as_matrix, squared_distances
+from tillstar.core.frames import local_table
 from tillstar.functions.columns import quoted
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
-from tillstar.operators.arrays import as_matrix, squared_distances
-from tillstar.operators.samples import Samples
-from tillstar.sources.tables import local_table
+from tillstar.operators.features.samples import Samples
 
 MAX_ITERATIONS = 300
 # A fit has converged once no centre would move further than this.
@@ -69,7 +69,7 @@ class Clustering:
 
 
 def assign_to_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
-    """Add the nearest centre's number as ``cluster``, the lowest on a tie, and ``squared_distance``."""
+    """Add the nearest centre, the first on a tie, as ``cluster`` and its ``squared_distance``."""
     distances = [
         " + ".join(
             f"power({quoted(name)} - ({value!r}D), 2)"
@@ -154,7 +154,7 @@ _SIZE, _INERTIA, _CHANGED, _FIRST_FEATURE = range(4)
 def _sum_by_cluster(
     points: DataFrame, center_sets: list[np.ndarray], previous: np.ndarray | None = None
 ) -> np.ndarray:
-    """One pass that assigns every point under each set of centres; gives a row of sums per centre."""
+    """Assign every point under each set of centres in one pass; gives a row of sums per centre."""
     shape = (sum(map(len, center_sets)), _FIRST_FEATURE + center_sets[0].shape[1])
     if not shape[0]:
         return np.zeros(shape)

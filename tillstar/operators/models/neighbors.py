@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillstar.core.arrays import as_matrix, rough_squared_distances
+from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
-from tillstar.operators.arrays import as_matrix, rough_squared_distances
-from tillstar.operators.blocks import MAX_CELLS, compare_in_blocks
-from tillstar.operators.numbering import top_rows_per_group
-from tillstar.operators.space import TIE_DECIMALS, Cuts, PointSet
-from tillstar.session import run_together
-from tillstar.sources.workspace import materialize
+from tillstar.operators.models.space import TIE_DECIMALS, Cuts, PointSet
+from tillstar.operators.relational.blocks import MAX_CELLS, compare_in_blocks
+from tillstar.operators.relational.numbering import top_rows_per_group
 
 DEFAULT_NEIGHBORS = 5
 # How much farther than the true nearest the approximate neighbours may lie, on average.
@@ -120,9 +120,12 @@ def _shape(points: DataFrame) -> tuple[int, int]:
 
 
 def _sample_vectors(points: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
-    drawn = points.orderBy(
-        uniform("landmarks", "id", seed=seed), "id"
-    ).limit(count).select("vector").collect()
+    drawn = (
+        points.orderBy(uniform("landmarks", "id", seed=seed), "id")
+        .limit(count)
+        .select("vector")
+        .collect()
+    )
     return np.array([row.vector for row in drawn]).reshape(len(drawn), -1 if drawn else width)
 
 

@@ -11,9 +11,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
 from tillstar.functions.columns import quoted
-from tillstar.operators.samples import Samples
-from tillstar.sources.tables import local_table
+from tillstar.operators.features.samples import Samples
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class PrincipalComponents:
     variances: np.ndarray
 
     def project(self, rows: DataFrame, components: int = 2) -> DataFrame:
-        """Add coordinates ``pc1``, ``pc2``... and the share of variance that they have ``explained``."""
+        """Add coordinates ``pc1``, ``pc2``... and their ``explained`` share of the variance."""
         coordinates = {f"pc{number + 1}": F.lit(0.0) for number in range(components)}
         for name, direction in zip(coordinates, self.directions.tolist(), strict=False):
             terms = zip(map(quoted, self.features), self.mean.tolist(), direction, strict=True)

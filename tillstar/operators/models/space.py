@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillstar.operators.arrays import first_in_groups, rough_squared_distances, squared_distances
+from tillstar.core.arrays import first_in_groups, rough_squared_distances, squared_distances
 
 # Squared distances that agree to this many decimals are tied.
 TIE_DECIMALS = 12
@@ -70,7 +70,7 @@ class PointSet:
     def nearest(
         self, queries: np.ndarray, count: int, tie_decimals: int | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the indexes of its nearest points, ties by id, and their squared distances."""
+        """The indexes of each query's nearest points, ties by id, and their squared distances."""
         count = min(count, len(self.points))
         visits = np.arange(len(queries)), self.cuts.cell_of(queries)
         if self.cuts.depth:

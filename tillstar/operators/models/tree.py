@@ -12,11 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.samples import Samples
+from tillstar.operators.features.samples import Samples
 from tillstar.schemas import Schema
-from tillstar.sources.tables import local_table
 
 DEFAULT_DEPTH = 4
 # Thresholds tried per feature. MLlib's default of 32 is noticeably worse than trying them all.
@@ -37,7 +37,7 @@ _Splits = Mapping[int, tuple[str, float]]
 
 
 class Node(NamedTuple):
-    """Node i sends ``feature <= threshold`` to node 2i and the rest to 2i + 1; a leaf has neither."""
+    """Node i sends ``feature <= threshold`` to 2i and the rest to 2i + 1; a leaf has neither."""
 
     node_id: int
     depth: int

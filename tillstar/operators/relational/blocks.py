@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstar.session import shuffle_tasks
-from tillstar.sources.tables import collect_at_most, local_table
+from tillstar.core.frames import collect_at_most, local_table
+from tillstar.core.session import shuffle_tasks
 
 MAX_CELLS = 1 << 14
 _MIN_BLOCK_ROWS = 1_000

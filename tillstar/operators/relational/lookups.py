@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillstar.core.session import shuffle_tasks
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.session import shuffle_tasks
-from tillstar.sources.workspace import materialize
 
 # A shuffled join looks for hot keys in this share of the facts. The sample only decides where
 # rows meet, never whether they do.

@@ -12,9 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import ColumnOrName, column
-from tillstar.sources.tables import local_table
-from tillstar.sources.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition above these bits and a row counter in them.
 _COUNTER_BITS = 33

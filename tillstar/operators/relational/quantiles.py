@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
-from tillstar.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.grouping import product_appearances
-from tillstar.operators.lookups import highest_keys, lookup
-from tillstar.operators.numbering import number_rows
-from tillstar.operators.returns_star import dominant_countries
-from tillstar.operators.shaping import conform, stack
-from tillstar.schemas import DATASET_TABLES, Schema
-from tillstar.sources.workspace import materialize
+from tillstar.core.frames import conform, stack
+from tillstar.core.workspace import materialize
+from tillstar.operators.relational.lookups import highest_keys, lookup
+from tillstar.operators.relational.numbering import number_rows
+from tillstar.operators.warehouse.grouping import product_appearances
+from tillstar.operators.warehouse.returns_star import dominant_countries
+from tillstar.schemas import Schema
+from tillstar.schemas.inputs import DATASET_TABLES
 
 MERGED_PRODUCTS: Schema = {**DATASET_TABLES["stored_products"], "action": "string"}
 UPSERTED_CUSTOMERS: Schema = {
@@ -27,7 +28,7 @@ UPSERTED_CUSTOMERS: Schema = {
 
 
 def merge_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored products are "kept"; unseen ones are "inserted" under new keys, by first appearance."""
+    """Stored products are "kept"; unseen ones are "inserted" in the order that they appear."""
     unseen = product_appearances(lines).join(stored, ["stock_code", "description"], "left_anti")
     inserted = number_rows(unseen, ["first_row"], "product_key", _last_key(stored, "product_key"))
     kept = conform(stored.drop("action"), MERGED_PRODUCTS, {"action": "kept"}).distinct()

@@ -12,11 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.core.workspace import materialize
 from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
 from tillstar.functions.dates import calendar_periods, quarter_label
 from tillstar.functions.money import exact_sum, sum_to_cents
-from tillstar.operators.numbering import number_rows, running_total, top_rows, top_rows_per_group
-from tillstar.sources.workspace import materialize
+from tillstar.operators.relational.numbering import (
+    number_rows,
+    running_total,
+    top_rows,
+    top_rows_per_group,
+)
 
 TOP_COUNTRIES = 12
 PREVIEW_ROWS = 20

@@ -9,11 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import stack
 from tillstar.errors import QualityCheckError
 from tillstar.functions.dates import is_date_key
-from tillstar.operators.cleaning import ANONYMOUS_CUSTOMER_ID, is_valid_sale, rejection_reason
-from tillstar.operators.shaping import stack
-from tillstar.operators.trailing_window import TrailingWindow, trailing_windows
+from tillstar.operators.warehouse.cleaning import (
+    ANONYMOUS_CUSTOMER_ID,
+    is_valid_sale,
+    rejection_reason,
+)
+from tillstar.operators.warehouse.trailing_window import TrailingWindow, trailing_windows
 
 logger = logging.getLogger(__name__)
 
@@ -38,9 +42,8 @@ def count_faults(check_name: str) -> Column:
 def check_facts(facts: DataFrame) -> DataFrame:
     """(check_name, violations, rows_checked) for every check, from one scan."""
     counts = facts.agg(
-        F.count("*").alias("rows_checked"), *[
-            count_faults(name).alias(name) for name in FACT_FAULTS
-        ]
+        F.count("*").alias("rows_checked"),
+        *[count_faults(name).alias(name) for name in FACT_FAULTS],
     )
     checks = counts.unpivot("rows_checked", list(FACT_FAULTS), "check_name", "violations")
     return checks.select("check_name", "violations", "rows_checked")

@@ -12,21 +12,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import conform
+from tillstar.core.session import run_together
 from tillstar.functions.categories import GIFT_CATEGORIES, first_match_category
 from tillstar.functions.dates import calendar_attributes, date_key, timestamp_literal
-from tillstar.operators.cleaning import dated
-from tillstar.operators.grouping import dominant_value, product_appearances
-from tillstar.operators.lookups import highest_keys, lookup, lookup_or_default
-from tillstar.operators.numbering import number_by_id, number_rows
-from tillstar.operators.shaping import conform
-from tillstar.session import run_together
-from tillstar.sources.star_tables import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_GEOGRAPHY,
-    DIM_PRODUCT,
-    FACT_SALES,
-)
+from tillstar.operators.relational.lookups import highest_keys, lookup, lookup_or_default
+from tillstar.operators.relational.numbering import number_by_id, number_rows
+from tillstar.operators.warehouse.cleaning import dated
+from tillstar.operators.warehouse.grouping import dominant_value, product_appearances
+from tillstar.schemas.stars import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES
 
 ANONYMOUS_CUSTOMER_KEY = 0
 ANONYMOUS_CUSTOMER_NAME = "Anonymous"

@@ -11,15 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import conform
+from tillstar.core.session import run_together
 from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
 from tillstar.functions.dates import calendar_attributes, date_key
-from tillstar.operators.cleaning import known_customers
-from tillstar.operators.grouping import dominant_value, sales_totals
-from tillstar.operators.lookups import lookup
-from tillstar.operators.numbering import number_by_id, number_rows
-from tillstar.operators.shaping import conform
-from tillstar.session import run_together
-from tillstar.sources.star_tables import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, TIME_DIM
+from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.numbering import number_by_id, number_rows
+from tillstar.operators.warehouse.cleaning import known_customers
+from tillstar.operators.warehouse.grouping import dominant_value, sales_totals
+from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, TIME_DIM
 
 _PRODUCT = ["stock_code", "description"]
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.baskets import DEFAULT_MIN_SUPPORT, Baskets
-from tillstar.operators.rules import DEFAULT_MIN_CONFIDENCE, TOP_RULES, association_rules, top_rules
-from tillstar.session import run_together
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
+from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, Baskets
+from tillstar.operators.associations.rules import (
+    DEFAULT_MIN_CONFIDENCE,
+    TOP_RULES,
+    association_rules,
+    top_rules,
+)
 from tillstar.sources.exports import write_csv, write_json, write_parquet
-from tillstar.sources.tables import local_table
 
 _RUN_RECORD = {
     "n_transactions": "bigint",

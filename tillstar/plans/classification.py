@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
 from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.classification_scores import macro_scores
-from tillstar.operators.neighbors import DEFAULT_NEIGHBORS, exact_neighbors, vote
-from tillstar.operators.samples import Samples
-from tillstar.operators.scaling import SCALING_TABLE, MinMaxScaling, min_max_scale
-from tillstar.operators.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
-from tillstar.operators.tree import DEFAULT_DEPTH, NODE_TABLE, DecisionTree, fit_tree
-from tillstar.session import run_together
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.scaling import SCALING_TABLE, MinMaxScaling, min_max_scale
+from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
+from tillstar.operators.models.classification_scores import macro_scores
+from tillstar.operators.models.neighbors import DEFAULT_NEIGHBORS, exact_neighbors, vote
+from tillstar.operators.models.tree import DEFAULT_DEPTH, NODE_TABLE, DecisionTree, fit_tree
 from tillstar.sources.exports import read_parquet, write_csv, write_parquet
-from tillstar.sources.tables import local_table
 
 _SCORES = ("accuracy", "precision", "recall", "f1")
 _COMPARISON = {
@@ -60,7 +60,7 @@ def compare_classifiers(
 
 
 def evaluate_tree(samples: Samples, folder: str, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """A tree's (id, label, predicted) for the test rows; its ``scores`` are written to ``folder``."""
+    """A tree's (id, label, predicted) for the test rows; its ``scores`` go to ``folder``."""
     split = scaled_split(samples)
     predictions = fit_tree(split.train, max_depth).predict(split.test.rows)
     write_csv(macro_scores(predictions, samples.label, "predicted"), f"{folder}/scores")

@@ -7,17 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table, stack
+from tillstar.core.session import run_together
 from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.cluster_scores import adjusted_rand_index, silhouettes
-from tillstar.operators.kmeans import Clustering, fit_kmeans
-from tillstar.operators.pca import fit_pca
-from tillstar.operators.samples import Samples
-from tillstar.operators.scaling import min_max_scale
-from tillstar.operators.shaping import stack
-from tillstar.session import run_together
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.scaling import min_max_scale
+from tillstar.operators.models.cluster_scores import adjusted_rand_index, silhouettes
+from tillstar.operators.models.kmeans import Clustering, fit_kmeans
+from tillstar.operators.models.pca import fit_pca
 from tillstar.sources.exports import write_csv, write_json, write_parquet
-from tillstar.sources.tables import local_table
 
 PRIMARY_K = 3
 SWEEP_KS = (2, 3, 4)
@@ -68,8 +67,8 @@ def score_clusterings(
     names = {k: f"cluster_of_{k}" for k in fits}
     rows = scaled.rows
     for k, clustering in fits.items():
-        rows = clustering.assign(rows).drop("squared_distance").withColumnRenamed(
-            "cluster", names[k]
+        rows = (
+            clustering.assign(rows).drop("squared_distance").withColumnRenamed("cluster", names[k])
         )
 
     def mean_silhouettes() -> dict[int, float]:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import conform, local_table
 from tillstar.functions.money import EXACT_AMOUNT, exact_sum, to_cents
-from tillstar.operators.cleaning import clean_lines_with_returns, dated
-from tillstar.operators.olap import with_periods
-from tillstar.operators.shaping import conform
-from tillstar.schemas import INVOICE_LINES
+from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, dated
+from tillstar.operators.warehouse.olap import with_periods
+from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.sources.batch_tables import BatchTable, UpsertTable
-from tillstar.sources.tables import local_table
 
 _FACTS = {
     **{name: kind for name, kind in INVOICE_LINES.items() if name != "description"},

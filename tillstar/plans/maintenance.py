@@ -7,18 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.cleaning import clean_lines_with_returns, dated
-from tillstar.operators.dimension_updates import (
+from tillstar.core.session import run_together
+from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, dated
+from tillstar.operators.warehouse.dimension_updates import (
     MERGED_PRODUCTS,
     UPSERTED_CUSTOMERS,
     merge_products,
     upsert_customers,
 )
-from tillstar.operators.returns_star import resolve_keys
-from tillstar.schemas import RETURNS_FACT
-from tillstar.session import run_together
+from tillstar.operators.warehouse.returns_star import resolve_keys
+from tillstar.schemas.inputs import RETURNS_FACT
+from tillstar.schemas.stars import Table
 from tillstar.sources.batch_tables import VersionedTable
-from tillstar.sources.star_tables import Table
 from tillstar.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

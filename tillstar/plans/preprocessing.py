@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
 from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators import profiling
-from tillstar.operators.encoding import one_hot
-from tillstar.operators.samples import Samples
-from tillstar.operators.scaling import MinMaxScaling, feature_ranges
-from tillstar.operators.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
-from tillstar.session import run_together
+from tillstar.operators.features import profiling
+from tillstar.operators.features.encoding import one_hot
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.scaling import MinMaxScaling, feature_ranges
+from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
 from tillstar.sources.exports import write_csv, write_json, write_parquet
-from tillstar.sources.tables import local_table
 
 RANGE_DECIMALS = 3
 _RUN_RECORD = {

@@ -7,25 +7,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import olap
-from tillstar.operators.cleaning import clean_lines_with_returns, type_cells_strictly
-from tillstar.operators.lookups import star_join
-from tillstar.operators.quality import check_facts
-from tillstar.operators.returns_star import build_returns_star
-from tillstar.session import run_together
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
+from tillstar.operators.relational.lookups import star_join
+from tillstar.operators.warehouse import olap
+from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, type_cells_strictly
+from tillstar.operators.warehouse.quality import check_facts
+from tillstar.operators.warehouse.returns_star import build_returns_star
+from tillstar.schemas.stars import DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES, RETURNS_STAR
 from tillstar.sources.exports import write_csv
 from tillstar.sources.invoices import read_invoice_lines
-from tillstar.sources.star_tables import (
-    DIM_DATE,
-    DIM_GEOGRAPHY,
-    DIM_PRODUCT,
-    FACT_SALES,
-    RETURNS_STAR,
-)
-from tillstar.sources.tables import local_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
-from tillstar.sources.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -8,18 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import clean_sales_lines, coerce_cells, is_valid_sale
-from tillstar.operators.quality import enforce
-from tillstar.operators.sales_star import build_sales_star
-from tillstar.operators.trailing_window import trailing_windows
-from tillstar.session import run_together
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
+from tillstar.operators.warehouse.cleaning import clean_sales_lines, coerce_cells, is_valid_sale
+from tillstar.operators.warehouse.quality import enforce
+from tillstar.operators.warehouse.sales_star import build_sales_star
+from tillstar.operators.warehouse.trailing_window import trailing_windows
+from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.exports import write_json
 from tillstar.sources.invoices import read_invoice_lines
-from tillstar.sources.star_tables import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
-from tillstar.sources.tables import local_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
-from tillstar.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import require_columns, stack
+from tillstar.core.workspace import materialize
 from tillstar.functions.dates import month_label, quarter_label
-from tillstar.operators import olap
-from tillstar.operators.lookups import star_join
-from tillstar.operators.quality import enforce
-from tillstar.operators.shaping import require_columns, stack
-from tillstar.sources.star_tables import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
+from tillstar.operators.relational.lookups import star_join
+from tillstar.operators.warehouse import olap
+from tillstar.operators.warehouse.quality import enforce
+from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.warehouse import Warehouse
-from tillstar.sources.workspace import materialize
 
 HOME_COUNTRY = "United Kingdom"
 
@@ -28,7 +28,7 @@ class SalesReports:
 
     @classmethod
     def open(cls, spark: SparkSession, candidates: Sequence[str]) -> SalesReports:
-        """Use the first location that exists. It may lack the product dimension, but no other table."""
+        """Use the first location that exists. Only the product dimension may be missing."""
         warehouse = Warehouse.open(spark, candidates, SALES_STAR)
         warehouse.require(SALES_FACT, CUSTOMER_DIM, TIME_DIM)
         return cls(warehouse)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.cleaning import clean_sales_lines
-from tillstar.operators.invoice_mining import SEGMENTS, segment_customers
-from tillstar.session import run_together
+from tillstar.core.session import run_together
+from tillstar.operators.associations.invoice_mining import SEGMENTS, segment_customers
+from tillstar.operators.warehouse.cleaning import clean_sales_lines
 from tillstar.sources.exports import write_csv, write_parquet
 
 
 def write_customer_segments(raw_lines: DataFrame, folder: str, k: int = SEGMENTS) -> DataFrame:
-    """Write the ``segments`` with their centres and sizes, and write and return the ``customers``."""
+    """Write the centres and sizes of the ``segments``; write and return the ``customers``."""
     spark = raw_lines.sparkSession
     segmentation = segment_customers(clean_sales_lines(raw_lines), k)
     segments = segmentation.clustering.to_table(spark).withColumnRenamed("cluster", "segment")

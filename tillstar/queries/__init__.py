@@ -1,6 +1,6 @@
 """Ready-made queries over a dataset folder, each a function of ``(spark, data_dir)``.
 
-A dataset folder holds the tables of ``schemas.DATASET_TABLES`` as ``<name>.parquet``. Whatever a
+A dataset folder holds the tables of ``schemas.inputs`` as ``<name>.parquet``. Whatever a
 query stores goes to a new folder under ``spark.checkpoint.dir``; to choose the place, call the jobs
 in ``plans`` and ``streaming`` directly. Where SQL can state a result, the ``*_sql`` module beside
 the query does so in DuckDB's dialect, and the tests compare the two.

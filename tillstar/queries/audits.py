@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.profiling import missing_counts
-from tillstar.operators.quality import audit_keys, check_facts, reconcile_load
-from tillstar.operators.quantiles import box_statistics
-from tillstar.operators.shaping import stack
+from tillstar.core.frames import stack
+from tillstar.operators.features.profiling import missing_counts
+from tillstar.operators.relational.quantiles import box_statistics
+from tillstar.operators.warehouse.quality import audit_keys, check_facts, reconcile_load
 from tillstar.queries import inputs
-from tillstar.sources.tables import dataset_table
+from tillstar.sources.datasets import dataset_table
 
 _STORED_STAR = ("stored_facts", "stored_products", "stored_customers", "stored_geographies")
 

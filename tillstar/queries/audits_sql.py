@@ -1,9 +1,11 @@
 """What the queries of ``audits`` return, in DuckDB's SQL."""
 
 from tillstar.queries.inputs_sql import SALES_FACTS, SALES_LINES
-from tillstar.schemas import DATASET_TABLES
+from tillstar.schemas.inputs import DATASET_TABLES
 
-BAD_AMOUNT = "NOT isnan(sales_amount) AND NOT isnan(unit_price) AND sales_amount != quantity * unit_price"
+BAD_AMOUNT = (
+    "NOT isnan(sales_amount) AND NOT isnan(unit_price) AND sales_amount != quantity * unit_price"
+)
 NULL_KEY = "list_count([date_key, product_key, customer_key, geography_key]) < 4"
 BAD_FLAG = "(sign(quantity) = -1 AND is_return = 0) OR (sign(quantity) = 1 AND is_return = 1)"
 IS_OUTLIER = "(value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9)"

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import baskets as itemsets
-from tillstar.operators import invoice_mining, rules
+from tillstar.core.workspace import new_folder
+from tillstar.operators.associations import invoice_mining, rules
+from tillstar.operators.associations import baskets as itemsets
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.queries import inputs
 from tillstar.sources.synthetic import look_alike_baskets
-from tillstar.sources.workspace import new_folder
 
 LOW_SUPPORT = 0.02
 

@@ -36,7 +36,8 @@ rules AS (
            whole.baskets / a.baskets AS confidence, whole.baskets / a.baskets / c.support AS lift
     FROM itemsets whole
     JOIN itemsets a ON a.size < whole.size AND list_has_all(whole.itemset, a.itemset)
-    JOIN itemsets c ON c.itemset = [item FOR item IN whole.itemset IF NOT list_contains(a.itemset, item)]
+    JOIN itemsets c
+      ON c.itemset = [item FOR item IN whole.itemset IF NOT list_contains(a.itemset, item)]
     WHERE 2 * whole.baskets >= a.baskets
 )"""
 
@@ -44,7 +45,8 @@ rules AS (
 GROCERY_RULES = _rules(_GROCERIES, 0.2)
 _INVOICE_RULES = _rules(_INVOICES, 0.01)
 SINGLE_ITEM_RULES = """
-SELECT antecedents[1] AS antecedent, consequents[1] AS consequent, baskets, support, confidence, lift
+SELECT antecedents[1] AS antecedent, consequents[1] AS consequent,
+       baskets, support, confidence, lift
 FROM rules WHERE len(antecedents) = 1 AND len(consequents) = 1"""
 
 BASKET_RULE_REPORT = f"""
@@ -93,7 +95,8 @@ partners AS (
     GROUP BY ALL HAVING count(*) >= 2
 )
 SELECT stock_code,
-       (row_number() OVER (PARTITION BY stock_code ORDER BY shared DESC, partner_code))::INT AS rank,
+       (row_number() OVER (PARTITION BY stock_code ORDER BY shared DESC, partner_code))::INT
+           AS rank,
        partner_code, shared AS baskets, shared / holders AS confidence,
        (shared / holders) / (partner_holders / {_TOTAL}) AS lift
 FROM partners QUALIFY rank <= 5

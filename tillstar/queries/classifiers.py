@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import classification_scores
-from tillstar.operators.encoding import decode_labels
-from tillstar.operators.neighbors import approximate_neighbors, exact_neighbors, vote
-from tillstar.operators.splitting import train_test_split
-from tillstar.operators.tree import fit_tree
+from tillstar.core.workspace import new_folder
+from tillstar.operators.features.encoding import decode_labels
+from tillstar.operators.features.splitting import train_test_split
+from tillstar.operators.models import classification_scores
+from tillstar.operators.models.neighbors import approximate_neighbors, exact_neighbors, vote
+from tillstar.operators.models.tree import fit_tree
 from tillstar.plans import classification
 from tillstar.queries import inputs
-from tillstar.sources.tables import dataset_table
-from tillstar.sources.workspace import new_folder
+from tillstar.sources.datasets import dataset_table
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the queries of ``classifiers`` return, in DuckDB's SQL, where no fitted model is involved."""
+"""What the queries of ``classifiers`` return, in DuckDB's SQL, unless they fit a model."""
 
 from tillstar.queries.clusters_sql import SQUARED_DISTANCE
 from tillstar.queries.inputs_sql import SCALED_FLOWERS
@@ -8,7 +8,8 @@ WITH {SCALED_FLOWERS},
 nearest AS (
     SELECT a.sample_id, a.class_name, b.sample_id AS neighbor, b.class_name AS candidate,
            row_number() OVER (
-               PARTITION BY a.sample_id ORDER BY round({SQUARED_DISTANCE}, 12), b.sample_id) AS place
+               PARTITION BY a.sample_id ORDER BY round({SQUARED_DISTANCE}, 12), b.sample_id
+           ) AS place
     FROM shuffled a JOIN shuffled b ON a.split = 'test' AND b.split = 'train'
     QUALIFY place <= 5
 )

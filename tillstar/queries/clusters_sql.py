@@ -1,4 +1,4 @@
-"""What the queries of ``clusters`` return, in DuckDB's SQL, where no fitted model is involved."""
+"""What the queries of ``clusters`` return, in DuckDB's SQL, unless they fit a model."""
 
 from tillstar.queries.inputs_sql import SCALED_FLOWERS, per_feature
 
@@ -7,14 +7,17 @@ SQUARED_DISTANCE = per_feature("(a.{0} - b.{0}) * (a.{0} - b.{0})", " + ")
 CLUSTER_CENTERS = f"""
 WITH {SCALED_FLOWERS},
 centers AS (
-    SELECT class_name, count(*) AS size, {per_feature("avg({0}) AS {0}")} FROM scaled GROUP BY class_name
+    SELECT class_name, count(*) AS size, {per_feature("avg({0}) AS {0}")}
+    FROM scaled GROUP BY class_name
 )
 SELECT *, sum(inertia) OVER () AS total_inertia
 FROM (SELECT b.*, sum({SQUARED_DISTANCE}) AS inertia
       FROM scaled a JOIN centers b ON a.class_name = b.class_name GROUP BY ALL)
 """
 
-_PAIRS = "SELECT sum(size * (size - 1) / 2) FROM (SELECT count(*) AS size FROM labelled GROUP BY {})"
+_PAIRS = (
+    "SELECT sum(size * (size - 1) / 2) FROM (SELECT count(*) AS size FROM labelled GROUP BY {})"
+)
 ADJUSTED_RAND_INDEX = f"""
 WITH labelled AS (
     SELECT class_name, class_code FROM flower_samples JOIN flower_reviews USING (sample_id)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import encoding, profiling, scaling, splitting
-from tillstar.operators.shaping import stack
+from tillstar.core.frames import stack
+from tillstar.core.workspace import materialize, new_folder
+from tillstar.operators.features import encoding, profiling, scaling, splitting
 from tillstar.plans.preprocessing import RANGE_DECIMALS, prepare_features, scale_and_record
 from tillstar.queries import inputs
+from tillstar.sources.datasets import dataset_table
 from tillstar.sources.exports import write_csv, write_parquet
 from tillstar.sources.synthetic import look_alike_samples
-from tillstar.sources.tables import dataset_table
-from tillstar.sources.workspace import materialize, new_folder
 
 
 def feature_preprocessing_report(spark: SparkSession, data_dir: str) -> DataFrame:

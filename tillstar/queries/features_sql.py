@@ -7,7 +7,9 @@ _FEATURE_NAMES = f"""features(feature, place) AS (VALUES {per_feature("('{0}', {
 _FINITE_VALUES = f"""{_FEATURE_NAMES},
 finite AS (SELECT * FROM ({feature_values("flower_samples")}) WHERE isfinite(value))"""
 _BINS = f"""{SCALED_FLOWERS},
-bins AS (SELECT *, least(floor(20 * value + 1e-9), 19)::INT AS bin FROM ({feature_values("scaled")}))"""
+bins AS (
+    SELECT *, least(floor(20 * value + 1e-9), 19)::INT AS bin FROM ({feature_values("scaled")})
+)"""
 
 FEATURE_PREPROCESSING_REPORT = f"""
 WITH {SCALED_FLOWERS}, {_FEATURE_NAMES},
@@ -20,9 +22,10 @@ outliers AS (
 SELECT count(*) AS n_rows, (SELECT count(*) FROM flower_samples) - count(*) AS dropped_rows,
        (SELECT list(feature ORDER BY place) FROM features) AS feature_columns,
        coalesce(list(DISTINCT class_name ORDER BY class_name), []) AS class_labels,
-       count(*) FILTER (split = 'train') AS train_size, count(*) FILTER (split = 'test') AS test_size,
-       (SELECT list(coalesce(found, 0) ORDER BY place) FROM features LEFT JOIN outliers USING (feature))
-           AS outlier_counts
+       count(*) FILTER (split = 'train') AS train_size,
+       count(*) FILTER (split = 'test') AS test_size,
+       (SELECT list(coalesce(found, 0) ORDER BY place)
+        FROM features LEFT JOIN outliers USING (feature)) AS outlier_counts
 FROM shuffled
 """
 
@@ -70,7 +73,8 @@ FROM features LEFT JOIN finite USING (feature) GROUP BY feature
 CORRELATION_MATRIX = f"""
 WITH {_FINITE_VALUES},
 pairs AS (
-    SELECT feature AS feature_x, unnest((SELECT list(feature) FROM features)) AS feature_y FROM features
+    SELECT feature AS feature_x, unnest((SELECT list(feature) FROM features)) AS feature_y
+    FROM features
 ),
 measured AS (
     SELECT x.feature AS feature_x, y.feature AS feature_y, count(*) AS n,
@@ -85,7 +89,8 @@ FROM pairs LEFT JOIN measured USING (feature_x, feature_y)
 BOX_STATS_OUTLIERS = f"""
 WITH {SCALED_FLOWERS}, cells AS ({feature_values("scaled")})
 SELECT feature, q1, median, q3, min(value) FILTER (NOT {IS_OUTLIER}) AS whisker_low,
-       max(value) FILTER (NOT {IS_OUTLIER}) AS whisker_high, count(*) FILTER ({IS_OUTLIER}) AS outliers
+       max(value) FILTER (NOT {IS_OUTLIER}) AS whisker_high,
+       count(*) FILTER ({IS_OUTLIER}) AS outliers
 FROM cells JOIN (SELECT feature, {QUARTILES} FROM cells GROUP BY feature) USING (feature)
 GROUP BY feature, q1, median, q3
 """

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import cleaning
-from tillstar.operators.grouping import INVOICE_RECORD, invoice_records
-from tillstar.operators.shaping import spread
+from tillstar.core.frames import spread
+from tillstar.core.workspace import new_folder
+from tillstar.operators.warehouse import cleaning
+from tillstar.operators.warehouse.grouping import INVOICE_RECORD, invoice_records
 from tillstar.queries import inputs
-from tillstar.schemas import INVOICE_LINES
+from tillstar.schemas.inputs import INVOICE_LINES
+from tillstar.sources.datasets import dataset_table
 from tillstar.sources.exports import read_csv, read_json, write_csv, write_json
-from tillstar.sources.tables import dataset_table
 from tillstar.sources.workbooks import parse_workbooks, read_workbook_folder
-from tillstar.sources.workspace import new_folder
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from tillstar.queries.inputs_sql import RETURNS_FACTS, SALES_LINES, strip
 def _number(cell: str) -> str:
     text = strip(cell)
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND abs(TRY_CAST({text} AS DOUBLE)) < 1e15
-        THEN TRY_CAST({text} AS DOUBLE) END"""
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
+        AND abs(TRY_CAST({text} AS DOUBLE)) < 1e15 THEN TRY_CAST({text} AS DOUBLE) END"""
 
 
 _ISO_DATE = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?"

@@ -6,20 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.baskets import Baskets
-from tillstar.operators.cleaning import (
+from tillstar.core.workspace import new_folder
+from tillstar.operators.associations.baskets import Baskets
+from tillstar.operators.features.samples import Samples, samples_from_arrays
+from tillstar.operators.features.scaling import min_max_scale
+from tillstar.operators.warehouse.cleaning import (
     clean_lines_with_returns,
     clean_sales_lines,
     dated,
     known_customers,
 )
-from tillstar.operators.olap import with_periods
-from tillstar.operators.samples import Samples, samples_from_arrays
-from tillstar.operators.scaling import min_max_scale
-from tillstar.operators.trailing_window import trailing_year
-from tillstar.sources.tables import dataset_table
+from tillstar.operators.warehouse.olap import with_periods
+from tillstar.operators.warehouse.trailing_window import trailing_year
+from tillstar.sources.datasets import dataset_table
 from tillstar.sources.workbooks import unpack_uploads
-from tillstar.sources.workspace import new_folder
 
 # The current date of the ready-made queries. It is fixed so that their results can be repeated.
 REPORTING_DATE = date(2025, 8, 12)

@@ -75,8 +75,8 @@ def per_feature(template: str, separator: str = ", ") -> str:
 
 def feature_values(table: str) -> str:
     """SQL for a table's features in long form."""
-    row = f"SELECT sample_id, class_name, '{{0}}' AS feature, {{1}} AS place, {{0}} AS value FROM {table}"
-    return per_feature(row, " UNION ALL ")
+    row = "SELECT sample_id, class_name, '{0}' AS feature, {1} AS place, {0} AS value"
+    return per_feature(f"{row} FROM {table}", " UNION ALL ")
 
 
 _SCALE = """CASE WHEN max({0}) OVER () > min({0}) OVER ()
@@ -90,7 +90,7 @@ complete AS (
 ),
 scaled AS (SELECT sample_id, {SCALED_FEATURES}, class_name FROM complete),
 shuffled AS (
-    SELECT *, CASE WHEN position <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS split
+    SELECT *, if(position <= floor(0.8 * count(*) OVER ()), 'train', 'test') AS split
     FROM (SELECT *, row_number() OVER (ORDER BY md5('42:' || sample_id), sample_id) AS position
           FROM scaled)
 )"""

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import olap, returns_star
+from tillstar.core.workspace import new_folder
+from tillstar.operators.warehouse import olap, returns_star
 from tillstar.plans import maintenance
 from tillstar.plans.incremental_load import IncrementalLoad
 from tillstar.plans.returns_load import load_returns_star
 from tillstar.queries import inputs
+from tillstar.schemas.stars import FACT_SALES
+from tillstar.sources.datasets import dataset_path, dataset_table
 from tillstar.sources.exports import write_csv
-from tillstar.sources.star_tables import FACT_SALES
-from tillstar.sources.tables import dataset_path, dataset_table
-from tillstar.sources.workspace import new_folder
 
 
 def returns_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

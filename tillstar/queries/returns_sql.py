@@ -16,7 +16,8 @@ geographies AS (
 ),
 products AS (
     SELECT row_number() OVER (ORDER BY min(row_id)) AS product_key, stock_code, description,
-           CASE WHEN description ILIKE '%mug%' THEN 'Mugs' WHEN description ILIKE '%bag%' THEN 'Bags'
+           CASE WHEN description ILIKE '%mug%' THEN 'Mugs'
+                WHEN description ILIKE '%bag%' THEN 'Bags'
                 WHEN description ILIKE '%card%' THEN 'Cards'
                 WHEN description ILIKE '%candle%' THEN 'Candles' ELSE 'Other' END AS category
     FROM history_lines GROUP BY stock_code, description
@@ -29,7 +30,8 @@ customers AS (
     SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, *
     FROM (SELECT customer_id, country FROM history_lines WHERE customer_id IS NOT NULL
           GROUP BY customer_id, country
-          QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, min(row_id)) = 1)
+          QUALIFY row_number() OVER (
+              PARTITION BY customer_id ORDER BY count(*) DESC, min(row_id)) = 1)
 )"""
 
 RETURNS_STAR_LOAD = f"""
@@ -71,7 +73,8 @@ FROM products
 
 RETURNS_FACT_WITHOUT_LOAD_TIME = f"""
 WITH {_DIMENSIONS}
-SELECT row_number() OVER (ORDER BY row_id) AS fact_sales_key, {date_key("invoice_date")} AS date_key,
+SELECT row_number() OVER (ORDER BY row_id) AS fact_sales_key,
+       {date_key("invoice_date")} AS date_key,
        product_key, coalesce(customer_key, 0) AS customer_key, geography_key, invoice_no, quantity,
        unit_price, sales_amount, sales_amount_abs, is_return
 FROM returns_facts JOIN newest_products USING (stock_code) JOIN geographies USING (country)
@@ -159,6 +162,7 @@ FROM arrivals ANTI JOIN stored USING (customer_id)
 
 FACT_INCREMENTAL_LOAD = f"""
 WITH {RETURNS_FACTS}
-SELECT year, month, count(*) AS lines, sum(is_return)::BIGINT AS return_lines, {_AMOUNT} AS net_sales
+SELECT year, month, count(*) AS lines, sum(is_return)::BIGINT AS return_lines,
+       {_AMOUNT} AS net_sales
 FROM returns_facts GROUP BY ALL
 """

@@ -6,19 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.core.workspace import new_folder
 from tillstar.functions.categories import keyword_category
-from tillstar.operators import olap, sales_star
-from tillstar.operators.profiling import approximate_product_reach
-from tillstar.operators.quantiles import approximate_quartiles
-from tillstar.operators.trailing_window import describe_windows, trailing_windows
+from tillstar.operators.features.profiling import approximate_product_reach
+from tillstar.operators.relational.quantiles import approximate_quartiles
+from tillstar.operators.warehouse import olap, sales_star
+from tillstar.operators.warehouse.trailing_window import describe_windows, trailing_windows
 from tillstar.plans.sales_load import load_sales_star, load_sales_star_from_workbooks
 from tillstar.plans.sales_reports import HOME_COUNTRY, SalesReports
 from tillstar.queries import inputs
+from tillstar.schemas.stars import SALES_STAR
+from tillstar.sources.datasets import dataset_path
 from tillstar.sources.exports import write_parquet
-from tillstar.sources.star_tables import SALES_STAR
-from tillstar.sources.tables import dataset_path
 from tillstar.sources.warehouse import Warehouse
-from tillstar.sources.workspace import new_folder
 
 # Current dates after, within and before the invoice history.
 WINDOW_DATES = (inputs.REPORTING_DATE, date(2025, 1, 1), date(2020, 1, 1))

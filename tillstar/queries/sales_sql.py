@@ -22,7 +22,8 @@ FROM recent_lines
 
 SALES_OLAP_REPORT = f"""
 WITH {SALES_FACTS}
-SELECT 'rollup' AS report, country AS member, year || '-Q' || quarter AS period, {_SALES} AS total_sales
+SELECT 'rollup' AS report, country AS member, year || '-Q' || quarter AS period,
+       {_SALES} AS total_sales
 FROM sales_facts GROUP BY ALL
 UNION ALL
 SELECT 'drilldown', country, strftime(invoice_date, '%Y-%m'), sum(total_sales)
@@ -130,7 +131,8 @@ QUALIFY rank <= 12
 TOP_PRODUCTS_PER_COUNTRY = f"""
 WITH {SALES_FACTS}
 SELECT country,
-       (row_number() OVER (PARTITION BY country ORDER BY total_sales DESC, stock_code))::INT AS rank,
+       (row_number() OVER (PARTITION BY country ORDER BY total_sales DESC, stock_code))::INT
+           AS rank,
        stock_code, total_sales
 FROM (SELECT country, stock_code, {_SALES} AS total_sales FROM sales_facts GROUP BY ALL)
 QUALIFY rank <= 5
@@ -138,7 +140,8 @@ QUALIFY rank <= 5
 
 SALES_CUBE = f"""
 WITH {SALES_FACTS}
-SELECT grouping(f.country, f.period, f.category)::INT AS level, coalesce(f.country, 'ALL') AS country,
+SELECT grouping(f.country, f.period, f.category)::INT AS level,
+       coalesce(f.country, 'ALL') AS country,
        coalesce(f.period, 'ALL') AS period, coalesce(f.category, 'ALL') AS category,
        {_SALES} AS total_sales
 FROM (SELECT *, year || '-Q' || quarter AS period FROM sales_facts) f

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.workspace import new_folder
 from tillstar.queries import inputs
-from tillstar.sources.tables import dataset_table
-from tillstar.sources.workspace import new_folder
+from tillstar.sources.datasets import dataset_table
 from tillstar.streaming.invoices import (
     CustomerTotals,
     DailyCountrySales,

@@ -1,12 +1,10 @@
-"""Declared schemas of the input tables, as column names mapped to Spark SQL types."""
+"""The input tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from tillstar.functions.columns import quoted
-
-Schema = Mapping[str, str]
+from tillstar.schemas import Schema
 
 INVOICE_LINES: Schema = {
     "row_id": "bigint",
@@ -78,8 +76,3 @@ DATASET_TABLES: Mapping[str, Schema] = {
     "grocery_baskets": {"basket_id": "bigint", "item_names": "array<string>"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
 }
-
-
-def ddl(schema: Schema) -> str:
-    """A schema in the text form that Spark's readers accept."""
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

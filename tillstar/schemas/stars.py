@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tillstar.schemas import RETURNS_FACT, Schema
+from tillstar.schemas import Schema
+from tillstar.schemas.inputs import RETURNS_FACT
 
 
 @dataclass(frozen=True)

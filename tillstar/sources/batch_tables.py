@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.shaping import conform
+from tillstar.core.frames import conform, local_table
 from tillstar.schemas import Schema, ddl
 from tillstar.sources.files import matching, touch
-from tillstar.sources.tables import local_table
 
 _MARKER = "_COMMITTED"
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import coerce_cells, type_cells_strictly
-from tillstar.operators.numbering import number_rows
-from tillstar.operators.shaping import conform, require_columns, trim_headers
-from tillstar.schemas import INVOICE_LINES, REQUIRED_HEADERS, SHEET_HEADERS
+from tillstar.core.frames import conform, require_columns, trim_headers
+from tillstar.operators.relational.numbering import number_rows
+from tillstar.operators.warehouse.cleaning import coerce_cells, type_cells_strictly
+from tillstar.schemas.inputs import INVOICE_LINES, REQUIRED_HEADERS, SHEET_HEADERS
 from tillstar.sources.exports import read_csv
 from tillstar.sources.files import require_input
 

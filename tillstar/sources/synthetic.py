@@ -11,15 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import local_table
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
 from tillstar.functions.itemsets import itemset_union
 from tillstar.functions.randomness import DEFAULT_SEED, standard_normal, uniform
-from tillstar.operators.baskets import Baskets, item_counts
-from tillstar.operators.cooccurrence import pair_counts
-from tillstar.operators.lookups import lookup
-from tillstar.operators.samples import Samples
-from tillstar.sources.tables import local_table
-from tillstar.sources.workspace import materialize
+from tillstar.operators.associations.baskets import Baskets, item_counts
+from tillstar.operators.associations.cooccurrence import pair_counts
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.relational.lookups import lookup
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 # Means and standard deviations, in cm, of those features in three iris-like classes.
@@ -107,8 +107,9 @@ def fill_baskets(
     size = DRAWN_ITEMS.start + F.floor(uniform("size", "basket_id", seed=seed) * len(DRAWN_ITEMS))
     drawn = F.slice(F.sort_array(lots)["item"], 1, size.cast("int"))
     added = [
-        F.when(uniform(f"bundle {number}", "basket_id", seed=seed) < chance, F.lit(list(bundle)))
-        .otherwise(F.array())
+        F.when(
+            uniform(f"bundle {number}", "basket_id", seed=seed) < chance, F.lit(list(bundle))
+        ).otherwise(F.array())
         for number, (bundle, chance) in enumerate(bundles.items())
     ]
     return baskets.select("basket_id", itemset_union(drawn, *added).alias("item_names"))

@@ -10,13 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import conform, local_table, stack
+from tillstar.core.session import run_together
 from tillstar.errors import MissingInputError
-from tillstar.operators.shaping import conform, stack
 from tillstar.schemas import ddl
-from tillstar.session import run_together
+from tillstar.schemas.stars import Table
 from tillstar.sources.files import claim_output, exists
-from tillstar.sources.star_tables import Table
-from tillstar.sources.tables import local_table
 
 
 @dataclass(frozen=True)

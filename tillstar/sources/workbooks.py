@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.core.frames import local_table
+from tillstar.core.workspace import materialize
 from tillstar.errors import UnreadableWorkbookError
-from tillstar.operators.numbering import number_rows
-from tillstar.schemas import REQUIRED_HEADERS, SHEET_HEADERS, Schema, ddl
+from tillstar.operators.relational.numbering import number_rows
+from tillstar.schemas import Schema, ddl
+from tillstar.schemas.inputs import REQUIRED_HEADERS, SHEET_HEADERS
 from tillstar.sources.files import qualified, require_input
-from tillstar.sources.tables import local_table
-from tillstar.sources.workspace import materialize
 from tillstar.sources.xlsx import read_first_sheet
 
 BINARY_FILE: Schema = {

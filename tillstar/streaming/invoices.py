@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.core.session import run_together
 from tillstar.functions.money import sum_to_cents
-from tillstar.operators.cleaning import (
+from tillstar.operators.warehouse.cleaning import (
     clean_lines_with_returns,
     clean_sales_lines,
     coerce_cells,
@@ -21,8 +22,7 @@ from tillstar.operators.cleaning import (
     known_customers,
     rejection_reason,
 )
-from tillstar.schemas import INVOICE_LINES
-from tillstar.session import run_together
+from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.sources.batch_tables import BatchTable, UpsertTable
 from tillstar.sources.workbooks import (
     BINARY_FILE,
@@ -171,7 +171,12 @@ class WorkbookIngest:
         self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         files = runner.watch_folder(
-            self._spark, self._folder, BINARY_FILE, files_per_batch, "binaryFile", pathGlobFilter=WORKBOOK_PATTERN
+            self._spark,
+            self._folder,
+            BINARY_FILE,
+            files_per_batch,
+            "binaryFile",
+            pathGlobFilter=WORKBOOK_PATTERN,
         )
         return runner.start(as_uploads(files), self._write_batch, self._location, interval)
 
@@ -188,8 +193,10 @@ class WorkbookIngest:
         with runner.cached(parse_workbooks(uploads.unionByName(unlogged)).parsed) as parsed:
             workbooks = Workbooks(parsed)
             self._lines.write(clean_sales_lines(coerce_cells(workbooks.cells())), batch)
-            kept = self._lines.read_batches([batch]).groupBy("file_name").agg(
-                F.count("*").alias("clean_lines"), F.sum("total_sales").alias("total_sales")
+            kept = (
+                self._lines.read_batches([batch])
+                .groupBy("file_name")
+                .agg(F.count("*").alias("clean_lines"), F.sum("total_sales").alias("total_sales"))
             )
             files = workbooks.intake().withColumnRenamed("data_rows", "raw_lines")
             logged = files.join(kept, "file_name", "left")

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.core.frames import local_table
+from tillstar.core.session import run_together
 from tillstar.functions.columns import column
 from tillstar.functions.itemsets import as_itemset
-from tillstar.operators.baskets import DEFAULT_MIN_SUPPORT
-from tillstar.operators.cluster_scores import class_means
-from tillstar.operators.cooccurrence import pair_counts
-from tillstar.operators.kmeans import assign_to_centers
-from tillstar.operators.rules import DEFAULT_MIN_CONFIDENCE, rules_from_itemsets, with_single_items
-from tillstar.operators.samples import Samples
-from tillstar.operators.scaling import SCALING_TABLE, MinMaxScaling
-from tillstar.session import run_together
+from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT
+from tillstar.operators.associations.cooccurrence import pair_counts
+from tillstar.operators.associations.rules import (
+    DEFAULT_MIN_CONFIDENCE,
+    rules_from_itemsets,
+    with_single_items,
+)
+from tillstar.operators.features.samples import Samples
+from tillstar.operators.features.scaling import SCALING_TABLE, MinMaxScaling
+from tillstar.operators.models.cluster_scores import class_means
+from tillstar.operators.models.kmeans import assign_to_centers
 from tillstar.sources.batch_tables import BatchTable, CounterTable
 from tillstar.sources.exports import read_parquet, write_parquet
-from tillstar.sources.tables import local_table
 from tillstar.streaming import runner
 
 
@@ -42,7 +46,9 @@ class PairRuleTracker:
         return runner.start(itemsets, self._write_batch, self._location, interval)
 
     def rules(
-        self, min_support: float = DEFAULT_MIN_SUPPORT, min_confidence: float = DEFAULT_MIN_CONFIDENCE
+        self,
+        min_support: float = DEFAULT_MIN_SUPPORT,
+        min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     ) -> DataFrame:
         """The pair rules over all baskets so far."""
         counts = self._counts.read()

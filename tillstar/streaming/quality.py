@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.quality import count_faults
+from tillstar.core.workspace import materialize
+from tillstar.operators.warehouse.quality import count_faults
 from tillstar.sources.batch_tables import CounterTable
-from tillstar.sources.workspace import materialize
 from tillstar.streaming import runner
 
 _CHECKS = {"bad_amounts": "amount_consistency", "null_keys": "null_fks", "bad_flags": "return_flag"}
