@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, run_sql
 from tests.frames import frame, samples, values
-from tillstar.operators.models import cluster_scores, kmeans
+from tillstar.operators.models import cluster_scores, kmeans, silhouette
 from tillstar.operators.models.pca import fit_pca
 from tillstar.plans.clustering import cluster_samples
 from tillstar.queries import clusters
@@ -181,15 +181,15 @@ def test_adjusted_rand_index_beyond_the_range_of_long_products(spark):
     ids=["unsquared distances", "all equal", "singletons", "one class"],
 )
 def test_silhouette(spark, points, labels, overall):
-    found = cluster_scores.silhouette(samples(spark, points, labels)).first()
+    found = silhouette.silhouette(samples(spark, points, labels)).first()
     assert found.overall_silhouette == pytest.approx(overall, abs=1e-6)
 
 
 def test_silhouette_over_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(cluster_scores, "_MAX_BLOCK_ROWS", 60)
+    monkeypatch.setattr(silhouette, "_MAX_BLOCK_ROWS", 60)
     random = np.random.default_rng(6)
     vectors, labels = random.normal(size=(500, 2)).round(1), random.choice(list("abc"), 500)
-    found = cluster_scores.silhouette(samples(spark, vectors, labels)).first()
+    found = silhouette.silhouette(samples(spark, vectors, labels)).first()
     assert found.overall_silhouette == pytest.approx(
         brute_force.silhouettes(vectors, labels).mean(), abs=1e-12
     )
@@ -201,7 +201,7 @@ def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
     vectors = (random.normal(size=(len(labels), 2)) + 2 * (labels == "a")[:, None]).round(1)
     table = samples(spark, vectors, labels)
     exact, estimated = (
-        sorted(cluster_scores.silhouette(table, flag).collect()) for flag in (True, False)
+        sorted(silhouette.silhouette(table, flag).collect()) for flag in (True, False)
     )
     assert estimated != exact
     np.testing.assert_allclose(
@@ -209,6 +209,19 @@ def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
     )
 
 
+def test_an_estimate_does_not_miss_the_one_reading_that_dominates_its_class(spark):
+    labels = np.array(list("ab") * 100_000)
+    vectors = (np.random.default_rng(11).normal(size=len(labels)) + 9 * (labels == "a")).round(1)
+    vectors[0] = 300_000
+    table = samples(spark, vectors, labels)
+    exact, estimated = (
+        sorted(silhouette.silhouette(table, flag).collect()) for flag in (True, False)
+    )
+    np.testing.assert_allclose(
+        [row[1:] for row in estimated], [row[1:] for row in exact], atol=0.01
+    )
+
+
 def test_pca_is_centred_and_copes_without_variance(spark):
     varying, constant = (
         samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]),

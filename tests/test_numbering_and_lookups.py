@@ -26,11 +26,12 @@ def test_numbers_continue_across_slices(spark):
     assert_rows(numbered, [(word, key) for key, word in ranking])
 
 
-@pytest.mark.parametrize("count", [300, 12_000], ids=["few slices", "too many slices to collect"])
-def test_sparse_ids_are_numbered_without_gaps(spark, count):
+@pytest.mark.parametrize(("count", "threshold"), [(300, "10MB"), (12_000, "-1")])
+def test_sparse_ids_are_numbered_without_gaps(spark, configure, count, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     ids = {
         *random.Random(2).sample(range(-(2**61), 2**61), count),
-        *range(-9, 9),
+        *range(-130, 130),
         2**63 - 1,
         -(2**63),
     }
@@ -41,7 +42,7 @@ def test_sparse_ids_are_numbered_without_gaps(spark, count):
 def test_running_totals_of_decimals_are_exact(spark):
     amounts = [Decimal(cents) / 100 for cents in range(-150, 250)]
     rows = frame(spark, list(enumerate(amounts)), place="int", amount="decimal(35,2)")
-    totals = numbering.running_total(rows, ["place"], "amount", "total")
+    totals = numbering.running_totals(rows, ["place"], total="amount")
     assert values(totals.orderBy("place"), "total") == list(accumulate(amounts))
 
 
@@ -54,7 +55,8 @@ def test_lookups_agree_on_nulls_and_unknown_keys(spark, configure, threshold):
     assert_rows(
         lookups.lookup(facts, dimension, ["code"], null_safe=True), [(1, "a", 10), (2, None, 11)]
     )
-    defaulted = lookups.lookup_or_default(facts, dimension, ["code"], "key", 0)
+    or_zero = lookups.Lookup(dimension, ["code"], "left", defaults={"key": 0})
+    defaulted = lookups.lookup_all(facts, or_zero)
     assert_rows(defaulted, [(1, "a", 10), (2, None, 0), (3, "z", 0)])
 
 

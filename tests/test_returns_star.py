@@ -136,6 +136,9 @@ def test_appends_add_up_and_report_unresolved_lines(spark, lines, tmp_path):
     assert_rows(
         result.facts.select("row_id", "customer_key"), [(1, 4), (3, 0), (10, 0), (11, 0), (12, 0)]
     )
+    again = maintenance.append_resolved_lines(lines, *dimensions, str(tmp_path))
+    assert again.facts.count() == 5
+    assert_rows(spark.read.json(f"{tmp_path}/last_append"), [(0, 6)])
 
 
 def test_incremental_load_survives_stops_repeats_and_overlaps(spark, lines, tmp_path, monkeypatch):

@@ -4,13 +4,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import EDGE_LINES, write_table
 from tests.frames import frame, table, values
 from tillstar.errors import MissingInputError, QualityCheckError
 from tillstar.operators.warehouse.cleaning import clean_sales_lines
-from tillstar.operators.warehouse.quality import audit_keys
+from tillstar.operators.warehouse.quality import audit_keys, check_sales_star
 from tillstar.operators.warehouse.trailing_window import trailing_windows
 from tillstar.plans.sales_load import load_sales_star, refresh_sales_star
 from tillstar.plans.sales_reports import SalesReports
@@ -78,6 +79,21 @@ def test_the_stored_star_has_sound_keys_and_monthly_folders(star):
     assert months == [f"month_key={month}" for month in (201012, 201101, 201104, 201107)]
 
 
+def test_the_checks_count_planted_faults(star):
+    tables = star.read_star()
+    assert set(values(check_sales_star(tables), "violations")) == {0}
+    stray = tables["sales_fact"].where("fact_id = 1").withColumn("total_sales", F.lit(-1.0))
+    tables["sales_fact"] = tables["sales_fact"].union(stray)
+    tables["time_dim"] = tables["time_dim"].limit(0)
+    assert dict(check_sales_star(tables).where("violations > 0").collect()) == {
+        "key_problems": 6,
+        "line_totals": 1,
+        "negative_sales": 1,
+        "customer_totals": 1,
+        "empty_time_dim": 1,
+    }
+
+
 def test_reports_come_in_order_from_the_first_location_that_exists(spark, star):
     reports = SalesReports.open(spark, [f"{star.location}-absent", star.location])
     assert reports.rollup().collect() == [

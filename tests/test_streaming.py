@@ -89,8 +89,9 @@ def test_fact_monitor(spark, dataset, tmp_path, feed):
     assert_matches_sql(job.faults(), streams_sql.STREAM_FACT_QUALITY, dataset)
 
 
-def test_pair_rule_tracker(spark, dataset, tmp_path, feed):
-    job = PairRuleTracker(spark, str(tmp_path))
+@pytest.mark.parametrize("long_basket", [3, 50])
+def test_pair_rule_tracker(spark, dataset, tmp_path, feed, long_basket):
+    job = PairRuleTracker(spark, str(tmp_path), long_basket)
     feed("grocery_baskets", lambda baskets: job.start(baskets, "item_names"))
     assert_matches_sql(job.rules(), streams_sql.STREAM_PAIR_RULES, dataset)
 
@@ -119,10 +120,11 @@ def test_workbook_ingest(spark, dataset, tmp_path, interrupt):
     assert job.lines().count() == 18
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, dataset, tmp_path):
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_delivers_every_row_in_several_batches(spark, dataset, tmp_path, files):
     lines, sizes = inputs.raw_lines(spark, dataset), []
-    stream = runner.replay(lines, str(tmp_path / "inbox"))
-    runner.start(
-        stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path)
-    ).awaitTermination()
+    lines.repartition(files).write.parquet(f"{tmp_path}/history")
+    stream = runner.replay(spark, f"{tmp_path}/history", DATASET_TABLES["invoice_lines"])
+    query = runner.start(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path))
+    query.awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == lines.count()

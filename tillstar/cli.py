@@ -9,18 +9,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.core.session import get_session
 from tillstar.errors import TillstarError
 from tillstar.functions.randomness import DEFAULT_SEED
 from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, Baskets
-from tillstar.operators.associations.invoice_mining import SEGMENTS
 from tillstar.operators.associations.rules import DEFAULT_MIN_CONFIDENCE
+from tillstar.operators.associations.segments import SEGMENTS
 from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE
 from tillstar.operators.models.neighbors import DEFAULT_NEIGHBORS
 from tillstar.operators.models.tree import DEFAULT_DEPTH
-from tillstar.operators.warehouse.quality import audit_keys
+from tillstar.operators.warehouse.quality import audit_keys, check_facts, check_sales_star
 from tillstar.plans import classification, clustering, returns_load, sales_load
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.plans.incremental_load import IncrementalLoad
@@ -29,7 +30,7 @@ from tillstar.plans.sales_reports import HOME_COUNTRY, SalesReports
 from tillstar.plans.segmentation import write_customer_segments
 from tillstar.queries.catalog import all_queries
 from tillstar.schemas.inputs import INVOICE_LINES
-from tillstar.schemas.stars import RETURNS_STAR, SALES_STAR
+from tillstar.schemas.stars import FACT_SALES, RETURNS_STAR, SALES_STAR
 from tillstar.sources import synthetic
 from tillstar.sources.exports import read_parquet, write_parquet
 from tillstar.sources.invoices import EXTRACT_FORMATS, read_invoice_lines
@@ -98,9 +99,13 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the repeated and unresolved keys of a stored star."""
-    warehouse = Warehouse.open(spark, [options.warehouse], _STARS[options.star])
-    warehouse.require(*warehouse.tables)
-    return audit_keys({table.name: warehouse.read(table) for table in warehouse.tables})
+    return audit_keys(Warehouse.open(spark, [options.warehouse], _STARS[options.star]).read_star())
+
+
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the violations of each consistency check of a stored star."""
+    star = Warehouse.open(spark, [options.warehouse], _STARS[options.star]).read_star()
+    return check_sales_star(star) if options.star == "sales" else check_facts(star[FACT_SALES.name])
 
 
 def _prepare_features(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -125,6 +130,23 @@ def _compare_classifiers(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _train_tree(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fit a scaling and a decision tree on all labelled samples and store them as a model."""
+    tree = classification.train_and_store_tree(
+        _samples(spark, options), options.model, options.depth
+    )
+    return tree.to_table(spark)
+
+
+def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Label the samples that have no label yet with a stored model."""
+    rows = read_parquet(spark, options.input)
+    if options.label not in rows.columns:
+        rows = rows.withColumn(options.label, F.lit(None).cast("string"))
+    samples = Samples.of(rows, options.id, options.label, options.features).unlabelled()
+    return classification.predict_with_stored_tree(samples, options.model, options.output)
+
+
 def _mine_rules(spark: SparkSession, options: Namespace) -> DataFrame:
     """Mine association rules from a table of baskets."""
     baskets = Baskets.from_lists(read_parquet(spark, options.input), options.id, options.items)
@@ -204,7 +226,7 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
     sql = command(_sql, "warehouse")
     sql.add_argument("text", help="a query, in which :NAME stands for a bound value")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    for reader in (sql, command(_audit, "warehouse")):
+    for reader in (sql, command(_audit, "warehouse"), command(_check, "warehouse")):
         reader.add_argument("--star", choices=_STARS, default="sales")
 
     watch = command(_watch, "input", "output")
@@ -219,9 +241,11 @@ def _add_mining_commands(command: Callable[..., ArgumentParser]) -> None:
     cluster = command(_cluster, "input", "output")
     cluster.add_argument("--k", type=int, nargs="+", default=clustering.SWEEP_KS)
     compare = command(_compare_classifiers, "input", "output")
-    compare.add_argument("--depth", type=int, default=DEFAULT_DEPTH)
     compare.add_argument("--neighbors", type=int, default=DEFAULT_NEIGHBORS)
-    for job in (prepare, cluster, compare):
+    train = command(_train_tree, "input", "model")
+    for job in (compare, train):
+        job.add_argument("--depth", type=int, default=DEFAULT_DEPTH)
+    for job in (prepare, cluster, compare, train, command(_predict, "input", "model", "output")):
         job.add_argument("--id", default="sample_id", help="the column of unique integer ids")
         job.add_argument("--label", default="class_name")
         job.add_argument("--features", nargs="+", help="default: all other columns")

@@ -46,6 +46,19 @@ def rough_squared_distances(
         yield start, rows[start : start + step] @ columns, errors[start : start + step, None]
 
 
+def nearest_center(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, the first one on a tie, and its squared distance to it."""
+    nearest = np.empty(len(vectors), dtype=np.intp)
+    for start, squares, error in rough_squared_distances(vectors, centers):
+        best = squares.argmin(axis=1)
+        rivals = squares <= np.take_along_axis(squares, best[:, None], axis=1) + error
+        if np.count_nonzero(rivals) > len(best):
+            close = np.flatnonzero(rivals.sum(axis=1) > 1)
+            best[close] = squared_distances(vectors[start + close, None], centers).argmin(axis=1)
+        nearest[start : start + len(best)] = best
+    return nearest, squared_distances(vectors, centers[nearest])
+
+
 def first_in_groups(groups: np.ndarray, order: list[np.ndarray], count: int) -> np.ndarray:
     """The indexes of each group's first ``count`` entries by the keys of ``order``, in order."""
     ranking = np.lexsort([*reversed(order), groups])

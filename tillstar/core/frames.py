@@ -7,13 +7,13 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.errors import MissingColumnsError, TooManyValuesError
-from tillstar.functions.columns import quoted
+from tillstar.functions.columns import column, quoted
 from tillstar.functions.text import WHITE_SPACE
 from tillstar.schemas import Schema, ddl
 
@@ -48,6 +48,18 @@ def conform(
     )
 
 
+def replace_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Replace columns by costly expressions that are evaluated once per row.
+
+    After ``withColumns`` Spark would copy an expression into every later filter on its column.
+    """
+    if not columns:
+        return frame
+    untouched = [column(name) for name in frame.columns if name not in columns]
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return frame.select(*untouched, F.inline(F.array(values))).select(*map(column, frame.columns))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)
@@ -66,6 +78,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def counts_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Named counts as a table of one row."""
+    return local_table(spark, [list(counts.values())], dict.fromkeys(counts, "bigint"))
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that has to be small; raises instead of cutting it short."""
     rows = frame.take(limit + 1)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -14,26 +15,33 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1MB",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session of a submitted application; master and sizing come from spark-submit."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """The session of an application. Both ``settings`` and spark-submit override the defaults."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # What spark-submit was given can only be read once its JVM is attached.
+        SparkContext._ensure_initialized()
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.appName("tillstar").config(conf=conf).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
-    return get_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**_LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -34,6 +34,6 @@ def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
 
 
 def whole_match(text: ColumnOrName, pattern: str) -> Column:
-    """The stripped text if all of it matches the pattern, else null."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(rf"\A(?:{pattern})\z"), stripped)
+    """The stripped text if all of it matches the pattern, else the empty text; null for null."""
+    padding = f"[{WHITE_SPACE}]*+"
+    return F.regexp_extract(column(text), rf"\A{padding}({pattern}){padding}\z", 1)

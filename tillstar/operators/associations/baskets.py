@@ -49,18 +49,13 @@ class Baskets:
 
         Only items of ``among`` are gathered, which bounds the size of even the longest basket.
         """
-        wanted = local_table(
-            incidence.sparkSession,
-            [(item, item) for item in among],
-            {"item": "string", "_kept": "string"},
-        )
-        grouped = incidence.join(F.broadcast(wanted), "item", "left").groupBy("basket_id")
-        rows = materialize(
-            grouped.agg(
-                F.sort_array(F.collect_set("_kept")).alias("items"),
-                *[value.alias(name) for name, value in attributes.items()],
-            )
+        wanted = local_table(incidence.sparkSession, zip(among), {"_kept": "string"})
+        marked = incidence.join(F.broadcast(wanted), F.expr("item = _kept"), "left")
+        grouped = marked.groupBy("basket_id").agg(
+            F.sort_array(F.collect_set("_kept")).alias("items"),
+            *[value.alias(name) for name, value in attributes.items()],
         )
+        rows = materialize(grouped)
         return cls(rows, rows.count())
 
     def min_count(self, min_support: float) -> int:
@@ -75,12 +70,21 @@ class Baskets:
         return (F.col("baskets") / self.total).alias("support")
 
 
-def frequent_items(incidence: DataFrame, min_support: float) -> list[str]:
-    """The items of (basket_id, item) rows, repeats allowed, that reach the support."""
-    total = incidence.agg(F.count_distinct("basket_id")).scalar()
-    counts = incidence.groupBy("item").agg(F.count_distinct("basket_id").alias("baskets"))
-    frequent = counts.where(F.col("baskets") / total >= min_support)
-    return [row.item for row in collect_at_most(frequent, MAX_FREQUENT_ITEMS, "frequent items")]
+def candidate_items(
+    incidence: DataFrame, min_support: float, within: str | None = None
+) -> list[str]:
+    """The items of (basket_id, item) rows that may reach the support, overall or in some group.
+
+    Counting an item's rows, repeats included, gives an upper bound without a large shuffle.
+    """
+    grouped = incidence.withColumn("_group", F.col(within) if within else F.lit(0))
+    sizes = grouped.groupBy("_group").agg(F.count_distinct("basket_id").alias("baskets"))
+    by_group = sizes.agg(F.map_from_entries(F.collect_list(F.struct("_group", "baskets")))).scalar()
+    counts = grouped.groupBy("_group", "item").count()
+    likely = counts.where(F.col("count") / by_group[F.col("_group")] >= min_support)
+    return sorted(
+        {row.item for row in collect_at_most(likely, MAX_FREQUENT_ITEMS, "frequent items")}
+    )
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

@@ -19,18 +19,23 @@ from tillstar.core.arrays import first_in_groups
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.operators.relational.blocks import apply_to_tiles
-from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.lookups import Lookup, lookup_all
 from tillstar.operators.relational.numbering import top_rows_per_group
 
 # Two items are partners from this many shared baskets on; once may be chance.
 MIN_SHARED_BASKETS = 2
 _PAIRS_AT_A_TIME = 2_000_000
-_PAIRS_PER_TILE = 1_000_000
+_PAIRS_PER_TILE = 4_000_000
 _MAX_SLICE_ITEMS = 100_000
 
 
-def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
-    """(itemset, baskets) for every two ``items``, of ``among`` if given, that share a basket."""
+def pair_counts(
+    baskets: DataFrame, among: Sequence[str] | None = None, copies: str | None = None
+) -> DataFrame:
+    """(itemset, baskets) for every two ``items``, of ``among`` if given, that share a basket.
+
+    ``copies`` may name a column that says how many equal baskets a row stands for.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,16 +45,16 @@ def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataF
                 items, basket = items.filter(wanted), basket.filter(wanted)
             names, codes = _encode(items)
             basket = basket.to_numpy()
-            ends = np.searchsorted(basket, basket, side="right")
-            low, high, counts = _count_pairs(
-                codes, np.arange(1, len(codes) + 1), ends, np.ones_like(ends)
-            )
+            starts, ends = np.arange(len(codes)) + 1, np.searchsorted(basket, basket, side="right")
+            weights = batch["copies"].to_numpy()[basket]
+            low, high, counts = _count_pairs(codes, starts, ends, weights)
             yield pa.record_batch(
                 {"low": names.take(low), "high": names.take(high), "count": counts}
             )
 
-    partial = baskets.select("items").mapInArrow(count, "low string, high string, count bigint")
-    totals = partial.groupBy("low", "high").agg(F.sum("count").alias("baskets"))
+    weighted = baskets.select("items", (F.col(copies) if copies else F.lit(1)).alias("copies"))
+    per_batch = weighted.mapInArrow(count, "low string, high string, count bigint")
+    totals = per_batch.groupBy("low", "high").agg(F.sum("count").alias("baskets"))
     return totals.selectExpr("array(low, high) AS itemset", "baskets")
 
 
@@ -64,32 +69,29 @@ def top_partners(incidence: DataFrame, count: int) -> DataFrame:
     all of them. The longest basket is not expanded at all: partners share two baskets, so they
     meet in another one too, and the longest only has to add one to the pairs found there.
     """
+    spark = incidence.sparkSession
     incidence = materialize(incidence.select("basket_id", "item").distinct())
     sizes = incidence.groupBy("basket_id").count()
-    [(baskets, longest, longest_size, squares)], item_counts = run_together(
-        incidence.sparkSession,
-        sizes.selectExpr(
-            "count(*)",
-            "max_by(basket_id, count)",
-            "coalesce(max(count), 0)",
-            "coalesce(sum(double(count) * count), 0)",
-        ).collect,
-        lambda: materialize(incidence.groupBy("item").count()),
+    summary = sizes.selectExpr(
+        "count(*)",
+        "max_by(basket_id, count)",
+        "coalesce(max(count), 0)",
+        "coalesce(sum(double(count) * count), 0)",
+    )
+    [(baskets, longest, longest_size, squares)], holders = run_together(
+        spark, summary.collect, lambda: materialize(incidence.groupBy("item").count())
     )
     blocks = max(
         math.ceil(math.sqrt(max(squares - longest_size**2, 1) / _PAIRS_PER_TILE)),
         math.ceil(longest_size / _MAX_SLICE_ITEMS),
+        math.isqrt(spark.sparkContext.defaultParallelism) + 1,
     )
-    best = top_rows_per_group(
-        _best_in_tiles(incidence, blocks, longest, count),
-        ["item"],
-        [F.desc("baskets"), "partner"],
-        count,
-    )
-    measured = best.join(item_counts.toDF("item", "with_item"), "item")
-    # Checkpointed because a salted join would read it twice.
-    measured = lookup(
-        materialize(measured), item_counts.toDF("partner", "with_partner"), ["partner"]
+    candidates = _best_in_tiles(incidence, blocks, longest, count)
+    best = top_rows_per_group(candidates, ["item"], [F.desc("baskets"), "partner"], count)
+    measured = lookup_all(
+        materialize(best),
+        Lookup(holders.toDF("item", "with_item"), ["item"]),
+        Lookup(holders.toDF("partner", "with_partner"), ["partner"]),
     )
     return measured.selectExpr(
         "item",
@@ -97,7 +99,7 @@ def top_partners(incidence: DataFrame, count: int) -> DataFrame:
         "partner",
         "baskets",
         "baskets / with_item AS confidence",
-        f"(baskets / with_item) / (with_partner / {baskets}) AS lift",
+        f"confidence / (with_partner / {baskets}) AS lift",
     )
 
 
@@ -171,17 +173,24 @@ def _encode(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _count_pairs(
     codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(lower code, higher code, weight) after pairing codes[i] with codes[starts[i]:ends[i]]."""
+    """(code, other code, weight) after pairing each codes[i] with codes[starts[i]:ends[i]]."""
     fan_out = ends - starts
-    chunks = np.flatnonzero(np.diff(fan_out.cumsum() // _PAIRS_AT_A_TIME)) + 1
-    pairs, totals = np.empty(0, dtype=np.int64), np.empty(0)
-    for chunk in np.split(np.arange(len(starts)), chunks):
-        first = np.repeat(chunk, fan_out[chunk])
-        second = np.arange(len(first)) + np.repeat(
-            ends[chunk] - fan_out[chunk].cumsum(), fan_out[chunk]
-        )
-        one, other = codes[first], codes[second]
-        met = np.minimum(one, other) << 32 | np.maximum(one, other)
-        pairs, place = np.unique(np.concatenate([pairs, met]), return_inverse=True)
-        totals = np.bincount(place, np.concatenate([totals, weights[first]]))
-    return pairs >> 32, pairs & 0xFFFFFFFF, totals.astype(np.int64)
+    # A chunk holds all entries of its codes, so no pair is counted in two chunks.
+    by_code = np.argsort(codes[: len(starts)])
+    overflows = np.flatnonzero(np.diff(fan_out[by_code].cumsum() // _PAIRS_AT_A_TIME)) + 1
+    cuts = np.unique(np.searchsorted(codes[by_code], codes[by_code[overflows]]))
+
+    def pairs_of(entries: np.ndarray) -> np.ndarray:
+        sizes = fan_out[entries]
+        others = np.arange(sizes.sum()) + np.repeat(ends[entries] - sizes.cumsum(), sizes)
+        return np.repeat(codes[entries] << 32, sizes) | codes[others]
+
+    def count(entries: np.ndarray) -> np.ndarray:
+        pairs, totals = np.unique(pairs_of(entries), return_counts=True)
+        repeated = entries[weights[entries] > 1]
+        further = np.repeat(weights[repeated] - 1, fan_out[repeated])
+        np.add.at(totals, np.searchsorted(pairs, pairs_of(repeated)), further)
+        return np.vstack([pairs, totals])
+
+    pairs, totals = np.hstack([count(chunk) for chunk in np.split(by_code, cuts)])
+    return pairs >> 32, pairs & 0xFFFFFFFF, totals

@@ -1,67 +1,29 @@
-"""Mining the warehouse: invoices as baskets of stock codes, and customers as points.
-
-Everything here takes cleaned sales lines.
-"""
+"""Invoices as baskets of stock codes. Everything here takes cleaned sales lines."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import stack
-from tillstar.core.session import run_together
-from tillstar.core.workspace import materialize
-from tillstar.functions.randomness import DEFAULT_SEED
-from tillstar.operators.associations.baskets import Baskets, frequent_items
+from tillstar.operators.associations.baskets import Baskets, candidate_items
 from tillstar.operators.associations.cooccurrence import top_partners
 from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
-    association_rules,
     measure_rules_by,
     pair_rules,
     with_single_items,
 )
-from tillstar.operators.features.samples import Samples
-from tillstar.operators.features.scaling import min_max_scale
-from tillstar.operators.models.kmeans import Clustering, fit_kmeans
-from tillstar.operators.relational.lookups import lookup
-from tillstar.operators.relational.numbering import top_rows_per_group
-from tillstar.operators.warehouse.cleaning import known_customers
-from tillstar.operators.warehouse.grouping import sales_totals
 
 # A wholesaler's range is wide, so even popular sets are on few of its invoices.
 INVOICE_MIN_SUPPORT = 0.01
-SEGMENTS = 3
-# In a small segment a support of 1% would be one or two invoices, which proves nothing.
-MIN_SEGMENT_BASKETS = 5
-_PURCHASE_MEASURES = {
-    "recency": "recency_days",
-    "frequency": "invoice_count",
-    "sales": "total_sales",
-}
-
-
-@dataclass(frozen=True)
-class Segmentation:
-    """(customer_id, recency_days, invoice_count, total_sales, segment) and the fitted clusters."""
-
-    customers: DataFrame
-    clustering: Clustering
 
 
 def invoice_baskets(lines: DataFrame, min_support: float = INVOICE_MIN_SUPPORT) -> Baskets:
-    """One basket per invoice with its frequent codes and the ``year`` and ``quarter`` it began."""
+    """One basket per invoice with its popular codes and the ``year`` and ``quarter`` it began."""
     incidence = lines.selectExpr("invoice_no AS basket_id", "stock_code AS item", "invoice_date")
-    opened = F.min("invoice_date")
+    popular, opened = candidate_items(incidence, min_support), F.min("invoice_date")
     return Baskets.from_incidence(
-        incidence,
-        frequent_items(incidence, min_support),
-        year=F.year(opened),
-        quarter=F.quarter(opened),
+        incidence, popular, year=F.year(opened), quarter=F.quarter(opened)
     )
 
 
@@ -86,106 +48,3 @@ def rule_stability(
     return quarters.drop("baskets", "with_antecedents", "group_baskets").withColumn(
         "holds", F.coalesce(holds, F.lit(False))
     )
-
-
-def segment_customers(
-    lines: DataFrame, k: int = SEGMENTS, seed: int = DEFAULT_SEED
-) -> Segmentation:
-    """Cluster known customers by recency, frequency and sales; segment 0 spends the least.
-
-    The measures are heavy-tailed, so each is clustered as its min-max scaled logarithm.
-    """
-    totals = materialize(sales_totals(lines, ["customer_id"]))
-    [(last_day,)] = totals.selectExpr("unix_date(to_date(max(last_date)))").collect()
-    customers = known_customers(totals).select(
-        "customer_id",
-        (F.lit(last_day) - F.unix_date(F.to_date("last_date"))).alias("recency_days"),
-        F.col("invoices").alias("invoice_count"),
-        F.col("sales").alias("total_sales"),
-    )
-    logged = customers.withColumns({name: F.log1p(raw) for name, raw in _PURCHASE_MEASURES.items()})
-    points = min_max_scale(Samples(logged, "customer_id", "segment", tuple(_PURCHASE_MEASURES)))
-    fitted = fit_kmeans(points, [k], seed)[k]
-    by_sales = np.argsort(fitted.means[:, points.features.index("sales")], kind="stable")
-    clustering = fitted.renumbered(by_sales)
-    assigned = clustering.assign(points.rows)
-    return Segmentation(assigned.selectExpr(*customers.columns, "cluster AS segment"), clustering)
-
-
-def distinctive_rules(
-    lines: DataFrame,
-    segmentation: Segmentation,
-    min_support: float = INVOICE_MIN_SUPPORT,
-    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-    count: int = 20,
-) -> DataFrame:
-    """The rules that most set each segment apart from the other customers.
-
-    Rules are mined in each segment's own invoices and then measured on everyone else's. Those
-    with a lift above 1 and a higher support than elsewhere are ranked by ``z_score``, the
-    two-proportion test statistic of that difference; above about 3 it is unlikely to be chance.
-    """
-    spark = lines.sparkSession
-    members = materialize(segmentation.customers.select("customer_id", "segment"))
-    incidence = lookup(
-        lines.select("customer_id", "invoice_no", "stock_code"), members, ["customer_id"]
-    )
-    incidence = incidence.selectExpr(
-        "concat(segment, ':', invoice_no) AS basket_id", "stock_code AS item", "segment"
-    )
-    segments = [
-        F.col("segment") == number for number in range(max(len(segmentation.clustering.sizes), 1))
-    ]
-    popular = run_together(
-        spark, *[partial(frequent_items, incidence.where(each), min_support) for each in segments]
-    )
-    baskets = Baskets.from_incidence(
-        incidence, sorted(set().union(*popular)), segment=F.min("segment")
-    )
-
-    def mine(number: int) -> DataFrame:
-        rows = baskets.rows.where(segments[number])
-        own = Baskets(rows, rows.count())
-        if own.total < MIN_SEGMENT_BASKETS:
-            own = Baskets(rows.limit(0), MIN_SEGMENT_BASKETS)
-        rules = association_rules(
-            own, max(min_support, MIN_SEGMENT_BASKETS / own.total), min_confidence
-        )
-        return rules.where("lift > 1").select(
-            "antecedents", "consequents", F.lit(number).alias("segment")
-        )
-
-    mined = materialize(
-        stack(run_together(spark, *[partial(mine, n) for n in range(len(segments))]))
-    )
-    measured = measure_rules_by(baskets, mined.drop("segment").distinct(), ["segment"])
-    contrasted = _against_other_segments(measured).join(mined, mined.columns, "left_semi")
-    order = [F.round("z_score", 9).desc(), F.desc("confidence"), "antecedents", "consequents"]
-    return top_rows_per_group(contrasted.where("z_score > 0"), ["segment"], order, count).select(
-        "segment",
-        "rank",
-        "antecedents",
-        "consequents",
-        "baskets",
-        "support",
-        "confidence",
-        "lift",
-        "other_support",
-        "other_confidence",
-        "z_score",
-    )
-
-
-def _against_other_segments(measured: DataFrame) -> DataFrame:
-    elsewhere = [
-        f"sum({name}) OVER (PARTITION BY antecedents, consequents) - {name} AS other_{name}"
-        for name in ("baskets", "with_antecedents", "group_baskets")
-    ]
-    return measured.selectExpr("*", *elsewhere).selectExpr(
-        "*",
-        "try_divide(other_baskets, other_group_baskets) AS other_support",
-        "try_divide(other_baskets, other_with_antecedents) AS other_confidence",
-        "(baskets + other_baskets) / (group_baskets + other_group_baskets) AS pooled",
-        """try_divide(support - other_support, sqrt(pooled * (1 - pooled)
-               * (1 / group_baskets + try_divide(1, other_group_baskets)))) AS z_score""",
-    )

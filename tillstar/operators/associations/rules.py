@@ -30,7 +30,7 @@ DEFAULT_MIN_CONFIDENCE = 0.5
 TOP_RULES = 5
 # Lifts are ranked at this precision, so that a rule and its reverse tie despite rounding.
 _LIFT_DECIMALS = 9
-_MAX_GROUPS = 1_000
+_MAX_GROUPS = 40_000
 
 
 def association_rules(
@@ -70,9 +70,8 @@ def rules_from_itemsets(itemsets: DataFrame, total: int, min_confidence: float)
         .withColumn("confidence", F.expr("baskets / with_antecedents"))
         .where(F.col("confidence") >= min_confidence)
     )
-    return confident.join(
-        itemsets.toDF("consequents", "with_consequents"), "consequents"
-    ).selectExpr(
+    measured = confident.join(itemsets.toDF("consequents", "with_consequents"), "consequents")
+    return measured.selectExpr(
         "antecedents",
         "consequents",
         "baskets",

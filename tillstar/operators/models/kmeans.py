@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.core.arrays import as_matrix, squared_distances
+from tillstar.core.arrays import as_matrix, nearest_center, squared_distances
 from tillstar.core.frames import local_table
 from tillstar.functions.columns import quoted
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
@@ -29,6 +29,8 @@ _CANDIDATES_PER_DRAW = 256
 _RESTARTS = 10
 # Up to this many partial sums are added up in Python; more are first added up by Spark.
 _MAX_COLLECTED_SUMS = 1_000_000
+# The columns of a cluster's sums; the sums of its samples' features follow them.
+_SIZE, _INERTIA, _CHANGED, _FIRST_FEATURE = range(4)
 
 
 @dataclass(frozen=True)
@@ -100,14 +102,13 @@ def fit_kmeans(
     if min(ks) < 1:
         raise ValueError(f"Every k has to be at least 1, not {list(ks)}")
     with _cached_points(samples, seed) as points:
-        candidates = _draw_candidates(points, len(samples.features), max(ks))
-        [summary] = _measure(points, samples.features, {0: candidates}).values()
+        summary = _summarize(points, samples.features, max(ks))
         moving = {k: _best_start(summary, k, np.random.default_rng([seed, k])) for k in ks}
         fitted: dict[int, Clustering] = {}
         for _ in range(MAX_ITERATIONS):
             fitted |= _measure(points, samples.features, moving)
             moving = {
-                k: _next_centers(fitted[k], candidates)
+                k: _next_centers(fitted[k], summary.centers)
                 for k in moving
                 if not _has_converged(fitted[k], tolerance)
             }
@@ -147,10 +148,6 @@ def _cached_points(samples: Samples, seed: int) -> Iterator[DataFrame]:
         points.unpersist()
 
 
-# The columns of a cluster's sums; the sums of its samples' features follow them.
-_SIZE, _INERTIA, _CHANGED, _FIRST_FEATURE = range(4)
-
-
 def _sum_by_cluster(
     points: DataFrame, center_sets: list[np.ndarray], previous: np.ndarray | None = None
 ) -> np.ndarray:
@@ -160,11 +157,9 @@ def _sum_by_cluster(
         return np.zeros(shape)
 
     def sums_for(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-        nearest, distance = _nearest_center(vectors, centers)
-        changed = nearest != (
-            nearest if previous is None else _nearest_center(vectors, previous)[0]
-        )
-        measures = [np.ones(len(vectors)), distance, changed, *vectors.T]
+        nearest, distance = nearest_center(vectors, centers)
+        earlier = nearest if previous is None else nearest_center(vectors, previous)[0]
+        measures = [np.ones(len(vectors)), distance, nearest != earlier, *vectors.T]
         return np.column_stack([np.bincount(nearest, each, len(centers)) for each in measures])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,16 +176,6 @@ def _sum_by_cluster(
     return np.bincount(sums["slot"], sums["value"], shape[0] * shape[1]).reshape(shape)
 
 
-def _nearest_center(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    by_feature = np.asfortranarray(vectors)
-    nearest, least = np.zeros(len(vectors), dtype=np.intp), np.full(len(vectors), np.inf)
-    for number, center in enumerate(centers):
-        distance = squared_distances(by_feature, center)
-        nearest[distance < least] = number
-        np.minimum(least, distance, out=least)
-    return nearest, least
-
-
 def _as_clustering(features: tuple[str, ...], centers: np.ndarray, sums: np.ndarray) -> Clustering:
     sizes = sums[:, [_SIZE]]
     means = np.where(sizes > 0, sums[:, _FIRST_FEATURE:] / np.maximum(sizes, 1), centers)
@@ -217,39 +202,38 @@ def _next_centers(clustering: Clustering, candidates: np.ndarray) -> np.ndarray:
     """The clusters' means; an empty cluster starts again at the candidate farthest from them."""
     centers = clustering.means.copy()
     for empty in np.flatnonzero(clustering.sizes == 0):
-        centers[empty] = candidates[_nearest_center(candidates, centers)[1].argmax()]
+        centers[empty] = candidates[nearest_center(candidates, centers)[1].argmax()]
     return centers
 
 
-def _draw_candidates(points: DataFrame, width: int, at_least: int) -> np.ndarray:
-    """Distinct points: first drawn evenly, then in proportion to their distance from those."""
-    count = max(_CANDIDATES_PER_DRAW, 4 * at_least)
-    candidates = np.empty((0, width))
-    drawn, draws = points.orderBy("lot").limit(count), 0
-    while rows := drawn.collect():
-        candidates = np.unique(np.vstack([candidates, [row.vector for row in rows]]), axis=0)
+def _summarize(points: DataFrame, features: tuple[str, ...], at_least: int) -> Clustering:
+    """Cluster the points around distinct candidates: some drawn evenly, some for lying far out."""
+    per_draw = max(_CANDIDATES_PER_DRAW, 4 * at_least)
+
+    def with_drawn(known: np.ndarray, drawn: DataFrame) -> Clustering:
+        vectors = [row.vector for row in drawn.select("vector").collect()]
+        candidates = np.unique(np.vstack([known, *vectors]), axis=0)
+        return _as_clustering(features, candidates, _sum_by_cluster(points, [candidates]))
+
+    evenly = points.where(F.col("lot") * points.count() < per_draw)
+    summary, draws = with_drawn(np.empty((0, len(features))), evenly), 1
+    while summary.inertia > 0 and (draws < 2 or len(summary.centers) < at_least):
+        redrawn = points.withColumn("lot", uniform(f"draw {draws}", "lot"))
+        summary = with_drawn(summary.centers, _far_points(redrawn, summary, per_draw))
         draws += 1
-        if draws > 1 and len(candidates) >= at_least:
-            break
-        drawn = _draw_far_points(
-            points.withColumn("lot", uniform(f"draw {draws}", "lot")), candidates, count
-        )
-    return candidates
+    return summary
+
 
+def _far_points(points: DataFrame, summary: Clustering, count: int) -> DataFrame:
+    """About ``count`` points at most, drawn in proportion to their share of the inertia."""
+    centers, certain_from = summary.centers, summary.inertia / count
 
-def _draw_far_points(points: DataFrame, candidates: np.ndarray, count: int) -> DataFrame:
-    def best_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance = _nearest_center(as_matrix(batch["vector"]), candidates)[1]
-            # Keeping the highest of these keys samples in proportion to the squared distance.
-            priority = distance / -np.log(batch["lot"].to_numpy())
-            best = np.argsort(-priority)[:count]
-            yield pa.record_batch(
-                {"vector": batch["vector"].take(best), "priority": priority[best]}
-            )
+            _, distance = nearest_center(as_matrix(batch["vector"]), centers)
+            yield batch.filter(batch["lot"].to_numpy() * certain_from < distance)
 
-    lots = points.mapInArrow(best_lots, "vector array<double>, priority double")
-    return lots.where("priority > 0").orderBy(F.desc("priority")).limit(count)
+    return points.mapInArrow(draw, points.schema)
 
 
 def _best_start(summary: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
@@ -261,10 +245,10 @@ def _best_start(summary: Clustering, k: int, random: np.random.Generator) -> np.
     for _ in range(_RESTARTS):
         centers = random.choice(places, 1, p=weights / weights.sum())
         while len(centers) < k:
-            cost = weights * _nearest_center(places, centers)[1]
+            cost = weights * nearest_center(places, centers)[1]
             centers = np.vstack([centers, random.choice(places, p=cost / cost.sum())])
         for _ in range(MAX_ITERATIONS):
-            nearest, distance = _nearest_center(places, centers)
+            nearest, distance = nearest_center(places, centers)
             shares = (nearest == np.arange(k)[:, None]) * weights
             mass = shares.sum(axis=1, keepdims=True)
             means = np.where(mass > 0, shares @ places / np.maximum(mass, 1), centers)

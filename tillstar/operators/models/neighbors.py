@@ -47,7 +47,7 @@ def exact_neighbors(train: DataFrame, queries: DataFrame, k: int = DEFAULT_NEIGH
     cores = train.sparkSession.sparkContext.defaultParallelism
     most_cells = min(MAX_CELLS, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
     cells = min(max(rows // _ROWS_PER_CELL, cores), most_cells)
-    sample = _sample_vectors(train, max(cells * _SAMPLE_PER_CELL, k), width, DEFAULT_SEED)
+    sample = _sample_vectors(train, rows, width, max(cells * _SAMPLE_PER_CELL, k), DEFAULT_SEED)
     cuts, _ = Cuts.fit(sample, max((len(sample) // _SAMPLE_PER_CELL).bit_length() - 1, 0))
     landmarks = PointSet(sample)
 
@@ -77,11 +77,11 @@ def approximate_neighbors(
     """
     rows, width = _shape(train)
     cells = min(math.isqrt(rows) + 1, MAX_CELLS, _MAX_VALUES_IN_TASK // width)
-    pivots = PointSet(np.unique(_sample_vectors(train, cells, width, seed), axis=0))
+    pivots = PointSet(np.unique(_sample_vectors(train, rows, width, cells, seed), axis=0))
     targets, trials = run_together(
         train.sparkSession,
         lambda: _place_training_rows(train, k, lambda vectors: pivots.nearest(vectors, 1)[0][:, 0]),
-        lambda: _sample_vectors(queries, _CALIBRATION_QUERIES, width, seed),
+        lambda: _sample_vectors(queries, *_shape(queries), _CALIBRATION_QUERIES, seed),
     )
     visits = _visits_needed(targets, pivots, trials, k, excess)
 
@@ -119,14 +119,13 @@ def _shape(points: DataFrame) -> tuple[int, int]:
     return rows, width
 
 
-def _sample_vectors(points: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
-    drawn = (
-        points.orderBy(uniform("landmarks", "id", seed=seed), "id")
-        .limit(count)
-        .select("vector")
-        .collect()
-    )
-    return np.array([row.vector for row in drawn]).reshape(len(drawn), -1 if drawn else width)
+def _sample_vectors(points: DataFrame, rows: int, width: int, count: int, seed: int) -> np.ndarray:
+    """The ``count`` vectors with the lowest lots, out of points that number ``rows``."""
+    lot = uniform("landmarks", "id", seed=seed)
+    # Without this filter every task would send its own ``count`` lowest.
+    likely = points.where(lot * rows < 2 * count + 100)
+    drawn = likely.orderBy(lot, "id").limit(count).select("vector").collect()
+    return np.array([row.vector for row in drawn]).reshape(len(drawn), width)
 
 
 def _place_training_rows(

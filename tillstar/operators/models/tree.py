@@ -104,9 +104,8 @@ def fit_tree(
     splits = dict(_splits_below(model._java_obj.rootNode(), _ROOT, train.features))
 
     counts: dict[int, list[int]] = defaultdict(lambda: [0] * len(classes))
-    for node_id, number, rows in train.rows.groupBy(
-        _leaf_of(splits), class_number
-    ).count().collect():
+    leaves = train.rows.groupBy(_leaf_of(splits), class_number).count()
+    for node_id, number, rows in leaves.collect():
         while node_id >= _ROOT:
             counts[node_id][number] += rows
             node_id //= 2

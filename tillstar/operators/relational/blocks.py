@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import collect_at_most, local_table
@@ -14,7 +14,6 @@ from tillstar.core.session import shuffle_tasks
 
 MAX_CELLS = 1 << 14
 _MIN_BLOCK_ROWS = 1_000
-_TILES_PER_TASK = 2
 _LAYOUT = {"cell": "int", "first_tile": "bigint", "height": "bigint", "width": "bigint"}
 
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
@@ -26,24 +25,15 @@ def compare_in_blocks(
     """Let every probe meet every target of its ``cell`` in exactly one call of ``compare``.
 
     Each side of a cell is cut into blocks by a hash of ``id``, and a call gets a tile: one block
-    of each side. Blocks are as large as memory allows while every task still gets some tiles, so a
-    crowded cell is spread out and rows are copied no more often than needed. Both frames are read
-    twice, so they should be materialized.
+    of each side. Target blocks are as large as memory allows, which leaves few partial results per
+    probe to combine. Probe blocks are small enough for every task to get an even share, so a
+    crowded cell is spread out. Both frames are read twice, so they should be materialized.
     """
     spark = probes.sparkSession
     sides = probes.selectExpr("cell", "true AS probe").union(targets.selectExpr("cell", "false"))
     counted = sides.groupBy("cell").agg(F.count_if("probe"), F.count_if(~F.col("probe")))
     sizes = sorted(collect_at_most(counted, MAX_CELLS, "cells"))
-    pairs = sum(probe_rows * target_rows for _, probe_rows, target_rows in sizes)
-    even_share = math.isqrt(pairs // (_TILES_PER_TASK * shuffle_tasks(spark)))
-    block_rows = min(max(even_share, _MIN_BLOCK_ROWS), max_block_rows)
-
-    layout, tiles = [], 0
-    for cell, *rows in sizes:
-        height, width = (math.ceil(count / block_rows) for count in rows)
-        if height and width:
-            layout.append((cell, tiles, height, width))
-            tiles += height * width
+    layout, tiles = _lay_out(sizes, shuffle_tasks(spark), max_block_rows)
     grid = F.broadcast(local_table(spark, layout, _LAYOUT))
 
     def copied(side: DataFrame, copies: str, tile: str) -> DataFrame:
@@ -74,3 +64,19 @@ def apply_to_tiles(
         return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
     return dealt(left).cogroup(dealt(right)).applyInArrow(function, schema)
+
+
+def _lay_out(sizes: Sequence[Row], tasks: int, max_block_rows: int) -> tuple[list[tuple], int]:
+    """For (cell, probes, targets) counts, the rows of ``_LAYOUT`` and the number of tiles."""
+    pairs = sum(probes * targets for _, probes, targets in sizes)
+    layout, tiles = [], 0
+    for cell, probes, targets in sizes:
+        if probes and targets:
+            width = math.ceil(targets / max_block_rows)
+            fair_height = round(tasks * probes * targets / pairs / width)
+            height = max(
+                min(fair_height, probes // _MIN_BLOCK_ROWS), math.ceil(probes / max_block_rows)
+            )
+            layout.append((cell, tiles, height, width))
+            tiles += height * width
+    return layout, tiles

@@ -1,25 +1,50 @@
-"""Joins from facts to dimensions that stay balanced when one key holds most of the facts."""
+"""Joins from facts to dimensions that stay balanced when one key holds most of the facts.
+
+A dimension whose measured size is within the broadcast limit is broadcast. Otherwise both sides
+are shuffled, and the facts of a hot key are spread over many tasks by their first column, which
+should therefore be their id. A dimension is read twice, so it should be stored or materialized.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillstar.core.session import shuffle_tasks
+from tillstar.core.session import run_together, shuffle_tasks
 from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.randomness import DEFAULT_SEED
 
+# Spark's own default is lower because it goes by estimates, whereas these sizes are measured.
+_DEFAULT_BROADCAST_LIMIT = "64MB"
+_BYTES_PER_FIELD = 16
 # A shuffled join looks for hot keys in this share of the facts. The sample only decides where
 # rows meet, never whether they do.
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 10_000
-_BYTES_PER_FIELD = 16
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A dimension and the columns that facts find their row by.
+
+    ``how`` is "inner" or "left"; with "left", facts that find no row get the ``defaults`` for the
+    dimension's columns, or nulls. With ``null_safe`` a null key matches a null key.
+    """
+
+    dimension: DataFrame
+    on: Sequence[str]
+    how: str = "inner"
+    null_safe: bool = False
+    defaults: Mapping[str, Any] = field(default_factory=dict)
 
 
 def lookup(
@@ -29,32 +54,25 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Add the dimension's other columns to the facts; ``how`` is "inner" or "left".
+    """Add one dimension's other columns to the facts."""
+    return lookup_all(facts, Lookup(dimension, on, how, null_safe))
+
 
-    A dimension whose measured size is within the session's broadcast threshold is broadcast.
-    Otherwise both sides are shuffled, with the facts of hot keys salted over many tasks. The
-    dimension is read twice, so it should be stored or materialized. With ``null_safe`` a null key
-    matches a null key.
+def lookup_all(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Add the other columns of several dimensions to the facts.
+
+    Every join is planned on the facts as given, so looking for hot keys repeats no earlier join.
     """
-    if fits_broadcast(dimension):
-        return _join(facts, F.broadcast(dimension), on, how, null_safe)
-    hot_keys = F.broadcast(_hot_keys(facts, on))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    salted = _join(facts, hot_keys, on, "left", null_safe=True).withColumn(
-        "_salts", F.pmod(F.hash(*map(column, facts.columns)), salts)
-    )
-    copies = _join(dimension, hot_keys, on, "left", null_safe=True).withColumn(
-        "_salts", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return _join(salted, copies, [*on, "_salts"], how, null_safe).drop("_salts")
+    joins = run_together(facts.sparkSession, *[partial(_plan, facts, each) for each in lookups])
+    for join in joins:
+        facts = join(facts)
+    defaults = {name: value for each in lookups for name, value in each.defaults.items()}
+    return facts.fillna(defaults) if defaults else facts
 
 
-def lookup_or_default(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], key: str, default: int
-) -> DataFrame:
-    """Add the dimension's ``key``; facts whose natural key is null or unknown get ``default``."""
-    found = lookup(facts, dimension.select(*on, key), on, "left")
-    return found.withColumn(key, F.coalesce(key, F.lit(default)))
+def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Inner-join a fact to dimensions, each on its first column."""
+    return lookup_all(fact, *[Lookup(each, each.columns[:1]) for each in dimensions])
 
 
 def highest_keys(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
@@ -63,51 +81,67 @@ def highest_keys(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
     return materialize(known.groupBy(natural_key).agg(F.max(key).alias(key)))
 
 
-def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Inner-join a fact to dimensions, each on its first column."""
-    for dimension in dimensions:
-        fact = lookup(fact, dimension, dimension.columns[:1])
-    return fact
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark one side of a join without hot keys for broadcast if its measured size allows it."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame against ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = _parse_bytes(frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if threshold <= 0:
+    """Measure a frame against ``spark.sql.autoBroadcastJoinThreshold``, or 64 MB if it is unset."""
+    settings = frame.sparkSession.conf
+    limit = _parse_bytes(
+        settings.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    )
+    if limit <= 0:
         return False
-    widths = [str(_BYTES_PER_FIELD * len(frame.schema))] + [
-        f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0L)"
-        for field in frame.schema
-        if not isinstance(field.dataType, NumericType)
+    widths = [
+        f"coalesce(octet_length(CAST({quoted(each.name)} AS string)), 0L)"
+        for each in frame.schema
+        if not isinstance(each.dataType, NumericType)
     ]
-    [(size,)] = frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-    return size <= threshold
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(frame.schema)), *widths])
+    [(size,)] = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return size <= limit
 
 
-def _parse_bytes(setting: str) -> int:
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _plan(facts: DataFrame, wanted: Lookup) -> Callable[[DataFrame], DataFrame]:
+    """Choose how to join; the join applies to the facts with any columns added meanwhile."""
+    if fits_broadcast(wanted.dimension):
+        everywhere = replace(wanted, dimension=F.broadcast(wanted.dimension))
+        return lambda rows: _join(rows, everywhere)
+    hot_keys = Lookup(F.broadcast(_hot_keys(facts, wanted.on)), wanted.on, "left", null_safe=True)
+    return lambda rows: _salted_join(rows, wanted, hot_keys)
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """At most ``_MAX_HOT_KEYS`` frequent keys, each with the number of salts that it needs."""
-    tasks = shuffle_tasks(facts.sparkSession)
-    sampled = facts.select(*on).sample(_HOT_KEY_SAMPLE, DEFAULT_SEED)
-    needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
-    frequent = sampled.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
-    hottest = frequent.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    return materialize(
-        hottest.withColumn("_salts", F.least("_salts", F.lit(4 * tasks)).cast("int"))
-    )
+    sampled = facts.select(*map(column, on)).sample(_HOT_KEY_SAMPLE, DEFAULT_SEED)
+    counts = sampled.groupBy(*map(column, on)).agg(F.count("*").alias("_sampled"))
+    needed = F.ceil(F.col("_sampled") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
+    hottest = counts.where(needed > 1).orderBy(F.desc("_sampled")).limit(_MAX_HOT_KEYS)
+    salts = F.least(needed, F.lit(4 * shuffle_tasks(facts.sparkSession))).cast("int")
+    return materialize(hottest.withColumn("_salts", salts).drop("_sampled"))
 
 
-def _join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    """An equi-join that keeps the left side's key columns and column order."""
-    renames = {name: f"_right_{position}" for position, name in enumerate(on)}
-    equals = "<=>" if null_safe else "="
-    condition: Column = F.expr(
-        " AND ".join(f"{quoted(name)} {equals} {other}" for name, other in renames.items())
-    )
-    return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
+def _salted_join(facts: DataFrame, wanted: Lookup, hot_keys: Lookup) -> DataFrame:
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    one_salt = F.pmod(F.hash(column(facts.columns[0])), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = _join(facts, hot_keys).withColumn("_salts", one_salt)
+    copies = _join(wanted.dimension, hot_keys).withColumn("_salts", every_salt)
+    joined = _join(salted, replace(wanted, dimension=copies, on=[*wanted.on, "_salts"]))
+    return joined.drop("_salts")
+
+
+def _join(facts: DataFrame, wanted: Lookup) -> DataFrame:
+    """An equi-join that keeps the facts' key columns and column order."""
+    renames = {name: f"_right_{position}" for position, name in enumerate(wanted.on)}
+    equals = "<=>" if wanted.null_safe else "="
+    condition = " AND ".join(f"{quoted(name)} {equals} {other}" for name, other in renames.items())
+    dimension = wanted.dimension.withColumnsRenamed(renames)
+    return facts.join(dimension, F.expr(condition), wanted.how).drop(*renames.values())
+
+
+def _parse_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -7,21 +7,18 @@ slices that are numbered on their own, and each slice is shifted by the size of
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import local_table
 from tillstar.core.workspace import materialize
-from tillstar.functions.columns import ColumnOrName, column
+from tillstar.functions.columns import ColumnOrName, column, quoted
+from tillstar.operators.relational.lookups import broadcast_if_small
 
 # monotonically_increasing_id() keeps the partition above these bits and a row counter in them.
 _COUNTER_BITS = 33
-# Unique ids that differ only in these low bits share a slice, which bounds its size.
-_ID_SLICE_BITS = 15
-# Up to this many slice sizes are added up in Python; more are added up by Spark.
-_MAX_COLLECTED_SLICES = 10_000
 
 
 def number_rows(
@@ -36,32 +33,63 @@ def number_rows(
     return placed.withColumn(name, in_slice + rows_before + (start_after + 1))
 
 
-def number_by_id(frame: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Add consecutive numbers from 1 in the order of a unique integer id, however sparse.
+def number_distinct(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The distinct combinations of some columns, numbered from 1 in their ascending order."""
+    return number_rows(frame.select(*columns).distinct(), columns, name)
+
 
-    Made for facts: it takes a narrow counting pass and one shuffle, and stores no copy of them.
+@dataclass(frozen=True)
+class IdOrder:
+    """The order of a set of unique integer ids, held as one bit mask per 64 consecutive ids.
+
+    Made for facts: they are numbered by a join with a table up to 64 times shorter, and are
+    neither sorted nor stored for it.
     """
-    sliced = frame.withColumn("_id_slice", F.shiftright(column(id_column), _ID_SLICE_BITS))
-    offsets = _rows_before(materialize(sliced.groupBy("_id_slice").count()))
-    in_slice = F.row_number().over(Window.partitionBy("_id_slice").orderBy(column(id_column)))
-    numbered = sliced.withColumn(name, in_slice).join(offsets, "_id_slice")
-    return numbered.withColumn(name, column(name) + F.col("_before")).drop("_id_slice", "_before")
 
+    id_column: str
+    masks: DataFrame
+
+    @classmethod
+    def of(cls, frame: DataFrame, id_column: str) -> IdOrder:
+        """The order of a frame's ids, from one pass that reads no other column."""
+        ids = quoted(id_column)
+        masks = frame.groupBy(F.expr(f"shiftright({ids}, 6) AS _block")).agg(
+            F.expr(f"bit_or(shiftleft(1L, int({ids} & 63))) AS _mask")
+        )
+        counted = running_totals(masks, ["_block"], _ids_so_far=F.bit_count("_mask"))
+        return cls(id_column, broadcast_if_small(counted))
 
-def running_total(
-    frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
+    def number(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add to rows that have these ids their place in the order, from 1."""
+        ids = quoted(self.id_column)
+        placed = frame.join(self.masks, F.expr(f"shiftright({ids}, 6) = _block"))
+        place = F.expr(f"_ids_so_far + 1 - bit_count(shiftrightunsigned(_mask, int({ids} & 63)))")
+        return placed.withColumn(name, place).drop(*self.masks.columns)
+
+
+def number_by_id(frame: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add consecutive numbers from 1 in the order of a unique integer id, however sparse."""
+    return IdOrder.of(frame, id_column).number(frame, name)
+
+
+def running_totals(
+    frame: DataFrame, order: Sequence[ColumnOrName], **values: ColumnOrName
 ) -> DataFrame:
-    """Add the sum of an integer or decimal column over all rows up to and including each row."""
-    sliced = materialize(
-        frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    )
-    sums = sliced.groupBy("_slice").agg(F.sum(column(value))).collect()
+    """Add, under each name, the sum of an integer or decimal up to and including each row."""
+    sliced = frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(column(value)).over(so_far) + sum_of_earlier(F.col("_slice"), sums)
-    return sliced.withColumn(name, total).drop("_slice")
+    sums = {name: F.sum(column(value)) for name, value in values.items()}
+    summed = materialize(sliced.withColumns({name: sums[name].over(so_far) for name in sums}))
+    slices = summed.groupBy("_slice").agg(*[sums[name].alias(name) for name in sums]).collect()
+
+    def total(name: str) -> Column:
+        per_slice = [(row["_slice"], row[name]) for row in slices]
+        return column(name) + sum_of_earlier(F.col("_slice"), per_slice)
 
+    return summed.withColumns({name: total(name) for name in sums}).drop("_slice")
 
-def sum_of_earlier(slice_number: Column, totals: Iterable[Row]) -> Column:
+
+def sum_of_earlier(slice_number: Column, totals: Iterable[tuple]) -> Column:
     """The sum over all slices before a row's own, given (slice, total) for slices 0, 1, 2..."""
     by_slice = dict(totals)
     earlier = (by_slice.get(number) or 0 for number in range(max(by_slice, default=0)))
@@ -83,14 +111,3 @@ def top_rows_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _rows_before(sizes: DataFrame) -> DataFrame:
-    """For (_id_slice, count) rows, the number of rows in all lower slices."""
-    known = sorted(sizes.take(_MAX_COLLECTED_SLICES + 1))
-    if len(known) > _MAX_COLLECTED_SLICES:
-        totals = running_total(sizes, ["_id_slice"], "count", "through")
-        return totals.selectExpr("_id_slice", "through - count AS _before")
-    starts = accumulate((size for _, size in known), initial=0)
-    rows = [(id_slice, start) for (id_slice, _), start in zip(known, starts, strict=False)]
-    return local_table(sizes.sparkSession, rows, {"_id_slice": "bigint", "_before": "bigint"})

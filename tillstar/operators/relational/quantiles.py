@@ -47,24 +47,28 @@ def box_statistics(values: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def approximate_quartiles(
-    frame: DataFrame, group: str, measures: Sequence[str], rank_error: float = 1e-4
+    frame: DataFrame, group: str, measures: Sequence[str], rank_error: float = 5e-4
 ) -> DataFrame:
     """(group, measure, n, min, q1, median, q3, max) from one pass with mergeable sketches.
 
-    Only the quartiles are estimates; their ranks are off by about ``rank_error * n`` at most.
+    Only the quartiles are estimates; their ranks are off by ``rank_error * n`` at most.
     """
-    values = [column(name).cast("double").alias(name) for name in measures]
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        frame.unpivot([group], values, "measure", "value")
-        .groupBy(group, "measure")
-        .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("min"),
+
+    def summary(measure: str) -> Column:
+        value = column(measure).cast("double")
+        estimates = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("n"),
+            F.min(value).alias("min"),
             *[estimates[position].alias(name) for position, name in enumerate(QUARTILES)],
-            F.max("value").alias("max"),
+            F.max(value).alias("max"),
         )
+
+    summaries = frame.groupBy(column(group)).agg(
+        F.array(*map(summary, measures)).alias("_measures")
     )
+    return summaries.select(column(group), F.inline("_measures"))
 
 
 def _sliced_counts(values: DataFrame, group: str, value: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import replace_once
 from tillstar.errors import InvalidCellsError
 from tillstar.functions.dates import parse_timestamp
 from tillstar.functions.numbers import finite_or_null, parse_number, parse_whole_number
@@ -119,7 +120,7 @@ def coerce_cells(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) ->
         "quantity": lambda name: number_or_zero(name).cast("bigint"),
         "unit_price": number_or_zero,
     }
-    return cells.withColumns({name: parsers[name](name) for name in parsers if name in columns})
+    return replace_once(cells, {name: parsers[name](name) for name in parsers if name in columns})
 
 
 def invalid_cells(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) -> DataFrame:
@@ -141,4 +142,4 @@ def type_cells_strictly(cells: DataFrame, columns: Collection[str] = TYPED_COLUM
     if columns and (examples := invalid_cells(cells, columns).take(_EXAMPLES_IN_ERROR)):
         found = "; ".join(f"row {row}, {name}: {value!r}" for row, name, value in examples)
         raise InvalidCellsError(f"Some cells cannot be typed, such as {found}")
-    return cells.withColumns({name: _STRICT_PARSERS[name](name) for name in columns})
+    return replace_once(cells, {name: _STRICT_PARSERS[name](name) for name in columns})

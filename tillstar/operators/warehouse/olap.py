@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.core.workspace import materialize
 from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
 from tillstar.functions.dates import calendar_periods, quarter_label
 from tillstar.functions.money import exact_sum, sum_to_cents
 from tillstar.operators.relational.numbering import (
     number_rows,
-    running_total,
+    running_totals,
     top_rows,
     top_rows_per_group,
 )
@@ -99,10 +98,11 @@ def sales_cube(facts: DataFrame) -> DataFrame:
 def revenue_concentration(facts: DataFrame) -> DataFrame:
     """All customers ranked by sales, with the share of revenue that they and those above make."""
     sales = F.round(exact_sum("total_sales"), 2).alias("sales")
-    customers = materialize(facts.groupBy("customer_id").agg(sales))
-    ranked = number_rows(customers, [F.desc("sales"), "customer_id"], "rank")
-    revenue = customers.agg(F.sum("sales").cast("double")).scalar()
-    return running_total(ranked, ["rank"], "sales", "sales_so_far").select(
+    customers = facts.groupBy("customer_id").agg(sales)
+    order = [F.desc("sales"), "customer_id"]
+    ranked = running_totals(customers, order, rank=F.lit(1), sales_so_far="sales")
+    revenue = ranked.agg(F.sum("sales").cast("double")).scalar()
+    return ranked.select(
         "customer_id",
         F.col("sales").cast("double").alias("total_sales"),
         "rank",
@@ -110,17 +110,11 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Quarterly partial sums of returns-star facts, with the ``category`` of their product.
-
-    ``categories`` maps the product column that it starts with to a category. The facts are summed
-    before the join, so a best seller brings only a few rows to it.
-    """
-    product = categories.columns[0]
-    totals = facts.groupBy(product, "year", "quarter", "is_return").agg(
+def quarterly_totals(facts: DataFrame, *attributes: str) -> DataFrame:
+    """Returns-star facts summed by quarter and the attributes, with sales and returns apart."""
+    return facts.groupBy(*attributes, "year", "quarter", "is_return").agg(
         F.sum("quantity").alias("quantity"), exact_sum("sales_amount").alias("sales_amount")
     )
-    return totals.join(categories.select(product, "category"), product)
 
 
 def gross_sales_by_category_quarter(facts: DataFrame) -> DataFrame:

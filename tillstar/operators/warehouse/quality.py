@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import stack
 from tillstar.errors import QualityCheckError
+from tillstar.functions.categories import first_match_category
 from tillstar.functions.dates import is_date_key
+from tillstar.functions.money import sum_to_cents
 from tillstar.operators.warehouse.cleaning import (
     ANONYMOUS_CUSTOMER_ID,
+    dated,
     is_valid_sale,
     rejection_reason,
 )
+from tillstar.operators.warehouse.returns_star import with_current_category
 from tillstar.operators.warehouse.trailing_window import TrailingWindow, trailing_windows
+from tillstar.schemas.stars import CUSTOMER_DIM, SALES_FACT
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +88,27 @@ def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(findings)
 
 
+def check_sales_star(star: Mapping[str, DataFrame]) -> DataFrame:
+    """(check_name, violations) for the tables of a sales star, by name; all 0 if it is sound."""
+    facts = star[SALES_FACT.name]
+
+    def check(name: str, rows: DataFrame, violations: str = "count(*)") -> DataFrame:
+        return rows.agg(
+            F.lit(name).alias("check_name"), F.expr(f"bigint({violations}) AS violations")
+        )
+
+    bought = facts.groupBy("customer_key").agg(F.sum("quantity").alias("units"))
+    customers = star[CUSTOMER_DIM.name].join(bought, "customer_key", "left")
+    checks = [
+        check("key_problems", audit_keys(star)),
+        check("line_totals", facts.where("NOT total_sales <=> quantity * unit_price")),
+        check("negative_sales", facts.where("total_sales < 0")),
+        check("customer_totals", customers.where("NOT units <=> customer_total_quantity")),
+        *[check(f"empty_{name}", table, "count(*) = 0") for name, table in star.items()],
+    ]
+    return stack(checks)
+
+
 def reconcile_load(raw_lines: DataFrame, as_of: date) -> DataFrame:
     """Account for every raw line of a sales load on the given current date."""
     [window] = trailing_windows(raw_lines.where(is_valid_sale()), [as_of])
@@ -100,6 +126,20 @@ def load_outcomes(raw_lines: DataFrame, window: TrailingWindow) -> DataFrame:
     )
 
 
+def recategorised_sales(lines: DataFrame) -> DataFrame:
+    """The sales that the returns star books under another category than their own description's.
+
+    The star gives every line of a stock code the code's newest description, so one renaming or
+    stock keeper's note can move a product's whole history. Takes lines cleaned with returns.
+    """
+    facts = dated(with_current_category(lines)).withColumnRenamed("category", "booked_category")
+    described = facts.withColumn("own_category", first_match_category("description"))
+    moved = described.where("own_category != booked_category")
+    return moved.groupBy("stock_code", "own_category", "booked_category").agg(
+        F.count("*").alias("lines"), sum_to_cents("sales_amount").alias("net_sales")
+    )
+
+
 def enforce(checks: Mapping[str, bool], strict: bool = True) -> None:
     """Raise ``QualityCheckError`` naming the checks that failed, or log them if not strict."""
     failed = [name for name, passed in checks.items() if not passed]

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.categories import GIFT_CATEGORIES, first_match_category
 from tillstar.functions.dates import calendar_attributes, date_key, timestamp_literal
-from tillstar.operators.relational.lookups import highest_keys, lookup, lookup_or_default
-from tillstar.operators.relational.numbering import number_by_id, number_rows
+from tillstar.operators.relational.lookups import Lookup, highest_keys, lookup, lookup_all
+from tillstar.operators.relational.numbering import IdOrder, number_distinct, number_rows
 from tillstar.operators.warehouse.cleaning import dated
 from tillstar.operators.warehouse.grouping import dominant_value, product_appearances
 from tillstar.schemas.stars import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES
@@ -53,7 +54,7 @@ def build_calendar_dim(lines: DataFrame) -> DataFrame:
 
 def build_geography_dim(lines: DataFrame) -> DataFrame:
     """Distinct countries, numbered in code point order."""
-    countries = number_rows(lines.select("country").distinct(), ["country"], "geography_key")
+    countries = number_distinct(lines, ["country"], "geography_key")
     return conform(countries, DIM_GEOGRAPHY.schema, _GEOGRAPHY_DEFAULTS)
 
 
@@ -81,14 +82,13 @@ def dominant_countries(lines: DataFrame) -> DataFrame:
     return dominant_value(known, "customer_id", "country", first_seen_by="row_id")
 
 
-def current_categories(
+def with_current_category(
     lines: DataFrame, categories: Mapping[str, str] = GIFT_CATEGORIES
 ) -> DataFrame:
-    """Each stock code with the category of its newest description, as its facts get it."""
-    newest = F.max_by("description", "first_row").alias("description")
-    products = product_appearances(lines).groupBy("stock_code").agg(newest)
-    category = first_match_category("description", categories).alias("category")
-    return products.select("stock_code", category)
+    """Add the ``category`` that the star gives a line: that of its code's newest description."""
+    newest = F.max_by(first_match_category("description", categories), "first_row")
+    products = product_appearances(lines).groupBy("stock_code").agg(newest.alias("category"))
+    return lookup(lines, materialize(products), ["stock_code"])
 
 
 def resolve_keys(
@@ -99,18 +99,13 @@ def resolve_keys(
     Where a dimension has several rows for a stock code, customer or country, the highest key wins.
     Lines with an unknown product or country are dropped; unknown customers become anonymous.
     """
-    products, customers, geographies = run_together(
+    keys = run_together(
         facts.sparkSession,
         lambda: highest_keys(products, "stock_code", "product_key"),
         lambda: highest_keys(customers, "customer_id", "customer_key"),
         lambda: highest_keys(geographies, "country", "geography_key"),
     )
-    facts = lookup(facts.drop("description"), geographies, ["country"])
-    facts = lookup(facts.drop("country"), products, ["stock_code"])
-    facts = lookup_or_default(
-        facts.drop("stock_code"), customers, ["customer_id"], "customer_key", ANONYMOUS_CUSTOMER_KEY
-    )
-    return facts.withColumn("date_key", date_key("invoice_date"))
+    return _with_keys(facts, *keys)
 
 
 def build_returns_star(
@@ -119,25 +114,48 @@ def build_returns_star(
     categories: Mapping[str, str] = GIFT_CATEGORIES,
 ) -> dict[str, DataFrame]:
     """The four dimensions and the fact, by table name. ``loaded_at`` defaults to now, in UTC."""
-    facts, products, customers, geographies = run_together(
+    order, products, customers, geographies = run_together(
         lines.sparkSession,
-        lambda: number_by_id(dated(lines), "row_id", "fact_sales_key"),
+        lambda: IdOrder.of(dated(lines), "row_id"),
         lambda: build_product_catalog(lines, categories),
         lambda: _number_customers(lines),
         lambda: build_geography_dim(lines),
     )
-    loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    facts = resolve_keys(facts, products, customers, geographies)
-    facts = facts.withColumn("load_timestamp", timestamp_literal(loaded_at))
+    newest_products = highest_keys(products, "stock_code", "product_key")
+    keyed, located = run_together(
+        lines.sparkSession,
+        lambda: _with_keys(dated(lines), newest_products, customers, geographies),
+        lambda: _locate_customers(customers, geographies),
+    )
+    load_time = timestamp_literal(loaded_at or datetime.now(timezone.utc).replace(tzinfo=None))
+    facts = order.number(keyed, "fact_sales_key").withColumn("load_timestamp", load_time)
     return {
         DIM_DATE.name: build_calendar_dim(lines),
         DIM_GEOGRAPHY.name: geographies,
         DIM_PRODUCT.name: products,
-        DIM_CUSTOMER.name: _locate_customers(customers, geographies),
+        DIM_CUSTOMER.name: located,
         FACT_SALES.name: conform(facts, FACT_SALES.schema),
     }
 
 
+def _with_keys(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, geographies: DataFrame
+) -> DataFrame:
+    """Look the keys up in dimensions that have one row per stock code, customer and country."""
+    keyed = lookup_all(
+        facts,
+        Lookup(geographies.select("country", "geography_key"), ["country"]),
+        Lookup(products.select("stock_code", "product_key"), ["stock_code"]),
+        Lookup(
+            customers.select("customer_id", "customer_key"),
+            ["customer_id"],
+            "left",
+            defaults={"customer_key": ANONYMOUS_CUSTOMER_KEY},
+        ),
+    )
+    return keyed.withColumn("date_key", date_key("invoice_date"))
+
+
 def _number_customers(lines: DataFrame) -> DataFrame:
     return number_rows(dominant_countries(lines), ["customer_id"], "customer_key")
 

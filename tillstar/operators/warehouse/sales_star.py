@@ -15,8 +15,8 @@ from tillstar.core.frames import conform
 from tillstar.core.session import run_together
 from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
 from tillstar.functions.dates import calendar_attributes, date_key
-from tillstar.operators.relational.lookups import lookup
-from tillstar.operators.relational.numbering import number_by_id, number_rows
+from tillstar.operators.relational.lookups import Lookup, lookup_all
+from tillstar.operators.relational.numbering import IdOrder, number_distinct, number_rows
 from tillstar.operators.warehouse.cleaning import known_customers
 from tillstar.operators.warehouse.grouping import dominant_value, sales_totals
 from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, TIME_DIM
@@ -67,24 +67,24 @@ def build_time_dim(lines: DataFrame) -> DataFrame:
 
 def build_sales_fact(lines: DataFrame) -> DataFrame:
     """The fact alone, with the keys that the dimensions would give it but without their totals."""
-    customers = known_customers(lines).select("customer_id").distinct()
-    return _resolve_keys(
-        *run_together(
-            lines.sparkSession,
-            lambda: _number_facts(lines),
-            lambda: number_rows(customers, ["customer_id"], "customer_key"),
-            lambda: number_rows(lines.select(*_PRODUCT).distinct(), _PRODUCT, "product_key"),
-        )
+    facts = known_customers(lines)
+    order, customers, products = run_together(
+        lines.sparkSession,
+        lambda: IdOrder.of(facts, "row_id"),
+        lambda: number_distinct(facts, ["customer_id"], "customer_key"),
+        lambda: number_distinct(lines, _PRODUCT, "product_key"),
     )
+    return _with_keys(facts, order, customers, products)
 
 
 def build_sales_star(
     lines: DataFrame, keywords: Sequence[str] = ELECTRONICS_KEYWORDS
 ) -> dict[str, DataFrame]:
     """The three dimensions and the fact, by table name."""
-    facts, customer_dim, product_dim = run_together(
+    facts = known_customers(lines)
+    order, customer_dim, product_dim = run_together(
         lines.sparkSession,
-        lambda: _number_facts(lines),
+        lambda: IdOrder.of(facts, "row_id"),
         lambda: build_customer_dim(lines),
         lambda: build_product_dim(lines, keywords),
     )
@@ -94,16 +94,16 @@ def build_sales_star(
         CUSTOMER_DIM.name: customer_dim,
         PRODUCT_DIM.name: product_dim,
         TIME_DIM.name: build_time_dim(lines),
-        SALES_FACT.name: _resolve_keys(facts, customers, products),
+        SALES_FACT.name: _with_keys(facts, order, customers, products),
     }
 
 
-def _number_facts(lines: DataFrame) -> DataFrame:
-    return number_by_id(known_customers(lines), "row_id", "fact_id")
-
-
-def _resolve_keys(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _with_keys(
+    facts: DataFrame, order: IdOrder, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     # Products come first so that the wide text columns pass through at most one shuffled join.
-    facts = lookup(facts, products, _PRODUCT, null_safe=True).drop(*_PRODUCT)
-    facts = lookup(facts, customers, ["customer_id"])
-    return conform(facts.withColumn("date_key", date_key("invoice_date")), SALES_FACT.schema)
+    keyed = lookup_all(
+        facts, Lookup(products, _PRODUCT, null_safe=True), Lookup(customers, ["customer_id"])
+    )
+    numbered = order.number(keyed, "fact_id")
+    return conform(numbered.withColumn("date_key", date_key("invoice_date")), SALES_FACT.schema)

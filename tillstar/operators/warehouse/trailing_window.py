@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillstar.functions.dates import timestamp_literal
 # The length of the window, and the age beyond which data counts as stale.
 WINDOW_DAYS = 365
 STALE_AFTER_DAYS = 30
+_RECENT_DAYS = 90
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,25 @@ def trailing_windows(
     A window ends at midnight of its date. If the newest line is stale by then, it ends at midnight
     of that line's day instead, which leaves out the rest of that day. A window that would be empty
     keeps all lines and starts on the earliest day.
+
+    The last few months nearly always settle all this, so older files are read only if they do not.
     """
-    [(first_day, last_day)] = lines.selectExpr(
-        "to_date(min(invoice_date))", "to_date(max(invoice_date))"
-    ).collect()
+    recently = timestamp_literal(min(as_of_dates) - timedelta(days=_RECENT_DAYS))
+    recent_days = _first_and_last_day(lines.where(F.col("invoice_date") >= recently))
+
+    @cache
+    def older_days() -> list[date]:
+        return _first_and_last_day(lines.where(F.col("invoice_date") < recently))
 
     def window_for(as_of: date) -> TrailingWindow:
-        is_stale = last_day is not None and (as_of - last_day).days > stale_after_days
-        end = last_day if is_stale else as_of
+        newest = max(recent_days or older_days(), default=as_of)
+        end = newest if (as_of - newest).days > stale_after_days else as_of
         window = TrailingWindow(as_of, end - timedelta(days=days), end)
-        if lines.where(window.contains()).isEmpty():
-            return TrailingWindow(as_of, first_day, end, keeps_all=True)
-        return window
+        holds_known_day = any(window.start <= day < end for day in recent_days)
+        if holds_known_day or not lines.where(window.contains()).isEmpty():
+            return window
+        earliest = min(older_days() or recent_days, default=None)
+        return TrailingWindow(as_of, earliest, end, keeps_all=True)
 
     return [window_for(as_of) for as_of in as_of_dates]
 
@@ -83,3 +92,9 @@ def describe_windows(lines: DataFrame, windows: Sequence[TrailingWindow]) -> Dat
 
     summaries = lines.agg(F.array(*map(summary, windows)).alias("windows"))
     return summaries.select(F.inline("windows"))
+
+
+def _first_and_last_day(lines: DataFrame) -> list[date]:
+    """Empty if there are no lines."""
+    [days] = lines.selectExpr("to_date(min(invoice_date))", "to_date(max(invoice_date))").collect()
+    return [day for day in days if day is not None]

@@ -69,7 +69,7 @@ def evaluate_tree(samples: Samples, folder: str, max_depth: int = DEFAULT_DEPTH)
 
 def train_and_store_tree(
     samples: Samples, model_folder: str, max_depth: int = DEFAULT_DEPTH
-) -> None:
+) -> DecisionTree:
     """Fit the ``scaling`` and a ``tree`` on all complete samples and store both as tables."""
     spark, complete = samples.spark, samples.complete()
     scaling = MinMaxScaling.fit(complete)
@@ -79,6 +79,7 @@ def train_and_store_tree(
         lambda: write_parquet(scaling.to_table(spark), f"{model_folder}/scaling"),
         lambda: write_parquet(tree.to_table(spark), f"{model_folder}/tree"),
     )
+    return tree
 
 
 def predict_with_stored_tree(samples: Samples, model_folder: str, output: str) -> DataFrame:

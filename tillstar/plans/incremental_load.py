@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import conform, local_table
+from tillstar.core.frames import local_table
 from tillstar.functions.money import EXACT_AMOUNT, exact_sum, to_cents
 from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, dated
 from tillstar.operators.warehouse.olap import with_periods
@@ -85,15 +85,14 @@ class IncrementalLoad:
 
     def _months_after(self, batch: int) -> DataFrame:
         """The new totals of the months that a batch touches. They stay unrounded in storage."""
-        arrived = with_periods(self._facts.read_batches([batch])).withColumnsRenamed(
-            {"is_return": "return_lines", "sales_amount": "net_sales"}
+        arrived = with_periods(self._facts.read_batches([batch])).groupBy(*_MONTH)
+        added = arrived.agg(
+            F.count("*").alias("lines"),
+            F.sum("is_return").alias("return_lines"),
+            exact_sum("sales_amount").alias("net_sales"),
+            F.lit(True).alias("touched"),
         )
-        arrived = conform(arrived, _TOTALS, {"lines": 1}).withColumn("touched", F.lit(True))
         stored = self._totals.read(batch - 1).withColumn("touched", F.lit(False))
-        merged = arrived.unionByName(stored).groupBy(*_MONTH)
-        return merged.agg(
-            F.sum("lines").alias("lines"),
-            F.sum("return_lines").alias("return_lines"),
-            exact_sum("net_sales").alias("net_sales"),
-            F.bool_or("touched").alias("touched"),
-        ).where("touched")
+        sums = [F.sum(name).alias(name) for name in _TOTALS if name not in _MONTH]
+        merged = added.unionByName(stored).groupBy(*_MONTH)
+        return merged.agg(*sums, F.bool_or("touched").alias("touched")).where("touched")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillstar.core.frames import counts_table
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, dated
 from tillstar.operators.warehouse.dimension_updates import (
     MERGED_PRODUCTS,
@@ -19,10 +20,9 @@ from tillstar.operators.warehouse.returns_star import resolve_keys
 from tillstar.schemas.inputs import RETURNS_FACT
 from tillstar.schemas.stars import Table
 from tillstar.sources.batch_tables import VersionedTable
+from tillstar.sources.exports import write_json
 from tillstar.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 # Appended facts are identified by their source row, which needs no knowledge of earlier loads.
 APPENDED_FACTS = Table(
     "appended_facts",
@@ -78,17 +78,25 @@ def append_resolved_lines(
     geographies: DataFrame,
     location: str,
 ) -> AppendResult:
-    """Append the lines that find their product and geography in existing dimensions."""
-    warehouse = Warehouse(raw_lines.sparkSession, location, [APPENDED_FACTS])
-    facts = dated(clean_lines_with_returns(raw_lines))
-    before = sum(warehouse.row_counts().values())
+    """Append the new lines that find their product and geography in existing dimensions.
+
+    Lines that are already stored are skipped, so a rerun adds nothing. How many were appended and
+    how many dropped as unresolved is also written to ``last_append`` as JSON.
+    """
+    spark = raw_lines.sparkSession
+    warehouse = Warehouse(spark, location, [APPENDED_FACTS])
+    facts, before = dated(clean_lines_with_returns(raw_lines)), 0
+    if warehouse.has(APPENDED_FACTS):
+        stored = warehouse.read(APPENDED_FACTS)
+        facts, before = materialize(facts.join(stored, "row_id", "left_anti")), stored.count()
     offered, _ = run_together(
-        warehouse.spark,
+        spark,
         facts.count,
         lambda: warehouse.append(
             APPENDED_FACTS, resolve_keys(facts, products, customers, geographies)
         ),
     )
-    appended = sum(warehouse.row_counts().values()) - before
-    logger.info("Appended %d lines and dropped %d as unresolved", appended, offered - appended)
-    return AppendResult(warehouse.read(APPENDED_FACTS), appended, offered - appended)
+    appended = warehouse.read(APPENDED_FACTS).count() - before
+    counts = {"appended": appended, "unresolved": offered - appended}
+    write_json(counts_table(spark, counts), f"{location}/last_append")
+    return AppendResult(warehouse.read(APPENDED_FACTS), **counts)

@@ -15,12 +15,26 @@ from tillstar.operators.warehouse import olap
 from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, type_cells_strictly
 from tillstar.operators.warehouse.quality import check_facts
 from tillstar.operators.warehouse.returns_star import build_returns_star
-from tillstar.schemas.stars import DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES, RETURNS_STAR
+from tillstar.schemas.stars import (
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCT,
+    FACT_SALES,
+    RETURNS_STAR,
+    Table,
+)
 from tillstar.sources.exports import write_csv
 from tillstar.sources.invoices import read_invoice_lines
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
 
+# Each dimension's key and the attributes that the reports group by.
+_ATTRIBUTES = {
+    DIM_DATE.name: ("date_key", "year", "quarter"),
+    DIM_GEOGRAPHY.name: ("geography_key", "country"),
+    DIM_PRODUCT.name: ("product_key", "category"),
+}
+
 
 @dataclass(frozen=True)
 class ReturnsReports:
@@ -30,37 +44,39 @@ class ReturnsReports:
 
     def gross_sales(self) -> DataFrame:
         """Sales before returns by quarter and category."""
-        return olap.gross_sales_by_category_quarter(self._totals_by_category())
+        return olap.gross_sales_by_category_quarter(self._facts_with(DIM_DATE, DIM_PRODUCT))
 
     def return_rates(self) -> DataFrame:
         """Returned over sold units by category."""
-        return olap.return_rate_by_category(self._totals_by_category())
+        return olap.return_rate_by_category(self._facts_with(DIM_PRODUCT))
 
     def net_sales(self) -> DataFrame:
         """Sales net of returns by country and quarter."""
-        countries = self.warehouse.read(DIM_GEOGRAPHY).select("geography_key", "country")
-        return olap.net_sales_by_geography(star_join(self._facts_with_periods(), countries))
+        return olap.net_sales_by_geography(self._facts_with(DIM_DATE, DIM_GEOGRAPHY))
 
     def quality(self) -> DataFrame:
         """The stored fact's amount, null-key and return-flag violations."""
         return check_facts(self.warehouse.read(FACT_SALES))
 
     def export(self, folder: str) -> None:
-        """Write all four as CSV."""
+        """Write all four as CSV. The first three share one join and one pass over the fact."""
+        facts = self._facts_with(DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT)
+        totals = materialize(olap.quarterly_totals(facts, "country", "category"))
         run_together(
             self.warehouse.spark,
-            lambda: write_csv(self.gross_sales(), f"{folder}/gross_sales"),
-            lambda: write_csv(self.return_rates(), f"{folder}/return_rates"),
-            lambda: write_csv(self.net_sales(), f"{folder}/net_sales"),
+            lambda: write_csv(
+                olap.gross_sales_by_category_quarter(totals), f"{folder}/gross_sales"
+            ),
+            lambda: write_csv(olap.return_rate_by_category(totals), f"{folder}/return_rates"),
+            lambda: write_csv(olap.net_sales_by_geography(totals), f"{folder}/net_sales"),
             lambda: write_csv(self.quality(), f"{folder}/quality"),
         )
 
-    def _facts_with_periods(self) -> DataFrame:
-        periods = self.warehouse.read(DIM_DATE).select("date_key", "year", "quarter")
-        return star_join(self.warehouse.read(FACT_SALES), periods)
-
-    def _totals_by_category(self) -> DataFrame:
-        return olap.totals_by_category(self._facts_with_periods(), self.warehouse.read(DIM_PRODUCT))
+    def _facts_with(self, *dimensions: Table) -> DataFrame:
+        described = [
+            self.warehouse.read(each).select(*_ATTRIBUTES[each.name]) for each in dimensions
+        ]
+        return star_join(self.warehouse.read(FACT_SALES), *described)
 
 
 def load_returns_star(

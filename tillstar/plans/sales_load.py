@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import local_table
+from tillstar.core.frames import counts_table
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.operators.warehouse.cleaning import clean_sales_lines, coerce_cells, is_valid_sale
@@ -90,4 +90,4 @@ def refresh_sales_star(
     enforce(
         {f"{table.name} has rows": counts[name] > 0 for name, table in _DIMENSIONS.items()}, strict
     )
-    return local_table(spark, [list(counts.values())], dict.fromkeys(counts, "bigint"))
+    return counts_table(spark, counts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstar.core.session import run_together
-from tillstar.operators.associations.invoice_mining import SEGMENTS, segment_customers
+from tillstar.operators.associations.segments import SEGMENTS, segment_customers
 from tillstar.operators.warehouse.cleaning import clean_sales_lines
 from tillstar.sources.exports import write_csv, write_parquet
 

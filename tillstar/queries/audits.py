@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tillstar.core.frames import stack
 from tillstar.operators.features.profiling import missing_counts
 from tillstar.operators.relational.quantiles import box_statistics
-from tillstar.operators.warehouse.quality import audit_keys, check_facts, reconcile_load
+from tillstar.operators.warehouse.quality import (
+    audit_keys,
+    check_facts,
+    recategorised_sales,
+    reconcile_load,
+)
 from tillstar.queries import inputs
 from tillstar.sources.datasets import dataset_table
 
@@ -40,6 +45,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_load(inputs.raw_lines(spark, data_dir), inputs.REPORTING_DATE)
 
 
+def recategorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock codes whose newest description moves earlier sales to another category."""
+    return recategorised_sales(inputs.history_lines(spark, data_dir))
+
+
 def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price quartiles and the number of prices far enough out to be mistyped."""
     boxes = box_statistics(inputs.sales_lines(spark, data_dir), "stock_code", "unit_price")

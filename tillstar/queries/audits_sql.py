@@ -1,6 +1,7 @@
 """What the queries of ``audits`` return, in DuckDB's SQL."""
 
-from tillstar.queries.inputs_sql import SALES_FACTS, SALES_LINES
+from tillstar.queries.inputs_sql import SALES_FACTS, SALES_LINES, cents
+from tillstar.queries.returns_sql import DIMENSIONS, GIFT_CATEGORY
 from tillstar.schemas.inputs import DATASET_TABLES
 
 BAD_AMOUNT = (
@@ -82,6 +83,14 @@ SELECT outcome, count(*) AS lines, sum(coalesce(quantity, 0))::BIGINT AS units
 FROM outcomes GROUP BY outcome
 """
 
+RECATEGORISED_PRODUCTS = f"""
+WITH {DIMENSIONS}
+SELECT stock_code, {GIFT_CATEGORY} AS own_category, category AS booked_category,
+       count(*) AS lines, {cents("sales_amount")} AS net_sales
+FROM returns_facts JOIN newest_products USING (stock_code)
+WHERE own_category != booked_category GROUP BY ALL
+"""
+
 PRODUCT_PRICE_OUTLIERS = f"""
 WITH {SALES_LINES},
 prices AS (SELECT stock_code, unit_price AS value FROM sales_lines),

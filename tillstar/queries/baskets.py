@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.core.workspace import new_folder
-from tillstar.operators.associations import invoice_mining, rules
+from tillstar.operators.associations import invoice_mining, rules, segments
 from tillstar.operators.associations import baskets as itemsets
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.queries import inputs
@@ -79,4 +79,4 @@ def rule_stability_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that most set each customer segment's invoices apart from the others'."""
     lines = inputs.sales_lines(spark, data_dir)
-    return invoice_mining.distinctive_rules(lines, invoice_mining.segment_customers(lines))
+    return segments.distinctive_rules(lines, segments.segment_customers(lines))

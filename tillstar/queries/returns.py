@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.core.workspace import new_folder
 from tillstar.operators.warehouse import olap, returns_star
+from tillstar.operators.warehouse.cleaning import dated
 from tillstar.plans import maintenance
 from tillstar.plans.incremental_load import IncrementalLoad
 from tillstar.plans.returns_load import load_returns_star
@@ -48,12 +49,12 @@ def returns_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_sales_by_category_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales before returns by quarter and product category."""
-    return olap.gross_sales_by_category_quarter(_totals_by_category(spark, data_dir))
+    return olap.gross_sales_by_category_quarter(_facts_with_category(spark, data_dir))
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned against sold units for each product category."""
-    return olap.return_rate_by_category(_totals_by_category(spark, data_dir))
+    return olap.return_rate_by_category(_facts_with_category(spark, data_dir))
 
 
 def net_sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +108,6 @@ def fact_incremental_load(spark: SparkSession, data_dir: str, batches: int = 3)
     return load.monthly_totals()
 
 
-def _totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    categories = returns_star.current_categories(inputs.history_lines(spark, data_dir))
-    return olap.totals_by_category(inputs.flat_returns_facts(spark, data_dir), categories)
+def _facts_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = returns_star.with_current_category(inputs.history_lines(spark, data_dir))
+    return olap.with_periods(dated(lines))

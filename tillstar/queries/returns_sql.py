@@ -4,7 +4,12 @@ from tillstar.queries.inputs_sql import RETURNS_FACTS, cents, date_key
 
 _AMOUNT = cents("sales_amount")
 
-_DIMENSIONS = f"""{RETURNS_FACTS},
+GIFT_CATEGORY = """CASE
+    WHEN description ILIKE '%mug%' THEN 'Mugs' WHEN description ILIKE '%bag%' THEN 'Bags'
+    WHEN description ILIKE '%card%' THEN 'Cards' WHEN description ILIKE '%candle%' THEN 'Candles'
+    ELSE 'Other' END"""
+
+DIMENSIONS = f"""{RETURNS_FACTS},
 days AS (
     SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY))
            ::DATE AS full_date
@@ -16,10 +21,7 @@ geographies AS (
 ),
 products AS (
     SELECT row_number() OVER (ORDER BY min(row_id)) AS product_key, stock_code, description,
-           CASE WHEN description ILIKE '%mug%' THEN 'Mugs'
-                WHEN description ILIKE '%bag%' THEN 'Bags'
-                WHEN description ILIKE '%card%' THEN 'Cards'
-                WHEN description ILIKE '%candle%' THEN 'Candles' ELSE 'Other' END AS category
+           {GIFT_CATEGORY} AS category
     FROM history_lines GROUP BY stock_code, description
 ),
 newest_products AS (
@@ -35,7 +37,7 @@ customers AS (
 )"""
 
 RETURNS_STAR_LOAD = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT 'dim_date' AS table_name, count(*) AS row_count FROM days
 UNION ALL SELECT 'dim_geography', count(*) FROM geographies
 UNION ALL SELECT 'dim_product', count(*) FROM products
@@ -44,7 +46,7 @@ UNION ALL SELECT 'fact_sales', count(*) FROM returns_facts
 """
 
 CALENDAR_DIM = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT {date_key("full_date")} AS date_key, full_date, day(full_date)::INT AS day,
        month(full_date)::INT AS month, monthname(full_date) AS month_name,
        quarter(full_date)::INT AS quarter, year(full_date)::INT AS year,
@@ -53,10 +55,10 @@ SELECT {date_key("full_date")} AS date_key, full_date, day(full_date)::INT AS da
 FROM days
 """
 
-GEOGRAPHY_DIM = f"WITH {_DIMENSIONS} SELECT *, NULL::VARCHAR AS region FROM geographies"
+GEOGRAPHY_DIM = f"WITH {DIMENSIONS} SELECT *, NULL::VARCHAR AS region FROM geographies"
 
 CUSTOMER_GEOGRAPHY_DIM = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT customer_key, customer_id, customer_name, NULL::VARCHAR AS gender, NULL::INT AS birth_year,
        geography_key, NULL::INT AS customer_since_date_key, 'Retail' AS segment
 FROM (SELECT customer_key, customer_id, NULL::VARCHAR AS customer_name, geography_key
@@ -65,14 +67,14 @@ FROM (SELECT customer_key, customer_id, NULL::VARCHAR AS customer_name, geograph
 """
 
 PRODUCT_CATALOG_DIM = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT *, NULL::VARCHAR AS subcategory, 'each' AS unit_of_measure,
        NULL::INT AS first_sale_date_key, 1 AS is_active
 FROM products
 """
 
 RETURNS_FACT_WITHOUT_LOAD_TIME = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT row_number() OVER (ORDER BY row_id) AS fact_sales_key,
        {date_key("invoice_date")} AS date_key,
        product_key, coalesce(customer_key, 0) AS customer_key, geography_key, invoice_no, quantity,
@@ -82,13 +84,13 @@ LEFT JOIN customers USING (customer_id)
 """
 
 GROSS_SALES_BY_CATEGORY_QUARTER = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT year, quarter, category, {_AMOUNT} AS total_sales
 FROM returns_facts JOIN newest_products USING (stock_code) WHERE is_return = 0 GROUP BY ALL
 """
 
 RETURN_RATE_BY_CATEGORY = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT *, ((units_returned::HUGEINT * 20000 + units_sold) // (2 * nullif(units_sold, 0))) / 10000
           AS return_rate
 FROM (SELECT category, sum(greatest(-quantity, 0))::BIGINT AS units_returned,
@@ -128,7 +130,7 @@ LEFT JOIN (SELECT customer_id, max(customer_key) AS customer_key FROM stored_cus
 """
 
 PRODUCT_DIM_MERGE = f"""
-WITH {_DIMENSIONS}
+WITH {DIMENSIONS}
 SELECT DISTINCT *, 'kept' AS action FROM stored_products
 UNION ALL
 SELECT (SELECT coalesce(max(product_key), 0) FROM stored_products)
@@ -138,7 +140,7 @@ FROM products ANTI JOIN stored_products USING (stock_code, description)
 """
 
 CUSTOMER_DIM_UPSERT = f"""
-WITH {_DIMENSIONS},
+WITH {DIMENSIONS},
 arrivals AS (
     SELECT customer_id, geography_key AS new_key
     FROM customers LEFT JOIN ({_STORED_GEOGRAPHY_KEYS}) USING (country)

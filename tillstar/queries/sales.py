@@ -11,6 +11,7 @@ from tillstar.functions.categories import keyword_category
 from tillstar.operators.features.profiling import approximate_product_reach
 from tillstar.operators.relational.quantiles import approximate_quartiles
 from tillstar.operators.warehouse import olap, sales_star
+from tillstar.operators.warehouse.quality import check_sales_star
 from tillstar.operators.warehouse.trailing_window import describe_windows, trailing_windows
 from tillstar.plans.sales_load import load_sales_star, load_sales_star_from_workbooks
 from tillstar.plans.sales_reports import HOME_COUNTRY, SalesReports
@@ -57,6 +58,11 @@ def sales_olap_report(spark: SparkSession, data_dir: str, country: str = HOME_CO
     return reports.checked_overview(country, strict=False)
 
 
+def sales_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales star, then count its broken keys, inconsistent totals and empty tables."""
+    return check_sales_star(_stored_star(spark, data_dir).read_star())
+
+
 def warehouse_sql(
     spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, category: str = "Electronics"
 ) -> DataFrame:

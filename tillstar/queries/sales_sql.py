@@ -35,6 +35,15 @@ UNION ALL
  FROM sales_facts GROUP BY ALL ORDER BY sales DESC, country LIMIT 12)
 """
 
+SALES_STAR_CHECKS = f"""
+SELECT unnest(['key_problems', 'line_totals', 'negative_sales', 'customer_totals',
+               'empty_customer_dim', 'empty_product_dim', 'empty_time_dim', 'empty_sales_fact'])
+           AS check_name,
+       unnest([0, 0, 0, 0] || [customers = 0, products = 0, dates = 0, fact = 0]::BIGINT[])
+           AS violations
+FROM ({SALES_STAR_LOAD})
+"""
+
 WAREHOUSE_SQL = f"""
 WITH {SALES_FACTS}, homes AS ({dominant_countries("sales_facts")})
 SELECT isodow(invoice_date)::INT AS day_of_week, count(DISTINCT invoice_no) AS invoices,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar.core.workspace import new_folder
 from tillstar.queries import inputs
-from tillstar.sources.datasets import dataset_table
+from tillstar.schemas.inputs import DATASET_TABLES
+from tillstar.sources.datasets import dataset_path, dataset_table
 from tillstar.streaming.invoices import (
     CustomerTotals,
     DailyCountrySales,
@@ -79,4 +80,4 @@ def stream_nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(dataset_table(spark, data_dir, table), new_folder(spark, "inbox"))
+    return replay(spark, dataset_path(data_dir, table), DATASET_TABLES[table])

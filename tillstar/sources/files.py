@@ -39,6 +39,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(hadoop_path) or []]
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files of zero bytes in a folder, or of the single file at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path)
+    return [each.getPath().getName() for each in entries if not each.getLen() and each.isFile()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)

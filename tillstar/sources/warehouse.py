@@ -55,6 +55,11 @@ class Warehouse:
         schema = {**table.schema, "month_key": "int"} if table.by_month else table.schema
         return self.spark.read.schema(ddl(schema)).parquet(self.path(table))
 
+    def read_star(self) -> dict[str, DataFrame]:
+        """All tables by name; raises ``MissingInputError`` if one is not stored."""
+        self.require(*self.tables)
+        return {table.name: self.read(table) for table in self.tables}
+
     def read_all_columns(self, table: Table) -> DataFrame:
         """A stored table with whatever columns its files have, declared or not."""
         return self.spark.read.parquet(self.path(table))
@@ -114,9 +119,11 @@ class Warehouse:
         rows = conform(rows, table.schema)
         folders = ["month_key"] if table.by_month else []
         if table.by_month:
-            # Rebalancing gathers each month but splits a busy one over as many tasks as it needs.
-            rows = rows.selectExpr("*", "CAST(date_key DIV 100 AS int) AS month_key")
-            rows = rows.hint("rebalance", "month_key")
+            # Rebalancing gathers ten days at a time but splits busy ones over several tasks.
+            rows = rows.selectExpr(
+                "*", "int(date_key DIV 100) AS month_key", "date_key DIV 10 AS _period"
+            )
+            rows = rows.hint("rebalance", "_period").drop("_period")
         writer = rows.sortWithinPartitions(*folders, *table.sort_by).write
         for name in table.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)

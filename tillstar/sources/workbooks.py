@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
+import fnmatch
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,18 +10,19 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstar.core.frames import local_table
+from tillstar.core.frames import conform, local_table
+from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.errors import UnreadableWorkbookError
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema, ddl
 from tillstar.schemas.inputs import REQUIRED_HEADERS, SHEET_HEADERS
-from tillstar.sources.files import qualified, require_input
+from tillstar.sources.files import empty_files, qualified, require_input
 from tillstar.sources.xlsx import read_first_sheet
 
 BINARY_FILE: Schema = {
@@ -114,8 +115,13 @@ def parse_workbooks(uploads: DataFrame) -> Workbooks:
 def read_workbook_folder(spark: SparkSession, folder: str) -> Workbooks:
     """Parse every .xlsx file of a folder, or a single file, once."""
     require_input(spark, folder)
-    uploads = as_uploads(_binary_files(spark, folder)).unionByName(empty_uploads(spark, folder))
-    return Workbooks(materialize(parse_workbooks(uploads).parsed))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN).load(folder)
+    parsed, empty = run_together(
+        spark,
+        lambda: materialize(parse_workbooks(as_uploads(files)).parsed.hint("rebalance")),
+        lambda: empty_workbooks(spark, folder),
+    )
+    return Workbooks(parsed.unionByName(empty.parsed))
 
 
 def as_uploads(binary_files: DataFrame) -> DataFrame:
@@ -123,16 +129,16 @@ def as_uploads(binary_files: DataFrame) -> DataFrame:
 
     The id is the number that the file's name starts with, or null if there is none.
     """
-    return binary_files.select(*_upload_columns(F.col("_metadata.file_name"), F.col("content")))
+    # Spark reports names percent-encoded, where "+" is itself and not a space.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return _with_workbook_id(binary_files.selectExpr(name, "content AS file_bytes"))
 
 
-def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files of zero bytes, which Spark lists but leaves out of every scan."""
-    files = _binary_files(spark, folder)
-    names = [(posixpath.basename(path),) for path in files.inputFiles()]
-    scanned = files.select(F.col("_metadata.file_name").alias("name"))
-    skipped = local_table(spark, names, {"name": "string"}).join(scanned, "name", "left_anti")
-    return skipped.select(*_upload_columns(F.col("name"), F.lit(b"")))
+def empty_workbooks(spark: SparkSession, folder: str) -> Workbooks:
+    """The folder's workbooks of zero bytes, which Spark leaves out of every scan."""
+    names = fnmatch.filter(empty_files(spark, folder), WORKBOOK_PATTERN)
+    files = _with_workbook_id(local_table(spark, zip(names), {"file_name": "string"}))
+    return Workbooks(conform(files, _PARSED, {**dict.fromkeys(_PARSED), "error": "empty file"}))
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
@@ -156,15 +162,9 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN).load(folder)
-
-
-def _upload_columns(encoded_name: Column, content: Column) -> list[Column]:
-    # Spark reports names percent-encoded, where "+" is itself and not a space.
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    workbook_id = F.regexp_extract(name, r"^-?[0-9]+", 0).try_cast("bigint")
-    return [workbook_id.alias("workbook_id"), name.alias("file_name"), content.alias("file_bytes")]
+def _with_workbook_id(files: DataFrame) -> DataFrame:
+    leading_number = F.regexp_extract("file_name", r"^-?[0-9]+", 0).try_cast("bigint")
+    return files.select(leading_number.alias("workbook_id"), "*")
 
 
 def _each_upload(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -9,8 +9,10 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 from tillstar.functions.text import WHITE_SPACE
 
@@ -19,6 +21,7 @@ _EPOCH_1900 = datetime(1899, 12, 30)
 _EPOCH_1904 = datetime(1904, 1, 1)
 # Excel writes control characters, and an underscore that would look like one, as _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_CHUNK_BYTES = 1 << 16
 
 Cell = str | int | float
 
@@ -37,18 +40,19 @@ def read_first_sheet(content: bytes, headers: Sequence[str], date_header: str) -
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings, epoch = _open_workbook(archive)
-        positions: dict[Cell, int] = {}
-        rows = []
+        positions: dict[str, int] = {}
+        layout, rows = [], []
         for number, cells in _rows(archive, sheet_part, strings):
             if number == 1:
                 for position, title in sorted(cells.items()):
                     positions.setdefault(str(title).strip(WHITE_SPACE), position)
+                layout = [
+                    (positions.get(name), epoch if name == date_header else None)
+                    for name in headers
+                ]
                 continue
-            texts = [
-                _as_text(cells.get(positions.get(header)), epoch if header == date_header else None)
-                for header in headers
-            ]
-            if any(text is not None for text in texts):
+            texts = [_as_text(cells.get(position), day_zero) for position, day_zero in layout]
+            if texts.count(None) < len(texts):
                 rows.append((number, texts))
     return Sheet(positions.keys() & headers, rows)
 
@@ -66,7 +70,7 @@ def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
     [link_id] = [value for name, value in first_sheet.items() if name.endswith("}id")]
     strings = []
     if "sharedStrings" in links:
-        strings = [_text(item) for item in _elements(archive, links["sharedStrings"], "si")]
+        strings = [_text(item) for item in _elements(archive, links["sharedStrings"], "*", "si")]
     uses_1904 = any(
         settings.get("date1904") in ("1", "true") for settings in workbook.findall("{*}workbookPr")
     )
@@ -83,41 +87,47 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one kind without building its whole tree."""
-    suffix = "}" + tag
+def _elements(archive: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[Element]:
+    """Stream the children of one element, so that a large part is never in memory as a whole."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for container in document.findall(parent):
+                # The last child may still be open.
+                yield from (child for child in container[:-1] if child.tag.endswith("}" + tag))
+                del container[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/{{*}}{tag}")
 
 
 def _rows(
     archive: zipfile.ZipFile, part: str, strings: list[str]
 ) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Row numbers with values by column; a row or cell without an address follows the last one."""
-    number = 0
-    for row in _elements(archive, part, "row"):
+    column_number, number = cache(_column_number), 0
+    for row in _elements(archive, part, "*/{*}sheetData", "row"):
         number = int(row.get("r", number + 1))
         namespace = row.tag.removesuffix("row")
         cells, position = {}, 0
-        for cell in row.findall(namespace + "c"):
-            position = _column_number(cell.get("r", "")) or position + 1
+        for cell in row.iter(namespace + "c"):
+            position = column_number(cell.get("r", "").rstrip("0123456789")) or position + 1
             value = _value(cell, namespace, strings)
             if value is not None:
                 cells[position] = value
         yield number, cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> Cell | None:
+def _value(cell: Element, namespace: str, strings: list[str]) -> Cell | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         inline = cell.find(namespace + "is")
@@ -134,7 +144,7 @@ def _value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> Cel
     return stored
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element) -> str:
     """A plain or formatted string, without its phonetic guides."""
     namespace = item.tag[: item.tag.index("}") + 1]
     runs = [item, *item.findall(namespace + "r")]
@@ -150,4 +160,5 @@ def _as_text(value: Cell | None, epoch: datetime | None) -> str | None:
         return (epoch + timedelta(seconds=round(value * 86_400))).isoformat(sep=" ")
     if isinstance(value, int) or value == 0:
         return str(int(value))
-    return format(Decimal(repr(value)).normalize(), "f")
+    shortest = repr(value).removesuffix(".0")
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest

@@ -29,7 +29,7 @@ from tillstar.sources.workbooks import (
     WORKBOOK_PATTERN,
     Workbooks,
     as_uploads,
-    empty_uploads,
+    empty_workbooks,
     parse_workbooks,
 )
 from tillstar.streaming import runner
@@ -187,17 +187,26 @@ class WorkbookIngest:
         return self._log.read()
 
     def _write_batch(self, uploads: DataFrame, batch: int) -> None:
-        # An empty file starts a batch but is not among its rows, so the folder has to be asked.
-        empty = empty_uploads(uploads.sparkSession, self._folder)
-        unlogged = empty.join(self._log.read(batch - 1), "file_name", "left_anti")
-        with runner.cached(parse_workbooks(uploads.unionByName(unlogged)).parsed) as parsed:
+        spark = uploads.sparkSession
+        with runner.cached(parse_workbooks(uploads).parsed) as parsed:
             workbooks = Workbooks(parsed)
-            self._lines.write(clean_sales_lines(coerce_cells(workbooks.cells())), batch)
-            kept = (
-                self._lines.read_batches([batch])
-                .groupBy("file_name")
-                .agg(F.count("*").alias("clean_lines"), F.sum("total_sales").alias("total_sales"))
+            # An empty file starts a batch but is not among its rows, so the folder is asked.
+            _, empty = run_together(
+                spark,
+                lambda: self._lines.write(
+                    clean_sales_lines(coerce_cells(workbooks.cells())), batch
+                ),
+                lambda: empty_workbooks(spark, self._folder).intake(),
             )
-            files = workbooks.intake().withColumnRenamed("data_rows", "raw_lines")
-            logged = files.join(kept, "file_name", "left")
-            self._log.write(logged.fillna(0, ["raw_lines", "clean_lines", "total_sales"]), batch)
+            unlogged = empty.join(self._log.read(batch - 1), "file_name", "left_anti")
+            self._log.write(
+                self._with_totals(workbooks.intake().unionByName(unlogged), batch), batch
+            )
+
+    def _with_totals(self, intake: DataFrame, batch: int) -> DataFrame:
+        per_file = self._lines.read_batches([batch]).groupBy("file_name")
+        kept = per_file.agg(
+            F.count("*").alias("clean_lines"), F.sum("total_sales").alias("total_sales")
+        )
+        logged = intake.withColumnRenamed("data_rows", "raw_lines").join(kept, "file_name", "left")
+        return logged.fillna(0, ["raw_lines", "clean_lines", "total_sales"])

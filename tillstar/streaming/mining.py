@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.core.frames import local_table
+from tillstar.core.frames import collect_at_most, local_table
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
-from tillstar.functions.itemsets import as_itemset
-from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT
+from tillstar.functions.itemsets import as_itemset, keep_items
+from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, MAX_FREQUENT_ITEMS
 from tillstar.operators.associations.cooccurrence import pair_counts
 from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
@@ -33,10 +34,13 @@ class PairRuleTracker:
     Every pair is counted from its first basket on, since it may become frequent later. A batch
     writes only its own counts and never reads earlier baskets. The empty itemset, which every
     basket holds, counts the baskets.
+
+    A basket of more than ``long_basket`` items has far more pairs than items, so it is stored as
+    one set. Its pairs are added when rules are asked for, and only among the frequent items.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._location = location
+    def __init__(self, spark: SparkSession, location: str, long_basket: int = 50) -> None:
+        self._location, self._long_basket = location, max(long_basket, 2)
         schema = {"itemset": "array<string>", "baskets": "bigint"}
         self._counts = CounterTable(spark, f"{location}/counts", schema, ["itemset"])
 
@@ -52,15 +56,31 @@ class PairRuleTracker:
     ) -> DataFrame:
         """The pair rules over all baskets so far."""
         counts = self._counts.read()
-        total = sum(row.baskets for row in counts.where("size(itemset) = 0").collect())
-        frequent = counts.where(F.col("baskets") / total >= min_support)
-        return with_single_items(rules_from_itemsets(frequent, total, min_confidence))
+        singles = materialize(counts.where("size(itemset) <= 1"))
+        total = sum(row.baskets for row in singles.where("size(itemset) = 0").collect())
+        is_frequent = F.col("baskets") / total >= min_support
+        frequent = singles.where(is_frequent).select(F.explode("itemset"))
+        items = [
+            item for (item,) in collect_at_most(frequent, MAX_FREQUENT_ITEMS, "frequent items")
+        ]
+
+        counted = counts.where(
+            (F.size("itemset") == 2) & (keep_items("itemset", items) == F.col("itemset"))
+        )
+        long_baskets = counts.where("size(itemset) > 2").toDF("items", "copies")
+        pairs = counted.unionByName(pair_counts(long_baskets, items, copies="copies"))
+        summed = pairs.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+        itemsets = singles.unionByName(summed).where(is_frequent)
+        return with_single_items(rules_from_itemsets(itemsets, total, min_confidence))
 
     def _write_batch(self, baskets: DataFrame, batch: int) -> None:
-        held = baskets.selectExpr("explode(array_append(items, NULL)) AS item")
-        singles = held.groupBy("item").count()
-        singles = singles.selectExpr("array_compact(array(item)) AS itemset", "count AS baskets")
-        self._counts.write(singles.unionByName(pair_counts(baskets)), batch)
+        is_long = f"size(items) > {self._long_basket}"
+        held = baskets.selectExpr(
+            f"""explode(concat(array(array()), transform(items, item -> array(item)),
+                               IF({is_long}, array(items), array()))) AS itemset"""
+        )
+        counts = held.groupBy("itemset").agg(F.count("*").alias("baskets"))
+        self._counts.write(counts.unionByName(pair_counts(baskets.where(f"NOT {is_long}"))), batch)
 
 
 class NearestCenterScorer:

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.core.workspace import new_folder
 from tillstar.schemas import Schema, ddl
+from tillstar.sources.exports import read_parquet
 from tillstar.sources.files import require_input
 
 REPLAY_BATCHES = 3
@@ -32,18 +34,25 @@ def watch_folder(
     return reader.load(folder)
 
 
-def replay(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill a stream from history: copy a table to a new folder and read it in a few batches."""
-    spark, schema = table.sparkSession, dict(table.dtypes)
-    rows_per_batch = max(math.ceil(table.count() / batches), 1)
-    files_per_batch = min(
-        spark.sparkContext.defaultParallelism, math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE)
-    )
-    table.write.option(
-        "maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)
-    ).parquet(inbox)
-    files = len(spark.read.schema(ddl(schema)).parquet(inbox).inputFiles())
-    return watch_folder(spark, inbox, schema, batch_size(files, batches))
+def replay(
+    spark: SparkSession, path: str, schema: Schema, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Backfill a stream from history: read a stored Parquet table in a few batches.
+
+    A batch is made of whole files, so a table with too few is first copied into smaller ones.
+    """
+    table = read_parquet(spark, path, schema)
+    if len(table.inputFiles()) < batches:
+        rows_per_batch = max(math.ceil(table.count() / batches), 1)
+        cores = spark.sparkContext.defaultParallelism
+        files_per_batch = min(cores, math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE))
+        rows_per_file, path = (
+            math.ceil(rows_per_batch / files_per_batch),
+            new_folder(spark, "replay"),
+        )
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = read_parquet(spark, path, schema)
+    return watch_folder(spark, path, schema, batch_size(len(table.inputFiles()), batches))
 
 
 def batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
