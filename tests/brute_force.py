@@ -130,9 +130,7 @@ def greedy_tree_predictions(train: Points, vectors: np.ndarray, depth: int = 4)
     if splits:
         _, feature, threshold = min(splits)
         for side in (np.less_equal, np.greater):
-            rows, below = (
-                side(vectors[:, feature], threshold),
-                side(train.vectors[:, feature], threshold),
-            )
+            rows = side(vectors[:, feature], threshold)
+            below = side(train.vectors[:, feature], threshold)
             predictions[rows] = greedy_tree_predictions(train[below], vectors[rows], depth - 1)
     return predictions

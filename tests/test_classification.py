@@ -95,14 +95,19 @@ def nearest_by_brute_force(queries: np.ndarray, points: np.ndarray, k: int) -> l
 @pytest.mark.parametrize(("width", "k"), [(1, 1), (2, 5), (2, 700), (3, 5), (40, 5)])
 def test_a_point_set_finds_the_nearest_among_many_ties(width, k):
     random = np.random.default_rng(8)
-    points, queries = (
-        random.normal(size=(6000, width)).round(1),
-        random.normal(0, 2, (300, width)).round(1),
-    )
+    points = random.normal(size=(6000, width)).round(1)
+    queries = random.normal(0, 2, (300, width)).round(1)
     found, _ = PointSet(points).nearest(queries, k, tie_decimals=12)
     assert found.tolist() == nearest_by_brute_force(queries, points, k)
 
 
+def test_points_squeezed_together_by_one_far_off_reading_tie_by_id():
+    random = np.random.default_rng(12)
+    points = np.vstack([random.random((3000, 2)) * 1e-6, [1.0, 1.0]])
+    found, _ = PointSet(points).nearest(points[-200:], 5, tie_decimals=12)
+    assert found.tolist() == nearest_by_brute_force(points[-200:], points, 5)
+
+
 @pytest.mark.parametrize(
     "values_in_task", [1 << 22, 300], ids=["whole cells", "cells cut into blocks"]
 )

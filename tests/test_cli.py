@@ -5,6 +5,7 @@ import pytest
 from tests.datasets import EDGE_LINES, as_sheet, write_table
 from tests.xlsx_files import workbook
 from tillstar.cli import main
+from tillstar.sources.synthetic import generate_samples
 from tillstar.streaming.invoices import DailyCountrySales
 
 
@@ -32,6 +33,7 @@ def test_from_a_workbook_to_reports_and_sql(run, tmp_path):
     query = "SELECT sum(TotalSales) FROM SalesFact WHERE Country = :market"
     assert run("sql --warehouse @star --bind market Spain", query) == [["7.0"]]
     assert run("audit --warehouse @star") == []
+    assert {violations for _, violations in run("check --warehouse @star")} == {"0"}
 
 
 def test_from_generated_tables_to_models_and_rules(run):
@@ -43,6 +45,16 @@ def test_from_generated_tables_to_models_and_rules(run):
     assert run("mine-rules --input @baskets --output @rules")[0][:3] == ["1", "beer", "diapers"]
 
 
+def test_a_stored_tree_labels_a_table_without_labels(spark, run, tmp_path):
+    run("generate samples 30 --output @labelled")
+    fresh = generate_samples(spark, per_class=30, seed=1).rows
+    fresh.drop("class_name").write.parquet(f"{tmp_path}/fresh")
+    assert run("train-tree --input @labelled --model @model --depth 2")[0][:2] == ["1", "0"]
+    run("predict --input @fresh --model @model --output @predictions")
+    predictions = spark.read.parquet(f"{tmp_path}/predictions").join(fresh, "sample_id")
+    assert predictions.where("predicted = class_name").count() > 0.9 * 90
+
+
 def test_watching_a_folder_and_running_a_named_query(spark, run, tmp_path):
     write_table(tmp_path / "data" / "invoice_lines.parquet", "invoice_lines", EDGE_LINES)
     run("watch daily-sales --input @data --output @daily")

@@ -131,7 +131,7 @@ class TestAgainstBruteForce:
 def test_kmeans_does_not_depend_on_the_partitioning(spark, monkeypatch):
     table = samples(spark, np.random.default_rng(5).normal(size=(3000, 3)))
     first = kmeans.fit_kmeans(table, [4])[4]
-    monkeypatch.setattr(kmeans, "_MAX_COLLECTED_SUMS", 0)
+    monkeypatch.setattr("tillstar.operators.models.centers._MAX_COLLECTED_SUMS", 0)
     second = kmeans.fit_kmeans(table.with_rows(table.rows.repartition(3)), [4])[4]
     np.testing.assert_allclose(first.centers, second.centers)
 
@@ -141,6 +141,12 @@ def test_kmeans_finds_a_rare_point_and_stops_at_the_distinct_points(spark):
     assert fits[3].sizes.tolist() == fits[5].sizes.tolist() == [4000, 1, 4000]
 
 
+def test_an_extreme_reading_does_not_hide_lesser_ones_from_kmeans(spark):
+    bulk = np.random.default_rng(13).normal(size=(20_000, 2))
+    table = samples(spark, np.vstack([bulk, [1e7, 0], [0, 500], [0, -500]]))
+    assert sorted(kmeans.fit_kmeans(table, [4])[4].sizes) == [1, 1, 1, 20_000]
+
+
 def test_refining_keeps_an_unused_centre_and_gives_ties_to_the_lowest(spark):
     start = np.array([[0.0], [2.0], [50.0]])
     refined = kmeans.refine_until_stable(samples(spark, [0, 1, 2]), start, max_iterations=1)
@@ -223,10 +229,8 @@ def test_an_estimate_does_not_miss_the_one_reading_that_dominates_its_class(spar
 
 
 def test_pca_is_centred_and_copes_without_variance(spark):
-    varying, constant = (
-        samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]]),
-        samples(spark, [[0.1, 7]] * 9),
-    )
+    varying = samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]])
+    constant = samples(spark, [[0.1, 7]] * 9)
     assert values(fit_pca(varying).project(varying.rows), "pc1") == pytest.approx(
         [-2.75, -1.75, 1.25, 3.25]
     )

@@ -15,7 +15,7 @@ from tillstar.operators.relational import quantiles
 from tillstar.plans.preprocessing import prepare_features
 from tillstar.queries import features, inputs, sales
 from tillstar.sources import synthetic
-from tillstar.sources.exports import read_csv
+from tillstar.sources.exports import read_csv, write_parquet
 
 
 def test_a_stored_scaling_applies_to_other_rows_without_clipping(spark):
@@ -35,6 +35,13 @@ def test_one_hot_keeps_every_category_in_code_point_order(spark):
     assert_rows(wide, [(0, 0.0, 1.0), (1, 0.0, 1.0), (2, 1.0, 0.0)])
 
 
+def test_classes_that_differ_only_in_case_can_be_stored_one_hot(spark, tmp_path):
+    labelled = samples(spark, [0, 0, 0], ["rose", "Rose", "tulip"])
+    stored = write_parquet(encoding.one_hot(labelled, labelled.classes()), str(tmp_path))
+    assert stored.columns == ["no.", "class_Rose#0", "class_rose#1", "class_tulip"]
+    assert_rows(stored, [(0, 0.0, 1.0, 0.0), (1, 1.0, 0.0, 0.0), (2, 0.0, 0.0, 1.0)])
+
+
 def test_summary_interpolates_quartiles_and_lists_features_without_values(spark):
     summary = profiling.summary_statistics(samples(spark, [[n, nan] for n in (1, 2, 3, 4)]))
     measured = ("size 0.0 (cm)", 4, 2.5, (5 / 3) ** 0.5, 1.0, 1.75, 2.5, 3.25, 4.0)

@@ -81,10 +81,8 @@ def test_customer_totals(spark, dataset, tmp_path, feed):
 
 
 def test_fact_monitor(spark, dataset, tmp_path, feed):
-    job, products = (
-        FactMonitor(spark, str(tmp_path)),
-        dataset_table(spark, dataset, "stored_products"),
-    )
+    job = FactMonitor(spark, str(tmp_path))
+    products = dataset_table(spark, dataset, "stored_products")
     feed("stored_facts", lambda facts: job.start(facts, products))
     assert_matches_sql(job.faults(), streams_sql.STREAM_FACT_QUALITY, dataset)
 

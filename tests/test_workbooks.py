@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from zipfile import BadZipFile
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_rows
-from tests.datasets import EDGE_LINES
+from tests.comparison import assert_rows, run_sql
+from tests.datasets import EDGE_LINES, write_dataset
 from tests.frames import values
-from tests.xlsx_files import raw_workbook, workbook
+from tests.xlsx_files import raw_workbook, sheet_values, workbook
 from tillstar.errors import MissingInputError, UnreadableWorkbookError
 from tillstar.queries import ingest, sales, streams
+from tillstar.queries.ingest_sql import CLEAN_TEXT_CELLS
+from tillstar.queries.sales_sql import SALES_STAR_LOAD
+from tillstar.schemas.inputs import SHEET_HEADERS
 from tillstar.sources.workbooks import read_workbook_folder
 from tillstar.sources.xlsx import read_first_sheet
 
@@ -138,3 +147,37 @@ class TestUploadedWorkbooks:
             (12, True, 1, 0, 0.0),
         ]
         assert_rows(streams.stream_workbook_ingest(spark, dataset), loaded + others)
+
+
+def cells_by_brute_force(dataset: str) -> Iterator[tuple]:
+    def text(header: str, value: str | float | None) -> str | None:
+        if not isinstance(value, float):
+            return value
+        if header == "InvoiceDate":
+            return str(datetime(1899, 12, 30) + timedelta(seconds=round(value * 86_400)))
+        return np.format_float_positional(value, trim="-")
+
+    for upload in pq.read_table(f"{dataset}/invoice_workbooks.parquet").to_pylist():
+        try:
+            rows = sheet_values(upload["file_bytes"])
+        except BadZipFile:
+            continue
+        letters = {
+            str(title).strip(): letter for letter, title in reversed(rows.pop(1, {}).items())
+        }
+        for number, cells in rows.items():
+            texts = [text(header, cells.get(letters.get(header))) for header in SHEET_HEADERS]
+            if set(texts) != {None}:
+                yield upload["workbook_id"], number, *texts
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01"], indirect=True)
+def test_stored_uploads_are_read_and_loaded_as_by_brute_force(spark, dataset, tmp_path):
+    cells = list(cells_by_brute_force(dataset))
+    assert_rows(ingest.read_workbooks(spark, dataset), cells)
+
+    numbered = [(number, *row[2:]) for number, row in enumerate(cells)]
+    _, lines = run_sql(CLEAN_TEXT_CELLS, write_dataset(tmp_path, {"invoice_cells": numbered}))
+    typed = write_dataset(tmp_path, {"invoice_lines": [line[:-1] for line in lines]})
+    _, [(_, *counts)] = run_sql(SALES_STAR_LOAD, typed)
+    assert_rows(sales.workbooks_to_sales_star(spark, dataset), [(len(cells), *counts)])

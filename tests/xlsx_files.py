@@ -1,10 +1,13 @@
-"""Building small .xlsx files."""
+"""Building and reading small .xlsx files."""
 
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+from collections import defaultdict
 from collections.abc import Sequence
+from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -72,3 +75,27 @@ def raw_workbook(sheet_data: str, strings: Sequence[str] = (), settings: str = "
         for name, text in parts.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def sheet_values(content: bytes) -> dict[int, dict[str, str | float]]:
+    """The first sheet's values by row and column letter, read the slow and obvious way."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(part: str, tag: str) -> list:
+        if part not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(part)).getElementsByTagName(tag)
+
+    def text(node) -> str:
+        return node.data if node.nodeType == node.TEXT_NODE else "".join(map(text, node.childNodes))
+
+    first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    [target] = [link.getAttribute("Target") for link in links if link.getAttribute("Id") == first]
+    strings = [text(item) for item in elements("xl/sharedStrings.xml", "si")]
+    readers = {"": float, "inlineStr": str, "s": lambda number: strings[int(number)]}
+    rows = defaultdict(dict)
+    for cell in elements(f"xl/{target.removeprefix('/xl/')}", "c"):
+        letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
+        rows[int(number)][letters] = readers[cell.getAttribute("t")](text(cell))
+    return rows

@@ -44,6 +44,8 @@ _LINE_STREAMS = {
     "daily-sales": invoices.DailyCountrySales,
     "customer-totals": invoices.CustomerTotals,
 }
+_SHOWN_CHARACTERS = 60
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 
 _Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -53,10 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session(dict(options.conf))
     try:
-        result = options.run(SparkSession.getActiveSession() or get_session(), options)
+        result = options.run(spark, options)
         if result is not None:
-            (write_parquet(result, options.save) if options.save else result).show(options.rows, 60)
+            shown = write_parquet(result, options.save) if options.save else result
+            shown.show(options.rows, truncate=_SHOWN_CHARACTERS)
     except TillstarError as error:
         print(f"tillstar: {error}", file=sys.stderr)
         return 1
@@ -203,6 +207,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH")
         added.add_argument("--rows", type=int, default=20, help="how many result rows to print")
         added.add_argument("--save", metavar="PATH", help="also write the whole result as Parquet")
+        added.add_argument("--conf", help="a Spark setting", **_PAIRS)
         return added
 
     _add_warehouse_commands(command)
@@ -225,7 +230,7 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
 
     sql = command(_sql, "warehouse")
     sql.add_argument("text", help="a query, in which :NAME stands for a bound value")
-    sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    sql.add_argument("--bind", help="a value for the query", **_PAIRS)
     for reader in (sql, command(_audit, "warehouse"), command(_check, "warehouse")):
         reader.add_argument("--star", choices=_STARS, default="sales")
 

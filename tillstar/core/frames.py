@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.core.session import total_cores
 from tillstar.errors import MissingColumnsError, TooManyValuesError
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.text import WHITE_SPACE
@@ -67,7 +68,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = total_cores(frame.sparkSession)
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
 
 
@@ -89,3 +90,8 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise TooManyValuesError(f"There are more than {limit} {what}")
     return rows
+
+
+def distinct_values(frame: DataFrame, limit: int, what: str) -> list[Any]:
+    """The distinct values of a single column without nulls, ascending; they have to be few."""
+    return sorted(value for (value,) in collect_at_most(frame.distinct(), limit, what))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.core.arrays import first_in_groups
-from tillstar.core.session import run_together
+from tillstar.core.session import run_together, total_cores
 from tillstar.core.workspace import materialize
 from tillstar.operators.relational.blocks import apply_to_tiles
 from tillstar.operators.relational.lookups import Lookup, lookup_all
@@ -84,7 +84,7 @@ def top_partners(incidence: DataFrame, count: int) -> DataFrame:
     blocks = max(
         math.ceil(math.sqrt(max(squares - longest_size**2, 1) / _PAIRS_PER_TILE)),
         math.ceil(longest_size / _MAX_SLICE_ITEMS),
-        math.isqrt(spark.sparkContext.defaultParallelism) + 1,
+        math.isqrt(2 * total_cores(spark)),
     )
     candidates = _best_in_tiles(incidence, blocks, longest, count)
     best = top_rows_per_group(candidates, ["item"], [F.desc("baskets"), "partner"], count)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import collect_at_most
+from tillstar.core.frames import collect_at_most, distinct_values
 from tillstar.core.workspace import materialize
 from tillstar.functions.itemsets import itemset_text, itemset_union, keep_items
 from tillstar.operators.associations.baskets import (
@@ -107,8 +107,8 @@ def recommend(baskets: Baskets, rules: DataFrame) -> DataFrame:
     suggestions = materialize(
         single.selectExpr("antecedents", "consequents[0] AS item", "confidence", "lift")
     )
-    mentioned = suggestions.selectExpr("explode(array_append(antecedents, item))").distinct()
-    items = [item for (item,) in collect_at_most(mentioned, MAX_FREQUENT_ITEMS, "items in rules")]
+    mentioned = suggestions.selectExpr("explode(array_append(antecedents, item))")
+    items = distinct_values(mentioned, MAX_FREQUENT_ITEMS, "items in rules")
     reduced = baskets.rows.select("basket_id", keep_items("items", items).alias("items"))
 
     applicable = containing(reduced.select("items").distinct(), suggestions, "antecedents")

@@ -22,7 +22,8 @@ from tillstar.operators.associations.rules import (
 )
 from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.scaling import min_max_scale
-from tillstar.operators.models.kmeans import Clustering, fit_kmeans
+from tillstar.operators.models.centers import Clustering
+from tillstar.operators.models.kmeans import fit_kmeans
 from tillstar.operators.relational.lookups import lookup
 from tillstar.operators.relational.numbering import top_rows_per_group
 from tillstar.operators.warehouse.cleaning import known_customers

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import Any
 
@@ -26,12 +27,16 @@ def attach_labels(features: DataFrame, labels: DataFrame, id_column: str) -> Dat
 
 
 def one_hot(samples: Samples, categories: Sequence[Any]) -> DataFrame:
-    """The id of each labelled sample with one 0.0 or 1.0 column per category."""
-    label = column(samples.label)
-    indicators = [
-        (label == category).cast("double").alias(f"{INDICATOR_PREFIX}{category}")
-        for category in categories
-    ]
+    """The id of each labelled sample with one 0.0 or 1.0 column ``class_<name>`` per category.
+
+    Spark cannot store columns whose names differ only in case, so those end in ``#<position>``.
+    """
+    names = [f"{INDICATOR_PREFIX}{category}" for category in categories]
+    spellings = Counter(name.lower() for name in names)
+    indicators = []
+    for position, (category, name) in enumerate(zip(categories, names, strict=True)):
+        unique_name = name if spellings[name.lower()] == 1 else f"{name}#{position}"
+        indicators.append((column(samples.label) == category).cast("double").alias(unique_name))
     return samples.labelled().rows.select(column(samples.id), *indicators)
 
 

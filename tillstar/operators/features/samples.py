@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import collect_at_most, require_columns
+from tillstar.core.frames import distinct_values, require_columns
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.numbers import all_finite, finite_or_null, is_finite
 
@@ -94,8 +94,8 @@ class Samples:
 
     def classes(self) -> list[Any]:
         """The distinct labels, ascending; text is in code point order."""
-        labels = self.labelled().rows.select(column(self.label)).distinct()
-        return sorted(label for (label,) in collect_at_most(labels, MAX_CLASSES, "classes"))
+        labels = self.labelled().rows.select(column(self.label))
+        return distinct_values(labels, MAX_CLASSES, "classes")
 
 
 def samples_from_arrays(

@@ -7,84 +7,26 @@ as many scans as a single fit, and the result depends only on the samples and th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.core.arrays import as_matrix, nearest_center, squared_distances
-from tillstar.core.frames import local_table
-from tillstar.functions.columns import quoted
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
 from tillstar.operators.features.samples import Samples
+from tillstar.operators.models.centers import Clustering, measure_clusters
 
 MAX_ITERATIONS = 300
 # A fit has converged once no centre would move further than this.
 DEFAULT_TOLERANCE = 1e-3
 _CANDIDATES_PER_DRAW = 256
+# A draw that divides the inertia by more went to a few extreme points, which can hide others.
+_STEEP_DROP = 10
 _RESTARTS = 10
-# Up to this many partial sums are added up in Python; more are first added up by Spark.
-_MAX_COLLECTED_SUMS = 1_000_000
-# The columns of a cluster's sums; the sums of its samples' features follow them.
-_SIZE, _INERTIA, _CHANGED, _FIRST_FEATURE = range(4)
-
-
-@dataclass(frozen=True)
-class Clustering:
-    """Centres, with the number, mean and inertia of the samples that are nearest to each."""
-
-    features: tuple[str, ...]
-    centers: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    inertias: np.ndarray
-
-    @property
-    def inertia(self) -> float:
-        return float(self.inertias.sum())
-
-    def renumbered(self, order: np.ndarray) -> Clustering:
-        """The same clusters, listed in the given order of their present numbers."""
-        parts = (self.centers, self.sizes, self.means, self.inertias)
-        return Clustering(self.features, *(part[order] for part in parts))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's nearest ``cluster`` and its ``squared_distance`` to it."""
-        return assign_to_centers(rows, self.features, self.centers)
-
-    def center_coordinate(self, feature: str) -> Column:
-        """One coordinate of the centre of a row's ``cluster``."""
-        coordinates = self.centers[:, self.features.index(feature)].tolist()
-        return F.lit(coordinates).cast("array<double>")[F.col("cluster")]
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """(cluster, size, one column per feature, inertia)."""
-        parts = zip(self.sizes.tolist(), self.centers.tolist(), self.inertias.tolist(), strict=True)
-        rows = [(number, size, *center, cost) for number, (size, center, cost) in enumerate(parts)]
-        features = dict.fromkeys(self.features, "double")
-        schema = {"cluster": "int", "size": "bigint", **features, "inertia": "double"}
-        return local_table(spark, rows, schema)
-
-
-def assign_to_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
-    """Add the nearest centre, the first on a tie, as ``cluster`` and its ``squared_distance``."""
-    distances = [
-        " + ".join(
-            f"power({quoted(name)} - ({value!r}D), 2)"
-            for name, value in zip(features, center, strict=True)
-        )
-        for center in centers.tolist()
-    ]
-    measured = rows.selectExpr("*", f"CAST(array({', '.join(distances)}) AS array<double>) AS _to")
-    return measured.selectExpr(
-        "* EXCEPT (_to)",
-        "int(array_position(_to, array_min(_to)) - 1) AS cluster",
-        "array_min(_to) AS squared_distance",
-    )
 
 
 def fit_kmeans(
@@ -106,7 +48,8 @@ def fit_kmeans(
         moving = {k: _best_start(summary, k, np.random.default_rng([seed, k])) for k in ks}
         fitted: dict[int, Clustering] = {}
         for _ in range(MAX_ITERATIONS):
-            fitted |= _measure(points, samples.features, moving)
+            measured = measure_clusters(points, samples.features, list(moving.values()))
+            fitted.update(zip(moving, measured, strict=True))
             moving = {
                 k: _next_centers(fitted[k], summary.centers)
                 for k in moving
@@ -127,9 +70,8 @@ def refine_until_stable(
     with _cached_points(samples, DEFAULT_SEED) as points:
         previous = None
         for _ in range(max_iterations):
-            sums = _sum_by_cluster(points, [centers], previous)
-            step = _as_clustering(samples.features, centers, sums)
-            if previous is not None and not sums[:, _CHANGED].any():
+            [step] = measure_clusters(points, samples.features, [centers], previous)
+            if previous is not None and not step.moved:
                 break
             previous, centers = centers, step.means
     # Moving a centre to its samples' mean lowers their inertia by size times squared distance.
@@ -148,51 +90,6 @@ def _cached_points(samples: Samples, seed: int) -> Iterator[DataFrame]:
         points.unpersist()
 
 
-def _sum_by_cluster(
-    points: DataFrame, center_sets: list[np.ndarray], previous: np.ndarray | None = None
-) -> np.ndarray:
-    """Assign every point under each set of centres in one pass; gives a row of sums per centre."""
-    shape = (sum(map(len, center_sets)), _FIRST_FEATURE + center_sets[0].shape[1])
-    if not shape[0]:
-        return np.zeros(shape)
-
-    def sums_for(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-        nearest, distance = nearest_center(vectors, centers)
-        earlier = nearest if previous is None else nearest_center(vectors, previous)[0]
-        measures = [np.ones(len(vectors)), distance, nearest != earlier, *vectors.T]
-        return np.column_stack([np.bincount(nearest, each, len(centers)) for each in measures])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            vectors = as_matrix(batch["vector"])
-            total += np.vstack([sums_for(vectors, centers) for centers in center_sets])
-        yield pa.record_batch({"slot": np.arange(total.size), "value": total.ravel()})
-
-    partials = points.mapInArrow(add_up, "slot bigint, value double")
-    if points.rdd.getNumPartitions() * shape[0] * shape[1] > _MAX_COLLECTED_SUMS:
-        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    sums = partials.toArrow()
-    return np.bincount(sums["slot"], sums["value"], shape[0] * shape[1]).reshape(shape)
-
-
-def _as_clustering(features: tuple[str, ...], centers: np.ndarray, sums: np.ndarray) -> Clustering:
-    sizes = sums[:, [_SIZE]]
-    means = np.where(sizes > 0, sums[:, _FIRST_FEATURE:] / np.maximum(sizes, 1), centers)
-    return Clustering(features, centers, sums[:, _SIZE].astype(np.int64), means, sums[:, _INERTIA])
-
-
-def _measure(
-    points: DataFrame, features: tuple[str, ...], center_sets: Mapping[int, np.ndarray]
-) -> dict[int, Clustering]:
-    sums = _sum_by_cluster(points, list(center_sets.values()))
-    ends = np.cumsum([len(centers) for centers in center_sets.values()])
-    return {
-        key: _as_clustering(features, centers, sums[end - len(centers) : end])
-        for (key, centers), end in zip(center_sets.items(), ends, strict=True)
-    }
-
-
 def _has_converged(clustering: Clustering, tolerance: float) -> bool:
     moves = squared_distances(clustering.centers, clustering.means)
     return bool(clustering.sizes.all() and np.all(moves <= tolerance**2))
@@ -213,14 +110,16 @@ def _summarize(points: DataFrame, features: tuple[str, ...], at_least: int) -> C
     def with_drawn(known: np.ndarray, drawn: DataFrame) -> Clustering:
         vectors = [row.vector for row in drawn.select("vector").collect()]
         candidates = np.unique(np.vstack([known, *vectors]), axis=0)
-        return _as_clustering(features, candidates, _sum_by_cluster(points, [candidates]))
+        return measure_clusters(points, features, [candidates])[0]
 
     evenly = points.where(F.col("lot") * points.count() < per_draw)
-    summary, draws = with_drawn(np.empty((0, len(features))), evenly), 1
-    while summary.inertia > 0 and (draws < 2 or len(summary.centers) < at_least):
-        redrawn = points.withColumn("lot", uniform(f"draw {draws}", "lot"))
-        summary = with_drawn(summary.centers, _far_points(redrawn, summary, per_draw))
-        draws += 1
+    summary = with_drawn(np.empty((0, len(features))), evenly)
+    while summary.inertia > 0:
+        before = summary
+        redrawn = points.withColumn("lot", uniform(f"after {len(before.centers)}", "lot"))
+        summary = with_drawn(before.centers, _far_points(redrawn, before, per_draw))
+        if len(summary.centers) >= at_least and summary.inertia > before.inertia / _STEEP_DROP:
+            break
     return summary
 
 
@@ -237,23 +136,27 @@ def _far_points(points: DataFrame, summary: Clustering, count: int) -> DataFrame
 
 
 def _best_start(summary: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ clusterings of the weighted candidates."""
+    """The best of several clusterings of the candidates, each weighted by its samples."""
     places, weights = summary.means, summary.sizes
     if len(places) <= k:
         return places
-    attempts = []
-    for _ in range(_RESTARTS):
-        centers = random.choice(places, 1, p=weights / weights.sum())
-        while len(centers) < k:
-            cost = weights * nearest_center(places, centers)[1]
-            centers = np.vstack([centers, random.choice(places, p=cost / cost.sum())])
-        for _ in range(MAX_ITERATIONS):
-            nearest, distance = nearest_center(places, centers)
-            shares = (nearest == np.arange(k)[:, None]) * weights
-            mass = shares.sum(axis=1, keepdims=True)
-            means = np.where(mass > 0, shares @ places / np.maximum(mass, 1), centers)
-            if np.array_equal(means, centers):
-                break
-            centers = means
-        attempts.append((weights @ distance, centers))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    attempts = [_cluster_candidates(places, weights, k, random) for _ in range(_RESTARTS)]
+    return min(attempts, key=lambda centers: weights @ nearest_center(places, centers)[1])
+
+
+def _cluster_candidates(
+    places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means from a k-means++ start."""
+    centers = random.choice(places, 1, p=weights / weights.sum())
+    while len(centers) < k:
+        cost = weights * nearest_center(places, centers)[1]
+        centers = np.vstack([centers, random.choice(places, p=cost / cost.sum())])
+    for _ in range(MAX_ITERATIONS):
+        shares = (nearest_center(places, centers)[0] == np.arange(k)[:, None]) * weights
+        mass = shares.sum(axis=1, keepdims=True)
+        means = np.divide(shares @ places, mass, out=centers.copy(), where=mass > 0)
+        if np.array_equal(means, centers):
+            break
+        centers = means
+    return centers

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillstar.core.arrays import as_matrix, rough_squared_distances
-from tillstar.core.session import run_together
+from tillstar.core.session import run_together, total_cores
 from tillstar.core.workspace import materialize
 from tillstar.functions.randomness import DEFAULT_SEED, uniform
 from tillstar.operators.models.space import TIE_DECIMALS, Cuts, PointSet
@@ -44,9 +44,8 @@ def exact_neighbors(train: DataFrame, queries: DataFrame, k: int = DEFAULT_NEIGH
     a query's k-th nearest in it limits how far away its true neighbours can be.
     """
     rows, width = _shape(train)
-    cores = train.sparkSession.sparkContext.defaultParallelism
     most_cells = min(MAX_CELLS, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
-    cells = min(max(rows // _ROWS_PER_CELL, cores), most_cells)
+    cells = min(max(rows // _ROWS_PER_CELL, total_cores(train.sparkSession)), most_cells)
     sample = _sample_vectors(train, rows, width, max(cells * _SAMPLE_PER_CELL, k), DEFAULT_SEED)
     cuts, _ = Cuts.fit(sample, max((len(sample) // _SAMPLE_PER_CELL).bit_length() - 1, 0))
     landmarks = PointSet(sample)

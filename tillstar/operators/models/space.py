@@ -13,6 +13,7 @@ from tillstar.core.arrays import first_in_groups, rough_squared_distances, squar
 TIE_DECIMALS = 12
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 _POINTS_PER_CELL = 512
+_LONG_SHORTLIST = 2_048
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,21 @@ class PointSet:
         count: int,
         tie_decimals: int | None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        query, point = np.hstack(list(self._shortlists(queries, visitors, cells, count)))
-        distance = squared_distances(queries[query], self.points[point])
-        if tie_decimals is not None:
-            distance = distance.round(tie_decimals)
-        best = first_in_groups(query, [distance, self.ids[point]], count).reshape(-1, count)
-        return point[best], distance[best]
+        def best_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            query, point = pairs
+            distance = squared_distances(queries[query], self.points[point])
+            if tie_decimals is not None:
+                distance = distance.round(tie_decimals)
+            best = first_in_groups(query, [distance, self.ids[point]], count)
+            return pairs[:, best], distance[best]
+
+        # Where nearly all distances tie, the shortlists have to be cut before they pile up.
+        shortlists = [
+            best_of(pairs)[0] if pairs.shape[1] > _LONG_SHORTLIST else pairs
+            for pairs in self._shortlists(queries, visitors, cells, count)
+        ]
+        (_, points), distances = best_of(np.hstack(shortlists))
+        return points.reshape(-1, count), distances.reshape(-1, count)
 
     def _shortlists(
         self, queries: np.ndarray, visitors: np.ndarray, cells: np.ndarray, count: int
@@ -104,9 +114,8 @@ class PointSet:
         for cell, rows in zip(visited, np.split(visitors[order], starts[1:]), strict=True):
             members = self.members[cell]
             last = min(count, len(members)) - 1
-            for start, squares, error in rough_squared_distances(
-                queries[rows], self.points[members]
-            ):
+            pieces = rough_squared_distances(queries[rows], self.points[members])
+            for start, squares, error in pieces:
                 limit = np.partition(squares, last, axis=1)[:, [last]] + error + _TIE_MARGIN
                 near_rows, near_members = np.divmod(np.flatnonzero(squares <= limit), len(members))
                 yield np.vstack([rows[start + near_rows], members[near_members]])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ NODE_TABLE: Schema = {
     "prediction": "string",
 }
 _ROOT = 1
+# How MLlib prints an inner node and a leaf. A node comes before its left and then right subtree.
+_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 _Splits = Mapping[int, tuple[str, float]]
 
@@ -100,8 +103,7 @@ def fit_tree(
     learner = DecisionTreeClassifier(
         impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    model = learner.fit(encoded)
-    splits = dict(_splits_below(model._java_obj.rootNode(), _ROOT, train.features))
+    splits = _splits_of(learner.fit(encoded), train.features)
 
     counts: dict[int, list[int]] = defaultdict(lambda: [0] * len(classes))
     leaves = train.rows.groupBy(_leaf_of(splits), class_number).count()
@@ -114,13 +116,15 @@ def fit_tree(
     )
 
 
-def _splits_below(node, node_id: int, features: tuple[str, ...]) -> Iterator[tuple[int, tuple]]:
-    """Walk a fitted model's nodes, which only MLlib's JVM API exposes."""
-    if node.getClass().getSimpleName() == "InternalNode":
-        split = node.split()
-        yield node_id, (features[split.featureIndex()], split.threshold())
-        yield from _splits_below(node.leftChild(), 2 * node_id, features)
-        yield from _splits_below(node.rightChild(), 2 * node_id + 1, features)
+def _splits_of(model: DecisionTreeClassificationModel, features: Sequence[str]) -> _Splits:
+    """The feature and threshold of each inner node, which PySpark exposes only as text."""
+    splits, unvisited = {}, [_ROOT]
+    for feature, threshold in _NODE_LINE.findall(model.toDebugString):
+        node_id = unvisited.pop()
+        if feature:
+            splits[node_id] = features[int(feature)], float(threshold)
+            unvisited += [2 * node_id + 1, 2 * node_id]
+    return splits
 
 
 def _leaf_of(splits: _Splits) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import collect_at_most, local_table
-from tillstar.core.session import shuffle_tasks
+from tillstar.core.session import shuffle_tasks, total_cores
 
 MAX_CELLS = 1 << 14
 _MIN_BLOCK_ROWS = 1_000
@@ -33,7 +33,7 @@ def compare_in_blocks(
     sides = probes.selectExpr("cell", "true AS probe").union(targets.selectExpr("cell", "false"))
     counted = sides.groupBy("cell").agg(F.count_if("probe"), F.count_if(~F.col("probe")))
     sizes = sorted(collect_at_most(counted, MAX_CELLS, "cells"))
-    layout, tiles = _lay_out(sizes, shuffle_tasks(spark), max_block_rows)
+    layout, tiles = _lay_out(sizes, total_cores(spark), max_block_rows)
     grid = F.broadcast(local_table(spark, layout, _LAYOUT))
 
     def copied(side: DataFrame, copies: str, tile: str) -> DataFrame:

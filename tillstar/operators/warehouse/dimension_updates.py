@@ -29,7 +29,8 @@ UPSERTED_CUSTOMERS: Schema = {
 
 def merge_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored products are "kept"; unseen ones are "inserted" in the order that they appear."""
-    unseen = product_appearances(lines).join(stored, ["stock_code", "description"], "left_anti")
+    listed = stored.select("stock_code", "description").distinct()
+    unseen = product_appearances(lines).join(listed, listed.columns, "left_anti")
     inserted = number_rows(unseen, ["first_row"], "product_key", _last_key(stored, "product_key"))
     kept = conform(stored.drop("action"), MERGED_PRODUCTS, {"action": "kept"}).distinct()
     return kept.unionByName(conform(inserted, MERGED_PRODUCTS, {"action": "inserted"}))

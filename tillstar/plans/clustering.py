@@ -13,8 +13,9 @@ from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED
 from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.scaling import min_max_scale
+from tillstar.operators.models.centers import Clustering
 from tillstar.operators.models.cluster_scores import adjusted_rand_index
-from tillstar.operators.models.kmeans import Clustering, fit_kmeans
+from tillstar.operators.models.kmeans import fit_kmeans
 from tillstar.operators.models.pca import fit_pca
 from tillstar.operators.models.silhouette import silhouettes
 from tillstar.sources.exports import write_csv, write_json, write_parquet

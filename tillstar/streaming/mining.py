@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.core.frames import collect_at_most, local_table
+from tillstar.core.frames import distinct_values, local_table
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
@@ -21,8 +21,8 @@ from tillstar.operators.associations.rules import (
 )
 from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.scaling import SCALING_TABLE, MinMaxScaling
+from tillstar.operators.models.centers import assign_to_centers
 from tillstar.operators.models.cluster_scores import class_means
-from tillstar.operators.models.kmeans import assign_to_centers
 from tillstar.sources.batch_tables import BatchTable, CounterTable
 from tillstar.sources.exports import read_parquet, write_parquet
 from tillstar.streaming import runner
@@ -60,13 +60,10 @@ class PairRuleTracker:
         total = sum(row.baskets for row in singles.where("size(itemset) = 0").collect())
         is_frequent = F.col("baskets") / total >= min_support
         frequent = singles.where(is_frequent).select(F.explode("itemset"))
-        items = [
-            item for (item,) in collect_at_most(frequent, MAX_FREQUENT_ITEMS, "frequent items")
-        ]
+        items = distinct_values(frequent, MAX_FREQUENT_ITEMS, "frequent items")
 
-        counted = counts.where(
-            (F.size("itemset") == 2) & (keep_items("itemset", items) == F.col("itemset"))
-        )
+        both_frequent = keep_items("itemset", items) == F.col("itemset")
+        counted = counts.where("size(itemset) = 2").where(both_frequent)
         long_baskets = counts.where("size(itemset) > 2").toDF("items", "copies")
         pairs = counted.unionByName(pair_counts(long_baskets, items, copies="copies"))
         summed = pairs.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
@@ -111,16 +108,13 @@ class NearestCenterScorer:
     def start(self, arriving: Samples, interval: str | None = None) -> StreamingQuery:
         """Begin or resume scoring the samples that have finite features, labelled or not."""
         ranges = read_parquet(self._spark, f"{self._location}/scaling", SCALING_TABLE)
-        centers = dict(
-            read_parquet(self._spark, f"{self._location}/centers", self._CENTERS).collect()
-        )
+        stored = read_parquet(self._spark, f"{self._location}/centers", self._CENTERS)
+        centers = dict(stored.collect())
         labels = sorted(centers)
         means = np.array([[centers[label][name] for name in arriving.features] for label in labels])
         scaled = MinMaxScaling.from_table(ranges).apply(arriving.measured())
-        nearest = assign_to_centers(scaled.rows, scaled.features, means).where(
-            "cluster IS NOT NULL"
-        )
-        assignments = nearest.select(
+        nearest = assign_to_centers(scaled.rows, scaled.features, means)
+        assignments = nearest.where("cluster IS NOT NULL").select(
             column(arriving.id).alias("id"),
             F.lit(labels).cast("array<string>")[F.col("cluster")].alias("nearest_class"),
             F.sqrt("squared_distance").alias("distance"),

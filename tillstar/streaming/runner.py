@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.core.session import total_cores
 from tillstar.core.workspace import new_folder
 from tillstar.schemas import Schema, ddl
 from tillstar.sources.exports import read_parquet
@@ -44,12 +45,9 @@ def replay(
     table = read_parquet(spark, path, schema)
     if len(table.inputFiles()) < batches:
         rows_per_batch = max(math.ceil(table.count() / batches), 1)
-        cores = spark.sparkContext.defaultParallelism
-        files_per_batch = min(cores, math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE))
-        rows_per_file, path = (
-            math.ceil(rows_per_batch / files_per_batch),
-            new_folder(spark, "replay"),
-        )
+        files_per_batch = min(total_cores(spark), math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE))
+        rows_per_file = math.ceil(rows_per_batch / files_per_batch)
+        path = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = read_parquet(spark, path, schema)
     return watch_folder(spark, path, schema, batch_size(len(table.inputFiles()), batches))
