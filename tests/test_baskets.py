@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.frames import baskets, frame, values
-from tillstar.operators.associations import cooccurrence, rules
+from tillstar.operators.associations import cooccurrence, partners, rules
 from tillstar.operators.associations.baskets import (
     Baskets,
     count_itemsets,
@@ -60,9 +60,14 @@ def test_the_job_finishes_and_keeps_its_columns_without_any_rule(spark, tmp_path
     assert "lift" in read_csv(spark, f"{tmp_path}/top_rules").columns
 
 
-@pytest.mark.parametrize("long_baskets", [0, 1, 3])
-def test_pairs_and_partners_with_a_best_seller_and_long_baskets(spark, monkeypatch, long_baskets):
-    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TILE", 400)
+@pytest.mark.parametrize(
+    ("long_baskets", "giant_rows"), [(0, 50), (1, 50), (3, 50), (3, 500), (11, 50)]
+)
+def test_pairs_and_partners_with_a_best_seller_and_long_baskets(
+    spark, monkeypatch, long_baskets, giant_rows
+):
+    monkeypatch.setattr(partners, "_GIANT_ROWS", giant_rows)
+    monkeypatch.setattr(partners, "_ITEMS_PER_TILE", 100)
     monkeypatch.setattr(cooccurrence, "_PAIRS_AT_A_TIME", 100)
     draw, items = random.Random(10), [f"p{number}" for number in range(90)]
     contents = [draw.sample(items, draw.randrange(6)) + ["hot"] * (n % 3 == 0) for n in range(200)]
@@ -71,16 +76,16 @@ def test_pairs_and_partners_with_a_best_seller_and_long_baskets(spark, monkeypat
     pairs = Counter(pair for basket in contents for pair in combinations(sorted(basket), 2))
     assert_rows(cooccurrence.pair_counts(receipts.rows), pairs.items())
 
-    partners = defaultdict(list)
+    met = defaultdict(list)
     for pair, shared in pairs.items():
         for item, partner in permutations(pair) if shared > 1 else []:
-            partners[item].append((-shared, partner))
+            met[item].append((-shared, partner))
     expected = [
         (item, rank, partner, -lack)
-        for item, candidates in partners.items()
+        for item, candidates in met.items()
         for rank, (lack, partner) in enumerate(sorted(candidates)[:3], start=1)
     ]
-    found = cooccurrence.top_partners(
+    found = partners.top_partners(
         receipts.rows.selectExpr("basket_id", "explode(items) AS item"), 3
     )
     assert_rows(found.drop("confidence", "lift"), expected)

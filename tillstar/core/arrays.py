@@ -65,3 +65,10 @@ def first_in_groups(groups: np.ndarray, order: list[np.ndarray], count: int) ->
     ranked_groups = groups[ranking]
     place = np.arange(len(ranking)) - np.searchsorted(ranked_groups, ranked_groups)
     return ranking[place < count]
+
+
+def group_values(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """The distinct keys in ascending order, and the list of values of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, sizes = np.unique(keys, return_counts=True)
+    return distinct, pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values.take(order))

@@ -6,27 +6,15 @@ and only counts leave a task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.core.arrays import first_in_groups
-from tillstar.core.session import run_together, total_cores
-from tillstar.core.workspace import materialize
-from tillstar.operators.relational.blocks import apply_to_tiles
-from tillstar.operators.relational.lookups import Lookup, lookup_all
-from tillstar.operators.relational.numbering import top_rows_per_group
-
-# Two items are partners from this many shared baskets on; once may be chance.
-MIN_SHARED_BASKETS = 2
-_PAIRS_AT_A_TIME = 2_000_000
-_PAIRS_PER_TILE = 4_000_000
-_MAX_SLICE_ITEMS = 100_000
+_PAIRS_AT_A_TIME = 1_000_000
 
 
 def pair_counts(
@@ -43,14 +31,14 @@ def pair_counts(
             if among is not None:
                 wanted = pc.is_in(items, pa.array(among, items.type))
                 items, basket = items.filter(wanted), basket.filter(wanted)
-            names, codes = _encode(items)
+            names, codes = encode(items)
             basket = basket.to_numpy()
             starts, ends = np.arange(len(codes)) + 1, np.searchsorted(basket, basket, side="right")
             weights = batch["copies"].to_numpy()[basket]
-            low, high, counts = _count_pairs(codes, starts, ends, weights)
-            yield pa.record_batch(
-                {"low": names.take(low), "high": names.take(high), "count": counts}
-            )
+            for low, high, counts in count_pairs(codes, starts, ends, weights):
+                yield pa.record_batch(
+                    [names.take(low), names.take(high), counts], ["low", "high", "count"]
+                )
 
     weighted = baskets.select("items", (F.col(copies) if copies else F.lit(1)).alias("copies"))
     per_batch = weighted.mapInArrow(count, "low string, high string, count bigint")
@@ -58,124 +46,20 @@ def pair_counts(
     return totals.selectExpr("array(low, high) AS itemset", "baskets")
 
 
-def top_partners(incidence: DataFrame, count: int) -> DataFrame:
-    """Each item's most frequent partners, exactly, from (basket_id, item) rows.
+def encode(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct items in ascending order, and each item's index among them."""
+    distinct = items.unique().sort()
+    return distinct, pc.index_in(items, distinct).to_numpy().astype(np.int64)
 
-    Gives (item, rank, partner, baskets, confidence, lift); ties go to the smaller partner.
 
-    Items are hashed into blocks, and the item-by-item matrix is cut into one tile per two blocks.
-    A tile sees every basket's items of its two blocks, so its counts are final and it passes on
-    only each item's best. A best seller is spread over a whole row of tiles and a long basket over
-    all of them. The longest basket is not expanded at all: partners share two baskets, so they
-    meet in another one too, and the longest only has to add one to the pairs found there.
-    """
-    spark = incidence.sparkSession
-    incidence = materialize(incidence.select("basket_id", "item").distinct())
-    sizes = incidence.groupBy("basket_id").count()
-    summary = sizes.selectExpr(
-        "count(*)",
-        "max_by(basket_id, count)",
-        "coalesce(max(count), 0)",
-        "coalesce(sum(double(count) * count), 0)",
-    )
-    [(baskets, longest, longest_size, squares)], holders = run_together(
-        spark, summary.collect, lambda: materialize(incidence.groupBy("item").count())
-    )
-    blocks = max(
-        math.ceil(math.sqrt(max(squares - longest_size**2, 1) / _PAIRS_PER_TILE)),
-        math.ceil(longest_size / _MAX_SLICE_ITEMS),
-        math.isqrt(2 * total_cores(spark)),
-    )
-    candidates = _best_in_tiles(incidence, blocks, longest, count)
-    best = top_rows_per_group(candidates, ["item"], [F.desc("baskets"), "partner"], count)
-    measured = lookup_all(
-        materialize(best),
-        Lookup(holders.toDF("item", "with_item"), ["item"]),
-        Lookup(holders.toDF("partner", "with_partner"), ["partner"]),
-    )
-    return measured.selectExpr(
-        "item",
-        "rank",
-        "partner",
-        "baskets",
-        "baskets / with_item AS confidence",
-        f"confidence / (with_partner / {baskets}) AS lift",
-    )
-
-
-def _best_in_tiles(incidence: DataFrame, blocks: int, longest: object, count: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
-    slices = incidence.groupBy("basket_id", block).agg(
-        F.sort_array(F.collect_list("item")).alias("items")
-    )
-    is_longest = F.col("basket_id").eqNullSafe(longest)
-    others = slices.where(~is_longest)
-    meetings = (
-        others.toDF("basket_id", "low", "left")
-        .join(others.toDF("basket_id", "high", "right"), "basket_id")
-        .where("low < high OR (low = high AND size(left) > 1)")
-        .groupBy("low", "high", "left", "right")
-        .count()
-    )
-    other_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    spared = slices.where(is_longest).withColumn("other", other_block)
-
-    def best_in_tile(meetings: pa.Table, spared: pa.Table) -> pa.Table:
-        names, low, high, counts = _count_tile(meetings)
-        in_longest = np.asarray(pc.is_in(names, pc.list_flatten(spared["items"]).combine_chunks()))
-        counts += in_longest[low] & in_longest[high]
-        shared = counts >= MIN_SHARED_BASKETS
-        item = np.concatenate([low[shared], high[shared]])
-        partner = np.concatenate([high[shared], low[shared]])
-        counts = np.tile(counts[shared], 2)
-        best = first_in_groups(item, [-counts, partner], count)
-        return pa.table(
-            {
-                "item": names.take(item[best]),
-                "partner": names.take(partner[best]),
-                "baskets": counts[best],
-            }
-        )
-
-    return apply_to_tiles(
-        meetings.withColumn("tile", _tile_of("low", "high")),
-        spared.select("items", _tile_of("block", "other").alias("tile")),
-        blocks * (blocks + 1) // 2,
-        best_in_tile,
-        "item string, partner string, baskets bigint",
-    )
-
-
-def _tile_of(block: str, other: str) -> Column:
-    """The number of two blocks' tile, counting along the rows of the lower triangle."""
-    high = f"greatest({block}, {other})"
-    return F.expr(f"{high} * ({high} + 1) DIV 2 + least({block}, {other})")
-
-
-def _count_tile(meetings: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Count the pairs of one ``left`` and one ``right`` item; on the diagonal both are one list."""
-    left, right = meetings["left"].combine_chunks(), meetings["right"].combine_chunks()
-    names, codes = _encode(pa.concat_arrays([left.flatten(), right.flatten()]))
-    row = pc.list_parent_indices(left).to_numpy()
-    sizes = right.value_lengths().to_numpy()
-    ends = (len(row) + sizes.cumsum())[row]
-    on_diagonal = pc.equal(meetings["low"], meetings["high"]).to_numpy()[row]
-    starts = np.where(on_diagonal, len(row) + np.arange(len(row)) + 1, ends - sizes[row])
-    return names, *_count_pairs(codes, starts, ends, meetings["count"].to_numpy()[row])
-
-
-def _encode(items: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct names in code point order, and each item's index among them."""
-    names = items.unique().sort()
-    return names, pc.index_in(items, names).to_numpy().astype(np.int64)
-
-
-def _count_pairs(
+def count_pairs(
     codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(code, other code, weight) after pairing each codes[i] with codes[starts[i]:ends[i]]."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pair each codes[i] with codes[starts[i]:ends[i]], weights[i] times.
+
+    Yields (code, other code, count) in chunks; no pair is in two of them.
+    """
     fan_out = ends - starts
-    # A chunk holds all entries of its codes, so no pair is counted in two chunks.
     by_code = np.argsort(codes[: len(starts)])
     overflows = np.flatnonzero(np.diff(fan_out[by_code].cumsum() // _PAIRS_AT_A_TIME)) + 1
     cuts = np.unique(np.searchsorted(codes[by_code], codes[by_code[overflows]]))
@@ -185,12 +69,9 @@ def _count_pairs(
         others = np.arange(sizes.sum()) + np.repeat(ends[entries] - sizes.cumsum(), sizes)
         return np.repeat(codes[entries] << 32, sizes) | codes[others]
 
-    def count(entries: np.ndarray) -> np.ndarray:
-        pairs, totals = np.unique(pairs_of(entries), return_counts=True)
+    for entries in np.split(by_code, cuts):
+        pairs, counts = np.unique(pairs_of(entries), return_counts=True)
         repeated = entries[weights[entries] > 1]
         further = np.repeat(weights[repeated] - 1, fan_out[repeated])
-        np.add.at(totals, np.searchsorted(pairs, pairs_of(repeated)), further)
-        return np.vstack([pairs, totals])
-
-    pairs, totals = np.hstack([count(chunk) for chunk in np.split(by_code, cuts)])
-    return pairs >> 32, pairs & 0xFFFFFFFF, totals
+        np.add.at(counts, np.searchsorted(pairs, pairs_of(repeated)), further)
+        yield pairs >> 32, pairs & 0xFFFFFFFF, counts

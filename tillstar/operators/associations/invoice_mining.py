@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.associations.baskets import Baskets, candidate_items
-from tillstar.operators.associations.cooccurrence import top_partners
+from tillstar.operators.associations.partners import top_partners
 from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
     measure_rules_by,

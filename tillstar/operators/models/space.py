@@ -12,8 +12,8 @@ from tillstar.core.arrays import first_in_groups, rough_squared_distances, squar
 # Squared distances that agree to this many decimals are tied.
 TIE_DECIMALS = 12
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
-_POINTS_PER_CELL = 512
-_LONG_SHORTLIST = 2_048
+_POINTS_PER_CELL = 128
+_LONG_SHORTLIST = 8_192
 
 
 @dataclass(frozen=True)
@@ -73,22 +73,7 @@ class PointSet:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of each query's nearest points, ties by id, and their squared distances."""
         count = min(count, len(self.points))
-        visits = np.arange(len(queries)), self.cuts.cell_of(queries)
-        if self.cuts.depth:
-            reach = np.full(len(queries), np.inf)
-            if count <= _POINTS_PER_CELL:
-                reach = self._search(queries, *visits, count, None)[1][:, -1]
-            visits = self.cuts.cells_near(queries, reach)
-        return self._search(queries, *visits, count, tie_decimals)
-
-    def _search(
-        self,
-        queries: np.ndarray,
-        visitors: np.ndarray,
-        cells: np.ndarray,
-        count: int,
-        tie_decimals: int | None,
-    ) -> tuple[np.ndarray, np.ndarray]:
+
         def best_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             query, point = pairs
             distance = squared_distances(queries[query], self.points[point])
@@ -100,22 +85,36 @@ class PointSet:
         # Where nearly all distances tie, the shortlists have to be cut before they pile up.
         shortlists = [
             best_of(pairs)[0] if pairs.shape[1] > _LONG_SHORTLIST else pairs
-            for pairs in self._shortlists(queries, visitors, cells, count)
+            for pairs in self._within_reach(queries, self._reach(queries, count))
         ]
         (_, points), distances = best_of(np.hstack(shortlists))
         return points.reshape(-1, count), distances.reshape(-1, count)
 
-    def _shortlists(
-        self, queries: np.ndarray, visitors: np.ndarray, cells: np.ndarray, count: int
-    ) -> Iterator[np.ndarray]:
-        """(query, point) indexes that include each visitor's nearest in a cell, and all ties."""
+    def _reach(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """A squared distance within which each query's own cell has ``count`` points."""
+        reach, own_cells = np.full(len(queries), np.inf), self.cuts.cell_of(queries)
+        for rows, members, squares, error in self._compare(
+            queries, np.arange(len(queries)), own_cells
+        ):
+            if count <= len(members):
+                reach[rows] = np.partition(squares, count - 1, axis=1)[:, count - 1] + error[:, 0]
+        return reach
+
+    def _within_reach(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+        """(query, point) indexes that include every point within a query's reach, and all ties."""
+        visits = self.cuts.cells_near(queries, reach)
+        for rows, members, squares, error in self._compare(queries, *visits):
+            near = np.flatnonzero(squares <= reach[rows, None] + error + _TIE_MARGIN)
+            yield np.vstack([rows[near // len(members)], members[near % len(members)]])
+
+    def _compare(
+        self, queries: np.ndarray, visitors: np.ndarray, cells: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rough distances from queries to the points of the cells that they visit, in pieces."""
         order = np.argsort(cells)
         visited, starts = np.unique(cells[order], return_index=True)
         for cell, rows in zip(visited, np.split(visitors[order], starts[1:]), strict=True):
             members = self.members[cell]
-            last = min(count, len(members)) - 1
             pieces = rough_squared_distances(queries[rows], self.points[members])
             for start, squares, error in pieces:
-                limit = np.partition(squares, last, axis=1)[:, [last]] + error + _TIE_MARGIN
-                near_rows, near_members = np.divmod(np.flatnonzero(squares <= limit), len(members))
-                yield np.vstack([rows[start + near_rows], members[near_members]])
+                yield rows[start : start + len(squares)], members, squares, error

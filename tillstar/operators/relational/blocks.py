@@ -36,34 +36,27 @@ def compare_in_blocks(
     layout, tiles = _lay_out(sizes, total_cores(spark), max_block_rows)
     grid = F.broadcast(local_table(spark, layout, _LAYOUT))
 
-    def copied(side: DataFrame, copies: str, tile: str) -> DataFrame:
-        numbered = side.join(grid, "cell").withColumn(
-            "copy", F.expr(f"explode(sequence(0, {copies} - 1))")
+    def dealt(side: DataFrame, copies: str, tile: str) -> GroupedData:
+        copy = F.explode(F.sequence(F.lit(0), F.col(copies) - 1))
+        copied = side.join(grid, "cell").withColumn("copy", copy)
+        return group_by_tile(
+            copied.selectExpr(*side.columns, f"first_tile + {tile} AS tile"), tiles
         )
-        return numbered.selectExpr(*side.columns, f"first_tile + {tile} AS tile")
 
-    return apply_to_tiles(
-        copied(probes, "width", "pmod(xxhash64(id), height) * width + copy"),
-        copied(targets, "height", "copy * width + pmod(xxhash64(id), width)"),
-        tiles,
-        compare,
-        schema,
-    )
+    rows = dealt(probes, "width", "pmod(xxhash64(id), height) * width + copy")
+    columns = dealt(targets, "height", "copy * width + pmod(xxhash64(id), width)")
+    return rows.cogroup(columns).applyInArrow(compare, schema)
 
 
-def apply_to_tiles(
-    left: DataFrame, right: DataFrame, tiles: int, function: TileFunction, schema: str
-) -> DataFrame:
-    """Call a function with both frames' rows of each ``tile``, numbered from 0 below ``tiles``."""
-    tasks = max(min(tiles, shuffle_tasks(left.sparkSession)), 1)
-
-    def dealt(side: DataFrame) -> GroupedData:
-        # Naming the columns anew keeps them apart when both sides come from the same frame.
-        rows = side.toDF(*side.columns).withColumn("task", F.expr(f"int(tile % {tasks})"))
-        # Tiles are small but costly, so they are dealt out evenly and kept from being coalesced.
-        return rows.repartitionById(tasks, "task").groupBy("task", "tile")
+def group_by_tile(frame: DataFrame, tiles: int) -> GroupedData:
+    """Group rows by their ``tile``, numbered from 0 below ``tiles``.
 
-    return dealt(left).cogroup(dealt(right)).applyInArrow(function, schema)
+    Tiles are small but costly, so they are dealt out evenly and kept from being coalesced.
+    """
+    tasks = max(min(tiles, shuffle_tasks(frame.sparkSession)), 1)
+    # Naming the columns anew keeps them apart when two sides come from the same frame.
+    rows = frame.toDF(*frame.columns).withColumn("task", F.expr(f"int(tile % {tasks})"))
+    return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
 def _lay_out(sizes: Sequence[Row], tasks: int, max_block_rows: int) -> tuple[list[tuple], int]:
