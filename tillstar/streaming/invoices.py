@@ -1,6 +1,6 @@
 """Streams of invoice lines and workbooks.
 
-Each job owns a location. ``start`` begins or resumes it; the other methods read what it has stored.
+Each job owns a location, where it keeps its tables and its progress.
 """
 
 from __future__ import annotations
@@ -48,12 +48,15 @@ class LineCleaner:
         )
 
     def start(self, raw_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Begin or resume cleaning a stream of typed invoice lines."""
         return runner.start(raw_lines, self._write_batch, self._location, interval)
 
     def clean_lines(self) -> DataFrame:
+        """The valid lines so far, tidied and with their totals."""
         return self._clean.read()
 
     def rejected_lines(self) -> DataFrame:
+        """The other lines as they arrived, with the first rule that they fail as ``reason``."""
         return self._quarantine.read()
 
     def _write_batch(self, lines: DataFrame, batch: int) -> None:
@@ -82,6 +85,7 @@ class DailyCountrySales:
         self._days = UpsertTable(spark, f"{location}/days", self._SCHEMA, ["country", "sales_date"])
 
     def start(self, raw_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Begin or resume summing a stream of typed invoice lines."""
         facts = dated(clean_lines_with_returns(raw_lines))
         days = facts.groupBy("country", F.to_date("invoice_date").alias("sales_date")).agg(
             F.count("*").alias("lines"),
@@ -92,6 +96,7 @@ class DailyCountrySales:
         return runner.start(days, self._days.write, self._location, interval, "update")
 
     def days(self) -> DataFrame:
+        """The current lines, units and net sales of each country and day."""
         return self._days.read()
 
 
@@ -117,6 +122,7 @@ class CustomerTotals:
         self._customers = UpsertTable(spark, f"{location}/customers", self._SCHEMA, ["customer_id"])
 
     def start(self, raw_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Begin or resume summing a stream of typed invoice lines."""
         lines = known_customers(clean_sales_lines(raw_lines))
         # A stream cannot count distinct values, so each invoice adds a marker row on first sight.
         invoices = lines.select("customer_id", "invoice_no")
@@ -133,6 +139,7 @@ class CustomerTotals:
         return runner.start(customers, self._customers.write, self._location, interval, "update")
 
     def customers(self) -> DataFrame:
+        """The current row of each customer."""
         return self._customers.read()
 
 
@@ -170,6 +177,7 @@ class WorkbookIngest:
     def start(
         self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
+        """Begin or resume watching. Files have to be complete when they get their .xlsx name."""
         files = runner.watch_folder(
             self._spark,
             self._folder,
@@ -181,14 +189,16 @@ class WorkbookIngest:
         return runner.start(as_uploads(files), self._write_batch, self._location, interval)
 
     def lines(self) -> DataFrame:
+        """The cleaned lines so far, with the file and sheet row that they come from."""
         return self._lines.read()
 
     def files(self) -> DataFrame:
+        """Every file so far with its status, its error if any, and what was read and kept."""
         return self._log.read()
 
     def _write_batch(self, uploads: DataFrame, batch: int) -> None:
         spark = uploads.sparkSession
-        with runner.cached(parse_workbooks(uploads).parsed) as parsed:
+        with runner.cached(parse_workbooks(uploads).parsed.hint("rebalance")) as parsed:
             workbooks = Workbooks(parsed)
             # An empty file starts a batch but is not among its rows, so the folder is asked.
             _, empty = run_together(

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.core.frames import distinct_values, local_table
+from tillstar.core.frames import distinct_values, local_table, replace_once, stack
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
 from tillstar.functions.itemsets import as_itemset, keep_items
-from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, MAX_FREQUENT_ITEMS
+from tillstar.operators.associations.baskets import (
+    DEFAULT_MIN_SUPPORT,
+    MAX_FREQUENT_ITEMS,
+    item_counts,
+)
 from tillstar.operators.associations.cooccurrence import pair_counts
 from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
@@ -46,8 +50,8 @@ class PairRuleTracker:
 
     def start(self, baskets: DataFrame, items: str, interval: str | None = None) -> StreamingQuery:
         """Begin or resume counting a stream whose column ``items`` lists each basket's items."""
-        itemsets = baskets.select(as_itemset(items).alias("items"))
-        return runner.start(itemsets, self._write_batch, self._location, interval)
+        lists = baskets.select(column(items).alias("items"))
+        return runner.start(lists, self._write_batch, self._location, interval)
 
     def rules(
         self,
@@ -70,14 +74,18 @@ class PairRuleTracker:
         itemsets = singles.unionByName(summed).where(is_frequent)
         return with_single_items(rules_from_itemsets(itemsets, total, min_confidence))
 
-    def _write_batch(self, baskets: DataFrame, batch: int) -> None:
-        is_long = f"size(items) > {self._long_basket}"
-        held = baskets.selectExpr(
-            f"""explode(concat(array(array()), transform(items, item -> array(item)),
-                               IF({is_long}, array(items), array()))) AS itemset"""
-        )
-        counts = held.groupBy("itemset").agg(F.count("*").alias("baskets"))
-        self._counts.write(counts.unionByName(pair_counts(baskets.where(f"NOT {is_long}"))), batch)
+    def _write_batch(self, lists: DataFrame, batch: int) -> None:
+        is_long = F.size("items") > self._long_basket
+        baskets = replace_once(lists, {"items": as_itemset("items")})
+        # The null that is appended to every basket ends up as the empty itemset.
+        singles = item_counts(baskets.selectExpr("array_append(items, NULL) AS items"))
+        long_baskets = lists.where(is_long).withColumn("items", as_itemset("items")).where(is_long)
+        counts = [
+            singles.selectExpr("array_compact(array(item)) AS itemset", "baskets"),
+            pair_counts(baskets.where(~is_long)),
+            long_baskets.groupBy("items").count().toDF("itemset", "baskets"),
+        ]
+        self._counts.write(stack(counts), batch)
 
 
 class NearestCenterScorer:
