@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         cores=4,
         settings={
             "spark.driver.memory": "4g",
-            # Tiny jobs end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, so that any dependence on it shows.

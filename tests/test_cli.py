@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.datasets import EDGE_LINES, as_sheet, write_table
 from tests.xlsx_files import workbook
 from tillstar.cli import main
+from tillstar.queries.catalog import all_queries
 from tillstar.sources.synthetic import generate_samples
 from tillstar.streaming.invoices import DailyCountrySales
 
@@ -66,7 +69,18 @@ def test_watching_a_folder_and_running_a_named_query(spark, run, tmp_path):
 
 
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
-    assert (
-        main(["load-returns", "--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]) == 1
-    )
+    paths = ["--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]
+    assert main(["load-returns", *paths]) == 1
     assert "Input not found" in capsys.readouterr().err
+
+
+def test_a_bad_argument_gives_a_message_and_a_failing_status(run, tmp_path, capsys):
+    run("generate baskets 5 --output @baskets")
+    paths = ["--input", f"{tmp_path}/baskets", "--output", f"{tmp_path}/rules"]
+    assert main(["mine-rules", *paths, "--min-support", "3"]) == 1
+    assert "min_support" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_named_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import Row
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tillstar.queries import returns, returns_sql
-from tillstar.queries.catalog import all_queries
+from tillstar.queries.catalog import Query, all_queries
 
 STATEMENTS = {
     query: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
@@ -18,11 +20,29 @@ WITH_SQL = [pytest.param(query, sql, id=query.__name__) for query, sql in STATEM
 WITHOUT_SQL = [query for query, sql in STATEMENTS.items() if not sql]
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, dataset):
+    """The selected queries' columns and rows. Running a few at once keeps the cores busy."""
+
+    def answer(query: Query) -> tuple[list[str], list[Row]]:
+        result = query(spark, dataset)
+        return result.columns, result.collect()
+
+    tests = [test for test in request.session.items if "answers" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {query: pool.submit(answer, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "awkward", "empty"], indirect=True)
 class TestAgainstSql:
     @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-    def test_query(self, spark, dataset, query, sql):
-        assert_matches_sql(query(spark, dataset), sql, dataset)
+    def test_query(self, dataset, answers, query, sql):
+        expected_columns, expected_rows = run_sql(sql, dataset)
+        columns, rows = answers[query].result()
+        assert columns == expected_columns
+        assert_rows(rows, expected_rows)
 
     def test_returns_fact_apart_from_its_load_time(self, spark, dataset):
         fact = returns.returns_fact(spark, dataset)

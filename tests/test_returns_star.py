@@ -8,7 +8,7 @@ from tests.comparison import assert_rows
 from tests.datasets import EDGE_LINES, as_sheet
 from tests.frames import table, values
 from tests.xlsx_files import workbook
-from tillstar.errors import InvalidCellsError
+from tillstar.errors import InvalidCellsError, MissingColumnsError
 from tillstar.operators.warehouse import olap
 from tillstar.operators.warehouse.quality import audit_keys
 from tillstar.plans import maintenance
@@ -80,6 +80,9 @@ def test_a_workbook_load_is_strict_and_gives_the_same_star(spark, star, tmp_path
     upload.write_bytes(workbook([*sheet, ["1011", "A1", "LAMP", "4 pcs"]]))
     with pytest.raises(InvalidCellsError, match="4 pcs"):
         load_returns_star_from_workbooks(spark, str(upload), str(location))
+    upload.write_bytes(workbook([row[:5] for row in sheet]))
+    with pytest.raises(MissingColumnsError, match="UnitPrice"):
+        load_returns_star_from_workbooks(spark, str(upload), str(location))
     assert not location.exists()
 
     upload.write_bytes(workbook(sheet))

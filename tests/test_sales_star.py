@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import EDGE_LINES, write_table
 from tests.frames import frame, table, values
-from tillstar.errors import MissingInputError, QualityCheckError
+from tillstar.errors import MissingInputError, QualityCheckError, UnfinishedLoadError
 from tillstar.operators.warehouse.cleaning import clean_sales_lines
 from tillstar.operators.warehouse.quality import audit_keys, check_sales_star
 from tillstar.operators.warehouse.trailing_window import trailing_windows
@@ -94,6 +94,13 @@ def test_the_checks_count_planted_faults(star):
     }
 
 
+def test_a_load_with_an_empty_dimension_fails_and_keeps_the_earlier_star(spark, star):
+    anonymous_only, before = table(spark, "invoice_lines", [EDGE_LINES[5]]), star.row_counts()
+    with pytest.raises(QualityCheckError, match="customer_dim"):
+        refresh_sales_star(anonymous_only, star.location, AS_OF)
+    assert Warehouse.open(spark, [star.location], SALES_STAR).row_counts() == before
+
+
 def test_reports_come_in_order_from_the_first_location_that_exists(spark, star):
     reports = SalesReports.open(spark, [f"{star.location}-absent", star.location])
     assert reports.rollup().collect() == [
@@ -146,16 +153,19 @@ def test_without_a_product_dimension_each_fact_still_counts_once(spark, tmp_path
 
 
 @pytest.mark.parametrize("dataset", ["awkward"], indirect=True)
-def test_a_load_replaces_what_a_failed_one_left(spark, configure, dataset, tmp_path):
-    anonymous_only = table(spark, "invoice_lines", [EDGE_LINES[5]])
-    with pytest.raises(QualityCheckError, match="customer_dim"):
-        refresh_sales_star(anonymous_only, str(tmp_path), AS_OF)
+def test_a_load_replaces_what_a_failed_one_left(spark, configure, star, dataset, tmp_path):
+    tables = star.read_star()
+    tables["time_dim"] = tables["time_dim"].withColumn("day", F.raise_error("stopped midway"))
+    with pytest.raises(Exception, match="stopped midway"):
+        Warehouse(spark, str(tmp_path), SALES_STAR).refresh(tables)
+    with pytest.raises(UnfinishedLoadError):
+        SalesReports.open(spark, [str(tmp_path)])
     (tmp_path / "sales_fact" / "_temporary").mkdir()
     (tmp_path / "sales_fact" / "part-00000.parquet").write_text("made-up half-written file")
 
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     load_sales_star(spark, f"{dataset}/invoice_lines.parquet", str(tmp_path), AS_OF)
-    warehouse = Warehouse(spark, str(tmp_path), SALES_STAR)
+    warehouse = Warehouse.open(spark, [str(tmp_path)], SALES_STAR)
     for each in SALES_STAR:
         sql = getattr(sales_sql, each.name.upper())
         assert_matches_sql(warehouse.read(each).drop("month_key"), sql, dataset)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.frames import frame
+from tests.frames import frame, values
 from tillstar.core.frames import collect_at_most
 from tillstar.core.workspace import new_folder, shared_folder
 from tillstar.errors import (
@@ -21,7 +21,7 @@ from tillstar.errors import (
 )
 from tillstar.sources import exports
 from tillstar.sources.batch_tables import BatchTable, CounterTable, UpsertTable, VersionedTable
-from tillstar.sources.invoices import read_invoice_lines
+from tillstar.sources.invoices import CSV, ExtractFormat, read_invoice_lines
 
 KEYED = {"key": "string", "value": "bigint"}
 
@@ -79,14 +79,25 @@ def test_a_csv_extract_with_sheet_headers_is_typed_and_numbered(spark, tmp_path)
         b"1,A,3,soon,2\r\n"
     )
     assert_rows(
-        read_invoice_lines(spark, str(extract), "csv"),
+        read_invoice_lines(spark, str(extract), CSV),
         [
             (1, "9", "B", None, 2, datetime(2024, 3, 10, 2, 30), 1.5, None, None),
             (2, "1", "A", None, 3, None, 2.0, None, None),
         ],
     )
     with pytest.raises(InvalidCellsError, match="row 1, quantity: '2.6'"):
-        read_invoice_lines(spark, str(extract), "csv", strict=True)
+        read_invoice_lines(spark, str(extract), CSV, strict=True)
+
+
+def test_dates_in_another_pattern_are_read_without_a_time_zone(spark, tmp_path):
+    extract = tmp_path / "lines.csv"
+    lines = [f"1,A,1,2,{moment}" for moment in ("3/10/2024 2:30", "2024-03-11", "2/30/2024 9:00")]
+    extract.write_text("\n".join(["InvoiceNo,StockCode,Quantity,UnitPrice,InvoiceDate", *lines]))
+    american = ExtractFormat("csv", date_pattern="M/d/y H:m")
+    found = values(read_invoice_lines(spark, str(extract), american), "invoice_date")
+    assert found == [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11), None]
+    with pytest.raises(InvalidCellsError, match="2/30/2024"):
+        read_invoice_lines(spark, str(extract), american, strict=True)
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
@@ -46,7 +48,7 @@ def interrupt(monkeypatch):
 
 @pytest.fixture
 def feed(spark, tmp_path, interrupt):
-    """Deliver a table in three files, the last of them only after the stop."""
+    """Deliver a table in three files, the last of them after the stop and with an old date."""
 
     def run(table: str, start_job) -> None:
         rows, inbox = awkward_tables()[table], tmp_path / "inbox"
@@ -55,6 +57,7 @@ def feed(spark, tmp_path, interrupt):
         stream = runner.watch_folder(spark, str(inbox), DATASET_TABLES[table], files_per_batch=1)
         interrupt(lambda: start_job(stream))
         write_table(inbox / "2.parquet", table, rows[2::3])
+        os.utime(inbox / "2.parquet", (86_400, 86_400))
         start_job(stream).awaitTermination()
 
     return run

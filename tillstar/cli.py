@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.schemas.stars import FACT_SALES, RETURNS_STAR, SALES_STAR
 from tillstar.sources import synthetic
 from tillstar.sources.exports import read_parquet, write_parquet
-from tillstar.sources.invoices import EXTRACT_FORMATS, read_invoice_lines
+from tillstar.sources.invoices import FILE_TYPES, ExtractFormat, read_invoice_lines
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import invoices
 from tillstar.streaming.runner import watch_folder
@@ -51,7 +52,7 @@ _Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status; a problem with the data gives a message and 1."""
+    """Run a command and return the exit status; bad data or arguments give a message and 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if result is not None:
             shown = write_parquet(result, options.save) if options.save else result
             shown.show(options.rows, truncate=_SHOWN_CHARACTERS)
-    except TillstarError as error:
+    except (TillstarError, ValueError, AnalysisException) as error:
         print(f"tillstar: {error}", file=sys.stderr)
         return 1
     return 0
@@ -72,7 +73,7 @@ def _load_sales(spark: SparkSession, options: Namespace) -> DataFrame:
     job = (spark, options.input, options.warehouse, options.as_of)
     if options.format == "xlsx":
         return sales_load.load_sales_star_from_workbooks(*job)
-    return sales_load.load_sales_star(*job, options.format)
+    return sales_load.load_sales_star(*job, ExtractFormat(options.format, options.date_pattern))
 
 
 def _load_returns(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -80,7 +81,7 @@ def _load_returns(spark: SparkSession, options: Namespace) -> DataFrame:
     job = (spark, options.input, options.warehouse)
     if options.format == "xlsx":
         return returns_load.load_returns_star_from_workbooks(*job)
-    return returns_load.load_returns_star(*job, options.format)
+    return returns_load.load_returns_star(*job, ExtractFormat(options.format, options.date_pattern))
 
 
 def _load_batches(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -221,7 +222,10 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
     sales = command(_load_sales, "input", "warehouse")
     sales.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
     for load in (sales, command(_load_returns, "input", "warehouse")):
-        load.add_argument("--format", choices=[*EXTRACT_FORMATS, "xlsx"], default="parquet")
+        load.add_argument("--format", choices=[*FILE_TYPES, "xlsx"], default="parquet")
+        load.add_argument(
+            "--date-pattern", help='for text dates in an extract, such as "M/d/y H:m"'
+        )
     command(_load_batches, "input", "output").add_argument("--batches", type=int, default=1)
 
     report = command(_sales_report)

@@ -9,6 +9,10 @@ class MissingInputError(TillstarError, FileNotFoundError):
     """An input path, a warehouse or one of its tables does not exist."""
 
 
+class UnfinishedLoadError(TillstarError):
+    """A star is being refreshed, or its last refresh stopped midway."""
+
+
 class OccupiedOutputError(TillstarError, FileExistsError):
     """An output path holds files that this library did not write."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import ColumnOrName, column
-from tillstar.functions.text import whole_match
+from tillstar.functions.text import strip, whole_match
 
 # yyyy-MM-dd with an optional HH:mm or HH:mm:ss. Spark's cast alone would also take "2024-02".
 _ISO_TIMESTAMP = (
@@ -25,6 +25,15 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return whole_match(text, _ISO_TIMESTAMP).try_cast("timestamp_ntz")
 
 
+def as_iso_text(text: ColumnOrName, pattern: str) -> Column:
+    """Rewrite a time in a Spark datetime pattern for ``parse_timestamp``; other text stays."""
+    stripped = strip(text)
+    # try_to_timestamp only tells whether the text fits, since its result depends on the time zone.
+    fits = F.try_to_timestamp(stripped, F.lit(pattern)).isNotNull()
+    rewritten = F.substring_index(F.to_timestamp_ntz(stripped, F.lit(pattern)), ".", 1)
+    return F.when(fits, rewritten).otherwise(column(text))
+
+
 def timestamp_literal(moment: date) -> Column:
     """A datetime, or midnight of a date, as a zone-less literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

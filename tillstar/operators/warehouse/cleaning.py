@@ -66,8 +66,8 @@ def clean_sales_lines(lines: DataFrame, null_text: str = NULL_TEXT) -> DataFrame
     """Keep valid sales, tidy their text and add ``total_sales``. Repeats and zeros stay."""
     return lines.where(is_valid_sale()).withColumns(
         {
-            "invoice_no": strip("invoice_no"),
-            "stock_code": strip("stock_code"),
+            "invoice_no": _strip_identifier("invoice_no"),
+            "stock_code": _strip_identifier("stock_code"),
             "description": strip("description", null_text),
             "customer_id": F.coalesce("customer_id", F.lit(ANONYMOUS_CUSTOMER_ID)),
             "country": strip("country", null_text),
@@ -85,8 +85,8 @@ def clean_lines_with_returns(lines: DataFrame) -> DataFrame:
     """Keep every identified line, tidy its text, flag returns and add signed amounts."""
     tidied = lines.where(is_identified()).withColumns(
         {
-            "invoice_no": strip("invoice_no"),
-            "stock_code": strip("stock_code"),
+            "invoice_no": _strip_identifier("invoice_no"),
+            "stock_code": _strip_identifier("stock_code"),
             "description": strip("description", UNKNOWN_DESCRIPTION),
             "unit_price": finite_or_null("unit_price"),
             "country": strip("country", NULL_TEXT),
@@ -143,3 +143,8 @@ def type_cells_strictly(cells: DataFrame, columns: Collection[str] = TYPED_COLUM
         found = "; ".join(f"row {row}, {name}: {value!r}" for row, name, value in examples)
         raise InvalidCellsError(f"Some cells cannot be typed, such as {found}")
     return replace_once(cells, {name: _STRICT_PARSERS[name](name) for name in columns})
+
+
+def _strip_identifier(name: str) -> Column:
+    # Nulls are gone already; ruling them out keeps a later join from stripping twice to check.
+    return strip(name, null_text="")

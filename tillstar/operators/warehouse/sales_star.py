@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.categories import ELECTRONICS_KEYWORDS, keyword_category
 from tillstar.functions.dates import calendar_attributes, date_key
 from tillstar.operators.relational.lookups import Lookup, lookup_all
@@ -82,18 +83,19 @@ def build_sales_star(
 ) -> dict[str, DataFrame]:
     """The three dimensions and the fact, by table name."""
     facts = known_customers(lines)
-    order, customer_dim, product_dim = run_together(
+    order, customer_dim, product_dim, time_dim = run_together(
         lines.sparkSession,
         lambda: IdOrder.of(facts, "row_id"),
         lambda: build_customer_dim(lines),
         lambda: build_product_dim(lines, keywords),
+        lambda: materialize(build_time_dim(lines)),
     )
     customers = customer_dim.selectExpr("customer_id_original AS customer_id", "customer_key")
     products = product_dim.select(*_PRODUCT, "product_key")
     return {
         CUSTOMER_DIM.name: customer_dim,
         PRODUCT_DIM.name: product_dim,
-        TIME_DIM.name: build_time_dim(lines),
+        TIME_DIM.name: time_dim,
         SALES_FACT.name: _with_keys(facts, order, customers, products),
     }
 

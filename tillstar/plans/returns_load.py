@@ -24,7 +24,7 @@ from tillstar.schemas.stars import (
     Table,
 )
 from tillstar.sources.exports import write_csv
-from tillstar.sources.invoices import read_invoice_lines
+from tillstar.sources.invoices import PARQUET, ExtractFormat, read_invoice_lines
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
 
@@ -80,20 +80,20 @@ class ReturnsReports:
 
 
 def load_returns_star(
-    spark: SparkSession, input_path: str, location: str, file_format: str = "parquet"
+    spark: SparkSession, input_path: str, location: str, extract_format: ExtractFormat = PARQUET
 ) -> DataFrame:
     """Load the star from an extract of invoice lines; a bad cell stops it before any write."""
-    raw_lines = read_invoice_lines(spark, input_path, file_format, strict=True)
+    raw_lines = read_invoice_lines(spark, input_path, extract_format, strict=True)
     return refresh_returns_star(raw_lines, location)
 
 
 def load_returns_star_from_workbooks(spark: SparkSession, folder: str, location: str) -> DataFrame:
-    """Load the star from workbooks; an unreadable file or a bad cell stops it before any write."""
+    """Load the star from workbooks; a bad file, header or cell stops it before any write."""
     workbooks = read_workbook_folder(spark, folder)
     workbooks.require_readable()
-    return refresh_returns_star(
-        materialize(type_cells_strictly(workbooks.ordered_cells())), location
-    )
+    workbooks.require_headers()
+    raw_lines = materialize(type_cells_strictly(workbooks.ordered_cells()))
+    return refresh_returns_star(raw_lines, location)
 
 
 def refresh_returns_star(

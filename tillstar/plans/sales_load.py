@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillstar.operators.warehouse.sales_star import build_sales_star
 from tillstar.operators.warehouse.trailing_window import trailing_windows
 from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.exports import write_json
-from tillstar.sources.invoices import read_invoice_lines
+from tillstar.sources.invoices import PARQUET, ExtractFormat, read_invoice_lines
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sources.workbooks import read_workbook_folder
 
@@ -31,13 +32,12 @@ def load_sales_star(
     input_path: str,
     location: str,
     as_of: date,
-    file_format: str = "parquet",
+    extract_format: ExtractFormat = PARQUET,
     strict: bool = True,
 ) -> DataFrame:
     """Load the star from an extract of invoice lines; see ``refresh_sales_star``."""
-    return refresh_sales_star(
-        read_invoice_lines(spark, input_path, file_format), location, as_of, strict
-    )
+    raw_lines = read_invoice_lines(spark, input_path, extract_format)
+    return refresh_sales_star(raw_lines, location, as_of, strict)
 
 
 def load_sales_star_from_workbooks(
@@ -64,7 +64,7 @@ def refresh_sales_star(
 
     Returns one row with the lines that were ``raw``, ``cleaned`` and in the ``last_year``, and the
     stored ``customers``, ``products``, ``dates`` and ``fact`` rows. An empty dimension raises
-    ``QualityCheckError``, or is only logged if not ``strict``.
+    ``QualityCheckError`` and leaves an earlier star as it is, or is only logged if not ``strict``.
     """
     spark = raw_lines.sparkSession
     warehouse = Warehouse(spark, location, SALES_STAR)
@@ -75,11 +75,12 @@ def refresh_sales_star(
         F.count_if(is_valid_sale()).alias("cleaned"),
         F.count_if(is_valid_sale() & window.contains()).alias("last_year"),
     )
-    [staged], _ = run_together(
-        spark,
-        stages.collect,
-        lambda: warehouse.refresh(build_sales_star(lines.where(window.contains()))),
+    [staged], star = run_together(
+        spark, stages.collect, lambda: build_sales_star(lines.where(window.contains()))
     )
+    _check_dimensions(spark, star, strict)
+    warehouse.refresh(star)
+
     stored = warehouse.row_counts()
     counts = {
         **staged.asDict(),
@@ -87,7 +88,11 @@ def refresh_sales_star(
         "fact": stored[SALES_FACT.name],
     }
     logger.info("Loaded the sales star for %s to %s: %s", window.start, window.end, counts)
-    enforce(
-        {f"{table.name} has rows": counts[name] > 0 for name, table in _DIMENSIONS.items()}, strict
-    )
     return counts_table(spark, counts)
+
+
+def _check_dimensions(spark: SparkSession, star: Mapping[str, DataFrame], strict: bool) -> None:
+    names = [table.name for table in _DIMENSIONS.values()]
+    first_rows = run_together(spark, *[star[name].first for name in names])
+    found = zip(names, first_rows, strict=True)
+    enforce({f"{name} has rows": row is not None for name, row in found}, strict)

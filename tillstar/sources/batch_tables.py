@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform, local_table
 from tillstar.schemas import Schema, ddl
-from tillstar.sources.files import matching, touch
+from tillstar.sources.files import matching, write_marker
 
 _MARKER = "_COMMITTED"
 
@@ -36,7 +36,7 @@ class BatchTable:
         """Store the rows of a batch, matching columns by name."""
         folder = f"{self.path}/batch={batch}"
         conform(rows, self.schema).write.parquet(folder, mode="overwrite")
-        touch(self.spark, f"{folder}/{_MARKER}")
+        write_marker(self.spark, f"{folder}/{_MARKER}")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all complete batches, up to ``through`` if given."""

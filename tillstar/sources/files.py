@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from tillstar.errors import MissingInputError, OccupiedOutputError
@@ -46,10 +48,20 @@ def empty_files(spark: SparkSession, path: str) -> list[str]:
     return [each.getPath().getName() for each in entries if not each.getLen() and each.isFile()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_marker(spark: SparkSession, path: str, word: str = "") -> None:
+    """Create or replace a marker file, which is empty or holds one word."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.writeBytes(word)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The word in a marker file; None if there is no such file or it is empty."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path).close()
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readLine()
 
 
 def claim_output(spark: SparkSession, path: str) -> None:
@@ -66,4 +78,4 @@ def claim_output(spark: SparkSession, path: str) -> None:
         if len(file_system.listStatus(output)) > len(written or []):
             raise OccupiedOutputError(f"{path} holds files that tillstar did not write")
     if not is_claimed:
-        touch(spark, marker)
+        write_marker(spark, marker)

@@ -3,40 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform, require_columns, trim_headers
+from tillstar.functions.dates import as_iso_text
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.operators.warehouse.cleaning import coerce_cells, type_cells_strictly
 from tillstar.schemas.inputs import INVOICE_LINES, REQUIRED_HEADERS, SHEET_HEADERS
-from tillstar.sources.exports import read_csv
-from tillstar.sources.files import require_input
+from tillstar.sources.exports import read_csv, read_parquet
 
-EXTRACT_FORMATS = ("parquet", "csv")
+FILE_TYPES = ("parquet", "csv")
 _REQUIRED: Sequence[str] = [SHEET_HEADERS[header] for header in REQUIRED_HEADERS]
 _OPTIONAL = dict.fromkeys(name for name in SHEET_HEADERS.values() if name not in _REQUIRED)
 
 
+@dataclass(frozen=True)
+class ExtractFormat:
+    """One of ``FILE_TYPES``, and the Spark datetime pattern of text dates that are not ISO."""
+
+    file_type: str = "parquet"
+    date_pattern: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.file_type not in FILE_TYPES:
+            raise ValueError(f"The file type has to be one of {FILE_TYPES}, not {self.file_type!r}")
+
+
+PARQUET = ExtractFormat("parquet")
+CSV = ExtractFormat("csv")
+
+
 def read_invoice_lines(
-    spark: SparkSession, path: str, file_format: str = "parquet", strict: bool = False
+    spark: SparkSession, path: str, extract_format: ExtractFormat = PARQUET, strict: bool = False
 ) -> DataFrame:
-    """Typed raw lines from a Parquet or CSV extract.
+    """The raw lines of an extract under the declared schema ``INVOICE_LINES``.
 
     Columns may carry their sheet headers or their own names, padded or not. Description, customer
     and country may be absent. Without a ``row_id``, lines are numbered by file name and place in
     the file. Numbers and dates that arrive as text are coerced, or with ``strict`` refused if bad.
     """
-    if file_format not in EXTRACT_FORMATS:
-        raise ValueError(f"The format has to be one of {EXTRACT_FORMATS}, not {file_format!r}")
-    require_input(spark, path)
-    scan = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+    read = read_csv if extract_format.file_type == "csv" else read_parquet
+    scan = read(spark, path)
     extract = trim_headers(scan, SHEET_HEADERS)
     require_columns(extract, _REQUIRED)
     if "row_id" not in extract.columns:
         extract = trim_headers(_in_file_order(scan), SHEET_HEADERS)
     text = [name for name, kind in extract.dtypes if kind == "string"]
+    if extract_format.date_pattern and "invoice_date" in text:
+        iso_date = as_iso_text("invoice_date", extract_format.date_pattern)
+        extract = extract.withColumn("invoice_date", iso_date)
     typed = type_cells_strictly(extract, text) if strict else coerce_cells(extract, text)
     return conform(typed, INVOICE_LINES, _OPTIONAL)
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform, local_table, stack
 from tillstar.core.session import run_together
-from tillstar.errors import MissingInputError
+from tillstar.errors import MissingInputError, UnfinishedLoadError
 from tillstar.schemas import ddl
 from tillstar.schemas.stars import Table
-from tillstar.sources.files import claim_output, exists
+from tillstar.sources.files import claim_output, exists, read_marker, write_marker
+
+_STATUS_FILE = "_load_status"
+_LOADING, _COMPLETE = "loading", "complete"
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,13 @@ class Warehouse:
     def open(
         cls, spark: SparkSession, candidates: Sequence[str], tables: Sequence[Table]
     ) -> Warehouse:
-        """The warehouse at the first of the candidate locations that exists."""
-        for location in candidates:
-            if exists(spark, location):
-                return cls(spark, location, tables)
-        raise MissingInputError(f"No warehouse at any of {list(candidates)}; load one first")
+        """The warehouse at the first of the candidate locations that exists, if fully loaded."""
+        location = next((each for each in candidates if exists(spark, each)), None)
+        if location is None:
+            raise MissingInputError(f"No warehouse at any of {list(candidates)}; load one first")
+        if read_marker(spark, f"{location}/{_STATUS_FILE}") == _LOADING:
+            raise UnfinishedLoadError(f"The load of {location} is still running or has to be rerun")
+        return cls(spark, location, tables)
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -81,13 +86,17 @@ class Warehouse:
     def refresh(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace the whole star with the rows given by table name.
 
-        An earlier star is emptied first, so a stop midway cannot leave old facts pointing at
-        renumbered dimensions.
+        The star cannot be opened meanwhile. An earlier one is emptied first, so that no other
+        reader finds old facts pointing at renumbered dimensions after a stop midway.
         """
+        for table in self.tables:
+            claim_output(self.spark, self.path(table))
+        write_marker(self.spark, f"{self.location}/{_STATUS_FILE}", _LOADING)
         if any(self.has(table) for table in self.tables):
             self.recreate()
         writes = [partial(self.replace, table, contents[table.name]) for table in self.tables]
         run_together(self.spark, *writes)
+        write_marker(self.spark, f"{self.location}/{_STATUS_FILE}", _COMPLETE)
 
     def row_counts(self) -> dict[str, int]:
         """The size of every stored table, by name."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillstar.core.frames import conform, local_table
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
-from tillstar.errors import UnreadableWorkbookError
+from tillstar.errors import MissingColumnsError, UnreadableWorkbookError
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema, ddl
 from tillstar.schemas.inputs import REQUIRED_HEADERS, SHEET_HEADERS
@@ -92,6 +92,12 @@ class Workbooks:
         if damaged is not None:
             raise UnreadableWorkbookError(f"Cannot read {damaged.file_name}: {damaged.error}")
 
+    def require_headers(self) -> None:
+        """Raise ``MissingColumnsError`` if any file lacks a required column."""
+        lacking = self.intake().where("status = 'missing_columns'").first()
+        if lacking is not None:
+            raise MissingColumnsError(f"{lacking.file_name} lacks {lacking.missing_columns}")
+
 
 def parse_workbooks(uploads: DataFrame) -> Workbooks:
     """Parse (workbook_id, file_name, file_bytes) rows. A bad file affects only its own summary."""

@@ -17,6 +17,8 @@ from tillstar.sources.files import require_input
 
 REPLAY_BATCHES = 3
 _MIN_ROWS_PER_FILE = 5_000
+# By default Spark passes over a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def watch_folder(
@@ -32,7 +34,7 @@ def watch_folder(
     reader = spark.readStream.format(file_format).schema(ddl(schema)).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.option("maxFileAge", _ANY_AGE).load(folder)
 
 
 def replay(
