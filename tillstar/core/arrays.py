@@ -67,8 +67,7 @@ def first_in_groups(groups: np.ndarray, order: list[np.ndarray], count: int) ->
     return ranking[place < count]
 
 
-def group_values(keys: np.ndarray, values: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-    """The distinct keys in ascending order, and the list of values of each."""
-    order = np.argsort(keys, kind="stable")
+def sort_into_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of the keys, the distinct keys, and the bounds of their runs in it."""
     distinct, sizes = np.unique(keys, return_counts=True)
-    return distinct, pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values.take(order))
+    return np.argsort(keys, kind="stable"), distinct, np.append(0, sizes.cumsum())

@@ -37,6 +37,12 @@ def sales_by(facts: DataFrame, *attributes: str) -> DataFrame:
     return facts.groupBy(*attributes).agg(sum_to_cents("total_sales").alias("total_sales"))
 
 
+def monthly_country_totals(facts: DataFrame) -> DataFrame:
+    """Unrounded sales per country and month, which can stand in for the facts in most reports."""
+    months = facts.groupBy("country", "year", "quarter", "month")
+    return months.agg(exact_sum("total_sales").alias("total_sales"))
+
+
 def sales_by_country_quarter(facts: DataFrame) -> DataFrame:
     """Roll-up: sales per country and quarter, largest first, without subtotals."""
     attributes = ["country", "year", "quarter"]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import require_columns, stack
+from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
 from tillstar.functions.dates import month_label, quarter_label
 from tillstar.operators.relational.lookups import star_join
@@ -18,6 +19,7 @@ from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_
 from tillstar.sources.warehouse import Warehouse
 
 HOME_COUNTRY = "United Kingdom"
+_NEVER_EMPTY = ("rollup", "drilldown", "slice")
 
 
 @dataclass(frozen=True)
@@ -54,27 +56,29 @@ class SalesReports:
         return olap.top_countries(self.warehouse.read(SALES_FACT), count)
 
     def checked_overview(self, country: str = HOME_COUNTRY, strict: bool = True) -> DataFrame:
-        """All four reports as (report, member, period, total_sales).
+        """All four reports as (report, member, period, total_sales), from two passes over the fact.
 
         An empty roll-up, drill-down or slice, or a negative category total, raises
         ``QualityCheckError``, or is only logged if not ``strict``.
         """
-        whole_year = F.lit("all")
-        monthly = self.drilldown(country).withColumnRenamed("monthly_sales", "total_sales")
+        months, categories = run_together(
+            self.warehouse.spark,
+            lambda: materialize(olap.monthly_country_totals(self._facts_with_periods())),
+            lambda: materialize(self.slice()),
+        )
+        own_country, whole_year = F.col("country"), F.lit("all")
+        drilldown = olap.monthly_sales(months, country)
         sections = [
-            _section("rollup", self.rollup(), F.col("country"), quarter_label()),
-            _section("drilldown", monthly, F.lit(country), month_label()),
-            _section("slice", self.slice(), F.col("category"), whole_year),
-            _section("top_countries", self.top_countries(), F.col("country"), whole_year),
+            _section("rollup", olap.sales_by_country_quarter(months), own_country, quarter_label()),
+            _section("drilldown", drilldown, F.lit(country), month_label()),
+            _section("slice", categories, F.col("category"), whole_year),
+            _section("top_countries", olap.top_countries(months), own_country, whole_year),
         ]
         overview = materialize(stack(sections))
         lowest = dict(overview.groupBy("report").min("total_sales").collect())
-        checks = {
-            f"the {name} has rows": name in lowest for name in ("rollup", "drilldown", "slice")
-        }
-        enforce(
-            {**checks, "no category total is negative": (lowest.get("slice") or 0) >= 0}, strict
-        )
+        checks = {f"the {name} has rows": name in lowest for name in _NEVER_EMPTY}
+        checks["no category total is negative"] = (lowest.get("slice") or 0) >= 0
+        enforce(checks, strict)
         return overview
 
     def _facts_with_periods(self) -> DataFrame:
@@ -83,6 +87,6 @@ class SalesReports:
 
 
 def _section(name: str, report: DataFrame, member: Column, period: Column) -> DataFrame:
-    return report.select(
-        F.lit(name).alias("report"), member.alias("member"), period.alias("period"), "total_sales"
-    )
+    """A report, whose last column holds its sales, in the columns of the overview."""
+    cells = report.select(F.lit(name), member, period, F.col(report.columns[-1]).cast("double"))
+    return cells.toDF("report", "member", "period", "total_sales")
