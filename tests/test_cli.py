@@ -4,10 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparison import assert_rows
 from tests.datasets import EDGE_LINES, as_sheet, write_table
+from tests.frames import values
 from tests.xlsx_files import workbook
 from tillstar.cli import main
 from tillstar.queries.catalog import all_queries
+from tillstar.schemas.inputs import INVOICE_LINES
+from tillstar.sources.exports import read_csv
 from tillstar.sources.synthetic import generate_samples
 from tillstar.streaming.invoices import DailyCountrySales
 
@@ -68,6 +72,14 @@ def test_watching_a_folder_and_running_a_named_query(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
 
 
+def test_exporting_lines_and_invoices(spark, run, tmp_path):
+    write_table(tmp_path / "lines.parquet", "invoice_lines", EDGE_LINES)
+    run("export csv --input @lines.parquet --output @csv")
+    assert_rows(read_csv(spark, f"{tmp_path}/csv", INVOICE_LINES), EDGE_LINES)
+    run("export json --input @lines.parquet --output @json --max-lines 1")
+    assert values(spark.read.json(f"{tmp_path}/json"), "line_count") == [1] * 11
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     paths = ["--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]
     assert main(["load-returns", *paths]) == 1

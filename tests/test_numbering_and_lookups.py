@@ -39,6 +39,12 @@ def test_sparse_ids_are_numbered_without_gaps(spark, configure, count, threshold
     assert_rows(numbered, [(n, key) for key, n in enumerate(sorted(ids), start=1)])
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
+def test_repeated_and_null_ids_are_refused(spark, ids):
+    with pytest.raises(Exception, match="has to be unique"):
+        numbering.number_by_id(frame(spark, list(zip(ids)), id="bigint"), "id", "key")
+
+
 def test_running_totals_of_decimals_are_exact(spark):
     amounts = [Decimal(cents) / 100 for cents in range(-150, 250)]
     rows = frame(spark, list(enumerate(amounts)), place="int", amount="decimal(35,2)")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.frames import frame, values
+from tests.frames import frame, table, values
 from tillstar.core.frames import collect_at_most
 from tillstar.core.workspace import new_folder, shared_folder
 from tillstar.errors import (
@@ -19,6 +19,7 @@ from tillstar.errors import (
     TillstarError,
     TooManyValuesError,
 )
+from tillstar.operators.warehouse.grouping import invoice_records
 from tillstar.sources import exports
 from tillstar.sources.batch_tables import BatchTable, CounterTable, UpsertTable, VersionedTable
 from tillstar.sources.invoices import CSV, ExtractFormat, read_invoice_lines
@@ -53,6 +54,16 @@ def test_exports_replace_earlier_ones_and_read_back_exactly(spark, tmp_path, wri
     assert sorted(repr(tuple(row)) for row in read_back) == sorted(map(repr, rows))
 
 
+def test_only_long_invoices_are_split_into_several_records_and_no_line_is_lost(spark):
+    invoices = {row_id: "long" if row_id % 20 else "short" for row_id in range(-50, 50)}
+    lines = table(spark, "invoice_lines", [(*line, *[None] * 7) for line in invoices.items()])
+    records = invoice_records(lines, max_lines=10).collect()
+    assert [record.line_count for record in records if record.invoice_no == "short"] == [5]
+    assert max(len(record.lines) for record in records) <= 10
+    exported = [(line.row_id, record.invoice_no) for record in records for line in record.lines]
+    assert_rows(exported, invoices.items())
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
 def test_an_export_does_not_overwrite_other_files(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")

@@ -22,6 +22,8 @@ from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE
 from tillstar.operators.models.neighbors import DEFAULT_NEIGHBORS
 from tillstar.operators.models.tree import DEFAULT_DEPTH
+from tillstar.operators.warehouse.cleaning import clean_lines_with_returns
+from tillstar.operators.warehouse.grouping import invoice_records
 from tillstar.operators.warehouse.quality import audit_keys, check_facts, check_sales_star
 from tillstar.plans import classification, clustering, returns_load, sales_load
 from tillstar.plans.basket_rules import mine_basket_rules
@@ -33,7 +35,7 @@ from tillstar.queries.catalog import all_queries
 from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.schemas.stars import FACT_SALES, RETURNS_STAR, SALES_STAR
 from tillstar.sources import synthetic
-from tillstar.sources.exports import read_parquet, write_parquet
+from tillstar.sources.exports import read_parquet, write_csv, write_json, write_parquet
 from tillstar.sources.invoices import FILE_TYPES, ExtractFormat, read_invoice_lines
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import invoices
@@ -91,6 +93,16 @@ def _load_batches(spark: SparkSession, options: Namespace) -> DataFrame:
     return load.monthly_totals()
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Export invoice lines unchanged as CSV, or tidied as one nested JSON record per invoice."""
+    lines = read_invoice_lines(spark, options.input)
+    if options.format == "csv":
+        write_csv(lines, options.output)
+    else:
+        records = invoice_records(clean_lines_with_returns(lines), options.max_lines)
+        write_json(records, options.output)
+
+
 def _sales_report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report on the first of the given sales stars that exists."""
     return SalesReports.open(spark, options.warehouse).checked_overview(options.country)
@@ -115,16 +127,14 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _prepare_features(spark: SparkSession, options: Namespace) -> DataFrame:
     """Scale, encode, profile and split a labelled feature table."""
-    return prepare_features(
-        _samples(spark, options), options.output, options.test_size, options.seed
-    )
+    samples = _samples(spark, options)
+    return prepare_features(samples, options.output, options.test_size, options.seed)
 
 
 def _cluster(spark: SparkSession, options: Namespace) -> DataFrame:
     """Cluster a labelled feature table with k-means and score each k."""
-    return clustering.cluster_samples(
-        _samples(spark, options), options.output, options.k, options.seed
-    )
+    samples = _samples(spark, options)
+    return clustering.cluster_samples(samples, options.output, options.k, options.seed)
 
 
 def _compare_classifiers(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,9 +147,8 @@ def _compare_classifiers(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _train_tree(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit a scaling and a decision tree on all labelled samples and store them as a model."""
-    tree = classification.train_and_store_tree(
-        _samples(spark, options), options.model, options.depth
-    )
+    samples = _samples(spark, options)
+    tree = classification.train_and_store_tree(samples, options.model, options.depth)
     return tree.to_table(spark)
 
 
@@ -160,9 +169,8 @@ def _mine_rules(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _segment_customers(spark: SparkSession, options: Namespace) -> DataFrame:
     """Segment the customers of invoice lines by recency, frequency and sales."""
-    return write_customer_segments(
-        read_invoice_lines(spark, options.input), options.output, options.k
-    )
+    lines = read_invoice_lines(spark, options.input)
+    return write_customer_segments(lines, options.output, options.k)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,9 +199,8 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _samples(spark: SparkSession, options: Namespace) -> Samples:
-    return Samples.of(
-        read_parquet(spark, options.input), options.id, options.label, options.features
-    )
+    rows = read_parquet(spark, options.input)
+    return Samples.of(rows, options.id, options.label, options.features)
 
 
 def _parser() -> ArgumentParser:
@@ -228,6 +235,10 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
         )
     command(_load_batches, "input", "output").add_argument("--batches", type=int, default=1)
 
+    export = command(_export, "input", "output")
+    export.add_argument("format", choices=["csv", "json"])
+    export.add_argument("--max-lines", type=int, help="split longer invoices into several records")
+
     report = command(_sales_report)
     report.add_argument("--warehouse", required=True, nargs="+", metavar="PATH")
     report.add_argument("--country", default=HOME_COUNTRY, help="the country to drill down into")

@@ -19,6 +19,7 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "1MB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

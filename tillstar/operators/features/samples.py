@@ -40,6 +40,7 @@ class Samples:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the rows belong to."""
         return self.rows.sparkSession
 
     def with_rows(self, rows: DataFrame) -> Samples:

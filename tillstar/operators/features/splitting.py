@@ -28,10 +28,12 @@ class Split:
 
     @property
     def train(self) -> Samples:
+        """The samples to fit on."""
         return self.samples.where("split = 'train'")
 
     @property
     def test(self) -> Samples:
+        """The held-out samples."""
         return self.samples.where("split = 'test'")
 
     def materialized(self) -> Split:

@@ -39,9 +39,8 @@ def compare_in_blocks(
     def dealt(side: DataFrame, copies: str, tile: str) -> GroupedData:
         copy = F.explode(F.sequence(F.lit(0), F.col(copies) - 1))
         copied = side.join(grid, "cell").withColumn("copy", copy)
-        return group_by_tile(
-            copied.selectExpr(*side.columns, f"first_tile + {tile} AS tile"), tiles
-        )
+        placed = copied.selectExpr(*side.columns, f"first_tile + {tile} AS tile")
+        return group_by_tile(placed, tiles)
 
     rows = dealt(probes, "width", "pmod(xxhash64(id), height) * width + copy")
     columns = dealt(targets, "height", "copy * width + pmod(xxhash64(id), width)")
@@ -66,10 +65,9 @@ def _lay_out(sizes: Sequence[Row], tasks: int, max_block_rows: int) -> tuple[lis
     for cell, probes, targets in sizes:
         if probes and targets:
             width = math.ceil(targets / max_block_rows)
-            fair_height = round(tasks * probes * targets / pairs / width)
-            height = max(
-                min(fair_height, probes // _MIN_BLOCK_ROWS), math.ceil(probes / max_block_rows)
-            )
+            fair_tiles = tasks * probes * targets / pairs
+            for_balance = min(round(fair_tiles / width), probes // _MIN_BLOCK_ROWS)
+            height = max(for_balance, math.ceil(probes / max_block_rows))
             layout.append((cell, tiles, height, width))
             tiles += height * width
     return layout, tiles

@@ -51,11 +51,12 @@ class IdOrder:
 
     @classmethod
     def of(cls, frame: DataFrame, id_column: str) -> IdOrder:
-        """The order of a frame's ids, from one pass that reads no other column."""
+        """The order of a frame's ids, from one narrow pass; fails on a null or repeated id."""
         ids = quoted(id_column)
-        masks = frame.groupBy(F.expr(f"shiftright({ids}, 6) AS _block")).agg(
-            F.expr(f"bit_or(shiftleft(1L, int({ids} & 63))) AS _mask")
-        )
+        mask = F.expr(f"bit_or(shiftleft(1L, int({ids} & 63)))")
+        problem = F.raise_error(f"The column {id_column} has to be unique and never null")
+        checked = F.when(F.bit_count(mask) == F.count("*"), mask).otherwise(problem)
+        masks = frame.groupBy(F.expr(f"shiftright({ids}, 6) AS _block")).agg(checked.alias("_mask"))
         counted = running_totals(masks, ["_block"], _ids_so_far=F.bit_count("_mask"))
         return cls(id_column, broadcast_if_small(counted))
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.workspace import materialize
+from tillstar.operators.relational.lookups import lookup
 from tillstar.schemas import Schema
 
 INVOICE_RECORD: Schema = {
@@ -49,11 +51,23 @@ def product_appearances(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code", "description").agg(F.min("row_id").alias("first_row"))
 
 
-def invoice_records(lines: DataFrame) -> DataFrame:
-    """One nested record per invoice, with its lines in source order."""
+def invoice_records(lines: DataFrame, max_lines: int | None = None) -> DataFrame:
+    """One nested record per invoice, with its lines in source order.
+
+    A record has to fit in one task. With ``max_lines``, a longer invoice is split into several
+    records of at most that many lines, each with its own date and count.
+    """
+    part = F.lit(0)
+    if max_lines is not None:
+        sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("_too_long"))
+        too_long = materialize(sizes.where(F.col("_too_long") > max_lines))
+        lines = lookup(lines, too_long, ["invoice_no"], "left")
+        id_range = F.shiftright("row_id", max_lines.bit_length() - 1)
+        part = F.when(F.col("_too_long").isNotNull(), id_range)
     line = F.struct("row_id", "stock_code", "description", "quantity")
-    return lines.groupBy("invoice_no").agg(
+    records = lines.groupBy("invoice_no", part.alias("_part")).agg(
         F.min("invoice_date").alias("invoice_date"),
         F.count("*").alias("line_count"),
         F.sort_array(F.collect_list(line)).alias("lines"),
     )
+    return records.drop("_part")

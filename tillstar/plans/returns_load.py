@@ -62,11 +62,10 @@ class ReturnsReports:
         """Write all four as CSV. The first three share one join and one pass over the fact."""
         facts = self._facts_with(DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT)
         totals = materialize(olap.quarterly_totals(facts, "country", "category"))
+        gross_sales = olap.gross_sales_by_category_quarter(totals)
         run_together(
             self.warehouse.spark,
-            lambda: write_csv(
-                olap.gross_sales_by_category_quarter(totals), f"{folder}/gross_sales"
-            ),
+            lambda: write_csv(gross_sales, f"{folder}/gross_sales"),
             lambda: write_csv(olap.return_rate_by_category(totals), f"{folder}/return_rates"),
             lambda: write_csv(olap.net_sales_by_geography(totals), f"{folder}/net_sales"),
             lambda: write_csv(self.quality(), f"{folder}/quality"),
