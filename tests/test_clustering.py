@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, run_sql
 from tests.frames import frame, samples, values
+from tillstar.core.arrays import nearest_center
 from tillstar.operators.models import cluster_scores, kmeans, silhouette
 from tillstar.operators.models.pca import fit_pca
 from tillstar.plans.clustering import cluster_samples
@@ -136,6 +137,16 @@ def test_kmeans_does_not_depend_on_the_partitioning(spark, monkeypatch):
     np.testing.assert_allclose(first.centers, second.centers)
 
 
+@pytest.mark.parametrize("far_off", [1.0, 1e9])
+def test_the_nearest_centre_is_exact_and_the_first_on_a_tie(far_off):
+    grid = np.random.default_rng(15).integers(0, 9, (5000, 3)) / 8
+    centers = np.vstack([grid[:40], grid[:5], [far_off] * 3])
+    distances = brute_force.squared_distances(grid, centers)
+    nearest, least = nearest_center(grid, centers)
+    assert nearest.tolist() == distances.argmin(axis=1).tolist()
+    assert least.tolist() == distances.min(axis=1).tolist()
+
+
 def test_kmeans_finds_a_rare_point_and_stops_at_the_distinct_points(spark):
     fits = kmeans.fit_kmeans(samples(spark, [0.1] * 4000 + [0.7] * 4000 + [0.1001]), [3, 5])
     assert fits[3].sizes.tolist() == fits[5].sizes.tolist() == [4000, 1, 4000]

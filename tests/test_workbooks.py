@@ -71,6 +71,12 @@ def test_the_1904_date_system_is_honoured():
     assert read(content) == [(2, [None, "1904-01-02 00:00:00"])]
 
 
+def test_a_sheet_of_many_chunks_loses_and_repeats_no_row():
+    texts = [f"茶 {number}" * (30_000 if number == 700 else 1) for number in range(6000)]
+    found = read(workbook([["Value"], *[[text] for text in texts]]))
+    assert found == [(number, [text, None]) for number, text in enumerate(texts, start=2)]
+
+
 def test_formatted_text_formulas_and_errors():
     rich = "<r><t>tea </t></r><r><t>pot_x000D_</t></r><rPh><t>guide</t></rPh>"
     cells = [

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.core.frames import spread
 from tillstar.core.workspace import new_folder
 from tillstar.operators.warehouse import cleaning
 from tillstar.operators.warehouse.grouping import INVOICE_RECORD, invoice_records
@@ -24,7 +23,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded workbook can be loaded, and if not, why."""
-    uploads = spread(dataset_table(spark, data_dir, "invoice_workbooks"))
+    uploads = dataset_table(spark, data_dir, "invoice_workbooks")
     return parse_workbooks(uploads).intake().drop("error")
 
 

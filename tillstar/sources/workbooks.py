@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.core.frames import conform, local_table
-from tillstar.core.session import run_together
+from tillstar.core.session import run_together, shuffle_tasks, total_cores
 from tillstar.core.workspace import materialize
 from tillstar.errors import MissingColumnsError, UnreadableWorkbookError
 from tillstar.operators.relational.numbering import number_rows
@@ -114,7 +114,7 @@ def parse_workbooks(uploads: DataFrame) -> Workbooks:
                     records = []
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-    files = uploads.select("workbook_id", "file_name", "file_bytes")
+    files = _deal_out(uploads.select("workbook_id", "file_name", "file_bytes"))
     return Workbooks(files.mapInArrow(parse, struct))
 
 
@@ -124,7 +124,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> Workbooks:
     files = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN).load(folder)
     parsed, empty = run_together(
         spark,
-        lambda: materialize(parse_workbooks(as_uploads(files)).parsed.hint("rebalance")),
+        lambda: materialize(parse_workbooks(as_uploads(files)).parsed),
         lambda: empty_workbooks(spark, folder),
     )
     return Workbooks(parsed.unionByName(empty.parsed))
@@ -168,6 +168,13 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _deal_out(files: DataFrame) -> DataFrame:
+    """Mix the files over the tasks. A scan packs the largest together, and parsing is costly."""
+    spark = files.sparkSession
+    tasks = min(files.rdd.getNumPartitions(), shuffle_tasks(spark))
+    return files.repartition(max(tasks, total_cores(spark)))
+
+
 def _with_workbook_id(files: DataFrame) -> DataFrame:
     leading_number = F.regexp_extract("file_name", r"^-?[0-9]+", 0).try_cast("bigint")
     return files.select(leading_number.alias("workbook_id"), "*")
