@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tillstar.core.frames import conform, local_table, stack
 from tillstar.core.session import run_together
 from tillstar.errors import MissingInputError, UnfinishedLoadError
+from tillstar.functions.columns import column
 from tillstar.schemas import ddl
 from tillstar.schemas.stars import Table
 from tillstar.sources.files import claim_output, exists, read_marker, write_marker
 
 _STATUS_FILE = "_load_status"
 _LOADING, _COMPLETE = "loading", "complete"
+_SALTS_PER_MONTH = 4
 
 
 @dataclass(frozen=True)
@@ -128,12 +130,15 @@ class Warehouse:
         rows = conform(rows, table.schema)
         folders = ["month_key"] if table.by_month else []
         if table.by_month:
-            # Rebalancing gathers ten days at a time but splits busy ones over several tasks.
-            rows = rows.selectExpr(
-                "*", "int(date_key DIV 100) AS month_key", "date_key DIV 10 AS _period"
-            )
-            rows = rows.hint("rebalance", "_period").drop("_period")
+            rows = _gather_months(rows)
         writer = rows.sortWithinPartitions(*folders, *table.sort_by).write
         for name in table.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
         writer.parquet(self.path(table), mode=mode, partitionBy=folders)
+
+
+def _gather_months(facts: DataFrame) -> DataFrame:
+    """Add ``month_key`` and give each month a few tasks; Spark splits those that grow too large."""
+    salt = F.pmod(column(facts.columns[0]), F.lit(_SALTS_PER_MONTH))
+    salted = facts.withColumns({"month_key": F.expr("int(date_key DIV 100)"), "_salt": salt})
+    return salted.hint("rebalance", "month_key", "_salt").drop("_salt")
