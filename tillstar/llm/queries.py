@@ -5,17 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import spread
 from tillstar.core.workspace import new_folder
+from tillstar.llm.archives.normalise import normalise_archives, read_index
+from tillstar.llm.archives.pages import read_records, write_pages
+from tillstar.llm.archives.records import MalformedArchiveError
 from tillstar.llm.dedup.near_duplicates import near_duplicate_classes
 from tillstar.llm.dedup.substrings import cut_repeats
-from tillstar.llm.tables import read_documents
+from tillstar.llm.filters.decontamination import contamination_report
+from tillstar.llm.filters.quality import score_quality
+from tillstar.llm.filters.toxicity import TOXIC_SCORE, classify_toxicity
+from tillstar.llm.tables import (
+    COUNTING_TOKENIZER,
+    PIECE_MODEL,
+    QUALITY_SPLIT,
+    TOXICITY_SPLIT,
+    LabelSplit,
+    read_benchmark,
+    read_documents,
+    read_table,
+)
 from tillstar.llm.tokens.counts import count_tokens
 from tillstar.llm.tokens.files import tokenizer_path
 from tillstar.llm.tokens.pieces import encode_documents
 
-PIECE_MODEL = "piece_bpe_32k.model"
-COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+GOOD_SCORE = 0.3
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +57,43 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_documents(spark, data_dir))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether items of the benchmark have leaked into each document."""
+    return contamination_report(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from four fifths of the labels."""
+    labels = QUALITY_SPLIT.training_labels(spark, data_dir)
+    scores = score_quality(read_documents(spark, data_dir), labels)
+    return _predictions(scores, QUALITY_SPLIT, GOOD_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned with two thirds of the labels."""
+    labels = TOXICITY_SPLIT.training_labels(spark, data_dir)
+    _, scores = classify_toxicity(read_documents(spark, data_dir), labels)
+    return _predictions(scores, TOXICITY_SPLIT, TOXIC_SCORE)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens and whether it exceeds the context, from an empty cache."""
     tokenizer, cache = tokenizer_path(COUNTING_TOKENIZER), new_folder(spark, "token-cache")
     counts = count_tokens(read_documents(spark, data_dir), tokenizer, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, normalise the archives, and describe each record as fetched by offset."""
+    folder = new_folder(spark, "warc")
+    archives = write_pages(spread(read_table(spark, data_dir, "pages")), f"{folder}/whole")
+    damaged = normalise_archives(archives, f"{folder}/split").where("error IS NOT NULL").first()
+    if damaged:
+        raise MalformedArchiveError(f"{damaged.source}: {damaged.error}")
+    records = read_records(read_index(spark, f"{folder}/split"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _predictions(scores: DataFrame, split: LabelSplit, min_score: float) -> DataFrame:
+    predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
+    return scores.select("doc_id", split.held_out().alias("held_out"), "score", predicted)

@@ -49,6 +49,13 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers from 0 to under 2**31, ascending."""
+    keys = np.sort(((left.astype(np.int64) << 32) | right).ravel())
+    keys = keys[run_starts(keys)]
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``; a heavier element stands alone."""
     bounds, start = bounds_of(weights), 0

@@ -45,6 +45,14 @@ class Words:
         """A 32-bit hash of each word, which is how sequences of words travel between tasks."""
         return self.hashes().astype(SYMBOL)
 
+    def positions_in(self, known: pa.Array) -> np.ndarray:
+        """For each word, its position among the known ones, or -1."""
+        return pc.index_in(self.vocabulary, known).fill_null(-1).to_numpy()[self.codes]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For whole numbers or flags, one per word, the total of each text."""
+        return np.diff(bounds_of(values)[self.bounds])
+
     def gram_starts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which ``size`` words of one text follow, and their number per text."""
         counts = np.maximum(self.counts - size + 1, 0)

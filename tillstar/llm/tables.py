@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import spread
+from tillstar.llm.filters.decontamination import as_completions
 from tillstar.sources.datasets import dataset_path
 
+# The tokenizer files that the ready-made jobs look for in the tokenizer folder.
+PIECE_MODEL = "piece_bpe_32k.model"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+
 
 @dataclass(frozen=True)
 class LabelSplit:
@@ -41,3 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, in at least as many partitions as there are cores."""
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``benchmark`` table as questions and answers, also if its items are plain texts."""
+    items = read_table(spark, data_dir, "benchmark")
+    return as_completions(items) if "text" in items.columns else items

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.support.documents import ChunkFunction, document_texts, map_chunks_with
-from tillstar.llm.support.ragged import bounds_of
 from tillstar.llm.support.scratch import releasing_shuffles, scratch_tables, stored
 from tillstar.llm.support.words import cut_before_spaces
 from tillstar.llm.tokens.files import read_tokenizer
@@ -122,8 +121,7 @@ def _json_counter(definition: bytes) -> Callable[[pa.Array], Sequence[int]]:
 
     def count_by_word(texts: pa.Array) -> np.ndarray:
         words = cut_before_spaces(texts, _IS_VISIBLE_ASCII)
-        counts = np.array(memo.results(words.vocabulary), np.int64)
-        return np.diff(bounds_of(counts[words.codes])[words.bounds])
+        return words.sums(np.array(memo.results(words.vocabulary), np.int64)[words.codes])
 
     return count_by_word
 
