@@ -17,7 +17,7 @@ from tillstar.llm.support.words import Words, split_words
 
 # Evidence is the log likelihood ratio against a term being unrelated to the suspicion.
 _SOME_EVIDENCE = 6.0
-_STRONG_EVIDENCE = 12.0
+_STRONG_EVIDENCE = 10.0
 _LEXICON_PRECISION = 0.9
 _COPY_SHINGLE_WORDS = 4
 _BUFFERED_COUNTS = 1_000_000
@@ -59,15 +59,20 @@ def mine_voters(labelled: DataFrame, limit: int, store: Store) -> list[LexiconVo
     signed = map_chunks(labelled, _sign, "signature bigint, label int, text string")
     distinct = signed.repartition("signature").dropDuplicates(["signature", "label"])
     found = telling_terms(distinct, _is_labelled_toxic, _LEXICON_PRECISION, limit, store)
-    voters = []
-    for kind, is_stem in (("words", False), ("stems", True)):
-        own = [row for row in found if row.term.endswith(STEM_MARK) == is_stem]
-        strong = [row.term for row in own if row.evidence >= _STRONG_EVIDENCE]
-        voters.append(LexiconVoter(f"learned_{kind}", strong))
-        voters.append(LexiconVoter(f"several_learned_{kind}", [row.term for row in own], min_hits=2))
+    stems = [row for row in found if row.term.endswith(STEM_MARK)]
+    words = [row for row in found if not row.term.endswith(STEM_MARK)]
+    voters = [
+        LexiconVoter("learned_words", _well_attested(words)),
+        LexiconVoter("learned_stems", _well_attested(stems)),
+        LexiconVoter("several_learned_words", [row.term for row in words], min_hits=2),
+    ]
     return [voter for voter in voters if voter.terms]
 
 
+def _well_attested(rows: list[Row]) -> list[str]:
+    return [row.term for row in rows if row.evidence >= _STRONG_EVIDENCE]
+
+
 def _is_labelled_toxic(chunk: pa.RecordBatch, terms: Words) -> np.ndarray:
     return chunk["label"].to_numpy() == 1
 

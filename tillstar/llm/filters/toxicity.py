@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ from tillstar.llm.filters.labels import binary_labels, logistic
 from tillstar.llm.filters.toxic_terms import mine_voters, telling_terms
 from tillstar.llm.filters.voters import BUILT_IN_VOTERS, LexiconVoter, Voter, cast_votes, term_sets
 from tillstar.llm.support.documents import document_texts, map_chunks, without_documents
-from tillstar.llm.support.ragged import as_lists, bounds_of
+from tillstar.llm.support.ragged import as_lists, bounds_of, owners
 from tillstar.llm.support.scratch import Store, scratch_tables, stored
 from tillstar.llm.support.words import Words
 
@@ -52,7 +52,7 @@ class ToxicityTraining:
     voters: Sequence[Voter] = BUILT_IN_VOTERS
     lexicon_labels: int = 200_000
     max_terms: int = 2_000
-    penalty: float = 0.1
+    penalty: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,9 @@ class ToxicityModel:
 
         def scores(terms: pa.Array) -> pa.Array:
             found = pc.index_in(terms.flatten(), known).to_numpy()
-            rows = np.repeat(np.arange(len(terms)), terms.value_lengths())
-            return pa.array(logistic(intercept + np.bincount(rows, weights[found], len(terms))))
+            counts = terms.value_lengths().to_numpy()
+            sums = np.bincount(owners(bounds_of(counts)), weights[found], len(terms))
+            return pa.array(logistic(intercept + sums / np.sqrt(np.maximum(counts, 1))))
 
         return listed.select("doc_id", F.arrow_udf(scores, "double")("terms").alias("score"))
 
@@ -178,11 +179,15 @@ def _soft_examples(listed: DataFrame, label_model: LabelModel) -> DataFrame:
 
 
 def _regress(examples: DataFrame, terms: list[str], penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and intercept of a logistic regression."""
+    """The weights and intercept of a logistic regression.
+
+    Vectors are scaled to unit length, so that one telling term counts nearly as much as several.
+    """
     total, toxic = examples.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if not terms or not 0 < toxic < total:
         return np.zeros(len(terms)), math.log((toxic + 1) / (total - toxic + 1))
-    vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(examples)
+    flags = CountVectorizerModel.from_vocabulary(terms, "terms", "flags").transform(examples)
+    vectors = Normalizer(inputCol="flags", outputCol="features").transform(flags)
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / total, standardization=False, maxIter=60, tol=1e-5
     )

@@ -13,7 +13,7 @@ from tillstar.llm.support.ragged import distinct_pairs, owners
 from tillstar.llm.support.words import Words, split_terms
 
 STEM_MARK = "*"
-_STEM_LENGTHS = (3, 4)
+_STEM_LENGTHS = (4, 5, 6, 7)
 
 # Abusive words by kind, in lower case.
 _NAME_CALLING = (
@@ -25,7 +25,7 @@ _BELITTLING = (
     "useless", "vile", "worthless",
 )
 _DEHUMANISING = ("filth", "garbage", "parasites", "scum", "subhuman", "trash", "vermin")
-_PROFANITY = ("asshole", "bastard", "bitch", "bullshit", "dickhead", "fuck*", "prick", "shit*")
+_PROFANITY = ("asshole", "bastard", "bitch", "bullshit", "dickhead", "fuck", "fuck*", "shit")
 _FOREIGN_INSULTS = (
     "abschaum", "arschloch", "dummkopf", "trottel", "vollidiot",
     "abruti", "connard", "crétin", "imbécile", "salaud",
@@ -75,12 +75,9 @@ BUILT_IN_VOTERS = (
 
 
 def term_sets(texts: pa.Array) -> Words:
-    """The distinct terms of each text: its words, and their first letters followed by ``*``."""
+    """The distinct terms of each text: its words, and their beginnings followed by ``*``."""
     words = split_terms(texts)
-    stems = [
-        pc.utf8_replace_slice(words.vocabulary, length, 1 << 30, STEM_MARK)
-        for length in _STEM_LENGTHS
-    ]
+    stems = [_stems(words.vocabulary, length) for length in _STEM_LENGTHS]
     encoded = pa.concat_arrays([words.vocabulary, *stems]).dictionary_encode()
     terms_of = encoded.indices.to_numpy().reshape(len(stems) + 1, len(words.vocabulary))
     owner, codes = distinct_pairs(owners(words.bounds), words.codes)
@@ -94,3 +91,9 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Words) -> np.nda
     for bit, voter in enumerate(voters):
         votes |= voter.fires(texts, terms).astype(np.int64) << bit
     return votes
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The words cut off after so many letters; those that are no longer stay as they are."""
+    cut = pc.utf8_replace_slice(words, length, 1 << 30, STEM_MARK)
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), cut, words)
