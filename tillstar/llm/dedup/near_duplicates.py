@@ -26,7 +26,7 @@ from tillstar.llm.dedup.alignment import allowed_edits, are_similar
 from tillstar.llm.dedup.order_minhash import label_occurrences, shingles_of, sketches
 from tillstar.llm.support.components import connected_components
 from tillstar.llm.support.documents import document_texts, map_chunks, without_documents
-from tillstar.llm.support.ragged import as_lists, owners
+from tillstar.llm.support.ragged import as_lists, bounds_of, owners
 from tillstar.llm.support.scratch import Store, scratch_tables, stored
 from tillstar.llm.support.words import SYMBOL, pack, split_terms, unpack
 from tillstar.operators.relational.lookups import lookup
@@ -178,8 +178,9 @@ def _sketch(chunk: pa.RecordBatch, search: NearDuplicateSearch) -> tuple:
     ]
     shingles, bounds = shingles_of(hashes, words.bounds, search.shingle_words)
     buckets = sketches(label_occurrences(shingles, bounds), bounds, search.tables, search.picks)
-    rows = np.arange(len(chunk) + 1) * search.tables
-    return chunk["doc_id"], digests, as_lists(buckets.view(np.int64).ravel(), rows)
+    has_words = words.counts > 0
+    listed = as_lists(buckets[has_words].view(np.int64).ravel(), bounds_of(has_words * search.tables))
+    return chunk["doc_id"], digests, listed
 
 
 def _sequences(chunk: pa.RecordBatch) -> tuple:
