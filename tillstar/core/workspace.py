@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import TillstarError
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setting_up = threading.Lock()
 
@@ -33,8 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses; it is logged so that it can be found."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    logger.info("Writing %s to %s", label, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
