@@ -14,34 +14,42 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.session import total_cores
+
 _PAIRS_AT_A_TIME = 1_000_000
+_BLOCK_ITEMS = 128
 
 
-def pair_counts(
-    baskets: DataFrame, among: Sequence[str] | None = None, copies: str | None = None
-) -> DataFrame:
+def pair_counts(baskets: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
     """(itemset, baskets) for every two ``items``, of ``among`` if given, that share a basket.
 
-    ``copies`` may name a column that says how many equal baskets a row stands for.
+    A sorted basket is cut into blocks, and a block's items are paired with all that follow them.
+    First blocks are counted where they lie. The further blocks of long baskets are dealt out, so
+    that no task has all the pairs of one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = None if among is None else pa.array(among, pa.string())
         for batch in batches:
-            items, basket = pc.list_flatten(batch["items"]), pc.list_parent_indices(batch["items"])
-            if among is not None:
-                wanted = pc.is_in(items, pa.array(among, items.type))
-                items, basket = items.filter(wanted), basket.filter(wanted)
+            items = pc.list_flatten(batch["items"])
+            basket = pc.list_parent_indices(batch["items"]).to_numpy()
+            in_block = np.arange(len(items)) - np.searchsorted(basket, basket) < _BLOCK_ITEMS
+            if wanted is not None:
+                kept = pc.is_in(items, wanted).to_numpy(zero_copy_only=False)
+                items, basket, in_block = items.filter(kept), basket[kept], in_block[kept]
             names, codes = encode(items)
-            basket = basket.to_numpy()
-            starts, ends = np.arange(len(codes)) + 1, np.searchsorted(basket, basket, side="right")
-            weights = batch["copies"].to_numpy()[basket]
-            for low, high, counts in count_pairs(codes, starts, ends, weights):
+            starts = np.arange(len(codes)) + 1
+            ends = np.where(in_block, np.searchsorted(basket, basket, side="right"), starts)
+            for low, high, counts in count_pairs(codes, starts, ends, np.ones_like(ends)):
                 yield pa.record_batch(
                     [names.take(low), names.take(high), counts], ["low", "high", "count"]
                 )
 
-    weighted = baskets.select("items", (F.col(copies) if copies else F.lit(1)).alias("copies"))
-    per_batch = weighted.mapInArrow(count, "low string, high string, count bigint")
+    block_starts = f"explode(sequence({_BLOCK_ITEMS + 1}, size(items), {_BLOCK_ITEMS})) AS start"
+    further = baskets.where(F.size("items") > _BLOCK_ITEMS).selectExpr("items", block_starts)
+    tails = further.selectExpr("slice(items, start, size(items)) AS items")
+    blocks = baskets.select("items").union(tails.repartition(total_cores(baskets.sparkSession)))
+    per_batch = blocks.mapInArrow(count, "low string, high string, count bigint")
     totals = per_batch.groupBy("low", "high").agg(F.sum("count").alias("baskets"))
     return totals.selectExpr("array(low, high) AS itemset", "baskets")
 

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.core.frames import distinct_values, local_table, replace_once, stack
+from tillstar.core.frames import local_table, replace_once
 from tillstar.core.session import run_together
-from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
-from tillstar.functions.itemsets import as_itemset, keep_items
-from tillstar.operators.associations.baskets import (
-    DEFAULT_MIN_SUPPORT,
-    MAX_FREQUENT_ITEMS,
-    item_counts,
-)
+from tillstar.functions.itemsets import as_itemset
+from tillstar.operators.associations.baskets import DEFAULT_MIN_SUPPORT, item_counts
 from tillstar.operators.associations.cooccurrence import pair_counts
 from tillstar.operators.associations.rules import (
     DEFAULT_MIN_CONFIDENCE,
@@ -38,13 +33,10 @@ class PairRuleTracker:
     Every pair is counted from its first basket on, since it may become frequent later. A batch
     writes only its own counts and never reads earlier baskets. The empty itemset, which every
     basket holds, counts the baskets.
-
-    A basket of more than ``long_basket`` items has far more pairs than items, so it is stored as
-    one set. Its pairs are added when rules are asked for, and only among the frequent items.
     """
 
-    def __init__(self, spark: SparkSession, location: str, long_basket: int = 50) -> None:
-        self._location, self._long_basket = location, max(long_basket, 2)
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._location = location
         schema = {"itemset": "array<string>", "baskets": "bigint"}
         self._counts = CounterTable(spark, f"{location}/counts", schema, ["itemset"])
 
@@ -53,39 +45,27 @@ class PairRuleTracker:
         lists = baskets.select(column(items).alias("items"))
         return runner.start(lists, self._write_batch, self._location, interval)
 
+    def counts(self) -> DataFrame:
+        """(itemset, baskets) for the empty itemset and for every item and pair so far."""
+        return self._counts.read()
+
     def rules(
         self,
         min_support: float = DEFAULT_MIN_SUPPORT,
         min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     ) -> DataFrame:
         """The pair rules over all baskets so far."""
-        counts = self._counts.read()
-        singles = materialize(counts.where("size(itemset) <= 1"))
-        total = sum(row.baskets for row in singles.where("size(itemset) = 0").collect())
-        is_frequent = F.col("baskets") / total >= min_support
-        frequent = singles.where(is_frequent).select(F.explode("itemset"))
-        items = distinct_values(frequent, MAX_FREQUENT_ITEMS, "frequent items")
-
-        both_frequent = keep_items("itemset", items) == F.col("itemset")
-        counted = counts.where("size(itemset) = 2").where(both_frequent)
-        long_baskets = counts.where("size(itemset) > 2").toDF("items", "copies")
-        pairs = counted.unionByName(pair_counts(long_baskets, items, copies="copies"))
-        summed = pairs.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
-        itemsets = singles.unionByName(summed).where(is_frequent)
-        return with_single_items(rules_from_itemsets(itemsets, total, min_confidence))
+        counts = self.counts()
+        total = sum(row.baskets for row in counts.where("size(itemset) = 0").collect())
+        frequent = counts.where(F.col("baskets") / total >= min_support)
+        return with_single_items(rules_from_itemsets(frequent, total, min_confidence))
 
     def _write_batch(self, lists: DataFrame, batch: int) -> None:
-        is_long = F.size("items") > self._long_basket
-        baskets = replace_once(lists, {"items": as_itemset("items")})
-        # The null that is appended to every basket ends up as the empty itemset.
-        singles = item_counts(baskets.selectExpr("array_append(items, NULL) AS items"))
-        long_baskets = lists.where(is_long).withColumn("items", as_itemset("items")).where(is_long)
-        counts = [
-            singles.selectExpr("array_compact(array(item)) AS itemset", "baskets"),
-            pair_counts(baskets.where(~is_long)),
-            long_baskets.groupBy("items").count().toDF("itemset", "baskets"),
-        ]
-        self._counts.write(stack(counts), batch)
+        with runner.cached(replace_once(lists, {"items": as_itemset("items")})) as baskets:
+            # The null that is appended to every basket ends up as the empty itemset.
+            singles = item_counts(baskets.selectExpr("array_append(items, NULL) AS items"))
+            itemsets = singles.selectExpr("array_compact(array(item)) AS itemset", "baskets")
+            self._counts.write(itemsets.union(pair_counts(baskets)), batch)
 
 
 class NearestCenterScorer:
