@@ -65,9 +65,3 @@ def first_in_groups(groups: np.ndarray, order: list[np.ndarray], count: int) ->
     ranked_groups = groups[ranking]
     place = np.arange(len(ranking)) - np.searchsorted(ranked_groups, ranked_groups)
     return ranking[place < count]
-
-
-def sort_into_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order of the keys, the distinct keys, and the bounds of their runs in it."""
-    distinct, sizes = np.unique(keys, return_counts=True)
-    return np.argsort(keys, kind="stable"), distinct, np.append(0, sizes.cumsum())

@@ -49,8 +49,8 @@ class Baskets:
 
         Only items of ``among`` are gathered, which bounds the size of even the longest basket.
         """
-        wanted = local_table(incidence.sparkSession, zip(among), {"_kept": "string"})
-        marked = incidence.join(F.broadcast(wanted), F.expr("item = _kept"), "left")
+        wanted = local_table(incidence.sparkSession, zip(among), {"item": "string"})
+        marked = lookup(incidence, wanted.withColumn("_kept", F.col("item")), ["item"], "left")
         grouped = marked.groupBy("basket_id").agg(
             F.sort_array(F.collect_set("_kept")).alias("items"),
             *[value.alias(name) for name, value in attributes.items()],

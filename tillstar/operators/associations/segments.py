@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import stack
@@ -25,13 +25,13 @@ from tillstar.operators.features.scaling import min_max_scale
 from tillstar.operators.models.centers import Clustering
 from tillstar.operators.models.kmeans import fit_kmeans
 from tillstar.operators.relational.lookups import lookup
-from tillstar.operators.relational.numbering import top_rows_per_group
 from tillstar.operators.warehouse.cleaning import known_customers
 from tillstar.operators.warehouse.grouping import sales_totals
 
 SEGMENTS = 3
-# In a small segment a support of 1% would be one or two invoices, which proves nothing.
-MIN_SEGMENT_BASKETS = 5
+# In a small segment a support of 1% is a single invoice, of which every subset would be frequent.
+DEFAULT_MIN_BASKETS = 5
+_SIDES = ("antecedents", "consequents")
 _PURCHASE_MEASURES = {
     "recency": "recency_days",
     "frequency": "invoice_count",
@@ -76,34 +76,37 @@ def distinctive_rules(
     segmentation: Segmentation,
     min_support: float = INVOICE_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-    count: int = 20,
+    min_baskets: int = DEFAULT_MIN_BASKETS,
 ) -> DataFrame:
-    """The ``count`` rules that most set each segment apart from the other customers.
+    """Every rule that sets a segment apart from the other customers.
 
     Rules are mined in each segment's own invoices and then measured on everyone else's. Those
     with a lift above 1 and a higher support than elsewhere are ranked by ``z_score``, the
     two-proportion test statistic of that difference; above about 3 it is unlikely to be chance.
+
+    A rule needs both ``min_support`` and ``min_baskets`` invoices. The second is the stricter one
+    in a small segment, so the column ``min_support`` gives the threshold that applied.
     """
     baskets = _segment_baskets(lines, segmentation, min_support)
 
     def mine(segment: int) -> DataFrame:
         rows = baskets.rows.where(F.col("segment") == segment)
-        own = Baskets(rows, max(rows.count(), MIN_SEGMENT_BASKETS))
-        support = max(min_support, MIN_SEGMENT_BASKETS / own.total)
+        own = Baskets(rows, max(rows.count(), min_baskets))
+        support = max(min_support, min_baskets / own.total)
         rules = association_rules(own, support, min_confidence).where("lift > 1")
-        return rules.select("antecedents", "consequents", F.lit(segment).alias("segment"))
+        origin = {"segment": F.lit(segment), "min_support": F.lit(support)}
+        return rules.select(*_SIDES).withColumns(origin)
 
     segments = range(max(len(segmentation.clustering.sizes), 1))
     per_segment = run_together(lines.sparkSession, *[partial(mine, each) for each in segments])
     mined = materialize(stack(per_segment))
-    measured = measure_rules_by(baskets, mined.drop("segment").distinct(), ["segment"])
-    contrasted = _against_other_segments(measured).join(mined, mined.columns, "left_semi")
-    order = [F.round("z_score", 9).desc(), F.desc("confidence"), "antecedents", "consequents"]
-    return top_rows_per_group(contrasted.where("z_score > 0"), ["segment"], order, count).select(
+    measured = measure_rules_by(baskets, mined.select(*_SIDES).distinct(), ["segment"])
+    contrasted = _against_other_segments(measured).join(mined, [*_SIDES, "segment"])
+    order = [F.round("z_score", 9).desc(), F.desc("confidence"), *_SIDES]
+    return contrasted.where("z_score > 0").select(
         "segment",
-        "rank",
-        "antecedents",
-        "consequents",
+        F.row_number().over(Window.partitionBy("segment").orderBy(*order)).alias("rank"),
+        *_SIDES,
         "baskets",
         "support",
         "confidence",
@@ -111,6 +114,7 @@ def distinctive_rules(
         "other_support",
         "other_confidence",
         "z_score",
+        "min_support",
     )
 
 

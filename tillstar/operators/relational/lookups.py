@@ -28,8 +28,8 @@ _BYTES_PER_FIELD = 16
 # A shuffled join looks for hot keys in this share of the facts. The sample only decides where
 # rows meet, never whether they do.
 _HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 10_000
+_SHARES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,16 @@ def _plan(facts: DataFrame, wanted: Lookup) -> Callable[[DataFrame], DataFrame]:
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At most ``_MAX_HOT_KEYS`` frequent keys, each with the number of salts that it needs."""
+    """The frequent keys, each with the number of salts that it needs.
+
+    Only so many keys can hold more than one share of the facts, and the others need no salt.
+    """
+    shares = _SHARES_PER_TASK * shuffle_tasks(facts.sparkSession)
     sampled = facts.select(*map(column, on)).sample(_HOT_KEY_SAMPLE, DEFAULT_SEED)
     counts = sampled.groupBy(*map(column, on)).agg(F.count("*").alias("_sampled"))
     needed = F.ceil(F.col("_sampled") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
-    hottest = counts.where(needed > 1).orderBy(F.desc("_sampled")).limit(_MAX_HOT_KEYS)
-    salts = F.least(needed, F.lit(4 * shuffle_tasks(facts.sparkSession))).cast("int")
+    hottest = counts.where(needed > 1).orderBy(F.desc("_sampled")).limit(shares)
+    salts = F.least(needed, F.lit(shares)).cast("int")
     return materialize(hottest.withColumn("_salts", salts).drop("_sampled"))
 
 
