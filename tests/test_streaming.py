@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
@@ -81,6 +83,8 @@ def test_customer_totals(spark, dataset, tmp_path, feed):
     job = CustomerTotals(spark, str(tmp_path))
     feed("invoice_lines", job.start)
     assert_matches_sql(job.customers(), streams_sql.STREAM_CUSTOMER_TOTALS, dataset)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_fact_monitor(spark, dataset, tmp_path, feed):
@@ -90,13 +94,24 @@ def test_fact_monitor(spark, dataset, tmp_path, feed):
     assert_matches_sql(job.faults(), streams_sql.STREAM_FACT_QUALITY, dataset)
 
 
-@pytest.mark.parametrize("long_basket", [3, 50])
-def test_pair_rule_tracker(spark, dataset, tmp_path, feed, long_basket):
-    job = PairRuleTracker(spark, str(tmp_path), long_basket)
+def test_pair_rule_tracker(spark, dataset, tmp_path, feed):
+    job = PairRuleTracker(spark, str(tmp_path))
     feed("grocery_baskets", lambda baskets: job.start(baskets, "item_names"))
     assert_matches_sql(job.rules(), streams_sql.STREAM_PAIR_RULES, dataset)
 
 
+def test_stored_pair_counts_are_whole_after_every_batch(spark, dataset, tmp_path):
+    job, inbox, expected = PairRuleTracker(spark, str(tmp_path)), tmp_path / "inbox", Counter()
+    items = [f"item {number:03}" for number in range(300)]
+    for batch, contents in enumerate([[items, items[:2], []], [items[100::2], items[-2:]]]):
+        write_table(inbox / f"{batch}.parquet", "grocery_baskets", list(enumerate(contents)))
+        stream = runner.watch_folder(spark, str(inbox), DATASET_TABLES["grocery_baskets"])
+        job.start(stream, "item_names").awaitTermination()
+        for basket, size in product(contents, range(3)):
+            expected.update(combinations(basket, size))
+        assert {tuple(itemset): count for itemset, count in job.counts().collect()} == expected
+
+
 def test_nearest_center_scorer(spark, dataset, tmp_path, feed):
     job, flowers = NearestCenterScorer(spark, str(tmp_path)), inputs.flowers(spark, dataset)
     job.fit(flowers)
@@ -105,7 +120,8 @@ def test_nearest_center_scorer(spark, dataset, tmp_path, feed):
     assert_matches_sql(assignments, streams_sql.STREAM_NEAREST_CENTER, dataset)
 
 
-def test_workbook_ingest(spark, dataset, tmp_path, interrupt):
+def test_workbook_ingest(spark, dataset, tmp_path, interrupt, configure):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", 3)
     inbox, sheet = tmp_path / "inbox", workbook(as_sheet(EDGE_LINES))
     inbox.mkdir()
     for name, content in {"1.xlsx": sheet, "2.xlsx": b"", "3.xlsx": sheet}.items():

@@ -73,7 +73,7 @@ class IncrementalLoad:
         return self._totals.read(self._last_batch()).withColumn("net_sales", to_cents("net_sales"))
 
     def _last_batch(self) -> int:
-        return max(self._ledger.batches(), default=-1)
+        return self._ledger.latest()
 
     def _pending_ranges(self, first_row: int, last_row: int) -> list[tuple[int, int]]:
         done = self._ledger.read().where(f"first_row <= {last_row} AND last_row >= {first_row}")

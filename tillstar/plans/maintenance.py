@@ -88,7 +88,9 @@ def append_resolved_lines(
     facts, before = dated(clean_lines_with_returns(raw_lines)), 0
     if warehouse.has(APPENDED_FACTS):
         stored = warehouse.read(APPENDED_FACTS)
-        facts, before = materialize(facts.join(stored, "row_id", "left_anti")), stored.count()
+        [(first, last)] = facts.selectExpr("min(row_id)", "max(row_id)").collect()
+        in_range = stored.where(stored["row_id"].between(first, last))
+        facts, before = materialize(facts.join(in_range, "row_id", "left_anti")), stored.count()
     offered, _ = run_together(
         spark,
         facts.count,

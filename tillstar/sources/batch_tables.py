@@ -18,56 +18,97 @@ from tillstar.schemas import Schema, ddl
 from tillstar.sources.files import matching, write_marker
 
 _MARKER = "_COMMITTED"
+_BLOCK_BATCHES = 100
 
 
-class BatchTable:
-    """A table that rows are appended to."""
+class BatchFolders:
+    """Batches in one folder per block, so that finding the recent ones does not list the old."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self, through: int | None = None) -> list[int]:
-        """The numbers of the complete batches, up to ``through`` if given, ascending."""
-        markers = matching(self.spark, f"{self.path}/batch=*/{_MARKER}")
-        numbers = (int(re.findall(r"/batch=([0-9]+)/", marker)[-1]) for marker in markers)
-        return sorted(number for number in numbers if through is None or number <= through)
+    def latest(self, through: int | None = None) -> int:
+        """The number of the last complete batch, up to ``through`` if given; -1 without one."""
+        for block in reversed(self._numbers("block=*")):
+            if complete := self._batches_in(block, through):
+                return complete[-1]
+        return -1
+
+    def batches(self, after: int = -1, through: int | None = None) -> list[int]:
+        """The numbers of the complete batches in a range, ascending."""
+        blocks = [each for each in self._numbers("block=*") if each >= after // _BLOCK_BATCHES]
+        complete = (batch for block in blocks for batch in self._batches_in(block, through))
+        return [batch for batch in complete if batch > after]
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch, matching columns by name."""
-        folder = f"{self.path}/batch={batch}"
-        conform(rows, self.schema).write.parquet(folder, mode="overwrite")
-        write_marker(self.spark, f"{folder}/{_MARKER}")
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all complete batches, up to ``through`` if given."""
-        return self.read_batches(self.batches(through)).drop("batch")
+        self._commit(rows, self._folder(batch))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their ``batch`` number."""
+        """The rows of the given batches, with their ``batch`` number; -1 stands for none."""
         schema = {**self.schema, "batch": "bigint"}
-        if not batches:
+        folders = [self._folder(batch) for batch in batches if batch >= 0]
+        if not folders:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        return reader.parquet(*folders).drop("block")
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/block={batch // _BLOCK_BATCHES}/batch={batch}"
+
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        conform(rows, self.schema).write.parquet(folder, mode="overwrite")
+        write_marker(self.spark, f"{folder}/{_MARKER}")
+
+    def _batches_in(self, block: int, through: int | None = None) -> list[int]:
+        complete = self._numbers(f"block={block}/batch=*/{_MARKER}")
+        return [batch for batch in complete if through is None or batch <= through]
+
+    def _numbers(self, pattern: str) -> list[int]:
+        """The last number in each path that matches, ascending."""
+        paths = matching(self.spark, f"{self.path}/{pattern}")
+        return sorted(int(re.findall(r"=([0-9]+)", path)[-1]) for path in paths)
+
+
+class BatchTable(BatchFolders):
+    """A table that rows are appended to. A finished block is merged into a few large files."""
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch. The first of a block also merges the block before it."""
+        super().write(rows, batch)
+        finished = batch // _BLOCK_BATCHES - 1
+        if batch % _BLOCK_BATCHES == 0 and finished >= 0:
+            merged = self.read_batches(self._batches_in(finished)).hint("rebalance")
+            self._commit(merged, f"{self.path}/merged={finished}")
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all complete batches, up to ``through`` if given."""
+        current = self.latest(through) // _BLOCK_BATCHES
+        merged = {block for block in self._numbers(f"merged=*/{_MARKER}") if block < current}
+        others = [block for block in self._numbers("block=*") if block not in merged]
+        loose = [batch for block in others for batch in self._batches_in(block, through)]
+        folders = [f"{self.path}/merged={block}" for block in sorted(merged)]
+        rows = self.read_batches(loose).drop("batch")
+        return rows.union(self.spark.read.schema(rows.schema).parquet(*folders)) if merged else rows
 
 
 class VersionedTable:
     """A table that is replaced as a whole; readers see the old version until the new is done."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
-        self._versions = BatchTable(spark, path, schema)
+        self._versions = BatchFolders(spark, path, schema)
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self._versions.batches())
+        return self._versions.latest() >= 0
 
     def publish(self, rows: DataFrame) -> None:
         """Store the next version."""
-        self._versions.write(rows, max(self._versions.batches(), default=0) + 1)
+        self._versions.write(rows, self._versions.latest() + 1)
 
     def read(self) -> DataFrame:
         """The newest complete version."""
-        return self._versions.read_batches(self._versions.batches()[-1:]).drop("batch")
+        return self._versions.read_batches([self._versions.latest()]).drop("batch")
 
 
 class UpsertTable:
@@ -85,26 +126,23 @@ class UpsertTable:
         keys: Sequence[str],
         snapshot_every: int = 20,
     ) -> None:
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self._changes = BatchFolders(spark, f"{path}/changes", schema)
+        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
         self._schema, self._keys, self._snapshot_every = schema, list(keys), snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch that holds at most one row per key."""
         self._changes.write(rows, batch)
         if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self._fold(self._snapshots.batches(batch - 1), batch), batch)
+            self._snapshots.write(self._fold(self._snapshots.latest(batch - 1), batch), batch)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
-        return self._fold(self._snapshots.batches(through), through)
-
-    def _fold(self, snapshots: list[int], through: int | None) -> DataFrame:
-        folded = max(snapshots, default=-1)
-        later = [batch for batch in self._changes.batches(through) if batch > folded]
-        rows = self._changes.read_batches(later)
-        if snapshots:
-            rows = rows.unionByName(self._snapshots.read_batches([folded]))
+        return self._fold(self._snapshots.latest(through), through)
+
+    def _fold(self, snapshot: int, through: int | None) -> DataFrame:
+        changes = self._changes.read_batches(self._changes.batches(snapshot, through))
+        rows = changes.unionByName(self._snapshots.read_batches([snapshot]))
         values = [
             self._combine(name).alias(name) for name in self._schema if name not in self._keys
         ]

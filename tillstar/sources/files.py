@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import MissingInputError, OccupiedOutputError
 
@@ -41,11 +41,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(hadoop_path) or []]
 
 
-def empty_files(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files of zero bytes in a folder, or of the single file at the path."""
-    file_system, hadoop_path = _resolve(spark, path)
-    entries = file_system.listStatus(hadoop_path)
-    return [each.getPath().getName() for each in entries if not each.getLen() and each.isFile()]
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The percent-encoded ``path`` of every file that Spark has listed for a scan, even if empty.
+
+    The listing stays inside the JVM, so this costs the same few calls for any number of files.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
 
 
 def write_marker(spark: SparkSession, path: str, word: str = "") -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import fnmatch
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,19 +9,18 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstar.core.frames import conform, local_table
-from tillstar.core.session import run_together, shuffle_tasks, total_cores
+from tillstar.core.session import shuffle_tasks, total_cores
 from tillstar.core.workspace import materialize
 from tillstar.errors import MissingColumnsError, UnreadableWorkbookError
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema, ddl
 from tillstar.schemas.inputs import REQUIRED_HEADERS, SHEET_HEADERS
-from tillstar.sources.files import empty_files, qualified, require_input
+from tillstar.sources.files import listed_files, qualified, require_input
 from tillstar.sources.xlsx import read_first_sheet
 
 BINARY_FILE: Schema = {
@@ -50,9 +48,14 @@ _SHEET_ROW_BITS = 31
 
 @dataclass(frozen=True)
 class Workbooks:
-    """The parsed first sheets of a set of files."""
+    """The parsed first sheets of a set of files.
+
+    Spark lists files of zero bytes but leaves them out of every scan. Given the ``path`` of each
+    ``listed`` file, those without a summary are therefore reported as empty.
+    """
 
     parsed: DataFrame
+    listed: DataFrame | None = None
 
     def cells(self) -> DataFrame:
         """Raw invoice cells as text, with the file and sheet row that they come from."""
@@ -61,7 +64,7 @@ class Workbooks:
 
     def ordered_cells(self) -> DataFrame:
         """The cells with a ``row_id`` that rises by workbook id, file name and sheet row."""
-        files = self.intake().select("workbook_id", "file_name")
+        files = self.parsed.where("sheet_row IS NULL").select("workbook_id", "file_name")
         files = number_rows(files, [F.asc_nulls_last("workbook_id"), "file_name"], "file_number")
         file = F.struct("workbook_id", "file_name").alias("file")
         numbered = self.cells().select("*", file).join(files.select(file, "file_number"), "file")
@@ -78,6 +81,11 @@ class Workbooks:
             .alias("status")
         )
         files = self.parsed.where("sheet_row IS NULL")
+        if self.listed is not None:
+            named = self.listed.select(*_id_and_name(F.substring_index("path", "/", -1)))
+            skipped = named.join(files, "file_name", "left_anti")
+            empty = skipped.withColumn("error", F.lit("empty file"))
+            files = files.unionByName(empty, allowMissingColumns=True)
         return files.select(
             "workbook_id", "file_name", status, "missing_columns", "data_rows", "error"
         )
@@ -122,12 +130,8 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> Workbooks:
     """Parse every .xlsx file of a folder, or a single file, once."""
     require_input(spark, folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN).load(folder)
-    parsed, empty = run_together(
-        spark,
-        lambda: materialize(parse_workbooks(as_uploads(files)).parsed),
-        lambda: empty_workbooks(spark, folder),
-    )
-    return Workbooks(parsed.unionByName(empty.parsed))
+    parsed = materialize(parse_workbooks(as_uploads(files)).parsed)
+    return Workbooks(parsed, listed_files(files))
 
 
 def as_uploads(binary_files: DataFrame) -> DataFrame:
@@ -135,16 +139,8 @@ def as_uploads(binary_files: DataFrame) -> DataFrame:
 
     The id is the number that the file's name starts with, or null if there is none.
     """
-    # Spark reports names percent-encoded, where "+" is itself and not a space.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return _with_workbook_id(binary_files.selectExpr(name, "content AS file_bytes"))
-
-
-def empty_workbooks(spark: SparkSession, folder: str) -> Workbooks:
-    """The folder's workbooks of zero bytes, which Spark leaves out of every scan."""
-    names = fnmatch.filter(empty_files(spark, folder), WORKBOOK_PATTERN)
-    files = _with_workbook_id(local_table(spark, zip(names), {"file_name": "string"}))
-    return Workbooks(conform(files, _PARSED, {**dict.fromkeys(_PARSED), "error": "empty file"}))
+    content = F.col("content").alias("file_bytes")
+    return binary_files.select(*_id_and_name(F.col("_metadata.file_name")), content)
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
@@ -175,9 +171,11 @@ def _deal_out(files: DataFrame) -> DataFrame:
     return files.repartition(max(tasks, total_cores(spark)))
 
 
-def _with_workbook_id(files: DataFrame) -> DataFrame:
-    leading_number = F.regexp_extract("file_name", r"^-?[0-9]+", 0).try_cast("bigint")
-    return files.select(leading_number.alias("workbook_id"), "*")
+def _id_and_name(encoded_name: Column) -> list[Column]:
+    # Spark reports names percent-encoded, where "+" is itself and not a space.
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    leading_number = F.regexp_extract(name, r"^-?[0-9]+", 0).try_cast("bigint")
+    return [leading_number.alias("workbook_id"), name.alias("file_name")]
 
 
 def _each_upload(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

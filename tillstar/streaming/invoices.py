@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.core.session import run_together
+from tillstar.core.session import run_together, with_settings
 from tillstar.functions.money import sum_to_cents
 from tillstar.operators.warehouse.cleaning import (
     clean_lines_with_returns,
@@ -29,12 +29,17 @@ from tillstar.sources.workbooks import (
     WORKBOOK_PATTERN,
     Workbooks,
     as_uploads,
-    empty_workbooks,
     parse_workbooks,
 )
 from tillstar.streaming import runner
 
 _SALES_LINES = {**INVOICE_LINES, "total_sales": "double"}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LineCleaner:
@@ -104,7 +109,8 @@ class CustomerTotals:
     """Keeps each known customer's totals, distinct invoices and dominant country.
 
     Every invoice is a state entry of its own, so a large account's state is spread over all tasks
-    and a batch touches only the entries of its own lines.
+    and a batch touches only the entries of its own lines. No entry may expire, so they are kept in
+    RocksDB and not on the heap.
     """
 
     _SCHEMA = {
@@ -136,7 +142,9 @@ class CustomerTotals:
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
         )
-        return runner.start(customers, self._customers.write, self._location, interval, "update")
+        with with_settings(raw_lines.sparkSession, _STATE_ON_DISK):
+            write = self._customers.write
+            return runner.start(customers, write, self._location, interval, "update")
 
     def customers(self) -> DataFrame:
         """The current row of each customer."""
@@ -197,21 +205,11 @@ class WorkbookIngest:
         return self._log.read()
 
     def _write_batch(self, uploads: DataFrame, batch: int) -> None:
-        spark = uploads.sparkSession
+        arrived = runner.files_of_batch(uploads.sparkSession, self._location, batch)
         with runner.cached(parse_workbooks(uploads).parsed) as parsed:
-            workbooks = Workbooks(parsed)
-            # An empty file starts a batch but is not among its rows, so the folder is asked.
-            _, empty = run_together(
-                spark,
-                lambda: self._lines.write(
-                    clean_sales_lines(coerce_cells(workbooks.cells())), batch
-                ),
-                lambda: empty_workbooks(spark, self._folder).intake(),
-            )
-            unlogged = empty.join(self._log.read(batch - 1), "file_name", "left_anti")
-            self._log.write(
-                self._with_totals(workbooks.intake().unionByName(unlogged), batch), batch
-            )
+            workbooks = Workbooks(parsed, arrived)
+            self._lines.write(clean_sales_lines(coerce_cells(workbooks.cells())), batch)
+            self._log.write(self._with_totals(workbooks.intake(), batch), batch)
 
     def _with_totals(self, intake: DataFrame, batch: int) -> DataFrame:
         per_file = self._lines.read_batches([batch]).groupBy("file_name")

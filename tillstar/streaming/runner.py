@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.core.session import total_cores
 from tillstar.core.workspace import new_folder
 from tillstar.schemas import Schema, ddl
 from tillstar.sources.exports import read_parquet
-from tillstar.sources.files import require_input
+from tillstar.sources.files import exists, require_input
 
 REPLAY_BATCHES = 3
 _MIN_ROWS_PER_FILE = 5_000
@@ -82,6 +83,19 @@ def start(
     )
 
 
+def files_of_batch(spark: SparkSession, location: str, batch: int) -> DataFrame:
+    """The percent-encoded ``path`` of each file in a batch of a stream that watches one folder.
+
+    They come from the log that the stream keeps anyway, so the folder is not listed again.
+    """
+    offsets = spark.read.schema("logOffset bigint").json(f"{location}/progress/offsets/{batch}")
+    [(entry,)] = offsets.dropna().collect()
+    log = f"{location}/progress/sources/0/{entry}"
+    reader = spark.read.schema("path string, batchId bigint")
+    files = reader.json(log if exists(spark, log) else f"{log}.compact")
+    return files.where(F.col("batchId") == entry).select("path")
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch while it is written to several tables."""
