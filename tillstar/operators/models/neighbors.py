@@ -42,22 +42,35 @@ def exact_neighbors(train: DataFrame, queries: DataFrame, k: int = DEFAULT_NEIGH
 
     Cells come from median cuts of a bounded sample. The sample consists of real training rows, so
     a query's k-th nearest in it limits how far away its true neighbours can be.
+
+    That limit is no help where distances tie, as they do when one far-off reading squeezes all the
+    others together. Ties go to the lowest ids, so each cell's first k rows move to an extra cell,
+    and a query skips the cells whose other rows cannot beat its k-th nearest among those.
     """
     rows, width = _shape(train)
-    most_cells = min(MAX_CELLS, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
+    most_cells = min(MAX_CELLS // 2, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
     cells = min(max(rows // _ROWS_PER_CELL, total_cores(train.sparkSession)), most_cells)
     sample = _sample_vectors(train, rows, width, max(cells * _SAMPLE_PER_CELL, k), DEFAULT_SEED)
-    cuts, _ = Cuts.fit(sample, max((len(sample) // _SAMPLE_PER_CELL).bit_length() - 1, 0))
-    landmarks = PointSet(sample)
+    depth = max((len(sample) // max(_SAMPLE_PER_CELL, k)).bit_length() - 1, 0)
+    (cuts, _), landmarks, extra_cell = Cuts.fit(sample, depth), PointSet(sample), 2**depth
 
-    def cells_in_reach(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return cuts.cells_near(vectors, landmarks.nearest(vectors, k)[1][:, -1])
+    placed = _place_training_rows(train, k, cuts.cell_of)
+    firsts, last_first_ids = _first_rows(placed, k, extra_cell, width)
+    is_first = F.col("id") <= F.lit(last_first_ids)[F.col("cell")]
+    targets = placed.withColumn("cell", F.when(is_first, extra_cell).otherwise(F.col("cell")))
 
-    targets, probes = run_together(
-        train.sparkSession,
-        lambda: _place_training_rows(train, k, cuts.cell_of),
-        lambda: _route(queries if rows else queries.limit(0), cells_in_reach),
-    )
+    def cells_in_reach(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        reach = landmarks.nearest(vectors, k)[1][:, -1]
+        nearest, distances = firsts.nearest(vectors, k, TIE_DECIMALS)
+        query, cell = cuts.cells_near(vectors, reach)
+        best = cuts.least_squared_distance(vectors[query], cell).round(TIE_DECIMALS)
+        rival, rival_id = distances[query, -1], firsts.ids[nearest[query, -1]]
+        may_win = (best < rival) | ((best == rival) & (last_first_ids[cell] < rival_id))
+        to_firsts = np.flatnonzero(distances[:, 0] <= reach.round(TIE_DECIMALS))
+        extra = np.full(len(to_firsts), extra_cell)
+        return np.append(query[may_win], to_firsts), np.append(cell[may_win], extra)
+
+    probes = _route(queries if rows else queries.limit(0), cells_in_reach)
     return _search(probes, targets, k, width, TIE_DECIMALS)
 
 
@@ -135,6 +148,16 @@ def _place_training_rows(
     return _route(eligible, lambda vectors: (np.arange(len(vectors)), cell_of(vectors)))
 
 
+def _first_rows(placed: DataFrame, k: int, cells: int, width: int) -> tuple[PointSet, np.ndarray]:
+    """The k rows with the lowest ids of every cell, and the highest such id per cell."""
+    rows = top_rows_per_group(placed, ["cell"], ["id"], k).select("id", "cell", "vector").collect()
+    last_ids = np.zeros(cells, dtype=np.int64)
+    for row in sorted(rows):
+        last_ids[row.cell] = row.id
+    vectors = np.array([row.vector for row in rows]).reshape(len(rows), width)
+    return PointSet(vectors, np.array([row.id for row in rows], dtype=np.int64)), last_ids
+
+
 def _route(points: DataFrame, router: _Router) -> DataFrame:
     """A copy of each point for every ``cell`` that the router pairs it with."""
 

@@ -57,6 +57,16 @@ class Cuts:
             rows = np.concatenate([rows[low], rows[high]])
         return rows, nodes - len(self.axes)
 
+    def least_squared_distance(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each vector, a squared distance that no point of the cell beside it falls below."""
+        rows, nodes, gaps = np.arange(len(cells)), cells + len(self.axes), np.zeros(vectors.shape)
+        for _ in range(self.depth):
+            is_low, nodes = nodes % 2 == 1, (nodes - 1) // 2
+            axes = self.axes[nodes]
+            beyond = (vectors[rows, axes] - self.values[nodes]) * np.where(is_low, 1, -1)
+            gaps[rows, axes] = np.maximum(gaps[rows, axes], beyond)
+        return np.square(gaps).sum(axis=1) * (1 - 1e-9)
+
 
 class PointSet:
     """Points with ids, cut into cells so that a search need not look at all of them."""
