@@ -14,6 +14,8 @@ from tillstar.operators.features.samples import Samples
 from tillstar.operators.relational.quantiles import QUARTILES, box_statistics, exact_quartiles
 from tillstar.operators.warehouse.cleaning import ANONYMOUS_CUSTOMER_ID
 
+SUMMARY_COLUMNS = ("feature", "n", "mean", "std", "min", *QUARTILES, "max")
+BOX_COLUMNS = ("feature", *QUARTILES, "whisker_low", "whisker_high", "outliers")
 HISTOGRAM_BINS = 20
 # Keeps a value that is on a bin's lower edge in that bin despite floating-point noise.
 _EDGE_TOLERANCE = 1e-9
@@ -47,10 +49,8 @@ def class_distribution(samples: Samples) -> DataFrame:
 
 def summary_statistics(samples: Samples) -> DataFrame:
     """Per feature: count, mean, sample deviation, extremes and exact quartiles."""
-    moments = samples.per_feature(n=F.count, mean=F.avg, std=F.stddev_samp, min=F.min, max=F.max)
     quartiles = exact_quartiles(samples.values(), "feature", "value").drop("n")
-    summary = moments.join(quartiles, "feature", "left")
-    return summary.select("feature", "n", "mean", "std", "min", *QUARTILES, "max")
+    return _moments(samples).join(quartiles, "feature", "left").select(*SUMMARY_COLUMNS)
 
 
 def feature_box_statistics(samples: Samples) -> DataFrame:
@@ -58,6 +58,11 @@ def feature_box_statistics(samples: Samples) -> DataFrame:
     return box_statistics(samples.values(), "feature", "value").drop("n")
 
 
+def feature_profile(samples: Samples) -> DataFrame:
+    """The summary and the box statistics side by side, with the quartiles computed once."""
+    return _moments(samples).join(feature_box_statistics(samples), "feature", "left")
+
+
 def correlation_matrix(samples: Samples) -> DataFrame:
     """(feature_x, feature_y, n, r) for every ordered pair, over the rows that have both values.
 
@@ -131,5 +136,9 @@ def approximate_product_reach(sales_lines: DataFrame) -> DataFrame:
     )
 
 
+def _moments(samples: Samples) -> DataFrame:
+    return samples.per_feature(n=F.count, mean=F.avg, std=F.stddev_samp, min=F.min, max=F.max)
+
+
 def _bin(value: ColumnOrName, bins: int) -> Column:
     return F.least(F.floor(column(value) * bins + _EDGE_TOLERANCE), F.lit(bins - 1)).cast("int")

@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import distinct_values, require_columns
+from tillstar.core.frames import distinct_values, require_columns, spread
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column, quoted
 from tillstar.functions.numbers import all_finite, finite_or_null, is_finite
 
@@ -47,6 +48,10 @@ class Samples:
         """Other rows with the same column roles."""
         return replace(self, rows=rows)
 
+    def materialized(self) -> Samples:
+        """The same samples, computed once and dealt to all cores, for jobs with many passes."""
+        return self.with_rows(materialize(spread(self.rows)))
+
     def where(self, condition: Column | str) -> Samples:
         """The samples that meet a condition."""
         return self.with_rows(self.rows.where(condition))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import local_table, stack
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED
 from tillstar.operators.features.samples import Samples
@@ -17,8 +19,8 @@ from tillstar.operators.models.centers import Clustering
 from tillstar.operators.models.cluster_scores import adjusted_rand_index
 from tillstar.operators.models.kmeans import fit_kmeans
 from tillstar.operators.models.pca import fit_pca
-from tillstar.operators.models.silhouette import silhouettes
-from tillstar.sources.exports import write_csv, write_json, write_parquet
+from tillstar.operators.models.silhouette_bounds import mean_silhouettes
+from tillstar.sources.exports import write_csv, write_parquet, write_run_record
 
 PRIMARY_K = 3
 SWEEP_KS = (2, 3, 4)
@@ -33,6 +35,7 @@ def cluster_samples(
     seed: int = DEFAULT_SEED,
     primary_k: int = PRIMARY_K,
     scatter_on: tuple[str, str] | None = None,
+    data_source: str | None = None,
 ) -> DataFrame:
     """Scale the complete samples, fit and score each k, and write the results to ``folder``.
 
@@ -40,14 +43,18 @@ def cluster_samples(
     scatter table of the primary k is on the last two features unless ``scatter_on`` names others.
     """
     spark, scaled = samples.spark, min_max_scale(samples.complete())
-    fits = fit_kmeans(scaled, sorted({*ks, *ELBOW_KS, primary_k}), seed)
+    fits, scaled = run_together(
+        spark,
+        partial(fit_kmeans, scaled, sorted({*ks, *ELBOW_KS, primary_k}), seed),
+        scaled.materialized,
+    )
     primary = fits[primary_k]
     clustered = primary.assign(scaled.rows)
     x, y = scatter_on or (scaled.features * 2)[-2:]
     elbow = elbow_table(spark, {k: fits[k] for k in ELBOW_KS}).drop("centers")
     scores, *_ = run_together(
         spark,
-        lambda: score_clusterings(scaled, {k: fits[k] for k in sorted({*ks, primary_k})}, seed),
+        lambda: score_clusterings(scaled, {k: fits[k] for k in sorted({*ks, primary_k})}),
         lambda: write_csv(primary.to_table(spark), f"{folder}/centers"),
         lambda: write_csv(elbow, f"{folder}/elbow"),
         lambda: write_parquet(scatter_points(scaled, primary, x, y), f"{folder}/scatter"),
@@ -56,16 +63,17 @@ def cluster_samples(
     run_together(
         spark,
         lambda: write_csv(scores, f"{folder}/scores"),
-        lambda: write_json(_run_record(scores, primary_k), f"{folder}/run"),
+        lambda: write_run_record(_run_record(scores, primary_k), folder, data_source),
     )
     centers = stack(fits[k].to_table(spark).drop("inertia").withColumn("k", F.lit(k)) for k in ks)
     return centers.join(scores, "k")
 
 
-def score_clusterings(
-    scaled: Samples, fits: Mapping[int, Clustering], seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """(k, inertia, ari, silhouette) per clustering; large clusters' silhouettes are estimated."""
+def score_clusterings(scaled: Samples, fits: Mapping[int, Clustering]) -> DataFrame:
+    """(k, inertia, ari, silhouette) per clustering of materialized samples.
+
+    Every sample counts in every score, and the silhouette is within 0.01 of the exact one.
+    """
     names = {k: f"cluster_of_{k}" for k in fits}
     rows = scaled.rows
     for k, clustering in fits.items():
@@ -73,16 +81,14 @@ def score_clusterings(
             clustering.assign(rows).drop("squared_distance").withColumnRenamed("cluster", names[k])
         )
 
-    def mean_silhouettes() -> dict[int, float]:
-        scores = silhouettes(scaled.with_rows(rows), list(names.values()), exact=False, seed=seed)
-        return dict(scores.select("grouping", "overall_silhouette").collect())
+    def agreements() -> list[float]:
+        cells = materialize(rows.groupBy(column(scaled.label).alias("of"), *names.values()).count())
+        indexes = [adjusted_rand_index(cells, "of", name, "count").first for name in names.values()]
+        return [row.ari for row in run_together(scaled.spark, *indexes)]
 
-    agreements = [adjusted_rand_index(rows, scaled.label, name).first for name in names.values()]
-    separation, *agreement = run_together(scaled.spark, mean_silhouettes, *agreements)
-    scores = [
-        (k, clustering.inertia, agreement[place].ari, separation.get(place))
-        for place, (k, clustering) in enumerate(fits.items())
-    ]
+    separations = partial(mean_silhouettes, scaled.with_rows(rows), list(names.values()))
+    inertias = [clustering.inertia for clustering in fits.values()]
+    scores = zip(fits, inertias, *run_together(scaled.spark, agreements, separations), strict=True)
     return local_table(scaled.spark, scores, _SCORES)
 
 

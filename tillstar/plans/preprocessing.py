@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.core.frames import local_table
 from tillstar.core.session import run_together
+from tillstar.core.workspace import materialize
 from tillstar.functions.randomness import DEFAULT_SEED
 from tillstar.operators.features import profiling
 from tillstar.operators.features.encoding import one_hot
 from tillstar.operators.features.samples import Samples
 from tillstar.operators.features.scaling import MinMaxScaling, feature_ranges
 from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
-from tillstar.sources.exports import write_csv, write_json, write_parquet
+from tillstar.operators.relational.quantiles import QUARTILES
+from tillstar.sources.exports import write_csv, write_parquet, write_run_record
 
 RANGE_DECIMALS = 3
 _RUN_RECORD = {
@@ -27,33 +33,34 @@ _RUN_RECORD = {
 
 
 def prepare_features(
-    samples: Samples, folder: str, test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED
+    samples: Samples,
+    folder: str,
+    test_size: float = DEFAULT_TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+    data_source: str | None = None,
 ) -> DataFrame:
     """Drop incomplete samples, then scale, encode, profile and split the rest into ``folder``.
 
     Profiles are CSV, per-sample tables are Parquet. Returns the one-row record of the run, which
-    is also written as JSON; its ``outlier_counts`` are in the order of its ``feature_columns``.
+    is also written as JSON with the ``data_source``; its ``outlier_counts`` are in the order of
+    its ``feature_columns``.
     """
     spark, complete = samples.spark, samples.complete()
-    scaled, classes, total, boxes, _ = run_together(
+    profile, missing = run_together(
         spark,
-        lambda: scale_and_record(complete, folder),
-        complete.classes,
-        samples.rows.count,
-        lambda: profiling.feature_box_statistics(complete).collect(),
-        lambda: write_csv(profiling.missing_counts(samples.rows), f"{folder}/missing_values"),
+        lambda: materialize(profiling.feature_profile(complete)),
+        lambda: materialize(profiling.missing_counts(samples.rows)),
     )
-    split, *_ = run_together(
+    described, total = profile.collect(), missing.first().total_rows
+    scaling = MinMaxScaling({row.feature: (row.min, row.max) for row in described})
+    (split, classes), *_ = run_together(
         spark,
-        lambda: _write_split(train_test_split(scaled, test_size, seed).materialized(), folder),
-        lambda: write_parquet(one_hot(scaled, classes), f"{folder}/one_hot"),
-        lambda: write_csv(profiling.summary_statistics(scaled), f"{folder}/summary"),
-        lambda: write_csv(profiling.correlation_matrix(scaled), f"{folder}/correlations"),
-        lambda: write_csv(profiling.feature_box_statistics(scaled), f"{folder}/box_statistics"),
-        lambda: write_csv(profiling.class_histograms(scaled), f"{folder}/histograms"),
-        lambda: write_csv(profiling.pair_density(scaled), f"{folder}/pair_density"),
+        lambda: _split_and_encode(scaling.apply(complete), folder, test_size, seed),
+        lambda: _write_profiles(profile, folder),
+        lambda: write_parquet(scaling.to_table(spark), f"{folder}/scaling"),
+        lambda: write_csv(missing, f"{folder}/missing_values"),
     )
-    outliers = {box.feature: box.outliers for box in boxes}
+    outliers = {row.feature: row.outliers or 0 for row in described}
     used = split.train_rows + split.test_rows
     values = (
         used,
@@ -62,10 +69,10 @@ def prepare_features(
         [str(label) for label in classes],
         split.train_rows,
         split.test_rows,
-        [outliers.get(feature, 0) for feature in samples.features],
+        [outliers[feature] for feature in samples.features],
     )
     record = local_table(spark, [values], _RUN_RECORD)
-    write_json(record, f"{folder}/run")
+    write_run_record(record, folder, data_source)
     return record
 
 
@@ -81,11 +88,37 @@ def scale_and_record(samples: Samples, folder: str) -> Samples:
     return scaled
 
 
-def _write_split(split: Split, folder: str) -> Split:
+def _write_profiles(profile: DataFrame, folder: str) -> None:
+    """Scaling is linear, so the profile of the scaled features follows from the unscaled one."""
+    places = ("mean", "min", "max", *QUARTILES, "whisker_low", "whisker_high")
+    offsets = {"std": "std", **{name: f"{name} - min" for name in places}}
+    span = F.expr("IF(max > min, max - min, 1)")
+    scaled = profile.withColumns({name: F.expr(offset) / span for name, offset in offsets.items()})
+    extremes = [F.round(name, RANGE_DECIMALS).alias(name) for name in ("min", "max")]
+    reports = {
+        "unscaled_summary": profile.select(*profiling.SUMMARY_COLUMNS),
+        "summary": scaled.select(*profiling.SUMMARY_COLUMNS),
+        "box_statistics": scaled.where("n > 0").select(*profiling.BOX_COLUMNS),
+        "scaled_ranges": scaled.select("feature", *extremes),
+    }
+    writes = [partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items()]
+    run_together(profile.sparkSession, *writes)
+
+
+def _split_and_encode(
+    scaled: Samples, folder: str, test_size: float, seed: int
+) -> tuple[Split, list[Any]]:
+    """Write all that needs the samples one by one; returns their split and their classes."""
+    split = train_test_split(scaled, test_size, seed).materialized()
+    stored, classes = split.samples, split.samples.classes()
     run_together(
-        split.samples.spark,
+        scaled.spark,
         lambda: write_parquet(split.train.rows.drop("position", "split"), f"{folder}/train"),
         lambda: write_parquet(split.test.rows.drop("position", "split"), f"{folder}/test"),
         lambda: write_csv(split.class_counts(), f"{folder}/split_classes"),
+        lambda: write_parquet(one_hot(stored, classes), f"{folder}/one_hot"),
+        lambda: write_csv(profiling.correlation_matrix(stored), f"{folder}/correlations"),
+        lambda: write_csv(profiling.class_histograms(stored), f"{folder}/histograms"),
+        lambda: write_csv(profiling.pair_density(stored), f"{folder}/pair_density"),
     )
-    return split
+    return split, classes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.schemas import Schema, ddl
 from tillstar.sources.files import claim_output, require_input
@@ -62,6 +63,12 @@ def write_json(frame: DataFrame, folder: str) -> None:
     )
 
 
+def write_run_record(record: DataFrame, folder: str, data_source: str | None) -> None:
+    """Write a job's record as JSON under ``run``, led by where its input came from."""
+    source = F.lit(data_source).cast("string").alias("data_source")
+    write_json(record.select(source, "*"), f"{folder}/run")
+
+
 def read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read JSON records under a schema; a malformed record fails the job."""
     require_input(spark, path)
