@@ -5,6 +5,8 @@ Nothing here depends on the session's time zone or locale.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,11 +15,42 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import ColumnOrName, column
 from tillstar.functions.text import strip, whole_match
 
+_YEAR = r"(?!0000)[0-9]{4}"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 # yyyy-MM-dd with an optional HH:mm or HH:mm:ss. Spark's cast alone would also take "2024-02".
-_ISO_TIMESTAMP = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
-)
+_ISO_TIMESTAMP = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_TIME})?"
+_SLASHED = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})( {_TIME})?"
+# The layouts of hand-typed dates: what each looks like, and how its parts give year-month-day.
+DATE_LAYOUTS = {
+    "iso": (_ISO_TIMESTAMP, "$0"),
+    "month_first": (_SLASHED, "$3-$1-$2$4"),
+    "day_first": (_SLASHED, "$3-$2-$1$4"),
+    "month_only": (rf"{_YEAR}-[0-9]{{2}}", "$0-01"),
+}
+
+
+@dataclass(frozen=True)
+class TextDates:
+    """How dates held as text are written.
+
+    They are tried against a Spark datetime ``pattern``, if there is one, and then against the
+    ``layouts`` in their order. ISO dates are always accepted.
+    """
+
+    layouts: Sequence[str] = ()
+    pattern: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.layouts if name not in DATE_LAYOUTS]:
+            raise ValueError(f"The date layouts {unknown} are not among {list(DATE_LAYOUTS)}")
+
+    def as_iso_text(self, text: ColumnOrName) -> Column:
+        """Rewrite such dates for ``parse_timestamp``; other text stays."""
+        text = as_iso_text(text, self.pattern) if self.pattern else column(text)
+        return F.coalesce(*[parse_layout(text, name).cast("string") for name in self.layouts], text)
+
+
+ISO_DATES = TextDates()
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
@@ -25,6 +58,19 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return whole_match(text, _ISO_TIMESTAMP).try_cast("timestamp_ntz")
 
 
+def parse_layout(text: ColumnOrName, layout: str) -> Column:
+    """A real day and time in one of ``DATE_LAYOUTS`` as a zone-less timestamp; else null."""
+    pattern, reordered = DATE_LAYOUTS[layout]
+    rewritten = F.regexp_replace(whole_match(text, pattern), pattern, reordered)
+    return rewritten.try_cast("timestamp_ntz")
+
+
+def fitting_layout(text: ColumnOrName, layouts: Sequence[str]) -> Column:
+    """The first of the layouts in which the text is a real day and time; else "unreadable"."""
+    fits = [F.when(parse_layout(text, name).isNotNull(), name) for name in layouts]
+    return F.coalesce(*fits, F.lit("unreadable"))
+
+
 def as_iso_text(text: ColumnOrName, pattern: str) -> Column:
     """Rewrite a time in a Spark datetime pattern for ``parse_timestamp``; other text stays."""
     stripped = strip(text)

@@ -38,6 +38,14 @@ def number_distinct(frame: DataFrame, columns: Sequence[str], name: str) -> Data
     return number_rows(frame.select(*columns).distinct(), columns, name)
 
 
+def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by the name of their file and their place in it."""
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return number_rows(scan.withColumn("_place", place), ["_place"], name).drop("_place")
+
+
 @dataclass(frozen=True)
 class IdOrder:
     """The order of a set of unique integer ids, held as one bit mask per 64 consecutive ids.

@@ -6,14 +6,14 @@ The sales star wants priced sales only. The returns star keeps nearly everything
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import replace_once
 from tillstar.errors import InvalidCellsError
-from tillstar.functions.dates import parse_timestamp
+from tillstar.functions.dates import ISO_DATES, TextDates, fitting_layout, parse_timestamp
 from tillstar.functions.numbers import finite_or_null, parse_number, parse_whole_number
 from tillstar.functions.text import strip
 
@@ -105,6 +105,22 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where("invoice_date IS NOT NULL")
 
 
+def with_iso_dates(cells: DataFrame, dates: TextDates) -> DataFrame:
+    """Rewrite the text under ``invoice_date`` so that typing the cells understands it."""
+    if dates == ISO_DATES:
+        return cells
+    return replace_once(cells, {"invoice_date": dates.as_iso_text("invoice_date")})
+
+
+def date_readings(cells: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Type the cells and add each ``raw_date``, its ``layout`` and whether the line is ``valid``."""
+    dates, tried = TextDates(layouts), dict.fromkeys([*layouts, "iso"])
+    noted = cells.withColumns(
+        {"raw_date": F.col("invoice_date"), "layout": fitting_layout("invoice_date", list(tried))}
+    )
+    return coerce_cells(with_iso_dates(noted, dates)).withColumn("valid", is_valid_sale())
+
+
 def coerce_cells(cells: DataFrame, columns: Collection[str] = TYPED_COLUMNS) -> DataFrame:
     """Type hand-typed cells leniently, in those of the typed columns that are listed.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.core.workspace import materialize
 from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema
 
 INVOICE_RECORD: Schema = {
@@ -17,33 +18,50 @@ INVOICE_RECORD: Schema = {
     "line_count": "bigint",
     "lines": "array<struct<row_id:bigint,stock_code:string,description:string,quantity:bigint>>",
 }
+INVOICE_PART: Schema = {
+    "invoice_no": "string",
+    "part_no": "bigint",
+    "part_count": "bigint",
+    **INVOICE_RECORD,
+}
+DEFAULT_PART_LINES = 50
+_LINE_FIELDS = ("row_id", "stock_code", "description", "quantity")
 
 
 def dominant_value(
-    frame: DataFrame, key: str, value: str, first_seen_by: str | None = None
+    frame: DataFrame,
+    key: str,
+    value: str,
+    first_seen_by: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """The most frequent ``value`` of each key.
+    """The most frequent ``value`` of each key, where a row may stand for ``weight`` rows.
 
     A tie goes to the smallest value, or with ``first_seen_by`` to the one that comes first in that
     column. Values are counted before they are compared, so a hot key shrinks to a few rows.
     """
     tie_break = F.min(first_seen_by) if first_seen_by else F.lit(0)
     counted = frame.groupBy(key, value).agg(
-        (-F.count("*")).alias("_rarity"), tie_break.alias("_tie_break")
+        (-F.sum(weight or F.lit(1))).alias("_rarity"), tie_break.alias("_tie_break")
     )
     best = F.min(F.struct("_rarity", "_tie_break", value))
     return counted.groupBy(key).agg(best[value].alias(value))
 
 
-def sales_totals(sales_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: ``quantity``, ``sales``, distinct ``invoices``, ``first_date`` and ``last_date``."""
-    return sales_lines.groupBy(*keys).agg(
+def line_totals() -> list[Column]:
+    """The aggregates ``quantity``, ``sales``, ``first_date`` and ``last_date`` of sales lines."""
+    return [
         F.sum("quantity").alias("quantity"),
         F.sum("total_sales").alias("sales"),
-        F.count_distinct("invoice_no").alias("invoices"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
-    )
+    ]
+
+
+def sales_totals(sales_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``line_totals`` and the number of distinct ``invoices``."""
+    invoices = F.count_distinct("invoice_no").alias("invoices")
+    return sales_lines.groupBy(*keys).agg(*line_totals(), invoices)
 
 
 def product_appearances(lines: DataFrame) -> DataFrame:
@@ -51,23 +69,35 @@ def product_appearances(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code", "description").agg(F.min("row_id").alias("first_row"))
 
 
-def invoice_records(lines: DataFrame, max_lines: int | None = None) -> DataFrame:
+def invoice_records(lines: DataFrame) -> DataFrame:
     """One nested record per invoice, with its lines in source order.
 
-    A record has to fit in one task. With ``max_lines``, a longer invoice is split into several
-    records of at most that many lines, each with its own date and count.
+    A record has to fit in one task; ``invoice_parts`` has no such limit.
     """
-    part = F.lit(0)
-    if max_lines is not None:
-        sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("_too_long"))
-        too_long = materialize(sizes.where(F.col("_too_long") > max_lines))
-        lines = lookup(lines, too_long, ["invoice_no"], "left")
-        id_range = F.shiftright("row_id", max_lines.bit_length() - 1)
-        part = F.when(F.col("_too_long").isNotNull(), id_range)
-    line = F.struct("row_id", "stock_code", "description", "quantity")
-    records = lines.groupBy("invoice_no", part.alias("_part")).agg(
+    opened = F.min("invoice_date").alias("invoice_date")
+    return lines.groupBy("invoice_no").agg(opened, *_nested_lines())
+
+
+def invoice_parts(lines: DataFrame, max_lines: int = DEFAULT_PART_LINES) -> DataFrame:
+    """Each invoice cut, in source order, into nested records of ``max_lines`` lines.
+
+    Only an invoice's last part can be shorter, and all carry its earliest date. Lines are numbered
+    by a range sort, so even the longest invoice is never in one task.
+    """
+    if max_lines < 1:
+        raise ValueError(f"A record has to hold at least one line, not {max_lines}")
+    needed = lines.select("invoice_no", "invoice_date", *_LINE_FIELDS)
+    placed = number_rows(needed, ["invoice_no", "row_id"], "place").select("place", *needed.columns)
+    invoices = placed.groupBy("invoice_no").agg(
+        F.min("place").alias("first_place"),
         F.min("invoice_date").alias("invoice_date"),
-        F.count("*").alias("line_count"),
-        F.sort_array(F.collect_list(line)).alias("lines"),
+        F.expr(f"(count(*) - 1) DIV {max_lines} + 1 AS part_count"),
     )
-    return records.drop("_part")
+    located = lookup(placed.drop("invoice_date"), materialize(invoices), ["invoice_no"])
+    part_no = F.expr(f"(place - first_place) DIV {max_lines} + 1 AS part_no")
+    return located.groupBy("invoice_no", part_no, "part_count", "invoice_date").agg(*_nested_lines())
+
+
+def _nested_lines() -> list[Column]:
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS)))
+    return [F.count("*").alias("line_count"), in_order.alias("lines")]

@@ -69,11 +69,7 @@ def build_product_catalog(
 
 def build_customer_geography_dim(lines: DataFrame) -> DataFrame:
     """Customers numbered by id with their dominant geography, plus the anonymous member."""
-    return _locate_customers(
-        *run_together(
-            lines.sparkSession, lambda: _number_customers(lines), lambda: build_geography_dim(lines)
-        )
-    )
+    return _locate_customers(*_customers_and_geographies(_deliveries(lines)))
 
 
 def dominant_countries(lines: DataFrame) -> DataFrame:
@@ -114,14 +110,17 @@ def build_returns_star(
     categories: Mapping[str, str] = GIFT_CATEGORIES,
 ) -> dict[str, DataFrame]:
     """The four dimensions and the fact, by table name. ``loaded_at`` defaults to now, in UTC."""
-    order, products, customers, geographies = run_together(
+    order, products, deliveries = run_together(
         lines.sparkSession,
         lambda: IdOrder.of(dated(lines), "row_id"),
         lambda: build_product_catalog(lines, categories),
-        lambda: _number_customers(lines),
-        lambda: build_geography_dim(lines),
+        lambda: _deliveries(lines),
+    )
+    newest_products, (customers, geographies) = run_together(
+        lines.sparkSession,
+        lambda: highest_keys(products, "stock_code", "product_key"),
+        lambda: _customers_and_geographies(deliveries),
     )
-    newest_products = highest_keys(products, "stock_code", "product_key")
     keyed, located = run_together(
         lines.sparkSession,
         lambda: _with_keys(dated(lines), newest_products, customers, geographies),
@@ -130,7 +129,7 @@ def build_returns_star(
     load_time = timestamp_literal(loaded_at or datetime.now(timezone.utc).replace(tzinfo=None))
     facts = order.number(keyed, "fact_sales_key").withColumn("load_timestamp", load_time)
     return {
-        DIM_DATE.name: build_calendar_dim(lines),
+        DIM_DATE.name: build_calendar_dim(deliveries.selectExpr("explode(span) AS invoice_date")),
         DIM_GEOGRAPHY.name: geographies,
         DIM_PRODUCT.name: products,
         DIM_CUSTOMER.name: located,
@@ -156,8 +155,24 @@ def _with_keys(
     return keyed.withColumn("date_key", date_key("invoice_date"))
 
 
-def _number_customers(lines: DataFrame) -> DataFrame:
-    return number_rows(dominant_countries(lines), ["customer_id"], "customer_key")
+def _deliveries(lines: DataFrame) -> DataFrame:
+    """One row per customer and country, from which three of the dimensions follow."""
+    summed = lines.groupBy("customer_id", "country").agg(
+        F.count("*").alias("lines"),
+        F.min("row_id").alias("first_row"),
+        F.array(F.min("invoice_date"), F.max("invoice_date")).alias("span"),
+    )
+    return materialize(summed)
+
+
+def _customers_and_geographies(deliveries: DataFrame) -> list[DataFrame]:
+    known = deliveries.where("customer_id IS NOT NULL")
+    countries = dominant_value(known, "customer_id", "country", "first_row", weight="lines")
+    return run_together(
+        deliveries.sparkSession,
+        lambda: number_rows(countries, ["customer_id"], "customer_key"),
+        lambda: build_geography_dim(deliveries),
+    )
 
 
 def _locate_customers(customers: DataFrame, geographies: DataFrame) -> DataFrame:

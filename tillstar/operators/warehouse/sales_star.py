@@ -19,7 +19,7 @@ from tillstar.functions.dates import calendar_attributes, date_key
 from tillstar.operators.relational.lookups import Lookup, lookup_all
 from tillstar.operators.relational.numbering import IdOrder, number_distinct, number_rows
 from tillstar.operators.warehouse.cleaning import known_customers
-from tillstar.operators.warehouse.grouping import dominant_value, sales_totals
+from tillstar.operators.warehouse.grouping import dominant_value, line_totals, sales_totals
 from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, TIME_DIM
 
 _PRODUCT = ["stock_code", "description"]
@@ -27,10 +27,18 @@ _PRODUCT = ["stock_code", "description"]
 
 def build_customer_dim(lines: DataFrame) -> DataFrame:
     """Known customers numbered by id, with their totals and dominant country."""
-    known = known_customers(lines)
-    customers = sales_totals(known, ["customer_id"]).join(
-        dominant_value(known, "customer_id", "country"), "customer_id"
+    # One row per invoice and country serves both the totals and the vote on the country.
+    by_invoice = known_customers(lines).groupBy("customer_id", "invoice_no", "country")
+    invoices = materialize(by_invoice.agg(*line_totals(), F.count("*").alias("lines")))
+    totals = invoices.groupBy("customer_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("sales").alias("sales"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
+    countries = dominant_value(invoices, "customer_id", "country", weight="lines")
+    customers = totals.join(countries, "customer_id")
     return number_rows(customers, ["customer_id"], "customer_key").selectExpr(
         "customer_key",
         "customer_id AS customer_id_original",
@@ -79,16 +87,21 @@ def build_sales_fact(lines: DataFrame) -> DataFrame:
 
 
 def build_sales_star(
-    lines: DataFrame, keywords: Sequence[str] = ELECTRONICS_KEYWORDS
+    lines: DataFrame,
+    keywords: Sequence[str] = ELECTRONICS_KEYWORDS,
+    days: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The three dimensions and the fact, by table name."""
+    """The three dimensions and the fact, by table name.
+
+    A caller that already has an ``invoice_date`` for each of the lines' ``days`` saves a scan.
+    """
     facts = known_customers(lines)
     order, customer_dim, product_dim, time_dim = run_together(
         lines.sparkSession,
         lambda: IdOrder.of(facts, "row_id"),
         lambda: build_customer_dim(lines),
         lambda: build_product_dim(lines, keywords),
-        lambda: materialize(build_time_dim(lines)),
+        lambda: materialize(build_time_dim(lines if days is None else days)),
     )
     customers = customer_dim.selectExpr("customer_id_original AS customer_id", "customer_key")
     products = product_dim.select(*_PRODUCT, "product_key")

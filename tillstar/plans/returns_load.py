@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.core.frames import local_table
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
+from tillstar.functions.dates import ISO_DATES, TextDates
 from tillstar.operators.relational.lookups import star_join
 from tillstar.operators.warehouse import olap
-from tillstar.operators.warehouse.cleaning import clean_lines_with_returns, type_cells_strictly
+from tillstar.operators.warehouse.cleaning import (
+    clean_lines_with_returns,
+    type_cells_strictly,
+    with_iso_dates,
+)
 from tillstar.operators.warehouse.quality import check_facts
 from tillstar.operators.warehouse.returns_star import build_returns_star
 from tillstar.schemas.stars import (
@@ -86,12 +91,14 @@ def load_returns_star(
     return refresh_returns_star(raw_lines, location)
 
 
-def load_returns_star_from_workbooks(spark: SparkSession, folder: str, location: str) -> DataFrame:
+def load_returns_star_from_workbooks(
+    spark: SparkSession, folder: str, location: str, dates: TextDates = ISO_DATES
+) -> DataFrame:
     """Load the star from workbooks; a bad file, header or cell stops it before any write."""
     workbooks = read_workbook_folder(spark, folder)
     workbooks.require_readable()
     workbooks.require_headers()
-    raw_lines = materialize(type_cells_strictly(workbooks.ordered_cells()))
+    raw_lines = materialize(type_cells_strictly(with_iso_dates(workbooks.ordered_cells(), dates)))
     return refresh_returns_star(raw_lines, location)
 
 

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from tillstar.core.frames import counts_table
 from tillstar.core.session import run_together
 from tillstar.core.workspace import materialize
-from tillstar.operators.warehouse.cleaning import clean_sales_lines, coerce_cells, is_valid_sale
-from tillstar.operators.warehouse.quality import enforce
+from tillstar.functions.dates import ISO_DATES, TextDates
+from tillstar.operators.warehouse.cleaning import (
+    clean_sales_lines,
+    coerce_cells,
+    is_valid_sale,
+    with_iso_dates,
+)
 from tillstar.operators.warehouse.sales_star import build_sales_star
 from tillstar.operators.warehouse.trailing_window import trailing_windows
+from tillstar.plans.sanity import record_and_enforce
 from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.exports import write_json
 from tillstar.sources.invoices import PARQUET, ExtractFormat, read_invoice_lines
@@ -41,17 +47,23 @@ def load_sales_star(
 
 
 def load_sales_star_from_workbooks(
-    spark: SparkSession, folder: str, location: str, as_of: date, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    as_of: date,
+    dates: TextDates = ISO_DATES,
+    strict: bool = True,
 ) -> DataFrame:
     """Load the star from a folder of workbooks; see ``refresh_sales_star``.
 
     Workbooks that are unreadable or lack a required column do not stop the load. They are listed
-    under ``rejected_workbooks`` in the warehouse.
+    under ``rejected_workbooks`` in the warehouse. Lines whose text date fits none of ``dates``
+    are dropped.
     """
     workbooks = read_workbook_folder(spark, folder)
     raw_lines, _ = run_together(
         spark,
-        lambda: materialize(coerce_cells(workbooks.ordered_cells())),
+        lambda: materialize(coerce_cells(with_iso_dates(workbooks.ordered_cells(), dates))),
         lambda: write_json(workbooks.rejected(), f"{location}/rejected_workbooks"),
     )
     return refresh_sales_star(raw_lines, location, as_of, strict)
@@ -65,20 +77,22 @@ def refresh_sales_star(
     Returns one row with the lines that were ``raw``, ``cleaned`` and in the ``last_year``, and the
     stored ``customers``, ``products``, ``dates`` and ``fact`` rows. An empty dimension raises
     ``QualityCheckError`` and leaves an earlier star as it is, or is only logged if not ``strict``.
+    Either way the outcomes are written to ``load_checks`` in the warehouse.
     """
     spark = raw_lines.sparkSession
     warehouse = Warehouse(spark, location, SALES_STAR)
-    lines = clean_sales_lines(raw_lines)
-    [window] = trailing_windows(lines, [as_of])
-    stages = raw_lines.agg(
-        F.count("*").alias("raw"),
-        F.count_if(is_valid_sale()).alias("cleaned"),
-        F.count_if(is_valid_sale() & window.contains()).alias("last_year"),
+    days = materialize(_lines_by_day(raw_lines))
+    [window] = trailing_windows(days.where("valid"), [as_of])
+    selected = F.col("valid") & window.contains()
+    stages = {"raw": F.lit(True), "cleaned": F.col("valid"), "last_year": selected}
+    counted = days.agg(
+        *[F.sum(F.when(reached, F.col("lines"))).alias(name) for name, reached in stages.items()]
     )
+    lines = clean_sales_lines(raw_lines).where(window.contains())
     [staged], star = run_together(
-        spark, stages.collect, lambda: build_sales_star(lines.where(window.contains()))
+        spark, counted.fillna(0).collect, lambda: build_sales_star(lines, days=days.where(selected))
     )
-    _check_dimensions(spark, star, strict)
+    record_and_enforce(spark, _dimension_checks(spark, star), f"{location}/load_checks", strict)
     warehouse.refresh(star)
 
     stored = warehouse.row_counts()
@@ -91,8 +105,19 @@ def refresh_sales_star(
     return counts_table(spark, counts)
 
 
-def _check_dimensions(spark: SparkSession, star: Mapping[str, DataFrame], strict: bool) -> None:
+def _lines_by_day(raw_lines: DataFrame) -> DataFrame:
+    """(valid, invoice_date, lines), which settles the window, the stage counts and the calendar.
+
+    Windows end at midnight, so a day's lines at that very time are counted apart from the rest.
+    """
+    day = F.to_date("invoice_date")
+    groups = raw_lines.groupBy(is_valid_sale().alias("valid"), day, F.col("invoice_date") == day)
+    counted = groups.agg(F.min("invoice_date").alias("invoice_date"), F.count("*").alias("lines"))
+    return counted.select("valid", "invoice_date", "lines")
+
+
+def _dimension_checks(spark: SparkSession, star: Mapping[str, DataFrame]) -> dict[str, bool]:
     names = [table.name for table in _DIMENSIONS.values()]
     first_rows = run_together(spark, *[star[name].first for name in names])
     found = zip(names, first_rows, strict=True)
-    enforce({f"{name} has rows": row is not None for name, row in found}, strict)
+    return {f"{name} has rows": row is not None for name, row in found}

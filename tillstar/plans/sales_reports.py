@@ -14,7 +14,7 @@ from tillstar.core.workspace import materialize
 from tillstar.functions.dates import month_label, quarter_label
 from tillstar.operators.relational.lookups import star_join
 from tillstar.operators.warehouse import olap
-from tillstar.operators.warehouse.quality import enforce
+from tillstar.plans.sanity import record_and_enforce
 from tillstar.schemas.stars import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, SALES_STAR, TIME_DIM
 from tillstar.sources.warehouse import Warehouse
 
@@ -59,7 +59,8 @@ class SalesReports:
         """All four reports as (report, member, period, total_sales), from two passes over the fact.
 
         An empty roll-up, drill-down or slice, or a negative category total, raises
-        ``QualityCheckError``, or is only logged if not ``strict``.
+        ``QualityCheckError``, or is only logged if not ``strict``. Either way the outcomes are
+        written to ``report_checks`` in the warehouse.
         """
         months, categories = run_together(
             self.warehouse.spark,
@@ -78,7 +79,8 @@ class SalesReports:
         lowest = dict(overview.groupBy("report").min("total_sales").collect())
         checks = {f"the {name} has rows": name in lowest for name in _NEVER_EMPTY}
         checks["no category total is negative"] = (lowest.get("slice") or 0) >= 0
-        enforce(checks, strict)
+        outcomes = f"{self.warehouse.location}/report_checks"
+        record_and_enforce(self.warehouse.spark, checks, outcomes, strict)
         return overview
 
     def _facts_with_periods(self) -> DataFrame:

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.core.frames import conform, require_columns, trim_headers
-from tillstar.functions.dates import as_iso_text
-from tillstar.operators.relational.numbering import number_rows
-from tillstar.operators.warehouse.cleaning import coerce_cells, type_cells_strictly
+from tillstar.functions.dates import ISO_DATES, TextDates
+from tillstar.operators.relational.numbering import number_in_file_order
+from tillstar.operators.warehouse.cleaning import coerce_cells, type_cells_strictly, with_iso_dates
 from tillstar.schemas.inputs import INVOICE_LINES, REQUIRED_HEADERS, SHEET_HEADERS
 from tillstar.sources.exports import read_csv, read_parquet
 
@@ -22,10 +21,10 @@ _OPTIONAL = dict.fromkeys(name for name in SHEET_HEADERS.values() if name not in
 
 @dataclass(frozen=True)
 class ExtractFormat:
-    """One of ``FILE_TYPES``, and the Spark datetime pattern of text dates that are not ISO."""
+    """One of ``FILE_TYPES``, and how its dates are written where they are text."""
 
     file_type: str = "parquet"
-    date_pattern: str | None = None
+    dates: TextDates = ISO_DATES
 
     def __post_init__(self) -> None:
         if self.file_type not in FILE_TYPES:
@@ -50,17 +49,9 @@ def read_invoice_lines(
     extract = trim_headers(scan, SHEET_HEADERS)
     require_columns(extract, _REQUIRED)
     if "row_id" not in extract.columns:
-        extract = trim_headers(_in_file_order(scan), SHEET_HEADERS)
+        extract = trim_headers(number_in_file_order(scan, "row_id"), SHEET_HEADERS)
     text = [name for name, kind in extract.dtypes if kind == "string"]
-    if extract_format.date_pattern and "invoice_date" in text:
-        iso_date = as_iso_text("invoice_date", extract_format.date_pattern)
-        extract = extract.withColumn("invoice_date", iso_date)
+    if "invoice_date" in text:
+        extract = with_iso_dates(extract, extract_format.dates)
     typed = type_cells_strictly(extract, text) if strict else coerce_cells(extract, text)
     return conform(typed, INVOICE_LINES, _OPTIONAL)
-
-
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    return number_rows(scan.withColumn("_place", place), ["_place"], "row_id").drop("_place")
