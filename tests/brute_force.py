@@ -26,8 +26,11 @@ class Points:
         low, span = other.vectors.min(axis=0), np.ptp(other.vectors, axis=0)
         return Points(self.ids, (self.vectors - low) / span, self.labels)
 
+    def shuffled_order(self) -> np.ndarray:
+        return np.argsort([hashlib.md5(f"42:{n}".encode()).hexdigest() for n in self.ids])
+
     def split(self) -> tuple[Points, Points]:
-        order = np.argsort([hashlib.md5(f"42:{n}".encode()).hexdigest() for n in self.ids])
+        order = self.shuffled_order()
         cut = len(order) * 4 // 5
         return self[np.sort(order[:cut])], self[np.sort(order[cut:])]
 

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,11 @@ from tillstar.operators.models import neighbors
 from tillstar.operators.models.classification_scores import macro_scores
 from tillstar.operators.models.space import PointSet
 from tillstar.operators.models.tree import fit_tree
-from tillstar.queries import classifiers
+from tillstar.plans import classification
+from tillstar.plans.model_selection import select_classifier
+from tillstar.plans.stored_models import StoredModel
+from tillstar.queries import classifiers, inputs
+from tillstar.sources.exports import read_csv
 
 
 def path_through(nodes: dict, vector: np.ndarray) -> list[int]:
@@ -66,7 +70,57 @@ class TestAgainstBruteForce:
         found = classifiers.score_unlabelled_samples(spark, dataset).orderBy("sample_id").toPandas()
         assert found.sample_id.tolist() == unlabelled.ids.tolist()
         assert (found.predicted == greedy).mean() >= 0.9
-        assert found.confidence.between(0, 1, inclusive="right").all()
+
+    def test_confidence_is_the_share_of_the_leaf(self, spark, dataset, tmp_path):
+        flowers, train = inputs.flowers(spark, dataset), brute_force.scaled_flowers(dataset)
+        tree = classification.train_and_store_tree(flowers, str(tmp_path))
+        nodes = {node.node_id: node for node in tree.nodes}
+        leaves = np.array([path_through(nodes, vector)[-1] for vector in train.vectors])
+        members = {leaf: train.labels[leaves == leaf] for leaf in set(leaves)}
+        shares = {leaf: np.mean(own == brute_force.majority(own)) for leaf, own in members.items()}
+        found = StoredModel(spark, str(tmp_path)).predict(flowers.labelled())
+        expected = zip(train.ids.tolist(), map(shares.get, leaves), strict=True)
+        assert_rows(found.select("sample_id", "confidence"), expected)
+
+    def test_forest_votes_follow_the_stored_trees_and_rival_a_greedy_one(
+        self, spark, dataset, tmp_path
+    ):
+        train, test = brute_force.scaled_flowers(dataset).split()
+        found = classification.evaluate_forest(inputs.flowers(spark, dataset), str(tmp_path))
+        trees, expected = defaultdict(dict), []
+        for node in spark.read.parquet(f"{tmp_path}/model/forest").collect():
+            trees[node.tree][node.node_id] = node
+        assert len(trees) == 100 and max(map(max, trees.values())) < 32
+        for number, label, vector in zip(test.ids.tolist(), test.labels, test.vectors, strict=True):
+            cast = [nodes[path_through(nodes, vector)[-1]].prediction for nodes in trees.values()]
+            votes = [(name, cast.count(name)) for name in sorted(set(train.labels))]
+            expected.append((number, label, brute_force.majority(cast), votes))
+        assert_rows(found.drop("confidence"), expected)
+        assert_rows(classifiers.random_forest_predictions(spark, dataset), expected)
+
+        right = sum(label == predicted for _, label, predicted, _ in expected)
+        greedy = (brute_force.greedy_tree_predictions(train, test.vectors) == test.labels).sum()
+        assert right >= greedy - max(3, 0.03 * len(expected))
+        [scores] = read_csv(spark, f"{tmp_path}/scores").collect()
+        assert float(scores.accuracy) == pytest.approx(right / len(expected))
+
+    def test_cross_validation_scores_every_candidate_on_every_fold(self, spark, dataset):
+        flowers = brute_force.scaled_flowers(dataset)
+        folds = np.argsort(flowers.shuffled_order()) % 5
+        found = classifiers.classifier_cross_validation(spark, dataset).toPandas()
+        for row in found.itertuples():
+            train, test = flowers[folds != row.fold], flowers[folds == row.fold]
+            if row.model == "KNN":
+                nearest = nearest_by_brute_force(test.vectors, train.vectors, row.setting)
+                predicted, slack = [brute_force.majority(train.labels[n]) for n in nearest], 1e-12
+            else:
+                predicted = brute_force.greedy_tree_predictions(train, test.vectors, row.setting)
+                slack = max(0.05, 5 / len(test.ids))
+            assert row.test_rows == len(test.ids)
+            assert row.accuracy == pytest.approx(np.mean(test.labels == predicted), abs=slack)
+        means = found.groupby(["model", "setting"]).accuracy.transform("mean")
+        assert len(found) == 30 and found.mean_accuracy.tolist() == pytest.approx(means.tolist())
+        assert found[found.chosen].mean_accuracy.tolist() == pytest.approx([means.max()] * 5)
 
     def test_approximate_neighbors_are_real_and_nearly_the_nearest(self, spark, dataset):
         train, test = brute_force.embeddings(dataset).labelled().split()
@@ -126,6 +180,37 @@ def test_exact_neighbors_across_cells_with_a_third_of_the_rows_equal(
     )
 
 
+@pytest.mark.parametrize("squeezed", [4, 1, 0], ids=["all features", "one feature", "none"])
+def test_a_far_off_reading_does_not_send_queries_to_every_cell(spark, monkeypatch, squeezed):
+    visits, search = [], neighbors._search
+
+    def counting_search(probes, *arguments):
+        visits.append(probes.count())
+        return search(probes, *arguments)
+
+    monkeypatch.setattr(neighbors, "_ROWS_PER_CELL", 100)
+    monkeypatch.setattr(neighbors, "_search", counting_search)
+    points = np.random.default_rng(18).random((7000, 4)).round(2)
+    points[50, :squeezed] = 1e8
+    train, queries = np.split(points / points.max(axis=0), [6500])
+    found = neighbors.exact_neighbors(
+        samples(spark, train).points(), samples(spark, queries).points()
+    )
+    nearest = values(neighbors.vote(found).orderBy("id"), "neighbor_ids")
+    assert nearest == nearest_by_brute_force(queries, train, 5)
+    assert visits[0] / len(queries) <= (1 if squeezed == 4 else 10), "of 64 cells"
+
+
+def test_a_tie_between_candidates_goes_to_the_shallowest_tree(spark, tmp_path):
+    table = samples(spark, [0, 1] * 20, "ab" * 20)
+    scores = select_classifier(table, str(tmp_path), [3, 1], [1], folds=2, data_source="garden")
+    assert_rows(scores.where("chosen"), [("DecisionTree", 1, n, 20, 1.0, 1.0, True) for n in (0, 1)])
+    assert_rows(read_csv(spark, f"{tmp_path}/scores", dict(scores.dtypes)), scores)
+    [run] = spark.read.json(f"{tmp_path}/run").collect()
+    assert (run.data_source, len(run.candidates), run.chosen) == ("garden", 3, ("DecisionTree", 1))
+    assert_rows(spark.read.parquet(f"{tmp_path}/model/classes"), [(0, "a"), (1, "b")])
+
+
 @pytest.mark.parametrize("search", [neighbors.exact_neighbors, neighbors.approximate_neighbors])
 def test_few_training_rows_all_vote_and_a_tie_goes_to_the_smallest_label(spark, search):
     train, query = samples(spark, [0, 1, 2, 3], "bbaa").points(), samples(spark, [0]).points()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ NODE_TABLE: Schema = {
 }
 _ROOT = 1
 # How MLlib prints an inner node and a leaf. A node comes before its left and then right subtree.
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d+)")
 
 _Splits = Mapping[int, tuple[str, float]]
 
@@ -67,6 +67,12 @@ class DecisionTree:
         """The nodes as rows; ``class_counts`` follows the training classes in ascending order."""
         return local_table(spark, self.nodes, NODE_TABLE)
 
+    def pruned(self, depth: int) -> DecisionTree:
+        """The tree cut off at a depth. Growth is greedy, so fitting that depth gives the same."""
+        leaf = {"feature": None, "threshold": None}
+        kept = (node for node in self.nodes if node.depth <= depth)
+        return DecisionTree(tuple(n._replace(**leaf) if n.depth == depth else n for n in kept))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class as text, and its share of the leaf as ``confidence``."""
         splits = {
@@ -94,19 +100,18 @@ def fit_tree(
     classes = train.classes()
     if not classes:
         return DecisionTree(())
-    class_number = F.array_position(F.lit(classes), column(train.label)) - 1
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    encoded = train.rows.select(
-        class_number.cast("double").alias("label", metadata=nominal),
-        array_to_vector(train.vector()).alias("features"),
-    )
     learner = DecisionTreeClassifier(
         impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    splits = _splits_of(learner.fit(encoded), train.features)
+    description = learner.fit(labelled_vectors(train, classes)).toDebugString
+    splits = {
+        node_id: (train.features[feature], threshold)
+        for node_id, feature, threshold, _ in described_nodes(description)
+        if feature is not None
+    }
 
     counts: dict[int, list[int]] = defaultdict(lambda: [0] * len(classes))
-    leaves = train.rows.groupBy(_leaf_of(splits), class_number).count()
+    leaves = train.rows.groupBy(_leaf_of(splits), _class_number(train, classes)).count()
     for node_id, number, rows in leaves.collect():
         while node_id >= _ROOT:
             counts[node_id][number] += rows
@@ -116,15 +121,32 @@ def fit_tree(
     )
 
 
-def _splits_of(model: DecisionTreeClassificationModel, features: Sequence[str]) -> _Splits:
-    """The feature and threshold of each inner node, which PySpark exposes only as text."""
-    splits, unvisited = {}, [_ROOT]
-    for feature, threshold in _NODE_LINE.findall(model.toDebugString):
+def labelled_vectors(train: Samples, classes: Sequence) -> DataFrame:
+    """The samples as MLlib takes them: the ``label``'s place among the classes, and ``features``."""
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    return train.rows.select(
+        _class_number(train, classes).cast("double").alias("label", metadata=nominal),
+        array_to_vector(train.vector()).alias("features"),
+    )
+
+
+def described_nodes(description: str) -> Iterator[tuple]:
+    """(node_id, feature number, threshold, class number) of a tree, which PySpark gives as text.
+
+    An inner node has no class, and a leaf has nothing else.
+    """
+    unvisited = [_ROOT]
+    for feature, threshold, class_number in _NODE_LINE.findall(description):
         node_id = unvisited.pop()
         if feature:
-            splits[node_id] = features[int(feature)], float(threshold)
             unvisited += [2 * node_id + 1, 2 * node_id]
-    return splits
+            yield node_id, int(feature), float(threshold), None
+        else:
+            yield node_id, None, None, int(class_number)
+
+
+def _class_number(samples: Samples, classes: Sequence) -> Column:
+    return F.array_position(F.lit(list(classes)), column(samples.label)) - 1
 
 
 def _leaf_of(splits: _Splits) -> Column:

@@ -9,12 +9,14 @@ from tillstar.core.session import run_together
 from tillstar.functions.columns import column
 from tillstar.functions.randomness import DEFAULT_SEED
 from tillstar.operators.features.samples import Samples
-from tillstar.operators.features.scaling import SCALING_TABLE, MinMaxScaling, min_max_scale
+from tillstar.operators.features.scaling import MinMaxScaling, min_max_scale
 from tillstar.operators.features.splitting import DEFAULT_TEST_SIZE, Split, train_test_split
 from tillstar.operators.models.classification_scores import macro_scores
+from tillstar.operators.models.forest import DEFAULT_TREES, fit_forest
 from tillstar.operators.models.neighbors import DEFAULT_NEIGHBORS, exact_neighbors, vote
-from tillstar.operators.models.tree import DEFAULT_DEPTH, NODE_TABLE, DecisionTree, fit_tree
-from tillstar.sources.exports import read_parquet, write_csv, write_parquet
+from tillstar.operators.models.tree import DEFAULT_DEPTH, DecisionTree, fit_tree
+from tillstar.plans.stored_models import FOREST, NEIGHBORS, TREE, StoredModel, class_table
+from tillstar.sources.exports import write_csv, write_parquet
 
 _SCORES = ("accuracy", "precision", "recall", "f1")
 _COMPARISON = {
@@ -37,13 +39,14 @@ def compare_classifiers(
 ) -> DataFrame:
     """Score a decision tree and a k-nearest-neighbour vote on the same test rows.
 
-    Returns one row per model, and writes that ``comparison`` and the ``tree`` to ``folder``.
+    Returns one row per model, and writes that ``comparison``, the ``tree`` and its ``classes``.
     """
     spark, split = samples.spark, scaled_split(samples)
 
     def score_tree() -> tuple:
         tree = fit_tree(split.train, max_depth)
         write_parquet(tree.to_table(spark), f"{folder}/tree")
+        write_parquet(class_table(spark, split.train.classes()), f"{folder}/classes")
         return score("DecisionTree", tree.predict(split.test.rows), samples.label)
 
     def score_neighbors() -> tuple:
@@ -67,27 +70,52 @@ def evaluate_tree(samples: Samples, folder: str, max_depth: int = DEFAULT_DEPTH)
     return predictions.select(column(samples.id), column(samples.label), "predicted")
 
 
+def evaluate_forest(
+    samples: Samples,
+    folder: str,
+    trees: int = DEFAULT_TREES,
+    max_depth: int = DEFAULT_DEPTH,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Store a random forest of the training rows as ``model`` and predict the test rows from it.
+
+    Returns (id, label, predicted, confidence, votes). These ``predictions`` and their ``scores``
+    are also written to ``folder``.
+    """
+    spark, complete = samples.spark, samples.complete()
+    scaling, split = run_together(
+        spark,
+        lambda: MinMaxScaling.fit(complete),
+        lambda: train_test_split(complete, seed=seed).materialized(),
+    )
+    forest = fit_forest(scaling.apply(split.train), trees, max_depth, seed)
+    model = StoredModel(spark, f"{folder}/model")
+    model.save(FOREST, max_depth, forest.to_table(spark), scaling, forest.classes)
+    predictions = write_parquet(model.predict(split.test), f"{folder}/predictions")
+    write_csv(macro_scores(predictions, samples.label, "predicted"), f"{folder}/scores")
+    return predictions
+
+
 def train_and_store_tree(
     samples: Samples, model_folder: str, max_depth: int = DEFAULT_DEPTH
 ) -> DecisionTree:
-    """Fit the ``scaling`` and a ``tree`` on all complete samples and store both as tables."""
+    """Fit a scaling and a tree on all complete samples and store them with the class names."""
     spark, complete = samples.spark, samples.complete()
-    scaling = MinMaxScaling.fit(complete)
+    scaling, classes = run_together(spark, lambda: MinMaxScaling.fit(complete), complete.classes)
     tree = fit_tree(scaling.apply(complete), max_depth)
-    run_together(
-        spark,
-        lambda: write_parquet(scaling.to_table(spark), f"{model_folder}/scaling"),
-        lambda: write_parquet(tree.to_table(spark), f"{model_folder}/tree"),
-    )
+    StoredModel(spark, model_folder).save(TREE, max_depth, tree.to_table(spark), scaling, classes)
     return tree
 
 
-def predict_with_stored_tree(samples: Samples, model_folder: str, output: str) -> DataFrame:
+def store_neighbors(samples: Samples, model_folder: str, k: int = DEFAULT_NEIGHBORS) -> None:
+    """Store all complete samples, scaled, as a classifier in which the k nearest of them vote."""
+    spark, complete = samples.spark, samples.complete()
+    scaling, classes = run_together(spark, lambda: MinMaxScaling.fit(complete), complete.classes)
+    points = scaling.apply(complete).points()
+    StoredModel(spark, model_folder).save(NEIGHBORS, k, points, scaling, classes)
+
+
+def predict_with_stored_model(samples: Samples, model_folder: str, output: str) -> DataFrame:
     """Write and return (id, predicted, confidence) for the samples with finite features."""
-    spark = samples.spark
-    scaling = MinMaxScaling.from_table(
-        read_parquet(spark, f"{model_folder}/scaling", SCALING_TABLE)
-    )
-    tree = DecisionTree.from_table(read_parquet(spark, f"{model_folder}/tree", NODE_TABLE))
-    predictions = tree.predict(scaling.apply(samples.measured()).rows)
+    predictions = StoredModel(samples.spark, model_folder).predict(samples)
     return write_parquet(predictions.select(column(samples.id), "predicted", "confidence"), output)

@@ -11,8 +11,9 @@ from tillstar.operators.models import classification_scores
 from tillstar.operators.models.neighbors import approximate_neighbors, exact_neighbors, vote
 from tillstar.operators.models.tree import fit_tree
 from tillstar.plans import classification
+from tillstar.plans.model_selection import select_classifier
 from tillstar.queries import inputs
-from tillstar.sources.datasets import dataset_table
+from tillstar.sources.datasets import dataset_path, dataset_table
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,18 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tree(split.train).to_table(spark)
 
 
+def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test sample's votes from a random forest that is stored and then read back."""
+    samples, folder = inputs.flowers(spark, data_dir), new_folder(spark, "forest")
+    return classification.evaluate_forest(samples, folder).drop("confidence")
+
+
+def classifier_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of three trees and three neighbour votes on five folds; the best is stored."""
+    samples, source = inputs.flowers(spark, data_dir), dataset_path(data_dir, "flower_samples")
+    return select_classifier(samples, new_folder(spark, "model-selection"), data_source=source)
+
+
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test sample's five exact nearest training samples and their vote."""
     split = classification.scaled_split(inputs.flowers(spark, data_dir))
@@ -52,7 +65,7 @@ def score_unlabelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes for the unlabelled samples, from a tree that is stored and then read back."""
     samples, folder = inputs.flowers(spark, data_dir), new_folder(spark, "scoring")
     classification.train_and_store_tree(samples, f"{folder}/model")
-    return classification.predict_with_stored_tree(
+    return classification.predict_with_stored_model(
         samples.unlabelled(), f"{folder}/model", f"{folder}/predictions"
     )
 
