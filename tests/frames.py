@@ -39,5 +39,22 @@ def baskets(spark: SparkSession, contents: Sequence[Sequence[str]]) -> Baskets:
     return Baskets.from_lists(receipts, "basket_id", "item_names")
 
 
+def separate_classes(spark: SparkSession, per_class: int = 50, seed: int = 0) -> Samples:
+    """Made-up plants of three classes that hardly overlap."""
+    kinds = np.repeat([0, 1, 2], per_class)
+    sizes = np.random.default_rng(seed).normal(2.0 * kinds[:, None], 0.3, (len(kinds), 4))
+    rows = [(n, *sizes[n].tolist(), f"kind {kind}") for n, kind in enumerate(kinds)]
+    return Samples.of(table(spark, "flower_samples", rows), "sample_id", "class_name")
+
+
+def bundled_receipts(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up receipts with three random items; 40% add bread and milk, 25% beer and diapers."""
+    drawn = "transform(array(1, 2, 3), n -> concat('item ', pmod(xxhash64(id, n), 20)))"
+    breakfast = "IF(pmod(xxhash64(id, 4), 100) < 40, array('bread', 'milk'), array())"
+    errand = "IF(pmod(xxhash64(id, 5), 100) < 25, array('beer', 'diapers'), array())"
+    items = f"concat({drawn}, {breakfast}, {errand}) AS item_names"
+    return spark.range(count).selectExpr("id AS basket_id", items)
+
+
 def values(rows: DataFrame, name: str) -> list:
     return [row[name] for row in rows.collect()]

@@ -2,14 +2,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations, permutations
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_rows
-from tests.frames import baskets, frame, values
-from tillstar.operators.associations import cooccurrence, partners, rules
+from tests.frames import baskets, bundled_receipts, frame, table
+from tillstar.operators.associations import cooccurrence, partners, rules, segments
 from tillstar.operators.associations.baskets import (
     Baskets,
     count_itemsets,
@@ -17,11 +18,11 @@ from tillstar.operators.associations.baskets import (
     incidence_matrix,
     sample_baskets,
 )
+from tillstar.operators.warehouse.cleaning import clean_sales_lines
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.queries import clusters, inputs
 from tillstar.queries import baskets as basket_queries
 from tillstar.sources.exports import read_csv
-from tillstar.sources.synthetic import GROCERY_RANGE, generate_baskets
 
 
 def test_rules_may_have_several_items_on_either_side(spark):
@@ -60,13 +61,9 @@ def test_the_job_finishes_and_keeps_its_columns_without_any_rule(spark, tmp_path
     assert "lift" in read_csv(spark, f"{tmp_path}/top_rules").columns
 
 
-@pytest.mark.parametrize(
-    ("long_baskets", "giant_rows"), [(0, 50), (1, 50), (3, 50), (3, 500), (11, 50)]
-)
-def test_pairs_and_partners_with_a_best_seller_and_long_baskets(
-    spark, monkeypatch, long_baskets, giant_rows
-):
-    monkeypatch.setattr(partners, "_GIANT_ROWS", giant_rows)
+@pytest.mark.parametrize("long_baskets", [0, 1, 3, 20])
+def test_pairs_and_partners_with_a_best_seller_and_long_baskets(spark, monkeypatch, long_baskets):
+    monkeypatch.setattr(cooccurrence, "_BLOCK_ITEMS", 16)
     monkeypatch.setattr(partners, "_ITEMS_PER_TILE", 100)
     monkeypatch.setattr(cooccurrence, "_PAIRS_AT_A_TIME", 100)
     draw, items = random.Random(10), [f"p{number}" for number in range(90)]
@@ -91,8 +88,8 @@ def test_pairs_and_partners_with_a_best_seller_and_long_baskets(
     assert_rows(found.drop("confidence", "lift"), expected)
 
 
-def test_generated_baskets_hold_their_bundles_and_a_sample_finds_them(spark):
-    everything = Baskets.from_lists(generate_baskets(spark, 120_000), "basket_id", "item_names")
+def test_a_sample_finds_the_bundles_of_many_baskets(spark):
+    everything = Baskets.from_lists(bundled_receipts(spark, 120_000), "basket_id", "item_names")
     sample = sample_baskets(everything, min_support=0.3)
     assert sample.total < 70_000
 
@@ -101,14 +98,28 @@ def test_generated_baskets_hold_their_bundles_and_a_sample_finds_them(spark):
         return {tuple(row.itemset): row.baskets / receipts.total for row in frequent}
 
     true, estimated = supports(everything, 0.225), supports(sample, 0.3)
-    assert true["bread", "milk"] == pytest.approx(0.44, abs=0.01)
+    assert true["bread", "milk"] == pytest.approx(0.4, abs=0.01)
     assert {itemset for itemset, support in true.items() if support >= 0.375} <= estimated.keys()
     assert estimated == pytest.approx({itemset: true[itemset] for itemset in estimated}, abs=0.01)
 
 
-def test_generated_baskets_are_sets_from_the_range(spark):
-    for items in values(generate_baskets(spark, 200), "item_names"):
-        assert items == sorted(set(items) & set(GROCERY_RANGE)) and 3 <= len(items) <= 14
+@pytest.mark.parametrize(("min_baskets", "small_rules"), [(5, []), (3, [(0, 0.75, 2, 2)])])
+def test_a_segment_gets_all_its_rules_and_the_support_that_applied(spark, min_baskets, small_rules):
+    invoices = [*[(1, "ABCD")] * 10, *[(2, "XY")] * 3]
+    rows = [
+        (10 * number + place, str(number), code, "", 1, datetime(2025, 1, 1), 1.0, customer, "")
+        for number, (customer, codes) in enumerate([*invoices, *[(1, "Z")] * 10])
+        for place, code in enumerate(codes)
+    ]
+    rows.append((999, "single", "Z", "", 1, datetime(2025, 1, 1), 1.0, 2, ""))
+    lines = clean_sales_lines(table(spark, "invoice_lines", rows))
+    found = segments.distinctive_rules(
+        lines, segments.segment_customers(lines, k=2), min_baskets=min_baskets
+    )
+    counts = found.groupBy("segment", "min_support").count().join(
+        found.groupBy("segment").max("rank"), "segment"
+    )
+    assert_rows(counts, [(1, min_baskets / 20, 50, 50), *small_rules])
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "awkward"], indirect=True)
@@ -129,12 +140,6 @@ class TestAgainstBruteForce:
         expected = grow([], set(range(len(contents))), sorted(holders))
         assert_rows(basket_queries.approx_frequent_itemsets(spark, dataset), expected)
 
-    def test_look_alike_baskets_keep_ids_and_use_real_items(self, spark, dataset):
-        real = dict(inputs.grocery_baskets(spark, dataset).rows.collect())
-        drawn = dict(basket_queries.synthetic_baskets(spark, dataset).collect())
-        assert drawn.keys() == real.keys() and drawn != real
-        assert set().union(*drawn.values()) <= set().union(*real.values())
-
     def test_segment_rules_are_more_common_in_their_segment(self, spark, dataset):
         segment_of = {
             row.customer_id: row.segment

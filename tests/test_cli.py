@@ -6,13 +6,12 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.datasets import EDGE_LINES, as_sheet, write_table
-from tests.frames import values
+from tests.frames import bundled_receipts, separate_classes, values
 from tests.xlsx_files import workbook
 from tillstar.cli import main
 from tillstar.queries.catalog import all_queries
 from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.sources.exports import read_csv
-from tillstar.sources.synthetic import generate_samples
 from tillstar.streaming.invoices import DailyCountrySales
 
 
@@ -43,20 +42,43 @@ def test_from_a_workbook_to_reports_and_sql(run, tmp_path):
     assert {violations for _, violations in run("check --warehouse @star")} == {"0"}
 
 
-def test_from_generated_tables_to_models_and_rules(run):
-    run("generate samples 50 --output @samples")
+@pytest.mark.parametrize(
+    ("options", "facts"),
+    [((), "1"), (("--date-pattern", "d.M.y"), "2"), (("--date-layouts", "day_first"), "3")],
+)
+def test_workbook_dates_are_iso_unless_told_otherwise(run, tmp_path, options, facts):
+    days = ["2025-08-01", "2.8.2025", "31/7/2025", "03/08/2025 09:30"]
+    rows = [["1", "A1", "LAMP", 1, day, 2.0, 7, "Peru"] for day in days]
+    (tmp_path / "lines.xlsx").write_bytes(workbook([*as_sheet([]), *rows]))
+    load = "load-sales --input @lines.xlsx --format xlsx --warehouse @star --as-of 2025-08-12"
+    assert run(load, *options)[0][-1] == facts
+
+
+def test_from_tables_without_ids_to_models_and_rules(spark, run, tmp_path):
+    separate_classes(spark).rows.drop("sample_id").write.parquet(f"{tmp_path}/samples")
     models = run("compare-classifiers --input @samples --output @models --neighbors 3")
     assert [row[:3] for row in models] == [["DecisionTree", "120", "30"], ["KNN(k=3)", "120", "30"]]
     assert all(float(row[3]) > 0.9 for row in models)
-    run("generate baskets 500 --output @baskets")
-    assert run("mine-rules --input @baskets --output @rules")[0][:3] == ["1", "beer", "diapers"]
-
-
-def test_a_stored_tree_labels_a_table_without_labels(spark, run, tmp_path):
-    run("generate samples 30 --output @labelled")
-    fresh = generate_samples(spark, per_class=30, seed=1).rows
+    bundled_receipts(spark, 500).drop("basket_id").write.parquet(f"{tmp_path}/baskets")
+    run("intake --input @baskets --output @intake")
+    best = run("mine-rules --input @intake/rows --id row_no --output @rules")[0]
+    assert best[:3] == ["1", "beer", "diapers"]
+
+
+@pytest.mark.parametrize(
+    "training",
+    [
+        "train-tree --model @model --depth 2",
+        "train-forest --output @ --trees 5",
+        "select-classifier --output @ --depths --neighbors 3 --folds 2",
+    ],
+    ids=["tree", "forest", "neighbours"],
+)
+def test_a_stored_model_labels_a_table_without_labels(spark, run, tmp_path, training):
+    separate_classes(spark, per_class=30).rows.write.parquet(f"{tmp_path}/labelled")
+    fresh = separate_classes(spark, per_class=30, seed=1).rows
     fresh.drop("class_name").write.parquet(f"{tmp_path}/fresh")
-    assert run("train-tree --input @labelled --model @model --depth 2")[0][:2] == ["1", "0"]
+    assert run(f"{training} --input @labelled")
     run("predict --input @fresh --model @model --output @predictions")
     predictions = spark.read.parquet(f"{tmp_path}/predictions").join(fresh, "sample_id")
     assert predictions.where("predicted = class_name").count() > 0.9 * 90
@@ -80,14 +102,22 @@ def test_exporting_lines_and_invoices(spark, run, tmp_path):
     assert values(spark.read.json(f"{tmp_path}/json"), "line_count") == [1] * 11
 
 
+def test_forecasting_and_matching_returns(run, tmp_path):
+    write_table(tmp_path / "lines.parquet", "invoice_lines", EDGE_LINES)
+    ahead = run("forecast --input @lines.parquet --output @ahead --horizon 1 --smoothing 1")
+    assert ["Spain", "2012", "1", "smoothed", "21.0"] in ahead and len(ahead) == 3
+    traced = run("match-returns --input @lines.parquet --output @traced")
+    assert traced == [["5", "10", "B2", "1", "2", "120", "matched"]]
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     paths = ["--input", f"{tmp_path}/absent", "--warehouse", str(tmp_path)]
     assert main(["load-returns", *paths]) == 1
     assert "Input not found" in capsys.readouterr().err
 
 
-def test_a_bad_argument_gives_a_message_and_a_failing_status(run, tmp_path, capsys):
-    run("generate baskets 5 --output @baskets")
+def test_a_bad_argument_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
+    bundled_receipts(spark, 5).write.parquet(f"{tmp_path}/baskets")
     paths = ["--input", f"{tmp_path}/baskets", "--output", f"{tmp_path}/rules"]
     assert main(["mine-rules", *paths, "--min-support", "3"]) == 1
     assert "min_support" in capsys.readouterr().err

@@ -7,15 +7,15 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import assert_rows, run_sql
-from tests.frames import frame, samples, values
+from tests.datasets import write_dataset
+from tests.frames import frame, samples, separate_classes, values
 from tillstar.core.arrays import nearest_center
-from tillstar.operators.models import cluster_scores, kmeans, silhouette
+from tillstar.operators.models import cluster_scores, kmeans, silhouette, silhouette_bounds
 from tillstar.operators.models.pca import fit_pca
 from tillstar.plans.clustering import cluster_samples
 from tillstar.queries import clusters
 from tillstar.queries.inputs_sql import SALES_LINES
 from tillstar.sources.exports import read_csv
-from tillstar.sources.synthetic import generate_samples
 
 
 def assert_good_clustering(vectors: np.ndarray, centers: np.ndarray, inertia: float) -> np.ndarray:
@@ -52,7 +52,7 @@ class TestAgainstBruteForce:
             )
             assert rows.ari.tolist() == pytest.approx([ari] * k)
             silhouette = brute_force.silhouettes(flowers.vectors, nearest).mean()
-            assert rows.silhouette.tolist() == pytest.approx([silhouette] * k)
+            assert rows.silhouette.tolist() == pytest.approx([silhouette] * k, abs=0.003)
 
         scores = report[["k", "inertia", "ari", "silhouette"]].drop_duplicates()
         assert_rows(clusters.k_sweep(spark, dataset), scores.itertuples(index=False))
@@ -239,6 +239,46 @@ def test_an_estimate_does_not_miss_the_one_reading_that_dominates_its_class(spar
     )
 
 
+def test_every_row_of_large_clusters_counts_in_the_reported_silhouettes(spark, tmp_path):
+    kinds = np.arange(52_000) % 4
+    sizes = (np.random.default_rng(16).normal(size=(len(kinds), 4)) + 5 * np.eye(4)[kinds]).round()
+    rows = [(n, *sizes[n].tolist(), str(kind)) for n, kind in enumerate(kinds)]
+    folder = write_dataset(tmp_path, {"flower_samples": rows})
+    report = clusters.clustering_report(spark, folder).toPandas()
+    sweep = dict(clusters.k_sweep(spark, folder).select("k", "silhouette").collect())
+    assert report["size"].min() > 12_000
+
+    scaled = brute_force.scaled_flowers(folder).vectors
+    points, copies = np.unique(scaled, axis=0, return_counts=True)
+    distances = np.sqrt(brute_force.squared_distances(points, points))
+    for k, own in report.groupby("k"):
+        nearest = brute_force.squared_distances(points, own.iloc[:, 3:7].to_numpy()).argmin(axis=1)
+        member = np.eye(k, dtype=bool)[nearest]
+        means = distances @ (member * copies[:, None]) / (copies @ member - member)
+        a, b = means[member], np.where(member, np.inf, means).min(axis=1)
+        exact = np.average((b - a) / np.maximum(a, b), weights=copies)
+        assert [own.silhouette.iloc[0], sweep[k]] == pytest.approx([exact] * 2, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("width", "far_off", "tolerance", "cell_values"),
+    [(2, 0, 1e-4, 1 << 21), (4, 1e6, 0.01, 1 << 21), (1, 0, 0.01, 1 << 21), (12, 0, 0.01, 500)],
+    ids=["refined", "far-off reading", "one feature", "too many cells"],
+)
+def test_a_bounded_silhouette_keeps_its_tolerance(
+    spark, monkeypatch, width, far_off, tolerance, cell_values
+):
+    monkeypatch.setattr(silhouette_bounds, "_MAX_CELL_VALUES", cell_values)
+    labels = np.append(np.arange(1500) % 2, 2)
+    vectors = np.random.default_rng(17).standard_t(3, (len(labels), width)) + 2 * labels[:, None]
+    vectors[0] += far_off
+    table = samples(spark, vectors, labels.astype(str).tolist())
+    rows = table.rows.selectExpr("*", "int(class) AS three", "0 AS one")
+    found = silhouette_bounds.mean_silhouettes(table.with_rows(rows), ["three", "one"], tolerance)
+    exact = brute_force.silhouettes(vectors, labels).mean()
+    assert found == [pytest.approx(exact, abs=tolerance), None]
+
+
 def test_pca_is_centred_and_copes_without_variance(spark):
     varying = samples(spark, [[0, 7], [1, 7], [4, 7], [6, 7]])
     constant = samples(spark, [[0.1, 7]] * 9)
@@ -249,10 +289,11 @@ def test_pca_is_centred_and_copes_without_variance(spark):
 
 
 def test_the_clustering_job_recovers_separate_classes_and_writes_its_outputs(spark, tmp_path):
-    cluster_samples(generate_samples(spark), str(tmp_path), ks=[2, 3])
+    cluster_samples(separate_classes(spark), str(tmp_path), ks=[2, 3], data_source="garden")
     [record] = spark.read.json(f"{tmp_path}/run").collect()
     assert (record.k_primary, [each.k for each in record.experiment_results]) == (3, [2, 3])
-    assert record.ari > 0.9
+    assert record.ari > 0.9 and record.data_source == "garden"
+    assert read_csv(spark, f"{tmp_path}/scores").count() == 2
     assert sorted(values(read_csv(spark, f"{tmp_path}/elbow"), "k")) == list("2345678")
     assert read_csv(spark, f"{tmp_path}/centers").count() == 3
     assert spark.read.parquet(f"{tmp_path}/scatter").count() == 153

@@ -14,7 +14,6 @@ from tillstar.operators.features.splitting import train_test_split
 from tillstar.operators.relational import quantiles
 from tillstar.plans.preprocessing import prepare_features
 from tillstar.queries import features, inputs, sales
-from tillstar.sources import synthetic
 from tillstar.sources.exports import read_csv, write_parquet
 
 
@@ -112,16 +111,6 @@ def test_preprocessing_writes_disjoint_sets_and_its_record(spark, tmp_path):
     assert values(read_csv(spark, f"{tmp_path}/summary"), "max") == ["1.0", "1.0"]
 
 
-def test_generated_classes_follow_their_profiles(spark):
-    generated = synthetic.generate_samples(spark, per_class=2000).rows.toPandas()
-    assert generated.sample_id.is_unique
-    for name, (means, deviations) in synthetic.FLOWER_PROFILES.items():
-        members = generated[generated.class_name == name][list(synthetic.FLOWER_FEATURES)]
-        assert len(members) == 2000
-        assert members.mean().tolist() == pytest.approx(means, abs=0.03)
-        assert members.std().tolist() == pytest.approx(deviations, rel=0.08)
-
-
 @pytest.mark.parametrize("dataset", ["sf0.01"], indirect=True)
 def test_look_alike_samples_keep_ids_classes_and_class_means(spark, dataset):
     real = brute_force.flowers(dataset).labelled()

@@ -65,3 +65,8 @@ def test_large_dimensions_give_the_same_fact_by_salted_joins(
 
 def test_a_top_list_is_cut_before_its_groups_are_gathered(spark, dataset, plan):
     assert "row_number(), 5, Partial" in plan(sales.top_products_per_country(spark, dataset))
+
+
+def test_a_market_report_sums_the_fact_before_it_joins_customers(spark, dataset):
+    optimized = sales.warehouse_sql(spark, dataset)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(customer_key.*\n.*Aggregate \[customer_key", optimized)

@@ -15,6 +15,8 @@ from tillstar.queries import (
     audits_sql,
     baskets,
     baskets_sql,
+    ingest,
+    ingest_sql,
     returns,
     returns_sql,
     sales,
@@ -50,8 +52,10 @@ def skewed(tmp_path_factory):
         (returns.return_rate_by_category, returns_sql.RETURN_RATE_BY_CATEGORY),
         (audits.product_price_outliers, audits_sql.PRODUCT_PRICE_OUTLIERS),
         (baskets.products_bought_together, baskets_sql.PRODUCTS_BOUGHT_TOGETHER),
+        (returns.match_returns_to_sales, returns_sql.MATCH_RETURNS_TO_SALES),
+        (ingest.export_invoice_parts_json, ingest_sql.EXPORT_INVOICE_PARTS_JSON),
     ],
-    ids=["fact", "ranking", "categories", "quartiles", "partners"],
+    ids=["fact", "ranking", "categories", "quartiles", "partners", "returns", "parts"],
 )
 def test_results_are_whole_when_hot_groups_are_split(
     spark, configure, monkeypatch, skewed, query, sql

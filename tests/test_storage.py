@@ -19,8 +19,9 @@ from tillstar.errors import (
     TillstarError,
     TooManyValuesError,
 )
-from tillstar.operators.warehouse.grouping import invoice_records
-from tillstar.sources import exports
+from tillstar.functions.dates import TextDates
+from tillstar.operators.warehouse.grouping import invoice_parts
+from tillstar.sources import batch_tables, exports
 from tillstar.sources.batch_tables import BatchTable, CounterTable, UpsertTable, VersionedTable
 from tillstar.sources.invoices import CSV, ExtractFormat, read_invoice_lines
 
@@ -54,14 +55,14 @@ def test_exports_replace_earlier_ones_and_read_back_exactly(spark, tmp_path, wri
     assert sorted(repr(tuple(row)) for row in read_back) == sorted(map(repr, rows))
 
 
-def test_only_long_invoices_are_split_into_several_records_and_no_line_is_lost(spark):
-    invoices = {row_id: "long" if row_id % 20 else "short" for row_id in range(-50, 50)}
+def test_invoices_are_cut_into_full_parts_in_source_order(spark):
+    invoices = {3 * n: "long" if n % 20 else "short" for n in range(-50, 50)}
     lines = table(spark, "invoice_lines", [(*line, *[None] * 7) for line in invoices.items()])
-    records = invoice_records(lines, max_lines=10).collect()
-    assert [record.line_count for record in records if record.invoice_no == "short"] == [5]
-    assert max(len(record.lines) for record in records) <= 10
-    exported = [(line.row_id, record.invoice_no) for record in records for line in record.lines]
-    assert_rows(exported, invoices.items())
+    parts = sorted(invoice_parts(lines, max_lines=10).collect())
+    sizes = [(part.part_no, part.part_count, part.line_count) for part in parts]
+    assert sizes == [*[(n, 10, 10) for n in range(1, 10)], (10, 10, 5), (1, 1, 5)]
+    exported = [(part.invoice_no, line.row_id) for part in parts for line in part.lines]
+    assert exported == sorted((invoice, row_id) for row_id, invoice in invoices.items())
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
@@ -104,7 +105,7 @@ def test_dates_in_another_pattern_are_read_without_a_time_zone(spark, tmp_path):
     extract = tmp_path / "lines.csv"
     lines = [f"1,A,1,2,{moment}" for moment in ("3/10/2024 2:30", "2024-03-11", "2/30/2024 9:00")]
     extract.write_text("\n".join(["InvoiceNo,StockCode,Quantity,UnitPrice,InvoiceDate", *lines]))
-    american = ExtractFormat("csv", date_pattern="M/d/y H:m")
+    american = ExtractFormat("csv", TextDates(pattern="M/d/y H:m"))
     found = values(read_invoice_lines(spark, str(extract), american), "invoice_date")
     assert found == [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11), None]
     with pytest.raises(InvalidCellsError, match="2/30/2024"):
@@ -124,10 +125,21 @@ def test_a_repeated_or_unfinished_batch_adds_nothing(spark, tmp_path):
     rows = frame(spark, [(1, "a")], value="int", key="string")
     table.write(rows, 0)
     table.write(rows, 0)
-    rows.write.parquet(f"{tmp_path}/batch=1")
+    rows.write.parquet(f"{tmp_path}/block=0/batch=1")
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_finished_blocks_of_batches_are_read_from_merged_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "_BLOCK_BATCHES", 3)
+    table = BatchTable(spark, str(tmp_path), KEYED)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.write(frame(spark, [("a", batch)], **KEYED), batch)
+    assert len(table.read().inputFiles()) == 3
+    for through in (None, 5, 3, 1, -1):
+        expected = range(7 if through is None else through + 1)
+        assert_rows(table.read(through), [("a", batch) for batch in expected])
+
+
 def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEYED)
     table.publish(frame(spark, [("a", 1)], **KEYED))
@@ -141,7 +153,10 @@ def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
 @pytest.mark.parametrize(
     ("kind", "earlier", "latest"), [(UpsertTable, 3, 5), (CounterTable, 6, 15)]
 )
-def test_keyed_tables_survive_retries_and_snapshots(spark, tmp_path, kind, earlier, latest):
+def test_keyed_tables_survive_retries_and_snapshots(
+    spark, tmp_path, monkeypatch, kind, earlier, latest
+):
+    monkeypatch.setattr(batch_tables, "_BLOCK_BATCHES", 3)
     table = kind(spark, str(tmp_path), KEYED, ["key"], snapshot_every=2)
     for batch in (0, 1, 1, 2, 3, 4):
         table.write(frame(spark, [("often", batch + 1), (f"once {batch}", None)], **KEYED), batch)

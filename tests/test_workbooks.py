@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from zipfile import BadZipFile
@@ -111,6 +112,41 @@ def test_a_folder_is_read_in_upload_order_and_bad_files_are_listed(spark, tmp_pa
         workbooks.require_readable()
 
 
+def test_more_files_cost_no_more_calls_into_the_jvm(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, Counter()
+    send = client.send_command
+
+    def counting_send(command, *arguments, **options):
+        calls[files] += command.startswith("c\n")
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counting_send)
+    for files in (4, 400):
+        for number in range(files):
+            (tmp_path / f"{number}.xlsx").write_bytes(b"no workbook" * (number % 2))
+        rejected = read_workbook_folder(spark, str(tmp_path)).rejected()
+        assert rejected.where("error = 'empty file'").count() == files // 2
+    assert 0 < calls[400] <= calls[4]
+
+
+def test_each_date_takes_the_first_layout_that_gives_a_real_time(spark, tmp_path):
+    cases = [
+        ("2024-03-10T02:30", "iso", datetime(2024, 3, 10, 2, 30)),
+        ("\u00a003/04/2025 ", "month_first", datetime(2025, 3, 4)),
+        ("3/10/2024 02:30:59", "month_first", datetime(2024, 3, 10, 2, 30, 59)),
+        ("13/4/2025 23:59", "day_first", datetime(2025, 4, 13, 23, 59)),
+        ("2025-02", "month_only", datetime(2025, 2, 1)),
+    ]
+    unreadable = ["29/02/2025", "3/4/25", "3/4/2025 9:30", "3/4/2025 24:00", "1/1/0000", "2025-13"]
+    cases += [(text, "unreadable", None) for text in (*unreadable, "2025-2", "٣/٤/2025", None)]
+    sheet = workbook([list(SHEET_HEADERS), *[["1", "A1", "", 1, case[0], 2] for case in cases]])
+    folder = write_dataset(tmp_path, {"invoice_workbooks": [(7, "dates.xlsx", sheet)]})
+    expected = [(7, row, *case, case[2] is not None) for row, case in enumerate(cases, start=2)]
+    assert_rows(ingest.workbook_mixed_dates(spark, folder), expected)
+    british = ingest.workbook_mixed_dates(spark, folder, ["day_first"]).where("sheet_row = 3")
+    assert values(british, "invoice_date") == [datetime(2025, 4, 3)]
+
+
 def test_a_missing_folder_is_not_an_unreadable_file(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_workbook_folder(spark, str(tmp_path / "absent"))

@@ -10,7 +10,6 @@ from tillstar.operators.associations import invoice_mining, rules, segments
 from tillstar.operators.associations import baskets as itemsets
 from tillstar.plans.basket_rules import mine_basket_rules
 from tillstar.queries import inputs
-from tillstar.sources.synthetic import look_alike_baskets
 
 LOW_SUPPORT = 0.02
 
@@ -55,11 +54,6 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.recommend(baskets, rules.association_rules(baskets))
 
 
-def synthetic_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A look-alike of every basket, drawn from the best-selling items and pairs."""
-    return look_alike_baskets(inputs.grocery_baskets(spark, data_dir))
-
-
 def invoice_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules between stock codes, with each invoice as a basket."""
     baskets = invoice_mining.invoice_baskets(inputs.sales_lines(spark, data_dir))
@@ -77,6 +71,6 @@ def rule_stability_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that most set each customer segment's invoices apart from the others'."""
+    """The rules that set each customer segment's invoices apart from the others'."""
     lines = inputs.sales_lines(spark, data_dir)
     return segments.distinctive_rules(lines, segments.segment_customers(lines))

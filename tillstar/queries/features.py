@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillstar.core.frames import stack
 from tillstar.core.workspace import materialize, new_folder
 from tillstar.operators.features import encoding, profiling, scaling, splitting
+from tillstar.operators.features.look_alikes import look_alike_samples
 from tillstar.plans.preprocessing import RANGE_DECIMALS, prepare_features, scale_and_record
 from tillstar.queries import inputs
-from tillstar.sources.datasets import dataset_table
+from tillstar.sources.datasets import dataset_path, dataset_table
 from tillstar.sources.exports import write_csv, write_parquet
-from tillstar.sources.synthetic import look_alike_samples
 
 
 def feature_preprocessing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop, scale, encode, profile and split the samples, and return the record of the run."""
-    return prepare_features(inputs.flowers(spark, data_dir), new_folder(spark, "features"))
+    samples, source = inputs.flowers(spark, data_dir), dataset_path(data_dir, "flower_samples")
+    return prepare_features(samples, new_folder(spark, "features"), data_source=source)
 
 
 def attach_decoded_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.core.workspace import new_folder
+from tillstar.functions.dates import DATE_LAYOUTS
 from tillstar.operators.warehouse import cleaning
-from tillstar.operators.warehouse.grouping import INVOICE_RECORD, invoice_records
+from tillstar.operators.warehouse.grouping import (
+    INVOICE_PART,
+    INVOICE_RECORD,
+    invoice_parts,
+    invoice_records,
+)
 from tillstar.queries import inputs
 from tillstar.schemas.inputs import INVOICE_LINES
 from tillstar.sources.datasets import dataset_table
@@ -27,6 +35,16 @@ def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_workbooks(uploads).intake().drop("error")
 
 
+def workbook_mixed_dates(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = tuple(DATE_LAYOUTS)
+) -> DataFrame:
+    """How each sheet row's date reads in the first layout that fits, and if the line is valid."""
+    cells = read_workbook_folder(spark, inputs.workbook_folder(spark, data_dir)).cells()
+    return cleaning.date_readings(cells, layouts).select(
+        "workbook_id", "sheet_row", "raw_date", "layout", "invoice_date", "valid"
+    )
+
+
 def clean_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-typed cells as valid sales lines, with bad numbers coerced and bad dates dropped."""
     cells = dataset_table(spark, data_dir, "invoice_cells")
@@ -60,3 +78,10 @@ def export_invoices_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "invoices-json")
     write_json(invoice_records(inputs.history_lines(spark, data_dir)), folder)
     return read_json(spark, folder, INVOICE_RECORD)
+
+
+def export_invoice_parts_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export invoices as JSON records of up to 50 lines and return them as read back."""
+    folder = new_folder(spark, "invoice-parts-json")
+    write_json(invoice_parts(inputs.history_lines(spark, data_dir)), folder)
+    return read_json(spark, folder, INVOICE_PART)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.core.workspace import new_folder
 from tillstar.operators.warehouse import olap, returns_star
 from tillstar.operators.warehouse.cleaning import dated
+from tillstar.operators.warehouse.return_matching import match_returns
 from tillstar.plans import maintenance
 from tillstar.plans.incremental_load import IncrementalLoad
 from tillstar.plans.returns_load import load_returns_star
@@ -69,6 +70,11 @@ def monthly_sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFram
     return olap.year_over_year(inputs.flat_returns_facts(spark, data_dir))
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned line with the sale that it most likely reverses, and whether that covers it."""
+    return match_returns(inputs.history_lines(spark, data_dir))
+
+
 def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the new lines that resolve against the stored dimensions, as appended."""
     result = maintenance.append_resolved_lines(

@@ -168,3 +168,22 @@ SELECT year, month, count(*) AS lines, sum(is_return)::BIGINT AS return_lines,
        {_AMOUNT} AS net_sales
 FROM returns_facts GROUP BY ALL
 """
+
+MATCH_RETURNS_TO_SALES = f"""
+WITH {RETURNS_FACTS},
+traced AS (
+    SELECT r.*, s.row_id AS sale_row_id, s.invoice_date AS sale_date, s.quantity AS sold
+    FROM returns_facts r LEFT JOIN returns_facts s
+      ON s.quantity > 0 AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+     AND s.invoice_date <= r.invoice_date
+    WHERE r.quantity < 0
+    QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY s.invoice_date DESC, s.row_id DESC) = 1
+)
+SELECT row_id, customer_id, stock_code, -quantity AS units, sale_row_id,
+       (invoice_date::DATE - sale_date::DATE)::INT AS days_to_return,
+       CASE WHEN customer_id IS NULL THEN 'anonymous'
+            WHEN sale_row_id IS NULL THEN 'unmatched'
+            WHEN sum(-quantity) OVER (PARTITION BY sale_row_id ORDER BY invoice_date, row_id) > sold
+            THEN 'excess' ELSE 'matched' END AS status
+FROM traced
+"""

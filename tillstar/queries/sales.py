@@ -13,6 +13,7 @@ from tillstar.operators.relational.quantiles import approximate_quartiles
 from tillstar.operators.warehouse import olap, sales_star
 from tillstar.operators.warehouse.quality import check_sales_star
 from tillstar.operators.warehouse.trailing_window import describe_windows, trailing_windows
+from tillstar.plans.forecasts import write_market_forecasts
 from tillstar.plans.sales_load import load_sales_star, load_sales_star_from_workbooks
 from tillstar.plans.sales_reports import HOME_COUNTRY, SalesReports
 from tillstar.queries import inputs
@@ -24,16 +25,24 @@ from tillstar.sources.warehouse import Warehouse
 # Current dates after, within and before the invoice history.
 WINDOW_DATES = (inputs.REPORTING_DATE, date(2025, 1, 1), date(2020, 1, 1))
 
+# Lines are summed per invoice first, which leaves a large account few rows in the customer join.
 MARKET_SALES_BY_WEEKDAY = """
+WITH invoices AS (
+    SELECT f.customer_key, f.invoice_no, f.date_key,
+           sum(CAST(f.total_sales AS decimal(38, 6))) AS total_sales
+    FROM sales_fact f
+    JOIN product_dim p USING (product_key)
+    WHERE p.category = :category
+    GROUP BY f.customer_key, f.invoice_no, f.date_key
+)
 SELECT t.day_of_week,
-       count(DISTINCT f.invoice_no) AS invoices,
-       count(DISTINCT f.customer_key) AS customers,
-       CAST(round(sum(CAST(f.total_sales AS decimal(38, 6))), 2) AS double) AS total_sales
-FROM sales_fact f
-JOIN product_dim p USING (product_key)
+       count(DISTINCT i.invoice_no) AS invoices,
+       count(DISTINCT i.customer_key) AS customers,
+       CAST(round(sum(i.total_sales), 2) AS double) AS total_sales
+FROM invoices i
 JOIN customer_dim c USING (customer_key)
 JOIN time_dim t USING (date_key)
-WHERE c.country = :country AND p.category = :category
+WHERE c.country = :country
 GROUP BY t.day_of_week
 """
 
@@ -136,6 +145,11 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
     return olap.revenue_concentration(inputs.flat_sales_facts(spark, data_dir))
 
 
+def market_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's monthly sales a year ahead, with seasons for the large markets."""
+    return write_market_forecasts(inputs.raw_lines(spark, data_dir), new_folder(spark, "forecast"))
+
+
 def approx_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of quantity, price and line total per country."""
     measures = ["quantity", "unit_price", "total_sales"]

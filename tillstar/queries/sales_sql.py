@@ -164,3 +164,36 @@ SELECT *, row_number() OVER ranking AS rank,
 FROM (SELECT customer_id, {_SALES} AS total_sales FROM sales_facts GROUP BY ALL)
 WINDOW ranking AS (ORDER BY total_sales DESC, customer_id)
 """
+
+MARKET_SALES_FORECAST = f"""
+WITH {SALES_LINES},
+sold AS (
+    SELECT country, 12 * year(invoice_date) + month(invoice_date) - 1 AS period,
+           sum(total_sales) AS sales
+    FROM sales_lines GROUP BY ALL
+),
+series AS (
+    SELECT country, period, coalesce(sales, 0) AS sales
+    FROM (SELECT DISTINCT country FROM sold)
+    CROSS JOIN (SELECT unnest(generate_series(min(period), max(period))) AS period FROM sold)
+    LEFT JOIN sold USING (country, period)
+),
+described AS (
+    SELECT *, max(period) OVER () AS newest, avg(sales) OVER market AS mean,
+           sum(sales) OVER market >= 0.05 * sum(sales) OVER ()
+               AND count(*) OVER market >= 24 AS seasonal,
+           avg(sales) OVER (PARTITION BY country, period % 12) AS month_mean
+    FROM series WINDOW market AS (PARTITION BY country)
+),
+adjusted AS (SELECT *, if(seasonal, month_mean - mean, 0) AS effect FROM described),
+levels AS (
+    SELECT country, seasonal, newest,
+           sum(0.3 * pow(0.7, newest - period) * (sales - effect)) + pow(0.7, count(*)) * mean AS level
+    FROM adjusted GROUP BY country, seasonal, newest, mean
+),
+ahead AS (SELECT *, newest + unnest(range(1, 13)) AS target FROM levels)
+SELECT ahead.country, (target // 12)::INT AS year, (target % 12 + 1)::INT AS month,
+       if(ahead.seasonal, 'seasonal', 'smoothed') AS method,
+       greatest(level + coalesce(effect, 0), 0) AS forecast
+FROM ahead LEFT JOIN adjusted ON adjusted.country = ahead.country AND period = target - 12
+"""
