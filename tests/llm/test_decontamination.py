@@ -83,7 +83,8 @@ def test_leaks_are_found_wherever_they_lie_and_look_alikes_are_not(spark, index_
     }
     clean = [*UNUSUAL_TEXTS, shuffled, "What is the capital of Zembla?", "the", prose(900, "clean")]
     rows = [*enumerate(clean), *[(n, case[0]) for n, case in leaking.items()] * 2, (None, ESSAY)]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark), LeakSearch(index_bytes=index_bytes))
+    search = LeakSearch(index_bytes=index_bytes)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark), search)
     assert_rows(leaks.drop("score"), [(n, *case[1:]) for n, case in leaking.items()])
 
 
@@ -101,13 +102,14 @@ def test_empty_tables_on_either_side(spark):
 
 
 def test_plain_items_end_in_their_answer(spark):
-    items = frame(spark, [(1, "a b c\nd e f g h"), (2, "a"), (3, None)], item_id="int", text="string")
+    rows = [(1, "a b c\nd e f g h"), (2, "a"), (3, None)]
+    items = frame(spark, rows, item_id="int", text="string")
     assert_rows(as_completions(items), [(1, "a b c d e f", "g h"), (2, "a", ""), (3, "", "")])
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01"], indirect=True)
 def test_the_query_flags_the_documents_that_hold_an_item(spark, dataset):
-    items = [text.lower() for text in pq.read_table(f"{dataset}/benchmark.parquet")["text"].to_pylist()]
+    items = pq.read_table(f"{dataset}/benchmark.parquet").to_pandas().text.str.lower().tolist()
     rows = pq.read_table(f"{dataset}/documents.parquet").to_pylist()
     holders = [row["doc_id"] for row in rows if any(map(row["text"].lower().__contains__, items))]
     report = queries.benchmark_contamination(spark, dataset)

@@ -22,9 +22,10 @@ def files(spark, rows):
 
 def test_headers_win_and_other_files_inherit_from_the_nearest_directory(spark):
     apache_header = textwrap.indent(textwrap.fill(WORDINGS["Apache-2.0"], 78), "# ")
+    long_text = prose(90_000, 1)
     # The copyright holders and their terms are made up for this test.
     cases = [
-        ("a/LICENSE", f"Copyright 2020 Acme\n{WORDINGS['MIT']}", "MIT", "license_file", "a/LICENSE"),
+        ("a/LICENSE", f"Copyright Acme\n{WORDINGS['MIT']}", "MIT", "license_file", "a/LICENSE"),
         ("a/main.py", "print(1)", "MIT", "inherited", "a/LICENSE"),
         ("/a/./x//y/empty.py", "", "MIT", "inherited", "a/LICENSE"),
         ("a/license.py", None, "MIT", "inherited", "a/LICENSE"),
@@ -37,7 +38,7 @@ def test_headers_win_and_other_files_inherit_from_the_nearest_directory(spark):
         ("b/LICENSE-2", WORDINGS["BSD-2-Clause"], "BSD-2-Clause", "license_file", "b/LICENSE-2"),
         ("b/LICENSE-3", WORDINGS["BSD-3-Clause"], "BSD-3-Clause", "license_file", "b/LICENSE-3"),
         ("b/tied.c", "int y;", "BSD-2-Clause", "inherited", "b/LICENSE-2"),
-        ("c/1", f"{prose(90_000, 1)}\nLicensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "header", "c/1"),
+        ("c/1", f"{long_text}\nLicensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", "header", "c/1"),
         ("c/2", "// SPDX-License-Identifier: LGPL-2.1\nint z;", "LGPL-2.1", "header", "c/2"),
         ("c/3", prose(50, 2), None, "none", None),
         ("top", "", None, "none", None),
@@ -49,7 +50,7 @@ def test_headers_win_and_other_files_inherit_from_the_nearest_directory(spark):
 
 
 def test_cosines_equal_brute_force_and_ties_go_to_the_first_name(spark):
-    templates = [("B", "use it freely"), ("A", "use it freely"), ("C", "never use it, never sell it")]
+    templates = [("B", "use it freely"), ("A", "use it freely"), ("C", "never use it, never sell")]
     notices = ["use it freely", "never ever use it", "you may use it freely, freely"]
 
     def terms(text: str) -> Counter:

@@ -30,10 +30,11 @@ def test_each_tokenizer_gets_its_own_counts_from_one_cache(spark, tmp_path):
     mixed = ["".join(draw.choices(parts, k=25)) for _ in range(500)]
     rows = [*enumerate([*UNUSUAL_TEXTS, *mixed, "one", prose(30_000, "long")]), (3, "one")]
     texts = [text or "" for _, text in rows]
+    table = documents(spark, [*rows, (None, "no id")])
     for name in (COUNTING_TOKENIZER, "word_bpe_49k.json", PIECE_MODEL):
         counts = zip(rows, texts, library_counts(name, texts), strict=True)
         assert_rows(
-            count_tokens(documents(spark, [*rows, (None, "a")]), tokenizer_path(name), str(tmp_path)),
+            count_tokens(table, tokenizer_path(name), str(tmp_path)),
             [(doc_id, len(text.encode()), count) for (doc_id, _), text, count in counts],
         )
     assert spark.read.parquet(str(tmp_path)).distinct().count() == 3 * len(set(texts))

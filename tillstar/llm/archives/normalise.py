@@ -35,7 +35,9 @@ from tillstar.sources.files import matching, qualified, require_input, write_mar
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".index.jsonl"
-_INDEX = "file string, offset bigint, length bigint, record_id string, record_type string, url string"
+_INDEX = (
+    "file string, offset bigint, length bigint, record_id string, record_type string, url string"
+)
 _REPORT = pa.schema(
     {"source": pa.string(), "path": pa.string(), "records": pa.int64(), "error": pa.string()}
 )

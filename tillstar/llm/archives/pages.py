@@ -1,7 +1,7 @@
 """Web pages as WARC records, and back.
 
-A page becomes a response record, unless a later page has the same payload: it then becomes a revisit
-record, which refers to that page and stores no payload.
+A page becomes a response record, unless a later page has the same payload: it then becomes a
+revisit record, which refers to that page and stores no payload.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ from tillstar.llm.support.scratch import scratch_tables, stored
 from tillstar.operators.relational.lookups import fits_broadcast, lookup
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # Neighbouring records are fetched together, in ranges of about this many compressed bytes.
 _RANGE_BYTES = 1 << 20
@@ -66,7 +68,9 @@ class ArchiveSettings:
     captured_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
 
-def write_pages(pages: DataFrame, folder: str, settings: ArchiveSettings | None = None) -> DataFrame:
+def write_pages(
+    pages: DataFrame, folder: str, settings: ArchiveSettings | None = None
+) -> DataFrame:
     """Write (page_id, url, html) rows into a new folder; returns the ``path`` of each archive.
 
     Each partition becomes one archive that is gzipped as a whole, which is compact and quick to
@@ -114,7 +118,8 @@ def read_records(index: DataFrame) -> DataFrame:
     places = index.select("path", "offset", "length").dropna()
     ranged = places.withColumn("range", F.floor(F.col("offset") / _RANGE_BYTES))
     dealt = ranged.repartition(shuffle_tasks(index.sparkSession), "path", "range")
-    return dealt.sortWithinPartitions("path", "offset").mapInArrow(_fetch, from_arrow_schema(_RECORDS))
+    in_order = dealt.sortWithinPartitions("path", "offset")
+    return in_order.mapInArrow(_fetch, from_arrow_schema(_RECORDS))
 
 
 def _record_id(page_id: int, captured_at: datetime) -> str:

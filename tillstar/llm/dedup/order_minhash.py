@@ -18,7 +18,9 @@ _SHORTLIST = 4
 _ALL_BITS = np.uint64((1 << 64) - 1)
 
 
-def shingles_of(symbols: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles_of(
+    symbols: np.ndarray, bounds: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and bounds of each text's shingles; a text shorter than ``size`` is one."""
     counts = np.diff(bounds)
     padded_bounds = bounds_of(np.maximum(counts, size))

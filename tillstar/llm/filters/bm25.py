@@ -78,7 +78,7 @@ class Bm25Index:
         )
 
     def search(self, queries: np.ndarray, terms: np.ndarray, min_score: float) -> Hits:
-        """All (query, entry, score) that reach the score, for queries given as (query, term) pairs."""
+        """All (query, entry, score) that reach the score, given pairs of query and term."""
         queries, terms = distinct_pairs(queries, terms)
         threshold = max(np.ceil(min_score * _FULL_SCORE), 1)
         blocks = self.entries // _BLOCK_ENTRIES + 1

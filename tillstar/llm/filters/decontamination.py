@@ -97,10 +97,10 @@ def find_leaks(
 def contamination_report(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """For each row, whether it is ``contaminated``, by how many items, and the greatest overlaps."""
+    """For each row, whether it is ``contaminated``, by how many items, and the best overlaps."""
     overlaps = ["question_overlap", "answer_overlap"]
     leaks = find_leaks(documents, benchmark, search).groupBy("doc_id")
-    worst = leaks.agg(F.count("*").alias("n_items"), *[F.max(name).alias(name) for name in overlaps])
+    worst = leaks.agg(F.count("*"), *map(F.max, overlaps)).toDF("doc_id", "n_items", *overlaps)
     report = document_texts(documents).select("doc_id").join(worst, "doc_id", "left").fillna(0)
     return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", *overlaps)
 
@@ -136,7 +136,7 @@ def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> Data
 
 @dataclass(frozen=True)
 class _Searcher:
-    """Searches chunks of documents for one shard, whose ``parts`` are all questions, then answers."""
+    """Searches documents for one shard, whose ``parts`` are all questions, then answers."""
 
     index: Bm25Index
     parts: Words

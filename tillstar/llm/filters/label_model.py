@@ -90,7 +90,7 @@ def _as_bits(votes: np.ndarray, voters: int) -> np.ndarray:
 def _maximise(outcomes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> LabelModel:
     voters, tables, sizes = outcomes.shape[1] // 2, [], []
     same_voter = np.kron(np.eye(voters, dtype=bool), np.ones((2, 2), dtype=bool))
-    for weights, rate in zip((counts * (1 - beliefs), counts * beliefs), _PSEUDO_RATES, strict=True):
+    for weights, rate in zip(counts * [1 - beliefs, beliefs], _PSEUDO_RATES, strict=True):
         alone = np.tile([1 - rate, rate], voters)
         pseudo = np.where(same_voter, np.diag(alone), np.outer(alone, alone))
         sizes.append(weights.sum() + _PSEUDO_DOCUMENTS)

@@ -10,7 +10,7 @@ from tillstar.core.frames import conform
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id``; nulls, other values and contradictions are left out."""
+    """One ``label`` of 0 or 1 per ``doc_id``, without nulls, other values or contradictions."""
     known = conform(labels, {"doc_id": "bigint", "label": "int"}).where("label IN (0, 1)")
     spans = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
     return spans.where("doc_id IS NOT NULL AND label = most").drop("most")

@@ -5,11 +5,11 @@ pass a table of them, such as the SPDX licence list, to ``scan_licenses``.
 """
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "{name} as published by the Free Software Foundation, either version {version} of the License, "
-    "or (at your option) any later version. This program is distributed in the hope that it will be "
-    "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
-    "FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {name} as published by the Free Software Foundation, either version {version} of the "
+    "License, or (at your option) any later version. This program is distributed in the hope that "
+    "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
 )
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
@@ -27,12 +27,12 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: 1. Redistributions of source code must retain "
-    "the above copyright notice, this list of conditions and the following disclaimer. "
-    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
-    "conditions and the following disclaimer in the documentation and/or other materials provided "
-    "with the distribution. "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution. "
 )
 _BSD_ENDORSEMENT = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -40,9 +40,9 @@ _BSD_ENDORSEMENT = (
     "permission. "
 )
 _BSD_DISCLAIMER = (
-    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
-    "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY "
-    "AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
 )
 
 _NAMES = (
@@ -75,13 +75,13 @@ LICENSE_TEMPLATES = (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        'portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, '
-        "EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
-        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        'all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", '
+        "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     ),
     (
         "ISC",

@@ -80,7 +80,7 @@ def _notices(files: DataFrame) -> DataFrame:
     named = files.select(
         "doc_id",
         path.alias("path"),
-        F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("directory"),
+        _first_steps(steps, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
         F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         whole_text().alias("text"),
     )
@@ -91,6 +91,10 @@ def _notices(files: DataFrame) -> DataFrame:
     return found.withColumn("notice_id", F.unhex(F.md5("notice")))
 
 
+def _first_steps(steps: Column, depth: Column) -> Column:
+    return F.array_join(F.slice(steps, 1, depth), "/")
+
+
 def _has_legal_wording(line: Column) -> Column:
     return F.greatest(*[line.contains(part) for part in _LEGAL_WORDING])
 
@@ -147,9 +151,8 @@ def _directory_licenses(license_files: DataFrame) -> DataFrame:
 def _nearest_ancestors(directories: DataFrame, granted: DataFrame, store: Store) -> DataFrame:
     """(directory, grant) from the deepest licensed directory at or above each one."""
     steps = F.split("directory", "/")
-    prefixes = F.transform(
-        F.sequence(F.lit(0), F.size(steps)), lambda depth: F.array_join(F.slice(steps, 1, depth), "/")
-    )
+    depths = F.sequence(F.lit(0), F.size(steps))
+    prefixes = F.transform(depths, lambda depth: _first_steps(steps, depth))
     ancestors = store(directories.dropna().withColumn("ancestor", F.explode(prefixes)))
     licensed = lookup(ancestors, granted, ["ancestor"]).groupBy("directory")
     return licensed.agg(F.max_by("grant", F.length("ancestor")).alias("grant"))

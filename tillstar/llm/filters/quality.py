@@ -2,8 +2,8 @@
 
 Good prose varies little in its statistics, while junk departs from it in many directions. Each
 class therefore has a Gaussian with its own covariance, shrunk towards the pooled covariance and
-towards a sphere so that few labels or a constant statistic cannot make it singular. Only the classes'
-sums and sums of products are collected, so all labelled rows count, however many there are.
+towards a sphere so that few labels or a constant statistic cannot make it singular. Only sums and
+sums of products are collected, so all labelled rows count, however many there are.
 """
 
 from __future__ import annotations
@@ -68,17 +68,18 @@ class QualityModel:
             log_odds = self.good.log_density(points) - self.poor.log_density(points)
             return pa.array(logistic(log_odds) * (points[:, STATISTICS.index("words")] > 0))
 
-        return described.select("doc_id", F.arrow_udf(scores, "double")("statistics").alias("score"))
+        score = F.arrow_udf(scores, "double")("statistics")
+        return described.select("doc_id", score.alias("score"))
 
 
 def score_quality(
     documents: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``, the probability of label 1, from one pass over the texts.
+    """Each row's ``doc_id`` and ``score``, the probability of label 1, from one scan.
 
     ``labels`` has ``doc_id`` and ``label``; see ``binary_labels`` for null and repeated ones. Null
-    and empty texts score 0. Unless both classes are labelled, all other texts get the smoothed share
-    of label 1. Repeated rows get equal results, and other columns are ignored.
+    and empty texts score 0. Unless both classes are labelled, all other texts get the smoothed
+    share of label 1. Repeated rows get equal results, and other columns are ignored.
     """
     described = stored(describe_documents(documents), "text-statistics")
     return fit_quality(described, labels, shrinkage).score(described)
@@ -91,7 +92,8 @@ def describe_documents(documents: DataFrame) -> DataFrame:
         values = text_statistics(chunk["text"]).ravel()
         return chunk["doc_id"], as_lists(values, np.arange(len(chunk) + 1) * _WIDTH)
 
-    return map_chunks(document_texts(documents), describe, "doc_id bigint, statistics array<double>")
+    schema = "doc_id bigint, statistics array<double>"
+    return map_chunks(document_texts(documents), describe, schema)
 
 
 def fit_quality(

@@ -88,7 +88,9 @@ def _divergence(share: Column, expected: float) -> Column:
     return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch], suspects: Suspicion) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    batches: Iterable[pa.RecordBatch], suspects: Suspicion
+) -> Iterator[pa.RecordBatch]:
     """Per term, the texts and the marked texts that have it, summed over many chunks."""
     buffered = []
     for chunk in chunks(batches):

@@ -119,7 +119,8 @@ def classify_toxicity(
         listed = stored(_list_terms(texts, voters, terms), "toxicity-votes")
         label_model = _fit_votes(listed, labels, len(voters))
         examples = store(_soft_examples(listed, label_model))
-        model = ToxicityModel(voters, label_model, terms, *_regress(examples, terms, training.penalty))
+        weights, intercept = _regress(examples, terms, training.penalty)
+    model = ToxicityModel(voters, label_model, terms, weights, intercept)
     return model, model.score_listed(listed)
 
 
@@ -162,7 +163,8 @@ def _fit_votes(listed: DataFrame, labels: DataFrame, voters: int) -> LabelModel:
     judged = listed.join(labels, "doc_id", "left").fillna({"label": UNLABELLED})
     tally = judged.groupBy("votes", "label").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
-    return fit_label_model(*[tally[name].to_numpy() for name in ("votes", "count", "label")], voters)
+    votes, known, counts = (values.to_numpy() for values in tally.columns)
+    return fit_label_model(votes, counts, known, voters)
 
 
 def _soft_examples(listed: DataFrame, label_model: LabelModel) -> DataFrame:
