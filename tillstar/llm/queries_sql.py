@@ -5,7 +5,8 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ), windows AS (
     SELECT *, md5_number(string_agg(word, ' ') OVER (
@@ -25,7 +26,8 @@ WITH split AS (
 SELECT doc_id,
        count(word) AS n_words,
        count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """

@@ -50,5 +50,4 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``benchmark`` table as questions and answers, also if its items are plain texts."""
-    items = read_table(spark, data_dir, "benchmark")
-    return as_completions(items) if "text" in items.columns else items
+    return as_completions(read_table(spark, data_dir, "benchmark"))
