@@ -60,10 +60,12 @@ def load_sales_star_from_workbooks(
     under ``rejected_workbooks`` in the warehouse. Lines whose text date fits none of ``dates``
     are dropped.
     """
-    workbooks = read_workbook_folder(spark, folder)
+    workbooks = read_workbook_folder(
+        spark, folder, lambda cells: coerce_cells(with_iso_dates(cells, dates))
+    )
     raw_lines, _ = run_together(
         spark,
-        lambda: materialize(coerce_cells(with_iso_dates(workbooks.ordered_cells(), dates))),
+        workbooks.ordered_cells,
         lambda: write_json(workbooks.rejected(), f"{location}/rejected_workbooks"),
     )
     return refresh_sales_star(raw_lines, location, as_of, strict)

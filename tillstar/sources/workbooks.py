@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillstar.core.session import shuffle_tasks, total_cores
 from tillstar.core.workspace import materialize
 from tillstar.errors import MissingColumnsError, UnreadableWorkbookError
+from tillstar.operators.relational.lookups import broadcast_if_small
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema, ddl
 from tillstar.schemas.inputs import REQUIRED_HEADERS, SHEET_HEADERS
@@ -58,7 +59,7 @@ class Workbooks:
     listed: DataFrame | None = None
 
     def cells(self) -> DataFrame:
-        """Raw invoice cells as text, with the file and sheet row that they come from."""
+        """Raw invoice cells, with the file and sheet row that they come from."""
         rows = self.parsed.where("sheet_row IS NOT NULL")
         return rows.select("workbook_id", "file_name", "sheet_row", *_CELL_COLUMNS)
 
@@ -67,7 +68,8 @@ class Workbooks:
         files = self.parsed.where("sheet_row IS NULL").select("workbook_id", "file_name")
         files = number_rows(files, [F.asc_nulls_last("workbook_id"), "file_name"], "file_number")
         file = F.struct("workbook_id", "file_name").alias("file")
-        numbered = self.cells().select("*", file).join(files.select(file, "file_number"), "file")
+        numbers = broadcast_if_small(files.select(file, "file_number"))
+        numbered = self.cells().select("*", file).join(numbers, "file")
         row_id = F.shiftleft("file_number", _SHEET_ROW_BITS) + F.col("sheet_row")
         return numbered.withColumn("row_id", row_id).drop("file", "file_number")
 
@@ -126,12 +128,17 @@ def parse_workbooks(uploads: DataFrame) -> Workbooks:
     return Workbooks(files.mapInArrow(parse, struct))
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> Workbooks:
-    """Parse every .xlsx file of a folder, or a single file, once."""
+def read_workbook_folder(
+    spark: SparkSession, folder: str, type_cells: Callable[[DataFrame], DataFrame] | None = None
+) -> Workbooks:
+    """Parse every .xlsx file of a folder, or a single file, once.
+
+    Cells stay text unless ``type_cells`` converts their columns before they are stored.
+    """
     require_input(spark, folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_PATTERN).load(folder)
-    parsed = materialize(parse_workbooks(as_uploads(files)).parsed)
-    return Workbooks(parsed, listed_files(files))
+    parsed = parse_workbooks(as_uploads(files)).parsed
+    return Workbooks(materialize(type_cells(parsed) if type_cells else parsed), listed_files(files))
 
 
 def as_uploads(binary_files: DataFrame) -> DataFrame:
