@@ -45,7 +45,7 @@ def dataset(request, tmp_path_factory):
     """A dataset folder by name: a stored one, the "awkward" one, or one with "empty" tables."""
     if request.param.startswith("sf"):
         if "TEST_DATA_DIR" not in os.environ:
-            pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {request.param}", False)
         return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     tables = awkward_tables() if request.param == "awkward" else {}
     return write_dataset(tmp_path_factory.mktemp(request.param), tables)

@@ -204,7 +204,8 @@ def test_a_far_off_reading_does_not_send_queries_to_every_cell(spark, monkeypatc
 def test_a_tie_between_candidates_goes_to_the_shallowest_tree(spark, tmp_path):
     table = samples(spark, [0, 1] * 20, "ab" * 20)
     scores = select_classifier(table, str(tmp_path), [3, 1], [1], folds=2, data_source="garden")
-    assert_rows(scores.where("chosen"), [("DecisionTree", 1, n, 20, 1.0, 1.0, True) for n in (0, 1)])
+    winner = [("DecisionTree", 1, fold, 20, 1.0, 1.0, True) for fold in (0, 1)]
+    assert_rows(scores.where("chosen"), winner)
     assert_rows(read_csv(spark, f"{tmp_path}/scores", dict(scores.dtypes)), scores)
     [run] = spark.read.json(f"{tmp_path}/run").collect()
     assert (run.data_source, len(run.candidates), run.chosen) == ("garden", 3, ("DecisionTree", 1))

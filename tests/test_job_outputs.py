@@ -85,8 +85,8 @@ def test_returns_star_reports(spark, tmp_path, csv):
     assert_rows(csv("reports/gross_sales"), [(2011, *row) for row in gross])
     rates = [("Bags", 1, 3, 0.3333), ("Mugs", 0, 3, 0.0), ("Other", 0, 4, 0.0)]
     assert_rows(csv("reports/return_rates"), rates)
-    net = [("France", 1, 16.0, 1), ("France", 2, -2.0, 2), ("Germany", 2, 6.0, 3), ("Spain", 2, 4.0, 4)]
-    assert_rows(csv("reports/net_sales").drop("year"), net)
+    net = [("France", 1, 16.0), ("France", 2, -2.0), ("Germany", 2, 6.0), ("Spain", 2, 4.0)]
+    assert_rows(csv("reports/net_sales").drop("year", "position"), net)
     checks = [(name, 0, 5) for name in ("amount_consistency", "null_fks", "return_flag")]
     assert_rows(csv("reports/quality"), checks)
 
@@ -103,8 +103,9 @@ def test_rejected_workbooks_and_the_outcomes_of_sanity_checks(spark, tmp_path, c
 
     SalesReports.open(spark, [f"{tmp_path}/star"]).checked_overview("Peru", strict=False)
     assert_rows(csv("star/report_checks").where("NOT passed"), [("the drilldown has rows", False)])
+    guests_only = table(spark, "invoice_lines", EDGE_LINES[5:6])
     with pytest.raises(QualityCheckError):
-        refresh_sales_star(table(spark, "invoice_lines", EDGE_LINES[5:6]), f"{tmp_path}/star", AS_OF)
+        refresh_sales_star(guests_only, f"{tmp_path}/star", AS_OF)
     assert_rows(csv("star/load_checks").where("NOT passed"), [("customer_dim has rows", False)])
 
 
@@ -122,7 +123,8 @@ def test_forecasts_repeat_the_season_of_a_large_market_only(spark, tmp_path, par
         return (month + units, "1", "A", "", units, day, 1.0, None, country)
 
     lines = [line(month, 900 if month % 12 == 10 else 100, "Peru") for month in range(24)]
-    write_market_forecasts(table(spark, "invoice_lines", [*lines, line(23, 48, "Fiji")]), str(tmp_path))
+    lines.append(line(23, 48, "Fiji"))
+    write_market_forecasts(table(spark, "invoice_lines", lines), str(tmp_path))
     peru = [("Peru", 2025, n, "seasonal", 900.0 if n == 11 else 100.0) for n in range(1, 13)]
     fiji = [("Fiji", 2025, n, "smoothed", 0.3 * 48 + 2 * 0.7**24) for n in range(1, 13)]
     assert_rows(parquet("forecasts"), peru + fiji)

@@ -76,8 +76,8 @@ class RandomForest:
 
     def _count_votes(self, vectors: np.ndarray, features: tuple[str, ...]) -> np.ndarray:
         """Send all rows down each tree together; nodes come in order, parents before children."""
-        votes, everyone = np.zeros((len(vectors), len(self.classes)), np.int32), np.arange(len(vectors))
-        waiting: dict[int, np.ndarray] = {}
+        votes = np.zeros((len(vectors), len(self.classes)), np.int32)
+        everyone, waiting = np.arange(len(vectors)), {}
         for node in self.nodes:
             rows = waiting.pop(node.node_id, everyone)
             if node.feature is None:

@@ -133,7 +133,8 @@ def _brackets(points: DataFrame, cells: dict[int, dict[int, _Cells]]) -> dict[in
                 sums = {"number": number, "n": len(batch), "low": low, "guess": guess, "high": high}
                 yield pa.RecordBatch.from_pylist([sums])
 
-    sums = points.mapInArrow(score, "number bigint, n bigint, low double, guess double, high double")
+    schema = "number bigint, n bigint, low double, guess double, high double"
+    sums = points.mapInArrow(score, schema)
     means = [F.sum(name) / F.sum("n") for name in ("low", "guess", "high")]
     return {number: bracket for number, *bracket in sums.groupBy("number").agg(*means).collect()}
 

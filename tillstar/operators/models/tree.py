@@ -122,7 +122,7 @@ def fit_tree(
 
 
 def labelled_vectors(train: Samples, classes: Sequence) -> DataFrame:
-    """The samples as MLlib takes them: the ``label``'s place among the classes, and ``features``."""
+    """The samples as MLlib takes them: a class number as ``label``, and ``features``."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
     return train.rows.select(
         _class_number(train, classes).cast("double").alias("label", metadata=nominal),

@@ -113,7 +113,7 @@ def with_iso_dates(cells: DataFrame, dates: TextDates) -> DataFrame:
 
 
 def date_readings(cells: DataFrame, layouts: Sequence[str]) -> DataFrame:
-    """Type the cells and add each ``raw_date``, its ``layout`` and whether the line is ``valid``."""
+    """Type the cells and add each ``raw_date``, its ``layout`` and if the line is ``valid``."""
     dates, tried = TextDates(layouts), dict.fromkeys([*layouts, "iso"])
     noted = cells.withColumns(
         {"raw_date": F.col("invoice_date"), "layout": fitting_layout("invoice_date", list(tried))}

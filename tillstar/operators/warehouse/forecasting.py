@@ -15,7 +15,7 @@ _SEASONAL_MONTHS = 24
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """How many months to forecast, the weight of the newest one, and the share of a large market."""
+    """The months to forecast, the weight of the newest one, and the share of a large market."""
 
     horizon: int = 12
     smoothing: float = 0.3

@@ -95,7 +95,8 @@ def invoice_parts(lines: DataFrame, max_lines: int = DEFAULT_PART_LINES) -> Data
     )
     located = lookup(placed.drop("invoice_date"), materialize(invoices), ["invoice_no"])
     part_no = F.expr(f"(place - first_place) DIV {max_lines} + 1 AS part_no")
-    return located.groupBy("invoice_no", part_no, "part_count", "invoice_date").agg(*_nested_lines())
+    parts = located.groupBy("invoice_no", part_no, "part_count", "invoice_date")
+    return parts.agg(*_nested_lines())
 
 
 def _nested_lines() -> list[Column]:

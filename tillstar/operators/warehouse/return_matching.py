@@ -21,10 +21,10 @@ _PURCHASE = ["customer_id", "stock_code"]
 def match_returns(lines: DataFrame) -> DataFrame:
     """For each dated return, its ``units``, ``sale_row_id``, ``days_to_return`` and ``status``.
 
-    The sale is the customer's latest of that stock code that is not after the return, and of equally
-    late ones that with the highest ``row_id``. A return is "anonymous" without a customer,
-    "unmatched" without a sale, "excess" once its sale's returns so far add up to more than was sold,
-    and otherwise "matched". Takes lines cleaned with returns.
+    The sale is the customer's latest of that stock code that is not after the return, and of
+    equally late ones that with the highest ``row_id``. A return is "anonymous" without a customer,
+    "unmatched" without a sale, "excess" once its sale's returns so far add up to more than was
+    sold, and otherwise "matched". Takes lines cleaned with returns.
     """
     moves = dated(lines).select("row_id", *_PURCHASE, "invoice_date", "quantity")
     returns = materialize(moves.where("quantity < 0"))

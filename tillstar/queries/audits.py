@@ -11,6 +11,7 @@ from tillstar.operators.relational.quantiles import box_statistics
 from tillstar.operators.warehouse.quality import (
     audit_keys,
     check_facts,
+    check_sales_star,
     recategorised_sales,
     reconcile_load,
 )
@@ -18,6 +19,12 @@ from tillstar.queries import inputs
 from tillstar.sources.datasets import dataset_table
 
 _STORED_STAR = ("stored_facts", "stored_products", "stored_customers", "stored_geographies")
+_STORED_SALES_STAR = {
+    "customer_dim": "star_customers",
+    "product_dim": "star_products",
+    "time_dim": "star_dates",
+    "sales_fact": "star_sales",
+}
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +47,12 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys({name: dataset_table(spark, data_dir, name) for name in _STORED_STAR})
 
 
+def stored_sales_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the broken keys, inconsistent totals and empty tables of an existing sales star."""
+    tables = _STORED_SALES_STAR.items()
+    return check_sales_star({name: dataset_table(spark, data_dir, table) for name, table in tables})
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines reach the sales fact, and at which rule the others leave."""
     return reconcile_load(inputs.raw_lines(spark, data_dir), inputs.REPORTING_DATE)

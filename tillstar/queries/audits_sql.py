@@ -64,6 +64,29 @@ UNION ALL {_orphans("stored_customers", "geography_key", "stored_geographies")}
 UNION ALL {_offenders("stored_facts", "date_key", "bad_date", _NO_DAY)}
 """
 
+STORED_SALES_STAR_CHECKS = f"""
+SELECT 'key_problems' AS check_name, count(*) AS violations FROM (
+    {_offenders("star_sales", "fact_id", "duplicate", "row_count > 1")}
+    UNION ALL {_offenders("star_customers", "customer_key", "duplicate", "row_count > 1")}
+    UNION ALL {_offenders("star_products", "product_key", "duplicate", "row_count > 1")}
+    UNION ALL {_offenders("star_dates", "date_key", "duplicate", "row_count > 1")}
+    UNION ALL {_orphans("star_sales", "customer_key", "star_customers")}
+    UNION ALL {_orphans("star_sales", "product_key", "star_products")}
+    UNION ALL {_orphans("star_sales", "date_key", "star_dates")}
+    UNION ALL {_offenders("star_sales", "date_key", "bad_date", _NO_DAY)}
+    UNION ALL {_offenders("star_dates", "date_key", "bad_date", _NO_DAY)})
+UNION ALL SELECT 'line_totals', count(*) FROM star_sales
+    WHERE total_sales IS DISTINCT FROM quantity * unit_price
+UNION ALL SELECT 'negative_sales', count(*) FROM star_sales WHERE total_sales < 0
+UNION ALL SELECT 'customer_totals', count(*) FROM star_customers c
+    WHERE customer_total_quantity IS DISTINCT FROM
+          (SELECT sum(quantity) FROM star_sales s WHERE s.customer_key = c.customer_key)
+UNION ALL SELECT 'empty_customer_dim', (count(*) = 0)::BIGINT FROM star_customers
+UNION ALL SELECT 'empty_product_dim', (count(*) = 0)::BIGINT FROM star_products
+UNION ALL SELECT 'empty_time_dim', (count(*) = 0)::BIGINT FROM star_dates
+UNION ALL SELECT 'empty_sales_fact', (count(*) = 0)::BIGINT FROM star_sales
+"""
+
 REJECTION_REASON = """CASE
     WHEN invoice_no IS NULL OR stock_code IS NULL OR quantity IS NULL OR invoice_date IS NULL
          OR unit_price IS NULL OR isnan(unit_price) THEN 'missing_field'

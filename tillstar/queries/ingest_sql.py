@@ -63,7 +63,8 @@ SELECT invoice_no, part_no, part_count, opened AS invoice_date, count(*) AS line
        list(struct_pack(row_id, stock_code, description, quantity) ORDER BY row_id) AS lines
 FROM (
     SELECT *, (row_number() OVER (invoice ORDER BY row_id) + 49) // 50 AS part_no,
-           (count(*) OVER invoice + 49) // 50 AS part_count, min(invoice_date) OVER invoice AS opened
+           (count(*) OVER invoice + 49) // 50 AS part_count,
+           min(invoice_date) OVER invoice AS opened
     FROM history_lines WINDOW invoice AS (PARTITION BY invoice_no))
 GROUP BY invoice_no, part_no, part_count, opened
 """

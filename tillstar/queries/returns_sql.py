@@ -177,7 +177,8 @@ traced AS (
       ON s.quantity > 0 AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code
      AND s.invoice_date <= r.invoice_date
     WHERE r.quantity < 0
-    QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY s.invoice_date DESC, s.row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY r.row_id ORDER BY s.invoice_date DESC, s.row_id DESC) = 1
 )
 SELECT row_id, customer_id, stock_code, -quantity AS units, sale_row_id,
        (invoice_date::DATE - sale_date::DATE)::INT AS days_to_return,

@@ -188,7 +188,8 @@ described AS (
 adjusted AS (SELECT *, if(seasonal, month_mean - mean, 0) AS effect FROM described),
 levels AS (
     SELECT country, seasonal, newest,
-           sum(0.3 * pow(0.7, newest - period) * (sales - effect)) + pow(0.7, count(*)) * mean AS level
+           sum(0.3 * pow(0.7, newest - period) * (sales - effect))
+               + pow(0.7, count(*)) * mean AS level
     FROM adjusted GROUP BY country, seasonal, newest, mean
 ),
 ahead AS (SELECT *, newest + unnest(range(1, 13)) AS target FROM levels)

@@ -70,6 +70,18 @@ DATASET_TABLES: Mapping[str, Schema] = {
         "geography_key": "bigint",
     },
     "stored_geographies": {"geography_key": "bigint", "country": "string"},
+    "star_sales": {
+        "fact_id": "bigint",
+        "product_key": "bigint",
+        "customer_key": "bigint",
+        "date_key": "bigint",
+        "quantity": "bigint",
+        "unit_price": "double",
+        "total_sales": "double",
+    },
+    "star_customers": {"customer_key": "bigint", "customer_total_quantity": "bigint"},
+    "star_products": {"product_key": "bigint"},
+    "star_dates": {"date_key": "bigint"},
     "flower_samples": FLOWER_SAMPLES,
     "flower_reviews": {"sample_id": "bigint", "class_code": "bigint"},
     "flower_classes": {"class_code": "bigint", "class_name": "string"},
