@@ -51,7 +51,7 @@ def test_cuts_equal_brute_force(spark, search):
         "again " * 400,
         "tick tock " * 150,
         *[" ".join(draw.choices("ab", k=500)) for _ in range(3)],
-        f"{prose(40_000, 'long')} {prose(900, 'long')}",
+        f"{prose(40_000, 'long')} {prose(20_000, 'long')}",
     ]
     ids = draw.sample(range(-(2**62), 2**62, 2**40), len(texts))
     rows = list(zip(ids, texts, strict=True))

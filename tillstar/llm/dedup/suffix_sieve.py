@@ -23,6 +23,8 @@ from tillstar.llm.support.words import pack, split_words
 
 _RUNS = "doc_id bigint, start int, length int, anchor bigint, known_repeated boolean"
 _STRETCHES = "doc_id bigint, start int, suffixes int, symbols binary"
+# Longer stretches are cut, so that a very long text does not stay in one row.
+_STRETCH_SUFFIXES = 1 << 14
 _POSITION_BITS = np.uint64((1 << 32) - 1)
 
 
@@ -84,7 +86,7 @@ def _stretches(chunk: pa.RecordBatch, depth: int) -> tuple:
     words = split_words(chunk["text"])
     windows = np.flatnonzero(in_spans(chunk["spans"], words.bounds, margin=depth - 1))
     texts = owners(words.bounds)[windows]
-    runs = run_bounds(windows - np.arange(len(windows)), texts)
+    runs = run_bounds(windows - np.arange(len(windows)), texts, windows // _STRETCH_SUFFIXES)
     firsts, texts, suffixes = windows[runs[:-1]], texts[runs[:-1]], np.diff(runs)
     sizes = suffixes + depth - 1
     symbols = pack(words.symbols()[ranges(firsts, sizes)], bounds_of(sizes))

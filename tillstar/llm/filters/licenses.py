@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import local_table, require_columns
+from tillstar.core.frames import require_columns
 from tillstar.llm.filters.license_templates import LICENSE_TEMPLATES
 from tillstar.llm.support.documents import whole_text
 from tillstar.llm.support.scratch import Store, scratch_tables, stored
@@ -60,7 +60,8 @@ def scan_licenses(
     require_columns(files, ["doc_id", "path", "text"])
     spark = files.sparkSession
     if templates is None:
-        templates = local_table(spark, LICENSE_TEMPLATES, {"license": "string", "text": "string"})
+        wordings = F.array(*[F.struct(*map(F.lit, template)) for template in LICENSE_TEMPLATES])
+        templates = spark.tvf.inline(wordings).toDF("license", "text")
     with scratch_tables(spark, "license-notices") as store:
         notices = store(_notices(files))
         wordings = notices.where("notice IS NOT NULL").select("notice_id", "notice").distinct()

@@ -57,7 +57,7 @@ def mine_voters(labelled: DataFrame, limit: int, store: Store) -> list[LexiconVo
     """
     # Copies of one toxic text would make all of its rare words look toxic, so they count once.
     signed = map_chunks(labelled, _sign, "signature bigint, label int, text string")
-    distinct = signed.repartition("signature").dropDuplicates(["signature", "label"])
+    distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
     found = telling_terms(distinct, _is_labelled_toxic, _LEXICON_PRECISION, limit, store)
     stems = [row for row in found if row.term.endswith(STEM_MARK)]
     words = [row for row in found if not row.term.endswith(STEM_MARK)]
