@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.core.frames import collect_at_most, distinct_values
+from tillstar.core.frames import collect_at_most
 from tillstar.core.workspace import materialize
 from tillstar.functions.itemsets import itemset_text, itemset_union, keep_items
 from tillstar.operators.associations.baskets import (
     DEFAULT_MIN_SUPPORT,
-    MAX_FREQUENT_ITEMS,
     Baskets,
     containing,
     count_itemsets,
@@ -31,6 +30,8 @@ TOP_RULES = 5
 # Lifts are ranked at this precision, so that a rule and its reverse tie despite rounding.
 _LIFT_DECIMALS = 9
 _MAX_GROUPS = 40_000
+# A longer list of items is not written into a plan. Baskets then stay whole, with the same result.
+_MAX_LITERAL_ITEMS = 5_000
 
 
 def association_rules(
@@ -108,8 +109,10 @@ def recommend(baskets: Baskets, rules: DataFrame) -> DataFrame:
         single.selectExpr("antecedents", "consequents[0] AS item", "confidence", "lift")
     )
     mentioned = suggestions.selectExpr("explode(array_append(antecedents, item))")
-    items = distinct_values(mentioned, MAX_FREQUENT_ITEMS, "items in rules")
-    reduced = baskets.rows.select("basket_id", keep_items("items", items).alias("items"))
+    items = [item for (item,) in mentioned.distinct().take(_MAX_LITERAL_ITEMS + 1)]
+    reduced = baskets.rows.select("basket_id", "items")
+    if len(items) <= _MAX_LITERAL_ITEMS:
+        reduced = reduced.withColumn("items", keep_items("items", items))
 
     applicable = containing(reduced.select("items").distinct(), suggestions, "antecedents")
     weakness = f"struct(-round(lift, {_LIFT_DECIMALS}), -confidence, item)"
