@@ -79,6 +79,7 @@ def test_leaks_are_found_wherever_they_lie_and_look_alikes_are_not(spark, index_
         103: (f"{prose(20, 2)} {ANSWER}", 1, 0.0, 1.0),
         104: (f"{prose(33, 3)} {ESSAY}", 2, 1.0, 0.0),
         105: ("Q: what is the capital of Zembla? A: the town of Onhava.", 3, 1.0, 1.0),
+        106: (" ".join(QUESTION.split()[8:32]), 1, 0.6, 0.0),
         **{200 + n: (f"{prose(n, n)} {QUESTION} {prose(99, 0)}", 1, 1.0, 0.0) for n in range(140)},
     }
     clean = [*UNUSUAL_TEXTS, shuffled, "What is the capital of Zembla?", "the", prose(900, "clean")]

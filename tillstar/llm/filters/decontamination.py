@@ -9,7 +9,9 @@ Case and punctuation play no role.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,7 @@ from tillstar.llm.support.documents import (
     whole_text,
     without_documents,
 )
-from tillstar.llm.support.hashing import gram_hashes
-from tillstar.llm.support.ragged import bounds_of, covered, owners, ranges
+from tillstar.llm.support.ragged import bounds_of, owners, ranges
 from tillstar.llm.support.scratch import stored
 from tillstar.llm.support.words import Words, split_terms
 from tillstar.schemas import ddl
@@ -49,6 +50,7 @@ class LeakSearch:
     the passage earns ``min_score`` of its BM25 weight. A question or answer is present if
     ``min_overlap`` of its words are found nearby, and an item has leaked if the parts that are
     present have ``min_words`` words together. A short, common question thus needs its answer too.
+    A retrieved item has also leaked if ``verbatim_words`` of its words are found in a row.
 
     A benchmark of more than ``index_bytes`` is searched in shards of about that size.
     """
@@ -57,6 +59,7 @@ class LeakSearch:
     min_score: float = 0.45
     min_overlap: float = 0.7
     min_words: int = 8
+    verbatim_words: int = 13
     index_bytes: int = 1 << 24
 
 
@@ -119,17 +122,13 @@ def drop_contaminated(
 
 def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
     spark = texts.sparkSession
-    columns = [items[name].combine_chunks() for name in ("question", "answer")]
-    parts = split_terms(pa.concat_arrays(columns))
-    if not len(parts.codes):
+    in_turn = [item[part] for item in items.to_pylist() for part in ("question", "answer")]
+    parts = split_terms(pa.array(in_turn, pa.string()))
+    pieces, item_of_piece = _pieces(parts, search)
+    if not len(item_of_piece):
         return local_table(spark, [], _LEAKS)
-    pieces = -(-parts.counts // search.piece_words)
-    part_of = owners(bounds_of(pieces))
-    offsets = ranges(np.zeros_like(pieces), pieces) * parts.counts[part_of] // pieces[part_of]
-    bounds = np.append(parts.bounds[part_of] + offsets, len(parts.codes))
-    index = Bm25Index.build(Words(parts.codes, bounds, parts.vocabulary))
     shared = spark.sparkContext.broadcast(
-        (vars(index), vars(parts), part_of, items["item_id"].to_pylist())
+        (vars(Bm25Index.build(pieces)), vars(parts), item_of_piece, items["item_id"].to_pylist())
     )
 
     def prepare() -> _Searcher:
@@ -139,13 +138,31 @@ def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> Data
     return map_chunks_with(texts, prepare, ddl(_LEAKS))
 
 
+def _pieces(parts: Words, search: LeakSearch) -> tuple[Words, np.ndarray]:
+    """The entries of the index, and the item of each.
+
+    A part that is too short to be a leak by itself would be retrieved everywhere, so it is left to
+    the item's other part. If both are too short, they are indexed together.
+    """
+    sizes = parts.counts.reshape(-1, 2)
+    both_short = sizes.max(axis=1) < search.min_words
+    sizes[both_short, 0] += sizes[both_short, 1]
+    sizes = np.where(sizes >= search.min_words, sizes, 0).ravel()
+
+    counts = -(-sizes // search.piece_words)
+    part = owners(bounds_of(counts))
+    offsets = ranges(np.zeros_like(counts), counts) * sizes[part] // counts[part]
+    bounds = np.append(bounds_of(sizes)[part] + offsets, sizes.sum())
+    return Words(parts.codes[ranges(parts.bounds[:-1], sizes)], bounds, parts.vocabulary), part // 2
+
+
 @dataclass(frozen=True)
 class _Searcher:
-    """Searches documents for one shard, whose ``parts`` are all questions, then answers."""
+    """Searches documents for one shard, whose ``parts`` are each item's question and answer."""
 
     index: Bm25Index
     parts: Words
-    part_of_entry: np.ndarray
+    item_of_piece: np.ndarray
     item_ids: list[int | None]
     search: LeakSearch
 
@@ -163,27 +180,41 @@ class _Searcher:
         hits = self.index.search(owners(bounds_of(lasts - firsts)), asked, self.search.min_score)
 
         doc_ids, leaks = chunk["doc_id"].to_pylist(), []
-        for passage, entry, score in zip(*hits, strict=True):
-            item, text = self.part_of_entry[entry] % len(self.item_ids), texts[passage]
-            parts = self._part(item), self._part(item + len(self.item_ids))
-            margin = len(parts[0]) + len(parts[1])
+        for passage, piece, score in zip(*hits, strict=True):
+            item, text = self.item_of_piece[piece], texts[passage]
+            question, answer = self._part(2 * item), self._part(2 * item + 1)
+            margin = len(question) + len(answer)
             start = max(starts[passage] - margin, words.bounds[text])
-            nearby = terms[start : min(ends[passage] + margin, words.bounds[text + 1])]
-            overlaps = [_overlap(part, nearby) for part in parts]
-            present = np.array(overlaps) >= self.search.min_overlap
-            if present @ [len(part) for part in parts] >= self.search.min_words:
+            nearby = terms[start : min(ends[passage] + margin, words.bounds[text + 1])].tolist()
+            if overlaps := self._verify(question, answer, nearby):
                 leaks.append((doc_ids[text], self.item_ids[item], min(score, 1.0), *overlaps))
         return [[leak[field] for leak in leaks] for field in range(len(_LEAKS))]
 
-    def _part(self, number: int) -> np.ndarray:
-        return self.parts.codes[self.parts.bounds[number] : self.parts.bounds[number + 1]]
+    def _verify(self, question: list[int], answer: list[int], nearby: list[int]) -> list[float]:
+        """The overlaps of question and answer if the item has leaked, else nothing."""
+        parts, search = (question, answer), self.search
+        overlaps = [_overlap(part, nearby) for part in parts]
+        present = compress(parts, [overlap >= search.min_overlap for overlap in overlaps])
+        if sum(map(len, present)) >= search.min_words:
+            return overlaps
+        return overlaps if _shared_runs(question + answer, nearby, search.verbatim_words) else []
 
+    def _part(self, number: int) -> list[int]:
+        return self.parts.codes[self.parts.bounds[number] : self.parts.bounds[number + 1]].tolist()
 
-def _overlap(part: np.ndarray, text: np.ndarray) -> float:
+
+def _overlap(part: list[int], text: list[int]) -> float:
     """The share of a part's words that lie in a run of a few words which the text has too."""
-    if not len(part):
-        return 0.0
     size = min(_RUN_WORDS, len(part))
-    wanted, offered = (gram_hashes(terms.astype(np.uint64), size) for terms in (part, text))
-    found = np.flatnonzero(np.isin(wanted, offered))
-    return covered(found, found + size, len(part)).mean()
+    found = {start + step for start in _shared_runs(part, text, size) for step in range(size)}
+    return len(found) / max(len(part), 1)
+
+
+def _shared_runs(part: list[int], text: list[int], size: int) -> list[int]:
+    """Where those runs of ``size`` words start in a part that the text has too."""
+
+    def runs(words: list[int]) -> Iterator[tuple]:
+        return zip(*[words[step:] for step in range(size)], strict=False)
+
+    offered = set(runs(text))
+    return [start for start, run in enumerate(runs(part)) if run in offered]
