@@ -66,11 +66,10 @@ class LeakSearch:
 def as_completions(items: DataFrame, answer_share: float = 0.25) -> DataFrame:
     """Read plain (item_id, text) items as prompts whose ``answer`` is their last words.
 
-    Items that already have a ``question`` stay as they are.
+    Items without a ``text``, which have their question and answer already, stay as they are.
     """
-    if "question" in items.columns:
+    if "text" not in items.columns:
         return items
-    require_columns(items, ["item_id", "text"])
     words = F.split(F.trim(whole_text()), r"\s+")
     asked = F.size(words) - F.floor(F.size(words) * answer_share).cast("int")
     return items.select(
