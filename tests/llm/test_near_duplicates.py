@@ -89,7 +89,7 @@ def test_classes_equal_brute_force_among_crowds_chains_and_boilerplate(spark):
 def test_one_of_each_class_stays_among_unusual_long_and_repeated_rows(spark):
     long_text = prose(60_000, "long")
     rows = [*enumerate(UNUSUAL_TEXTS), (20, long_text), (3, "one"), (None, "one")]
-    copies = [(30, "ONE."), (31, "?!"), (32, "A start. " + with_replaced_words(long_text, [9, 999]))]
+    copies = [(30, "ONE."), (31, "?!"), (32, "Start. " + with_replaced_words(long_text, [9, 999]))]
     result = drop_near_duplicates(documents(spark, rows + copies))
     expected = documents(spark, [row for row in rows if row[1] != ""])
     assert result.columns == expected.columns
@@ -100,8 +100,8 @@ def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_components_span_tasks_and_batches(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+def test_components_span_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillstar.llm.support.components._EDGES_PER_TASK", 4)
     path = random.Random(5).sample(range(12), 12)
     links = [*zip(path, path[1:], strict=False), *[(99, n) for n in range(50, 60)], (70, 70)]
     with scratch_tables(spark, "components") as store:

@@ -27,7 +27,7 @@ from tillstar.llm.dedup.order_minhash import label_occurrences, shingles_of, ske
 from tillstar.llm.support.components import connected_components
 from tillstar.llm.support.documents import document_texts, map_chunks, without_documents
 from tillstar.llm.support.ragged import as_lists, bounds_of, owners
-from tillstar.llm.support.scratch import Store, scratch_tables, stored
+from tillstar.llm.support.scratch import Store, in_few_files, scratch_tables, stored
 from tillstar.llm.support.words import SYMBOL, pack, split_terms, unpack
 from tillstar.operators.relational.lookups import lookup
 
@@ -63,19 +63,19 @@ def near_duplicate_classes(
     other columns are ignored.
     """
     texts = document_texts(documents)
-    with scratch_tables(documents.sparkSession, "order-minhash") as store:
+    with scratch_tables(documents.sparkSession, "order-minhash") as store_large:
+        store = in_few_files(store_large)
         schema = "doc_id bigint, digest binary, buckets array<bigint>"
-        sketched = store(map_chunks(texts, partial(_sketch, search=search), schema))
+        sketched = store_large(map_chunks(texts, partial(_sketch, search=search), schema))
         earliest = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
         originals = store(sketched.groupBy("digest").agg(*earliest))
 
-        members = originals.selectExpr("doc_id", "explode(buckets) AS bucket", "0 AS rank")
-        members = _unsettled(members.withColumn("class_id", F.col("doc_id")), store)
+        members = _sharing_a_sketch(originals, store)
         candidates = members.select("doc_id").distinct().hint("shuffle_hash")
         sequences = map_chunks(
             texts.join(candidates, "doc_id"), _sequences, "doc_id bigint, symbols binary"
         )
-        linker = _Linker(store(sequences), search, store)
+        linker = _Linker(store_large(sequences), search, store)
         linker.settle_exactly(linker.align_with_pivots(members, pivots=1))
 
         classes = store(linker.with_classes(originals).select("digest", "class_id"))
@@ -93,7 +93,7 @@ def drop_near_duplicates(
 
 
 class _Linker:
-    """Grows classes from bucket members, given as (doc_id, bucket, rank, class_id)."""
+    """Grows classes from bucket members: (doc_id, bucket, rank, class_id, largest_class)."""
 
     def __init__(self, sequences: DataFrame, search: NearDuplicateSearch, store: Store) -> None:
         self.sequences, self.search, self.store = sequences, search, store
@@ -107,9 +107,11 @@ class _Linker:
     def align_with_pivots(self, members: DataFrame, pivots: int) -> DataFrame:
         """Align up to ``pivots`` members of each bucket with its members of other classes.
 
+        Any missing link has an end outside the bucket's largest class, which thus gives no pivot.
         Returns the members that were no pivot, of the buckets in which they may still be linked.
         """
-        lanes = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)))
+        outsiders = members.where("class_id != largest_class")
+        lanes = outsiders.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)))
         leaders = lanes.agg(F.min(F.struct("rank", "doc_id", "class_id")).alias("pivot"))
         chosen = leaders.groupBy("bucket").agg(F.collect_list("pivot").alias("pivots"))
         faced = lookup(members, self.store(chosen), ["bucket"])
@@ -121,8 +123,9 @@ class _Linker:
         links = self.store(self._verified(self.store(pairs.distinct())))
         if not links.isEmpty():
             self.roots = connected_components(self.roots.union(links), self.store)
-        rest = faced.where("NOT array_contains(pivots.doc_id, doc_id)").drop("pivots")
-        return _unsettled(self.store(self.with_classes(rest)), self.store)
+        rest = faced.where("NOT array_contains(pivots.doc_id, doc_id)")
+        remaining = self.with_classes(rest.select("doc_id", "bucket", "rank"))
+        return _unsettled(self.store(remaining), self.store)
 
     def settle_exactly(self, members: DataFrame) -> None:
         """Find every link that is still missing between the members' classes."""
@@ -163,10 +166,23 @@ class _Linker:
         return map_chunks(both, verify, "node bigint, root bigint", "symbols")
 
 
+def _sharing_a_sketch(originals: DataFrame, store: Store) -> DataFrame:
+    """What ``_unsettled`` gives for the sketches, while every text is still a class of its own."""
+    members = originals.selectExpr("doc_id", "explode(buckets) AS bucket")
+    spans = members.groupBy("bucket").agg(F.min("doc_id"), F.max("doc_id"))
+    shared = spans.toDF("bucket", "first", "largest_class").where("first < largest_class")
+    found = lookup(members, store(shared.drop("first")), ["bucket"])
+    return store(found.selectExpr("*", "0 AS rank", "doc_id AS class_id"))
+
+
 def _unsettled(members: DataFrame, store: Store) -> DataFrame:
-    """The members of the buckets that hold more than one class."""
-    spans = members.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed"))
-    return store(lookup(members, store(spans.where("mixed").select("bucket")), ["bucket"]))
+    """The members of the buckets that hold several classes, with the bucket's ``largest_class``."""
+    sizes = members.groupBy("bucket", "class_id").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.max_by("class_id", F.struct("count", "class_id")).alias("largest_class"),
+    )
+    return store(lookup(members, store(buckets.where("classes > 1").drop("classes")), ["bucket"]))
 
 
 def _sketch(chunk: pa.RecordBatch, search: NearDuplicateSearch) -> tuple:
@@ -179,8 +195,8 @@ def _sketch(chunk: pa.RecordBatch, search: NearDuplicateSearch) -> tuple:
     shingles, bounds = shingles_of(hashes, words.bounds, search.shingle_words)
     buckets = sketches(label_occurrences(shingles, bounds), bounds, search.tables, search.picks)
     has_words = words.counts > 0
-    listed = as_lists(buckets[has_words].view(np.int64).ravel(), bounds_of(has_words * search.tables))
-    return chunk["doc_id"], digests, listed
+    listed = buckets[has_words].view(np.int64).ravel()
+    return chunk["doc_id"], digests, as_lists(listed, bounds_of(has_words * search.tables))
 
 
 def _sequences(chunk: pa.RecordBatch) -> tuple:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.support.scratch import Store
 from tillstar.operators.relational.lookups import lookup
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """For links given as two id columns, each ``node`` with the smallest ``root`` that it reaches.
@@ -19,25 +22,27 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     Roots themselves get no row. A node with many links is salted, never gathered in one task.
     """
     ends = [F.col(name) for name in links.columns]
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct()
-    edges = store(edges.mapInArrow(_contract_batches, "node bigint, root bigint"))
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    dealt = edges.repartition(edges.count() // _EDGES_PER_TASK + 1)
+    edges = store(dealt.mapInArrow(_contract, "node bigint, root bigint"))
+    steps = cycle([_large_star, _small_star])
     while not _are_stars(edges):
-        edges = store(_small_star(store(_large_star(edges, store)), store))
+        edges = store(next(steps)(edges).distinct())
     return edges
 
 
-def _large_star(edges: DataFrame, store: Store) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move the smaller end of every edge on to its own smallest neighbour."""
-    lowest = store(edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
     moved = lookup(edges, lowest, ["root"], "left")
     return moved.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame, store: Store) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    lowest = store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = lookup(edges.select("root", "node"), lowest, ["node"])
-    return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -47,16 +52,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("as_node = 1 AND uses > 1").count() == 0
 
 
-def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by the stars of their components, which saves rounds."""
-    for batch in batches:
-        ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        left, right = np.split(ends, 2)
-        roots = np.arange(len(ids))
-        while (roots[left] != roots[right]).any():
-            one, other = roots[left], roots[right]
-            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        moved = roots != np.arange(len(ids))
-        yield pa.record_batch({"node": ids[moved], "root": ids[roots[moved]]})
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by the stars of their components, which saves rounds."""
+    edges = [np.empty((0, 2), np.int64), *[np.column_stack(batch.columns) for batch in batches]]
+    ids, ends = np.unique(np.vstack(edges), return_inverse=True)
+    left, right = ends.reshape(-1, 2).T
+    roots = np.arange(len(ids))
+    while (roots[left] != roots[right]).any():
+        one, other = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = roots != np.arange(len(ids))
+    yield pa.record_batch({"node": ids[moved], "root": ids[roots[moved]]})

@@ -7,14 +7,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.core.session import total_cores, with_settings
 from tillstar.core.workspace import new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -34,15 +33,14 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def in_few_files(store: Store) -> Store:
+    """Store with one file per core, for tables that are far smaller than the corpus."""
+    return lambda frame: store(frame.coalesce(total_cores(frame.sparkSession)))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let each write free its shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
