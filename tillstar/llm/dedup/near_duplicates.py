@@ -64,7 +64,7 @@ def near_duplicate_classes(
     """
     texts = document_texts(documents)
     with scratch_tables(documents.sparkSession, "order-minhash") as store_large:
-        store = in_few_files(store_large)
+        store = in_few_files(documents.sparkSession, store_large)
         schema = "doc_id bigint, digest binary, buckets array<bigint>"
         sketched = store_large(map_chunks(texts, partial(_sketch, search=search), schema))
         earliest = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.core.session import total_cores, with_settings
+from tillstar.core.session import shuffle_tasks, total_cores, with_settings
 from tillstar.core.workspace import new_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -33,9 +33,10 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def in_few_files(store: Store) -> Store:
-    """Store with one file per core, for tables that are far smaller than the corpus."""
-    return lambda frame: store(frame.coalesce(total_cores(frame.sparkSession)))
+def in_few_files(spark: SparkSession, store: Store) -> Store:
+    """Store with a quarter of the usual tasks, for tables that are far smaller than the corpus."""
+    files = max(shuffle_tasks(spark) // 4, total_cores(spark))
+    return lambda frame: store(frame.coalesce(files))
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
