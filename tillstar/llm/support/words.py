@@ -102,12 +102,11 @@ def split_terms(texts: pa.Array) -> Words:
     return Words(codes, bounds_of(sizes)[rough.bounds], parts.vocabulary)
 
 
-def cut_before_spaces(texts: pa.Array, may_end: np.ndarray) -> Words:
-    """Cut texts, losing nothing, before each space that follows a byte marked in ``may_end``."""
+def cut_between(texts: pa.Array, may_cut: np.ndarray) -> Words:
+    """Cut texts, losing nothing, between each two bytes that the 256 by 256 table marks."""
     data, bounds = utf8_bytes(texts)
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[may_end[data[spaces - 1]]]] = True
+    is_cut[1:-1] = may_cut.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_strings(data, cuts).dictionary_encode()

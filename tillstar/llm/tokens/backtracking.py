@@ -9,6 +9,7 @@ one that was abandoned is marked and never entered again, which keeps the time l
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 
@@ -46,8 +47,12 @@ class BacktrackingEncoder:
         # These tables go by id and end with an extra entry, at which ``_NO_PIECE`` points.
         self._pieces = [""] * (len(model.surfaces) + 1)
         self._next_shorter = [_NO_PIECE] * len(self._pieces)
+        self._by_code_point = np.full(sys.maxunicode + 1, _NO_PIECE, dtype=np.int32)
         for piece, number in model.ids.items():
-            self._automaton.add_word(piece, number)
+            if len(piece) == 1:
+                self._by_code_point[ord(piece)] = number
+            else:
+                self._automaton.add_word(piece, number)
             self._pieces[number] = piece
             prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
             known = (model.ids[prefix] for prefix in prefixes if prefix in model.ids)
@@ -72,13 +77,15 @@ class BacktrackingEncoder:
             start = end
 
     def _longest_matches(self, text: str) -> list[int]:
-        """The longest piece that starts at each position."""
+        """The longest piece that starts at each position; single characters need no search."""
         matches = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32)
         lasts, numbers = matches[0::2], matches[1::2]
         # Matches come in the order of their ends, so the last one from a position is its longest.
         latest = np.full(len(text), -1)
         np.maximum.at(latest, lasts + 1 - np.array(self._lengths)[numbers], np.arange(len(lasts)))
-        return np.append(numbers, _NO_PIECE)[latest].tolist()
+        longest = self._by_code_point[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+        longest[latest >= 0] = numbers[latest[latest >= 0]]
+        return longest.tolist()
 
     def _search(self, longest: list[int], failed: bytearray, start: int, end: int) -> list[int]:
         """The one compatible sequence of pieces from ``start`` to ``end``."""

@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.support.documents import ChunkFunction, document_texts, map_chunks_with
 from tillstar.llm.support.scratch import releasing_shuffles, scratch_tables, stored
-from tillstar.llm.support.words import cut_before_spaces
+from tillstar.llm.support.words import cut_between
 from tillstar.llm.tokens.files import read_tokenizer
 from tillstar.llm.tokens.memo import WordMemo
 from tillstar.operators.relational.lookups import fits_broadcast, lookup
 from tillstar.sources.files import exists
 
 _CONTENT_DIGEST = "unhex(sha2(text, 256))"
-_IS_VISIBLE_ASCII = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+_BYTES = np.arange(256)
+_SPACE_AFTER_VISIBLE = np.outer((_BYTES > 0x20) & (_BYTES < 0x7F), _BYTES == 0x20)
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def _json_counter(definition: bytes) -> Callable[[pa.Array], Sequence[int]]:
     memo = WordMemo(count)
 
     def count_by_word(texts: pa.Array) -> np.ndarray:
-        words = cut_before_spaces(texts, _IS_VISIBLE_ASCII)
+        words = cut_between(texts, _SPACE_AFTER_VISIBLE)
         return words.sums(np.array(memo.results(words.vocabulary), np.int64)[words.codes])
 
     return count_by_word

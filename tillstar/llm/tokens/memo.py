@@ -1,4 +1,4 @@
-"""Working out each distinct word once per task."""
+"""Working out each distinct word once."""
 
 from __future__ import annotations
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 from sentencepiece import sentencepiece_model_pb2
 
 from tillstar.errors import TillstarError
 
 # How pieces spell a space.
 SPACE_MARK = "▁"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class UnsupportedModelError(TillstarError):
@@ -54,6 +56,14 @@ class PieceModel:
         _require_supported(proto, ids)
         return cls(ids, scores, byte_ids, surfaces, proto.normalizer_spec.add_dummy_prefix)
 
+    def seams(self) -> np.ndarray:
+        """For each two bytes, whether they end and start characters that no piece joins."""
+        seams = np.ones((256, 256), dtype=bool)
+        seams[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
+            seams[pair] = False
+        return seams
+
 
 def _require_supported(proto, pieces: dict[str, int]) -> None:
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
@@ -65,7 +75,6 @@ def _require_supported(proto, pieces: dict[str, int]) -> None:
             normalizer.precompiled_charsmap or proto.denormalizer_spec.precompiled_charsmap
         ),
         "rewrites spaces": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
-        "has pieces that span words": any(re.search("[^ ] ", piece) for piece in pieces),
         "has characters only inside longer pieces": bool(set("".join(pieces)) - pieces.keys()),
     }
     if any(faults.values()):

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus, with the results of the library.
 
-No piece spans the start of a word, so texts are cut there and each distinct word is encoded once
-per task. The jobs are narrow: they shuffle nothing, and only the model is broadcast.
+Texts are cut into words wherever no piece could span the cut, and a worker encodes each distinct
+word once. The jobs are narrow: they shuffle nothing, and only the model is broadcast.
 """
 
 from __future__ import annotations
@@ -25,14 +25,13 @@ from tillstar.llm.support.documents import (
     document_texts,
     map_chunks_with,
 )
-from tillstar.llm.support.ragged import as_lists, bounds_of, from_lists, slices_by_weight
-from tillstar.llm.support.words import as_strings, cut_before_spaces, unpack, utf8_bytes
+from tillstar.llm.support.ragged import as_lists, from_lists, slices_by_weight
+from tillstar.llm.support.words import as_strings, cut_between, unpack, utf8_bytes
 from tillstar.llm.tokens.backtracking import BacktrackingEncoder
 from tillstar.llm.tokens.files import read_tokenizer
 from tillstar.llm.tokens.memo import WordMemo
 from tillstar.llm.tokens.piece_model import SPACE_MARK, PieceModel
 
-_IS_NO_SPACE = np.arange(256) != ord(" ")
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 
@@ -76,9 +75,19 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def _shared_codec(spark: SparkSession, model_path: str) -> Callable[[], PieceCodec]:
-    """Broadcast a model and give the function with which a task gets a codec for it."""
-    shared = spark.sparkContext.broadcast(vars(PieceModel.parse(read_tokenizer(spark, model_path))))
-    return lambda: PieceCodec(PieceModel(**shared.value))
+    """Broadcast a model and give the function with which a task gets a codec for it.
+
+    A worker keeps a broadcast value between tasks, and with it the codec and all it has learned.
+    """
+    model = PieceModel.parse(read_tokenizer(spark, model_path))
+    shared = spark.sparkContext.broadcast({"model": vars(model)})
+
+    def load() -> PieceCodec:
+        if "codec" not in shared.value:
+            shared.value["codec"] = PieceCodec(PieceModel(**shared.value["model"]))
+        return shared.value["codec"]
+
+    return load
 
 
 class PieceCodec:
@@ -86,6 +95,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
+        self._seams = model.seams()
         self._memo = WordMemo(self._encode_words)
         self._surfaces = pa.array(model.surfaces, pa.binary())
         self._byte_ids = frozenset(model.byte_ids)
@@ -101,7 +111,7 @@ class PieceCodec:
         if self._model.adds_space:
             spaced = pc.binary_replace_slice(texts, 0, 0, " ")
             texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
-        words = cut_before_spaces(texts, _IS_NO_SPACE)
+        words = cut_between(texts, self._seams)
         packed = pa.array(self._memo.results(words.vocabulary), pa.large_binary())
         ids, bounds = unpack(packed.take(words.codes), np.dtype(np.intc))
         return as_lists(ids, bounds[words.bounds])
