@@ -30,6 +30,7 @@ from tillstar.operators.relational.lookups import fits_broadcast, lookup
 from tillstar.sources.files import exists
 
 _CONTENT_DIGEST = "unhex(sha2(text, 256))"
+_TEXTS_AT_ONCE = 10_000
 _BYTES = np.arange(256)
 _SPACE_AFTER_VISIBLE = np.outer((_BYTES > 0x20) & (_BYTES < 0x7F), _BYTES == 0x20)
 
@@ -114,7 +115,9 @@ def _json_counter(definition: bytes) -> Callable[[pa.Array], Sequence[int]]:
     tokenizer.no_padding()
 
     def count(texts: Sequence[str]) -> list[int]:
-        return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        parts = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return [len(encoding) for part in encoded for encoding in part]
 
     if not _counts_add_up_by_word(json.loads(definition)):
         return lambda texts: count(texts.to_pylist())
