@@ -73,6 +73,15 @@ def test_labels_teach_words_that_no_built_in_voter_knows(spark):
     assert model.voter_report(spark).where("voter = 'learned_words'").first().accuracy > 0.9
 
 
+def test_labels_clear_one_word_of_a_lexicon_without_excusing_the_others(spark):
+    circus = [(n, f"{prose(40, n)} clown") for n in range(30)]
+    abusive = [(n, f"{prose(40, n)} {('cretin', 'dimwit')[n % 2]}") for n in range(100, 104)]
+    rows = [*circus, *abusive, *[(n, prose(40, n)) for n in range(30, 100)]]
+    labels = frame(spark, [(n, int(n >= 100)) for n, _ in rows[12:]], doc_id="bigint", label="int")
+    _, scores = classify_toxicity(documents(spark, rows), labels.where("doc_id < 40 OR label = 1"))
+    assert_rows(scores.selectExpr("doc_id", "score >= 0.7"), [(n, n >= 100) for n, _ in rows])
+
+
 def test_the_filter_needs_no_labels_and_keeps_all_columns(spark):
     clean = [*[(n, prose(45, n)) for n in range(100)], (500, None), (None, "no id")]
     toxic = [with_insults(n, INSULTS) for n in range(100, 120)]

@@ -2,8 +2,9 @@
 
 1. Lexicon and pattern voters judge every document. Hand labels, if any, add learned lexicons.
 2. A label model learns from how the voters agree how far each can be trusted, and which overlap.
-3. A logistic regression on terms is trained on the label model's probabilities for all documents.
-   It also weighs terms that merely keep the voters' company, and so reaches beyond them.
+3. A logistic regression on terms is trained on the label model's probabilities for all documents;
+   a hand label makes that probability certain. It also weighs terms that merely keep the voters'
+   company, and so reaches beyond them.
 
 The texts are scanned twice, to choose the terms and to list them, and are not shuffled.
 """
@@ -117,8 +118,10 @@ def classify_toxicity(
 
         terms = _choose_terms(texts, voters, training.max_terms, store)
         listed = stored(_list_terms(texts, voters, terms), "toxicity-votes")
-        label_model = _fit_votes(listed, labels, len(voters))
-        examples = store(_soft_examples(listed, label_model))
+        judged = listed.join(labels, "doc_id", "left").fillna({"label": UNLABELLED})
+        alike = store(judged.groupBy("terms", "votes", "label").count())
+        label_model = _fit_votes(alike, len(voters))
+        examples = store(_soft_examples(alike, label_model))
         weights, intercept = _regress(examples, terms, training.penalty)
     model = ToxicityModel(voters, label_model, terms, weights, intercept)
     return model, model.score_listed(listed)
@@ -159,23 +162,21 @@ def _list_terms(texts: DataFrame, voters: Sequence[Voter], terms: Sequence[str])
     return described.withColumn("terms", F.sort_array("terms"))
 
 
-def _fit_votes(listed: DataFrame, labels: DataFrame, voters: int) -> LabelModel:
-    judged = listed.join(labels, "doc_id", "left").fillna({"label": UNLABELLED})
-    tally = judged.groupBy("votes", "label").count().toArrow()
+def _fit_votes(alike: DataFrame, voters: int) -> LabelModel:
+    tally = alike.groupBy("votes", "label").sum("count").toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, known, counts = (values.to_numpy() for values in tally.columns)
     return fit_label_model(votes, counts, known, voters)
 
 
-def _soft_examples(listed: DataFrame, label_model: LabelModel) -> DataFrame:
+def _soft_examples(alike: DataFrame, label_model: LabelModel) -> DataFrame:
     """For each distinct list of terms, one example per label, weighted by its expected count."""
 
     def posterior(votes: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(votes.to_numpy()))
 
-    alike = listed.groupBy("terms", "votes").count()
-    believed = alike.withColumn("toxic", F.arrow_udf(posterior, "double")("votes"))
-    return believed.selectExpr(
+    known, guessed = F.nullif("label", F.lit(UNLABELLED)), F.arrow_udf(posterior, "double")("votes")
+    return alike.withColumn("toxic", F.coalesce(known, guessed)).selectExpr(
         "terms", "stack(2, 1D, count * toxic, 0D, count * (1 - toxic)) AS (label, weight)"
     )
 
