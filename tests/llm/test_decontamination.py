@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tests.comparison import assert_rows
 from tests.frames import frame, values
@@ -89,6 +90,21 @@ def test_leaks_are_found_wherever_they_lie_and_look_alikes_are_not(spark, index_
     assert_rows(leaks.drop("score"), [(n, *case[1:]) for n, case in leaking.items()])
 
 
+def test_an_index_is_released_before_the_next_is_sent(spark, monkeypatch):
+    events = []
+
+    def record(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: events.append(name) or method(*given))
+
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    search = LeakSearch(index_bytes=5000)
+    leaks = find_leaks(documents(spark, [(1, QUESTION)]), benchmark(spark), search)
+    assert events == ["broadcast", "destroy"] * 2
+    assert values(leaks, "item_id") == [1]
+
+
 def test_the_filter_keeps_clean_rows_with_all_columns(spark):
     clean = [(1, prose(50, 1)), (1, prose(50, 1)), (2, None)]
     kept = drop_contaminated(documents(spark, [*clean, (3, QUESTION)]), benchmark(spark))

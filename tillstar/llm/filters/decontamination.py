@@ -27,7 +27,7 @@ from tillstar.llm.support.documents import (
     without_documents,
 )
 from tillstar.llm.support.ragged import bounds_of, owners, ranges
-from tillstar.llm.support.scratch import stored
+from tillstar.llm.support.scratch import Store, scratch_tables, stored
 from tillstar.llm.support.words import Words, split_terms
 from tillstar.schemas import ddl
 
@@ -52,7 +52,8 @@ class LeakSearch:
     present have ``min_words`` words together. A short, common question thus needs its answer too.
     A retrieved item has also leaked if ``verbatim_words`` of its words are found in a row.
 
-    A benchmark of more than ``index_bytes`` is searched in shards of about that size.
+    A benchmark of more than ``index_bytes`` is searched in shards of about that size, one after
+    the other, so that no process ever holds more than one index.
     """
 
     piece_words: int = 64
@@ -94,11 +95,12 @@ def find_leaks(
     size = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16L)").first()[0]
     shards = math.ceil((size or 0) / search.index_bytes)
     texts, found = document_texts(documents), [local_table(documents.sparkSession, [], _LEAKS)]
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        found.append(_search_shard(texts, own.sort_by("question"), search))
-    best = [F.max(name).alias(name) for name in list(_LEAKS)[2:]]
-    return stored(stack(found).groupBy("doc_id", "item_id").agg(*best), "leaks")
+    with scratch_tables(documents.sparkSession, "benchmark-hits") as store:
+        for shard in range(shards):
+            own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
+            found.append(_search_shard(texts, own.sort_by("question"), search, store))
+        best = [F.max(name).alias(name) for name in list(_LEAKS)[2:]]
+        return stored(stack(found).groupBy("doc_id", "item_id").agg(*best), "leaks")
 
 
 def contamination_report(
@@ -119,7 +121,8 @@ def drop_contaminated(
     return without_documents(documents, find_leaks(documents, benchmark, search))
 
 
-def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
+def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch, store: Store) -> DataFrame:
+    """Store the hits of one shard, and release its index."""
     spark = texts.sparkSession
     in_turn = [item[part] for item in items.to_pylist() for part in ("question", "answer")]
     parts = split_terms(pa.array(in_turn, pa.string()))
@@ -134,7 +137,10 @@ def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> Data
         index_fields, part_fields, *rest = shared.value
         return _Searcher(Bm25Index(**index_fields), Words(**part_fields), *rest, search)
 
-    return map_chunks_with(texts, prepare, ddl(_LEAKS))
+    try:
+        return store(map_chunks_with(texts, prepare, ddl(_LEAKS)))
+    finally:
+        shared.destroy()
 
 
 def _pieces(parts: Words, search: LeakSearch) -> tuple[Words, np.ndarray]:
