@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import count
 
 import numpy as np
 import pytest
+import xxhash
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpus import UNUSUAL_TEXTS, documents, prose, with_replaced_words
@@ -36,8 +38,12 @@ def kept_by_brute_force(rows: list[tuple], size: int) -> dict[int, list[str]]:
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(20, group_suffixes=400, waves=2), RepeatSearch(3, 4000, 1)],
-    ids=["defaults", "crowded prefixes", "short windows"],
+    [
+        pytest.param(RepeatSearch(), id="defaults"),
+        pytest.param(RepeatSearch(20, group_suffixes=400, waves=2), id="crowded prefixes"),
+        pytest.param(RepeatSearch(3, 4000, 1), id="short windows"),
+        pytest.param(RepeatSearch(12), id="overlapping labels"),
+    ],
 )
 def test_cuts_equal_brute_force(spark, search):
     draw = random.Random(1)
@@ -65,6 +71,16 @@ def test_cuts_equal_brute_force(spark, search):
     )
 
 
+def test_windows_differ_even_if_their_one_unequal_word_has_an_equal_short_hash(spark):
+    seen = {}
+    for word in map("word{}".format, count()):
+        twin = seen.setdefault(xxhash.xxh3_64_intdigest(word.encode()) % 2**32, word)
+        if twin != word:
+            break
+    rows = [(1, f"{prose(19, 1)} {word}"), (2, f"{prose(19, 1)} {twin}")]
+    assert maximal_repeats(documents(spark, rows)).collect() == []
+
+
 def test_a_long_repeat_is_one_passage_with_its_earliest_source(spark):
     rows = [(7, f"{prose(5, 1)} {PASSAGE} end"), (3, f"a b {PASSAGE} c {PASSAGE}"), (9, PASSAGE)]
     expected = [(3, 63, 60, 3, 2), (7, 5, 60, 3, 2), (9, 0, 60, 3, 2)]

@@ -4,8 +4,8 @@ Words are the runs of characters between ASCII white space, compared unchanged.
 lies in a window of ``min_words`` words that also starts earlier: in a document with a smaller id,
 or before it in the same one. Windows are judged on the input, never on what is left of it.
 
-The suffix tree compares words by 32-bit hashes, so two windows that differ in a single word are
-confused once in four billion such cases.
+The suffix tree compares words by 64-bit hashes, so a passage needs some billions of different
+continuations before any two of them are likely to be confused.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 class RepeatSearch:
     """What counts as a repeat, and the memory and disk that the search may take.
 
-    A subtree holds about ``group_suffixes`` suffixes at most, at some 400 bytes of memory each.
+    A subtree holds about ``group_suffixes`` suffixes at most, at some 200 bytes of memory each.
     More ``waves`` need less disk at a time. Neither changes the result.
     """
 

@@ -89,5 +89,5 @@ def _stretches(chunk: pa.RecordBatch, depth: int) -> tuple:
     runs = run_bounds(windows - np.arange(len(windows)), texts, windows // _STRETCH_SUFFIXES)
     firsts, texts, suffixes = windows[runs[:-1]], texts[runs[:-1]], np.diff(runs)
     sizes = suffixes + depth - 1
-    symbols = pack(words.symbols()[ranges(firsts, sizes)], bounds_of(sizes))
+    symbols = pack(words.hashes()[ranges(firsts, sizes)], bounds_of(sizes))
     return chunk["doc_id"].to_numpy()[texts], firsts - words.bounds[texts], suffixes, symbols

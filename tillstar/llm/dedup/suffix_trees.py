@@ -4,6 +4,9 @@ Suffixes are grouped by a prefix that is just long enough for the group to fit i
 for most, more after a frequent word. All suffixes beneath a deep node share that prefix, so each
 group's subtree can be built and searched by itself. Paths end at ``depth`` words; a longer repeat
 shows as a chain of deep nodes, one for each of its windows.
+
+A task cannot look into the corpus, so each suffix brings the labels of its path along. A label is a
+64-bit fingerprint of a few words, which is smaller than the words and tells them apart as well.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ from tillstar.llm.support.documents import map_chunks
 from tillstar.llm.support.hashing import bucket_of, gram_hashes, mix
 from tillstar.llm.support.ragged import owners, ranges, run_bounds
 from tillstar.llm.support.scratch import Store
-from tillstar.llm.support.words import SYMBOL, pack, unpack
+from tillstar.llm.support.words import HASH, pack, unpack
 from tillstar.operators.relational.blocks import group_by_tile
 
 _LATER_LEAVES = "doc_id bigint, start int, source_doc_id bigint, source_start int"
+_LABEL_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Suffixes:
 
     @classmethod
     def of(cls, chunk: pa.RecordBatch) -> Suffixes:
-        symbols, bounds = unpack(chunk["symbols"], SYMBOL)
+        symbols, bounds = unpack(chunk["symbols"], HASH)
         counts = chunk["suffixes"].to_numpy()
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
         starts = ranges(chunk["start"].to_numpy(), counts)
@@ -134,7 +137,15 @@ def _crowded_leaves(chunk: pa.RecordBatch, plan: PrefixPlan) -> tuple:
 
 
 def _leaf_type(depth: int) -> np.dtype:
-    return np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("path", SYMBOL, (depth,))])
+    labels = math.ceil(depth / _LABEL_WORDS)
+    return np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("path", HASH, (labels,))])
+
+
+def _paths(symbols: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """The labels of the ``depth`` words from each position; the last two may overlap."""
+    size = min(_LABEL_WORDS, depth)
+    offsets = np.minimum(np.arange(0, depth, size), depth - size)
+    return gram_hashes(symbols, size)[positions[:, None] + offsets]
 
 
 def _route(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: int) -> tuple:
@@ -157,7 +168,7 @@ def _route(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: int) -> tu
     leaves = np.empty(len(chosen), _leaf_type(plan.depth))
     leaves["doc_id"] = np.append(suffixes.doc_ids, first_ids)[chosen]
     leaves["start"] = np.append(suffixes.starts, first_starts)[chosen]
-    leaves["path"] = sliding_window_view(suffixes.symbols, plan.depth)[positions[chosen]]
+    leaves["path"] = _paths(suffixes.symbols, positions[chosen], plan.depth)
     bounds = run_bounds(groups[chosen])
     return groups[chosen[bounds[:-1]]] // waves, pack(leaves, bounds)
 
@@ -165,8 +176,8 @@ def _route(chunk: pa.RecordBatch, plan: PrefixPlan, wave: int, waves: int) -> tu
 def build_subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A subtree in array form: its leaves from left to right, and their branching depths.
 
-    A leaf's branching depth is the depth of the internal node at which it parts from the leaf
-    before. The leaves of a node of depth d thus form a run of branching depths of at least d.
+    A leaf's branching depth is the depth, in labels, of the internal node at which it parts from
+    the leaf before. The leaves of a node of depth d thus form a run of depths of at least d.
     """
     depth = paths.shape[1]
     order = np.argsort(np.ascontiguousarray(paths).view(f"S{depth * paths.itemsize}").ravel())
@@ -181,7 +192,7 @@ def _search(group: pa.Table, depth: int) -> pa.Table:
     order, branching = build_subtree(leaves["path"])
     doc_ids, starts = leaves["doc_id"][order], leaves["start"][order]
 
-    heads = np.flatnonzero(branching < depth)
+    heads = np.flatnonzero(branching < leaves["path"].shape[1])
     nodes = owners(np.append(heads, len(order)))
     source_ids = np.minimum.reduceat(doc_ids, heads)[nodes]
     in_source = np.where(doc_ids == source_ids, starts, np.iinfo(starts.dtype).max)

@@ -11,6 +11,7 @@ import xxhash
 
 from tillstar.llm.support.ragged import bounds_of, ranges
 
+HASH = np.dtype("<u8")
 SYMBOL = np.dtype("<u4")
 _SEPARATORS = r"[^\pL\pN\pM]+"
 # Scripts that are written without spaces; each of their characters counts as a term.
@@ -42,7 +43,7 @@ class Words:
         return hashes[self.codes]
 
     def symbols(self) -> np.ndarray:
-        """A 32-bit hash of each word, which is how sequences of words travel between tasks."""
+        """A 32-bit hash of each word, for comparisons in which one confused word does no harm."""
         return self.hashes().astype(SYMBOL)
 
     def positions_in(self, known: pa.Array) -> np.ndarray:
