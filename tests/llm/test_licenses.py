@@ -49,6 +49,37 @@ def test_headers_win_and_other_files_inherit_from_the_nearest_directory(spark):
     assert_rows(found.drop("cosine"), [(n, case[0], *case[2:]) for n, case in numbered])
 
 
+def test_other_lines_do_not_hide_a_notice(spark):
+    # The copyright holder and the sentences around the notices are made up for this test.
+    holder = "Copyright (c) 2020 Acme Corp."
+    weather = f"{prose(3000, 1)}\nThe weather conditions were poor on Tuesday.\n{prose(3000, 2)}"
+    bsd = textwrap.indent(textwrap.fill(WORDINGS["BSD-3-Clause"], 60), " * ")
+    chatter = "You may use a copy of this file in the following form\n" * 3
+    cases = [
+        (f"{holder}\nLicensed under the MIT License.", "MIT"),
+        (f"{holder} Licensed under the MIT License.", "MIT"),
+        (f"// {holder}\r\n// SPDX-License-Identifier: MIT", "MIT"),
+        (f"{holder}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        (f"{weather}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This work is released under CC0 1.0 Universal.", "CC0-1.0"),
+        (f"{chatter}Licensed\nunder CC\nBY-NC\n4.0.\n{chatter}", "CC-BY-NC-4.0"),
+        (f" * {holder}\n * All rights reserved.\n *\n{bsd.replace('its', 'our')}", "BSD-3-Clause"),
+        (f"{holder}\nAll rights reserved.", "LicenseRef-All-Rights-Reserved"),
+    ]
+    rows = [(n, f"a/{n}", text) for n, (text, _) in enumerate(cases)]
+    rows += [(90, "a/LICENSE", f"{holder}\nLicensed under the ISC License."), (91, "a/x", weather)]
+    expected = [(n, name, "header") for n, (_, name) in enumerate(cases)]
+    expected += [(90, "ISC", "license_file"), (91, "ISC", "inherited")]
+    assert_rows(scan_licenses(files(spark, rows)).select("doc_id", "license", "origin"), expected)
+
+
+def test_headers_are_found_by_the_terms_of_the_given_templates(spark):
+    templates = frame(spark, [("A", "Frei nutzbar für alle")], license="string", text="string")
+    rows = files(spark, [(1, "a", f"{prose(50, 1)}\nFrei nutzbar für alle!")])
+    assert_rows(scan_licenses(rows, templates).select("license", "cosine"), [("A", 1.0)])
+    assert_rows(scan_licenses(rows, templates.limit(0)).select("origin"), [("none",)])
+
+
 def test_cosines_equal_brute_force_and_ties_go_to_the_first_name(spark):
     templates = [("B", "use it freely"), ("A", "use it freely"), ("C", "never use it, never sell")]
     notices = ["use it freely", "never ever use it", "you may use it freely, freely"]

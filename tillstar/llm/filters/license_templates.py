@@ -4,6 +4,8 @@ A licence can have several wordings. To recognise the full texts of the long one
 pass a table of them, such as the SPDX licence list, to ``scan_licenses``.
 """
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the {name} as published by the Free Software Foundation, either version {version} of the "
@@ -105,5 +107,5 @@ LICENSE_TEMPLATES = (
         "https://mozilla.org/MPL/2.0/.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
 )

@@ -1,9 +1,10 @@
 """Which licence covers each file of a set of directory trees, in Spark SQL alone.
 
-A licence file is judged by its whole text. Any other file is judged by its header: all its lines
-that use legal wording, wherever they stand. These notices become sparse TF-IDF vectors of words and
-word pairs and take the licence of the template with the highest cosine. A file without a recognised
-header inherits from the nearest directory above it that holds a licence file.
+A file is judged by its notices, wherever they stand: each line that has enough of the templates'
+terms to resemble one, each sentence of such a line, and each block of adjacent such lines. The
+whole text of a licence file is a notice too. Every notice becomes its own sparse TF-IDF vector of
+words and word pairs, and the file takes the licence of the template with the highest cosine. A file
+without a recognised notice inherits from the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import require_columns
-from tillstar.llm.filters.license_templates import LICENSE_TEMPLATES
+from tillstar.llm.filters.license_templates import LICENSE_TEMPLATES, RIGHTS_RESERVED
 from tillstar.llm.support.documents import whole_text
 from tillstar.llm.support.scratch import Store, scratch_tables, stored
 from tillstar.operators.relational.lookups import Lookup, lookup, lookup_all
@@ -26,21 +27,10 @@ MIN_COSINE = 0.5
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst))?$"
 )
-# Parts of the words that mark a line as legal wording.
-_LEGAL_WORDING = (
-    "licen",
-    "copyright",
-    "rights",
-    "permission",
-    "distribut",
-    "warrant",
-    "merchantab",
-    "conditions",
-    "free software",
-    "public domain",
-    "creative commons",
-)
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
+_SENTENCE_END = r"[.!?;]\s+(?=\p{L})"
+# The square of a damped frequency, (1 + ln n) ** 2, never exceeds this many times n.
+_SQUARE_PER_OCCURRENCE = 4 / math.e
 
 
 def scan_licenses(
@@ -52,9 +42,10 @@ def scan_licenses(
     "license_file", "header", "inherited" or, with nulls beside it, "none". ``templates`` has
     ``license`` and ``text`` and defaults to the built-in notices.
 
-    A null or empty text has no header, and a null path has no directories. Equal cosines go to the
-    first licence by name; of several licence files in a directory the best match counts, then the
-    first path. Repeated rows get equal results, ``doc_id`` is handed on even if null, and other
+    A null or empty text has no header, and a null path has no directories. "All rights reserved"
+    often precedes a grant, so it counts only in a file that names no licence. Equal cosines go to
+    the first licence by name; of several licence files in a directory the best match counts, then
+    the first path. Repeated rows get equal results, ``doc_id`` is handed on even if null, and other
     columns are ignored.
     """
     require_columns(files, ["doc_id", "path", "text"])
@@ -63,19 +54,19 @@ def scan_licenses(
         wordings = F.array(*[F.struct(*map(F.lit, template)) for template in LICENSE_TEMPLATES])
         templates = spark.tvf.inline(wordings).toDF("license", "text")
     with scratch_tables(spark, "license-notices") as store:
-        notices = store(_notices(files))
-        wordings = notices.where("notice IS NOT NULL").select("notice_id", "notice").distinct()
-        matches = store(_best_templates(wordings, templates, min_cosine, store))
-        own = Lookup(matches, ["notice_id"], "left")
-        listed = notices.drop("notice")
+        index, unseen = _index_templates(templates, store)
+        headers = store(_headers(files, index, unseen, min_cosine))
+        matches = store(_header_licenses(headers, index, unseen, min_cosine, store))
+        own = Lookup(matches, ["header_id"], "left")
+        listed = headers.drop("notices")
         granted = store(_directory_licenses(lookup_all(listed.where("is_license_file"), own)))
         inherited = store(_nearest_ancestors(listed.select("directory").distinct(), granted, store))
         judged = lookup_all(listed, own, Lookup(inherited, ["directory"], "left"))
         return stored(judged.select("doc_id", "path", F.inline(F.array(_verdict()))), "licenses")
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each file's directory and the text that it is judged by, which is null for most."""
+def _headers(files: DataFrame, index: DataFrame, unseen: float, min_cosine: float) -> DataFrame:
+    """Each file's directory and ``notices``, and a ``header_id`` for them if there are any."""
     path = F.col("path").cast("string")
     steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
     named = files.select(
@@ -85,34 +76,87 @@ def _notices(files: DataFrame) -> DataFrame:
         F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         whole_text().alias("text"),
     )
-    lines = F.filter(F.split(F.lower("text"), "\n"), _has_legal_wording)
-    notice = F.when(F.col("is_license_file"), F.lower("text")).otherwise(F.array_join(lines, "\n"))
-    noticed = named.withColumn("notice", notice).drop("text")
-    found = noticed.withColumn("notice", F.nullif("notice", F.lit("")))
-    return found.withColumn("notice_id", F.unhex(F.md5("notice")))
+    known = index.select("term", "rarity").collect()
+    # Terms hold no quotes or backslashes, and no text has the empty one.
+    vocabulary = ", ".join(f"'{term}'" for term in ["", *sorted(row.term for row in known)])
+    rarest = max((row.rarity for row in known), default=0.0) / unseen
+    lined = _with_candidate_lines(named, vocabulary, rarest, min_cosine)
+
+    # Where a notice was wrapped, the words around the break are a pair of its template. Blocks that
+    # are joined in this way leave out the unrelated lines around the notice.
+    adjacent = "lines[i].number = lines[i - 1].number + 1"
+    wrapped = f"{adjacent} AND concat(lines[i - 1].tail, ' ', lines[i].head) IN ({vocabulary})"
+    notices = F.concat(
+        F.array(F.when(F.col("is_license_file"), F.lower("text"))),
+        F.col("lines.line"),
+        F.flatten(F.transform("lines.line", lambda line: F.split(line, _SENTENCE_END))),
+        _blocks(adjacent),
+        _blocks(wrapped),
+    )
+    found = lined.withColumn("notices", F.array_distinct(F.array_compact(notices)))
+    header_id = F.when(F.size("notices") > 0, F.unhex(F.md5(F.to_json("notices"))))
+    return found.drop("text", "lines").withColumn("header_id", header_id)
+
+
+def _with_candidate_lines(
+    texts: DataFrame, vocabulary: str, rarest: float, min_cosine: float
+) -> DataFrame:
+    """Add the ``lines`` that could reach the cosine, numbered among the lines that have words.
+
+    A squared cosine is at most the share of the line's squared weight that lies on terms of the
+    templates. ``rarest`` is the highest rarity of those, relative to that of all other terms.
+    """
+
+    def with_words(line: Column) -> Column:
+        return F.struct(line.alias("line"), _words(line).alias("words"))
+
+    def could_match(line: Column) -> Column:
+        shared = (line["terms"] - F.size(line["others"])) * (_SQUARE_PER_OCCURRENCE * rarest**2)
+        share = shared / (shared + F.size(F.array_distinct(line["others"])))
+        return share >= max(min_cosine, 0.0) ** 2
+
+    split = F.transform(F.split(F.lower("text"), r"[\n\r]"), with_words)
+    described = f"""transform(filter(lines, it -> size(it.words) > 0), (it, number) -> named_struct(
+        'line', it.line, 'number', number, 'head', it.words[0], 'tail', element_at(it.words, -1),
+        'terms', 2 * size(it.words) - 1,
+        'others', filter({_terms("it.words")}, term -> term NOT IN ({vocabulary}))))"""
+    lined = texts.withColumn("lines", split)
+    return lined.withColumn("lines", F.filter(F.expr(described), could_match))
+
+
+def _blocks(continues: str) -> Column:
+    """The texts of the longest runs of ``lines`` in which line ``i`` continues the one before."""
+    cuts = f"""filter(
+        sequence(0, size(lines)), i -> if(i = 0 OR i = size(lines), true, NOT ({continues})))"""
+    runs = """transform(slice(cuts, 2, size(cuts)), (cut, n) ->
+        array_join(transform(slice(lines, cuts[n] + 1, cut - cuts[n]), it -> it.line), ' '))"""
+    return F.expr(f"flatten(transform(array({cuts}), cuts -> {runs}))")
 
 
 def _first_steps(steps: Column, depth: Column) -> Column:
     return F.array_join(F.slice(steps, 1, depth), "/")
 
 
-def _has_legal_wording(line: Column) -> Column:
-    return F.greatest(*[line.contains(part) for part in _LEGAL_WORDING])
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _terms(words: str) -> str:
+    """SQL for the words and word pairs of an array of words; the last word's pair is null."""
+    pairs = f"transform({words}, (word, i) -> concat(word, ' ', get({words}, i + 1)))"
+    return f"concat({words}, {pairs})"
 
 
 def _term_frequencies(texts: DataFrame, key: str, text: Column) -> DataFrame:
     """(key, term, frequency) over words and word pairs, with frequencies damped by a logarithm."""
-    split = texts.select(key, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
-    pairs = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
-    terms = split.selectExpr(key, f"explode(concat(words, {pairs})) AS term")
+    split = texts.select(key, _words(text).alias("words"))
+    terms = split.selectExpr(key, f"explode({_terms('words')}) AS term")
     counted = terms.where("term IS NOT NULL").groupBy(key, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
-def _best_templates(
-    wordings: DataFrame, templates: DataFrame, min_cosine: float, store: Store
-) -> DataFrame:
-    """(notice_id, license, cosine) for the notices that are close enough to a template.
+def _index_templates(templates: DataFrame, store: Store) -> tuple[DataFrame, float]:
+    """(term, rarity, postings) of the templates, and the rarity of a term that none of them has.
 
     A term's rarity goes by the templates, so a notice's licence does not depend on the corpus.
     """
@@ -124,9 +168,30 @@ def _best_templates(
     weighted = terms.withColumn("rarity", rarity).withColumn("weight", F.expr("frequency * rarity"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     by_term = weighted.withColumn("unit", F.col("weight") / length).groupBy("term", "rarity")
-    index = store(by_term.agg(F.collect_list(F.struct("template", "unit")).alias("postings")))
+    postings = F.collect_list(F.struct("template", "unit")).alias("postings")
+    return store(by_term.agg(postings)), unseen
+
 
-    found = store(_term_frequencies(wordings, "notice_id", F.col("notice")))
+def _header_licenses(
+    headers: DataFrame, index: DataFrame, unseen: float, min_cosine: float, store: Store
+) -> DataFrame:
+    """(header_id, license, cosine) from the best of each header's notices."""
+    distinct = headers.where("header_id IS NOT NULL").select("header_id", "notices").distinct()
+    notices = distinct.select("header_id", F.explode("notices").alias("notice"))
+    notices = store(notices.withColumn("notice_id", F.unhex(F.md5("notice"))))
+    wordings = notices.select("notice_id", "notice").repartition("notice_id").distinct()
+    close = store(_close_templates(wordings, index, unseen, min_cosine))
+    matched = lookup(notices.drop("notice"), close, ["notice_id"]).groupBy("header_id")
+    preference = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("cosine"), "license")
+    best = F.min_by(F.struct("license", "cosine"), preference).alias("best")
+    return matched.agg(best).select("header_id", "best.*")
+
+
+def _close_templates(
+    wordings: DataFrame, index: DataFrame, unseen: float, min_cosine: float
+) -> DataFrame:
+    """(notice_id, license, cosine) for each notice and each template that is close enough."""
+    found = _term_frequencies(wordings, "notice_id", F.col("notice"))
     vectors = lookup(found, index, ["term"], "left").withColumn(
         "weight", F.col("frequency") * F.coalesce("rarity", F.lit(unseen))
     )
@@ -136,9 +201,8 @@ def _best_templates(
     cosines = products.groupBy("notice_id", "template").agg(
         F.round(F.sum(F.col("weight") * F.col("unit")), 6).alias("cosine")
     )
-    close = cosines.where(F.col("cosine") >= min_cosine).groupBy("notice_id")
-    best = F.min_by("template.license", F.struct(-F.col("cosine"), "template.license"))
-    return close.agg(best.alias("license"), F.max("cosine").alias("cosine"))
+    close = cosines.where(F.col("cosine") >= min_cosine)
+    return close.select("notice_id", "template.license", "cosine")
 
 
 def _directory_licenses(license_files: DataFrame) -> DataFrame:
