@@ -90,6 +90,19 @@ def test_leaks_are_found_wherever_they_lie_and_look_alikes_are_not(spark, index_
     assert_rows(leaks.drop("score"), [(n, *case[1:]) for n, case in leaking.items()])
 
 
+def test_every_run_of_thirteen_words_is_a_leak_and_none_of_twelve(spark):
+    words = prose(205, "excerpts").split()
+    items = [*ITEMS, (99, " ".join(words[:200]), " ".join(words[200:]))]
+    rows = [
+        (1000 * size + n, f"{prose(n, n)} xq {' '.join(words[n : n + size])} xq {prose(n % 70, 0)}")
+        for size in (12, 13)
+        for n in range(len(words) - size + 1)
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    found = leaks.selectExpr("doc_id", "item_id", "score > 0 AND score < 1")
+    assert_rows(found, [(n, 99, True) for n, _ in rows if n >= 13_000])
+
+
 def test_an_index_is_released_before_the_next_is_sent(spark, monkeypatch):
     events = []
 

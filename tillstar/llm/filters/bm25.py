@@ -95,6 +95,12 @@ class Bm25Index:
                 found.append((queries[own[cell // blocks]], entry, score / _FULL_SCORE))
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of each of the entries for one query, however low."""
+        wanted = np.unique(terms).astype(np.int64)[:, None] * self.entries + entries
+        at = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+        return (self.impacts[at] * (self.postings[at] == wanted)).sum(axis=0) / _FULL_SCORE
+
     def _pivot(self, cells: np.ndarray, segments: np.ndarray, threshold: float) -> Iterator[Hits]:
         """WAND in each live cell, with one cursor per segment; yields (cell, entry, score)."""
         at = self.segment_bounds[segments]

@@ -3,6 +3,7 @@
 The benchmark is indexed and every passage of every document is a query against that index, so the
 corpus is scanned but never shuffled. BM25 ignores word order; each retrieved item is therefore
 verified by how much of its question and of its answer lies in runs of words that the text has too.
+A short excerpt may earn little of an item's weight, so runs of words are also looked up directly.
 Case and punctuation play no role.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstar.core.frames import local_table, require_columns, stack
 from tillstar.llm.filters.bm25 import Bm25Index
+from tillstar.llm.filters.word_runs import RunIndex
 from tillstar.llm.support.documents import (
     document_texts,
     map_chunks_with,
@@ -50,7 +52,7 @@ class LeakSearch:
     the passage earns ``min_score`` of its BM25 weight. A question or answer is present if
     ``min_overlap`` of its words are found nearby, and an item has leaked if the parts that are
     present have ``min_words`` words together. A short, common question thus needs its answer too.
-    A retrieved item has also leaked if ``verbatim_words`` of its words are found in a row.
+    Whatever its score, an item has also leaked if ``verbatim_words`` of its words stand in a row.
 
     A benchmark of more than ``index_bytes`` is searched in shards of about that size, one after
     the other, so that no process ever holds more than one index.
@@ -129,13 +131,15 @@ def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch, store:
     pieces, item_of_piece = _pieces(parts, search)
     if not len(item_of_piece):
         return local_table(spark, [], _LEAKS)
+    whole_items = Words(parts.codes, parts.bounds[::2], parts.vocabulary)
+    indexes = Bm25Index.build(pieces), RunIndex.build(whole_items, search.verbatim_words), parts
     shared = spark.sparkContext.broadcast(
-        (vars(Bm25Index.build(pieces)), vars(parts), item_of_piece, items["item_id"].to_pylist())
+        (*map(vars, indexes), item_of_piece, items["item_id"].to_pylist())
     )
 
     def prepare() -> _Searcher:
-        index_fields, part_fields, *rest = shared.value
-        return _Searcher(Bm25Index(**index_fields), Words(**part_fields), *rest, search)
+        index, runs, parts, *rest = shared.value
+        return _Searcher(Bm25Index(**index), RunIndex(**runs), Words(**parts), *rest, search)
 
     try:
         return store(map_chunks_with(texts, prepare, ddl(_LEAKS)))
@@ -166,6 +170,7 @@ class _Searcher:
     """Searches documents for one shard, whose ``parts`` are each item's question and answer."""
 
     index: Bm25Index
+    runs: RunIndex
     parts: Words
     item_of_piece: np.ndarray
     item_ids: list[int | None]
@@ -184,9 +189,19 @@ class _Searcher:
         asked = terms[indexed][ranges(firsts, lasts - firsts)]
         hits = self.index.search(owners(bounds_of(lasts - firsts)), asked, self.search.min_score)
 
-        doc_ids, leaks = chunk["doc_id"].to_pylist(), []
+        retrieved = {}
         for passage, piece, score in zip(*hits, strict=True):
-            item, text = self.item_of_piece[piece], texts[passage]
+            pair = int(passage), int(self.item_of_piece[piece])
+            retrieved[pair] = max(score, retrieved.get(pair, 0.0))
+        for passage, item in self.runs.search(terms, words.gram_starts(self.runs.size)[0], starts):
+            pieces = np.arange(*np.searchsorted(self.item_of_piece, [item, item + 1]))
+            if len(pieces) and (passage, item) not in retrieved:
+                own = terms[indexed[firsts[passage] : lasts[passage]]]
+                retrieved[passage, item] = self.index.scores(own, pieces).max()
+
+        doc_ids, leaks = chunk["doc_id"].to_pylist(), []
+        for (passage, item), score in retrieved.items():
+            text = texts[passage]
             question, answer = self._part(2 * item), self._part(2 * item + 1)
             margin = len(question) + len(answer)
             start = max(starts[passage] - margin, words.bounds[text])
