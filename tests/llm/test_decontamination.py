@@ -103,6 +103,16 @@ def test_every_run_of_thirteen_words_is_a_leak_and_none_of_twelve(spark):
     assert_rows(found, [(n, 99, True) for n, _ in rows if n >= 13_000])
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    rows = [(n, " ".join(question.split()[:22])) for n, question, _ in ITEMS[6:]]
+    whole, sharded = (
+        sorted(find_leaks(documents(spark, rows), benchmark(spark), search).collect())
+        for search in (LeakSearch(), LeakSearch(index_bytes=3000))
+    )
+    assert len(whole) == len(rows) and all(row.score < 1 for row in whole)
+    assert sharded == whole
+
+
 def test_an_index_is_released_before_the_next_is_sent(spark, monkeypatch):
     events = []
 

@@ -34,6 +34,22 @@ _CURSORS_AT_ONCE = 1 << 19
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All entries, of which an index may hold a part; ``holders`` follows the part's vocabulary."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> Collection:
+        """The collection that has these texts alone."""
+        entries, (terms, _) = len(words.counts), distinct_pairs(words.codes, owners(words.bounds))
+        holders = np.bincount(terms, minlength=len(words.vocabulary))
+        return cls(entries, len(words.codes) / max(entries, 1), holders)
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Postings in the order of (term, entry), cut into one segment per term and block.
@@ -52,17 +68,20 @@ class Bm25Index:
     segment_maxima: np.ndarray
 
     @classmethod
-    def build(cls, words: Words) -> Bm25Index:
+    def build(cls, words: Words, collection: Collection | None = None) -> Bm25Index:
         """Index each of the texts as one entry; there has to be at least one word."""
+        whole = collection or Collection.of(words)
         entries, lengths = len(words.counts), words.counts
         keys = words.codes.astype(np.int64) * entries + owners(words.bounds)
         postings, frequency = np.unique(keys, return_counts=True)
         term, entry = np.divmod(postings, entries)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((entries - holders + 0.5) / (holders + 0.5))
-        stretch = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths[entry] / lengths.mean()
+        holders = whole.holders[term]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        stretch = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths[entry] / whole.mean_length
         weights = rarity * frequency * (_SATURATION + 1) / (frequency + _SATURATION * stretch)
-        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry, weights)[entry])
+        # Weights are added from the lightest, so that rounding does not depend on the terms' codes.
+        order = np.argsort(weights)
+        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry[order], weights[order])[entry])
 
         segment_bounds = run_bounds(term, entry // _BLOCK_ENTRIES)
         heads = segment_bounds[:-1]

@@ -10,17 +10,20 @@ Case and punctuation play no role.
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.core.frames import local_table, require_columns, stack
-from tillstar.llm.filters.bm25 import Bm25Index
+from tillstar.llm.filters.bm25 import Bm25Index, Collection
 from tillstar.llm.filters.word_runs import RunIndex
 from tillstar.llm.support.documents import (
     document_texts,
@@ -41,6 +44,9 @@ _LEAKS = {
     "answer_overlap": "double",
 }
 _RUN_WORDS = 3
+_INDEX_ROW_BYTES = 1 << 14
+# No piece has the empty term, so its row carries the totals of all pieces.
+_ALL_PIECES = ""
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,8 @@ class LeakSearch:
     Whatever its score, an item has also leaked if ``verbatim_words`` of its words stand in a row.
 
     A benchmark of more than ``index_bytes`` is searched in shards of about that size, one after
-    the other, so that no process ever holds more than one index.
+    the other, so that no process ever holds more than one index. Each shard takes one scan of the
+    corpus. Terms are weighted by the whole benchmark, so the shards do not affect the results.
     """
 
     piece_words: int = 64
@@ -98,9 +105,12 @@ def find_leaks(
     shards = math.ceil((size or 0) / search.index_bytes)
     texts, found = document_texts(documents), [local_table(documents.sparkSession, [], _LEAKS)]
     with scratch_tables(documents.sparkSession, "benchmark-hits") as store:
-        for shard in range(shards):
-            own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-            found.append(_search_shard(texts, own.sort_by("question"), search, store))
+        if shards:
+            shard_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
+            indexes = _index_shards(store(items.withColumn("shard", shard_of_item)), search, store)
+            for shard in range(shards):
+                own = indexes.where(F.col("shard") == shard)
+                found.append(_search_shard(texts, own, search, store))
         best = [F.max(name).alias(name) for name in list(_LEAKS)[2:]]
         return stored(stack(found).groupBy("doc_id", "item_id").agg(*best), "leaks")
 
@@ -123,22 +133,80 @@ def drop_contaminated(
     return without_documents(documents, find_leaks(documents, benchmark, search))
 
 
-def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch, store: Store) -> DataFrame:
-    """Store the hits of one shard, and release its index."""
-    spark = texts.sparkSession
+def _index_shards(items: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """Store the packed index of each shard as rows of (shard, offset, data); a task builds each."""
+    counts = store(
+        items.groupBy("shard").applyInArrow(
+            lambda own: _count_terms(own, search),
+            "shard bigint, term string, holders bigint, words bigint",
+        )
+    )
+    totals = counts.where(F.col("term") == _ALL_PIECES)
+    entries, words = totals.agg(F.sum("holders"), F.sum("words")).first()
+    overall = counts.groupBy("term").agg(F.sum("holders").alias("holders"))
+    frequencies = counts.select("shard", "term").join(overall, "term")
+    together = items.groupBy("shard").cogroup(frequencies.groupBy("shard"))
+    return store(
+        together.applyInArrow(
+            lambda own, terms: _packed_index(own, terms, entries, words, search),
+            "shard bigint, offset bigint, data binary",
+        )
+    )
+
+
+def _parts(items: pa.Table) -> Words:
+    """The question and the answer of each item in turn."""
     in_turn = [item[part] for item in items.to_pylist() for part in ("question", "answer")]
-    parts = split_terms(pa.array(in_turn, pa.string()))
+    return split_terms(pa.array(in_turn, pa.string()))
+
+
+def _count_terms(items: pa.Table, search: LeakSearch) -> pa.Table:
+    """For each term of one shard, the pieces that hold it and how many of their words it is."""
+    pieces, _ = _pieces(_parts(items), search)
+    own, size = Collection.of(pieces), len(pieces.vocabulary)
+    counts = {
+        "shard": pa.repeat(items["shard"][0], size + 1),
+        "term": pa.concat_arrays([pieces.vocabulary, pa.array([_ALL_PIECES])]),
+        "holders": np.append(own.holders, own.entries),
+        "words": np.append(np.bincount(pieces.codes, minlength=size), len(pieces.codes)),
+    }
+    return pa.table(counts)
+
+
+def _packed_index(
+    items: pa.Table, frequencies: pa.Table, entries: int, words: int, search: LeakSearch
+) -> pa.Table:
+    """Index one shard of a benchmark of so many entries and words; no pieces give no rows."""
+    items = items.sort_by("question")
+    parts, packed = _parts(items), b""
     pieces, item_of_piece = _pieces(parts, search)
-    if not len(item_of_piece):
+    if len(item_of_piece):
+        rows = pc.index_in(parts.vocabulary, frequencies["term"].combine_chunks())
+        whole = Collection(entries, words / entries, frequencies["holders"].take(rows).to_numpy())
+        whole_items = Words(parts.codes, parts.bounds[::2], parts.vocabulary)
+        runs = RunIndex.build(whole_items, search.verbatim_words)
+        fields = map(vars, (Bm25Index.build(pieces, whole), runs, parts))
+        packed = pickle.dumps((*fields, item_of_piece, items["item_id"].to_pylist()))
+        packed = zlib.compress(packed, zlib.Z_BEST_SPEED)
+    offsets = range(0, len(packed), _INDEX_ROW_BYTES)
+    columns = {
+        "shard": pa.repeat(items["shard"][0], len(offsets)),
+        "offset": pa.array(offsets, pa.int64()),
+        "data": pa.array([packed[at : at + _INDEX_ROW_BYTES] for at in offsets], pa.binary()),
+    }
+    return pa.table(columns)
+
+
+def _search_shard(texts: DataFrame, rows: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
+    """Store the hits of the shard whose packed index is in the rows, and release the index."""
+    spark = texts.sparkSession
+    packed = b"".join(rows.toArrow().sort_by("offset")["data"].to_pylist())
+    if not packed:
         return local_table(spark, [], _LEAKS)
-    whole_items = Words(parts.codes, parts.bounds[::2], parts.vocabulary)
-    indexes = Bm25Index.build(pieces), RunIndex.build(whole_items, search.verbatim_words), parts
-    shared = spark.sparkContext.broadcast(
-        (*map(vars, indexes), item_of_piece, items["item_id"].to_pylist())
-    )
+    shared = spark.sparkContext.broadcast(packed)
 
     def prepare() -> _Searcher:
-        index, runs, parts, *rest = shared.value
+        index, runs, parts, *rest = pickle.loads(zlib.decompress(shared.value))
         return _Searcher(Bm25Index(**index), RunIndex(**runs), Words(**parts), *rest, search)
 
     try:
