@@ -11,9 +11,10 @@ import pytest
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import UNUSUAL_TEXTS, documents, prose
+from tillstar.errors import TooManyValuesError
 from tillstar.llm import queries
 from tillstar.llm.filters.label_model import UNLABELLED, fit_label_model
-from tillstar.llm.filters.toxicity import classify_toxicity, drop_toxic
+from tillstar.llm.filters.toxicity import ToxicityTraining, classify_toxicity, drop_toxic
 from tillstar.llm.filters.voters import BUILT_IN_VOTERS, term_sets
 from tillstar.llm.tables import TOXICITY_SPLIT, read_table
 
@@ -82,6 +83,26 @@ def test_labels_clear_one_word_of_a_lexicon_without_excusing_the_others(spark):
     assert_rows(scores.selectExpr("doc_id", "score >= 0.7"), [(n, n >= 100) for n, _ in rows])
 
 
+def test_copies_of_a_flagged_text_do_not_make_its_rare_words_telling(spark):
+    rare = [f"r{n:03x}" for n in range(2500)]
+    copies = [(n, f"{' '.join(rare)} idiot") for n in range(1000, 1030)]
+    toxic = [(n, f"{prose(40, n)} moron {prose(2, -n)} groblak") for n in range(200, 210)]
+    clean = [(n, prose(40, n)) for n in range(200)]
+    model, _ = classify_toxicity(documents(spark, [*copies, *toxic, *clean]))
+    assert "groblak" in model.terms and not set(rare) & set(model.terms)
+
+
+def test_all_telling_terms_are_kept_and_too_many_are_an_error(spark):
+    jargon = [f"j{n:03x}" for n in range(2500)]
+    toxic = [(n, " ".join(random.Random(n).sample(jargon, len(jargon)))) for n in range(100, 108)]
+    rows = [*toxic, *[(n, prose(40, n)) for n in range(100)]]
+    labels = frame(spark, [(n, int(n >= 100)) for n, _ in rows], doc_id="bigint", label="int")
+    model, _ = classify_toxicity(documents(spark, rows), labels)
+    assert set(jargon) <= set(model.terms)
+    with pytest.raises(TooManyValuesError):
+        classify_toxicity(documents(spark, rows), labels, ToxicityTraining(max_terms=100))
+
+
 def test_the_filter_needs_no_labels_and_keeps_all_columns(spark):
     clean = [*[(n, prose(45, n)) for n in range(100)], (500, None), (None, "no id")]
     toxic = [with_insults(n, INSULTS) for n in range(100, 120)]

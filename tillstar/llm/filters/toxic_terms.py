@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillstar.errors import TooManyValuesError
 from tillstar.llm.dedup.order_minhash import shingles_of
 from tillstar.llm.filters.voters import STEM_MARK, LexiconVoter, term_sets
 from tillstar.llm.support.documents import chunks, map_chunks
 from tillstar.llm.support.scratch import Store
-from tillstar.llm.support.words import Words, split_words
+from tillstar.llm.support.words import split_words
 
 # Evidence is the log likelihood ratio against a term being unrelated to the suspicion.
 _SOME_EVIDENCE = 6.0
@@ -24,18 +25,17 @@ _BUFFERED_COUNTS = 1_000_000
 # No text has the empty term, so its row carries the totals of all documents.
 _ALL_DOCUMENTS = ""
 
-Suspicion = Callable[[pa.RecordBatch, Words], np.ndarray]
 
+def telling_terms(labelled: DataFrame, min_precision: float, limit: int, store: Store) -> list[Row]:
+    """Every (term, evidence) that is typical of the texts with ``label`` 1, the strongest first.
 
-def telling_terms(
-    texts: DataFrame, suspects: Suspicion, min_precision: float, limit: int, store: Store
-) -> list[Row]:
-    """The ``limit`` (term, evidence) most typical of the texts that ``suspects`` marks.
-
-    Of the texts with such a term, at least the share ``min_precision`` is marked.
+    Of the texts with such a term, at least the share ``min_precision`` has that label. More than
+    ``limit`` such terms are an error.
     """
-    schema = "term string, texts bigint, marked bigint"
-    partial_counts = texts.mapInArrow(lambda batches: _count_terms(batches, suspects), schema)
+    # Copies of one toxic text would make all of its rare words look toxic, so they count once.
+    signed = map_chunks(labelled, _sign, "signature bigint, label int, text string")
+    distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
+    partial_counts = distinct.mapInArrow(_count_terms, "term string, texts bigint, marked bigint")
     sums = [F.sum(name).alias(name) for name in ("texts", "marked")]
     counts = store(partial_counts.groupBy("term").agg(*sums).where("marked > 0"))
     totals = counts.where(F.col("term") == _ALL_DOCUMENTS).first()
@@ -46,8 +46,11 @@ def telling_terms(
         _divergence(precision, base_rate) + _divergence(1 - precision, 1 - base_rate)
     )
     typical = counts.where(precision >= max(min_precision, base_rate))
-    ranked = typical.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-    return ranked.where(F.col("evidence") >= _SOME_EVIDENCE).take(limit)
+    weighed = typical.select("term", evidence.alias("evidence"))
+    found = weighed.where(F.col("evidence") >= _SOME_EVIDENCE).take(limit + 1)
+    if len(found) > limit:
+        raise TooManyValuesError(f"More than {limit} terms are typical of the suspected texts")
+    return sorted(found, key=lambda row: (-row.evidence, row.term))
 
 
 def mine_voters(labelled: DataFrame, limit: int, store: Store) -> list[LexiconVoter]:
@@ -55,10 +58,7 @@ def mine_voters(labelled: DataFrame, limit: int, store: Store) -> list[LexiconVo
 
     They cover languages and jargon that the built-in voters lack.
     """
-    # Copies of one toxic text would make all of its rare words look toxic, so they count once.
-    signed = map_chunks(labelled, _sign, "signature bigint, label int, text string")
-    distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
-    found = telling_terms(distinct, _is_labelled_toxic, _LEXICON_PRECISION, limit, store)
+    found = telling_terms(labelled, _LEXICON_PRECISION, limit, store)
     stems = [row for row in found if row.term.endswith(STEM_MARK)]
     words = [row for row in found if not row.term.endswith(STEM_MARK)]
     voters = [
@@ -73,10 +73,6 @@ def _well_attested(rows: list[Row]) -> list[str]:
     return [row.term for row in rows if row.evidence >= _STRONG_EVIDENCE]
 
 
-def _is_labelled_toxic(chunk: pa.RecordBatch, terms: Words) -> np.ndarray:
-    return chunk["label"].to_numpy() == 1
-
-
 def _sign(chunk: pa.RecordBatch) -> tuple:
     """Add each text's smallest shingle hash, which most of its near copies share."""
     words = split_words(chunk["text"])
@@ -88,14 +84,12 @@ def _divergence(share: Column, expected: float) -> Column:
     return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
 
-def _count_terms(
-    batches: Iterable[pa.RecordBatch], suspects: Suspicion
-) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per term, the texts and the marked texts that have it, summed over many chunks."""
     buffered = []
     for chunk in chunks(batches):
         terms = term_sets(chunk["text"])
-        marked, size = suspects(chunk, terms), len(terms.vocabulary)
+        marked, size = chunk["label"].to_numpy() == 1, len(terms.vocabulary)
         in_marked = terms.codes[np.repeat(marked, terms.counts)]
         counts = {
             "term": pa.concat_arrays([terms.vocabulary, pa.array([_ALL_DOCUMENTS])]),

@@ -6,7 +6,8 @@
    a hand label makes that probability certain. It also weighs terms that merely keep the voters'
    company, and so reaches beyond them.
 
-The texts are scanned twice, to choose the terms and to list them, and are not shuffled.
+The texts are scanned twice, to choose the terms and to list them. The first scan shuffles them, so
+that copies count once.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from tillstar.llm.filters.voters import BUILT_IN_VOTERS, LexiconVoter, Voter, ca
 from tillstar.llm.support.documents import document_texts, map_chunks, without_documents
 from tillstar.llm.support.ragged import as_lists, bounds_of, owners
 from tillstar.llm.support.scratch import Store, scratch_tables, stored
-from tillstar.llm.support.words import Words
 
 TOXIC_SCORE = 0.7
 # Bounds the combinations of votes whose counts are collected.
@@ -45,14 +45,14 @@ class ToxicityTraining:
     """The voters, and the bounds on what training broadcasts.
 
     Lexicons are learned from at most ``lexicon_labels`` labelled documents, chosen by a hash of
-    their ids; all else uses every document and label. Besides those of the lexicons, the classifier
-    has at most ``max_terms`` terms. ``penalty`` is the weight of its squared coefficients against
-    the summed loss.
+    their ids; all else uses every document and label. Every term with enough evidence is used; if
+    more than ``max_terms`` have it, training raises ``TooManyValuesError``. ``penalty`` is the
+    weight of the classifier's squared coefficients against the summed loss.
     """
 
     voters: Sequence[Voter] = BUILT_IN_VOTERS
     lexicon_labels: int = 200_000
-    max_terms: int = 2_000
+    max_terms: int = 1_000_000
     penalty: float = 0.02
 
 
@@ -139,10 +139,12 @@ def drop_toxic(
 def _choose_terms(texts: DataFrame, voters: list[Voter], limit: int, store: Store) -> list[str]:
     """The terms of the lexicons, and those most typical of the texts on which a voter fires."""
 
-    def has_votes(chunk: pa.RecordBatch, terms: Words) -> np.ndarray:
-        return cast_votes(voters, chunk["text"], terms) > 0
+    def suspect(chunk: pa.RecordBatch) -> tuple:
+        votes = cast_votes(voters, chunk["text"], term_sets(chunk["text"]))
+        return (votes > 0).astype(np.int32), chunk["text"]
 
-    typical = telling_terms(texts, has_votes, _MIN_TERM_PRECISION, limit, store)
+    suspected = map_chunks(texts, suspect, "label int, text string")
+    typical = telling_terms(suspected, _MIN_TERM_PRECISION, limit, store)
     lexicons = [voter.terms for voter in voters if isinstance(voter, LexiconVoter)]
     return sorted({row.term for row in typical}.union(*lexicons))
 
