@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -212,6 +213,24 @@ def test_silhouette_over_many_blocks(spark, monkeypatch):
     )
 
 
+def test_a_distance_between_two_blocks_is_computed_once(spark, monkeypatch):
+    pairs, distance_sums = spark.sparkContext.accumulator(0), silhouette._distance_sums
+
+    def counting_sums(one: pa.Table, other: pa.Table) -> pa.Table:
+        pairs.add(len(one) * len(other))
+        return distance_sums(one, other)
+
+    monkeypatch.setattr(silhouette, "_MAX_BLOCK_ROWS", 40)
+    monkeypatch.setattr(silhouette, "_distance_sums", counting_sums)
+    random = np.random.default_rng(21)
+    vectors, labels = random.normal(size=(400, 3)), random.choice(list("abcd"), 400)
+    found = sorted(silhouette.silhouette(samples(spark, vectors, labels)).collect())
+    scores = brute_force.silhouettes(vectors, labels)
+    expected = [scores[labels == label].mean() for label in "abcd"]
+    assert [row.silhouette for row in found] == pytest.approx(expected, abs=1e-12)
+    assert 0.5 <= pairs.value / len(vectors) ** 2 < 0.6
+
+
 def test_estimated_silhouette_of_classes_too_large_to_score_whole(spark):
     random = np.random.default_rng(7)
     labels = random.choice(list("ab"), 150_000, p=[0.8, 0.2])
