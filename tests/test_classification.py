@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -155,6 +156,24 @@ def test_a_point_set_finds_the_nearest_among_many_ties(width, k):
     assert found.tolist() == nearest_by_brute_force(queries, points, k)
 
 
+@pytest.mark.parametrize(
+    ("scale", "shift", "count"), [(1, 1, 30_000), (1e-8, 0, 150)], ids=["far off", "all tied"]
+)
+def test_a_search_holds_a_bounded_number_of_candidates(scale, shift, count):
+    random = np.random.default_rng(22)
+    points, queries = random.random((40_000, 4)) * scale, random.random((count, 4)) * scale
+    queries[:, 0] += shift
+    point_set = PointSet(points)
+    tracemalloc.start()
+    try:
+        found, _ = point_set.nearest(queries, 5, tie_decimals=12)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found[-40:].tolist() == nearest_by_brute_force(queries[-40:], points, 5)
+    assert peak < 64e6
+
+
 def test_points_squeezed_together_by_one_far_off_reading_tie_by_id():
     random = np.random.default_rng(12)
     points = np.vstack([random.random((3000, 2)) * 1e-6, [1.0, 1.0]])

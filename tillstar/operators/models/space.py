@@ -13,7 +13,10 @@ from tillstar.core.arrays import first_in_groups, rough_squared_distances, squar
 TIE_DECIMALS = 12
 _TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 _POINTS_PER_CELL = 128
-_LONG_SHORTLIST = 8_192
+# What a search holds at once: queries, their visits to cells, and their candidate neighbours.
+_QUERIES_AT_A_TIME = 1 << 14
+_VISITS_AT_A_TIME = 1 << 17
+_LONG_SHORTLIST = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -77,13 +80,34 @@ class PointSet:
         depth = max((len(points) // _POINTS_PER_CELL).bit_length() - 1, 0)
         # With fewer cuts than features, nearly every cell would have to be searched anyway.
         self.cuts, self.members = Cuts.fit(points, depth if depth >= points.shape[1] else 0)
+        self.lows = self._corners(np.minimum, np.inf)
+        self.highs = self._corners(np.maximum, -np.inf)
 
     def nearest(
         self, queries: np.ndarray, count: int, tie_decimals: int | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of each query's nearest points, ties by id, and their squared distances."""
         count = min(count, len(self.points))
-
+        nearest = np.empty((len(queries), count), dtype=np.intp)
+        distances = np.empty(nearest.shape)
+        # Queries that lie together visit the same few cells.
+        order = np.argsort(self.cuts.cell_of(queries))
+        for start in range(0, len(order), _QUERIES_AT_A_TIME):
+            rows = order[start : start + _QUERIES_AT_A_TIME]
+            nearest[rows], distances[rows] = self._search(queries[rows], count, tie_decimals)
+        return nearest, distances
+
+    def _corners(self, extreme: np.ufunc, initial: float) -> np.ndarray:
+        """One corner of the box around the points below each cut and in each cell, as a heap."""
+        cells = [extreme.reduce(self.points[rows], initial=initial) for rows in self.members]
+        levels = [np.array(cells)]
+        for _ in range(self.cuts.depth):
+            levels.insert(0, extreme(levels[0][::2], levels[0][1::2]))
+        return np.vstack(levels)
+
+    def _search(
+        self, queries: np.ndarray, count: int, tie_decimals: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         def best_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             query, point = pairs
             distance = squared_distances(queries[query], self.points[point])
@@ -93,10 +117,12 @@ class PointSet:
             return pairs[:, best], distance[best]
 
         # Where nearly all distances tie, the shortlists have to be cut before they pile up.
-        shortlists = [
-            best_of(pairs)[0] if pairs.shape[1] > _LONG_SHORTLIST else pairs
-            for pairs in self._within_reach(queries, self._reach(queries, count))
-        ]
+        shortlists, added = [], 0
+        for pairs in self._within_reach(queries, self._reach(queries, count)):
+            shortlists.append(pairs)
+            added += pairs.shape[1]
+            if added > max(_LONG_SHORTLIST, len(queries) * count):
+                shortlists, added = [best_of(np.hstack(shortlists))[0]], 0
         (_, points), distances = best_of(np.hstack(shortlists))
         return points.reshape(-1, count), distances.reshape(-1, count)
 
@@ -112,10 +138,29 @@ class PointSet:
 
     def _within_reach(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
         """(query, point) indexes that include every point within a query's reach, and all ties."""
-        visits = self.cuts.cells_near(queries, reach)
-        for rows, members, squares, error in self._compare(queries, *visits):
-            near = np.flatnonzero(squares <= reach[rows, None] + error + _TIE_MARGIN)
-            yield np.vstack([rows[near // len(members)], members[near % len(members)]])
+        at_root = np.arange(len(queries)), np.zeros(len(queries), dtype=np.intp)
+        for visits in self._visits(queries, (reach + _TIE_MARGIN) * (1 + 1e-9), *at_root):
+            for rows, members, squares, error in self._compare(queries, *visits):
+                near = np.flatnonzero(squares <= reach[rows, None] + error + _TIE_MARGIN)
+                yield np.vstack([rows[near // len(members)], members[near % len(members)]])
+
+    def _visits(
+        self, queries: np.ndarray, reach: np.ndarray, rows: np.ndarray, nodes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pieces of (query, cell) indexes for the boxes in reach below some nodes of one level."""
+        vectors = queries[rows]
+        gaps = vectors - vectors.clip(self.lows[nodes], self.highs[nodes])
+        near = np.einsum("ij,ij->i", gaps, gaps) <= reach[rows]
+        rows, nodes = rows[near], nodes[near]
+        del vectors, gaps
+        if len(nodes) and nodes[0] >= len(self.cuts.axes):
+            yield rows, nodes - len(self.cuts.axes)
+            return
+        children = np.concatenate([2 * nodes + 1, 2 * nodes + 2])
+        order = np.argsort(children, kind="stable")
+        for start in range(0, len(order), _VISITS_AT_A_TIME):
+            part = order[start : start + _VISITS_AT_A_TIME]
+            yield from self._visits(queries, reach, rows[part % len(rows)], children[part])
 
     def _compare(
         self, queries: np.ndarray, visitors: np.ndarray, cells: np.ndarray
