@@ -10,6 +10,8 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.frames import baskets, bundled_receipts, frame, table
+from tests.task_metrics import measured
+from tillstar.core import session
 from tillstar.operators.associations import cooccurrence, partners, rules, segments
 from tillstar.operators.associations.baskets import (
     Baskets,
@@ -88,6 +90,24 @@ def test_pairs_and_partners_with_a_best_seller_and_long_baskets(spark, monkeypat
     assert_rows(found.drop("confidence", "lift"), expected)
 
 
+def test_more_baskets_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_ITEMS_PER_TILE", 10_000)
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 4_000, raising=False)
+    incidence = spark.range(40_000).selectExpr(
+        "id DIV 10 AS basket_id", "string(pmod(xxhash64(id), 200)) AS item"
+    )
+    with measured(spark) as work:
+        assert partners.top_partners(incidence, 2).count() == 400
+    assert 0 < work.rows_per_task < 12_000
+
+
+def test_two_best_sellers_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_ITEMS_PER_TILE", 200)
+    rows = [(n, item) for n in range(300) for item in ("a", "b", f"c{n % 2}")]
+    found = partners.top_partners(frame(spark, rows, basket_id="bigint", item="string"), 2)
+    assert_rows(found.where("item = 'a'").select("partner", "baskets"), [("b", 300), ("c0", 150)])
+
+
 def test_a_sample_finds_the_bundles_of_many_baskets(spark):
     everything = Baskets.from_lists(bundled_receipts(spark, 120_000), "basket_id", "item_names")
     sample = sample_baskets(everything, min_support=0.3)
