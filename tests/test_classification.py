@@ -199,6 +199,29 @@ def test_exact_neighbors_across_cells_with_a_third_of_the_rows_equal(
     )
 
 
+def test_a_task_returns_a_bounded_number_of_neighbors_at_a_time(spark, monkeypatch):
+    compare_in_blocks = neighbors.compare_in_blocks
+
+    def checking_blocks(probes, targets, compare, *arguments):
+        def checked(queries, block):
+            found = compare(queries, block)
+            if len(found) > 400:
+                raise MemoryError(f"{len(found)} neighbours at once")
+            return found
+
+        return compare_in_blocks(probes, targets, checked, *arguments)
+
+    monkeypatch.setattr(neighbors, "_MAX_FOUND_IN_TASK", 200, raising=False)
+    monkeypatch.setattr(neighbors, "_ROWS_PER_LANDMARK", 2, raising=False)
+    monkeypatch.setattr(neighbors, "compare_in_blocks", checking_blocks)
+    train, queries = np.split(np.random.default_rng(23).normal(size=(2600, 2)), [2000])
+    found = neighbors.exact_neighbors(
+        samples(spark, train).points(), samples(spark, queries).points()
+    )
+    nearest = values(neighbors.vote(found).orderBy("id"), "neighbor_ids")
+    assert nearest == nearest_by_brute_force(queries, train, 5)
+
+
 @pytest.mark.parametrize("squeezed", [4, 1, 0], ids=["all features", "one feature", "none"])
 def test_a_far_off_reading_does_not_send_queries_to_every_cell(spark, monkeypatch, squeezed):
     visits, search = [], neighbors._search

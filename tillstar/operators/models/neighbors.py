@@ -32,6 +32,10 @@ _ROWS_PER_CELL = 200_000
 _SAMPLE_PER_CELL = 64
 # Bounds both the sample that is sent to every task and a block that one task searches.
 _MAX_VALUES_IN_TASK = 1 << 22
+_MAX_FOUND_IN_TASK = 1 << 19
+# The more landmarks, the fewer cells a query is sent to.
+_ROWS_PER_LANDMARK = 200
+_MAX_LANDMARK_VALUES = 1 << 18
 _CALIBRATION_QUERIES = 128
 
 _Router = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -50,8 +54,10 @@ def exact_neighbors(train: DataFrame, queries: DataFrame, k: int = DEFAULT_NEIGH
     rows, width = _shape(train)
     most_cells = min(MAX_CELLS // 2, max(_MAX_VALUES_IN_TASK // (_SAMPLE_PER_CELL * width), 1))
     cells = min(max(rows // _ROWS_PER_CELL, total_cores(train.sparkSession)), most_cells)
-    sample = _sample_vectors(train, rows, width, max(cells * _SAMPLE_PER_CELL, k), DEFAULT_SEED)
-    depth = max((len(sample) // max(_SAMPLE_PER_CELL, k)).bit_length() - 1, 0)
+    for_reach = min(rows // _ROWS_PER_LANDMARK, _MAX_LANDMARK_VALUES // width)
+    drawn = max(cells * _SAMPLE_PER_CELL, for_reach, k)
+    sample = _sample_vectors(train, rows, width, drawn, DEFAULT_SEED)
+    depth = max(min(len(sample) // max(_SAMPLE_PER_CELL, k), cells).bit_length() - 1, 0)
     (cuts, _), landmarks, extra_cell = Cuts.fit(sample, depth), PointSet(sample), 2**depth
 
     placed = _place_training_rows(train, k, cuts.cell_of)
@@ -196,9 +202,9 @@ def _search(
         f"id {query['id']}, label {query['label']}, squared_distance double,"
         f" neighbor {target['id']}, neighbor_label {target['label']}"
     )
-    found = compare_in_blocks(
-        probes, targets, nearest_in_block, schema, _MAX_VALUES_IN_TASK // width
-    )
+    max_targets = _MAX_VALUES_IN_TASK // width
+    max_probes = min(max_targets, max(_MAX_FOUND_IN_TASK // k, 1))
+    found = compare_in_blocks(probes, targets, nearest_in_block, schema, max_probes, max_targets)
     best = top_rows_per_group(found, ["id"], ["squared_distance", "neighbor"], k)
     neighbor = F.expr("struct(squared_distance, neighbor AS id, neighbor_label AS label)")
     return best.groupBy("id", "label").agg(
