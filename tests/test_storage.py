@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame, table, values
+from tests.task_metrics import measured
 from tillstar.core.frames import collect_at_most
 from tillstar.core.workspace import new_folder, shared_folder
 from tillstar.errors import (
@@ -20,6 +21,7 @@ from tillstar.errors import (
     TooManyValuesError,
 )
 from tillstar.functions.dates import TextDates
+from tillstar.operators.warehouse import grouping
 from tillstar.operators.warehouse.grouping import invoice_parts
 from tillstar.sources import batch_tables, exports
 from tillstar.sources.batch_tables import BatchTable, CounterTable, UpsertTable, VersionedTable
@@ -65,6 +67,29 @@ def test_invoices_are_cut_into_full_parts_in_source_order(spark):
     assert exported == sorted((invoice, row_id) for row_id, invoice in invoices.items())
 
 
+def test_only_the_lines_of_very_long_invoices_are_shuffled_more_than_once(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "_MAX_GATHERED_LINES", 100, raising=False)
+    invoices = {str(n): range(100 * n, 100 * n + 100) for n in range(100)}
+    invoices |= {"long": range(-101, 0), None: range(-300, -101)}
+    rows = [(n, name, *[None] * 7) for name, numbers in invoices.items() for n in numbers]
+    numbered, number_rows = [], grouping.number_rows
+
+    def counting_numbers(lines, *arguments):
+        numbered.append(lines)
+        return number_rows(lines, *arguments)
+
+    monkeypatch.setattr(grouping, "number_rows", counting_numbers)
+    with measured(spark) as work:
+        parts = invoice_parts(table(spark, "invoice_lines", rows[::-1]), max_lines=60).collect()
+    assert sorted((*part[:3], [line.row_id for line in part.lines]) for part in parts) == sorted(
+        (name, part + 1, 2, list(numbers[60 * part :][:60]))
+        for name, numbers in invoices.items()
+        for part in range(2 if name else 0)
+    )
+    assert [lines.count() for lines in numbered] == [101]
+    assert work.shuffled_rows < 1.1 * len(rows)
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
 def test_an_export_does_not_overwrite_other_files(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")

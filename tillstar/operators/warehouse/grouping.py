@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.core.session import total_cores
 from tillstar.core.workspace import materialize
-from tillstar.operators.relational.lookups import lookup
+from tillstar.operators.relational.lookups import broadcast_if_small, lookup
 from tillstar.operators.relational.numbering import number_rows
 from tillstar.schemas import Schema
 
@@ -25,6 +26,9 @@ INVOICE_PART: Schema = {
     **INVOICE_RECORD,
 }
 DEFAULT_PART_LINES = 50
+# Invoices of up to this many lines are gathered in one task.
+_MAX_GATHERED_LINES = 10_000
+_LINES_PER_TASK = 500_000
 _LINE_FIELDS = ("row_id", "stock_code", "description", "quantity")
 
 
@@ -81,13 +85,48 @@ def invoice_records(lines: DataFrame) -> DataFrame:
 def invoice_parts(lines: DataFrame, max_lines: int = DEFAULT_PART_LINES) -> DataFrame:
     """Each invoice cut, in source order, into nested records of ``max_lines`` lines.
 
-    Only an invoice's last part can be shorter, and all carry its earliest date. Lines are numbered
-    by a range sort, so even the longest invoice is never in one task.
+    Only an invoice's last part can be shorter, and all carry its earliest date. The lines of an
+    ordinary invoice are shuffled once. Those of a very long one are numbered by a range sort, so
+    that it is never in one task.
     """
     if max_lines < 1:
         raise ValueError(f"A record has to hold at least one line, not {max_lines}")
     needed = lines.select("invoice_no", "invoice_date", *_LINE_FIELDS)
-    placed = number_rows(needed, ["invoice_no", "row_id"], "place").select("place", *needed.columns)
+    needed = needed.where(F.col("invoice_no").isNotNull())
+    # The lines of all ordinary invoices are added up under null.
+    if_long = F.when(F.col("count") > _MAX_GATHERED_LINES, F.col("invoice_no"))
+    counted = needed.groupBy("invoice_no").count().groupBy(if_long.alias("invoice_no"))
+    sizes = materialize(counted.agg(F.sum("count").alias("lines")))
+    [(long_invoices, ordinary_lines)] = sizes.selectExpr(
+        "count(invoice_no)", "coalesce(sum(lines) FILTER (WHERE invoice_no IS NULL), 0)"
+    ).collect()
+    tasks = max(ordinary_lines // _LINES_PER_TASK + 1, total_cores(lines.sparkSession))
+    if not long_invoices:
+        return _gathered_parts(needed, max_lines, tasks)
+    names = broadcast_if_small(sizes.select("invoice_no"))
+    ordinary, long = (needed.join(names, "invoice_no", how) for how in ("anti", "semi"))
+    return _gathered_parts(ordinary, max_lines, tasks).unionByName(_spread_parts(long, max_lines))
+
+
+def _gathered_parts(lines: DataFrame, max_lines: int, tasks: int) -> DataFrame:
+    records = invoice_records(lines.repartition(tasks, "invoice_no"))
+    counted = records.withColumn("part_count", F.expr(f"(line_count - 1) DIV {max_lines} + 1"))
+    length = f"int(least({max_lines}, line_count))"
+    starts = f"sequence(1, size(lines), {length})"
+    cut = f"transform({starts}, start -> slice(lines, start, {length}))"
+    parts = counted.selectExpr("* EXCEPT (lines)", f"posexplode({cut}) AS (place, lines)")
+    return parts.selectExpr(
+        "invoice_no",
+        "place + 1L AS part_no",
+        "part_count",
+        "invoice_date",
+        "bigint(size(lines)) AS line_count",
+        "lines",
+    )
+
+
+def _spread_parts(lines: DataFrame, max_lines: int) -> DataFrame:
+    placed = number_rows(lines, ["invoice_no", "row_id"], "place").select("place", *lines.columns)
     invoices = placed.groupBy("invoice_no").agg(
         F.min("place").alias("first_place"),
         F.min("invoice_date").alias("invoice_date"),
