@@ -7,7 +7,9 @@ import pytest
 from tests.comparison import assert_rows
 from tests.datasets import EDGE_LINES, as_sheet
 from tests.frames import table, values
+from tests.task_metrics import measured
 from tests.xlsx_files import workbook
+from tillstar.core import session
 from tillstar.errors import InvalidCellsError, MissingColumnsError
 from tillstar.operators.warehouse import olap
 from tillstar.operators.warehouse.quality import audit_keys
@@ -168,3 +170,17 @@ def test_incremental_load_survives_stops_repeats_and_overlaps(spark, lines, tmp_
     whole.load(lines, 1, 12)
     assert_rows(resumed.facts(), whole.facts())
     assert_rows(resumed.monthly_totals(), whole.monthly_totals())
+
+
+def test_an_audit_of_many_keys_gives_each_task_a_bounded_share(spark, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 5_000, raising=False)
+    facts = spark.range(100_001).selectExpr("id % 100000 AS fact_key", "id DIV 2 AS product_key")
+    products, settings = spark.range(50_000).toDF("product_key"), spark.conf.getAll
+    with measured(spark) as work:
+        found = audit_keys({"facts": facts, "products": products}).collect()
+    assert sorted(found) == [
+        ("facts", "fact_key", "duplicate", 0, 2),
+        ("facts", "product_key", "orphan", 50_000, 1),
+    ]
+    assert 0 < work.rows_per_task < 15_000
+    assert spark.conf.getAll == settings
