@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tillstar.llm import queries
 from tillstar.llm.filters.label_model import UNLABELLED, fit_label_model
 from tillstar.llm.filters.toxicity import ToxicityTraining, classify_toxicity, drop_toxic
 from tillstar.llm.filters.voters import BUILT_IN_VOTERS, term_sets
+from tillstar.llm.support import scratch
 from tillstar.llm.tables import TOXICITY_SPLIT, read_table
 
 INSULTS = ["idiot", "moron", "stupid", "pathetic", "scum", "trash"]
@@ -92,6 +94,16 @@ def test_copies_of_a_flagged_text_do_not_make_its_rare_words_telling(spark):
     assert "groblak" in model.terms and not set(rare) & set(model.terms)
 
 
+def test_no_task_of_the_training_chains_python_processes(spark, monkeypatch, capsys):
+    write = scratch._write_and_read
+    monkeypatch.setattr(
+        scratch, "_write_and_read", lambda rows, path: rows.explain() or write(rows, path)
+    )
+    classify_toxicity(documents(spark, [(n, prose(40, n)) for n in range(20)]))
+    stages = re.split("Exchange|Scan|Physical Plan", capsys.readouterr().out)
+    assert max(stage.count("MapInArrow") for stage in stages) == 1
+
+
 def test_all_telling_terms_are_kept_and_too_many_are_an_error(spark):
     jargon = [f"j{n:03x}" for n in range(2500)]
     toxic = [(n, " ".join(random.Random(n).sample(jargon, len(jargon)))) for n in range(100, 108)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import TooManyValuesError
 from tillstar.llm.dedup.order_minhash import shingles_of
-from tillstar.llm.filters.voters import STEM_MARK, LexiconVoter, term_sets
+from tillstar.llm.filters.voters import STEM_MARK, LexiconVoter, Voter, cast_votes, term_sets
 from tillstar.llm.support.documents import chunks, map_chunks
 from tillstar.llm.support.scratch import Store
-from tillstar.llm.support.words import split_words
+from tillstar.llm.support.words import Words, split_words
 
 # Evidence is the log likelihood ratio against a term being unrelated to the suspicion.
 _SOME_EVIDENCE = 6.0
@@ -26,14 +27,17 @@ _BUFFERED_COUNTS = 1_000_000
 _ALL_DOCUMENTS = ""
 
 
-def telling_terms(labelled: DataFrame, min_precision: float, limit: int, store: Store) -> list[Row]:
+def telling_terms(
+    texts: DataFrame, min_precision: float, limit: int, store: Store, voters: Sequence[Voter] = ()
+) -> list[Row]:
     """Every (term, evidence) that is typical of the texts with ``label`` 1, the strongest first.
 
     Of the texts with such a term, at least the share ``min_precision`` has that label. More than
-    ``limit`` such terms are an error.
+    ``limit`` such terms are an error. Without a ``label`` column, the texts on which one of the
+    ``voters`` fires have the label 1.
     """
     # Copies of one toxic text would make all of its rare words look toxic, so they count once.
-    signed = map_chunks(labelled, _sign, "signature bigint, label int, text string")
+    signed = map_chunks(texts, partial(_sign, voters), "signature bigint, label int, text string")
     distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
     partial_counts = distinct.mapInArrow(_count_terms, "term string, texts bigint, marked bigint")
     sums = [F.sum(name).alias(name) for name in ("texts", "marked")]
@@ -73,11 +77,25 @@ def _well_attested(rows: list[Row]) -> list[str]:
     return [row.term for row in rows if row.evidence >= _STRONG_EVIDENCE]
 
 
-def _sign(chunk: pa.RecordBatch) -> tuple:
-    """Add each text's smallest shingle hash, which most of its near copies share."""
-    words = split_words(chunk["text"])
+def _sign(voters: Sequence[Voter], chunk: pa.RecordBatch) -> tuple:
+    """Label and sign in one step, since each Python step of a task takes a process of its own."""
+    return _signatures(chunk["text"]), _labels(voters, chunk), chunk["text"]
+
+
+def _signatures(texts: pa.Array) -> np.ndarray:
+    """Each text's smallest shingle hash, which most of its near copies share."""
+    words = split_words(texts)
     shingles, bounds = shingles_of(words.hashes(), words.bounds, _COPY_SHINGLE_WORDS)
-    return np.minimum.reduceat(shingles.view(np.int64), bounds[:-1]), chunk["label"], chunk["text"]
+    return np.minimum.reduceat(shingles.view(np.int64), bounds[:-1])
+
+
+def _labels(
+    voters: Sequence[Voter], chunk: pa.RecordBatch, terms: Words | None = None
+) -> np.ndarray:
+    if "label" in chunk.schema.names:
+        return chunk["label"].to_numpy()
+    votes = cast_votes(voters, chunk["text"], terms or term_sets(chunk["text"]))
+    return (votes > 0).astype(np.int32)
 
 
 def _divergence(share: Column, expected: float) -> Column:

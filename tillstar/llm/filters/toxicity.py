@@ -138,13 +138,7 @@ def drop_toxic(
 
 def _choose_terms(texts: DataFrame, voters: list[Voter], limit: int, store: Store) -> list[str]:
     """The terms of the lexicons, and those most typical of the texts on which a voter fires."""
-
-    def suspect(chunk: pa.RecordBatch) -> tuple:
-        votes = cast_votes(voters, chunk["text"], term_sets(chunk["text"]))
-        return (votes > 0).astype(np.int32), chunk["text"]
-
-    suspected = map_chunks(texts, suspect, "label int, text string")
-    typical = telling_terms(suspected, _MIN_TERM_PRECISION, limit, store)
+    typical = telling_terms(texts, _MIN_TERM_PRECISION, limit, store, voters)
     lexicons = [voter.terms for voter in voters if isinstance(voter, LexiconVoter)]
     return sorted({row.term for row in typical}.union(*lexicons))
 
