@@ -12,8 +12,10 @@ import pytest
 from tests.comparison import assert_rows
 from tests.frames import frame
 from tests.llm.corpus import UNUSUAL_TEXTS, documents, prose
+from tests.task_metrics import measured
 from tillstar.errors import TooManyValuesError
 from tillstar.llm import queries
+from tillstar.llm.filters import toxic_terms
 from tillstar.llm.filters.label_model import UNLABELLED, fit_label_model
 from tillstar.llm.filters.toxicity import ToxicityTraining, classify_toxicity, drop_toxic
 from tillstar.llm.filters.voters import BUILT_IN_VOTERS, term_sets
@@ -94,6 +96,24 @@ def test_copies_of_a_flagged_text_do_not_make_its_rare_words_telling(spark):
     assert "groblak" in model.terms and not set(rare) & set(model.terms)
 
 
+def test_only_possible_copies_are_shuffled_and_chance_changes_no_count(spark, monkeypatch):
+    clean = [(n, prose(8, n)) for n in range(200)]
+    toxic = [with_insults(n, INSULTS) for n in range(200, 220)]
+    rules = [(n, "".join(random.Random(n).choices("-=+~#", k=20_000))) for n in range(300, 400)]
+    texts = frame(spark, [*clean, *toxic, *toxic[:5] * 3, *rules], doc_id="bigint", text="string")
+
+    def telling() -> list:
+        with scratch.scratch_tables(spark, "terms") as store:
+            return toxic_terms.telling_terms(texts, 0.5, 1000, store, BUILT_IN_VOTERS)
+
+    with measured(spark) as work:
+        found = telling()
+    assert work.shuffled_bytes < sum(len(text) for _, text in rules) / 10
+    assert set(INSULTS) <= {row.term for row in found}
+    monkeypatch.setattr(toxic_terms, "_COPY_SLOTS", 1)
+    assert telling() == found
+
+
 def test_no_task_of_the_training_chains_python_processes(spark, monkeypatch, capsys):
     write = scratch._write_and_read
     monkeypatch.setattr(

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillstar.core.frames import stack
 from tillstar.errors import TooManyValuesError
 from tillstar.llm.dedup.order_minhash import shingles_of
 from tillstar.llm.filters.voters import STEM_MARK, LexiconVoter, Voter, cast_votes, term_sets
@@ -22,6 +23,8 @@ _SOME_EVIDENCE = 6.0
 _STRONG_EVIDENCE = 10.0
 _LEXICON_PRECISION = 0.9
 _COPY_SHINGLE_WORDS = 4
+# The bits of the filter that tells which texts may have a copy; they bound its broadcast.
+_COPY_SLOTS = 1 << 26
 _BUFFERED_COUNTS = 1_000_000
 # No text has the empty term, so its row carries the totals of all documents.
 _ALL_DOCUMENTS = ""
@@ -37,9 +40,13 @@ def telling_terms(
     ``voters`` fires have the label 1.
     """
     # Copies of one toxic text would make all of its rare words look toxic, so they count once.
-    signed = map_chunks(texts, partial(_sign, voters), "signature bigint, label int, text string")
+    lone, alike = _set_copies_apart(texts, store)
+    signed = map_chunks(alike, partial(_sign, voters), "signature bigint, label int, text string")
     distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
-    partial_counts = distinct.mapInArrow(_count_terms, "term string, texts bigint, marked bigint")
+    partial_counts = stack(
+        part.mapInArrow(partial(_count_terms, voters), "term string, texts bigint, marked bigint")
+        for part in (lone, distinct)
+    )
     sums = [F.sum(name).alias(name) for name in ("texts", "marked")]
     counts = store(partial_counts.groupBy("term").agg(*sums).where("marked > 0"))
     totals = counts.where(F.col("term") == _ALL_DOCUMENTS).first()
@@ -77,6 +84,27 @@ def _well_attested(rows: list[Row]) -> list[str]:
     return [row.term for row in rows if row.evidence >= _STRONG_EVIDENCE]
 
 
+def _set_copies_apart(texts: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The texts that surely have no copy, and so need no shuffle, and all the others.
+
+    Each text hashes to a slot, which is marked if the text shares its signature. A text that falls
+    on a marked slot by chance is merely shuffled in vain.
+    """
+
+    def sign_slots(chunk: pa.RecordBatch) -> tuple:
+        return _signatures(chunk["text"]), chunk["slot"]
+
+    slotted = texts.withColumn("slot", F.pmod(F.xxhash64("text"), F.lit(_COPY_SLOTS)))
+    signed = store(map_chunks(slotted, sign_slots, "signature bigint, slot bigint"))
+    shared = signed.groupBy("signature").count().where("count > 1")
+    block, bit = F.expr("shiftright(slot, 6)"), F.expr("shiftleft(1L, int(slot & 63))")
+    by_block = signed.join(shared, "signature", "semi").groupBy(block.alias("block"))
+    masks = store(by_block.agg(F.bit_or(bit).alias("mask")))
+    masked = slotted.join(F.broadcast(masks), block == F.col("block"), "left")
+    is_lone = F.coalesce("mask", F.lit(0)).bitwiseAND(bit) == 0
+    return masked.where(is_lone).select(texts.columns), masked.where(~is_lone).select(texts.columns)
+
+
 def _sign(voters: Sequence[Voter], chunk: pa.RecordBatch) -> tuple:
     """Label and sign in one step, since each Python step of a task takes a process of its own."""
     return _signatures(chunk["text"]), _labels(voters, chunk), chunk["text"]
@@ -102,12 +130,14 @@ def _divergence(share: Column, expected: float) -> Column:
     return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    voters: Sequence[Voter], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per term, the texts and the marked texts that have it, summed over many chunks."""
     buffered = []
     for chunk in chunks(batches):
         terms = term_sets(chunk["text"])
-        marked, size = chunk["label"].to_numpy() == 1, len(terms.vocabulary)
+        marked, size = _labels(voters, chunk, terms) == 1, len(terms.vocabulary)
         in_marked = terms.codes[np.repeat(marked, terms.counts)]
         counts = {
             "term": pa.concat_arrays([terms.vocabulary, pa.array([_ALL_DOCUMENTS])]),

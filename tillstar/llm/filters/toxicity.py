@@ -6,8 +6,8 @@
    a hand label makes that probability certain. It also weighs terms that merely keep the voters'
    company, and so reaches beyond them.
 
-The texts are scanned twice, to choose the terms and to list them. The first scan shuffles them, so
-that copies count once.
+The texts are scanned to find copies, to choose the terms and to list them. Only texts that may have
+a copy are shuffled, so that copies count once.
 """
 
 from __future__ import annotations
